@@ -101,7 +101,7 @@ def sum_below(nodes: DataFrame, *weights: str) -> Saved:
         shares, span = _shares(totals, span, summed), span * (JUMPS_PER_PASS + 1)
         merged = shares.groupBy("id").agg(*sums, *(F.max(n).alias(n) for n in ("_up", "children", "height")))
         # Below a node that is not yet fully covered lies one whose height is just within the span.
-        totals = save(merged, unfinished=F.count_if(F.col("height") == span - 1))
+        totals = save(merged.where("children IS NOT NULL"), unfinished=F.count_if(F.col("height") == span - 1))
         if not totals.metrics["unfinished"]:
             return totals.view(totals.rows.drop("_up"))
 

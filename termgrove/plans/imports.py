@@ -84,15 +84,23 @@ def import_branch(
 
 
 def write_import(
-    workspace: Workspace, expanded: Expansion, tree: DataFrame, seed: str | None = None, run_time: datetime | None = None
+    workspace: Workspace,
+    expanded: Expansion,
+    tree: DataFrame,
+    seed: str | None = None,
+    run_time: datetime | None = None,
+    stamps: Saved | None = None,
 ) -> dict[str, StoredTable]:
-    """Write the tree with the accepted requests imported, their nodes, and a log of all requests."""
+    """Write the tree with the accepted requests imported, their nodes, and a log of all requests.
+
+    ``stamps`` are the requests that stamp their targets, by default the last accepted one for each.
+    """
     accepted = expanded.accepted
     links = save(expanded.links_of(accepted))
     nodes = new_nodes(links, accepted, expanded.concept, Run(seed or new_seed(), run_time or datetime.now()))
     if seed is not None:
         require_unused(nodes, tree)
-    stamped = stamp_targets(tree, last_per_target(accepted))
+    stamped = stamp_targets(tree, stamps or last_per_target(accepted))
     written = workspace.write({TREE: stamped, IMPORTED_NODES: batching.in_bounded_files(nodes, accepted)})
     written[TREE] += written[IMPORTED_NODES]
     log.info("Wrote a node for each of %d links; %s has the figures by request", links.count, IMPORT_LOG)

@@ -58,6 +58,10 @@ class Workspace:
             return self.store.read(self.version.tables[name])
         return conform(name, self.spark.read.parquet(f"{self.data_dir}/{name}.parquet"))
 
+    def table_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The published table of this name, or no rows if none has been published yet."""
+        return self.table(name) if self.is_stored(name) else self.store.read(StoredTable(schema, []))
+
     def tables(self, *names: str) -> list[DataFrame]:
         return concurrently(self.spark, *(partial(self.table, name) for name in names))
 

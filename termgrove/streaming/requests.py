@@ -49,11 +49,14 @@ def stream_import_requests(
 
 
 def _serve_imports(workspace: Workspace, requests: DataFrame) -> None:
-    requests = requests.dropDuplicates(["request_id"])
-    if workspace.is_stored(SERVED_IMPORTS):
-        requests = requests.join(workspace.table(SERVED_IMPORTS), "request_id", "left_anti")
+    served = workspace.table_or_empty(SERVED_IMPORTS, "request_id bigint, target_id string, status string")
+    requests = requests.dropDuplicates(["request_id"]).join(served, "request_id", "left_anti")
     concept, relationship, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
-    written = write_import(workspace, expand_requests(requests, concept, relationship, tree), tree)
+    expanded = expand_requests(requests, concept, relationship, tree)
+    # The highest request id stamps a target, even if a lower one arrives after it.
+    rivals = save(union_all([expanded.accepted.rows, served.where("status = 'ok'")]))
+    stamps = rivals.view(last_per_target(rivals).rows.where("root_external_id IS NOT NULL"))
+    written = write_import(workspace, expanded, tree, stamps=stamps)
     # The same files under the stream's own names, apart from what batch jobs import into this store.
     written |= {SERVED_IMPORTS: written[IMPORT_LOG], SERVED_NODES: written[IMPORTED_NODES]}
     workspace.commit(written, append=written.keys() - {TREE})
