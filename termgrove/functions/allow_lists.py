@@ -14,12 +14,11 @@ def is_wildcard(allow_list: Column | str) -> Column:
     return F.rtrim(F.coalesce(allow_list, F.lit(""))).isin(*WILDCARDS)
 
 
-def split_allow_list(allow_list: Column | str) -> Column:
-    """The list's trimmed, lower-cased tokens, or null where it allows anything."""
-    tokens = F.transform(F.split(F.lower(allow_list), ","), lambda token: F.trim(token))
-    return F.when(~is_wildcard(allow_list), tokens)
+def allowed_keys(allow_list: Column | str) -> Column:
+    """The list's tokens trimmed and lower-cased, still between commas; null where it allows anything."""
+    return F.when(~is_wildcard(allow_list), F.regexp_replace(F.lower(F.trim(allow_list)), " *, *", ","))
 
 
-def allows(tokens: Column, key: Column) -> Column:
-    """Whether split ``tokens`` admit a match key. Only a wildcard admits a null key."""
-    return tokens.isNull() | F.coalesce(F.array_contains(tokens, key), F.lit(False))
+def allows(keys: Column, key: Column) -> Column:
+    """Whether ``allowed_keys`` admit a match key. Only a wildcard admits a null key."""
+    return keys.isNull() | F.coalesce(F.find_in_set(key, keys) > 0, F.lit(False))

@@ -20,7 +20,7 @@ from termgrove.sources.schemas import (
     NodePointer,
     guid_columns,
 )
-from termgrove.sources.scratch import Saved, save, save_all
+from termgrove.sources.scratch import Saved, save, save_all, save_with_subset
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,20 @@ class Subtrees:
 
 
 def find_subtrees(tree: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) -> Subtrees:
-    """Follow ``parent_id`` down from each ``node_id`` of ``starts``, which need not exist itself."""
-    edges, starts = save_all(tree.select("parent_id", "id").dropna(), starts.select("node_id").dropna().distinct())
+    """Follow ``parent_id`` down from each ``node_id`` of ``starts``, which need not exist itself.
+
+    The walk passes only through nodes that have children. One last join adds the children of them all.
+    """
+    edges = tree.select("parent_id", "id").dropna()
+    inner = edges.join(edges.selectExpr("parent_id AS id").distinct(), "id", "left_semi")
+    inner, starts = save_all(inner, starts.selectExpr("node_id", "node_id AS node", "0 AS depth").dropna().distinct())
     blocks = F.expr(f"depth > {max_depth} OR (depth > 0 AND node = node_id)")
-    down = along(edges, "parent_id", "id")
-    paths = list_paths(starts.rows.withColumn("node", F.col("node_id")), lambda rows: down(rows.where(~blocks)))
-    blockers = save(paths.rows.where(blocks).selectExpr("node_id", "node AS id"))
-    return Subtrees(paths.view(paths.rows.withColumnRenamed("node", "id")), blockers)
+    down = along(inner, "parent_id", "id")
+    parents = starts + list_paths(starts.rows, lambda rows: down(rows.where(~blocks)))
+
+    children = edges.join(parents.lookup.where(~blocks).withColumnRenamed("node", "parent_id"), "parent_id")
+    children = children.selectExpr("node_id", "id AS node", "depth + 1 AS depth").withColumn("blocks", blocks)
+    return Subtrees(*save_with_subset(children.withColumnRenamed("node", "id"), "blocks"))
 
 
 def earliest_above(pairs: DataFrame, requests: DataFrame, order: str) -> DataFrame:
@@ -150,8 +157,7 @@ def count_removals(catalog: Catalog, requests: DataFrame, subtrees: Subtrees) ->
     subtracted from the ``root_id`` rule afterwards, which spares a join on the few, hot root ids.
     """
     rule, doomed = ["table_name", "column_name"], subtrees.doomed.lookup.select("node_id", "id")
-    pointing = pointer_values(catalog, CASCADE_RULES).groupBy(*rule, "id").count()
-    removed = pointing.join(doomed, "id")
+    removed = pointer_values(catalog, CASCADE_RULES, "1L AS count").join(doomed, "id")
     words = catalog[WORD_INDEX].selectExpr("concept_id AS id", "root_id").join(doomed, "id")
     words = words.groupBy("node_id", F.col("root_id").alias("id")).agg((-F.count("*")).alias("count"))
     counted_twice = words.join(doomed, ["node_id", "id"], "left_semi").withColumns(

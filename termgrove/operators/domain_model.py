@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
+from termgrove.operators.frames import over_all_tasks
 from termgrove.sources.scratch import save
 
 # A feature must have been seen about this often before it weighs as much as the share of the label.
 SMOOTHING = 2.0
-SUFFIX_LENGTH = 4
 
 # The feature that all concepts have. Its counts are those of the labels themselves.
 _EVERY_CONCEPT = "*"
@@ -23,8 +23,8 @@ _EVERY_CONCEPT = "*"
 def predict_domains(concept: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """``concept_id``, its own ``label``, the ``predicted`` one and the model's ``confidence`` in that."""
     labelled = concept.withColumn("label", F.nullif(match_key("domain_id"), F.lit("")))
-    evidence = labelled.select("concept_id", "label", F.explode(_features()).alias("feature"))
-    counts = save(evidence.dropna(subset="label").groupBy("feature", F.col("label").alias("candidate")).count())
+    evidence = over_all_tasks(labelled, "concept_id").select("concept_id", "label", F.explode(_features()).alias("feature"))
+    counts = save(evidence.dropna().groupBy("feature", F.col("label").alias("candidate")).count())
     label_counts = counts.rows.where(F.col("feature") == _EVERY_CONCEPT).selectExpr("candidate", "count AS holders")
     label_counts = save(label_counts, total=F.sum("holders"))
 
@@ -57,13 +57,10 @@ def domain_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """A concept's words, their endings, and its class and vocabulary, each tagged with its kind."""
-    name = words("concept_name")
+    """The distinct words of a concept's name, and its class and vocabulary behind tags that no word holds."""
     kinds = F.array(
         F.lit(_EVERY_CONCEPT),
         F.concat(F.lit("class:"), match_key("concept_class_id")),
         F.concat(F.lit("vocabulary:"), match_key("vocabulary_id")),
     )
-    whole = F.transform(name, lambda word: F.concat(F.lit("word:"), word))
-    endings = F.transform(name, lambda word: F.concat(F.lit("ending:"), F.right(word, F.lit(SUFFIX_LENGTH))))
-    return F.array_distinct(F.concat(F.array_compact(kinds), whole, endings))
+    return F.concat(kinds, F.array_distinct(words("concept_name")))

@@ -6,18 +6,19 @@ rejected concept hides whatever lies only behind it. All requests are expanded i
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.functions.allow_lists import allows, split_allow_list
+from termgrove.functions.allow_lists import allowed_keys, allows
 from termgrove.functions.concepts import concept_problems, external_id, is_identifier, is_readable, is_unusable
 from termgrove.functions.text import match_key
-from termgrove.operators.frames import fetch, union_all
-from termgrove.operators.vocabulary import CHILD, PARENT, downward, hierarchy_links
+from termgrove.operators.frames import union_all
+from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, build_hierarchy, downward
 from termgrove.operators.walks import Hop, along, measure_paths, reach
-from termgrove.sources.scratch import Saved, save, save_all
+from termgrove.sources.scratch import Saved, concurrently, save
 
 # Imports and deletes refuse to go more than this many levels below their starting point.
 MAX_DEPTH = 101
@@ -33,18 +34,21 @@ REJECTIONS = {
     "bad_concept": "a concept in the hierarchy has a missing or over-long name or code",
 }
 
+# A walk's rows carry their request's allow lists, so that a hop needs no join with the requests.
+_WALK = ("request_id", "domains", "classes")
+
 
 @dataclass(frozen=True)
 class Expansion:
-    """Judged import requests, and the concepts that each one reaches.
+    """Judged import requests, and the distinct links that each one has ``reached``.
 
-    ``requests`` holds the arguments, ``status``, ``levels`` (the longest path), the target's ``root_id``
-    and ``sql_set_id``, and the root concept's ``root_external_id``.
+    ``requests`` holds the arguments, ``status``, ``levels`` (the longest path), ``links_found``, the
+    target's ``root_id`` and ``sql_set_id``, and the root concept's ``root_external_id``.
     """
 
     requests: Saved
     reached: Saved
-    links: Saved
+    hierarchy: Hierarchy
     concept: DataFrame
 
     @property
@@ -59,36 +63,37 @@ class Expansion:
         rejected = self.requests.rows.where("status <> 'ok'")
         return rejected.select("request_id", "status", reasons[F.col("status")].alias("reason"))
 
-    def concepts_of(self, chosen: Saved) -> DataFrame:
-        """The rows of ``reached`` that belong to the ``chosen`` requests."""
-        return self.reached.rows.join(chosen.lookup.select("request_id"), "request_id", "left_semi")
-
-    def links_of(self, chosen: Saved) -> DataFrame:
-        """``request_id``, parent and child of the distinct links that the ``chosen`` requests reach."""
-        return _links_leaving(self.concepts_of(chosen), allowed_hop(self.links, self.requests))
+    def links_of(self, chosen: Saved) -> Saved:
+        """``request_id``, parent and child of the links that the ``chosen`` requests reach."""
+        links = self.reached.rows.select("request_id", PARENT, CHILD)
+        return self.reached.view(links.join(chosen.lookup.select("request_id"), "request_id", "left_semi"))
 
 
 def expand_requests(
     requests: DataFrame, concept: DataFrame, relationship: DataFrame, tree: DataFrame, max_depth: int = MAX_DEPTH
 ) -> Expansion:
     """Judge every import request on its own against ``tree``. See ``REJECTIONS`` for the statuses."""
-    links, screened = save_all(typed_links(concept, relationship), screen_requests(requests, concept, tree))
-    seeds = screened.rows.where("status IS NULL").selectExpr("request_id", "root_concept_id AS node")
-    reached = measure_paths(seeds, allowed_hop(links, screened), ["request_id"], max_depth)
-
-    unusable = concept.where(is_unusable("concept_name", "concept_code"))
-    visited = reached.rows.join(unusable.selectExpr("concept_id AS node", "true AS unusable"), "node", "left")
-    findings = visited.groupBy("request_id").agg(
-        F.max("max_depth").alias("levels"), F.bool_or("open").alias("open"), F.bool_or("unusable").alias("unusable")
+    hierarchy, screened = _prepare(concept, relationship, lambda: screen_requests(requests, concept, tree))
+    seeds = screened.rows.where("status IS NULL").withColumnRenamed("root_concept_id", "node")
+    parents = measure_paths(seeds, allowed_hop(hierarchy.inner), _WALK, max_depth)
+    links = _links_leaving(parents.rows, hierarchy, "unusable")
+    reached = save(links.select("request_id", PARENT, CHILD, "max_depth", "open", "unusable"))
+
+    findings = reached.rows.groupBy("request_id").agg(
+        F.count("*").alias("links_found"),
+        (F.max("max_depth") + 1).alias("levels"),
+        F.bool_or("open").alias("endless"),
+        F.bool_or("unusable").alias("unusable"),
     )
-    verdict = (
-        F.when(F.col("levels") == 0, "empty")
-        .when(F.col("open") | (F.col("levels") > max_depth), "too_deep")
-        .when(F.col("unusable"), "bad_concept")
+    status = (
+        F.when(F.isnotnull("status"), F.col("status"))
+        .when(F.isnull("links_found"), "empty")
+        .when(F.col("endless") | (F.col("levels") > max_depth), "too_deep")
+        .when(F.col("unusable") | F.col("unusable_root"), "bad_concept")
         .otherwise("ok")
     )
-    judged = screened.rows.join(findings, "request_id", "left").withColumn("status", F.coalesce("status", verdict))
-    return Expansion(save(judged.drop("open", "unusable")), reached, links, concept)
+    judged = screened.rows.join(findings, "request_id", "left").withColumn("status", status)
+    return Expansion(save(judged.drop("endless", "unusable", "unusable_root")), reached, hierarchy, concept)
 
 
 def screen_requests(requests: DataFrame, concept: DataFrame, tree: DataFrame) -> DataFrame:
@@ -97,43 +102,30 @@ def screen_requests(requests: DataFrame, concept: DataFrame, tree: DataFrame) ->
     roots = concept.select(
         F.col("concept_id").alias("root_concept_id"),
         external_id(F.col("concept_id"), F.col("concept_code")).alias("root_external_id"),
-        F.lit(True).alias("_known_root"),
+        is_unusable("concept_name", "concept_code").alias("unusable_root"),
     )
+    batch_size = F.expr(f"coalesce(batch_size, {DEFAULT_BATCH_SIZE}L) AS batch_size")
+    located = _walks(requests, "target_id", "display_prefix", "root_concept_id", "concept_id_column", batch_size)
+    for table, key in ((targets, "target_id"), (roots, "root_concept_id")):
+        # The semi join leaves one row per request at most, so the large table is never shuffled.
+        located = located.join(table.join(requests.select(key), key, "left_semi"), key, "left")
     status = (
         F.when((F.col("batch_size") < 1) | ~is_identifier("concept_id_column"), "bad_argument")
         .when(F.isnull("root_id"), "bad_target")
-        .when(F.isnull("_known_root"), "unknown_root")
+        .when(F.isnull("unusable_root"), "unknown_root")
     )
-    arguments = requests.select(
-        "request_id",
-        "target_id",
-        "display_prefix",
-        "root_concept_id",
-        "concept_id_column",
-        F.coalesce("batch_size", F.lit(DEFAULT_BATCH_SIZE)).cast("bigint").alias("batch_size"),
-        *_allow_lists(),
-    )
-    located = fetch(fetch(arguments, targets, "target_id"), roots, "root_concept_id")
-    return located.withColumn("status", status).drop("_known_root")
-
-
-def typed_links(concept: DataFrame, relationship: DataFrame) -> DataFrame:
-    """The links, each with the two keys of its child that allow lists are tested against."""
-    return hierarchy_links(concept, relationship, *_kind_keys())
+    return located.withColumn("status", status)
 
 
-def allowed_hop(links: Saved, requests: Saved, by: tuple[str, ...] = ("request_id",)) -> Hop:
-    """The hop over ``typed_links`` into those children that the row's own request allows."""
-    hop = along(links, PARENT, CHILD, "domain_key", "class_key")
-    lists = requests.lookup.select(*by, "domain_tokens", "class_tokens")
-    allowed = _is_allowed()
-    tested = ("domain_key", "class_key", "domain_tokens", "class_tokens")
-    return lambda rows: hop(rows).join(lists, list(by)).where(allowed).drop(*tested)
+def allowed_hop(links: Saved, *extra: str) -> Hop:
+    """The hop into those children that the row's own allow lists admit."""
+    hop, allowed = along(links, PARENT, CHILD, "domain_key", "class_key", *extra), _is_allowed()
+    return lambda rows: hop(rows).where(allowed)
 
 
 def summarize(expansion: Expansion) -> DataFrame:
     """The size and shape of what each accepted request would add."""
-    links = expansion.links_of(expansion.accepted)
+    links = expansion.links_of(expansion.accepted).rows
     ends = links.selectExpr("request_id", f"stack(2, {CHILD}, 1, 0, {PARENT}, 0, 1) AS (concept_id, enters, leaves)")
     concepts = ends.groupBy("request_id", "concept_id").agg(
         F.sum("enters").alias("nodes"), F.max("leaves").alias("is_parent")
@@ -156,47 +148,40 @@ def summarize(expansion: Expansion) -> DataFrame:
 
 def left_out_concepts(expansion: Expansion) -> DataFrame:
     """``request_id`` and ``concept_id`` of concepts that lie below imported ones but get no node."""
-    imported = expansion.concepts_of(expansion.accepted).where("min_depth > 0")
-    below = reach(imported, downward(expansion.links), ["request_id"])
-    return below.rows.where("depth > 0").selectExpr("request_id", "node AS concept_id")
+    imported = save(expansion.links_of(expansion.accepted).rows.selectExpr("request_id", f"{CHILD} AS node").distinct())
+    below = expansion.hierarchy.reach_below(imported.rows, ["request_id"], downward)
+    left_out = below.where("depth > 0").join(imported.lookup, ["request_id", "node"], "left_anti")
+    return left_out.selectExpr("request_id", "node AS concept_id")
 
 
 def bad_links(requests: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Each ``problem`` with the name or code at an end of a link that a request reaches."""
-    lists = requests.select("request_id", F.col("root_concept_id").alias("node"), *_allow_lists())
-    flawed = concept.where(is_unusable("concept_name", "concept_code")).select(
-        "concept_id", F.explode(concept_problems("concept_name", "concept_code")).alias("problem")
-    )
-    links, lists, flawed = save_all(typed_links(concept, relationship), lists.dropna(subset="node"), flawed)
-    hop = allowed_hop(links, lists)
-    reached = _links_leaving(reach(lists.rows, hop, ["request_id"]).rows, hop)
-    problems = (
-        reached.join(flawed.lookup.selectExpr(f"concept_id AS {key}", f"'{end}_' || problem AS problem"), key)
+    starts = _walks(requests, F.col("root_concept_id").alias("node")).dropna(subset="node")
+    hierarchy, seeds = _prepare(concept, relationship, lambda: starts)
+    reached = _links_leaving(reach(seeds.rows, allowed_hop(hierarchy.inner), _WALK).rows, hierarchy)
+    problems = F.explode(concept_problems("concept_name", "concept_code")).alias("problem")
+    flaws = save(concept.where(is_unusable("concept_name", "concept_code")).select("concept_id", problems))
+    flawed = (
+        reached.join(flaws.lookup.selectExpr(f"concept_id AS {key}", f"'{end}_' || problem AS problem"), key)
         for end, key in (("parent", PARENT), ("child", CHILD))
     )
-    return union_all(problems).select("request_id", PARENT, CHILD, "problem")
+    return union_all(flawed).select("request_id", PARENT, CHILD, "problem")
 
 
 def hidden_behind_rejected(requests: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Allowed concepts that a request reaches only when its allow lists are ignored, with their ``depth``.
 
-    Each filtered request is walked twice in the same joins: once ``strict``, and once without lists.
+    Each filtered request is walked twice in the same joins: once with its lists, and once without.
     """
-    lists = requests.select("request_id", F.col("root_concept_id").alias("node"), *_allow_lists())
-    filtered = lists.where("node IS NOT NULL AND (domain_tokens IS NOT NULL OR class_tokens IS NOT NULL)")
-    walks = filtered.selectExpr(
-        "request_id",
-        "node",
-        "stack(2, true, domain_tokens, class_tokens, false, NULL, NULL) AS (strict, domain_tokens, class_tokens)",
-    )
-    links, walks = save_all(typed_links(concept, relationship), walks)
-    by = ("request_id", "strict")
-    reached = reach(walks.rows, allowed_hop(links, walks, by), by)
-    concepts = reached.rows.groupBy("request_id", F.col("node").alias("concept_id")).agg(
-        F.bool_or("strict").alias("imported"), F.min("depth").alias("depth")
+    has_lists = F.isnotnull("domains") | F.isnotnull("classes")
+    strict = _walks(requests, F.col("root_concept_id").alias("node")).dropna(subset="node").where(has_lists)
+    hierarchy, seeds = _prepare(concept, relationship, lambda: union_all([strict, strict.select("request_id", "node")]))
+    reached = hierarchy.reach_below(seeds.rows, _WALK, allowed_hop)
+    concepts = reached.groupBy("request_id", F.col("node").alias("concept_id")).agg(
+        F.bool_or(has_lists).alias("imported"), F.min("depth").alias("depth")
     )
     missed = concepts.where("NOT imported").join(concept.select("concept_id", *_kind_keys()), "concept_id")
-    hidden = missed.join(walks.lookup.where("strict"), "request_id").where(_is_allowed())
+    hidden = missed.join(seeds.lookup.where(has_lists), "request_id").where(_is_allowed())
     return hidden.select("request_id", "concept_id", "depth")
 
 
@@ -210,13 +195,23 @@ def profile_kinds(members: DataFrame, concept: DataFrame) -> DataFrame:
     )
 
 
-def _links_leaving(reached: DataFrame, hop: Hop) -> DataFrame:
-    parents = reached.selectExpr("request_id", "node", f"node AS {PARENT}")
-    return hop(parents).selectExpr("request_id", PARENT, f"node AS {CHILD}")
+def _prepare(concept: DataFrame, relationship: DataFrame, requests: Callable[[], DataFrame]) -> tuple[Hierarchy, Saved]:
+    """Save the requests, and beside them the links with what an import tests on their children."""
+
+    def hierarchy() -> Hierarchy:
+        unusable = is_unusable("concept_name", "concept_code").alias("unusable")
+        return build_hierarchy(concept, relationship, *_kind_keys(), unusable)
+
+    return tuple(concurrently(concept.sparkSession, hierarchy, lambda: save(requests())))
+
+
+def _walks(requests: DataFrame, *columns: Column | str) -> DataFrame:
+    return requests.select("request_id", *(allowed_keys(name).alias(name) for name in ("domains", "classes")), *columns)
 
 
-def _allow_lists() -> list[Column]:
-    return [split_allow_list("domains").alias("domain_tokens"), split_allow_list("classes").alias("class_tokens")]
+def _links_leaving(parents: DataFrame, hierarchy: Hierarchy, *extra: str) -> DataFrame:
+    children = allowed_hop(hierarchy.links, *extra)(parents.withColumn(PARENT, F.col("node")))
+    return children.withColumnRenamed("node", CHILD)
 
 
 def _kind_keys() -> list[Column]:
@@ -224,4 +219,4 @@ def _kind_keys() -> list[Column]:
 
 
 def _is_allowed() -> Column:
-    return allows(F.col("domain_tokens"), F.col("domain_key")) & allows(F.col("class_tokens"), F.col("class_key"))
+    return allows(F.col("domains"), F.col("domain_key")) & allows(F.col("classes"), F.col("class_key"))

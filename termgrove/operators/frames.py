@@ -16,9 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fetch(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """Left join that first cuts ``many`` down to the wanted keys, so that it need not be shuffled."""
-    return few.join(many.join(few.select(key), key, "left_semi"), key, "left")
+def over_all_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` ahead of a step that multiplies the rows.
+
+    Adaptive execution would size the partitions by the rows before that step, and merge too many.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def narrowed(table: Saved, key: str, wanted: DataFrame) -> Saved:

@@ -11,10 +11,14 @@ each clue, which finds the exact top three without pairing a concept with all ho
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
+from termgrove.operators.frames import over_all_tasks, union_all
 from termgrove.operators.vocabulary import CHILD, PARENT
 from termgrove.sources.scratch import Saved, save
 
@@ -39,16 +43,16 @@ def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGEST
     """``concept_id``, ``place``, ``parent_concept_id``, ``score`` and ``is_link`` for each childless concept."""
     parents = links.view(links.rows.selectExpr(f"{PARENT} AS concept_id").distinct()).lookup
     index = save(_first_holders(_clues(concept.join(parents, "concept_id", "left_semi")), suggestions))
-    linked = links.lookup.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link")
     matches = _clues(concept.join(parents, "concept_id", "left_anti")).join(index.lookup, "clue").drop("clue")
-    matches = matches.join(linked, ["concept_id", PARENT], "left").fillna(False, "is_link")
-    matches = matches.withColumn("fold", F.pmod(F.hash("concept_id"), F.lit(FOLDS)))
+    matches = over_all_tasks(matches, "concept_id").withColumn("fold", F.pmod(F.hash("concept_id"), F.lit(FOLDS)))
+    linked = links.lookup.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link")
 
-    scored = matches.join(save(_rule_scores(matches)).lookup, [*_RULE, "fold"])
-    candidates = scored.groupBy("concept_id", PARENT, "is_link").agg(F.max("score").alias("score"))
+    scored = matches.join(save(_rule_scores(matches, linked)).lookup, [*_RULE, "fold"])
+    candidates = scored.withColumn(PARENT, F.explode("holders")).groupBy("concept_id", PARENT)
     best_first = Window.partitionBy("concept_id").orderBy(F.desc("score"), PARENT)
-    placed = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= suggestions)
-    return placed.select("concept_id", "place", PARENT, "score", "is_link")
+    placed = candidates.agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best_first))
+    best = placed.where(F.col("place") <= suggestions).join(linked, ["concept_id", PARENT], "left")
+    return best.select("concept_id", "place", PARENT, "score", "is_link").fillna(False, "is_link")
 
 
 def suggestion_hit_rate(suggested: DataFrame, links: Saved) -> DataFrame:
@@ -60,43 +64,42 @@ def suggestion_hit_rate(suggested: DataFrame, links: Saved) -> DataFrame:
 
 def _clues(concept: DataFrame) -> DataFrame:
     """``concept_id``, a hashed ``clue``, and the ``slot`` that says what kind it is and where it stands."""
-    tasks = int(concept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    concept = concept.repartition(tasks, "concept_id")
-    kinds = (
-        _clue(F.lit(-1 - number), F.lit(number), *map(match_key, columns)) for number, columns in enumerate(_KINDS)
-    )
-    name = F.col("words")
-
-    def at(distance: int) -> Column:
-        def clue(word: Column, position: Column) -> Column:
-            slot = F.least(position, F.lit(LAST_POSITION)) + distance * (LAST_POSITION + 1)
-            return _clue(slot, word, F.get(name, position + distance))
-
-        return F.transform(name, clue)
-
-    clues = F.concat(F.array(*kinds), *(at(distance) for distance in (0, *PAIR_DISTANCES)))
+    concept = over_all_tasks(concept, "concept_id")
+    kinds = [_clue(F.lit(-slot), F.lit(slot), *map(match_key, columns)) for slot, columns in enumerate(_KINDS, 1)]
     worded = concept.withColumn("words", words("concept_name"))
-    return worded.select("concept_id", F.inline(clues)).where("clue IS NOT NULL")
+    worded = worded.select("concept_id", "words", F.posexplode("words").alias("position", "word"))
+    nearby = [
+        _clue(
+            F.least("position", F.lit(LAST_POSITION)) + distance * (LAST_POSITION + 1),
+            F.col("word"),
+            F.get("words", F.col("position") + distance),
+        )
+        for distance in (0, *PAIR_DISTANCES)
+    ]
+    found = (rows.select("concept_id", F.inline(F.array(*clues))) for rows, clues in ((concept, kinds), (worded, nearby)))
+    return union_all(found).where("clue IS NOT NULL")
 
 
 def _clue(slot: Column, *parts: Column) -> Column:
-    complete = F.lit(True)
-    for part in parts:
-        complete &= part.isNotNull()
+    complete = reduce(and_, (part.isNotNull() for part in parts))
     return F.struct(F.when(complete, F.xxhash64(*parts)).alias("clue"), slot.alias("slot"))
 
 
 def _first_holders(clues: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` lowest candidates of each clue and slot, with the ``rarity`` class of their number."""
-    holders = clues.selectExpr("clue", "slot AS parent_slot", f"concept_id AS {PARENT}").distinct()
+    """The ``limit`` lowest ``holders`` of each clue and slot, and the ``rarity`` class of their full number."""
+    holders = clues.selectExpr("clue", "slot AS parent_slot", "concept_id").distinct()
     sizes = holders.groupBy("clue", "parent_slot").agg(F.ceil(F.log2(F.count("*"))).alias("rarity"))
-    lowest_first = Window.partitionBy("clue", "parent_slot").orderBy(PARENT)
+    lowest_first = Window.partitionBy("clue", "parent_slot").orderBy("concept_id")
     first = holders.withColumn("rank", F.row_number().over(lowest_first)).where(F.col("rank") <= limit)
-    return first.drop("rank").join(sizes, ["clue", "parent_slot"])
+    first = first.groupBy("clue", "parent_slot").agg(F.collect_list("concept_id").alias("holders"))
+    return first.join(sizes, ["clue", "parent_slot"])
 
 
-def _rule_scores(matches: DataFrame) -> DataFrame:
+def _rule_scores(matches: DataFrame, linked: DataFrame) -> DataFrame:
     """Each rule's ``score`` for each fold. Where the other folds say little, rarer clues score higher."""
-    tallies = matches.groupBy(*_RULE, "fold").agg(F.count("*").alias("tries"), F.count_if("is_link").alias("hits"))
+    tried = matches.groupBy(*_RULE, "fold").agg(F.sum(F.size("holders")).alias("tries"))
+    real = matches.join(linked, "concept_id").where(F.array_contains("holders", F.col(PARENT)))
+    real = real.groupBy(*_RULE, "fold").agg(F.count("*").alias("hits"))
+    tallies = tried.join(real, [*_RULE, "fold"], "left").fillna(0, "hits")
     hits, tries = (F.sum(name).over(Window.partitionBy(*_RULE)) - F.col(name) for name in ("hits", "tries"))
     return tallies.select(*_RULE, "fold", ((hits + F.pow(0.5, F.col("rarity") + 1)) / (tries + 2)).alias("score"))

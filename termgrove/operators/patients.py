@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import external_concept_id, predicate_column, predicate_concept_id
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
+from termgrove.operators.frames import over_all_tasks
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
@@ -21,19 +22,26 @@ from termgrove.sources.scratch import Saved, save
 FACT_ID = "condition_occurrence_id"
 
 # A fact column together with a concept id: what a fact is coded as, and what a predicate asks for.
-TERM = ["concept_id_column", "concept_id"]
+TERM = ["column_number", "concept_id"]
+
+_ANCESTORS_PER_ROW = 4096
+
+
+def column_number(name: Column) -> Column:
+    """The place of a column name in ``FACT_CONCEPT_COLUMNS``, from 1; 0 or null for any other name."""
+    return F.array_position(F.lit(list(FACT_CONCEPT_COLUMNS)), name).cast("int")
 
 
 def node_terms(tree: DataFrame) -> DataFrame:
     """The nodes whose predicate tests a fact column against a concept, with that term added."""
-    terms = {"concept_id_column": predicate_column("sql_set_where"), "concept_id": predicate_concept_id("sql_set_where")}
-    return tree.withColumns(terms).where(F.col("concept_id_column").isin(*FACT_CONCEPT_COLUMNS))
+    term = (column_number(predicate_column("sql_set_where")), predicate_concept_id("sql_set_where"))
+    return tree.withColumns(dict(zip(TERM, term))).where("column_number > 0")
 
 
 def fact_terms(facts: DataFrame) -> DataFrame:
     """Fact id, ``person_id`` and term, for each concept column that a fact row fills. Repeats remain."""
-    pairs = ", ".join(f"'{column}', {column}" for column in FACT_CONCEPT_COLUMNS)
-    terms = f"stack({len(FACT_CONCEPT_COLUMNS)}, {pairs}) AS (concept_id_column, concept_id)"
+    pairs = ", ".join(f"{number}, {column}" for number, column in enumerate(FACT_CONCEPT_COLUMNS, 1))
+    terms = f"stack({len(FACT_CONCEPT_COLUMNS)}, {pairs}) AS (column_number, concept_id)"
     return facts.selectExpr(FACT_ID, "person_id", terms).where("concept_id IS NOT NULL")
 
 
@@ -50,21 +58,25 @@ def count_direct_facts(facts: DataFrame, wanted: Saved) -> DataFrame:
 
 def count_by_node(nodes: Saved, ancestors: DataFrame, facts: DataFrame) -> DataFrame:
     """``id``, ``facts`` and ``patients`` for each of the ``node_terms``. Each term is evaluated once."""
-    totals = save(_totals(_bitmaps_under(nodes.rows, ancestors, facts), *TERM))
+    totals = save(_totals(_bitmaps_under(nodes.rows, ancestors, facts, count_facts=True), *TERM))
     return nodes.rows.join(totals.lookup, TERM, "left").select("id", "facts", "patients").fillna(0)
 
 
-def count_by_year(ancestors: Saved, facts: DataFrame) -> DataFrame:
+def count_by_year(ancestors: DataFrame, facts: DataFrame) -> DataFrame:
     """``facts``, ``patients`` and first-time ``new_patients`` under each concept in each ``start_year``."""
     dated = facts.selectExpr(
         FACT_ID, "person_id", "condition_concept_id AS concept_id", "year(condition_start_datetime) AS start_year"
-    )
-    direct = _bitmaps(dated.dropna(subset=["concept_id", "start_year"]).distinct(), "concept_id", "start_year")
-    earlier = Window.partitionBy("concept_id", "block").orderBy("start_year").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.coalesce(F.bit_or("members").over(earlier), F.lit(0))
-    rolled = _roll_up(direct, ancestors, ["concept_id"]).withColumn("new", F.col("members").bitwiseAND(F.bitwise_not(seen)))
+    ).dropna(subset=["concept_id", "start_year"])
+    direct = _bitmaps(dated.distinct(), "concept_id", "start_year")
+    rolled = _roll_up(direct, _lineages(ancestors.select(ANCESTOR, DESCENDANT), dated))
+
+    years = Window.partitionBy("concept_id", "block").orderBy("start_year")
+    seen_before = F.coalesce(F.bit_or("members").over(years.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rolled = rolled.withColumn("newcomers", F.col("members").bitwiseAND(F.bitwise_not(seen_before)))
     return rolled.groupBy("concept_id", "start_year").agg(
-        F.sum("facts").alias("facts"), _headcount("members").alias("patients"), _headcount("new").alias("new_patients")
+        F.sum("facts").alias("facts"),
+        _headcount("members").alias("patients"),
+        _headcount("newcomers").alias("new_patients"),
     )
 
 
@@ -76,7 +88,7 @@ def cohort_sizes(dependencies: DataFrame, nodes: DataFrame, ancestors: DataFrame
     """
     used = dependencies.selectExpr("query_id", "depends_on AS id").dropna().distinct()
     terms = save(used.join(nodes.select("id", *TERM), "id").groupBy("query_id", *TERM).agg(F.count("*").alias("nodes")))
-    bitmaps = save(_bitmaps_under(terms.rows, ancestors, facts.dropna(subset="person_id"), exact_facts=False).drop("facts"))
+    bitmaps = save(_bitmaps_under(terms.rows, ancestors, facts, count_facts=False))
     sizes = save(bitmaps.rows.groupBy(*TERM).agg(F.count("*").alias("blocks"), _headcount("members").alias("patients")))
 
     sized = terms.rows.join(sizes.lookup, TERM, "left").fillna(0, ["blocks", "patients"])
@@ -97,7 +109,7 @@ def cohort_sizes(dependencies: DataFrame, nodes: DataFrame, ancestors: DataFrame
 def unused_nodes(tree: DataFrame, concept: DataFrame, links: Saved, facts: DataFrame) -> DataFrame:
     """The nodes whose predicate matches no fact. One walk up from the recorded concepts decides all."""
     recorded = fact_terms(facts).select(*TERM).distinct().join(concept.select("concept_id"), "concept_id", "left_semi")
-    used = reach(save(recorded.withColumnRenamed("concept_id", "node")).rows, upward(links), ["concept_id_column"])
+    used = reach(save(recorded.withColumnRenamed("concept_id", "node")).rows, upward(links), ["column_number"])
     return node_terms(tree).join(used.lookup.withColumnRenamed("node", "concept_id"), TERM, "left_anti")
 
 
@@ -131,25 +143,45 @@ def _bitmaps(facts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _bitmaps_under(terms: DataFrame, ancestors: DataFrame, facts: DataFrame, exact_facts: bool = True) -> DataFrame:
-    """The bitmaps of everything at or below each term. Repeated rows inflate ``facts`` unless it is exact."""
-    wanted = save(terms.select("concept_id_column", F.col("concept_id").alias(ANCESTOR)).distinct())
+def _bitmaps_under(terms: DataFrame, ancestors: DataFrame, facts: DataFrame, *, count_facts: bool) -> DataFrame:
+    """The bitmaps of all facts at or below each term. Only counting them takes a pass to drop repeats."""
+    wanted = save(terms.selectExpr("column_number", f"concept_id AS {ANCESTOR}").distinct())
+    lineages = _lineages(ancestors.select(ANCESTOR, DESCENDANT).join(wanted.lookup, ANCESTOR), fact_terms(facts))
     rows = facts.select(FACT_ID, "person_id", *FACT_CONCEPT_COLUMNS)
-    direct = _bitmaps(fact_terms(rows.distinct() if exact_facts else rows), *TERM)
-    return _roll_up(direct, save(ancestors.select(ANCESTOR, DESCENDANT).join(wanted.lookup, ANCESTOR)), TERM)
-
-
-def _roll_up(direct: DataFrame, ancestors: Saved, on: list[str]) -> DataFrame:
-    """Merge each concept's bitmaps into those of its ancestors."""
-    if ancestors.is_small:
-        # With whole blocks in each task, the rows multiply by their ancestors only after the last shuffle.
-        tasks = int(direct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        direct = direct.repartition(tasks, "block")
-    keys = [name for name in direct.columns if name not in ("concept_id", "members", "facts")]
-    paired = direct.join(ancestors.lookup.withColumnRenamed(DESCENDANT, "concept_id"), on)
-    return paired.groupBy(F.col(ANCESTOR).alias("concept_id"), *keys).agg(
-        F.bit_or("members").alias("members"), F.sum("facts").alias("facts")
+    if count_facts:
+        return _roll_up(_bitmaps(fact_terms(rows.distinct()), *TERM), lineages)
+    return _roll_up(_bitmaps(fact_terms(rows.dropna(subset="person_id")), *TERM), lineages).drop("facts")
+
+
+def _lineages(pairs: DataFrame, recorded: DataFrame) -> Saved:
+    """Ancestor pairs as ``concept_id`` with an array of ``ancestors``; a concept may take several rows.
+
+    Pairs that are too many to broadcast are cut down to the ``recorded`` concepts and packed tightly.
+    """
+    saved = save(pairs.withColumnRenamed(DESCENDANT, "concept_id"))
+    keys = [name for name in saved.rows.columns if name != ANCESTOR]
+    if saved.is_small:
+        return saved.view(saved.rows.select(*keys, F.array(ANCESTOR).alias("ancestors")))
+    needed = saved.rows.join(save(recorded.select(keys).distinct()).lookup, keys, "left_semi")
+    pieces = needed.orderBy(*keys, ANCESTOR).withColumn(
+        "piece", F.expr(f"monotonically_increasing_id() div {_ANCESTORS_PER_ROW}")
     )
+    return save(pieces.groupBy(*keys, "piece").agg(F.collect_list(ANCESTOR).alias("ancestors")).drop("piece"))
+
+
+def _roll_up(direct: DataFrame, lineages: Saved) -> DataFrame:
+    """Merge each concept's bitmaps into those of its ancestors.
+
+    With whole blocks in each task, the rows multiply by their ancestors only after the last shuffle.
+    """
+    on = [name for name in lineages.rows.columns if name != "ancestors"]
+    if lineages.is_small:
+        paired = over_all_tasks(direct, "block").join(lineages.lookup, on)
+    else:
+        paired = over_all_tasks(direct.join(lineages.lookup, on), "block")
+    keys = [name for name in direct.columns if name not in ("members", "facts")]
+    raised = paired.withColumn("concept_id", F.explode("ancestors"))
+    return raised.groupBy(keys).agg(F.bit_or("members").alias("members"), F.sum("facts").alias("facts"))
 
 
 def _totals(bitmaps: DataFrame, *keys: str) -> DataFrame:

@@ -89,11 +89,10 @@ def _effective_deletes(deletes: DataFrame, subtrees: Subtrees) -> Saved:
             return effective
 
 
-def tally(script: Saved, outcome: Replay, expansion: Expansion, given_nodes: int) -> DataFrame:
+def tally(script: Saved, outcome: Replay, given_nodes: int) -> DataFrame:
     """For each step of the script: ``nodes_added``, ``nodes_removed`` and the ``tree_nodes`` after it."""
-    sizes = expansion.links_of(outcome.imports).groupBy("request_id").count()
-    imports = sizes.join(outcome.imports.lookup, "request_id").selectExpr(
-        "stack(2, position, count, 0L, undone_at, 0L, count) AS (position, nodes_added, nodes_removed)"
+    imports = outcome.imports.rows.selectExpr(
+        "stack(2, position, links_found, 0L, undone_at, 0L, links_found) AS (position, nodes_added, nodes_removed)"
     )
     deletes = outcome.removed.rows.selectExpr("position", "0L AS nodes_added", "1L AS nodes_removed")
     counts = ["nodes_added", "nodes_removed"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.numbering import number_rows, repeat_up_to
-from termgrove.operators.vocabulary import CHILD, PARENT, upward
+from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, upward
 from termgrove.operators.walks import spread
 from termgrove.sources.scratch import Saved, save
 
@@ -31,11 +31,11 @@ def estimate_patients(ancestors: DataFrame, facts: DataFrame, precision: int = P
     return merged.select("concept_id", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("patients"))
 
 
-def estimate_descendants(concept: DataFrame, links: Saved, precision: int = DESCENDANT_PRECISION) -> DataFrame:
+def estimate_descendants(concept: DataFrame, hierarchy: Hierarchy, precision: int = DESCENDANT_PRECISION) -> DataFrame:
     """The estimated ``descendants`` of each concept, from one sketch per parent instead of all pairs."""
-    families = links.rows.where(f"{PARENT} <> {CHILD}").selectExpr(f"{PARENT} AS node", f"explode(array({PARENT}, {CHILD})) AS member")
+    families = hierarchy.links.rows.where(f"{PARENT} <> {CHILD}").selectExpr(f"{PARENT} AS node", f"explode(array({PARENT}, {CHILD})) AS member")
     seeds = save(families.groupBy("node").agg(F.theta_sketch_agg("member", precision).alias("value")))
-    below = spread(seeds.rows, upward(links), merge=lambda sketch: F.theta_union_agg(sketch, precision))
+    below = spread(seeds.rows, upward(hierarchy.inner), merge=lambda sketch: F.theta_union_agg(sketch, precision))
     others = F.greatest(F.theta_sketch_estimate("value") - 1, F.lit(1))
     estimates = below.rows.select(F.col("node").alias("concept_id"), others.alias("descendants"))
     return concept.select("concept_id").join(estimates, "concept_id", "left").fillna(0, "descendants")

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from termgrove.operators.forest import fold_upward, uppermost
 from termgrove.operators.frames import union_all
-from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
+from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, downward, upward
 from termgrove.operators.walks import measure_paths, reach, spread
 from termgrove.sources.scratch import Saved, concurrently, save, spilled
 
 
-def cycle_groups(links: Saved) -> DataFrame:
+def cycle_groups(hierarchy: Hierarchy) -> DataFrame:
     """Each ``concept_id`` on a cycle, with ``group_id``, ``group_size`` and ``has_self_link``.
 
     A group is the concepts that can all reach each other, and is named by the lowest of them.
     """
+    links = hierarchy.inner.view(hierarchy.inner.rows.select(PARENT, CHILD))
     selves = links.rows.where(f"{PARENT} = {CHILD}").selectExpr(f"{CHILD} AS node", f"{CHILD} AS group_id", "1 AS selves")
     members = union_all([selves, *_strong_components(links.view(links.rows.where(f"{PARENT} <> {CHILD}")))])
     members = members.groupBy(F.col("node").alias("concept_id")).agg(
@@ -112,15 +113,23 @@ def _relabel(rows: DataFrame, column: str, merges: Saved) -> DataFrame:
     return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
-def depths_below_tops(links: Saved) -> DataFrame:
+def depths_below_tops(hierarchy: Hierarchy) -> DataFrame:
     """``min_depth``, ``max_depth`` and ``paths`` from each top concept to each concept below it.
 
     The last two are null at and below a cycle, where paths can be made as long as one likes.
     """
-    top, hop = "top_concept_id", downward(links)
-    tops = links.rows.select(PARENT).distinct().join(links.lookup.selectExpr(f"{CHILD} AS {PARENT}"), PARENT, "left_anti")
-    measured = measure_paths(save(tops.selectExpr(f"{PARENT} AS {top}", f"{PARENT} AS node")).rows, hop, [top])
-    unbounded = reach(measured.rows.where("open"), hop, [top])
-    bounded = (F.when(F.isnull("depth"), F.col(name)).alias(name) for name in ("max_depth", "paths"))
-    marked = measured.rows.join(unbounded.lookup, [top, "node"], "left")
-    return marked.select(top, F.col("node").alias("concept_id"), "min_depth", *bounded)
+    top, hop = "top_concept_id", downward(hierarchy.inner)
+    tops = hierarchy.links.rows.selectExpr(f"{PARENT} AS {top}", f"{PARENT} AS node").distinct()
+    tops = tops.join(hierarchy.inner.lookup.selectExpr(f"{CHILD} AS node"), "node", "left_anti")
+    parents = measure_paths(save(tops).rows, hop, [top]).rows
+    unbounded = reach(parents.where("open"), hop, [top]).lookup.selectExpr(top, "node", "true AS unbounded")
+    parents = parents.drop("open").join(unbounded, [top, "node"], "left")
+    childless = downward(hierarchy.outer)(parents).groupBy(top, "node")
+    childless = childless.agg(
+        (F.min("min_depth") + 1).alias("min_depth"),
+        (F.max("max_depth") + 1).alias("max_depth"),
+        F.sum("paths").alias("paths"),
+        F.bool_or("unbounded").alias("unbounded"),
+    )
+    bounded = (F.when(F.isnull("unbounded"), F.col(name)).alias(name) for name in ("max_depth", "paths"))
+    return parents.unionByName(childless).select(top, F.col("node").alias("concept_id"), "min_depth", *bounded)

@@ -6,6 +6,8 @@ child may have several parents, and nothing rules out cycles.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from termgrove.functions.concepts import is_unusable
 from termgrove.functions.text import match_key
 from termgrove.operators.walks import Hop, along, nearest_seed, reach
-from termgrove.sources.scratch import Saved, save, save_all
+from termgrove.sources.scratch import Saved, concurrently, save, save_with_subset
 
 PARENT = "parent_concept_id"
 CHILD = "child_concept_id"
@@ -46,7 +48,43 @@ def hierarchy_links(concept: DataFrame, relationship: DataFrame, *child_columns:
     """The links, with any ``child_columns`` computed from the child's row in ``concept``."""
     pairs = subsumes_pairs(relationship).distinct()
     pairs = pairs.join(concept.selectExpr(f"concept_id AS {PARENT}"), PARENT, "left_semi")
-    return pairs.join(concept.select(F.col("concept_id").alias(CHILD), *child_columns), CHILD)
+    children = concept.select(F.col("concept_id").alias(CHILD), *child_columns)
+    return pairs.join(children, CHILD).select(PARENT, *children.columns)
+
+
+@dataclass(frozen=True)
+class Hierarchy:
+    """All ``links``, and the ``inner`` ones among them: those whose child has children itself.
+
+    Most concepts are childless. Loops therefore run over the inner links alone, and one last hop over
+    all links takes in the rest.
+    """
+
+    links: Saved
+    inner: Saved
+
+    @classmethod
+    def of(cls, links: DataFrame, parents: DataFrame | None = None) -> Hierarchy:
+        """Save ``links``. ``parents`` may be any cheaper table that names at least all their parents."""
+        parents = (links if parents is None else parents).selectExpr(f"{PARENT} AS {CHILD}", "true AS is_inner")
+        flagged = links.join(parents.distinct(), CHILD, "left").fillna(False, "is_inner")
+        return cls(*save_with_subset(flagged.select(*links.columns, "is_inner"), "is_inner"))
+
+    @property
+    def outer(self) -> Saved:
+        """The links to childless concepts."""
+        return self.links.view(self.links.rows.where("NOT is_inner"))
+
+    def reach_below(self, seeds: DataFrame, by: Sequence[str], hop_over: Callable[[Saved], Hop]) -> DataFrame:
+        """``by``, ``node`` and the fewest links as ``depth``, for the seeds and all concepts below them."""
+        parents = reach(seeds, hop_over(self.inner), by).rows
+        childless = hop_over(self.outer)(parents).groupBy(*by, "node").agg((F.min("depth") + 1).alias("depth"))
+        return parents.unionByName(childless)
+
+
+def build_hierarchy(concept: DataFrame, relationship: DataFrame, *child_columns: Column) -> Hierarchy:
+    """Save the ``hierarchy_links`` for the loops that follow."""
+    return Hierarchy.of(hierarchy_links(concept, relationship, *child_columns), subsumes_pairs(relationship))
 
 
 def downward(links: Saved) -> Hop:
@@ -67,13 +105,15 @@ def name_ends(links: DataFrame, concept: DataFrame) -> DataFrame:
     return links
 
 
-def concepts_under_roots(requests: DataFrame, concept: DataFrame, relationship: DataFrame) -> Saved:
+def concepts_under_roots(requests: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Each known ``root_concept_id`` of the requests with every ``concept_id`` at or below it, and its ``depth``."""
     known = concept.selectExpr("concept_id AS root_concept_id", "concept_id AS node")
-    roots = known.join(requests.select("root_concept_id"), "root_concept_id", "left_semi")
-    links, roots = save_all(hierarchy_links(concept, relationship), roots)
-    reached = reach(roots.rows, downward(links), ["root_concept_id"])
-    return reached.view(reached.rows.withColumnRenamed("node", "concept_id"))
+    hierarchy, roots = concurrently(
+        concept.sparkSession,
+        lambda: build_hierarchy(concept, relationship),
+        lambda: save(known.join(requests.select("root_concept_id"), "root_concept_id", "left_semi")),
+    )
+    return hierarchy.reach_below(roots.rows, ["root_concept_id"], downward).withColumnRenamed("node", "concept_id")
 
 
 def audit_links(concept: DataFrame, relationship: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termgrove.operators.frames import union_all
 from termgrove.sources.scratch import Saved, save
 
-LEVELS_PER_CHECKPOINT = 4
+LEVELS_PER_CHECKPOINT = 6
 
 # Moves each row across every edge that leaves its node.
 Hop = Callable[[DataFrame], DataFrame]
@@ -136,8 +136,8 @@ def list_paths(seeds: DataFrame, hop: Hop) -> Saved:
         if not parts[-1].metrics["open"]:
             break
         frontier = parts[-1].rows.where("open").drop("open")
-    rows = union_all(part.rows for part in parts).drop("open")
-    return Saved(rows, sum(part.count for part in parts), sum(part.size_bytes for part in parts))
+    listed = sum(parts[1:], parts[0])
+    return listed.view(listed.rows.drop("open"))
 
 
 def _next_levels(frontier: DataFrame, advance: Hop) -> list[DataFrame]:

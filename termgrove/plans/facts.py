@@ -36,8 +36,8 @@ def facts_under_concept(spark: SparkSession, data_dir: str, store_dir: str | Non
     workspace = Workspace(spark, data_dir, store_dir)
     requests, concept, relationship, facts = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, FACTS)
     asked = _on_diagnoses(requests).select("root_concept_id", "concept_id_column").distinct()
-    wanted = concepts_under_roots(asked, concept, relationship).rows.drop("depth").join(asked, "root_concept_id")
-    selected = patients.select_facts(facts, save(wanted))
+    wanted = concepts_under_roots(asked, concept, relationship).drop("depth").join(asked, "root_concept_id")
+    selected = patients.select_facts(facts, save(_numbered(wanted)))
     return selected.select("root_concept_id", "concept_id_column", FACT_ID, "person_id", "concept_id")
 
 
@@ -53,8 +53,7 @@ def node_patient_counts(spark: SparkSession, data_dir: str, store_dir: str | Non
 def concept_patient_counts_by_year(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the facts, patients and first-time patients under every concept in every year."""
     workspace = Workspace(spark, data_dir, store_dir)
-    ancestors = save(ancestor_table(*load_hierarchy(workspace)).drop("min_levels"))
-    return patients.count_by_year(ancestors, workspace.table(FACTS))
+    return patients.count_by_year(ancestor_table(*load_hierarchy(workspace)), workspace.table(FACTS))
 
 
 def saved_query_cohort_sizes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -80,7 +79,7 @@ def facts_beyond_allow_lists(spark: SparkSession, data_dir: str, store_dir: str
     requests, facts, *others = workspace.tables(IMPORT_REQUEST, FACTS, CONCEPT, RELATIONSHIP, TREE)
     filtered = _on_diagnoses(requests).where(~(is_wildcard("domains") & is_wildcard("classes")))
     expanded = expand_requests(filtered, *others)
-    columns = expanded.accepted.lookup.select("request_id", "concept_id_column")
+    columns = _numbered(expanded.accepted.lookup).select("request_id", "column_number")
     left_out = save(left_out_concepts(expanded).join(columns, "request_id"))
     return patients.count_direct_facts(facts, left_out).select("request_id", "concept_id", "facts", "patients")
 
@@ -95,7 +94,11 @@ def approx_root_overlap(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Estimate for each two requested roots how many patients they share, and how many either has."""
     workspace = Workspace(spark, data_dir, store_dir)
     requests, concept, relationship, facts = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, FACTS)
-    return sketches.estimate_overlaps(concepts_under_roots(requests, concept, relationship), facts)
+    return sketches.estimate_overlaps(save(concepts_under_roots(requests, concept, relationship)), facts)
+
+
+def _numbered(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("column_number", patients.column_number(F.col("concept_id_column")))
 
 
 def _on_diagnoses(requests: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -17,12 +16,10 @@ from termgrove.operators.grafting import Run, import_log, last_per_target, new_n
 from termgrove.operators.ids import require_unused
 from termgrove.operators.vocabulary import concepts_under_roots, name_ends
 from termgrove.sources.schemas import COLUMNS, CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE, Catalog, conform
-from termgrove.sources.scratch import Saved, save
+from termgrove.sources.scratch import Saved
 from termgrove.sources.store import StoredTable
 from termgrove.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 # Every node as its import wrote it, with the request and link that it stands for.
 IMPORTED_NODES = "imported_nodes"
 IMPORT_LOG = "import_log"
@@ -96,16 +93,15 @@ def write_import(
     ``stamps`` are the requests that stamp their targets, by default the last accepted one for each.
     """
     accepted = expanded.accepted
-    links = save(expanded.links_of(accepted))
-    nodes = new_nodes(links, accepted, expanded.concept, Run(seed or new_seed(), run_time or datetime.now()))
+    run = Run(seed or new_seed(), run_time or datetime.now())
+    nodes = new_nodes(expanded.links_of(accepted), accepted, expanded.concept, run)
     if seed is not None:
         require_unused(nodes, tree)
     stamped = stamp_targets(tree, stamps or last_per_target(accepted))
     written = workspace.write({TREE: stamped, IMPORTED_NODES: batching.in_bounded_files(nodes, accepted)})
     written[TREE] += written[IMPORTED_NODES]
-    log.info("Wrote a node for each of %d links; %s has the figures by request", links.count, IMPORT_LOG)
     stored = workspace.store.read(written[IMPORTED_NODES])
-    return written | workspace.write({IMPORT_LOG: import_log(expanded.requests.rows, links.rows, stored)})
+    return written | workspace.write({IMPORT_LOG: import_log(expanded.requests.rows, stored)})
 
 
 def _publish_import(workspace: Workspace, written: Mapping[str, StoredTable]) -> DataFrame:
@@ -168,7 +164,7 @@ def stage_import_links(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     workspace = Workspace(spark, data_dir, store_dir)
     expanded = expand(workspace)
-    named = name_ends(expanded.links_of(expanded.accepted), expanded.concept)
+    named = name_ends(expanded.links_of(expanded.accepted).rows, expanded.concept)
     staged = batching.assign_batches(batching.number_links(named), expanded.accepted)
     ends = (f"{end}_concept_{field}" for end in ("parent", "child") for field in ("id", "name", "code"))
     workspace.publish({IMPORT_STAGING: staged.select("request_id", "row_id", "batch", *ends)})
@@ -177,8 +173,7 @@ def stage_import_links(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def import_batch_progress(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the batches of each valid import request, with their row ranges and progress figures."""
-    expanded = expand(Workspace(spark, data_dir, store_dir))
-    return batching.batch_progress(expanded.links_of(expanded.accepted), expanded.accepted)
+    return batching.batch_progress(expand(Workspace(spark, data_dir, store_dir)).accepted.rows)
 
 
 def stamp_import_targets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -197,7 +192,7 @@ def stamp_import_targets(spark: SparkSession, data_dir: str, store_dir: str | No
 def unfold_hierarchy_paths(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List every path from each valid request's root: a tree in which every copy of a concept has children."""
     expanded = expand(Workspace(spark, data_dir, store_dir))
-    return unfold_paths(save(expanded.links_of(expanded.accepted)), expanded.accepted)
+    return unfold_paths(expanded.links_of(expanded.accepted), expanded.accepted)
 
 
 def find_bad_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -214,4 +209,4 @@ def hidden_concepts(spark: SparkSession, data_dir: str, store_dir: str | None =
 def allow_list_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the domains and classes below each requested root, as a guide to writing its allow lists."""
     requests, concept, relationship = Workspace(spark, data_dir, store_dir).tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP)
-    return expansion.profile_kinds(concepts_under_roots(requests, concept, relationship).rows, concept)
+    return expansion.profile_kinds(concepts_under_roots(requests, concept, relationship), concept)

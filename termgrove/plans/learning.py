@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termgrove.operators.domain_model import domain_accuracy, predict_domains
 from termgrove.operators.parent_model import suggest_parents, suggestion_hit_rate
-from termgrove.plans.vocabulary import load_hierarchy
-from termgrove.sources.schemas import CONCEPT
+from termgrove.operators.vocabulary import hierarchy_links
+from termgrove.sources.schemas import CONCEPT, RELATIONSHIP
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
 
@@ -37,7 +37,8 @@ def suggest_missing_parents(spark: SparkSession, data_dir: str, store_dir: str |
     Publishes the hit rate on held-out links as ``parent_model_quality``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    concept, links = load_hierarchy(workspace)
+    concept, relationship = workspace.tables(CONCEPT, RELATIONSHIP)
+    links = save(hierarchy_links(concept, relationship))
     suggestions = save(suggest_parents(concept, links)).rows
     _report(workspace, PARENT_QUALITY, suggestion_hit_rate(suggestions, links))
     return suggestions

@@ -74,7 +74,7 @@ def import_in_waves(
         written = workspace.write(
             {
                 TREE: stamp_targets(workspace.table(TREE), last_per_target(accepted)),
-                IMPORT_LOG: import_log(journal.table(_REQUESTS), journal.table(_LINKS), stored),
+                IMPORT_LOG: import_log(journal.table(_REQUESTS), stored),
             }
         )
         written[IMPORTED_NODES] = journal.version.tables[IMPORTED_NODES]
@@ -85,7 +85,7 @@ def import_in_waves(
 
 def _stage_import(workspace: Workspace, journal: Workspace, waves: int) -> None:
     expanded, run = expand(workspace), Run()
-    links = save(number_rows(expanded.links_of(expanded.accepted), "position", ["request_id", PARENT, CHILD]))
+    links = save(number_rows(expanded.links_of(expanded.accepted).rows, "position", ["request_id", PARENT, CHILD]))
     waves = max(min(waves, links.count), 1)
     wave = F.expr(f"(position - 1) * {waves} div {links.count or 1}")
     staged = name_ends(place_links(links), expanded.concept).withColumns({"wave": wave, FILE_GROUP: wave})

@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termgrove.operators import ancestry, structure
 from termgrove.operators.sketches import estimate_descendants
-from termgrove.operators.vocabulary import audit_links, hierarchy_links, in_force, one_sided_pairs
+from termgrove.operators.vocabulary import (
+    Hierarchy,
+    audit_links,
+    build_hierarchy,
+    hierarchy_links,
+    in_force,
+    one_sided_pairs,
+)
 from termgrove.sources.schemas import CONCEPT, RELATIONSHIP
-from termgrove.sources.scratch import Saved, save, save_all
+from termgrove.sources.scratch import concurrently, save
 from termgrove.sources.workspace import Workspace, quarantined
 
 LINKS = "hierarchy_links"
@@ -19,10 +26,10 @@ ANCESTORS = "concept_ancestor"
 _AS_OF = f"{ANCESTORS} as of"
 
 
-def load_hierarchy(workspace: Workspace) -> tuple[DataFrame, Saved]:
+def load_hierarchy(workspace: Workspace) -> tuple[DataFrame, Hierarchy]:
     """The workspace's concepts and the links between them."""
     concept, relationship = workspace.tables(CONCEPT, RELATIONSHIP)
-    return concept, save(hierarchy_links(concept, relationship))
+    return concept, build_hierarchy(concept, relationship)
 
 
 def load_vocabulary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -58,30 +65,35 @@ def update_concept_ancestor(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     concept, relationship = workspace.tables(CONCEPT, RELATIONSHIP)
-    old_links, new_links = save_all(*(hierarchy_links(concept, relationship.where(in_force(day))) for day in (old_day, new_day)))
+    old, new_links = concurrently(
+        spark,
+        lambda: build_hierarchy(concept, relationship.where(in_force(old_day))),
+        lambda: save(hierarchy_links(concept, relationship.where(in_force(new_day)))),
+    )
     if workspace.version.notes.get(_AS_OF) != old_day.isoformat():
-        workspace.publish({ANCESTORS: ancestry.ancestor_table(concept, old_links)}, notes={_AS_OF: old_day.isoformat()})
+        workspace.publish({ANCESTORS: ancestry.ancestor_table(concept, old)}, notes={_AS_OF: old_day.isoformat()})
     stored = workspace.table(ANCESTORS)
-    changes = save(ancestry.ancestor_changes(stored, old_links, new_links))
+    changes = save(ancestry.ancestor_changes(stored, old.links.rows, new_links.rows))
     workspace.publish({ANCESTORS: ancestry.merge_ancestor_changes(stored, changes)}, notes={_AS_OF: new_day.isoformat()})
     return changes.rows
 
 
 def hierarchy_cycles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the concepts that lie on cycles, in groups. An import that reaches any of them fails."""
-    _, links = load_hierarchy(Workspace(spark, data_dir, store_dir))
-    return structure.cycle_groups(links)
+    _, hierarchy = load_hierarchy(Workspace(spark, data_dir, store_dir))
+    return structure.cycle_groups(hierarchy)
 
 
 def hierarchy_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Split the vocabulary into its unconnected hierarchies, to reveal islands that no import reaches."""
-    return structure.components(*load_hierarchy(Workspace(spark, data_dir, store_dir)))
+    concept, relationship = Workspace(spark, data_dir, store_dir).tables(CONCEPT, RELATIONSHIP)
+    return structure.components(concept, save(hierarchy_links(concept, relationship)))
 
 
 def concept_depths(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Measure how far below each top concept every concept lies, and by how many paths it is reached."""
-    _, links = load_hierarchy(Workspace(spark, data_dir, store_dir))
-    return structure.depths_below_tops(links)
+    _, hierarchy = load_hierarchy(Workspace(spark, data_dir, store_dir))
+    return structure.depths_below_tops(hierarchy)
 
 
 def import_size_by_root(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -96,8 +108,8 @@ def approx_descendant_counts(spark: SparkSession, data_dir: str, store_dir: str
 
 def redundant_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the links that a longer path implies. Each makes an import show its child once more."""
-    _, links = load_hierarchy(Workspace(spark, data_dir, store_dir))
-    return ancestry.implied_links(links)
+    _, hierarchy = load_hierarchy(Workspace(spark, data_dir, store_dir))
+    return ancestry.implied_links(hierarchy)
 
 
 def one_sided_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

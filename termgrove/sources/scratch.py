@@ -20,6 +20,8 @@ from termgrove.errors import TermgroveError
 from termgrove.sources.files import SharedPath
 
 _WORD_BYTES = 8
+# A task may build a hash table from this many times the bytes that may be broadcast.
+_HASH_JOIN_FACTOR = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,18 +54,25 @@ class Saved:
     @property
     def is_small(self) -> bool:
         """Whether the measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-        limit = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return self.size_bytes <= _parse_bytes(limit)
+        return self.size_bytes <= _broadcast_limit(self.rows.sparkSession)
 
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the side of a join that is looked into.
+        """The rows as the side of a join that is looked into, with the strategy that their size allows.
 
-        They are broadcast only if measured to be small. Otherwise the join shuffles both sides
-        afresh, which is the shape in which adaptive execution can split a hot key. It cannot do so
-        where one side comes straight from an aggregation, so save such a side before joining it.
+        They are broadcast only if measured to be small. Otherwise the join shuffles both sides afresh,
+        which is the shape in which adaptive execution can split a hot key. It cannot do so where one
+        side comes straight from an aggregation, so save such a side before joining it. The shuffled
+        rows are hashed if even all of them would fit in one task, and sorted beyond that.
         """
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        limit = _broadcast_limit(self.rows.sparkSession)
+        if self.size_bytes <= limit:
+            return F.broadcast(self.rows)
+        return self.rows.hint("shuffle_hash") if self.size_bytes <= limit * _HASH_JOIN_FACTOR else self.rows
+
+    def __add__(self, other: Saved) -> Saved:
+        """The rows of both."""
+        return Saved(self.rows.unionByName(other.rows), self.count + other.count, self.size_bytes + other.size_bytes)
 
     def view(self, rows: DataFrame) -> Saved:
         """Wrap a filter or projection of these rows. The measurements remain as upper bounds."""
@@ -73,18 +82,23 @@ class Saved:
 def save(rows: DataFrame, **metrics: Column) -> Saved:
     """Checkpoint ``rows`` reliably, and compute their size and ``metrics`` in the same pass."""
     shared_folder(rows.sparkSession)
-    row_bytes = " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in rows.schema)
     observation = Observation()
     checkpointed = rows.observe(
         observation,
         F.expr("count(1) AS _count"),
-        F.expr(f"coalesce(sum({_WORD_BYTES}L + {row_bytes}), 0) AS _bytes"),
+        _total_bytes(rows).alias("_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     ).checkpoint()
     measured = dict(observation.get)
     return Saved(checkpointed, measured.pop("_count"), measured.pop("_bytes"), measured)
 
 
+def save_with_subset(rows: DataFrame, flag: str) -> tuple[Saved, Saved]:
+    """Save ``rows`` once. Returns them, and as a table of its own size those whose ``flag`` is true."""
+    whole = save(rows, count=F.count_if(flag), size_bytes=_total_bytes(rows, flag))
+    return whole, Saved(whole.rows.where(flag), **whole.metrics)
+
+
 @contextmanager
 def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` in a scratch table of ``spark``, which is removed at the end of the block.
@@ -115,6 +129,11 @@ def save_all(*frames: DataFrame) -> list[Saved]:
     return concurrently(frames[0].sparkSession, *(lambda rows=rows: save(rows) for rows in frames))
 
 
+def _total_bytes(rows: DataFrame, condition: str = "true") -> Column:
+    row_bytes = " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in rows.schema)
+    return F.expr(f"coalesce(sum(if({condition}, {_WORD_BYTES}L + {row_bytes}, 0)), 0)")
+
+
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         content = f"octet_length({value})"
@@ -127,6 +146,7 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     return f"{_WORD_BYTES} + coalesce({content}, 0)"
 
 
-def _parse_bytes(setting: str) -> int:
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

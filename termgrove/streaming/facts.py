@@ -69,7 +69,7 @@ def stream_cohort_entry(
     An earlier fact that arrives late corrects the entry. Of facts at the same time, the lowest id counts.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    members = concepts_under_roots(*workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP))
+    members = save(concepts_under_roots(*workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP)).drop("depth"))
     facts = workspace.stream(FACTS, files_per_batch).selectExpr(
         "condition_concept_id AS concept_id", "person_id", "condition_start_datetime AS entered_at", FACT_ID
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termgrove.functions import concepts
-from termgrove.functions.allow_lists import allows, split_allow_list
+from termgrove.functions.allow_lists import allowed_keys, allows
 from termgrove.functions.text import match_key, words
 
 
@@ -42,7 +42,7 @@ def value_of(spark):
     ],
 )
 def test_allow_lists(value_of, allow_list, domain, allowed):
-    assert value_of(allows(split_allow_list(text(allow_list)), match_key(text(domain)))) is allowed
+    assert value_of(allows(allowed_keys(text(allow_list)), match_key(text(domain)))) is allowed
 
 
 @pytest.mark.parametrize(

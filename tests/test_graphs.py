@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termgrove.operators import ancestry, structure
 from termgrove.operators.forest import added, fold_upward, sum_below, uppermost
-from termgrove.operators.vocabulary import CHILD, PARENT, downward
+from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, downward
 from termgrove.operators.walks import nearest_seed
 from termgrove.sources.scratch import save
 from tests.support import bag, by_key, frame
@@ -22,8 +22,12 @@ graphs = st.sets(st.tuples(st.sampled_from(IDS), st.sampled_from(IDS)), min_size
 a_few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
 
 
-def saved_links(spark, edges):
-    return save(frame(spark, edges, **{PARENT: "bigint", CHILD: "bigint"}))
+def links(spark, edges):
+    return frame(spark, edges, **{PARENT: "bigint", CHILD: "bigint"})
+
+
+def hierarchy(spark, edges):
+    return Hierarchy.of(links(spark, edges))
 
 
 def concepts(spark, ids=IDS):
@@ -48,7 +52,7 @@ def closure(edges, ids=IDS):
 @given(edges=graphs)
 @example(edges={*pairwise([*IDS, 0])})
 def test_ancestor_table(spark, edges):
-    table = ancestry.ancestor_table(concepts(spark), saved_links(spark, edges))
+    table = ancestry.ancestor_table(concepts(spark), hierarchy(spark, edges))
     assert bag(table) == bag((*pair, depth) for pair, depth in closure(edges).items())
 
 
@@ -56,9 +60,8 @@ def test_ancestor_table(spark, edges):
 @given(edges=graphs, flipped=st.sets(st.tuples(st.sampled_from(IDS), st.sampled_from(IDS)), max_size=4))
 def test_merging_changes_gives_the_new_ancestor_table(spark, edges, flipped):
     new_edges = {*sorted(edges)[2:]} ^ flipped
-    old_links = saved_links(spark, edges)
-    old = save(ancestry.ancestor_table(concepts(spark), old_links)).rows
-    changes = save(ancestry.ancestor_changes(old, old_links, saved_links(spark, new_edges)))
+    old = save(ancestry.ancestor_table(concepts(spark), hierarchy(spark, edges))).rows
+    changes = save(ancestry.ancestor_changes(old, links(spark, edges), links(spark, new_edges)))
     merged = ancestry.merge_ancestor_changes(old, changes)
     wanted = bag((*pair, depth) for pair, depth in closure(new_edges).items())
     assert bag(merged) == wanted == bag(ancestry.merge_ancestor_changes(merged, changes))
@@ -70,7 +73,7 @@ def test_merging_changes_gives_the_new_ancestor_table(spark, edges, flipped):
 def test_cycle_groups(spark, edges):
     reach = closure(edges)
     groups = {node: [other for other in IDS if (node, other) in reach and (other, node) in reach] for node in IDS}
-    assert bag(structure.cycle_groups(saved_links(spark, edges))) == bag(
+    assert bag(structure.cycle_groups(hierarchy(spark, edges))) == bag(
         (node, min(group), len(group), (node, node) in edges)
         for node, group in groups.items()
         if len(group) > 1 or (node, node) in edges
@@ -83,7 +86,7 @@ def test_cycle_groups(spark, edges):
 def test_components(spark, edges):
     members = {node: distances([*edges, *(edge[::-1] for edge in edges)], node).keys() for node in IDS}
     children = {child for _, child in edges}
-    assert bag(structure.components(concepts(spark), saved_links(spark, edges))) == bag(
+    assert bag(structure.components(concepts(spark), save(links(spark, edges)))) == bag(
         (node, min(group), len(group), len(group - children)) for node, group in members.items()
     )
 
@@ -91,7 +94,7 @@ def test_components(spark, edges):
 def test_a_long_zigzag_is_one_component(spark):
     ids = random.Random(5).sample(range(1000), 1000)
     edges = [pair if number % 2 else pair[::-1] for number, pair in enumerate(pairwise(ids))]
-    found = structure.components(concepts(spark, ids), saved_links(spark, edges)).drop("concept_id")
+    found = structure.components(concepts(spark, ids), save(links(spark, edges))).drop("concept_id")
     assert bag(found) == {(0, 1000, 500): 1000}
 
 
@@ -100,20 +103,20 @@ def test_a_long_zigzag_is_one_component(spark):
 def test_nearest_seed(spark, edges):
     seeds, reach = (2, 3, 11), closure(edges)
     options = {node: [(reach[seed, node], seed) for seed in seeds if (seed, node) in reach] for node in IDS}
-    found = nearest_seed(frame(spark, zip(seeds), node="bigint"), downward(saved_links(spark, edges)))
+    found = nearest_seed(frame(spark, zip(seeds), node="bigint"), downward(save(links(spark, edges))))
     assert bag(found.rows) == bag((node, *min(choices)) for node, choices in options.items() if choices)
 
 
 def test_paths_are_counted_without_being_listed(spark):
     layers = [[0], *([10 * level + place for place in range(10)] for level in range(1, 14))]
     edges = [(parent, child) for upper, lower in pairwise(layers) for parent in upper for child in lower]
-    found = by_key(structure.depths_below_tops(saved_links(spark, [*edges, (0, 139)])), "concept_id")
+    found = by_key(structure.depths_below_tops(hierarchy(spark, [*edges, (0, 139)])), "concept_id")
     assert tuple(found[139]) == (0, 139, 1, 13, 1e12 + 1)
 
 
 def test_a_cycle_unbounds_only_what_lies_below_it(spark):
     edges = [*pairwise(range(20)), (12, 3), *pairwise([1, *range(100, 125)]), (200, 15)]
-    found = {row[:2]: row[2:] for row in structure.depths_below_tops(saved_links(spark, edges)).collect()}
+    found = {row[:2]: row[2:] for row in structure.depths_below_tops(hierarchy(spark, edges)).collect()}
     assert found.keys() == closure(edges, [0, 200]).keys()
     for pair, depth in closure(edges, [0, 200]).items():
         assert found[pair] == ((depth, None, None) if pair[0] == 0 and 3 <= pair[1] < 20 else (depth, depth, 1))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from termgrove.operators.domain_model import predict_domains
 from termgrove.operators.parent_model import suggest_parents
-from termgrove.operators.vocabulary import CHILD, PARENT
+from termgrove.operators.vocabulary import CHILD, PARENT, hierarchy_links
 from termgrove.plans.learning import DOMAIN_QUALITY, PARENT_QUALITY, predict_concept_domains, suggest_missing_parents
-from termgrove.plans.vocabulary import load_hierarchy
-from termgrove.sources.schemas import CONCEPT
+from termgrove.sources.schemas import CONCEPT, RELATIONSHIP
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
 from tests.support import bag, by_key, concept, expected, link, write_tables
@@ -76,7 +75,8 @@ def test_true_parents_are_found(spark, medium_dir, store_dir):
 
 
 def test_suggestions_do_not_depend_on_the_concepts_own_links(spark, small_dir):
-    concepts, links = load_hierarchy(Workspace(spark, small_dir))
+    concepts, relationship = Workspace(spark, small_dir).tables(CONCEPT, RELATIONSHIP)
+    links = save(hierarchy_links(concepts, relationship))
     child = links.rows.select(CHILD).subtract(links.rows.select(PARENT)).agg(F.min(CHILD)).first()[0]
     under_all = links.rows.select(PARENT, F.lit(child).cast("bigint").alias(CHILD)).unionByName(links.rows).distinct()
     before, after = (
