@@ -27,7 +27,8 @@ def shared_external_ids(tree: DataFrame) -> DataFrame:
             F.count("has_children").alias("nodes_with_children"),
         )
     )
-    naming = tree.groupBy(match_key("external_parent_id").alias("external_key")).agg(F.count("*").alias("referring_nodes"))
+    awaited = match_key("external_parent_id").alias("external_key")
+    naming = tree.groupBy(awaited).agg(F.count("*").alias("referring_nodes"))
     return shared.where("nodes > 1").join(naming, "external_key", "left").fillna(0, "referring_nodes")
 
 

@@ -18,41 +18,55 @@ SMOOTHING = 2.0
 
 # The feature that all concepts have. Its counts are those of the labels themselves.
 _EVERY_CONCEPT = "*"
+# Scores this close are equal but for the order in which their terms were added.
+_TIE = 1e-9
 
 
 def predict_domains(concept: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """``concept_id``, its own ``label``, the ``predicted`` one and the model's ``confidence`` in that."""
     labelled = concept.withColumn("label", F.nullif(match_key("domain_id"), F.lit("")))
-    evidence = over_all_tasks(labelled, "concept_id").select("concept_id", "label", F.explode(_features()).alias("feature"))
-    counts = save(evidence.dropna().groupBy("feature", F.col("label").alias("candidate")).count())
-    label_counts = counts.rows.where(F.col("feature") == _EVERY_CONCEPT).selectExpr("candidate", "count AS holders")
-    label_counts = save(label_counts, total=F.sum("holders"))
-
-    own = F.col("candidate").eqNullSafe(F.col("label")).cast("int")
-    others = (label_counts.metrics["total"] or 0) - F.isnotnull("label").cast("int")
-    prior = (F.col("holders") - own) / others
-    weight = F.when(F.col("feature") == _EVERY_CONCEPT, F.log(prior)).otherwise(
-        F.log1p((F.col("count") - own) / (smoothing * prior))
-    )
-    # A label that never occurs with a feature gets no weight from it, so such pairs need no row.
-    weighed = evidence.join(counts.lookup, "feature").where(F.col("count") > own).join(label_counts.lookup, "candidate")
-    scores = weighed.groupBy("concept_id", "candidate").agg(F.round(F.sum(weight), 9).alias("score"))
+    features = F.explode(_features()).alias("feature")
+    scores = _scores(over_all_tasks(labelled, "concept_id").select("concept_id", "label", features), smoothing)
     scores = scores.withColumn("gap", F.max("score").over(Window.partitionBy("concept_id")) - F.col("score"))
     best = scores.groupBy("concept_id").agg(
-        F.min(F.when(F.col("gap") == 0, F.col("candidate"))).alias("predicted"),
+        F.min(F.when(F.col("gap") < _TIE, F.col("candidate"))).alias("predicted"),
         (1 / F.sum(F.exp(-F.col("gap")))).alias("confidence"),
     )
     return labelled.select("concept_id", "label").join(best, "concept_id", "left")
 
 
+def _scores(evidence: DataFrame, smoothing: float) -> DataFrame:
+    """The log ``score`` of each ``candidate`` label for each concept, from the counts of all other concepts."""
+    counts = save(evidence.dropna().groupBy("feature", F.col("label").alias("candidate")).count())
+    labels = counts.rows.where(F.col("feature") == _EVERY_CONCEPT).selectExpr("candidate", "count AS holders")
+    labels = save(labels, total=F.sum("holders"))
+
+    own = F.col("candidate").eqNullSafe(F.col("label")).cast("int")
+    others = (labels.metrics["total"] or 0) - F.isnotnull("label").cast("int")
+    prior = (F.col("holders") - own) / others
+    support = F.log1p((F.col("count") - own) / (smoothing * prior))
+    weight = F.when(F.col("feature") == _EVERY_CONCEPT, F.log(prior)).otherwise(support)
+    # A label that never occurs with a feature gets no support from it, so such pairs need no row.
+    return (
+        evidence.join(counts.lookup, "feature")
+        .where(F.col("count") > own)
+        .join(labels.lookup, "candidate")
+        .groupBy("concept_id", "candidate")
+        .agg(F.sum(weight).alias("score"))
+    )
+
+
 def domain_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the ``labelled`` concepts, the ``accuracy`` on them, and that of the commonest label."""
-    by_label = predictions.dropna(subset="label").groupBy("label")
-    by_label = by_label.agg(F.count("*").alias("concepts"), F.count_if(F.col("predicted") == F.col("label")).alias("right"))
-    return by_label.selectExpr(
-        "coalesce(sum(concepts), 0) AS labelled",
-        "sum(right) / sum(concepts) AS accuracy",
-        "max(concepts) / sum(concepts) AS baseline_accuracy",
+    return (
+        predictions.dropna(subset="label")
+        .groupBy("label")
+        .agg(F.count("*").alias("concepts"), F.count_if(F.col("predicted") == F.col("label")).alias("right"))
+        .selectExpr(
+            "coalesce(sum(concepts), 0) AS labelled",
+            "sum(right) / sum(concepts) AS accuracy",
+            "max(concepts) / sum(concepts) AS baseline_accuracy",
+        )
     )
 
 

@@ -126,9 +126,9 @@ def allowed_hop(links: Saved, *extra: str) -> Hop:
 def summarize(expansion: Expansion) -> DataFrame:
     """The size and shape of what each accepted request would add."""
     links = expansion.links_of(expansion.accepted).rows
-    ends = links.selectExpr("request_id", f"stack(2, {CHILD}, 1, 0, {PARENT}, 0, 1) AS (concept_id, enters, leaves)")
+    ends = links.selectExpr("request_id", f"stack(2, {CHILD}, 1, 0, {PARENT}, 0, 1) AS (concept_id, enters, exits)")
     concepts = ends.groupBy("request_id", "concept_id").agg(
-        F.sum("enters").alias("nodes"), F.max("leaves").alias("is_parent")
+        F.sum("enters").alias("nodes"), F.max("exits").alias("is_parent")
     )
     names = expansion.concept.select("concept_id", (~is_readable("concept_name")).cast("int").alias("shows_code"))
     totals = (

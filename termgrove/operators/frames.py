@@ -16,12 +16,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def over_all_tasks(rows: DataFrame, key: str) -> DataFrame:
     """Partition by ``key`` ahead of a step that multiplies the rows.
 
     Adaptive execution would size the partitions by the rows before that step, and merge too many.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(shuffle_partitions(rows), key)
+
+
+def filter_early(rows: DataFrame, keys: Saved, on: str | list[str], how: str = "left_semi") -> DataFrame:
+    """Apply a semi or anti join ahead of an aggregation, but only if that takes no shuffle.
+
+    Shuffling raw rows by a hot key would cost more than it saves, so a later step must filter as well.
+    """
+    return rows.join(keys.lookup.select(on), on, how) if keys.is_small else rows
 
 
 def narrowed(table: Saved, key: str, wanted: DataFrame) -> Saved:

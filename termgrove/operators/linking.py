@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.nodes import is_pending, run_timestamp
 from termgrove.functions.text import match_key
+from termgrove.operators.frames import filter_early
 from termgrove.operators.numbering import number_rows
 from termgrove.sources.scratch import Saved, save
 
@@ -41,7 +42,8 @@ def best_parents(pending: Saved, holders: DataFrame) -> DataFrame:
     The best candidate comes from the same import, then from the same root, then has the lowest id.
     """
     lowest_first = Window.partitionBy("scope").orderBy("id")
-    ranked = _by_scope(_awaited(holders, pending)).withColumn("rank", F.dense_rank().over(lowest_first))
+    holders = filter_early(holders, pending, "external_key")
+    ranked = _by_scope(holders).withColumn("rank", F.dense_rank().over(lowest_first))
     offers = save(ranked.where("rank <= 2").selectExpr("scope", "id AS parent_id").distinct())
     offered = _by_scope(pending.rows).join(offers.lookup, "scope", "left")
     choice = F.when(F.col("parent_id") != F.col("id"), F.struct("scope.preference", "parent_id"))
@@ -50,7 +52,7 @@ def best_parents(pending: Saved, holders: DataFrame) -> DataFrame:
 
 def count_candidates(pending: Saved, holders: DataFrame) -> DataFrame:
     """``id`` and the number of ``candidates``, the other nodes that hold its key, for each pending node."""
-    holders = _awaited(holders, pending)
+    holders = filter_early(holders, pending, "external_key")
     totals = save(holders.groupBy("external_key").agg(F.count("*").alias("holders")))
     own = holders.selectExpr("id", "external_key", "1 AS own")
     counted = pending.rows.join(totals.lookup, "external_key", "left").join(own, ["id", "external_key"], "left")
@@ -65,11 +67,6 @@ def first_links(links: DataFrame, limit: int) -> DataFrame:
     return number_rows(links.where("parent_id IS NOT NULL"), "position", ["id"]).where(F.col("position") <= limit)
 
 
-def _awaited(holders: DataFrame, pending: Saved) -> DataFrame:
-    keys = pending.view(pending.rows.select("external_key").distinct())
-    return holders.join(keys.lookup, "external_key", "left_semi")
-
-
 def _by_scope(nodes: DataFrame) -> DataFrame:
     """One row per node and preference whose columns it has, since a null is never shared."""
     scopes = []

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
-from termgrove.operators.frames import over_all_tasks, union_all
+from termgrove.operators.frames import over_all_tasks
 from termgrove.operators.vocabulary import CHILD, PARENT
 from termgrove.sources.scratch import Saved, save
 
@@ -76,8 +76,9 @@ def _clues(concept: DataFrame) -> DataFrame:
         )
         for distance in (0, *PAIR_DISTANCES)
     ]
-    found = (rows.select("concept_id", F.inline(F.array(*clues))) for rows, clues in ((concept, kinds), (worded, nearby)))
-    return union_all(found).where("clue IS NOT NULL")
+    of_kinds = concept.select("concept_id", F.inline(F.array(*kinds)))
+    of_words = worded.select("concept_id", F.inline(F.array(*nearby)))
+    return of_kinds.unionByName(of_words).where("clue IS NOT NULL")
 
 
 def _clue(slot: Column, *parts: Column) -> Column:

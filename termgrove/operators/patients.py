@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import external_concept_id, predicate_column, predicate_concept_id
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
-from termgrove.operators.frames import over_all_tasks
+from termgrove.operators.frames import filter_early, over_all_tasks
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
@@ -47,13 +47,13 @@ def fact_terms(facts: DataFrame) -> DataFrame:
 
 def select_facts(facts: DataFrame, wanted: Saved) -> DataFrame:
     """Join each row of ``wanted`` with the distinct facts that are coded as its term."""
-    return _coded_as(facts, wanted).distinct().join(wanted.lookup, TERM)
+    return filter_early(fact_terms(facts), wanted, TERM).distinct().join(wanted.lookup, TERM)
 
 
 def count_direct_facts(facts: DataFrame, wanted: Saved) -> DataFrame:
     """Add ``facts`` and ``patients`` to those rows of ``wanted`` whose very term occurs in the facts."""
-    totals = _totals(_bitmaps(_coded_as(facts, wanted).distinct(), *TERM), *TERM)
-    return totals.join(wanted.lookup, TERM)
+    coded = filter_early(fact_terms(facts), wanted, TERM).distinct()
+    return _totals(_bitmaps(coded, *TERM), *TERM).join(wanted.lookup, TERM)
 
 
 def count_by_node(nodes: Saved, ancestors: DataFrame, facts: DataFrame) -> DataFrame:
@@ -87,53 +87,70 @@ def cohort_sizes(dependencies: DataFrame, nodes: DataFrame, ancestors: DataFrame
     a query with a single term needs no lookup at all.
     """
     used = dependencies.selectExpr("query_id", "depends_on AS id").dropna().distinct()
-    terms = save(used.join(nodes.select("id", *TERM), "id").groupBy("query_id", *TERM).agg(F.count("*").alias("nodes")))
+    criteria = used.join(nodes.select("id", *TERM), "id")
+    terms = save(criteria.groupBy("query_id", *TERM).agg(F.count("*").alias("nodes")))
     bitmaps = save(_bitmaps_under(terms.rows, ancestors, facts, count_facts=False))
-    sizes = save(bitmaps.rows.groupBy(*TERM).agg(F.count("*").alias("blocks"), _headcount("members").alias("patients")))
+    queries = _rarest_terms(terms.rows, bitmaps.rows)
 
-    sized = terms.rows.join(sizes.lookup, TERM, "left").fillna(0, ["blocks", "patients"])
+    blocks = bitmaps.rows.join(queries.lookup.where("terms > 1"), TERM).select("query_id", "terms", "block")
+    shared = (
+        blocks.join(terms.lookup, "query_id")
+        .join(bitmaps.lookup, [*TERM, "block"])
+        .groupBy("query_id", "terms", "block")
+        .agg(F.bit_and("members").alias("members"), F.count("*").alias("terms_met"))
+        .where("terms_met = terms")
+        .groupBy("query_id")
+        .agg(_headcount("members").alias("shared"))
+    )
+    patients = "if(terms = 1, patients, coalesce(shared, 0)) AS patients"
+    return queries.rows.join(shared, "query_id", "left").selectExpr("query_id", "criteria", patients)
+
+
+def _rarest_terms(terms: DataFrame, bitmaps: DataFrame) -> Saved:
+    """Each query's numbers of ``criteria`` and ``terms``, its term with the fewest blocks, and that one's size."""
+    sizes = save(bitmaps.groupBy(*TERM).agg(F.count("*").alias("blocks"), _headcount("members").alias("patients")))
+    sized = terms.join(sizes.lookup, TERM, "left").fillna(0, ["blocks", "patients"])
     queries = sized.groupBy("query_id").agg(
         F.sum("nodes").alias("criteria"),
         F.count("*").alias("terms"),
         F.min(F.struct("blocks", "patients", *TERM)).alias("rarest"),
     )
-    queries = save(queries.select("query_id", "criteria", "terms", "rarest.*"))
-    blocks = bitmaps.rows.join(queries.lookup.where("terms > 1"), TERM).select("query_id", "terms", "block")
-    met = blocks.join(terms.lookup, "query_id").join(bitmaps.lookup, [*TERM, "block"])
-    common = met.groupBy("query_id", "terms", "block").agg(F.bit_and("members").alias("members"), F.count("*").alias("met"))
-    shared = common.where("met = terms").groupBy("query_id").agg(_headcount("members").alias("shared"))
-    patients = "if(terms = 1, patients, coalesce(shared, 0)) AS patients"
-    return queries.rows.join(shared, "query_id", "left").selectExpr("query_id", "criteria", patients)
+    return save(queries.select("query_id", "criteria", "terms", "rarest.*"))
 
 
 def unused_nodes(tree: DataFrame, concept: DataFrame, links: Saved, facts: DataFrame) -> DataFrame:
     """The nodes whose predicate matches no fact. One walk up from the recorded concepts decides all."""
-    recorded = fact_terms(facts).select(*TERM).distinct().join(concept.select("concept_id"), "concept_id", "left_semi")
+    recorded = fact_terms(facts).select(*TERM).distinct().join(concept, "concept_id").select(*TERM)
     used = reach(save(recorded.withColumnRenamed("concept_id", "node")).rows, upward(links), ["column_number"])
     return node_terms(tree).join(used.lookup.withColumnRenamed("node", "concept_id"), TERM, "left_anti")
 
 
 def unplaced_diagnoses(tree: DataFrame, concept: DataFrame, links: DataFrame, facts: DataFrame) -> DataFrame:
     """Recorded concepts without a node: their counts, and the ``nearest_concept_id`` above that has one."""
-    known = concept.select("concept_id")
-    placed = tree.select(external_concept_id("external_id").alias("concept_id")).distinct()
-    placed = save(placed.join(known, "concept_id", "left_semi"))
-    unplaced_links = save(links.join(placed.lookup.toDF(CHILD), CHILD, "left_anti"))
-    seeds = unplaced_links.rows.selectExpr(f"{PARENT} AS node").distinct().join(placed.lookup.toDF("node"), "node", "left_semi")
-    nearest = nearest_seed(save(seeds).rows, downward(unplaced_links))
-    nearest = nearest.lookup.selectExpr("node AS concept_id", "seed AS nearest_concept_id", "depth AS levels")
+    known = concept.selectExpr("concept_id", "true AS is_known")
+    named = tree.select(external_concept_id("external_id").alias("concept_id")).distinct()
+    placed = save(named.join(known, "concept_id").selectExpr("concept_id", "true AS is_placed"))
 
     coded = facts.selectExpr(FACT_ID, "person_id", "condition_concept_id AS concept_id").dropna(subset="concept_id")
-    totals = _totals(_bitmaps(coded.join(placed.lookup, "concept_id", "left_anti").distinct(), "concept_id"), "concept_id")
-    described = totals.join(known.withColumn("is_known", F.lit(True)), "concept_id", "left").fillna(False, "is_known")
-    described = described.join(nearest, "concept_id", "left")
-    return described.select("concept_id", "is_known", "facts", "patients", "nearest_concept_id", "levels")
+    coded = filter_early(coded, placed, "concept_id", "left_anti").distinct()
+    return (
+        _totals(_bitmaps(coded, "concept_id"), "concept_id")
+        .join(placed.lookup, "concept_id", "left")
+        .where("is_placed IS NULL")
+        .join(known, "concept_id", "left")
+        .fillna(False, "is_known")
+        .join(_nearest_placed(links, placed), "concept_id", "left")
+        .select("concept_id", "is_known", "facts", "patients", "nearest_concept_id", "levels")
+    )
 
 
-def _coded_as(facts: DataFrame, wanted: Saved) -> DataFrame:
-    """``fact_terms``, already cut down to the wanted terms where that takes no shuffle."""
-    terms = fact_terms(facts)
-    return terms.join(wanted.lookup, TERM, "left_semi") if wanted.is_small else terms
+def _nearest_placed(links: DataFrame, placed: Saved) -> DataFrame:
+    """Walks down from all placed concepts at once, and only into those that are not."""
+    gaps = save(links.join(placed.lookup.selectExpr(f"concept_id AS {CHILD}"), CHILD, "left_anti"))
+    above_gaps = gaps.rows.selectExpr(f"{PARENT} AS concept_id").distinct()
+    seeds = save(above_gaps.join(placed.lookup, "concept_id").selectExpr("concept_id AS node"))
+    nearest = nearest_seed(seeds.rows, downward(gaps))
+    return nearest.lookup.selectExpr("node AS concept_id", "seed AS nearest_concept_id", "depth AS levels")
 
 
 def _bitmaps(facts: DataFrame, *keys: str) -> DataFrame:

@@ -11,7 +11,7 @@ from termgrove.functions.nodes import is_pending
 from termgrove.functions.text import match_key
 from termgrove.operators.cascade import pointer_values
 from termgrove.operators.forest import browsable, fold_upward, uppermost
-from termgrove.operators.frames import union_all
+from termgrove.operators.frames import filter_early, union_all
 from termgrove.operators.numbering import number_rows
 from termgrove.operators.walks import along, reach
 from termgrove.sources.schemas import DEPENDENT_POINTERS, OWNER_POINTERS, TREE, Catalog
@@ -53,7 +53,8 @@ def wrong_roots(tree: DataFrame) -> DataFrame:
 def detached_nodes(tree: DataFrame) -> DataFrame:
     """Nodes whose parents never lead to a top node, with the ``cause`` and the ``break_id`` where they end."""
     cause = F.when(F.isnotnull("parent_id"), "missing_parent").when(is_pending(), "unlinked")
-    ends = tree.select("id", "parent_id", cause.alias("cause"), F.when(cause.isNotNull(), F.col("id")).alias("break_id"))
+    break_id = F.when(cause.isNotNull(), F.col("id"))
+    ends = tree.select("id", "parent_id", cause.alias("cause"), break_id.alias("break_id"))
     chains = fold_upward(ends, cause=uppermost, break_id=uppermost).where("cause IS NOT NULL")
     return chains.selectExpr("id", "if(endless, 'cycle', cause) AS cause", "if(endless, NULL, break_id) AS break_id")
 
@@ -97,8 +98,7 @@ def count_attachments(nodes: Saved, catalog: Catalog) -> DataFrame:
             pointer_values(catalog, OWNER_POINTERS).selectExpr("id", "1 AS dependent_rows"),
         ]
     )
-    attached = attached.join(nodes.lookup.select("id"), "id", "left_semi") if nodes.is_small else attached
-    totals = attached.groupBy("id").agg(*(F.count(name).alias(name) for name in counts))
+    totals = filter_early(attached, nodes, "id").groupBy("id").agg(*(F.count(name).alias(name) for name in counts))
     return nodes.rows.join(totals, "id", "left").fillna(0, counts)
 
 

@@ -33,7 +33,8 @@ def estimate_patients(ancestors: DataFrame, facts: DataFrame, precision: int = P
 
 def estimate_descendants(concept: DataFrame, hierarchy: Hierarchy, precision: int = DESCENDANT_PRECISION) -> DataFrame:
     """The estimated ``descendants`` of each concept, from one sketch per parent instead of all pairs."""
-    families = hierarchy.links.rows.where(f"{PARENT} <> {CHILD}").selectExpr(f"{PARENT} AS node", f"explode(array({PARENT}, {CHILD})) AS member")
+    links = hierarchy.links.rows.where(f"{PARENT} <> {CHILD}")
+    families = links.selectExpr(f"{PARENT} AS node", f"explode(array({PARENT}, {CHILD})) AS member")
     seeds = save(families.groupBy("node").agg(F.theta_sketch_agg("member", precision).alias("value")))
     below = spread(seeds.rows, upward(hierarchy.inner), merge=lambda sketch: F.theta_union_agg(sketch, precision))
     others = F.greatest(F.theta_sketch_estimate("value") - 1, F.lit(1))

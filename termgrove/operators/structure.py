@@ -23,7 +23,8 @@ def cycle_groups(hierarchy: Hierarchy) -> DataFrame:
     A group is the concepts that can all reach each other, and is named by the lowest of them.
     """
     links = hierarchy.inner.view(hierarchy.inner.rows.select(PARENT, CHILD))
-    selves = links.rows.where(f"{PARENT} = {CHILD}").selectExpr(f"{CHILD} AS node", f"{CHILD} AS group_id", "1 AS selves")
+    selves = links.rows.where(f"{PARENT} = {CHILD}")
+    selves = selves.selectExpr(f"{CHILD} AS node", f"{CHILD} AS group_id", "1 AS selves")
     members = union_all([selves, *_strong_components(links.view(links.rows.where(f"{PARENT} <> {CHILD}")))])
     members = members.groupBy(F.col("node").alias("concept_id")).agg(
         F.min("group_id").alias("group_id"), (F.count("selves") > 0).alias("has_self_link")

@@ -76,7 +76,10 @@ class Hierarchy:
         return self.links.view(self.links.rows.where("NOT is_inner"))
 
     def reach_below(self, seeds: DataFrame, by: Sequence[str], hop_over: Callable[[Saved], Hop]) -> DataFrame:
-        """``by``, ``node`` and the fewest links as ``depth``, for the seeds and all concepts below them."""
+        """``by``, ``node`` and the fewest links as ``depth``, for the seeds and all concepts below them.
+
+        A childless seed that lies below another seed of its walk has a second row, with that depth.
+        """
         parents = reach(seeds, hop_over(self.inner), by).rows
         childless = hop_over(self.outer)(parents).groupBy(*by, "node").agg((F.min("depth") + 1).alias("depth"))
         return parents.unionByName(childless)

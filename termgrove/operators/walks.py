@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.frames import union_all
+from termgrove.operators.frames import shuffle_partitions, union_all
 from termgrove.sources.scratch import Saved, save
 
 LEVELS_PER_CHECKPOINT = 6
@@ -27,7 +27,15 @@ def along(edges: Saved, source: str, target: str, *extra: str) -> Hop:
     """The hop from ``source`` to ``target``, which also adds the edge's ``extra`` columns."""
     steps = edges.lookup.where(f"{source} IS NOT NULL AND {target} IS NOT NULL")
     steps = steps.selectExpr(f"{source} AS _from", f"{target} AS node", *extra)
-    return lambda rows: rows.withColumnRenamed("node", "_from").join(steps, "_from").drop("_from")
+    tasks = None if edges.is_small else shuffle_partitions(steps)
+
+    def hop(rows: DataFrame) -> DataFrame:
+        if tasks:
+            # Makes Spark forget that the rows are partitioned by node, so that it may split a hot one.
+            rows = rows.coalesce(tasks)
+        return rows.withColumnRenamed("node", "_from").join(steps, "_from").drop("_from")
+
+    return hop
 
 
 def spread(

@@ -66,7 +66,8 @@ def saved_query_cohort_sizes(spark: SparkSession, data_dir: str, store_dir: str
 
 def facts_missing_from_tree(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the recorded diagnoses that have no node, and the nearest broader concept that has one."""
-    tree, concept, relationship, facts = Workspace(spark, data_dir, store_dir).tables(TREE, CONCEPT, RELATIONSHIP, FACTS)
+    workspace = Workspace(spark, data_dir, store_dir)
+    tree, concept, relationship, facts = workspace.tables(TREE, CONCEPT, RELATIONSHIP, FACTS)
     return patients.unplaced_diagnoses(tree, concept, hierarchy_links(concept, relationship), facts)
 
 

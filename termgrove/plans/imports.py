@@ -208,5 +208,6 @@ def hidden_concepts(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def allow_list_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the domains and classes below each requested root, as a guide to writing its allow lists."""
-    requests, concept, relationship = Workspace(spark, data_dir, store_dir).tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP)
+    workspace = Workspace(spark, data_dir, store_dir)
+    requests, concept, relationship = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP)
     return expansion.profile_kinds(concepts_under_roots(requests, concept, relationship), concept)

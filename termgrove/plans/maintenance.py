@@ -42,7 +42,9 @@ def publish_catalog(spark: SparkSession, data_dir: str, store_dir: str | None =
     return list_rows(workspace.catalog())
 
 
-def generate_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: str | None = None) -> DataFrame:
+def generate_ids(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: str | None = None
+) -> DataFrame:
     """Make as many new, ascending GUIDs as the tree has nodes. The same ``seed`` repeats the same ids.
 
     For any other count, call ``termgrove.operators.ids.sequential_ids``.
@@ -54,7 +56,9 @@ def generate_ids(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return ids
 
 
-def rekey_catalog(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: str | None = None) -> DataFrame:
+def rekey_catalog(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: str | None = None
+) -> DataFrame:
     """Give every node a new sequential id, oldest first, so that the catalog can stand beside a copy of it.
 
     Every column that names a node follows; values that name none stay. The map from old to new ids is
@@ -87,12 +91,15 @@ def link_pending_nodes(
     )
     links = save(parents.join(counts, "id"), linked=F.count("parent_id"))
     report = {"pending": links.count, "linked": links.metrics["linked"]}
-    workspace.publish({TREE: update_by_id(tree, links.lookup.select("id", "parent_id"))}, notes={"last linking": report})
+    linked = update_by_id(tree, links.lookup.select("id", "parent_id"))
+    workspace.publish({TREE: linked}, notes={"last linking": report})
     log.info("Linked %(linked)d of %(pending)d pending nodes", report)
     return links.rows
 
 
-def link_top_n(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def link_top_n(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, n: int = DEFAULT_BATCH_SIZE
+) -> DataFrame:
     """Link only the ``n`` pending nodes with the lowest ids, to work off a backlog in bounded steps.
 
     Nodes without a candidate parent take up no place, so repeated calls always make progress.

@@ -95,7 +95,9 @@ def _stage_import(workspace: Workspace, journal: Workspace, waves: int) -> None:
     )
 
 
-def resume_import(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str = "drill") -> DataFrame:
+def resume_import(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str = "drill"
+) -> DataFrame:
     """Rehearse a recovery: stop an import halfway, finish it from storage alone, and list its new nodes.
 
     The nodes are read back from the published tree.
@@ -138,7 +140,9 @@ def delete_table_by_table(
     return doomed.rows
 
 
-def resume_delete(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str = "drill") -> DataFrame:
+def resume_delete(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str = "drill"
+) -> DataFrame:
     """Rehearse a recovery: stop a delete between two tables, then finish it from storage alone.
 
     Returns the rows of each catalog table that a reader finds before, during and after the stop.
@@ -152,7 +156,7 @@ def resume_delete(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
     readers = {"rows_before": before, "rows_while_stopped": stopped, "rows_after": before.reopened()}
     names = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(CATALOG_TABLES))).alias("table_name"))
-    rows = (list_rows(reader.catalog()).select("table_name", F.lit(1).alias(moment)) for moment, reader in readers.items())
+    rows = (list_rows(reader.catalog()).withColumn(moment, F.lit(True)) for moment, reader in readers.items())
     return union_all([names, *rows]).groupBy("table_name").agg(*(F.count(moment).alias(moment) for moment in readers))
 
 

@@ -74,7 +74,8 @@ def update_concept_ancestor(
         workspace.publish({ANCESTORS: ancestry.ancestor_table(concept, old)}, notes={_AS_OF: old_day.isoformat()})
     stored = workspace.table(ANCESTORS)
     changes = save(ancestry.ancestor_changes(stored, old.links.rows, new_links.rows))
-    workspace.publish({ANCESTORS: ancestry.merge_ancestor_changes(stored, changes)}, notes={_AS_OF: new_day.isoformat()})
+    merged = ancestry.merge_ancestor_changes(stored, changes)
+    workspace.publish({ANCESTORS: merged}, notes={_AS_OF: new_day.isoformat()})
     return changes.rows
 
 

@@ -23,6 +23,8 @@ from termgrove.streaming.runner import KeyedTable, run_stream
 MONTHLY_COUNTS = KeyedTable("monthly_fact_counts", ["concept_id", "start_month"])
 COHORT_ENTRIES = KeyedTable("cohort_entries", ["root_concept_id", "person_id"])
 
+_SALTS = 8
+
 
 def stream_monthly_fact_counts(
     spark: SparkSession,
@@ -38,17 +40,19 @@ def stream_monthly_fact_counts(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     ancestors = save(ancestor_table(*load_hierarchy(workspace)).drop("min_levels"))
-    facts = workspace.stream(FACTS, files_per_batch).selectExpr(
-        FACT_ID, f"condition_concept_id AS {DESCENDANT}", "trunc(to_date(condition_start_datetime), 'month') AS start_month"
-    )
+    month = "trunc(to_date(condition_start_datetime), 'month') AS start_month"
+    facts = workspace.stream(FACTS, files_per_batch).selectExpr(FACT_ID, f"condition_concept_id AS {DESCENDANT}", month)
     new_facts = facts.dropna().dropDuplicates([FACT_ID])
-    return MONTHLY_COUNTS.read(run_stream(workspace, "monthly-counts", new_facts, partial(_add_facts, ancestors), interval))
+    workspace = run_stream(workspace, "monthly-counts", new_facts, partial(_add_facts, ancestors), interval)
+    return MONTHLY_COUNTS.read(workspace)
 
 
 def _add_facts(ancestors: Saved, workspace: Workspace, facts: DataFrame) -> None:
+    """Roll the batch's counts up the hierarchy, and add them to the stored ones that they touch."""
     total = F.sum("facts").alias("facts")
     direct = facts.groupBy(DESCENDANT, "start_month").agg(F.count("*").alias("facts"))
-    counts = direct.join(ancestors.lookup, DESCENDANT).groupBy(F.col(ANCESTOR).alias("concept_id"), "start_month").agg(total)
+    raised = direct.join(ancestors.lookup, DESCENDANT).withColumnRenamed(ANCESTOR, "concept_id")
+    counts = raised.groupBy(*MONTHLY_COUNTS.keys).agg(total)
     if workspace.is_stored(MONTHLY_COUNTS.name):
         added = save(counts)
         earlier = MONTHLY_COUNTS.read(workspace, among=added.lookup)
@@ -73,10 +77,22 @@ def stream_cohort_entry(
     facts = workspace.stream(FACTS, files_per_batch).selectExpr(
         "condition_concept_id AS concept_id", "person_id", "condition_start_datetime AS entered_at", FACT_ID
     )
-    patients = facts.dropna().join(members.lookup, "concept_id").groupBy(*COHORT_ENTRIES.keys)
-    entries = patients.agg(F.min(F.struct("entered_at", FACT_ID)).alias("first")).select(*COHORT_ENTRIES.keys, "first.*")
+    entries = (
+        _join_members(facts.dropna(), members)
+        .groupBy(*COHORT_ENTRIES.keys)
+        .agg(F.min(F.struct("entered_at", FACT_ID)).alias("first"))
+        .select(*COHORT_ENTRIES.keys, "first.*")
+    )
     return COHORT_ENTRIES.read(run_stream(workspace, "cohort-entries", entries, _store_entries, interval))
 
 
+def _join_members(facts: DataFrame, members: Saved) -> DataFrame:
+    """A stateful stream has no adaptive execution to split a hot concept, so a shuffled join is salted."""
+    if members.is_small:
+        return facts.join(members.lookup, "concept_id")
+    copies = members.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return facts.withColumn("salt", F.pmod(F.hash(FACT_ID), F.lit(_SALTS))).join(copies, ["concept_id", "salt"])
+
+
 def _store_entries(workspace: Workspace, entries: DataFrame) -> None:
     workspace.commit(COHORT_ENTRIES.upsert(workspace, entries))

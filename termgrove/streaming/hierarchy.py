@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from termgrove.operators import linking
 from termgrove.operators.frames import union_all
-from termgrove.operators.vocabulary import CHILD, PARENT, SUBSUMES, downward, has_label, hierarchy_links
+from termgrove.operators.vocabulary import PARENT, SUBSUMES, downward, has_label, hierarchy_links
 from termgrove.operators.walks import spread
 from termgrove.sources.schemas import CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE
-from termgrove.sources.scratch import save
+from termgrove.sources.scratch import Saved, save, save_all
 from termgrove.sources.workspace import Workspace
 from termgrove.streaming.runner import KeyedTable, run_stream
 
@@ -70,19 +70,29 @@ def stream_reachable_concepts(
 
 
 def _extend_reach(workspace: Workspace, arrived: DataFrame) -> None:
-    """Continue the stored walks from new roots and from the parents of the new links."""
+    """Walk from the roots in the first batch. Later, continue the stored walks and keep what changed."""
     concept, requests = workspace.tables(CONCEPT, IMPORT_REQUEST)
-    links = new_links = save(hierarchy_links(concept, arrived))
-    roots = requests.selectExpr("root_concept_id", "root_concept_id AS node", "0 AS value", "true AS open")
-    seeds, known = roots.dropna().distinct(), None
+    roots = requests.selectExpr("root_concept_id", "root_concept_id AS node", "0 AS value").dropna().distinct()
+    new_links, roots = save_all(hierarchy_links(concept, arrived), roots)
     if workspace.is_stored(ARRIVED_LINKS):
-        links = save(workspace.table(ARRIVED_LINKS).unionByName(new_links.rows))
-        known = save(REACHABLE.read(workspace).selectExpr("root_concept_id", "concept_id AS node", "depth AS value")).rows
-        parents = new_links.view(new_links.rows.selectExpr(f"{PARENT} AS node", "true AS open").distinct())
-        new_roots = seeds.join(known.where("value = 0"), "root_concept_id", "left_anti")
-        seeds = new_roots.unionByName(known.join(parents.lookup, "node", "left"))
-    reached = spread(save(seeds).rows, downward(links), ["root_concept_id"], F.col("value") + 1).rows
-    changed = reached if known is None else reached.join(known, reached.columns, "left_anti")
-    written = REACHABLE.upsert(workspace, changed.selectExpr("root_concept_id", "node AS concept_id", "value AS depth"))
-    written |= workspace.write({ARRIVED_LINKS: new_links.rows.select(PARENT, CHILD)})
-    workspace.commit(written, append=[ARRIVED_LINKS])
+        changed = _continue_walks(workspace, roots.rows, new_links.rows)
+    else:
+        changed = _walk(roots.rows, new_links)
+    written = REACHABLE.upsert(workspace, changed.toDF(*REACHABLE.keys, "depth"))
+    workspace.commit(written | workspace.write({ARRIVED_LINKS: new_links.rows}), append=[ARRIVED_LINKS])
+
+
+def _continue_walks(workspace: Workspace, roots: DataFrame, new_links: DataFrame) -> DataFrame:
+    """Only new roots and the parents of new links have anything to pass on."""
+    links, known, parents = save_all(
+        workspace.table(ARRIVED_LINKS).unionByName(new_links),
+        REACHABLE.read(workspace).toDF(*roots.columns),
+        new_links.selectExpr(f"{PARENT} AS node", "true AS open").distinct(),
+    )
+    new_roots = roots.join(known.rows.where("value = 0"), "root_concept_id", "left_anti")
+    seeds = known.rows.join(parents.lookup, "node", "left").unionByName(new_roots.withColumn("open", F.lit(True)))
+    return _walk(save(seeds).rows, links).join(known.lookup, roots.columns, "left_anti")
+
+
+def _walk(seeds: DataFrame, links: Saved) -> DataFrame:
+    return spread(seeds, downward(links), ["root_concept_id"], step=F.col("value") + 1).rows

@@ -82,7 +82,7 @@ def stream_delete_requests(
 
     first = F.min("request_id").alias("request_id")
     doomed = save(workspace.table(DOOMED_NODES).groupBy("id").agg(first))
-    pointers = F.when(F.col("table_name") == TREE, F.array("row_id")).otherwise(F.array_compact(F.array("refers_to", "root_id")))
+    pointers = F.when(F.col("table_name") == TREE, F.array("row_id")).otherwise(F.array("refers_to", "root_id"))
     removed = workspace.table(REMOVED_ROWS).withColumn("id", F.explode(pointers))
     return removed.join(doomed.lookup, "id").groupBy("table_name", "row_id").agg(first)
 

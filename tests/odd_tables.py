@@ -11,7 +11,8 @@ from tests.support import concept, delete_request, guid, import_request, link, n
 
 _CONCEPTS = 48
 _NODES = 110
-_NAMES = ["Alpha", "alpha  ", " Alpha", "Beta\t", "Élan", "élan", "zeta", "", " ", '""', "---", "痛", "😀", "ｚ", "n" * 255]
+_READABLE_NAMES = ["Alpha", "alpha  ", " Alpha", "Beta\t", "Élan", "élan", "zeta", "n" * 255]
+_NAMES = [*_READABLE_NAMES, "", " ", '""', "---", "痛", "😀", "ｚ"]
 _DOMAINS = ["Condition"] * 5 + ["CONDITION  ", " Condition", "Drug", "Drug", "Drug,Condition", "", None]
 _CLASSES = ["Finding"] * 4 + ["finding ", "Billing", "", None]
 _TIMES = [datetime(2023, 1, 1), datetime(2023, 6, 1, 8, 30, 0, 5), datetime(2024, 2, 29), None]
@@ -22,7 +23,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     ids = [0, -3, 2**40, 2**63 - 1, *rng.sample(range(1, 900), _CONCEPTS - 4)]
     rng.shuffle(ids)
-    pairs = [(rng.choice(ids[max(0, at - 9) : at]), ids[at]) for at in range(1, 42) for _ in range(rng.choice([1, 1, 2]))]
+    pairs = [
+        (rng.choice(ids[max(0, place - 9) : place]), ids[place])
+        for place in range(1, 42)
+        for _ in range(rng.choice([1, 1, 2]))
+    ]
     return {
         "concept": _concepts(rng, ids),
         "concept_relationship": _relationships(rng, ids, pairs),
@@ -78,18 +83,20 @@ def _relationships(rng: random.Random, ids: list[int], pairs: list[tuple[int, in
 def _tree(rng: random.Random, pairs: list[tuple[int, int]]) -> list[dict]:
     parents = {number: rng.randrange(max(0, number - 25), number) for number in range(2, _NODES)}
     parents |= dict.fromkeys(rng.sample(range(60, _NODES), 10))
-    parents |= {"c1": "c2", "c2": "c3", "c3": "c1", "below": "c2", "self": "self", "stray": "lost", 55: "stray", 56: "below"}
+    parents |= {"c1": "c2", "c2": "c3", "c3": "c1", "below": "c2", 56: "below", "self": "self"}
+    parents |= {"stray": "lost", 55: "stray"}
     rows = [node(0, root=0), node(1, root=None, ui_display_name="Top")]
     for name, parent in parents.items():
         above, own = rng.choice(pairs[::3])
         label = rng.choice([*_NAMES, None])
         column = rng.choice([*FACT_CONCEPT_COLUMNS * 3, "drug_concept_id"])
         predicate = PREDICATE_FORMAT % (column, rng.choice([own] * 5 + [999, 10**30]))
+        malformed = [f"omop:{own}:c ", f"OMOP:0{own}:C", f"OMOP:{own}", " ", None]
         columns = {
             "id": _in_any_case(rng, name),
             "parent_id": _in_any_case(rng, parent),
             "root_id": _in_any_case(rng, rng.choice([0, 0, 0, 0, 1, 1, 5, "nowhere", None])),
-            "external_id": rng.choice([f"OMOP:{own}:C"] * 7 + [f"omop:{own}:c ", f"OMOP:0{own}:C", f"OMOP:{own}", " ", None]),
+            "external_id": rng.choice([f"OMOP:{own}:C"] * 7 + malformed),
             "external_parent_id": rng.choice([f"OMOP:{above}:C"] * 6 + [f"OMOP:{own}:C", "", None]),
             "is_parent": rng.choice([True, False, None]),
             "sql_set_id": rng.choice([1, 2, None]),
@@ -117,7 +124,10 @@ def _dependents(rng: random.Random) -> dict[str, list[dict]]:
         "panel_filter": table(30, concept_id=some_node),
         "query_concept_dependency": table(70, query_id=[*range(25), None], depends_on=some_node),
         "concept_constraint": table(
-            50, concept_id=some_node, constraint_type=["user", "USER ", "group", None], constraint_value=["a", "A ", "", None]
+            50,
+            concept_id=some_node,
+            constraint_type=["user", "USER ", "group", None],
+            constraint_value=["a", "A ", "", None],
         ),
         "concept_specialization_group": table(30, concept_id=some_node),
         "concept_tokenized_index": table(120, concept_id=some_node, updated_at=_TIMES),
@@ -127,13 +137,14 @@ def _dependents(rng: random.Random) -> dict[str, list[dict]]:
 
 def _facts(rng: random.Random, ids: list[int]) -> list[dict]:
     recorded = [*rng.sample(ids, 20), 999, None]
+    times = [*_TIMES, datetime(2019, 12, 31, 23, 59), datetime(2021, 3, 28, 2, 30)]
     rows = [
         {
             "condition_occurrence_id": number,
             "person_id": rng.choice([None, -65, -1, 0, 1, 2, 62, 63, 64, 127, 128, 2**40, 2**63 - 1]),
             "condition_concept_id": rng.choice(recorded),
             "condition_source_concept_id": rng.choice(recorded[-6:]),
-            "condition_start_datetime": rng.choice([*_TIMES, datetime(2019, 12, 31, 23, 59), datetime(2021, 3, 28, 2, 30)]),
+            "condition_start_datetime": rng.choice(times),
             "loaded_at": datetime(2025, 1, 1),
         }
         for number in range(150)
@@ -158,6 +169,7 @@ def _import_requests(rng: random.Random, ids: list[int]) -> list[dict]:
     calls += [{"target_id": guid(name)} for name in (None, "nowhere", 1, "c1", 30, 30)]
     rng.shuffle(calls)
     return [
-        import_request(number, None, ids[20], rng.randint(1, 9)) | {"target_id": _in_any_case(rng, rng.randrange(2, 60))} | call
+        import_request(number, None, ids[20], rng.randint(1, 9))
+        | {"target_id": _in_any_case(rng, rng.randrange(2, 60)), **call}
         for number, call in enumerate(calls)
     ]

@@ -47,7 +47,7 @@ def test_allow_lists(value_of, allow_list, domain, allowed):
 
 @pytest.mark.parametrize(
     ("name", "label"),
-    [(" Fever ", " Fever "), ("7", "7"), ("", "X5"), ("  ", "X5"), ('""', "X5"), ("---", "X5"), ("é痛", "X5"), (None, "X5")],
+    [(" Fever ", " Fever "), ("7", "7"), *((name, "X5") for name in ("", "  ", '""', "---", "é痛", None))],
 )
 def test_label_falls_back_to_the_code(value_of, name, label):
     assert value_of(concepts.display_name(text(name), text("X5"))) == label
@@ -110,6 +110,6 @@ def test_concept_problems(value_of, name, code, problems):
 
 
 def test_words_cover_the_whole_text(value_of):
-    assert value_of(words(text(' Étude\t"late form", 57.5 ' + "x " * 5000 + "end")))[:5] == ["étude", "late", "form", "57", "5"]
+    assert value_of(words(text(' Étude\t"late form", 57.5'))) == ["étude", "late", "form", "57", "5"]
     assert value_of(words(text("x " * 5000 + "end")))[-1] == "end"
     assert value_of(words(text(None))) == []

@@ -145,8 +145,8 @@ def test_forest_folds_at_any_depth(spark, depth, above_top):
     for node, chain in chains.items():
         for distance, ancestor in enumerate(reversed(chain[:-1]), 1):
             below[ancestor][node] = distance
-    summed = sum_below(valued, "total").rows.where("id < 2000").select("id", "children", "descendants", "height", "total")
-    assert bag(summed) == bag(
+    summed = sum_below(valued, "total").rows.where("id < 2000")
+    assert bag(summed.select("id", "children", "descendants", "height", "total")) == bag(
         (node, [*under.values()].count(1), len(under), max(under.values()), sum(under))
         for node, under in below.items()
         if under

@@ -39,7 +39,9 @@ def test_a_prediction_does_not_depend_on_the_concepts_own_label(spark, odd_dir):
     assert len(predictions) == 1
 
 
-@pytest.mark.parametrize(("domains", "predicted"), [([], []), ([None, " "], [None, None]), (["Drug ", ""], [None, "drug"])])
+@pytest.mark.parametrize(
+    ("domains", "predicted"), [([], []), ([None, " "], [None, None]), (["Drug ", ""], [None, "drug"])]
+)
 def test_no_prediction_without_anything_to_learn_from(spark, tmp_path, domains, predicted):
     data_dir = write_tables(tmp_path, concept=(concept(n, None, domain_id=domain) for n, domain in enumerate(domains)))
     assert [row.predicted for row in sorted(predict_concept_domains(spark, data_dir).collect())] == predicted

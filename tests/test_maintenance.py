@@ -60,7 +60,12 @@ def test_removed_nodes_leave_nothing_dangling_and_nothing_to_do(spark, odd_dir,
 
 @pytest.mark.parametrize(
     "job",
-    [maintenance.repair_parent_flags, maintenance.repair_root_ids, maintenance.relabel_nodes, maintenance.sweep_orphan_dependents],
+    [
+        maintenance.repair_parent_flags,
+        maintenance.repair_root_ids,
+        maintenance.relabel_nodes,
+        maintenance.sweep_orphan_dependents,
+    ],
 )
 def test_a_second_run_finds_nothing(spark, odd_dir, store_dir, job):
     assert not job(spark, odd_dir, store_dir).isEmpty()
@@ -87,8 +92,8 @@ def test_merging_moves_every_pointer_to_the_kept_node(spark, odd_dir, store_dir)
 
 def test_linking_thousands_that_share_one_external_id(spark, tmp_path):
     shared = {"external_id": "OMOP:1:C", "external_parent_id": "omop:1:c "}
-    times = [RUN_TIME, None]
-    data_dir = write_tables(tmp_path, concept_tree=(node(n, add_datetime=times[n % 2], **shared) for n in range(60_000)))
+    nodes = (node(number, add_datetime=None if number % 2 else RUN_TIME, **shared) for number in range(60_000))
+    data_dir = write_tables(tmp_path, concept_tree=nodes)
     lowest, second = sorted(map(guid, range(0, 60_000, 2)))[:2]
     linked = maintenance.link_pending_nodes(spark, data_dir, added_at=RUN_TIME).groupBy("parent_id", "candidates")
     assert bag(linked.count()) == bag([(lowest, 59_999, 29_999), (second, 59_999, 1)])

@@ -21,7 +21,8 @@ from tests.support import bag, frame
 def test_conform_casts_lowers_and_passes_extra_columns_through(spark):
     rows = frame(spark, [("Mine", "AB-12", 1, 2)], note="string", DEPENDS_ON="string", row_key="int", query_id="int")
     conformed = conform(QUERY_DEPENDENCY, rows.withColumnRenamed("note", "Site.Note"))
-    assert conformed.dtypes == [("row_key", "bigint"), ("query_id", "bigint"), ("depends_on", "string"), ("Site.Note", "string")]
+    declared = [("row_key", "bigint"), ("query_id", "bigint"), ("depends_on", "string")]
+    assert conformed.dtypes == [*declared, ("Site.Note", "string")]
     assert tuple(conformed.first()) == (1, 2, "ab-12", "Mine")
 
 
@@ -55,7 +56,7 @@ def test_the_second_of_two_writers_loses(spark, empty_dir, store_dir, monkeypatc
     first.publish({"a": spark.range(2)})
     with monkeypatch.context() as patch, pytest.raises(VersionConflictError):
         if same_instant:
-            patch.setattr(SharedPath, "exists", lambda path: False)
+            patch.setattr(SharedPath, "exists", lambda _: False)
         second.publish({"a": spark.range(5)})
     assert second.reopened().table("a").count() == 2
 

@@ -72,7 +72,8 @@ def test_shuffled_and_repeated_deliveries_with_crashes(spark, odd_dir, tmp_path,
         tree = bag(published.table(TREE).select("id", "external_id", "is_parent"))
         assert stamps <= tree.keys() and tree.total() == len(stamps) + sum(row.nodes for row in result.collect())
     if job is requests.stream_delete_requests:
-        assert bag(list_rows(published.catalog()).select("table_name", "row_id")) == stated(odd_dir, "delete_descendants")
+        survivors = list_rows(published.catalog()).select("table_name", "row_id")
+        assert bag(survivors) == stated(odd_dir, "delete_descendants")
         assert [row.reason for row in published.table(REFUSED_DELETES).collect()] == ["cycle"]
 
 
