@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the input tables; never changed")
         command.add_argument("--store-dir", help="folder of published versions; by default a new scratch folder")
         command.add_argument("--output", help="new folder for the result as Parquet; by default a sample is printed")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         _add_job_options(command, job)
     return parser
 
@@ -57,7 +58,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=_PARSERS.get(kind, kind),
+                **({"action": "store_true"} if kind is bool else {"type": _PARSERS.get(kind, kind)}),
                 required=required,
                 default=argparse.SUPPRESS,
                 help=None if required else f"default: {parameter.default!r}",
@@ -68,10 +69,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit code."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("termgrove").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **arguments)
+        result = job(build_session(settings=settings), **arguments)
     except TermgroveError as error:
         print(f"termgrove: {error}", file=sys.stderr)
         return 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termgrove.functions.text import match_key
+
 # A list that as a whole is one of these allows anything. Inside a longer list they are literal.
 WILDCARDS = ("%", "*", "")
 
@@ -14,9 +16,10 @@ def is_wildcard(allow_list: Column | str) -> Column:
     return F.rtrim(F.coalesce(allow_list, F.lit(""))).isin(*WILDCARDS)
 
 
-def allowed_keys(allow_list: Column | str) -> Column:
-    """The list's tokens trimmed and lower-cased, still between commas; null where it allows anything."""
-    return F.when(~is_wildcard(allow_list), F.regexp_replace(F.lower(F.trim(allow_list)), " *, *", ","))
+def allowed_keys(allow_list: Column | str, case_sensitive: bool = False) -> Column:
+    """The list's trimmed tokens as match keys, still between commas; null where it allows anything."""
+    keys = F.regexp_replace(match_key(F.ltrim(allow_list), case_sensitive), " *, *", ",")
+    return F.when(~is_wildcard(allow_list), keys)
 
 
 def allows(keys: Column, key: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def match_key(text: Column | str) -> Column:
+def match_key(text: Column | str, case_sensitive: bool = False) -> Column:
     """The form in which labels and ids are compared and sorted: lower case, no trailing spaces."""
-    return F.lower(F.rtrim(text))
+    return F.rtrim(text) if case_sensitive else F.lower(F.rtrim(text))
 
 
 def words(text: Column | str) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import external_concept_id
 from termgrove.functions.text import match_key
-from termgrove.operators.frames import union_all
-from termgrove.operators.vocabulary import replacements
+from termgrove.operators.vocabulary import CHILD, PARENT, in_force, replacements, subsumes_pairs
 from termgrove.sources.scratch import save
 
 
@@ -58,20 +59,13 @@ def nodes_of_retired_concepts(tree: DataFrame, concept: DataFrame, relationship:
     return nodes.join(retired.lookup, "concept_id").select("id", "concept_id", "replacement_id", "hops")
 
 
-def index_gaps(tree: DataFrame, token_index: DataFrame, word_index: DataFrame) -> DataFrame:
-    """Nodes that lack rows in either search index, or were changed after they were last indexed."""
-    entries = union_all(
-        [
-            tree.selectExpr("id", "true AS is_node", "content_last_update_datetime AS changed_at"),
-            token_index.selectExpr("concept_id AS id", "true AS is_token", "updated_at"),
-            word_index.selectExpr("concept_id AS id", "true AS is_word"),
-        ]
-    )
-    nodes = entries.groupBy("id").agg(
-        F.count("is_token").alias("token_rows"),
-        F.count("is_word").alias("word_rows"),
-        F.max("updated_at").alias("indexed_at"),
-        F.coalesce(F.max("updated_at") < F.max("changed_at"), F.lit(False)).alias("is_stale"),
-        F.bool_or("is_node").alias("is_node"),
+def nodes_of_lapsed_links(tree: DataFrame, relationship: DataFrame, day: date) -> DataFrame:
+    """Imported nodes whose link is not in force on ``day``: ``withdrawn``, or else ``not_in_force``."""
+    links = subsumes_pairs(relationship, in_force(day).alias("in_force")).groupBy(PARENT, CHILD)
+    links = save(links.agg(F.bool_or("in_force").alias("in_force")))
+    nodes = tree.select(
+        "id", external_concept_id("external_parent_id").alias(PARENT), external_concept_id("external_id").alias(CHILD)
     )
-    return nodes.where("is_node AND (is_stale OR token_rows = 0 OR word_rows = 0)").drop("is_node")
+    problem = F.when(F.isnull("in_force"), "withdrawn").when(~F.col("in_force"), "not_in_force")
+    judged = nodes.dropna().join(links.lookup, [PARENT, CHILD], "left")
+    return judged.select("id", PARENT, CHILD, problem.alias("problem")).dropna()

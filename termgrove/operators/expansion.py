@@ -6,7 +6,7 @@ rejected concept hides whatever lies only behind it. All requests are expanded i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,12 @@ from termgrove.functions.allow_lists import allowed_keys, allows
 from termgrove.functions.concepts import concept_problems, external_id, is_identifier, is_readable, is_unusable
 from termgrove.functions.text import match_key
 from termgrove.operators.frames import union_all
-from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, build_hierarchy, downward
+from termgrove.operators.vocabulary import CHILD, PARENT, SUBSUMES, Hierarchy, build_hierarchy, downward
 from termgrove.operators.walks import Hop, along, measure_paths, reach
 from termgrove.sources.scratch import Saved, concurrently, save
 
+log = logging.getLogger(__name__)
+
 # Imports and deletes refuse to go more than this many levels below their starting point.
 MAX_DEPTH = 101
 DEFAULT_BATCH_SIZE = 100_000
@@ -70,10 +72,17 @@ class Expansion:
 
 
 def expand_requests(
-    requests: DataFrame, concept: DataFrame, relationship: DataFrame, tree: DataFrame, max_depth: int = MAX_DEPTH
+    requests: DataFrame,
+    concept: DataFrame,
+    relationship: DataFrame,
+    tree: DataFrame,
+    *,
+    case_sensitive: bool = False,
+    max_depth: int = MAX_DEPTH,
 ) -> Expansion:
     """Judge every import request on its own against ``tree``. See ``REJECTIONS`` for the statuses."""
-    hierarchy, screened = _prepare(concept, relationship, lambda: screen_requests(requests, concept, tree))
+    arguments = screen_requests(requests, concept, tree).withColumns(_allow_lists(case_sensitive))
+    hierarchy, screened = _prepare(concept, relationship, arguments, case_sensitive)
     seeds = screened.rows.where("status IS NULL").withColumnRenamed("root_concept_id", "node")
     parents = measure_paths(seeds, allowed_hop(hierarchy.inner), _WALK, max_depth)
     links = _links_leaving(parents.rows, hierarchy, "unusable")
@@ -93,7 +102,13 @@ def expand_requests(
         .otherwise("ok")
     )
     judged = screened.rows.join(findings, "request_id", "left").withColumn("status", status)
-    return Expansion(save(judged.drop("endless", "unusable", "unusable_root")), reached, hierarchy, concept)
+    judged = save(
+        judged.drop("endless", "unusable", "unusable_root"),
+        accepted=F.expr("count_if(status = 'ok')"),
+        links=F.expr("coalesce(sum(if(status = 'ok', links_found, 0)), 0)"),
+    )
+    log.info("%(accepted)d import requests are valid, and reach %(links)d links", judged.metrics)
+    return Expansion(judged, reached, hierarchy, concept)
 
 
 def screen_requests(requests: DataFrame, concept: DataFrame, tree: DataFrame) -> DataFrame:
@@ -104,8 +119,14 @@ def screen_requests(requests: DataFrame, concept: DataFrame, tree: DataFrame) ->
         external_id(F.col("concept_id"), F.col("concept_code")).alias("root_external_id"),
         is_unusable("concept_name", "concept_code").alias("unusable_root"),
     )
-    batch_size = F.expr(f"coalesce(batch_size, {DEFAULT_BATCH_SIZE}L) AS batch_size")
-    located = _walks(requests, "target_id", "display_prefix", "root_concept_id", "concept_id_column", batch_size)
+    located = requests.selectExpr(
+        *_WALK,
+        "target_id",
+        "display_prefix",
+        "root_concept_id",
+        "concept_id_column",
+        f"coalesce(batch_size, {DEFAULT_BATCH_SIZE}L) AS batch_size",
+    )
     for table, key in ((targets, "target_id"), (roots, "root_concept_id")):
         # The semi join leaves one row per request at most, so the large table is never shuffled.
         located = located.join(table.join(requests.select(key), key, "left_semi"), key, "left")
@@ -156,8 +177,7 @@ def left_out_concepts(expansion: Expansion) -> DataFrame:
 
 def bad_links(requests: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Each ``problem`` with the name or code at an end of a link that a request reaches."""
-    starts = _walks(requests, F.col("root_concept_id").alias("node")).dropna(subset="node")
-    hierarchy, seeds = _prepare(concept, relationship, lambda: starts)
+    hierarchy, seeds = _prepare(concept, relationship, _starts(requests))
     reached = _links_leaving(reach(seeds.rows, allowed_hop(hierarchy.inner), _WALK).rows, hierarchy)
     problems = F.explode(concept_problems("concept_name", "concept_code")).alias("problem")
     flaws = save(concept.where(is_unusable("concept_name", "concept_code")).select("concept_id", problems))
@@ -174,8 +194,8 @@ def hidden_behind_rejected(requests: DataFrame, concept: DataFrame, relationship
     Each filtered request is walked twice in the same joins: once with its lists, and once without.
     """
     has_lists = F.isnotnull("domains") | F.isnotnull("classes")
-    strict = _walks(requests, F.col("root_concept_id").alias("node")).dropna(subset="node").where(has_lists)
-    hierarchy, seeds = _prepare(concept, relationship, lambda: union_all([strict, strict.select("request_id", "node")]))
+    strict = _starts(requests).where(has_lists)
+    hierarchy, seeds = _prepare(concept, relationship, union_all([strict, strict.select("request_id", "node")]))
     reached = hierarchy.reach_below(seeds.rows, _WALK, allowed_hop)
     concepts = reached.groupBy("request_id", F.col("node").alias("concept_id")).agg(
         F.bool_or(has_lists).alias("imported"), F.min("depth").alias("depth")
@@ -195,18 +215,25 @@ def profile_kinds(members: DataFrame, concept: DataFrame) -> DataFrame:
     )
 
 
-def _prepare(concept: DataFrame, relationship: DataFrame, requests: Callable[[], DataFrame]) -> tuple[Hierarchy, Saved]:
-    """Save the requests, and beside them the links with what an import tests on their children."""
+def _prepare(
+    concept: DataFrame, relationship: DataFrame, requests: DataFrame, case_sensitive: bool = False
+) -> tuple[Hierarchy, Saved]:
+    """Save the links with what an import tests on their children, and beside them the requests."""
+    if case_sensitive:
+        relationship = relationship.where(match_key("relationship_id", case_sensitive) == SUBSUMES)
+    tested = [*_kind_keys(case_sensitive), is_unusable("concept_name", "concept_code").alias("unusable")]
+    hierarchy, saved = concurrently(
+        concept.sparkSession, lambda: build_hierarchy(concept, relationship, *tested), lambda: save(requests)
+    )
+    return hierarchy, saved
 
-    def hierarchy() -> Hierarchy:
-        unusable = is_unusable("concept_name", "concept_code").alias("unusable")
-        return build_hierarchy(concept, relationship, *_kind_keys(), unusable)
 
-    return tuple(concurrently(concept.sparkSession, hierarchy, lambda: save(requests())))
+def _starts(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr(*_WALK, "root_concept_id AS node").dropna(subset="node").withColumns(_allow_lists())
 
 
-def _walks(requests: DataFrame, *columns: Column | str) -> DataFrame:
-    return requests.select("request_id", *(allowed_keys(name).alias(name) for name in ("domains", "classes")), *columns)
+def _allow_lists(case_sensitive: bool = False) -> dict[str, Column]:
+    return {name: allowed_keys(name, case_sensitive) for name in ("domains", "classes")}
 
 
 def _links_leaving(parents: DataFrame, hierarchy: Hierarchy, *extra: str) -> DataFrame:
@@ -214,8 +241,11 @@ def _links_leaving(parents: DataFrame, hierarchy: Hierarchy, *extra: str) -> Dat
     return children.withColumnRenamed("node", CHILD)
 
 
-def _kind_keys() -> list[Column]:
-    return [match_key("domain_id").alias("domain_key"), match_key("concept_class_id").alias("class_key")]
+def _kind_keys(case_sensitive: bool = False) -> list[Column]:
+    return [
+        match_key("domain_id", case_sensitive).alias("domain_key"),
+        match_key("concept_class_id", case_sensitive).alias("class_key"),
+    ]
 
 
 def _is_allowed() -> Column:

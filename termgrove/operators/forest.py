@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.functions.nodes import is_top
-from termgrove.sources.scratch import Saved, save
+from termgrove.sources.scratch import Saved, save, save_afresh
 
 JUMPS_PER_PASS = 3
 
@@ -50,11 +50,16 @@ def fold_upward(nodes: DataFrame, **folds: Fold) -> DataFrame:
         jump, longer = _jump_over(chains, folds), chains.rows
         for _ in range(JUMPS_PER_PASS):
             longer = jump(longer)
-        chains, span = save(longer, **progress), span * (JUMPS_PER_PASS + 1)
+        chains, span = _save_pass(longer, span, **progress), span * (JUMPS_PER_PASS + 1)
     folded = _jump_over(chains, folds)(nodes)
     return folded.withColumns({"depth": F.col("_length") - 1, "endless": ~ended}).drop("parent_id", "_length")
 
 
+def _save_pass(rows: DataFrame, span: int, **metrics: Column) -> Saved:
+    """Two passes cover an ordinary tree. Further ones would compound Spark's size estimate too far."""
+    return (save if span <= JUMPS_PER_PASS + 1 else save_afresh)(rows, **metrics)
+
+
 def _jump_over(chains: Saved, folds: Mapping[str, Fold]) -> Callable[[DataFrame], DataFrame]:
     """Extends each row's chain by the chain that starts at its ``parent_id``."""
     upper = chains.lookup.select(F.col("id").alias("_start"), F.struct("parent_id", *folds).alias("_upper"))
@@ -94,14 +99,15 @@ def sum_below(nodes: DataFrame, *weights: str) -> Saved:
     """
     summed = ["descendants", *weights]
     sums = [F.sum(name).alias(name) for name in summed]
+    maxima = [F.max(name).alias(name) for name in ("_up", "children", "height")]
     families = nodes.withColumn("descendants", F.lit(1)).groupBy(F.col("parent_id").alias("id")).agg(*sums)
     parents = nodes.selectExpr("id", "parent_id AS _up").join(families, "id")
     totals, span = save(parents.selectExpr("*", "descendants AS children", "1 AS height")), 1
     while True:
-        shares, span = _shares(totals, span, summed), span * (JUMPS_PER_PASS + 1)
-        merged = shares.groupBy("id").agg(*sums, *(F.max(n).alias(n) for n in ("_up", "children", "height")))
-        # Below a node that is not yet fully covered lies one whose height is just within the span.
-        totals = save(merged.where("children IS NOT NULL"), unfinished=F.count_if(F.col("height") == span - 1))
+        merged = _shares(totals, span, summed).groupBy("id").agg(*sums, *maxima).where("children IS NOT NULL")
+        covered = span * (JUMPS_PER_PASS + 1)
+        # Below a node that is not yet fully covered lies one that only just is.
+        totals, span = _save_pass(merged, span, unfinished=F.count_if(F.col("height") == covered - 1)), covered
         if not totals.metrics["unfinished"]:
             return totals.view(totals.rows.drop("_up"))
 

@@ -14,7 +14,7 @@ from termgrove.operators.forest import fold_upward, uppermost
 from termgrove.operators.frames import union_all
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, downward, upward
 from termgrove.operators.walks import measure_paths, reach, spread
-from termgrove.sources.scratch import Saved, concurrently, save, spilled
+from termgrove.sources.scratch import Saved, concurrently, save, save_afresh
 
 
 def cycle_groups(hierarchy: Hierarchy) -> DataFrame:
@@ -49,8 +49,7 @@ def _strong_components(links: Saved) -> list[DataFrame]:
         labels = save(labels).lookup
         agreeing = links.rows.join(labels.withColumnRenamed("node", PARENT), PARENT)
         agreeing = agreeing.join(labels.withColumnRenamed("node", CHILD), [CHILD, "above", "below"], "left_semi")
-        with spilled(spark, agreeing) as rows:
-            agreeing = save(rows, undecided=F.count_if(F.col("above") != F.col("below")))
+        agreeing = save_afresh(agreeing, undecided=F.count_if(F.col("above") != F.col("below")))
         found.append(agreeing.rows.where("above = below").selectExpr(f"{PARENT} AS node", "above AS group_id"))
         if not agreeing.metrics["undecided"]:
             break
@@ -96,7 +95,6 @@ def _contractions(links: Saved) -> Iterator[Saved]:
     Every child joins its lowest parent, which at once collapses a hierarchy into a few trees. The links
     between those trees are then directed from the lower to the higher id and treated the same way.
     """
-    spark = links.rows.sparkSession
     while links.count:
         edges = links.rows.where(f"{PARENT} <> {CHILD}")
         hooks = edges.groupBy(F.col(CHILD).alias("id")).agg(F.min(PARENT).alias("parent_id"))
@@ -105,8 +103,7 @@ def _contractions(links: Saved) -> Iterator[Saved]:
         yield merges
         between = _relabel(_relabel(edges, CHILD, merges), PARENT, merges).where(f"{PARENT} <> {CHILD}")
         between = between.select(F.least(PARENT, CHILD).alias(PARENT), F.greatest(PARENT, CHILD).alias(CHILD))
-        with spilled(spark, between.distinct()) as rows:
-            links = save(rows)
+        links = save_afresh(between.distinct())
 
 
 def _relabel(rows: DataFrame, column: str, merges: Saved) -> DataFrame:

@@ -38,10 +38,10 @@ def in_force(day: date) -> Column:
     return today.between(F.coalesce("valid_start_date", today), F.coalesce("valid_end_date", today))
 
 
-def subsumes_pairs(relationship: DataFrame) -> DataFrame:
-    """Parent and child of every ``Subsumes`` row, repeats and unknown concepts included."""
+def subsumes_pairs(relationship: DataFrame, *columns: Column) -> DataFrame:
+    """Parent, child and ``columns`` of every ``Subsumes`` row, repeats and unknown concepts included."""
     stated = relationship.where(has_label(SUBSUMES))
-    return stated.selectExpr(f"concept_id_1 AS {PARENT}", f"concept_id_2 AS {CHILD}")
+    return stated.select(F.col("concept_id_1").alias(PARENT), F.col("concept_id_2").alias(CHILD), *columns)
 
 
 def hierarchy_links(concept: DataFrame, relationship: DataFrame, *child_columns: Column) -> DataFrame:

@@ -32,6 +32,7 @@ def import_hierarchy(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    case_sensitive: bool = False,
     seed: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
@@ -39,11 +40,12 @@ def import_hierarchy(
 
     Each link below a request's root concept becomes a labelled node below its target, and the target
     takes the root's external id. Importing again adds the nodes again. Publishes the tree and adds one
-    row per request to ``import_log``. ``seed`` and ``run_time`` make the ids and times repeatable.
+    row per request to ``import_log``. ``seed`` and ``run_time`` make the ids and times repeatable. With
+    ``case_sensitive``, allow lists and the relationship label must match in case too.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     requests, concept, relationship, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
-    expanded = expand_requests(requests, concept, relationship, tree)
+    expanded = expand_requests(requests, concept, relationship, tree, case_sensitive=case_sensitive)
     return _publish_import(workspace, write_import(workspace, expanded, tree, seed, run_time))
 
 
@@ -59,6 +61,7 @@ def import_branch(
     batch_size: int | None = DEFAULT_BATCH_SIZE,
     domains: str | None = "",
     classes: str | None = "",
+    case_sensitive: bool = False,
     seed: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
@@ -66,14 +69,15 @@ def import_branch(
 
     ``domains`` and ``classes`` are comma-separated allow lists. ``concept_id_column`` is the fact column
     that the nodes' predicates test. If no child of the root is allowed, the tree stays as it is. Any
-    other problem raises ``RequestRejectedError`` before anything is written.
+    other problem raises ``RequestRejectedError`` before anything is written. The remaining options
+    are those of ``import_hierarchy``.
     """
     arguments = (1, None, target_id, display_prefix, root_concept_id, concept_id_column, batch_size, domains, classes)
     values = (F.lit(value).alias(name) for name, value in zip(COLUMNS[IMPORT_REQUEST], arguments, strict=True))
     request = conform(IMPORT_REQUEST, spark.range(0, 1, numPartitions=1).select(*values))
     workspace = Workspace(spark, data_dir, store_dir)
     concept, relationship, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
-    expanded = expand_requests(request, concept, relationship, tree)
+    expanded = expand_requests(request, concept, relationship, tree, case_sensitive=case_sensitive)
     status = expanded.requests.rows.first()["status"]
     if status not in ("ok", "empty"):
         raise RequestRejectedError(status, REJECTIONS[status])

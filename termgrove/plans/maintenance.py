@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.guids import new_seed
 from termgrove.functions.nodes import run_timestamp
-from termgrove.operators import linking, repairs
+from termgrove.operators import indexing, linking, repairs
 from termgrove.operators.cascade import list_rows, pointer_values, remove_nodes, repoint, rows_of_nodes
 from termgrove.operators.expansion import DEFAULT_BATCH_SIZE
 from termgrove.operators.frames import update_by_id
@@ -23,7 +23,9 @@ from termgrove.sources.schemas import (
     DEPENDENT_TABLES,
     FACTS,
     RELATIONSHIP,
+    TOKEN_INDEX,
     TREE,
+    WORD_INDEX,
     NodePointer,
     guid_columns,
 )
@@ -130,6 +132,21 @@ def relabel_nodes(
     return outdated.rows
 
 
+def update_search_index(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_time: datetime | None = None
+) -> DataFrame:
+    """Index the labels of the nodes that ``search_index_gaps`` lists, as is due after an import or relabelling.
+
+    Publishes both indexes, and returns each node indexed with its number of ``words``.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    tree, token_index, word_index = workspace.tables(TREE, TOKEN_INDEX, WORD_INDEX)
+    nodes = save(indexing.label_words(tree, indexing.index_gaps(tree, token_index, word_index)))
+    indexes = {TOKEN_INDEX: token_index, WORD_INDEX: word_index}
+    workspace.publish(indexing.reindex(indexes, nodes, run_time or datetime.now()))
+    return nodes.rows.select("id", F.size("words").alias("words"))
+
+
 def repair_parent_flags(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Make ``is_parent`` say whether a node really has children."""
     workspace = Workspace(spark, data_dir, store_dir)

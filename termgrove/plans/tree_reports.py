@@ -5,9 +5,11 @@ A node is *browsable* if its chain of parents ends at a top node.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from termgrove.operators import audits, outline
+from termgrove.operators import audits, indexing, outline
 from termgrove.sources.schemas import CONCEPT, CONSTRAINT, RELATIONSHIP, TOKEN_INDEX, TREE, WORD_INDEX
 from termgrove.sources.workspace import Workspace
 
@@ -48,6 +50,17 @@ def retired_concept_nodes(spark: SparkSession, data_dir: str, store_dir: str | N
     return audits.nodes_of_retired_concepts(*tables)
 
 
+def lapsed_link_nodes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, day: date | None = None
+) -> DataFrame:
+    """List the imported nodes whose link the vocabulary no longer upholds on ``day``, by default today.
+
+    Imports ignore validity dates, so even a refresh brings back the nodes of expired links.
+    """
+    tree, relationship = Workspace(spark, data_dir, store_dir).tables(TREE, RELATIONSHIP)
+    return audits.nodes_of_lapsed_links(tree, relationship, day or date.today())
+
+
 def search_index_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the nodes that search would miss or show out of date. An import does not index its nodes."""
-    return audits.index_gaps(*Workspace(spark, data_dir, store_dir).tables(TREE, TOKEN_INDEX, WORD_INDEX))
+    return indexing.index_gaps(*Workspace(spark, data_dir, store_dir).tables(TREE, TOKEN_INDEX, WORD_INDEX))

@@ -60,8 +60,8 @@ def update_concept_ancestor(
 ) -> DataFrame:
     """Move ``concept_ancestor`` from the links in force on one day to those of another, and list the changes.
 
-    The old day's table is built first, unless the store already holds it. Once the store holds the new
-    day's table, running the job again returns the same changes and leaves the rows as they are.
+    The old day's table is built first, unless it is the one that the store holds. Running the job
+    again returns the same changes and publishes the same rows.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     concept, relationship = workspace.tables(CONCEPT, RELATIONSHIP)
@@ -70,9 +70,12 @@ def update_concept_ancestor(
         lambda: build_hierarchy(concept, relationship.where(in_force(old_day))),
         lambda: save(hierarchy_links(concept, relationship.where(in_force(new_day)))),
     )
-    if workspace.version.notes.get(_AS_OF) != old_day.isoformat():
+    if not workspace.is_stored(ANCESTORS):
         workspace.publish({ANCESTORS: ancestry.ancestor_table(concept, old)}, notes={_AS_OF: old_day.isoformat()})
-    stored = workspace.table(ANCESTORS)
+    if workspace.version.notes.get(_AS_OF) == old_day.isoformat():
+        stored = ancestry.with_selves(workspace.table(ANCESTORS), concept)
+    else:
+        stored = save(ancestry.ancestor_table(concept, old)).rows
     changes = save(ancestry.ancestor_changes(stored, old.links.rows, new_links.rows))
     merged = ancestry.merge_ancestor_changes(stored, changes)
     workspace.publish({ANCESTORS: merged}, notes={_AS_OF: new_day.isoformat()})

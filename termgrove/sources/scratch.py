@@ -99,13 +99,19 @@ def save_with_subset(rows: DataFrame, flag: str) -> tuple[Saved, Saved]:
     return whole, Saved(whole.rows.where(flag), **whole.metrics)
 
 
-@contextmanager
-def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` in a scratch table of ``spark``, which is removed at the end of the block.
+def save_afresh(rows: DataFrame, **metrics: Column) -> Saved:
+    """Like ``save``, but by way of a table, which resets the optimizer's estimate of the size.
 
-    Unlike a checkpoint, a table inherits neither the session nor the size estimate of the plan that
-    made it. Nested loops need that, because estimates multiply with every join.
+    A checkpoint inherits the estimate, and every join multiplies it. Where a loop keeps joining rows to
+    themselves, the number soon grows so long that planning takes more time than the work.
     """
+    with spilled(rows.sparkSession, rows) as table:
+        return save(table, **metrics)
+
+
+@contextmanager
+def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows``, which may belong to another session, in a scratch table until the block ends."""
     folder = new_folder(spark, "spill")
     try:
         rows.write.parquet(str(folder))

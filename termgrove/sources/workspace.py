@@ -16,14 +16,17 @@ from termgrove.sources.store import Store, StoredTable
 
 log = logging.getLogger(__name__)
 
+_DATABASE = "database:"
+
 
 class Workspace:
     """Input tables in ``data_dir``, overlaid with the tables that jobs published to ``store_dir``.
 
-    ``data_dir`` holds ``<table>.parquet`` files or folders and is never changed. Jobs that share a
-    ``store_dir`` build on each other's results. Without one, the job gets a new store inside
-    ``spark.checkpoint.dir``. A workspace keeps reading the version it was opened at, by default the
-    latest, until it publishes one itself.
+    ``data_dir`` holds ``<table>.parquet`` files or folders, or is ``database:<name>`` for the tables of
+    a database in one of the session's catalogs. It is never changed. Jobs that share a ``store_dir``
+    build on each other's results. Without one, the job gets a new store inside ``spark.checkpoint.dir``.
+    A workspace keeps reading the version it was opened at, by default the latest, until it publishes
+    one itself.
     """
 
     def __init__(
@@ -37,6 +40,7 @@ class Workspace:
     ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._database = self.data_dir.removeprefix(_DATABASE) if self.data_dir.startswith(_DATABASE) else None
         self.store_dir = str(store_dir or new_folder(spark, "store"))
         self.store = Store(spark, self.store_dir, history)
         self.version = self.store.latest() if version is None else self.store.version(version)
@@ -56,6 +60,8 @@ class Workspace:
         """The published table of this name, or else the input table under its declared schema."""
         if self.is_stored(name):
             return self.store.read(self.version.tables[name])
+        if self._database:
+            return conform(name, self.spark.table(f"{self._database}.{name}"))
         return conform(name, self.spark.read.parquet(f"{self.data_dir}/{name}.parquet"))
 
     def table_or_empty(self, name: str, schema: str) -> DataFrame:
@@ -71,11 +77,13 @@ class Workspace:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(ddl(name))
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._database:
+            return conform(name, reader.table(f"{self._database}.{name}"))
         # Written as a glob, the path may name a single file as well as a folder.
-        return conform(name, reader.parquet(f"{self.data_dir}/{{{name}.parquet}}"))
+        return conform(name, reader.schema(ddl(name)).parquet(f"{self.data_dir}/{{{name}.parquet}}"))
 
     def note(self, name: str, value: Any) -> None:
         """Record a value in the next version that this workspace publishes."""

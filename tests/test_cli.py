@@ -12,7 +12,7 @@ from tests.support import guid
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
 
 
 def test_every_job_is_listed_with_a_summary():

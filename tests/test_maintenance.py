@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from datetime import date, datetime
 
 import pytest
 
 from termgrove.plans import maintenance
+from termgrove.plans.tree_reports import search_index_gaps
 from termgrove.plans.vocabulary import ANCESTORS, LINKS, load_vocabulary, update_concept_ancestor
-from termgrove.sources.schemas import CATALOG_TABLES, DEPENDENT_TABLES, TREE
+from termgrove.sources.schemas import CATALOG_TABLES, DEPENDENT_TABLES, TOKEN_INDEX, TREE, WORD_INDEX
 from termgrove.sources.workspace import Workspace
 from tests.support import bag, by_key, dangling_ids, guid, node, write_tables
 
@@ -99,6 +101,24 @@ def test_linking_thousands_that_share_one_external_id(spark, tmp_path):
     assert bag(linked.count()) == bag([(lowest, 59_999, 29_999), (second, 59_999, 1)])
 
 
+def test_indexing_replaces_the_rows_of_missed_and_stale_nodes_only(spark, odd_dir, store_dir):
+    indexed = dict(maintenance.update_search_index(spark, odd_dir, store_dir, run_time=RUN_TIME).collect())
+    given, published = Workspace(spark, odd_dir), Workspace(spark, odd_dir, store_dir)
+    new = {}
+    for name in (TOKEN_INDEX, WORD_INDEX):
+        before, after = by_key(given.table(name), "row_key"), by_key(published.table(name), "row_key")
+        new[name] = [row for key, row in after.items() if key not in before]
+        untouched = [row for row in before.values() if row.concept_id not in indexed]
+        assert bag(after.values()) == bag(untouched + new[name])
+    tokens = {row.concept_id: json.loads(row.json_tokens) for row in new[TOKEN_INDEX]}
+    assert {key: len(words) for key, words in tokens.items()} == indexed
+    assert bag((row.concept_id, row.word) for row in new[WORD_INDEX]) == bag(
+        (key, word) for key, words in tokens.items() for word in words
+    )
+    wordless = {key for key, words in tokens.items() if not words}
+    assert by_key(search_index_gaps(spark, odd_dir, store_dir)).keys() == wordless
+
+
 def test_loading_the_vocabulary_sets_unusable_links_aside(spark, odd_dir, store_dir):
     links = bag(load_vocabulary(spark, odd_dir, store_dir))
     usable, unusable = map(bag, Workspace(spark, odd_dir, store_dir).tables(LINKS, f"{LINKS}_quarantine"))
@@ -106,9 +126,11 @@ def test_loading_the_vocabulary_sets_unusable_links_aside(spark, odd_dir, store_
     assert {row[-1] for row in usable} == {"ok"} and {row[-1] for row in unusable} == {"unknown_end", "bad_concept"}
 
 
-def test_the_stored_ancestor_table_can_be_moved_forward_and_back(spark, odd_dir, store_dir):
-    old_day, new_day = datetime(2020, 1, 1).date(), datetime(2024, 12, 31).date()
-    assert not update_concept_ancestor(spark, odd_dir, store_dir, old_day=old_day, new_day=new_day).isEmpty()
-    update_concept_ancestor(spark, odd_dir, store_dir, old_day=new_day, new_day=old_day)
-    built, forward, back = (bag(Workspace(spark, odd_dir, store_dir, version=n).table(ANCESTORS)) for n in (1, 2, 3))
-    assert built == back != forward
+def test_the_stored_ancestor_table_moves_forward_once_and_back(spark, odd_dir, store_dir):
+    forward = {"old_day": date(2020, 1, 1), "new_day": date(2024, 12, 31)}
+    changes = bag(update_concept_ancestor(spark, odd_dir, store_dir, **forward))
+    assert changes == bag(update_concept_ancestor(spark, odd_dir, store_dir, **forward))
+    update_concept_ancestor(spark, odd_dir, store_dir, old_day=forward["new_day"], new_day=forward["old_day"])
+    versions = (Workspace(spark, odd_dir, store_dir, version=number) for number in (1, 2, 3, 4))
+    built, moved, moved_again, moved_back = (bag(version.table(ANCESTORS)) for version in versions)
+    assert built == moved_back != moved == moved_again

@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from termgrove.errors import SchemaError, TermgroveError, VersionConflictError
-from termgrove.plans.maintenance import publish_catalog
+from termgrove.plans.maintenance import link_pending_nodes, publish_catalog
 from termgrove.sources.files import SharedPath
-from termgrove.sources.schemas import QUERY_DEPENDENCY, conform
+from termgrove.sources.schemas import QUERY_DEPENDENCY, TREE, conform
 from termgrove.sources.scratch import save, shared_folder, spilled
 from termgrove.sources.workspace import Workspace
+from termgrove.streaming.hierarchy import stream_link_parents
 from tests.support import bag, frame
 
 
@@ -32,6 +33,14 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         Workspace(spark, str(tmp_path)).table(QUERY_DEPENDENCY)
 
 
+def test_inputs_may_be_the_tables_of_a_database(spark, odd_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE explorer LOCATION '{tmp_path}'")
+    spark.catalog.createTable(f"explorer.{TREE}", f"{odd_dir}/{TREE}.parquet")
+    from_files = bag(link_pending_nodes(spark, odd_dir).drop("candidates"))
+    for job in (link_pending_nodes, stream_link_parents):
+        assert bag(job(spark, "database:explorer").drop("candidates")) == from_files
+
+
 def test_versions_replace_append_and_stay_readable(spark, empty_dir, store_dir):
     workspace = Workspace(spark, empty_dir, store_dir)
     workspace.publish({"a": spark.range(2), "kept": spark.range(1)}, append={"log": spark.range(1)})
