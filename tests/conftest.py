@@ -1,15 +1,17 @@
-"""The Spark session and the sets of tables that the tests share."""
+"""The Spark session, the sets of tables and the job runs that the tests share."""
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from termgrove.session import build_session
+from tests.extreme_tables import crowded_tables, deep_script_tables, deep_tables
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import JobRun, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -39,25 +42,56 @@ def shuffling_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    """Each set of tables by name."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    built = {
+        "odd": odd_tables(seed=1),
+        "empty": {},
+        "crowded": crowded_tables(),
+        "deep": deep_tables(),
+        "deep_script": deep_script_tables(),
+    }
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), **tables) for name, tables in built.items()}
+    return {"small": str(samples / "sf0.001"), "medium": str(samples / "sf0.01"), **folders}
 
 
-@pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+@pytest.fixture
+def odd_dir(data_dirs) -> str:
+    return data_dirs["odd"]
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture
+def empty_dir(data_dirs) -> str:
+    return data_dirs["empty"]
 
 
 @pytest.fixture
 def store_dir(tmp_path) -> str:
     return str(tmp_path / "store")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_runs(request, spark, shuffling_spark, data_dirs):
+    """Starts the runs that the selected tests need, a few at a time, since jobs on small tables mostly wait.
+
+    The odd tables run without broadcasts, so that both ways of joining are held to the same results.
+    """
+    cases = (item.callspec.params for item in request.session.items if "run" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(JobRun, job, shuffling_spark if tables == "odd" else spark, data_dirs[tables])
+        for job, tables in dict.fromkeys((case["job"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(started_runs, job, tables) -> JobRun:
+    """The finished run of ``job`` on ``tables``, for a test marked with ``support.runs``."""
+    return started_runs[job, tables].result()
+
+
+def pytest_collection_modifyitems(items):
+    """The tests of shared runs come last, so that the other tests go on while those runs do."""
+    items.sort(key=lambda item: "run" in item.fixturenames)

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import datetime
+from functools import partial
+from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from termgrove.sources.schemas import COLUMNS, DEPENDENT_POINTERS, TREE
+from termgrove.sources.store import Store
 from termgrove.sources.workspace import Workspace
 from termgrove.statements import with_shared_queries
 
@@ -28,6 +34,23 @@ _ARROW_TYPES = {
 }
 
 
+class JobRun:
+    """One call of a job on a store of its own: what it returned, and the tables before and after."""
+
+    def __init__(self, job: Callable[..., DataFrame], spark: SparkSession, data_dir: str):
+        self.data_dir = data_dir
+        self.given = Workspace(spark, data_dir)
+        self.again = partial(job, spark, data_dir, self.given.store_dir)
+        self.result = self.again()
+        self.rows = self.result.collect()
+        self.published = self.given.reopened()
+
+
+def runs(jobs: Callable | Iterable[Callable], *tables: str) -> pytest.MarkDecorator:
+    """Repeat a test that takes the ``run`` fixture for each job on each named set of tables."""
+    return pytest.mark.parametrize(("job", "tables"), list(product([jobs] if callable(jobs) else jobs, tables)))
+
+
 def guid(name: object) -> str | None:
     """A fixed GUID for a short node name."""
     return None if name is None else str(uuid.uuid5(uuid.NAMESPACE_OID, str(name)))
@@ -85,9 +108,9 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def by_key(rows: DataFrame, key: str = "id") -> dict:
+def by_key(rows: DataFrame | list, key: str = "id") -> dict:
     """Rows by a key that must be unique."""
-    collected = rows.collect()
+    collected = rows.collect() if isinstance(rows, DataFrame) else rows
     keyed = {row[key]: row for row in collected}
     assert len(keyed) == len(collected)
     return keyed
@@ -132,3 +155,17 @@ def assert_linked_below_targets(nodes: Iterable, targets: Mapping[int, str]) ->
 
 def request_targets(data_dir: str) -> dict[int, str]:
     return dict(query(data_dir, "SELECT request_id, lower(target_id) FROM import_request").fetchall())
+
+
+def crashing_commits(store_dir: str, published: bool = False) -> AbstractContextManager:
+    """Within the block, a commit to this store dies just before its version appears, or just after."""
+    commit = Store.commit
+
+    def crash(store: Store, *arguments):
+        if str(store.root) != store_dir:
+            return commit(store, *arguments)
+        if published:
+            commit(store, *arguments)
+        raise OSError("crash made up for the test")
+
+    return mock.patch.object(Store, "commit", crash)

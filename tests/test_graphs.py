@@ -6,8 +6,6 @@ import random
 from itertools import pairwise
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termgrove.operators import ancestry, structure
@@ -17,9 +15,20 @@ from termgrove.operators.walks import nearest_seed
 from termgrove.sources.scratch import save
 from tests.support import bag, by_key, frame
 
-IDS = range(14)
-graphs = st.sets(st.tuples(st.sampled_from(IDS), st.sampled_from(IDS)), min_size=10, max_size=24)
-a_few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
+SIZE = 14
+RING = {*pairwise([*range(SIZE), 0])}
+CHAINED_CYCLES = {(5, 6), (6, 5), (6, 0), (0, 7), (7, 8), (8, 7), (8, 1), (1, 9), (9, 1), (9, 9), (0, 0)}
+IDS = range(40 * SIZE)
+
+
+def random_graphs(seed, most_edges=24):
+    """Forty small graphs on separate ids, so that one run of an operator covers them all."""
+    rng = random.Random(seed)
+    return {
+        (first + rng.randrange(SIZE), first + rng.randrange(SIZE))
+        for first in IDS[::SIZE]
+        for _ in range(rng.randint(most_edges // 3, most_edges))
+    }
 
 
 def links(spark, edges):
@@ -48,18 +57,15 @@ def closure(edges, ids=IDS):
     return {(start, node): depth for start in ids for node, depth in distances(edges, start).items()}
 
 
-@a_few_examples
-@given(edges=graphs)
-@example(edges={*pairwise([*IDS, 0])})
+@pytest.mark.parametrize("edges", [random_graphs(1), RING], ids=["random", "ring"])
 def test_ancestor_table(spark, edges):
     table = ancestry.ancestor_table(concepts(spark), hierarchy(spark, edges))
     assert bag(table) == bag((*pair, depth) for pair, depth in closure(edges).items())
 
 
-@a_few_examples
-@given(edges=graphs, flipped=st.sets(st.tuples(st.sampled_from(IDS), st.sampled_from(IDS)), max_size=4))
-def test_merging_changes_gives_the_new_ancestor_table(spark, edges, flipped):
-    new_edges = {*sorted(edges)[2:]} ^ flipped
+def test_merging_changes_gives_the_new_ancestor_table(spark):
+    edges = random_graphs(2)
+    new_edges = edges - {*sorted(edges)[::9]} | random_graphs(3, most_edges=2)
     old = save(ancestry.ancestor_table(concepts(spark), hierarchy(spark, edges))).rows
     changes = save(ancestry.ancestor_changes(old, links(spark, edges), links(spark, new_edges)))
     merged = ancestry.merge_ancestor_changes(old, changes)
@@ -67,9 +73,7 @@ def test_merging_changes_gives_the_new_ancestor_table(spark, edges, flipped):
     assert bag(merged) == wanted == bag(ancestry.merge_ancestor_changes(merged, changes))
 
 
-@a_few_examples
-@given(edges=graphs)
-@example(edges={(5, 6), (6, 5), (6, 0), (0, 7), (7, 8), (8, 7), (8, 1), (1, 9), (9, 1), (9, 9), (0, 0)})
+@pytest.mark.parametrize("edges", [random_graphs(4), CHAINED_CYCLES], ids=["random", "chained"])
 def test_cycle_groups(spark, edges):
     reach = closure(edges)
     groups = {node: [other for other in IDS if (node, other) in reach and (other, node) in reach] for node in IDS}
@@ -80,9 +84,7 @@ def test_cycle_groups(spark, edges):
     )
 
 
-@a_few_examples
-@given(edges=graphs)
-@example(edges={*pairwise([*IDS, 0])})
+@pytest.mark.parametrize("edges", [random_graphs(1), RING], ids=["random", "ring"])
 def test_components(spark, edges):
     members = {node: distances([*edges, *(edge[::-1] for edge in edges)], node).keys() for node in IDS}
     children = {child for _, child in edges}
@@ -98,10 +100,9 @@ def test_a_long_zigzag_is_one_component(spark):
     assert bag(found) == {(0, 1000, 500): 1000}
 
 
-@a_few_examples
-@given(edges=graphs)
-def test_nearest_seed(spark, edges):
-    seeds, reach = (2, 3, 11), closure(edges)
+def test_nearest_seed(spark):
+    edges = random_graphs(5)
+    seeds, reach = IDS[::5], closure(edges)
     options = {node: [(reach[seed, node], seed) for seed in seeds if (seed, node) in reach] for node in IDS}
     found = nearest_seed(frame(spark, zip(seeds), node="bigint"), downward(save(links(spark, edges))))
     assert bag(found.rows) == bag((node, *min(choices)) for node, choices in options.items() if choices)

@@ -15,17 +15,18 @@ from termgrove.plans.learning import DOMAIN_QUALITY, PARENT_QUALITY, predict_con
 from termgrove.sources.schemas import CONCEPT, RELATIONSHIP
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
-from tests.support import bag, by_key, concept, expected, link, write_tables
+from tests.support import bag, by_key, concept, expected, runs, write_tables
 
 
-def test_domains_are_predicted_far_better_than_by_the_commonest(spark, medium_dir, store_dir):
-    rows = by_key(predict_concept_domains(spark, medium_dir, store_dir), "concept_id").values()
+@runs(predict_concept_domains, "medium")
+def test_domains_are_predicted_far_better_than_by_the_commonest(run):
+    rows = by_key(run.rows, "concept_id").values()
     labels = Counter(row.label for row in rows if row.label)
     errors = sum(row.predicted != row.label for row in rows if row.label)
-    assert len(rows) == Workspace(spark, medium_dir).table(CONCEPT).count()
+    assert len(rows) == run.given.table(CONCEPT).count()
     assert all(row.predicted in labels and 0 < row.confidence <= 1 for row in rows)
     assert errors <= (labels.total() - max(labels.values())) / 2
-    reported = Workspace(spark, medium_dir, store_dir).table(DOMAIN_QUALITY).first()
+    reported = run.published.table(DOMAIN_QUALITY).first()
     assert reported.accuracy == pytest.approx(1 - errors / labels.total())
 
 
@@ -47,37 +48,31 @@ def test_no_prediction_without_anything_to_learn_from(spark, tmp_path, domains,
     assert [row.predicted for row in sorted(predict_concept_domains(spark, data_dir).collect())] == predicted
 
 
-@pytest.fixture
-def two_parents_dir(tmp_path):
-    concepts = [concept(number, None) for number in range(5)]
-    return write_tables(tmp_path, concept=concepts, concept_relationship=[link(0, 1), link(2, 2)])
-
-
-@pytest.mark.parametrize("tables", ["odd_dir", "two_parents_dir", "empty_dir"])
-def test_every_childless_concept_gets_its_ranked_candidates(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
-    links = set(expected(data_dir, "links", "SELECT parent, child FROM links"))
+@runs(suggest_missing_parents, "odd", "deep_script", "crowded", "empty")
+def test_every_childless_concept_gets_its_ranked_candidates(run):
+    links = set(expected(run.data_dir, "links", "SELECT parent, child FROM links"))
     parents, suggested = {parent for parent, _ in links}, defaultdict(list)
-    for row in sorted(suggest_missing_parents(spark, data_dir).collect()):
+    for row in sorted(run.rows):
         suggested[row.concept_id].append(row)
         assert math.isfinite(row.score) and row.is_link == ((row.parent_concept_id, row.concept_id) in links)
-    assert suggested.keys() == by_key(Workspace(spark, data_dir).table(CONCEPT), "concept_id").keys() - parents
+    assert suggested.keys() == by_key(run.given.table(CONCEPT), "concept_id").keys() - parents
     for rows in suggested.values():
         assert [row.place for row in rows] == [1, 2, 3][: len(parents)]
         assert len({row.parent_concept_id for row in rows} & parents) == len(rows)
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
-def test_true_parents_are_found(spark, medium_dir, store_dir):
-    hits = {row.concept_id for row in suggest_missing_parents(spark, medium_dir, store_dir).collect() if row.is_link}
-    placed = expected(medium_dir, "links", "SELECT child FROM links EXCEPT SELECT parent FROM links")
+@runs(suggest_missing_parents, "medium")
+def test_true_parents_are_found(run):
+    hits = {row.concept_id for row in run.rows if row.is_link}
+    placed = expected(run.data_dir, "links", "SELECT child FROM links EXCEPT SELECT parent FROM links")
     assert len(hits) >= 0.4 * len(placed)
-    reported = Workspace(spark, medium_dir, store_dir).table(PARENT_QUALITY).first()
+    reported = run.published.table(PARENT_QUALITY).first()
     assert reported.hit_rate == pytest.approx(len(hits) / len(placed))
 
 
-def test_suggestions_do_not_depend_on_the_concepts_own_links(spark, small_dir):
-    concepts, relationship = Workspace(spark, small_dir).tables(CONCEPT, RELATIONSHIP)
+def test_suggestions_do_not_depend_on_the_concepts_own_links(spark, data_dirs):
+    concepts, relationship = Workspace(spark, data_dirs["small"]).tables(CONCEPT, RELATIONSHIP)
     links = save(hierarchy_links(concepts, relationship))
     child = links.rows.select(CHILD).subtract(links.rows.select(PARENT)).agg(F.min(CHILD)).first()[0]
     under_all = links.rows.select(PARENT, F.lit(child).cast("bigint").alias(CHILD)).unionByName(links.rows).distinct()

@@ -4,92 +4,73 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
-
-import pytest
+from functools import partial
 
 from termgrove.plans import maintenance
 from termgrove.plans.tree_reports import search_index_gaps
 from termgrove.plans.vocabulary import ANCESTORS, LINKS, load_vocabulary, update_concept_ancestor
 from termgrove.sources.schemas import CATALOG_TABLES, DEPENDENT_TABLES, TOKEN_INDEX, TREE, WORD_INDEX
 from termgrove.sources.workspace import Workspace
-from tests.support import bag, by_key, dangling_ids, guid, node, write_tables
+from tests.support import bag, by_key, dangling_ids, guid, node, runs, write_tables
 
 RUN_TIME = datetime(2025, 5, 5)
-
-
-@pytest.mark.parametrize(
-    ("job", "options", "changes"),
-    [
-        (maintenance.repair_parent_flags, {}, lambda row: {"is_parent": row.is_parent}),
-        (maintenance.repair_root_ids, {}, lambda row: {"root_id": row.root_id}),
-        (maintenance.link_pending_nodes, {}, lambda row: {"parent_id": row.parent_id}),
-        (maintenance.link_top_n, {"n": 2}, lambda row: {"parent_id": row.parent_id}),
-        (
-            maintenance.relabel_nodes,
-            {"run_time": RUN_TIME},
-            lambda row: {
-                "ui_display_name": row.new_name,
-                "ui_display_text": row.new_text,
-                "content_last_update_datetime": RUN_TIME,
-            },
-        ),
-    ],
-    ids=["flags", "roots", "links", "two links", "labels"],
-)
-def test_the_tree_gets_the_reported_changes_and_no_others(spark, odd_dir, store_dir, job, options, changes):
-    reported = by_key(job(spark, odd_dir, store_dir, **options))
-    given = by_key(Workspace(spark, odd_dir).table(TREE))
-    wanted = (row.asDict() | (changes(reported[key]) if key in reported else {}) for key, row in given.items())
-    assert reported and bag(Workspace(spark, odd_dir, store_dir).table(TREE)) == bag(row.values() for row in wanted)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        maintenance.merge_duplicate_nodes,
-        maintenance.roll_back_stopped_imports,
-        maintenance.sweep_detached_nodes,
-        maintenance.prune_unused_nodes,
-    ],
-)
-def test_removed_nodes_leave_nothing_dangling_and_nothing_to_do(spark, odd_dir, store_dir, job):
-    removed = by_key(job(spark, odd_dir, store_dir))
-    given, published = Workspace(spark, odd_dir), Workspace(spark, odd_dir, store_dir)
-    assert removed and by_key(published.table(TREE)).keys() == by_key(given.table(TREE)).keys() - removed.keys()
-    assert dangling_ids(published) <= dangling_ids(given)
-    assert job(spark, odd_dir, store_dir).isEmpty()
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        maintenance.repair_parent_flags,
-        maintenance.repair_root_ids,
-        maintenance.relabel_nodes,
-        maintenance.sweep_orphan_dependents,
-    ],
-)
-def test_a_second_run_finds_nothing(spark, odd_dir, store_dir, job):
-    assert not job(spark, odd_dir, store_dir).isEmpty()
-    assert job(spark, odd_dir, store_dir).isEmpty()
-
-
-@pytest.mark.parametrize(
-    ("job", "tables"),
-    [(maintenance.sweep_detached_nodes, CATALOG_TABLES), (maintenance.sweep_orphan_dependents, DEPENDENT_TABLES)],
-)
-def test_a_sweep_loses_no_row(shuffling_spark, odd_dir, store_dir, job, tables):
-    job(shuffling_spark, odd_dir, store_dir)
-    given, published = Workspace(shuffling_spark, odd_dir), Workspace(shuffling_spark, odd_dir, store_dir)
-    for name in tables:
-        assert bag(published.table(name)) + bag(published.table(f"{name}_quarantine")) == bag(given.table(name))
-
-
-def test_merging_moves_every_pointer_to_the_kept_node(spark, odd_dir, store_dir):
-    kept = dict(maintenance.merge_duplicate_nodes(spark, odd_dir, store_dir).select("id", "kept_id").collect())
-    for name, table in Workspace(spark, odd_dir).catalog().items():
+NODE_CHANGES = {
+    maintenance.repair_parent_flags: lambda row: {"is_parent": row.is_parent},
+    maintenance.repair_root_ids: lambda row: {"root_id": row.root_id},
+    maintenance.link_pending_nodes: lambda row: {"parent_id": row.parent_id},
+    partial(maintenance.link_top_n, n=2): lambda row: {"parent_id": row.parent_id},
+    partial(maintenance.relabel_nodes, run_time=RUN_TIME): lambda row: {
+        "ui_display_name": row.new_name,
+        "ui_display_text": row.new_text,
+        "content_last_update_datetime": RUN_TIME,
+    },
+}
+NODE_REMOVALS = [
+    maintenance.merge_duplicate_nodes,
+    maintenance.roll_back_stopped_imports,
+    maintenance.sweep_detached_nodes,
+    maintenance.prune_unused_nodes,
+]
+OTHER_REPAIRS = [
+    maintenance.repair_parent_flags,
+    maintenance.repair_root_ids,
+    maintenance.relabel_nodes,
+    maintenance.sweep_orphan_dependents,
+]
+
+
+@runs(NODE_CHANGES, "odd")
+def test_the_tree_gets_the_reported_changes_and_no_others(job, run):
+    changes = {key: NODE_CHANGES[job](row) for key, row in by_key(run.rows).items()}
+    wanted = (row.asDict() | changes.get(row.id, {}) for row in run.given.table(TREE).collect())
+    assert changes and bag(run.published.table(TREE)) == bag(row.values() for row in wanted)
+
+
+@runs(NODE_REMOVALS, "odd")
+def test_removed_nodes_leave_nothing_dangling(run):
+    removed = by_key(run.rows).keys()
+    assert by_key(run.published.table(TREE)).keys() == by_key(run.given.table(TREE)).keys() - removed
+    assert dangling_ids(run.published) <= dangling_ids(run.given)
+
+
+@runs(NODE_REMOVALS + OTHER_REPAIRS, "odd")
+def test_a_second_run_finds_nothing(run):
+    assert run.rows and run.again().isEmpty()
+
+
+@runs([maintenance.sweep_detached_nodes, maintenance.sweep_orphan_dependents], "odd")
+def test_a_sweep_loses_no_row(job, run):
+    for name in CATALOG_TABLES if job is maintenance.sweep_detached_nodes else DEPENDENT_TABLES:
+        kept, set_aside = map(bag, run.published.tables(name, f"{name}_quarantine"))
+        assert kept + set_aside == bag(run.given.table(name))
+
+
+@runs(maintenance.merge_duplicate_nodes, "odd")
+def test_merging_moves_every_pointer_to_the_kept_node(run):
+    kept = {row.id: row.kept_id for row in run.rows}
+    for name, table in run.given.catalog().items():
         moved = ([kept.get(value, value) for value in row] for row in table.collect() if row[0] not in kept)
-        assert bag(Workspace(spark, odd_dir, store_dir).table(name)) == bag(moved)
+        assert bag(run.published.table(name)) == bag(moved)
 
 
 def test_linking_thousands_that_share_one_external_id(spark, tmp_path):
@@ -119,10 +100,10 @@ def test_indexing_replaces_the_rows_of_missed_and_stale_nodes_only(spark, odd_di
     assert by_key(search_index_gaps(spark, odd_dir, store_dir)).keys() == wordless
 
 
-def test_loading_the_vocabulary_sets_unusable_links_aside(spark, odd_dir, store_dir):
-    links = bag(load_vocabulary(spark, odd_dir, store_dir))
-    usable, unusable = map(bag, Workspace(spark, odd_dir, store_dir).tables(LINKS, f"{LINKS}_quarantine"))
-    assert usable + unusable == links
+@runs(load_vocabulary, "odd")
+def test_loading_the_vocabulary_sets_unusable_links_aside(run):
+    usable, unusable = map(bag, run.published.tables(LINKS, f"{LINKS}_quarantine"))
+    assert usable + unusable == bag(run.rows)
     assert {row[-1] for row in usable} == {"ok"} and {row[-1] for row in unusable} == {"unknown_end", "bad_concept"}
 
 

@@ -9,7 +9,6 @@ from termgrove.operators.cascade import list_rows
 from termgrove.plans.maintenance import repair_parent_flags
 from termgrove.plans.recovery import delete_table_by_table, import_in_waves, resume_import
 from termgrove.sources.schemas import TREE
-from termgrove.sources.store import Store
 from termgrove.sources.workspace import Workspace
 from termgrove.statements import statement
 from tests.support import (
@@ -17,6 +16,7 @@ from tests.support import (
     bag,
     by_key,
     concept,
+    crashing_commits,
     expected,
     guid,
     import_request,
@@ -24,26 +24,24 @@ from tests.support import (
     node,
     query,
     request_targets,
+    runs,
     write_tables,
 )
 
 
-def crash(*_):
-    raise OSError("crash made up for the test")
+@runs(resume_import, "odd")
+def test_a_resumed_import_has_every_node_once(run):
+    fixed = run.result.drop("id", "parent_id")
+    assert bag(fixed) == bag(expected(run.data_dir, "new_nodes", f"SELECT {', '.join(fixed.columns)} FROM new_nodes"))
+    assert_linked_below_targets(run.rows, request_targets(run.data_dir))
 
 
-def test_a_resumed_import_has_every_node_once(shuffling_spark, odd_dir):
-    added = resume_import(shuffling_spark, odd_dir)
-    fixed = added.drop("id", "parent_id")
-    assert bag(fixed) == bag(expected(odd_dir, "new_nodes", f"SELECT {', '.join(fixed.columns)} FROM new_nodes"))
-    assert_linked_below_targets(added.collect(), request_targets(odd_dir))
+@runs(resume_import, "empty")
+def test_resuming_an_import_of_nothing(run):
+    assert run.rows == []
 
 
-def test_resuming_an_import_of_nothing(spark, empty_dir):
-    assert resume_import(spark, empty_dir).isEmpty()
-
-
-def test_an_import_survives_a_stop_and_a_crash(spark, tmp_path, store_dir, monkeypatch):
+def test_an_import_survives_a_stop_and_a_crash(spark, tmp_path, store_dir):
     data_dir = write_tables(
         tmp_path,
         concept=map(concept, [1, 2, 3]),
@@ -55,8 +53,7 @@ def test_an_import_survives_a_stop_and_a_crash(spark, tmp_path, store_dir, monke
     stopped = bag(import_in_waves(spark, data_dir, store_dir, run_id="r", stop_after=1))
     assert len(stopped) == 1 and Workspace(spark, data_dir, store_dir).table(TREE).count() == 1
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Store, "commit", crash)
+    with crashing_commits(store_dir), pytest.raises(OSError):
         import_in_waves(spark, data_dir, store_dir, run_id="r")
 
     finished = import_in_waves(spark, data_dir, store_dir, run_id="r")

@@ -63,9 +63,10 @@ def test_a_failed_write_publishes_nothing(spark, empty_dir, store_dir):
 def test_the_second_of_two_writers_loses(spark, empty_dir, store_dir, monkeypatch, same_instant):
     first, second = Workspace(spark, empty_dir, store_dir), Workspace(spark, empty_dir, store_dir)
     first.publish({"a": spark.range(2)})
-    with monkeypatch.context() as patch, pytest.raises(VersionConflictError):
-        if same_instant:
-            patch.setattr(SharedPath, "exists", lambda _: False)
+    if same_instant:
+        exists, not_seen_yet = SharedPath.exists, f"{store_dir}/versions/0000000001"
+        monkeypatch.setattr(SharedPath, "exists", lambda path: str(path) != not_seen_yet and exists(path))
+    with pytest.raises(VersionConflictError):
         second.publish({"a": spark.range(5)})
     assert second.reopened().table("a").count() == 2
 

@@ -10,12 +10,11 @@ from pyspark.errors import StreamingQueryException
 from termgrove.operators.cascade import list_rows
 from termgrove.plans.deletes import REFUSED_DELETES
 from termgrove.sources.schemas import DELETE_REQUEST, FACTS, IMPORT_REQUEST, RELATIONSHIP, TREE
-from termgrove.sources.store import Store
 from termgrove.sources.workspace import Workspace
 from termgrove.statements import statement
 from termgrove.streaming import facts, hierarchy, requests, runner
 from tests.odd_tables import odd_tables
-from tests.support import bag, frame, query, write_rows, write_tables
+from tests.support import bag, crashing_commits, frame, query, write_rows, write_tables
 
 STREAMS = {
     requests.stream_import_requests: IMPORT_REQUEST,
@@ -31,28 +30,15 @@ def stated(data_dir, job):
     return bag(query(data_dir, statement(job)).fetchall())
 
 
-def crashing_commit(published: bool):
-    """A commit that dies just before or just after its version appears, ahead of the stream's own log."""
-    commit = Store.commit
-
-    def crash(*arguments):
-        if published:
-            commit(*arguments)
-        raise OSError("crash made up for the test")
-
-    return crash
-
-
 @pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_and_repeated_deliveries_with_crashes(spark, odd_dir, tmp_path, store_dir, monkeypatch, job):
+def test_shuffled_and_repeated_deliveries_with_crashes(spark, odd_dir, tmp_path, store_dir, job):
     tables, source = odd_tables(seed=1), STREAMS[job]
     rows = tables.pop(source)
     random.Random(7).shuffle(rows)
     data_dir = write_tables(tmp_path / "data", **tables, **{source: rows[0::3]})
 
     def crash_while_running(published: bool) -> None:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Store, "commit", crashing_commit(published))
+        with crashing_commits(store_dir, published), pytest.raises(StreamingQueryException):
             job(spark, data_dir, store_dir, files_per_batch=1)
 
     def deliver(name: str, delivery: list[dict]) -> None:

@@ -2,41 +2,28 @@
 
 from __future__ import annotations
 
-import pytest
-
 from termgrove.plans import tree_reports
-from tests.support import by_key, guid, node, write_tables
-
-DEPTH = 5000
-WIDTH = 5000
-
-
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
-    """A top node with one very long chain and very many childless children."""
-    chain = [node(level, level - 1, ui_display_name="A") for level in range(1, DEPTH + 1)]
-    fan = [node(f"fan {number}", 0, ui_display_name=f"b{number:05d}") for number in range(WIDTH)]
-    rules = [
-        {"row_key": level, "concept_id": guid(level), "constraint_type": "group", "constraint_value": "staff"}
-        for level in (0, 4000)
-    ]
-    return write_tables(tmp_path_factory.mktemp("deep"), concept_tree=[node(0), *chain, *fan], concept_constraint=rules)
+from tests.extreme_tables import DEPTH, WIDTH
+from tests.support import by_key, guid, runs
 
 
-def test_outline_order(spark, data_dir):
-    outline = by_key(tree_reports.node_outline_order(spark, data_dir))
+@runs(tree_reports.node_outline_order, "deep")
+def test_outline_order(run):
+    outline = by_key(run.rows)
     assert outline[guid(0)][2:] == (1, 1 + DEPTH + WIDTH)
     assert all(outline[guid(level)][2:] == (level + 1, DEPTH + 1) for level in range(1, DEPTH + 1))
     assert all(outline[guid(f"fan {number}")].position == DEPTH + 2 + number for number in range(WIDTH))
 
 
-def test_subtree_sizes(spark, data_dir):
-    sizes = by_key(tree_reports.subtree_sizes(spark, data_dir))
+@runs(tree_reports.subtree_sizes, "deep")
+def test_subtree_sizes(run):
+    sizes = by_key(run.rows)
     assert sizes[guid(0)][1:] == (WIDTH + 1, DEPTH + WIDTH, DEPTH, 1)
     assert sizes[guid(4000)][1:] == (1, DEPTH - 4000, DEPTH - 4000, 0)
 
 
-def test_inherited_constraints(spark, data_dir):
-    rules = by_key(tree_reports.inherited_constraints(spark, data_dir))
+@runs(tree_reports.inherited_constraints, "deep")
+def test_inherited_constraints(run):
+    rules = by_key(run.rows)
     assert rules[guid(3999)][3:] == (guid(0), 3999)
     assert rules[guid(DEPTH)][3:] == (guid(4000), DEPTH - 4000)
