@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables; never changed")
         command.add_argument("--store-dir", help="folder of published versions; by default a new scratch folder")

@@ -24,7 +24,8 @@ _TIE = 1e-9
 
 def predict_domains(concept: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """``concept_id``, its own ``label``, the ``predicted`` one and the model's ``confidence`` in that."""
-    labelled = concept.withColumn("label", F.nullif(match_key("domain_id"), F.lit("")))
+    label = F.nullif(match_key("domain_id"), F.lit("")).alias("label")
+    labelled = save(concept.select("concept_id", label, "concept_name", "concept_class_id", "vocabulary_id"))
     features = F.explode(_features()).alias("feature")
     scores = _scores(over_all_tasks(labelled, "concept_id").select("concept_id", "label", features), smoothing)
     scores = scores.withColumn("gap", F.max("score").over(Window.partitionBy("concept_id")) - F.col("score"))
@@ -32,7 +33,7 @@ def predict_domains(concept: DataFrame, smoothing: float = SMOOTHING) -> DataFra
         F.min(F.when(F.col("gap") < _TIE, F.col("candidate"))).alias("predicted"),
         (1 / F.sum(F.exp(-F.col("gap")))).alias("confidence"),
     )
-    return labelled.select("concept_id", "label").join(best, "concept_id", "left")
+    return labelled.rows.select("concept_id", "label").join(best, "concept_id", "left")
 
 
 def _scores(evidence: DataFrame, smoothing: float) -> DataFrame:

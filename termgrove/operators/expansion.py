@@ -107,7 +107,7 @@ def expand_requests(
         accepted=F.expr("count_if(status = 'ok')"),
         links=F.expr("coalesce(sum(if(status = 'ok', links_found, 0)), 0)"),
     )
-    log.info("%(accepted)d import requests are valid, and reach %(links)d links", judged.metrics)
+    log.info("Valid import requests: %(accepted)d; links that they reach: %(links)d", judged.metrics)
     return Expansion(judged, reached, hierarchy, concept)
 
 

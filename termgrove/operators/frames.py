@@ -10,23 +10,30 @@ from pyspark.sql import functions as F
 
 from termgrove.sources.scratch import Saved, save
 
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def over_all_tasks(table: Saved, key: str) -> DataFrame:
+    """Partition by ``key`` ahead of a step that costs much for each row.
+
+    Adaptive execution sizes partitions by their bytes, and would leave a small table to a single task.
+    """
+    if table.is_small:
+        return table.rows.repartition(table.rows.sparkSession.sparkContext.defaultParallelism, key)
+    return table.rows.repartition(key)
 
 
-def over_all_tasks(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` ahead of a step that multiplies the rows.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how ``rows`` are partitioned, without moving any.
 
-    Adaptive execution would size the partitions by the rows before that step, and merge too many.
+    Adaptive execution splits a hot key only in a join that shuffles both its sides itself.
     """
-    return rows.repartition(shuffle_partitions(rows), key)
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
 def filter_early(rows: DataFrame, keys: Saved, on: str | list[str], how: str = "left_semi") -> DataFrame:

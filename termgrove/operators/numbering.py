@@ -18,7 +18,7 @@ _SERIES_BLOCK = 65_536
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Add column ``name``, counting from 1 along the total ``order`` within each non-null ``by`` group."""
-    slices = _sorted_slices(rows, order, by)
+    slices, by = _sorted_slices(rows, order, by)
     sizes = slices.groupBy("_slice", *by).agg(F.count("*").alias("_total"), F.min("_serial").alias("_first"))
     shift = _sum_before("_total", ["_slice"], by) - F.col("_first") + 1
     shifts = save(sizes.select("_slice", *by, shift.alias("_shift")))
@@ -30,7 +30,7 @@ def total_before(
     rows: DataFrame, name: str, weight: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add column ``name``: the sum of ``weight`` over the earlier rows of the same non-null ``by`` group."""
-    slices = _sorted_slices(rows, order, by)
+    slices, by = _sorted_slices(rows, order, by)
     totals = slices.groupBy("_slice", *by).agg(F.sum(weight).alias("_total"))
     carried = totals.select("_slice", *by, _sum_before("_total", ["_slice"], by).alias("_carried"))
     # Only the first group of a slice can have begun in an earlier one.
@@ -47,10 +47,14 @@ def repeat_up_to(rows: DataFrame, name: str, last: Column) -> DataFrame:
     return blocks.repartition("_start", "_last").select(*rows.columns, F.explode(series).alias(name))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
-    # Range bounds come from a sample. The checkpoint fixes them for both readers of the slices.
-    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return save(rows.orderBy(*by, *order).withColumns(places)).rows
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows with their ``_slice`` and a ``_serial`` that counts on within it, and the group columns.
+
+    Range bounds come from a sample. The checkpoint fixes them for both readers of the slices.
+    """
+    one_group = {} if by else {"_group": F.lit(0)}
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id(), **one_group}
+    return save(rows.orderBy(*by, *order).withColumns(places)).rows, [*by, *one_group]
 
 
 def _sum_before(weight: str, order: Sequence[Column | str], by: Sequence[str]) -> Column:

@@ -41,10 +41,12 @@ _RULE = ["slot", "parent_slot", "rarity"]
 
 def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGESTIONS) -> DataFrame:
     """``concept_id``, ``place``, ``parent_concept_id``, ``score`` and ``is_link`` for each childless concept."""
-    parents = links.view(links.rows.selectExpr(f"{PARENT} AS concept_id").distinct()).lookup
-    index = save(_first_holders(_clues(concept.join(parents, "concept_id", "left_semi")), suggestions))
-    matches = _clues(concept.join(parents, "concept_id", "left_anti")).join(index.lookup, "clue").drop("clue")
-    matches = over_all_tasks(matches, "concept_id").withColumn("fold", F.pmod(F.hash("concept_id"), F.lit(FOLDS)))
+    parents = links.distinct(f"{PARENT} AS concept_id", "true AS is_candidate")
+    described = concept.select("concept_id", "concept_name", *_KINDS[-1]).join(parents.lookup, "concept_id", "left")
+    concept = over_all_tasks(save(described), "concept_id")
+    index = save(_first_holders(_clues(concept.where("is_candidate")), suggestions))
+    matches = _clues(concept.where("is_candidate IS NULL")).join(index.lookup, "clue").drop("clue")
+    matches = matches.repartition("concept_id").withColumn("fold", F.pmod(F.xxhash64("concept_id"), F.lit(FOLDS)))
     linked = links.lookup.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link")
 
     scored = matches.join(save(_rule_scores(matches, linked)).lookup, [*_RULE, "fold"])
@@ -57,14 +59,13 @@ def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGEST
 
 def suggestion_hit_rate(suggested: DataFrame, links: Saved) -> DataFrame:
     """One row: the childless ``concepts`` that have a parent, and the share for which one was suggested."""
-    has_parent = suggested.join(links.lookup.selectExpr(f"{CHILD} AS concept_id"), "concept_id", "left_semi")
+    has_parent = suggested.join(links.distinct(f"{CHILD} AS concept_id").lookup, "concept_id", "left_semi")
     hits = has_parent.groupBy("concept_id").agg(F.bool_or("is_link").cast("int").alias("hit"))
     return hits.agg(F.count("*").alias("concepts"), F.avg("hit").alias("hit_rate"))
 
 
 def _clues(concept: DataFrame) -> DataFrame:
     """``concept_id``, a hashed ``clue``, and the ``slot`` that says what kind it is and where it stands."""
-    concept = over_all_tasks(concept, "concept_id")
     kinds = [_clue(F.lit(-slot), F.lit(slot), *map(match_key, columns)) for slot, columns in enumerate(_KINDS, 1)]
     worded = concept.withColumn("words", words("concept_name"))
     worded = worded.select("concept_id", "words", F.posexplode("words").alias("position", "word"))

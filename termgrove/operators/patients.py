@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import external_concept_id, predicate_column, predicate_concept_id
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
-from termgrove.operators.frames import filter_early, over_all_tasks
+from termgrove.operators.frames import filter_early
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
-from termgrove.sources.scratch import Saved, save
+from termgrove.sources.scratch import Saved, save, spilled
 
 FACT_ID = "condition_occurrence_id"
 
@@ -47,13 +47,12 @@ def fact_terms(facts: DataFrame) -> DataFrame:
 
 def select_facts(facts: DataFrame, wanted: Saved) -> DataFrame:
     """Join each row of ``wanted`` with the distinct facts that are coded as its term."""
-    return filter_early(fact_terms(facts), wanted, TERM).distinct().join(wanted.lookup, TERM)
+    return _distinct_terms(facts, wanted).join(wanted.lookup, TERM)
 
 
 def count_direct_facts(facts: DataFrame, wanted: Saved) -> DataFrame:
     """Add ``facts`` and ``patients`` to those rows of ``wanted`` whose very term occurs in the facts."""
-    coded = filter_early(fact_terms(facts), wanted, TERM).distinct()
-    return _totals(_bitmaps(coded, *TERM), *TERM).join(wanted.lookup, TERM)
+    return _totals(_bitmaps(_distinct_terms(facts, wanted), *TERM), *TERM).join(wanted.lookup, TERM)
 
 
 def count_by_node(nodes: Saved, ancestors: DataFrame, facts: DataFrame) -> DataFrame:
@@ -89,13 +88,16 @@ def cohort_sizes(dependencies: DataFrame, nodes: DataFrame, ancestors: DataFrame
     used = dependencies.selectExpr("query_id", "depends_on AS id").dropna().distinct()
     criteria = used.join(nodes.select("id", *TERM), "id")
     terms = save(criteria.groupBy("query_id", *TERM).agg(F.count("*").alias("nodes")))
-    bitmaps = save(_bitmaps_under(terms.rows, ancestors, facts, count_facts=False))
-    queries = _rarest_terms(terms.rows, bitmaps.rows)
+    with spilled(facts.sparkSession, _bitmaps_under(terms.rows, ancestors, facts, count_facts=False)) as bitmaps:
+        return save(_intersect(terms, bitmaps)).rows
 
-    blocks = bitmaps.rows.join(queries.lookup.where("terms > 1"), TERM).select("query_id", "terms", "block")
+
+def _intersect(terms: Saved, bitmaps: DataFrame) -> DataFrame:
+    queries = _rarest_terms(terms.rows, bitmaps)
+    blocks = bitmaps.join(queries.lookup.where("terms > 1"), TERM).select("query_id", "terms", "block")
     shared = (
         blocks.join(terms.lookup, "query_id")
-        .join(bitmaps.lookup, [*TERM, "block"])
+        .join(bitmaps, [*TERM, "block"])
         .groupBy("query_id", "terms", "block")
         .agg(F.bit_and("members").alias("members"), F.count("*").alias("terms_met"))
         .where("terms_met = terms")
@@ -153,6 +155,13 @@ def _nearest_placed(links: DataFrame, placed: Saved) -> DataFrame:
     return nearest.lookup.selectExpr("node AS concept_id", "seed AS nearest_concept_id", "depth AS levels")
 
 
+def _distinct_terms(facts: DataFrame, wanted: Saved | None = None) -> DataFrame:
+    """``fact_terms`` without repeats. Where few terms are ``wanted``, the others are dropped before the shuffle."""
+    if wanted is not None and wanted.is_small:
+        return fact_terms(facts).join(wanted.lookup, TERM, "left_semi").distinct()
+    return fact_terms(facts.select(FACT_ID, "person_id", *FACT_CONCEPT_COLUMNS).distinct())
+
+
 def _bitmaps(facts: DataFrame, *keys: str) -> DataFrame:
     """``members`` and ``facts`` by ``keys`` and ``block``. Facts without a person form a null block."""
     return facts.groupBy(*keys, F.shiftright("person_id", 6).alias("block")).agg(
@@ -164,10 +173,9 @@ def _bitmaps_under(terms: DataFrame, ancestors: DataFrame, facts: DataFrame, *,
     """The bitmaps of all facts at or below each term. Only counting them takes a pass to drop repeats."""
     wanted = save(terms.selectExpr("column_number", f"concept_id AS {ANCESTOR}").distinct())
     lineages = _lineages(ancestors.select(ANCESTOR, DESCENDANT).join(wanted.lookup, ANCESTOR), fact_terms(facts))
-    rows = facts.select(FACT_ID, "person_id", *FACT_CONCEPT_COLUMNS)
     if count_facts:
-        return _roll_up(_bitmaps(fact_terms(rows.distinct()), *TERM), lineages)
-    return _roll_up(_bitmaps(fact_terms(rows.dropna(subset="person_id")), *TERM), lineages).drop("facts")
+        return _roll_up(_bitmaps(_distinct_terms(facts), *TERM), lineages)
+    return _roll_up(_bitmaps(fact_terms(facts.dropna(subset="person_id")), *TERM), lineages).drop("facts")
 
 
 def _lineages(pairs: DataFrame, recorded: DataFrame) -> Saved:
@@ -193,9 +201,9 @@ def _roll_up(direct: DataFrame, lineages: Saved) -> DataFrame:
     """
     on = [name for name in lineages.rows.columns if name != "ancestors"]
     if lineages.is_small:
-        paired = over_all_tasks(direct, "block").join(lineages.lookup, on)
+        paired = direct.repartition("block").join(lineages.lookup, on)
     else:
-        paired = over_all_tasks(direct.join(lineages.lookup, on), "block")
+        paired = direct.join(lineages.lookup, on).repartition("block")
     keys = [name for name in direct.columns if name not in ("members", "facts")]
     raised = paired.withColumn("concept_id", F.explode("ancestors"))
     return raised.groupBy(keys).agg(F.bit_or("members").alias("members"), F.sum("facts").alias("facts"))

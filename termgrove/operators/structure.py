@@ -75,7 +75,7 @@ def _trim_dead_ends(links: Saved) -> Saved:
 
 def components(concept: DataFrame, links: Saved) -> DataFrame:
     """Each concept with ``component_id``, ``component_size`` and the component's ``top_concepts``."""
-    children = links.view(links.rows.selectExpr(f"{CHILD} AS concept_id", "true AS is_child").distinct())
+    children = links.distinct(f"{CHILD} AS concept_id", "true AS is_child")
     members = concept.selectExpr("concept_id", "concept_id AS label").join(children.lookup, "concept_id", "left")
     for merges in _contractions(links):
         members = _relabel(members, "label", merges)
@@ -118,7 +118,7 @@ def depths_below_tops(hierarchy: Hierarchy) -> DataFrame:
     """
     top, hop = "top_concept_id", downward(hierarchy.inner)
     tops = hierarchy.links.rows.selectExpr(f"{PARENT} AS {top}", f"{PARENT} AS node").distinct()
-    tops = tops.join(hierarchy.inner.lookup.selectExpr(f"{CHILD} AS node"), "node", "left_anti")
+    tops = tops.join(hierarchy.inner.distinct(f"{CHILD} AS node").lookup, "node", "left_anti")
     parents = measure_paths(save(tops).rows, hop, [top]).rows
     unbounded = reach(parents.where("open"), hop, [top]).lookup.selectExpr(top, "node", "true AS unbounded")
     parents = parents.drop("open").join(unbounded, [top, "node"], "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import is_unusable
 from termgrove.functions.text import match_key
+from termgrove.operators.frames import splittable
 from termgrove.operators.walks import Hop, along, nearest_seed, reach
 from termgrove.sources.scratch import Saved, concurrently, save, save_with_subset
 
@@ -49,7 +50,7 @@ def hierarchy_links(concept: DataFrame, relationship: DataFrame, *child_columns:
     pairs = subsumes_pairs(relationship).distinct()
     pairs = pairs.join(concept.selectExpr(f"concept_id AS {PARENT}"), PARENT, "left_semi")
     children = concept.select(F.col("concept_id").alias(CHILD), *child_columns)
-    return pairs.join(children, CHILD).select(PARENT, *children.columns)
+    return splittable(pairs.join(children, CHILD).select(PARENT, *children.columns))
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class Hierarchy:
     def of(cls, links: DataFrame, parents: DataFrame | None = None) -> Hierarchy:
         """Save ``links``. ``parents`` may be any cheaper table that names at least all their parents."""
         parents = (links if parents is None else parents).selectExpr(f"{PARENT} AS {CHILD}", "true AS is_inner")
-        flagged = links.join(parents.distinct(), CHILD, "left").fillna(False, "is_inner")
+        flagged = links.join(splittable(parents.distinct()), CHILD, "left").fillna(False, "is_inner")
         return cls(*save_with_subset(flagged.select(*links.columns, "is_inner"), "is_inner"))
 
     @property

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.frames import shuffle_partitions, union_all
+from termgrove.operators.frames import splittable, union_all
 from termgrove.sources.scratch import Saved, save
 
 LEVELS_PER_CHECKPOINT = 6
@@ -27,12 +27,9 @@ def along(edges: Saved, source: str, target: str, *extra: str) -> Hop:
     """The hop from ``source`` to ``target``, which also adds the edge's ``extra`` columns."""
     steps = edges.lookup.where(f"{source} IS NOT NULL AND {target} IS NOT NULL")
     steps = steps.selectExpr(f"{source} AS _from", f"{target} AS node", *extra)
-    tasks = None if edges.is_small else shuffle_partitions(steps)
 
     def hop(rows: DataFrame) -> DataFrame:
-        if tasks:
-            # Makes Spark forget that the rows are partitioned by node, so that it may split a hot one.
-            rows = rows.coalesce(tasks)
+        rows = rows if edges.is_small else splittable(rows)
         return rows.withColumnRenamed("node", "_from").join(steps, "_from").drop("_from")
 
     return hop
@@ -42,25 +39,33 @@ def spread(
     seeds: DataFrame,
     hop: Hop,
     by: Sequence[str] = (),
-    step: Column | str = "value",
+    step: str = "value",
     merge: Callable[[Column | str], Column] = F.min,
 ) -> Saved:
     """Pass each seed's ``value`` along the edges until no node's value changes any more.
 
-    ``step`` is the value after crossing an edge. ``merge`` aggregates the values that meet at a node;
+    ``step`` is SQL for the value after an edge. ``merge`` aggregates the values that meet at a node;
     repeating an input must not change its result, which makes cycles harmless. Seeds that are false in
     an optional column ``open`` count as passed on already, so an earlier result can be continued.
     Returns ``by``, ``node`` and ``value`` for every node reached, seeds included.
     """
     keys = [*by, "node"]
-    arriving = merge(step).alias("value")
-    merged = [merge("value").alias("value"), (~merge("value").eqNullSafe(merge("passed_on"))).alias("open")]
+    crossed = F.expr(step).alias("value")
+    merged = merge("value").alias("value")
+    is_open = (~merge("value").eqNullSafe(merge("passed_on"))).alias("open")
+
+    def advance(rows: DataFrame) -> DataFrame:
+        return hop(rows).select(*keys, crossed)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(merged)
+
     state = seeds if "open" in seeds.columns else seeds.withColumn("open", F.lit(True))
     while True:
         frontier = state.where("open").drop("open")
-        *inner, last = _next_levels(frontier, lambda rows: hop(rows).groupBy(*keys).agg(arriving))
+        *inner, last = _next_levels(frontier, advance, combine)
         passed_on = union_all([state.drop("open"), *inner]).withColumn("passed_on", F.col("value"))
-        saved = save(union_all([passed_on, last]).groupBy(*keys).agg(*merged), open=F.count_if("open"))
+        saved = save(union_all([passed_on, last]).groupBy(*keys).agg(merged, is_open), open=F.count_if("open"))
         state = saved.rows
         if not saved.metrics["open"]:
             return saved.view(state.drop("open"))
@@ -68,7 +73,7 @@ def spread(
 
 def reach(seeds: DataFrame, hop: Hop, by: Sequence[str] = ()) -> Saved:
     """Every ``node`` that the seeds lead to, with the fewest edges as ``depth``. Seeds have depth 0."""
-    reached = spread(seeds.select(*by, "node", F.lit(0).alias("value")), hop, by, F.col("value") + 1)
+    reached = spread(seeds.select(*by, "node", F.lit(0).alias("value")), hop, by, step="value + 1")
     return reached.view(reached.rows.withColumnRenamed("value", "depth"))
 
 
@@ -78,7 +83,7 @@ def nearest_seed(seeds: DataFrame, hop: Hop, by: Sequence[str] = (), length: str
     ``length`` is what an edge adds to the depth. It may name a column that the hop brings along.
     """
     start = seeds.selectExpr(*by, "node", "struct(0 AS depth, node AS seed) AS value")
-    reached = spread(start, hop, by, F.expr(f"struct(value.depth + {length} AS depth, value.seed AS seed)"))
+    reached = spread(start, hop, by, step=f"struct(value.depth + {length} AS depth, value.seed AS seed)")
     return reached.view(reached.rows.select(*by, "node", "value.depth", "value.seed"))
 
 
@@ -90,17 +95,24 @@ def measure_paths(seeds: DataFrame, hop: Hop, by: Sequence[str], depth_limit: fl
     ``max_depth`` and ``paths`` are incomplete for the open nodes and all that they lead to.
     """
     keys = [*by, "node"]
-    arriving = [(F.max("depth") + 1).alias("depth"), F.sum("paths").alias("paths")]
+    arriving = [F.max("depth").alias("depth"), F.sum("paths").alias("paths")]
     merged = [
         F.min("min_depth").alias("min_depth"),
         F.max("max_depth").alias("max_depth"),
         F.sum("paths").alias("paths"),
         F.sum("open_paths").alias("open_paths"),
     ]
+
+    def advance(rows: DataFrame) -> DataFrame:
+        return hop(rows).selectExpr(*keys, "depth + 1 AS depth", "paths")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*arriving)
+
     state = seeds.selectExpr(*keys, "0 AS min_depth", "0 AS max_depth", "1D AS paths", "1D AS open_paths")
     while True:
         frontier = state.where("open_paths > 0").selectExpr(*keys, "max_depth AS depth", "open_paths AS paths")
-        *inner, last = _next_levels(frontier, lambda rows: hop(rows).groupBy(*keys).agg(*arriving))
+        *inner, last = _next_levels(frontier, advance, combine)
         visits = union_all([*inner, last.withColumn("open_paths", F.col("paths"))])
         visits = visits.selectExpr(*keys, "depth AS min_depth", "depth AS max_depth", "paths", "open_paths")
         saved = save(
@@ -148,9 +160,10 @@ def list_paths(seeds: DataFrame, hop: Hop) -> Saved:
     return listed.view(listed.rows.drop("open"))
 
 
-def _next_levels(frontier: DataFrame, advance: Hop) -> list[DataFrame]:
+def _next_levels(frontier: DataFrame, advance: Hop, combine: Hop = lambda rows: rows) -> list[DataFrame]:
+    """The levels up to the next checkpoint. The last is left uncombined, as nothing is joined to it yet."""
     levels = []
-    for _ in range(LEVELS_PER_CHECKPOINT):
-        frontier = advance(frontier)
+    for _ in range(LEVELS_PER_CHECKPOINT - 1):
+        frontier = combine(advance(frontier))
         levels.append(frontier)
-    return levels
+    return [*levels, advance(frontier)]

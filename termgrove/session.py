@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Lower-casing by the JVM's own rules spares every executor some seconds of loading case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording the Python call site of each column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

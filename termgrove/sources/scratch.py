@@ -74,6 +74,10 @@ class Saved:
         """The rows of both."""
         return Saved(self.rows.unionByName(other.rows), self.count + other.count, self.size_bytes + other.size_bytes)
 
+    def distinct(self, *expressions: str) -> Saved:
+        """A view of the distinct values of some columns. A semi or anti join cannot split repeated ones."""
+        return self.view(self.rows.selectExpr(*expressions).distinct())
+
     def view(self, rows: DataFrame) -> Saved:
         """Wrap a filter or projection of these rows. The measurements remain as upper bounds."""
         return replace(self, rows=rows)

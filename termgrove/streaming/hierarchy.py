@@ -95,4 +95,4 @@ def _continue_walks(workspace: Workspace, roots: DataFrame, new_links: DataFrame
 
 
 def _walk(seeds: DataFrame, links: Saved) -> DataFrame:
-    return spread(seeds, downward(links), ["root_concept_id"], step=F.col("value") + 1).rows
+    return spread(seeds, downward(links), ["root_concept_id"], step="value + 1").rows
