@@ -52,9 +52,9 @@ class Subtrees:
         """The requests whose ``node_id`` has a blocker, with ``cycle`` or ``too_deep`` as the ``reason``."""
         return requests.join(self._blocked("node_id"), "node_id").select("request_id", "node_id", "reason")
 
-    def first_requests(self, requests: DataFrame, order: str = "request_id") -> DataFrame:
-        """Each doomed ``id`` with the lowest ``order`` among the requests that doom it."""
-        return earliest_above(self.doomed.rows, requests, order)
+    def first_requests(self, requests: DataFrame) -> DataFrame:
+        """Each doomed ``id`` with the lowest ``request_id`` among the requests that doom it."""
+        return earliest_above(self.doomed.rows, requests, "request_id")
 
     def _blocked(self, name: str) -> DataFrame:
         reason = F.min(F.when(F.col("id") == F.col("node_id"), "cycle").otherwise("too_deep")).alias("reason")
@@ -119,6 +119,7 @@ def repoint(catalog: Catalog, moves: Saved) -> Catalog:
 
 
 def _lookup_for(catalog: Catalog, pointer: NodePointer, by_id: Saved) -> DataFrame:
+    """A few roots hold nearly all rows, so a join on ``root_id`` is kept small enough to broadcast."""
     if pointer.column == "root_id":
         by_id = narrowed(by_id, "id", catalog[pointer.table].select("root_id"))
     return by_id.lookup

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from termgrove.sources.scratch import Saved, save
 
-_MORE_THAN_ANY_PARTITION_COUNT = 2**24
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null there."""
@@ -28,15 +26,7 @@ def over_all_tasks(table: Saved, key: str) -> DataFrame:
     return table.rows.repartition(key)
 
 
-def splittable(rows: DataFrame) -> DataFrame:
-    """Make Spark forget how ``rows`` are partitioned, without moving any.
-
-    Adaptive execution splits a hot key only in a join that shuffles both its sides itself.
-    """
-    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
-
-
-def filter_early(rows: DataFrame, keys: Saved, on: str | list[str], how: str = "left_semi") -> DataFrame:
+def filter_early(rows: DataFrame, keys: Saved, on: str, how: str = "left_semi") -> DataFrame:
     """Apply a semi or anti join ahead of an aggregation, but only if that takes no shuffle.
 
     Shuffling raw rows by a hot key would cost more than it saves, so a later step must filter as well.

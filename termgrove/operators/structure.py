@@ -16,6 +16,8 @@ from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, downward, u
 from termgrove.operators.walks import measure_paths, reach, spread
 from termgrove.sources.scratch import Saved, concurrently, save, save_afresh
 
+_TRIMS_PER_CHECKPOINT = 2
+
 
 def cycle_groups(hierarchy: Hierarchy) -> DataFrame:
     """Each ``concept_id`` on a cycle, with ``group_id``, ``group_size`` and ``has_self_link``.
@@ -40,16 +42,9 @@ def _strong_components(links: Saved) -> list[DataFrame]:
     two are the same concept, its group is found. Links whose ends disagree join no group and are cut,
     and the rest is searched again.
     """
-    spark, found = links.rows.sparkSession, []
+    found = []
     while (links := _trim_dead_ends(links)).count:
-        seeds = links.rows.selectExpr(f"{PARENT} AS node", f"{PARENT} AS value").distinct()
-        down, up = downward(links), upward(links)
-        above, below = concurrently(spark, lambda: spread(seeds, down), lambda: spread(seeds, up))
-        labels = above.rows.toDF("node", "above").join(below.lookup.toDF("node", "below"), "node")
-        labels = save(labels).lookup
-        agreeing = links.rows.join(labels.withColumnRenamed("node", PARENT), PARENT)
-        agreeing = agreeing.join(labels.withColumnRenamed("node", CHILD), [CHILD, "above", "below"], "left_semi")
-        agreeing = save_afresh(agreeing, undecided=F.count_if(F.col("above") != F.col("below")))
+        agreeing = save_afresh(_agreeing_links(links), undecided=F.count_if(F.col("above") != F.col("below")))
         found.append(agreeing.rows.where("above = below").selectExpr(f"{PARENT} AS node", "above AS group_id"))
         if not agreeing.metrics["undecided"]:
             break
@@ -57,11 +52,22 @@ def _strong_components(links: Saved) -> list[DataFrame]:
     return found
 
 
+def _agreeing_links(links: Saved) -> DataFrame:
+    """The links whose two ends have the same lowest concept ``above`` them and the same ``below``."""
+    seeds = links.rows.selectExpr(f"{PARENT} AS node", f"{PARENT} AS value").distinct()
+    above, below = concurrently(
+        seeds.sparkSession, lambda: spread(seeds, downward(links)), lambda: spread(seeds, upward(links))
+    )
+    labels = save(above.rows.toDF("node", "above").join(below.lookup.toDF("node", "below"), "node")).lookup
+    labelled = links.rows.join(labels.withColumnRenamed("node", PARENT), PARENT)
+    return labelled.join(labels.withColumnRenamed("node", CHILD), [CHILD, "above", "below"], "left_semi")
+
+
 def _trim_dead_ends(links: Saved) -> Saved:
     """Drop links that no link leads into or continues, until none is left to drop."""
     while True:
         trimmed = links
-        for _ in range(2):
+        for _ in range(_TRIMS_PER_CHECKPOINT):
             ends = trimmed.rows.selectExpr(f"stack(2, {PARENT}, 1, {CHILD}, 2) AS (node, side)")
             through = ends.groupBy("node").agg(F.bit_or("side").alias("sides")).where("sides = 3").select("node")
             through = trimmed.view(through).lookup

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import is_unusable
 from termgrove.functions.text import match_key
-from termgrove.operators.frames import splittable
 from termgrove.operators.walks import Hop, along, nearest_seed, reach
-from termgrove.sources.scratch import Saved, concurrently, save, save_with_subset
+from termgrove.sources.scratch import Saved, concurrently, save, save_with_subset, splittable
 
 PARENT = "parent_concept_id"
 CHILD = "child_concept_id"

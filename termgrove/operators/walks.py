@@ -14,8 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.frames import splittable, union_all
-from termgrove.sources.scratch import Saved, save
+from termgrove.operators.frames import union_all
+from termgrove.sources.scratch import Saved, save, splittable
 
 LEVELS_PER_CHECKPOINT = 6
 
@@ -142,7 +142,7 @@ def _only_cycles_remain(state: DataFrame, by: Sequence[str]) -> bool:
 
 
 def list_paths(seeds: DataFrame, hop: Hop) -> Saved:
-    """One row for each path of one or more hops, counted up in the seeds' column ``depth``.
+    """One row for each path of one or more hops, with their number as ``depth``.
 
     Nothing is merged, so ``hop`` itself must bring every path to an end.
     """

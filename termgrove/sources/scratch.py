@@ -22,6 +22,7 @@ from termgrove.sources.files import SharedPath
 _WORD_BYTES = 8
 # A task may build a hash table from this many times the bytes that may be broadcast.
 _HASH_JOIN_FACTOR = 16
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +43,15 @@ def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def splittable(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how ``rows`` are partitioned, without moving any.
+
+    Adaptive execution splits a hot key only in a join that shuffles both its sides itself, and so not
+    where one side comes straight from an aggregation or join on the same key.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 @dataclass(frozen=True)
 class Saved:
     """Checkpointed rows, with what was measured while they were written."""
@@ -60,15 +70,14 @@ class Saved:
     def lookup(self) -> DataFrame:
         """The rows as the side of a join that is looked into, with the strategy that their size allows.
 
-        They are broadcast only if measured to be small. Otherwise the join shuffles both sides afresh,
-        which is the shape in which adaptive execution can split a hot key. It cannot do so where one
-        side comes straight from an aggregation, so save such a side before joining it. The shuffled
-        rows are hashed if even all of them would fit in one task, and sorted beyond that.
+        They are broadcast only if measured to be small. Otherwise they are shuffled so that a hot key
+        can be split, then hashed if even all of them would fit in one task, and sorted beyond that.
         """
         limit = _broadcast_limit(self.rows.sparkSession)
         if self.size_bytes <= limit:
             return F.broadcast(self.rows)
-        return self.rows.hint("shuffle_hash") if self.size_bytes <= limit * _HASH_JOIN_FACTOR else self.rows
+        shuffled = splittable(self.rows)
+        return shuffled.hint("shuffle_hash") if self.size_bytes <= limit * _HASH_JOIN_FACTOR else shuffled
 
     def __add__(self, other: Saved) -> Saved:
         """The rows of both."""
