@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,7 @@ from termgrove.sources.workspace import Workspace
 from termgrove.statements import statement
 from termgrove.streaming import facts, hierarchy, requests, runner
 from tests.odd_tables import odd_tables
-from tests.support import bag, crashing_commits, frame, query, write_rows, write_tables
+from tests.support import bag, crashing_commits, frame, guid, node, query, write_rows, write_tables
 
 STREAMS = {
     requests.stream_import_requests: IMPORT_REQUEST,
@@ -63,6 +65,31 @@ def test_shuffled_and_repeated_deliveries_with_crashes(spark, odd_dir, tmp_path,
         assert [row.reason for row in published.table(REFUSED_DELETES).collect()] == ["cycle"]
 
 
+def test_a_running_stream_links_a_child_when_its_parent_arrives(spark, tmp_path, store_dir):
+    session = spark.newSession()
+    data_dir = write_tables(tmp_path / "data", concept_tree=[node("child", external_parent_id="OMOP:1:C")])
+
+    def links_in_version(number: int):
+        deadline = time.monotonic() + 300
+        while Workspace(spark, data_dir, store_dir).version.number < number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+        return bag(hierarchy.PARENT_LINKS.read(Workspace(spark, data_dir, store_dir, version=number)))
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(hierarchy.stream_link_parents, session, data_dir, store_dir, interval="1 second")
+        try:
+            assert links_in_version(1) == bag([(guid("child"), None)])
+            write_rows(tmp_path / "late.parquet", TREE, [node("parent", external_id="OMOP:1:C")])
+            (tmp_path / "late.parquet").rename(f"{data_dir}/{TREE}.parquet/late.parquet")
+            assert links_in_version(2) == bag([(guid("child"), guid("parent"))])
+        finally:
+            for stream in session.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert bag(running.result()) == bag([(guid("child"), guid("parent"))])
+
+
 def test_a_stream_without_any_file_has_an_empty_result(spark, tmp_path):
     (tmp_path / f"{TREE}.parquet").mkdir()
     result = hierarchy.stream_link_parents(spark, str(tmp_path))
