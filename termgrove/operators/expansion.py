@@ -58,6 +58,11 @@ class Expansion:
         """The requests whose status is ``ok``."""
         return self.requests.view(self.requests.rows.where("status = 'ok'"))
 
+    @property
+    def adds_nodes(self) -> bool:
+        """Whether any request is accepted."""
+        return self.requests.metrics["accepted"] > 0
+
     @property
     def rejected(self) -> DataFrame:
         """``request_id``, ``status`` and a readable ``reason`` of the other requests."""

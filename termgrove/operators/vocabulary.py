@@ -29,7 +29,10 @@ REPLACED_BY = "Concept replaced by"
 
 def has_label(label: str) -> Column:
     """Whether a relationship row has this label, whatever its case and trailing spaces."""
-    return match_key("relationship_id") == label.lower()
+    stated = F.col("relationship_id")
+    # Unlike the full comparison, this much can be pushed down to skip the row groups of other labels.
+    same_initial = stated.startswith(label[0].upper()) | stated.startswith(label[0].lower())
+    return same_initial & (match_key(stated) == label.lower())
 
 
 def in_force(day: date) -> Column:

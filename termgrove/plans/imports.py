@@ -95,15 +95,19 @@ def write_import(
     """Write the tree with the accepted requests imported, their nodes, and a log of all requests.
 
     ``stamps`` are the requests that stamp their targets, by default the last accepted one for each.
+    If no request is accepted, the tree is not written at all.
     """
     accepted = expanded.accepted
     run = Run(seed or new_seed(), run_time or datetime.now())
     nodes = new_nodes(expanded.links_of(accepted), accepted, expanded.concept, run)
     if seed is not None:
         require_unused(nodes, tree)
-    stamped = stamp_targets(tree, stamps or last_per_target(accepted))
-    written = workspace.write({TREE: stamped, IMPORTED_NODES: batching.in_bounded_files(nodes, accepted)})
-    written[TREE] += written[IMPORTED_NODES]
+    if expanded.adds_nodes:
+        stamped = stamp_targets(tree, stamps or last_per_target(accepted))
+        written = workspace.write({TREE: stamped, IMPORTED_NODES: batching.in_bounded_files(nodes, accepted)})
+        written[TREE] += written[IMPORTED_NODES]
+    else:
+        written = workspace.write({IMPORTED_NODES: nodes})
     stored = workspace.store.read(written[IMPORTED_NODES])
     return written | workspace.write({IMPORT_LOG: import_log(expanded.requests.rows, stored)})
 

@@ -99,4 +99,4 @@ def _serve_deletes(workspace: Workspace, requests: DataFrame) -> None:
         REMOVED_ROWS: list_rows(rows_of_nodes(catalog, doomed)),
         REFUSED_DELETES: subtrees.refused(requests),
     }
-    workspace.publish(remove_nodes(catalog, doomed), append=records)
+    workspace.publish(remove_nodes(catalog, doomed) if doomed.count else {}, append=records)
