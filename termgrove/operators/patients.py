@@ -2,8 +2,8 @@
 
 Patient counts cannot be summed up a hierarchy, because a patient may occur under several children.
 Facts are therefore first reduced to bitmaps: one row per concept and block of 64 person ids, whose
-``members`` has a bit for each patient. These rows are far fewer than the facts, even for a concept or
-patient that dominates the table. They merge with a bitwise OR and intersect with a bitwise AND.
+``members`` has a bit for each patient. The more a concept or a patient dominates the table, the more its
+rows shrink. Bitmaps merge with a bitwise OR and intersect with a bitwise AND.
 """
 
 from __future__ import annotations
@@ -148,7 +148,9 @@ def unplaced_diagnoses(tree: DataFrame, concept: DataFrame, links: DataFrame, fa
 
 def _nearest_placed(links: DataFrame, placed: Saved) -> DataFrame:
     """Walks down from all placed concepts at once, and only into those that are not."""
-    gaps = save(links.join(placed.lookup.selectExpr(f"concept_id AS {CHILD}"), CHILD, "left_anti"))
+    # An anti join would be moved into the making of the links, where a hot child cannot be split.
+    marked = links.join(placed.lookup.withColumnRenamed("concept_id", CHILD), CHILD, "left")
+    gaps = save(marked.where("is_placed IS NULL").select(PARENT, CHILD))
     above_gaps = gaps.rows.selectExpr(f"{PARENT} AS concept_id").distinct()
     seeds = save(above_gaps.join(placed.lookup, "concept_id").selectExpr("concept_id AS node"))
     nearest = nearest_seed(seeds.rows, downward(gaps))

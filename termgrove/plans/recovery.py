@@ -9,6 +9,7 @@ step raises ``VersionConflictError`` rather than undo that job's work; start a n
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -89,9 +90,9 @@ def _stage_import(workspace: Workspace, journal: Workspace, waves: int) -> None:
     waves = max(min(waves, links.count), 1)
     wave = F.expr(f"(position - 1) * {waves} div {links.count or 1}")
     staged = name_ends(place_links(links), expanded.concept).withColumns({"wave": wave, FILE_GROUP: wave})
+    plan = {"seed": run.seed, "time": run.time.isoformat(), "waves": waves, "waves_stored": 0}
     journal.publish(
-        {_REQUESTS: expanded.requests.rows, _LINKS: staged.drop("position")},
-        notes={**_starting_point(workspace, run), "time": run.time.isoformat(), "waves": waves, "waves_stored": 0},
+        {_REQUESTS: expanded.requests.rows, _LINKS: staged.drop("position")}, notes=_starting_point(workspace) | plan
     )
 
 
@@ -125,7 +126,7 @@ def delete_table_by_table(
         subtrees = find_subtrees(tree, requests)
         journal.publish(
             {_DOOMED: subtrees.doomed.rows.select("id").distinct(), REFUSED_DELETES: subtrees.refused(requests)},
-            notes=_starting_point(workspace, Run()),
+            notes=_starting_point(workspace),
         )
     if _is_finished(workspace, journal):
         return journal.table(_DOOMED)
@@ -160,8 +161,9 @@ def resume_delete(
     return union_all([names, *rows]).groupBy("table_name").agg(*(F.count(moment).alias(moment) for moment in readers))
 
 
-def _starting_point(workspace: Workspace, run: Run) -> dict[str, int | str]:
-    return {"base_version": workspace.version.number, "seed": run.seed}
+def _starting_point(workspace: Workspace) -> dict[str, int | str]:
+    """The version that a run builds on, and a token by which it will recognise the one it publishes."""
+    return {"base_version": workspace.version.number, "token": uuid.uuid4().hex}
 
 
 def _is_finished(workspace: Workspace, journal: Workspace) -> bool:
@@ -169,10 +171,10 @@ def _is_finished(workspace: Workspace, journal: Workspace) -> bool:
     plan = journal.version.notes
     if workspace.version.number == plan["base_version"]:
         return False
-    return workspace.store.version(plan["base_version"] + 1).notes.get("last run") == plan["seed"]
+    return workspace.store.version(plan["base_version"] + 1).notes.get("last run") == plan["token"]
 
 
 def _finish(journal: Workspace, written: Mapping[str, StoredTable], append: tuple[str, ...]) -> None:
     plan = journal.version.notes
     base = Workspace(journal.spark, journal.data_dir, journal.store_dir, version=plan["base_version"])
-    base.commit(written, append=append, notes={"last run": plan["seed"]})
+    base.commit(written, append=append, notes={"last run": plan["token"]})

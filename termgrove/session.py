@@ -21,7 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the web page off, the plans of a loop's many finished queries would only take up memory.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.retainedExecutions": "20",
 }
 
 
