@@ -18,7 +18,7 @@ from termgrove.llm.mixing import cycled_weights, plan_mix
 from termgrove.llm.quality import fit_quality_classifier
 from termgrove.llm.simhash import near_duplicate_groups
 from termgrove.llm.token_counts import count_tokens
-from termgrove.llm.toxicity import fit_toxicity_scorer
+from termgrove.llm.toxicity_fitting import fit_toxicity_scorer
 from termgrove.llm.training import is_held_out
 from termgrove.llm.url_filter import judge_urls
 

@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termgrove.llm.lexicon import FuzzyLexicon
 from termgrove.llm.network import sigmoid
-from termgrove.llm.tasks import matrix, per_text, pieces, texts_of
-from termgrove.llm.training import labelled_sample
-from termgrove.sources.scratch import Saved, save
+from termgrove.llm.tasks import per_text, pieces
 
 # Words that report or discuss speech, and words that address someone: English, German, French, Spanish.
 REPORTING_WORDS = frozenset(
@@ -38,24 +33,22 @@ _CONTEXT_WORDS, _CONTEXT_CHARACTERS = 4, 120
 # What is left of a term's weight after each edit, in a quotation, near a reporting word and when aimed.
 _PER_EDIT, _QUOTED, _REPORTED, _AIMED = 0.6, 0.2, 0.4, 2.0
 # Factors of 1, log(1 + evidence) and log(length in kB) before any label is seen: two plain terms are abuse.
-_PRIOR_COEFFICIENTS = (-5.0, 6.0, 0.0)
-# The share of an abusive term's documents that are labelled toxic, and how many such terms to expect.
-_TERM_PRECISION, _EXPECTED_TERMS = 0.95, 100
-_MIN_TERM_WEIGHT = 0.05
-_WORDS_PER_TALLY = 1 << 18
+PRIOR_COEFFICIENTS = (-5.0, 6.0, 0.0)
+_STEM_LENGTHS = (5, 7)
+_CACHED_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
 class ToxicityScorer:
     """``terms`` maps lower-case words to weights up to 1. ``harmless`` words are no misspelling of any.
 
-    It can be made by hand from a list of terms, or be learnt with ``fit_toxicity_scorer``.
+    A term may also be a stem of five or seven letters with a ``*``, and then covers all longer words that
+    start so. A scorer can be made by hand, or be learnt with ``toxicity_fitting.fit_toxicity_scorer``.
     """
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
-    coefficients: tuple[float, ...] = _PRIOR_COEFFICIENTS
-    exact_weights: Mapping[str, float] = field(default_factory=dict)
+    coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """All rows and columns, with the probability of abuse as ``score``, which replaces any such column.
@@ -74,7 +67,7 @@ class ToxicityScorer:
 
     def evidence(self, text: bytes) -> float:
         """The weights of all words that match a term, each scaled by its context."""
-        hits = {word for words in _word_lists(text) for word in filter(self._weight, words)}
+        hits = {word for words in word_lists(text) for word in filter(self.weight, words)}
         if not hits:
             return 0.0
         lowered, total = text.decode(errors="replace").lower(), 0.0
@@ -85,143 +78,31 @@ class ToxicityScorer:
                 while quotation and quotation.end() <= hit.start():
                     quotation = next(quotations, None)
                 quoted = quotation is not None and quotation.start() < hit.start()
-                total += self._weight(hit[0]) * _context_factor(hit, quoted)
+                total += self.weight(hit[0]) * _context_factor(hit, quoted)
         return total
 
     @cached_property
-    def _weight(self) -> Callable[[str], float]:
-        lexicon = FuzzyLexicon(self.terms)
+    def weight(self) -> Callable[[str], float]:
+        """The weight of a word's best match; 0 without one."""
+        lexicon = FuzzyLexicon(term for term in self.terms if not term.endswith("*"))
 
-        @lru_cache(_WORDS_PER_TALLY)
+        @lru_cache(_CACHED_WORDS)
         def weight(word: str) -> float:
-            matches = lexicon.matches(word)
+            matches = [*lexicon.matches(word), *((stem, 0) for stem in stems(word) if stem in self.terms)]
             if not matches or word in self.harmless:
                 return 0.0
-            near = (self.terms[term] * _PER_EDIT**edits for term, edits in matches if edits)
-            return max([self.exact_weights.get(word, self.terms.get(word, 0.0)), *near])
+            return max(self.terms[term] * _PER_EDIT**edits for term, edits in matches)
 
         return weight
 
 
-def fit_toxicity_scorer(
-    documents: DataFrame,
-    labels: DataFrame,
-    *,
-    known_terms: Iterable[str] = (),
-    max_training_rows: int = 20_000,
-    max_terms: int = 2_000,
-    max_harmless_words: int = 50_000,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    label_column: str = "toxic",
-) -> ToxicityScorer:
-    """Learn the lexicon and the scale of the score from at most ``max_training_rows`` labelled documents.
-
-    The lexicon is ``known_terms`` and up to ``max_terms`` words that occur in many different surroundings in
-    toxic documents and hardly ever in clean ones. Counting surroundings keeps the copies of one toxic text
-    from making all its rare words terms. Words of clean documents that merely resemble a term are exempted.
-
-    Null ids, null texts and null or contradictory labels teach nothing, and an id counts once however often
-    it is repeated. Other columns are ignored. With an empty table, only ``known_terms`` are found.
-    """
-    sample = labelled_sample(documents, labels, max_training_rows, id_column, text_column, label_column)
-    sample = sample.dropna(subset="text").groupBy("id", "label").agg(F.min("text").cast("binary").alias("text"))
-    sample = save(sample).rows
-    words = _word_statistics(sample)
-    weigh = _term_weights(words)
-    margin = F.col("toxic") * weigh.per_toxic + F.col("clean") * weigh.per_clean
-    found = words.rows.where("toxic >= 2").orderBy(margin.desc(), "word").limit(max_terms).collect()
-    found = [row for row in found if weigh(row.toxic, row.clean) >= _MIN_TERM_WEIGHT]
-    known = {term.lower(): 1.0 for term in known_terms}
-    terms = {row.word: weigh(row.toxic, row.clean) for row in found} | known
-    scorer = ToxicityScorer(terms, _harmless_words(words.rows, terms, max_harmless_words))
-
-    # Each document is judged as if it had not voted for its own words, or every term would look infallible.
-    unbiased = [
-        replace(scorer, exact_weights={r.word: weigh(r.toxic - own, r.clean - 1 + own) for r in found} | known)
-        for own in (0, 1)
-    ]
-    features = per_text(lambda text, label: unbiased[label].features(text), pa.list_(pa.float64()), "text", "label")
-    table = sample.select("id", "label", features.alias("features")).toArrow().sort_by("id")
-    if not table.num_rows:
-        return scorer
-    return replace(scorer, coefficients=_fit_coefficients(matrix(table["features"]), table["label"].to_numpy()))
+def stems(word: str) -> list[str]:
+    """The stem terms that would cover ``word``, and with it its other inflections."""
+    return [word[:length] + "*" for length in _STEM_LENGTHS if len(word) > length]
 
 
-@dataclass(frozen=True)
-class _TermWeights:
-    """The probability that a word is abusive, given its counts in toxic and in clean documents."""
-
-    prior: float
-    per_toxic: float
-    per_clean: float
-
-    def __call__(self, toxic: int, clean: int) -> float:
-        return float(sigmoid(self.prior + max(toxic, 0) * self.per_toxic + max(clean, 0) * self.per_clean))
-
-
-def _term_weights(words: Saved) -> _TermWeights:
-    toxic, clean = (words.metrics[name] or 0 for name in ("toxic", "clean"))
-    chance = min((toxic + 1) / (toxic + clean + 2), _TERM_PRECISION)
-    prior = min(np.log(_EXPECTED_TERMS / max(words.count, 1)), np.log(_MIN_TERM_WEIGHT))
-    return _TermWeights(*map(float, (prior, *np.log([_TERM_PRECISION / chance, (1 - _TERM_PRECISION) / (1 - chance)]))))
-
-
-def _word_statistics(sample: DataFrame) -> Saved:
-    """Per ``word``: its distinct surroundings in ``toxic`` documents, and the ``clean`` documents that have it."""
-    sightings = sample.where("label = 1").mapInArrow(_sightings, "word string, family long, surroundings long")
-    toxic = sightings.groupBy("word", "family").agg(F.min("surroundings").alias("surroundings"))
-    toxic = toxic.select("word", "surroundings").distinct().selectExpr("word", "1L AS toxic", "0L AS clean")
-    clean = sample.where("label = 0").mapInArrow(_document_frequencies, "word string, clean long")
-    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    words = toxic.unionByName(clean.withColumn("toxic", F.lit(0))).groupBy("word").agg(*totals)
-    return save(words, toxic=F.sum("toxic"), clean=F.sum("clean"))
-
-
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of a text once, with a hash of its two neighbours. Near copies mostly share their ``family``."""
-    schema = pa.schema({"word": pa.string(), "family": pa.int64(), "surroundings": pa.int64()})
-    for batch in batches:
-        for text in texts_of(batch["text"]):
-            seen: dict[str, int] = {}
-            for words in _word_lists(text):
-                for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-                    seen[word] = zlib.crc32(f"{before} {word} {after}".encode())
-            family = [min(seen.values(), default=0)] * len(seen)
-            yield pa.record_batch([list(seen), family, list(seen.values())], schema=schema)
-
-
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema, counts = pa.schema({"word": pa.string(), "clean": pa.int64()}), Counter()
-    for batch in batches:
-        for text in texts_of(batch["text"]):
-            counts.update({word for words in _word_lists(text) for word in words})
-            if len(counts) >= _WORDS_PER_TALLY:
-                yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
-                counts.clear()
-    yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
-
-
-def _harmless_words(words: DataFrame, terms: Mapping[str, float], limit: int) -> frozenset[str]:
-    """The commonest words that the automata would take for misspellings, though clean documents favour them."""
-    scorer = ToxicityScorer(terms)
-    resembles = per_text(lambda word: word.decode() not in terms and scorer.evidence(word) > 0, pa.bool_(), "word")
-    common = words.where("clean > toxic").where(resembles).orderBy(F.desc("clean"), "word").limit(limit)
-    return frozenset(row.word for row in common.collect())
-
-
-def _fit_coefficients(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression, drawn towards the prior. Steps use a bound on the curvature, so they never overshoot."""
-    prior, pull = np.array(_PRIOR_COEFFICIENTS), 0.1
-    step = np.linalg.inv(features.T @ features / 4 + pull * np.eye(len(prior)))
-    coefficients = prior.copy()
-    for _ in range(1000):
-        error = sigmoid(features @ coefficients) - labels
-        coefficients -= step @ (error @ features + pull * (coefficients - prior))
-    return tuple(coefficients.tolist())
-
-
-def _word_lists(text: bytes) -> Iterator[list[str]]:
+def word_lists(text: bytes) -> Iterator[list[str]]:
+    """The lower-case words of a text, in lists of bounded length. Masking signs inside a word belong to it."""
     return (_WORD.findall(piece.decode(errors="replace").lower()) for piece in pieces(text))
 
 
