@@ -82,7 +82,7 @@ class Vocabulary:
         self._scores, self._byte_fallback = scores, byte_fallback
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._alphabet = {piece for piece in scores if len(piece) == 1}
-        self._spans_words = any(map(_WORD_END.search, scores))
+        self._spans_words = any(map(_WORD_END.search, scores)) or not (byte_fallback or _SPACE in scores)
         self._stay_apart = lru_cache(_CACHED_WORDS)(self._survive_merging)
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
@@ -90,7 +90,7 @@ class Vocabulary:
         self._automaton.make_automaton()
 
     def split(self, text: str) -> Iterator[list[str]]:
-        """Lists of the stretches that no piece reaches out of: words, unless some piece spans two."""
+        """Lists of the stretches that no token reaches out of: words, unless a token can span two."""
         if self._spans_words:
             yield [text]
             return
