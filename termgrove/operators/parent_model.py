@@ -1,12 +1,13 @@
 """Suggesting parents for childless concepts, from what linked concepts share with theirs.
 
-A *clue* is something two concepts can have in common: a word, two nearby words, or a combination of
-vocabulary, domain and class. A *rule* describes a match: where the clue stands in either name, and how
-many candidates hold it. The model is the share of each rule's matches that are real links.
-
-A candidate's score for a concept is that of its best match. All holders of a clue in one position fall
-under the same rule, and so tie. The best three overall are therefore among the first three holders of
-each clue, which finds the exact top three without pairing a concept with all holders of a common word.
+A *clue* is something two concepts can have in common: a word, a word within one vocabulary and domain, two
+or three nearby words, the whole name but for one word, or a combination of vocabulary, domain and class. A
+*rule* describes a match: what kind of clue it is, where it stands in either name, and how many candidates
+hold it. The model is the share of each rule's matches that are real links, and a candidate's score for a
+concept adds up the evidence of all their matches.
+
+A concept meets every holder of each of its rare clues. A crowded clue speaks through the longer clues that
+contain it, so a parent whose words are all common is still found by their combination.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
 from termgrove.operators.frames import over_all_tasks
+from termgrove.operators.numbering import number_rows
 from termgrove.operators.vocabulary import CHILD, PARENT
 from termgrove.sources.scratch import Saved, save
 
 SUGGESTIONS = 3
 # Concepts are split into folds, and each is scored with the links of the other folds only.
 FOLDS = 5
-# Words this far apart still form a clue together.
-PAIR_DISTANCES = (1, 2)
+# A clue with more holders than this is crowded.
+MAX_HOLDERS = 16
+# The words that form a clue together, by their distances from the first.
+WORD_PATTERNS = ((), (1,), (2,), (1, 2), (1, 3), (2, 3))
 # Words from this position on all count as standing late in the name.
 LAST_POSITION = 4
 
@@ -37,6 +41,9 @@ _KINDS = (
     ("vocabulary_id", "domain_id", "concept_class_id"),
 )
 _RULE = ["slot", "parent_slot", "rarity"]
+_HELD = ["clue", "parent_slot"]
+# Evidence is summed in whole millionths, so that a score does not depend on the order of its matches.
+_UNIT = 1_000_000
 
 
 def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGESTIONS) -> DataFrame:
@@ -44,15 +51,18 @@ def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGEST
     parents = links.distinct(f"{PARENT} AS concept_id", "true AS is_candidate")
     described = concept.select("concept_id", "concept_name", *_KINDS[-1]).join(parents.lookup, "concept_id", "left")
     concept = over_all_tasks(save(described), "concept_id")
-    index = save(_first_holders(_clues(concept.where("is_candidate")), suggestions))
-    matches = _clues(concept.where("is_candidate IS NULL")).join(index.lookup, "clue").drop("clue")
+    usable, teams = _index(_clues(concept.where("is_candidate")), suggestions)
+    asked = _clues(concept.where("is_candidate IS NULL")).join(usable.lookup, "clue")
+    asked = asked.withColumn("team", F.pmod(F.xxhash64("concept_id", "clue"), "teams"))
+    matches = asked.join(teams.lookup, [*_HELD, "team"]).select("concept_id", *_RULE, "holders")
     matches = matches.repartition("concept_id").withColumn("fold", F.pmod(F.xxhash64("concept_id"), F.lit(FOLDS)))
     linked = links.lookup.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link")
 
-    scored = matches.join(save(_rule_scores(matches, linked)).lookup, [*_RULE, "fold"])
+    scored = matches.join(save(_rule_evidence(matches, linked)).lookup, [*_RULE, "fold"])
     candidates = scored.withColumn(PARENT, F.explode("holders")).groupBy("concept_id", PARENT)
+    candidates = candidates.agg((F.sum("evidence") / _UNIT).alias("score"))
     best_first = Window.partitionBy("concept_id").orderBy(F.desc("score"), PARENT)
-    placed = candidates.agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best_first))
+    placed = candidates.withColumn("place", F.row_number().over(best_first))
     best = placed.where(F.col("place") <= suggestions).join(linked, ["concept_id", PARENT], "left")
     return best.select("concept_id", "place", PARENT, "score", "is_link").fillna(False, "is_link")
 
@@ -65,21 +75,25 @@ def suggestion_hit_rate(suggested: DataFrame, links: Saved) -> DataFrame:
 
 
 def _clues(concept: DataFrame) -> DataFrame:
-    """``concept_id``, a hashed ``clue``, and the ``slot`` that says what kind it is and where it stands."""
-    kinds = [_clue(F.lit(-slot), F.lit(slot), *map(match_key, columns)) for slot, columns in enumerate(_KINDS, 1)]
+    """``concept_id``, a hashed ``clue``, and the ``slot`` that says what kind it is and where it stands.
+
+    The slot is negative for the clues that no longer one contains: the kinds, and the whole name.
+    """
     worded = concept.withColumn("words", words("concept_name"))
-    worded = worded.select("concept_id", "words", F.posexplode("words").alias("position", "word"))
-    nearby = [
-        _clue(
-            F.least("position", F.lit(LAST_POSITION)) + distance * (LAST_POSITION + 1),
-            F.col("word"),
-            F.get("words", F.col("position") + distance),
-        )
-        for distance in (0, *PAIR_DISTANCES)
-    ]
-    of_kinds = concept.select("concept_id", F.inline(F.array(*kinds)))
-    of_words = worded.select("concept_id", F.inline(F.array(*nearby)))
-    return of_kinds.unionByName(of_words).where("clue IS NOT NULL")
+    final = [[F.lit(number), *map(match_key, columns)] for number, columns in enumerate(_KINDS)]
+    final.append([F.when(F.size("words") > 0, F.array_join("words", " "))])
+    final = [_clue(F.lit(-slot), *parts) for slot, parts in enumerate(final, 1)]
+
+    word, position = F.col("word"), F.col("position")
+    others = F.expr("concat_ws(' ', slice(words, 1, position), slice(words, position + 2, size(words)))")
+    local = [[word, *(F.get("words", position + distance) for distance in pattern)] for pattern in WORD_PATTERNS]
+    local += [[word, *map(match_key, _KINDS[2])], [F.when(F.size("words") > 1, others)]]
+    place = F.least(position, F.lit(LAST_POSITION))
+    local = [_clue(place + number * (LAST_POSITION + 1), *parts) for number, parts in enumerate(local)]
+
+    of_words = worded.select("*", F.posexplode("words").alias("position", "word"))
+    of_words = of_words.select("concept_id", F.inline(F.array(*local)))
+    return worded.select("concept_id", F.inline(F.array(*final))).unionByName(of_words).where("clue IS NOT NULL")
 
 
 def _clue(slot: Column, *parts: Column) -> Column:
@@ -87,21 +101,33 @@ def _clue(slot: Column, *parts: Column) -> Column:
     return F.struct(F.when(complete, F.xxhash64(*parts)).alias("clue"), slot.alias("slot"))
 
 
-def _first_holders(clues: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` lowest ``holders`` of each clue and slot, and the ``rarity`` class of their full number."""
-    holders = clues.selectExpr("clue", "slot AS parent_slot", "concept_id").distinct()
-    sizes = holders.groupBy("clue", "parent_slot").agg(F.ceil(F.log2(F.count("*"))).alias("rarity"))
-    lowest_first = Window.partitionBy("clue", "parent_slot").orderBy("concept_id")
-    first = holders.withColumn("rank", F.row_number().over(lowest_first)).where(F.col("rank") <= limit)
-    first = first.groupBy("clue", "parent_slot").agg(F.collect_list("concept_id").alias("holders"))
-    return first.join(sizes, ["clue", "parent_slot"])
+def _index(clues: DataFrame, suggestions: int) -> tuple[Saved, Saved]:
+    """The usable clues with their ``rarity`` and number of ``teams``, and the ``holders`` of each ``team``.
+
+    A rare clue has one team of all its holders. A crowded clue that no longer one contains cannot tell its
+    holders apart, yet must fill the places of concepts that have nothing better. Its holders are dealt into
+    teams that share those concepts among them, so none is left out.
+    """
+    holders = save(clues.selectExpr("clue", "slot AS parent_slot", "concept_id").distinct()).rows
+    sizes = holders.groupBy(*_HELD).count().where(f"count <= {MAX_HOLDERS} OR parent_slot < 0")
+    teams = f"if(count <= {MAX_HOLDERS}, 1, greatest(count div {suggestions}, 1)) AS teams"
+    usable = save(sizes.selectExpr(*_HELD, "ceil(log2(count)) AS rarity", teams))
+    holders = holders.join(usable.lookup, _HELD)
+    dealt = number_rows(holders.where("teams > 1"), "turn", ["concept_id"], _HELD)
+    members = holders.where("teams = 1").withColumn("turn", F.lit(0)).unionByName(dealt)
+    members = members.groupBy(*_HELD, F.expr("turn % teams AS team"))
+    return usable, save(members.agg(F.collect_list("concept_id").alias("holders")))
+
 
+def _rule_evidence(matches: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each rule's ``evidence`` for each fold: minus the log of the chance that a match under it is no link.
 
-def _rule_scores(matches: DataFrame, linked: DataFrame) -> DataFrame:
-    """Each rule's ``score`` for each fold. Where the other folds say little, rarer clues score higher."""
+    Where the other folds say little, rarer clues weigh more.
+    """
     tried = matches.groupBy(*_RULE, "fold").agg(F.sum(F.size("holders")).alias("tries"))
     real = matches.join(linked, "concept_id").where(F.array_contains("holders", F.col(PARENT)))
     real = real.groupBy(*_RULE, "fold").agg(F.count("*").alias("hits"))
     tallies = tried.join(real, [*_RULE, "fold"], "left").fillna(0, "hits")
     hits, tries = (F.sum(name).over(Window.partitionBy(*_RULE)) - F.col(name) for name in ("hits", "tries"))
-    return tallies.select(*_RULE, "fold", ((hits + F.pow(0.5, F.col("rarity") + 1)) / (tries + 2)).alias("score"))
+    share = (hits + F.pow(0.5, F.col("rarity") + 1)) / (tries + 2)
+    return tallies.select(*_RULE, "fold", F.ceil(-_UNIT * F.log1p(-share)).alias("evidence"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from termgrove.plans.learning import DOMAIN_QUALITY, PARENT_QUALITY, predict_con
 from termgrove.sources.schemas import CONCEPT, RELATIONSHIP
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
-from tests.support import bag, by_key, concept, expected, runs, write_tables
+from tests.support import bag, by_key, concept, expected, link, runs, write_tables
 
 
 @runs(predict_concept_domains, "medium")
@@ -71,6 +72,16 @@ def test_true_parents_are_found(run):
     assert reported.hit_rate == pytest.approx(len(hits) / len(placed))
 
 
+def test_a_parent_whose_words_are_all_common_is_found_by_their_combination(spark, tmp_path):
+    names = [f"a{i} b{j} c{k}" for i, j, k in product(range(12), repeat=3)]
+    data_dir = write_tables(
+        tmp_path,
+        concept=[concept(n, name) for n, name in enumerate([*names, *(f"{name} left" for name in names)])],
+        concept_relationship=[link(n, n + len(names)) for n in range(len(names))],
+    )
+    assert suggest_missing_parents(spark, data_dir).where("is_link AND place = 1").count() == len(names)
+
+
 def test_suggestions_do_not_depend_on_the_concepts_own_links(spark, data_dirs):
     concepts, relationship = Workspace(spark, data_dirs["small"]).tables(CONCEPT, RELATIONSHIP)
     links = save(hierarchy_links(concepts, relationship))
