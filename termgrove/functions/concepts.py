@@ -56,6 +56,11 @@ def external_concept_id(external: Column | str) -> Column:
     return F.regexp_extract(external, _EXTERNAL_ID_PATTERN, 1).try_cast("bigint")
 
 
+def external_code(external: Column | str) -> Column:
+    """The concept code that an external id ends with; empty for any other text."""
+    return F.regexp_extract(external, f"(?s){_EXTERNAL_ID_PATTERN}(.*)", 2)
+
+
 def is_readable(name: Column | str) -> Column:
     """Whether a name holds an ASCII letter or digit, unlike placeholders such as ``---``."""
     return F.coalesce(name, F.lit("")).rlike(READABLE_NAME_PATTERN)

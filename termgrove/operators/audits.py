@@ -59,13 +59,19 @@ def nodes_of_retired_concepts(tree: DataFrame, concept: DataFrame, relationship:
     return nodes.join(retired.lookup, "concept_id").select("id", "concept_id", "replacement_id", "hops")
 
 
-def nodes_of_lapsed_links(tree: DataFrame, relationship: DataFrame, day: date) -> DataFrame:
-    """Imported nodes whose link is not in force on ``day``: ``withdrawn``, or else ``not_in_force``."""
+def nodes_of_lapsed_links(tree: DataFrame, concept: DataFrame, relationship: DataFrame, day: date) -> DataFrame:
+    """Imported nodes whose link fails on ``day``: ``unknown_end``, ``withdrawn`` or else ``not_in_force``."""
     links = subsumes_pairs(relationship, in_force(day).alias("in_force")).groupBy(PARENT, CHILD)
     links = save(links.agg(F.bool_or("in_force").alias("in_force")))
     nodes = tree.select(
         "id", external_concept_id("external_parent_id").alias(PARENT), external_concept_id("external_id").alias(CHILD)
     )
-    problem = F.when(F.isnull("in_force"), "withdrawn").when(~F.col("in_force"), "not_in_force")
     judged = nodes.dropna().join(links.lookup, [PARENT, CHILD], "left")
+    for end in (PARENT, CHILD):
+        judged = judged.join(concept.selectExpr(f"concept_id AS {end}", f"true AS knows_{end}"), end, "left")
+    problem = (
+        F.when(F.isnull(f"knows_{PARENT}") | F.isnull(f"knows_{CHILD}"), "unknown_end")
+        .when(F.isnull("in_force"), "withdrawn")
+        .when(~F.col("in_force"), "not_in_force")
+    )
     return judged.select("id", PARENT, CHILD, problem.alias("problem")).dropna()

@@ -61,14 +61,23 @@ class Subtrees:
         return self.blockers.view(self.blockers.rows.groupBy(F.col("node_id").alias(name)).agg(reason)).lookup
 
 
-def find_subtrees(tree: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) -> Subtrees:
+def inner_edges(tree: DataFrame) -> DataFrame:
+    """``parent_id`` and ``id`` of the nodes that have both a parent and children."""
+    edges = tree.select("parent_id", "id").dropna()
+    return edges.join(edges.selectExpr("parent_id AS id").distinct(), "id", "left_semi")
+
+
+def find_subtrees(
+    tree: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH, inner: Saved | None = None
+) -> Subtrees:
     """Follow ``parent_id`` down from each ``node_id`` of ``starts``, which need not exist itself.
 
-    The walk passes only through nodes that have children. One last join adds the children of them all.
+    The walk passes only through the ``inner_edges``, which a caller with several walks can save once and
+    pass as ``inner``. One last join adds the children of them all.
     """
     edges = tree.select("parent_id", "id").dropna()
-    inner = edges.join(edges.selectExpr("parent_id AS id").distinct(), "id", "left_semi")
-    inner, starts = save_all(inner, starts.selectExpr("node_id", "node_id AS node", "0 AS depth").dropna().distinct())
+    starts = starts.selectExpr("node_id", "node_id AS node", "0 AS depth").dropna().distinct()
+    inner, starts = (inner, save(starts)) if inner else save_all(inner_edges(tree), starts)
     blocks = F.expr(f"depth > {max_depth} OR (depth > 0 AND node = node_id)")
     down = along(inner, "parent_id", "id")
     parents = starts + list_paths(starts.rows, lambda rows: down(rows.where(~blocks)))
@@ -140,6 +149,13 @@ def list_rows(catalog: Catalog) -> DataFrame:
     return union_all(rows.select(*_listing(table)) for table, rows in catalog.items())
 
 
+def with_first_request(listed: DataFrame, first_requests: Saved) -> DataFrame:
+    """The rows of ``list_rows`` that go with a doomed ``id``, each with the lowest ``request_id`` that removes it."""
+    pointers = F.when(F.col("table_name") == TREE, F.array("row_id")).otherwise(F.array("refers_to", "root_id"))
+    removed = listed.withColumn("id", F.explode(pointers)).join(first_requests.lookup, "id")
+    return removed.groupBy("table_name", "row_id", "refers_to").agg(F.min("request_id").alias("request_id"))
+
+
 def _listing(table: str) -> list[Column]:
     guids = guid_columns(table)
     row_id, refers_to = ("id", "parent_id") if table == TREE else ("row_key", guids[0])

@@ -84,10 +84,17 @@ def expand_requests(
     *,
     case_sensitive: bool = False,
     max_depth: int = MAX_DEPTH,
+    hierarchy: Hierarchy | None = None,
 ) -> Expansion:
-    """Judge every import request on its own against ``tree``. See ``REJECTIONS`` for the statuses."""
+    """Judge every import request on its own against ``tree``. See ``REJECTIONS`` for the statuses.
+
+    A caller with several batches of requests can pass the same ``importable_hierarchy`` for all.
+    """
     arguments = screen_requests(requests, concept, tree).withColumns(_allow_lists(case_sensitive))
-    hierarchy, screened = _prepare(concept, relationship, arguments, case_sensitive)
+    if hierarchy is None:
+        hierarchy, screened = _prepare(concept, relationship, arguments, case_sensitive)
+    else:
+        screened = save(arguments)
     seeds = screened.rows.where("status IS NULL").withColumnRenamed("root_concept_id", "node")
     parents = measure_paths(seeds, allowed_hop(hierarchy.inner), _WALK, max_depth)
     links = _links_leaving(parents.rows, hierarchy, "unusable")
@@ -143,6 +150,14 @@ def screen_requests(requests: DataFrame, concept: DataFrame, tree: DataFrame) ->
     return located.withColumn("status", status)
 
 
+def importable_hierarchy(concept: DataFrame, relationship: DataFrame, case_sensitive: bool = False) -> Hierarchy:
+    """Save the links with what an import tests on their children."""
+    if case_sensitive:
+        relationship = relationship.where(match_key("relationship_id", case_sensitive) == SUBSUMES)
+    tested = [*_kind_keys(case_sensitive), is_unusable("concept_name", "concept_code").alias("unusable")]
+    return build_hierarchy(concept, relationship, *tested)
+
+
 def allowed_hop(links: Saved, *extra: str) -> Hop:
     """The hop into those children that the row's own allow lists admit."""
     hop, allowed = along(links, PARENT, CHILD, "domain_key", "class_key", *extra), _is_allowed()
@@ -223,12 +238,11 @@ def profile_kinds(members: DataFrame, concept: DataFrame) -> DataFrame:
 def _prepare(
     concept: DataFrame, relationship: DataFrame, requests: DataFrame, case_sensitive: bool = False
 ) -> tuple[Hierarchy, Saved]:
-    """Save the links with what an import tests on their children, and beside them the requests."""
-    if case_sensitive:
-        relationship = relationship.where(match_key("relationship_id", case_sensitive) == SUBSUMES)
-    tested = [*_kind_keys(case_sensitive), is_unusable("concept_name", "concept_code").alias("unusable")]
+    """Save the hierarchy and the requests side by side."""
     hierarchy, saved = concurrently(
-        concept.sparkSession, lambda: build_hierarchy(concept, relationship, *tested), lambda: save(requests)
+        concept.sparkSession,
+        lambda: importable_hierarchy(concept, relationship, case_sensitive),
+        lambda: save(requests),
     )
     return hierarchy, saved
 

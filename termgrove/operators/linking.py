@@ -36,6 +36,12 @@ def key_holders(tree: DataFrame) -> DataFrame:
     return holders.select("id", match_key("external_id").alias("external_key"), "add_datetime", "root_id")
 
 
+def contenders(holders: DataFrame) -> DataFrame:
+    """The ``key_holders`` that can ever be chosen: the two lowest ids of each key, import and root."""
+    lowest_first = Window.partitionBy("external_key", *_PREFERENCES[0]).orderBy("id")
+    return holders.withColumn("rank", F.dense_rank().over(lowest_first)).where("rank <= 2").drop("rank").distinct()
+
+
 def best_parents(pending: Saved, holders: DataFrame) -> DataFrame:
     """``id`` and ``parent_id`` for each pending node; the latter is null without a candidate.
 

@@ -8,6 +8,8 @@ rows shrink. Bitmaps merge with a bitwise OR and intersect with a bitwise AND.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +19,19 @@ from termgrove.operators.frames import filter_early
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
-from termgrove.sources.scratch import Saved, save, spilled
+from termgrove.sources.scratch import Saved, concurrently, save, spilled
 
 FACT_ID = "condition_occurrence_id"
 
 # A fact column together with a concept id: what a fact is coded as, and what a predicate asks for.
 TERM = ["column_number", "concept_id"]
 
+# Given a table of wanted ancestors, returns at least their pairs of the ancestor table.
+Closure = Callable[[DataFrame], DataFrame]
+
 _ANCESTORS_PER_ROW = 4096
+# Facts without a person get a block per concept, beyond all blocks of persons.
+_BLOCK = f"coalesce(shiftright(person_id, 6), {1 << 62} + shiftrightunsigned(xxhash64(concept_id), 2)) AS block"
 
 
 def column_number(name: Column) -> Column:
@@ -55,9 +62,10 @@ def count_direct_facts(facts: DataFrame, wanted: Saved) -> DataFrame:
     return _totals(_bitmaps(_distinct_terms(facts, wanted), *TERM), *TERM).join(wanted.lookup, TERM)
 
 
-def count_by_node(nodes: Saved, ancestors: DataFrame, facts: DataFrame) -> DataFrame:
+def count_by_node(tree: DataFrame, closure: Closure, facts: DataFrame) -> DataFrame:
     """``id``, ``facts`` and ``patients`` for each of the ``node_terms``. Each term is evaluated once."""
-    totals = save(_totals(_bitmaps_under(nodes.rows, ancestors, facts, count_facts=True), *TERM))
+    nodes = save(node_terms(tree).select("id", *TERM))
+    totals = save(_totals(_bitmaps_under(nodes.rows, closure, facts, count_facts=True), *TERM))
     return nodes.rows.join(totals.lookup, TERM, "left").select("id", "facts", "patients").fillna(0)
 
 
@@ -79,19 +87,49 @@ def count_by_year(ancestors: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def cohort_sizes(dependencies: DataFrame, nodes: DataFrame, ancestors: DataFrame, facts: DataFrame) -> DataFrame:
+def cohort_sizes(dependencies: DataFrame, tree: DataFrame, closure: Closure, facts: DataFrame) -> DataFrame:
     """For each saved query: its ``criteria`` among the ``node_terms``, and the ``patients`` who meet all.
 
     Only the blocks in which a query's rarest term has patients are looked up for its other terms, and
     a query with a single term needs no lookup at all.
     """
-    used = dependencies.selectExpr("query_id", "depends_on AS id").dropna().distinct()
-    criteria = used.join(nodes.select("id", *TERM), "id")
-    terms = save(criteria.groupBy("query_id", *TERM).agg(F.count("*").alias("nodes")))
-    with spilled(facts.sparkSession, _bitmaps_under(terms.rows, ancestors, facts, count_facts=False)) as bitmaps:
+    terms = _query_terms(dependencies, tree)
+    with spilled(facts.sparkSession, _bitmaps_under(terms.rows, closure, facts, count_facts=False)) as bitmaps:
         return save(_intersect(terms, bitmaps)).rows
 
 
+def cohort_changes(dependencies: DataFrame, tree: DataFrame, old: Closure, new: Closure, facts: DataFrame) -> DataFrame:
+    """The saved queries whose cohort differs between two hierarchies: patients ``gained``, ``lost`` and ``kept``.
+
+    Each term is seen in three views: its patients before, after, and both times. The queries with a term whose
+    views differ are then counted once in each view.
+    """
+    spark, terms = facts.sparkSession, _query_terms(dependencies, tree)
+    before, after = concurrently(
+        spark, *(lambda by=by: _bitmaps_under(terms.rows, by, facts, count_facts=False) for by in (old, new))
+    )
+    before, after = before.withColumnRenamed("members", "old"), after.withColumnRenamed("members", "new")
+    with spilled(spark, before.join(after, [*TERM, "block"], "full").fillna(0, ["old", "new"])) as paired:
+        changed = save(paired.where("old <> new").select(*TERM).distinct())
+        touched = terms.rows.join(changed.lookup, TERM, "left_semi").select("query_id").distinct()
+        in_view = {name: F.struct(name, "view") for name in ("query_id", "column_number")}
+        viewed = terms.rows.join(touched, "query_id").withColumn("view", F.explode(F.lit([0, 1, 2])))
+        bitmaps = paired.selectExpr(*TERM, "block", "posexplode(array(old, new, old & new)) AS (view, members)")
+        bitmaps = bitmaps.where("members <> 0").withColumn("column_number", in_view["column_number"]).drop("view")
+        sizes = _intersect(save(viewed.withColumns(in_view).drop("view")), bitmaps).select("query_id.*", "patients")
+        sizes = sizes.groupBy("query_id").pivot("view", [0, 1, 2]).sum("patients")
+        sizes = sizes.toDF("query_id", "old", "new", "kept")
+        moves = sizes.selectExpr("query_id", "new - kept AS gained", "old - kept AS lost", "kept")
+        return save(moves.where("gained + lost > 0")).rows
+
+
+def _query_terms(dependencies: DataFrame, tree: DataFrame) -> Saved:
+    """Each saved query's distinct terms, with the number of its ``nodes`` that ask for each."""
+    used = dependencies.selectExpr("query_id", "depends_on AS id").dropna().distinct()
+    criteria = used.join(node_terms(tree).select("id", *TERM), "id")
+    return save(criteria.groupBy("query_id", *TERM).agg(F.count("*").alias("nodes")))
+
+
 def _intersect(terms: Saved, bitmaps: DataFrame) -> DataFrame:
     queries = _rarest_terms(terms.rows, bitmaps)
     blocks = bitmaps.join(queries.lookup.where("terms > 1"), TERM).select("query_id", "terms", "block")
@@ -159,22 +197,25 @@ def _nearest_placed(links: DataFrame, placed: Saved) -> DataFrame:
 
 def _distinct_terms(facts: DataFrame, wanted: Saved | None = None) -> DataFrame:
     """``fact_terms`` without repeats. Where few terms are ``wanted``, the others are dropped before the shuffle."""
+    if wanted is not None and not wanted.is_small:
+        wanted = save(wanted.distinct(*TERM).rows)
     if wanted is not None and wanted.is_small:
         return fact_terms(facts).join(wanted.lookup, TERM, "left_semi").distinct()
     return fact_terms(facts.select(FACT_ID, "person_id", *FACT_CONCEPT_COLUMNS).distinct())
 
 
 def _bitmaps(facts: DataFrame, *keys: str) -> DataFrame:
-    """``members`` and ``facts`` by ``keys`` and ``block``. Facts without a person form a null block."""
-    return facts.groupBy(*keys, F.shiftright("person_id", 6).alias("block")).agg(
+    """``members`` and ``facts`` by ``keys`` and ``block``. The members are null where there is no person."""
+    return facts.groupBy(*keys, F.expr(_BLOCK)).agg(
         F.expr("bit_or(shiftleft(1L, CAST(person_id & 63 AS int))) AS members"), F.count("*").alias("facts")
     )
 
 
-def _bitmaps_under(terms: DataFrame, ancestors: DataFrame, facts: DataFrame, *, count_facts: bool) -> DataFrame:
+def _bitmaps_under(terms: DataFrame, closure: Closure, facts: DataFrame, *, count_facts: bool) -> DataFrame:
     """The bitmaps of all facts at or below each term. Only counting them takes a pass to drop repeats."""
     wanted = save(terms.selectExpr("column_number", f"concept_id AS {ANCESTOR}").distinct())
-    lineages = _lineages(ancestors.select(ANCESTOR, DESCENDANT).join(wanted.lookup, ANCESTOR), fact_terms(facts))
+    pairs = closure(wanted.lookup.select(ANCESTOR)).select(ANCESTOR, DESCENDANT)
+    lineages = _lineages(pairs.join(wanted.lookup, ANCESTOR), fact_terms(facts))
     if count_facts:
         return _roll_up(_bitmaps(_distinct_terms(facts), *TERM), lineages)
     return _roll_up(_bitmaps(fact_terms(facts.dropna(subset="person_id")), *TERM), lineages).drop("facts")

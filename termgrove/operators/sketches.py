@@ -6,29 +6,33 @@ read once and never shuffled; only one sketch per concept and task is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.numbering import number_rows, repeat_up_to
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, upward
 from termgrove.operators.walks import spread
 from termgrove.sources.scratch import Saved, save
 
 # A sketch of precision p has 2^p entries and a standard error of about 2^(-p/2).
-PATIENT_PRECISION = 13
+PATIENT_PRECISION = 12
 DESCENDANT_PRECISION = 12
 OVERLAP_PRECISION = 14
 
 
-def estimate_patients(ancestors: DataFrame, facts: DataFrame, precision: int = PATIENT_PRECISION) -> DataFrame:
-    """The estimated ``patients`` under each ``concept_id`` that has any."""
-    direct = _diagnoses(facts).groupBy(F.col("concept_id").alias(DESCENDANT))
-    direct = save(direct.agg(F.hll_sketch_agg("person_id", precision).alias("sketch")))
-    under = ancestors.join(direct.lookup, DESCENDANT).groupBy(F.col(ANCESTOR).alias("concept_id"))
-    merged = under.agg(F.hll_union_agg("sketch").alias("sketch"))
-    # A union with itself makes the estimate depend on the members alone, not on their order of arrival.
-    return merged.select("concept_id", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("patients"))
+def estimate_patients(
+    concept: DataFrame, hierarchy: Hierarchy, facts: DataFrame, precision: int = PATIENT_PRECISION
+) -> DataFrame:
+    """The estimated ``patients`` under each ``concept_id`` that has any. Sketches merge up the links."""
+
+    def merge(sketch: Column | str) -> Column:
+        return F.theta_union_agg(sketch, precision)
+
+    direct = _diagnoses(facts).groupBy("concept_id").agg(F.theta_sketch_agg("person_id", precision))
+    direct = save(direct.join(concept, "concept_id", "left_semi").toDF("node", "value")).rows
+    seeds = save(direct.unionByName(upward(hierarchy.outer)(direct)).groupBy("node").agg(merge("value").alias("value")))
+    under = spread(seeds.rows, upward(hierarchy.inner), merge=merge)
+    return under.rows.select(F.col("node").alias("concept_id"), F.theta_sketch_estimate("value").alias("patients"))
 
 
 def estimate_descendants(concept: DataFrame, hierarchy: Hierarchy, precision: int = DESCENDANT_PRECISION) -> DataFrame:

@@ -25,6 +25,7 @@ CHILD = "child_concept_id"
 SUBSUMES = "Subsumes"
 IS_A = "Is a"
 REPLACED_BY = "Concept replaced by"
+MAPS_TO = "Maps to"
 
 
 def has_label(label: str) -> Column:

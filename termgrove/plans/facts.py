@@ -6,16 +6,21 @@ A fact falls under its own concept and every concept above that. Rows that repea
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrove.errors import TermgroveError
 from termgrove.functions.allow_lists import is_wildcard
 from termgrove.operators import patients, sketches
-from termgrove.operators.ancestry import ancestor_table
+from termgrove.operators.ancestry import ancestor_table, pairs_below
 from termgrove.operators.expansion import expand_requests, left_out_concepts
-from termgrove.operators.patients import FACT_ID, TERM
-from termgrove.operators.vocabulary import concepts_under_roots, hierarchy_links
-from termgrove.plans.vocabulary import load_hierarchy
+from termgrove.operators.patients import FACT_ID
+from termgrove.operators.recoding import recode
+from termgrove.operators.vocabulary import build_hierarchy, concepts_under_roots, hierarchy_links, in_force
+from termgrove.plans.vocabulary import ANCESTORS, load_hierarchy
 from termgrove.sources.schemas import (
     CONCEPT,
     FACT_CONCEPT_COLUMNS,
@@ -29,6 +34,8 @@ from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
 
 NODE_COUNTS = "node_patient_counts"
+RECODED_FACTS = "recoded_facts"
+UNRESOLVED_FACTS = "unresolved_facts"
 
 
 def facts_under_concept(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -41,12 +48,16 @@ def facts_under_concept(spark: SparkSession, data_dir: str, store_dir: str | Non
     return selected.select("root_concept_id", "concept_id_column", FACT_ID, "person_id", "concept_id")
 
 
-def node_patient_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count the facts and patients that each imported diagnosis node matches, and publish the counts."""
+def node_patient_counts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, stored_ancestors: bool = False
+) -> DataFrame:
+    """Count the facts and patients that each imported diagnosis node matches, and publish the counts.
+
+    With ``stored_ancestors``, the published ``concept_ancestor`` is used in place of the vocabulary's links.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     tree, facts = workspace.tables(TREE, FACTS)
-    nodes = save(patients.node_terms(tree).select("id", *TERM))
-    workspace.publish({NODE_COUNTS: patients.count_by_node(nodes, ancestor_table(*load_hierarchy(workspace)), facts)})
+    workspace.publish({NODE_COUNTS: patients.count_by_node(tree, _closure(workspace, stored_ancestors), facts)})
     return workspace.table(NODE_COUNTS)
 
 
@@ -56,12 +67,53 @@ def concept_patient_counts_by_year(spark: SparkSession, data_dir: str, store_dir
     return patients.count_by_year(ancestor_table(*load_hierarchy(workspace)), workspace.table(FACTS))
 
 
-def saved_query_cohort_sizes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count for each saved query the patients who match all the imported diagnosis nodes that it uses."""
+def saved_query_cohort_sizes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, stored_ancestors: bool = False
+) -> DataFrame:
+    """Count for each saved query the patients who match all the imported diagnosis nodes that it uses.
+
+    With ``stored_ancestors``, the published ``concept_ancestor`` is used in place of the vocabulary's links.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     dependencies, tree, facts = workspace.tables(QUERY_DEPENDENCY, TREE, FACTS)
-    ancestors = ancestor_table(*load_hierarchy(workspace))
-    return patients.cohort_sizes(dependencies, patients.node_terms(tree), ancestors, facts)
+    return patients.cohort_sizes(dependencies, tree, _closure(workspace, stored_ancestors), facts)
+
+
+def release_impact_on_queries(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    old_day: date = date(2023, 12, 31),
+    new_day: date = date(2024, 12, 31),
+) -> DataFrame:
+    """Warn which saved queries gain or lose patients between the links in force on two days.
+
+    A node's predicate follows the hierarchy, so a release changes cohorts even if the tree stays as it is.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    concept, relationship, *tables, facts = workspace.tables(CONCEPT, RELATIONSHIP, QUERY_DEPENDENCY, TREE, FACTS)
+
+    def as_of(day: date, wanted: DataFrame) -> DataFrame:
+        return pairs_below(concept, build_hierarchy(concept, relationship.where(in_force(day))), wanted)
+
+    return patients.cohort_changes(*tables, partial(as_of, old_day), partial(as_of, new_day), facts)
+
+
+def recode_facts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Move diagnoses from retired, unknown or missing concepts to current ones, which a refreshed tree can match.
+
+    The ``action`` is the first that applies: ``kept``, ``replaced`` by the concept's nearest current successor,
+    ``mapped`` from the fact's billing code, or ``unresolved``. Publishes every fact once as ``recoded_facts``,
+    with its ``old_concept_id``, and those left for review as ``unresolved_facts``.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    written = workspace.write({RECODED_FACTS: recode(*workspace.tables(FACTS, CONCEPT, RELATIONSHIP))})
+    recoded = workspace.store.read(written[RECODED_FACTS])
+    workspace.commit(written | workspace.write({UNRESOLVED_FACTS: recoded.where("recode_action = 'unresolved'")}))
+    return recoded.selectExpr(
+        FACT_ID, "person_id", "old_concept_id", "condition_concept_id AS concept_id", "recode_action AS action"
+    )
 
 
 def facts_missing_from_tree(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -86,9 +138,9 @@ def facts_beyond_allow_lists(spark: SparkSession, data_dir: str, store_dir: str
 
 
 def approx_concept_patient_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Estimate the patients under every concept, to about 1%, in one scan of the facts."""
+    """Estimate the patients under every concept, to about 2%, from one scan of the facts and no ancestor table."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return sketches.estimate_patients(ancestor_table(*load_hierarchy(workspace)), workspace.table(FACTS))
+    return sketches.estimate_patients(*load_hierarchy(workspace), workspace.table(FACTS))
 
 
 def approx_root_overlap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -98,6 +150,14 @@ def approx_root_overlap(spark: SparkSession, data_dir: str, store_dir: str | Non
     return sketches.estimate_overlaps(save(concepts_under_roots(requests, concept, relationship)), facts)
 
 
+def _closure(workspace: Workspace, stored_ancestors: bool) -> patients.Closure:
+    if not stored_ancestors:
+        return partial(pairs_below, *load_hierarchy(workspace))
+    if not workspace.is_stored(ANCESTORS):
+        raise TermgroveError(f"the store holds no {ANCESTORS}; run build_concept_ancestor first")
+    return lambda _: workspace.table(ANCESTORS)
+
+
 def _numbered(requests: DataFrame) -> DataFrame:
     return requests.withColumn("column_number", patients.column_number(F.col("concept_id_column")))
 

@@ -4,25 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.errors import RequestRejectedError
 from termgrove.functions.guids import new_seed
-from termgrove.operators import batching, expansion
+from termgrove.operators import batching, calls, expansion
 from termgrove.operators.expansion import DEFAULT_BATCH_SIZE, REJECTIONS, Expansion, expand_requests
-from termgrove.operators.grafting import Run, import_log, last_per_target, new_nodes, stamp_targets, unfold_paths
+from termgrove.operators.grafting import (
+    Run,
+    import_log,
+    last_per_target,
+    new_nodes,
+    stamp_targets,
+    stamps_hold,
+    unfold_paths,
+    with_node_counts,
+)
 from termgrove.operators.ids import require_unused
 from termgrove.operators.vocabulary import concepts_under_roots, name_ends
 from termgrove.sources.schemas import COLUMNS, CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE, Catalog, conform
-from termgrove.sources.scratch import Saved
+from termgrove.sources.scratch import Saved, concurrently
 from termgrove.sources.store import StoredTable
 from termgrove.sources.workspace import Workspace
 
 # Every node as its import wrote it, with the request and link that it stands for.
 IMPORTED_NODES = "imported_nodes"
 IMPORT_LOG = "import_log"
+IMPORT_CALLS = "import_calls"
 REJECTED_IMPORTS = "rejected_imports"
 IMPORT_STAGING = "import_staging"
 
@@ -32,6 +43,7 @@ def import_hierarchy(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    vocabulary_dir: str | None = None,
     case_sensitive: bool = False,
     seed: str | None = None,
     run_time: datetime | None = None,
@@ -41,9 +53,10 @@ def import_hierarchy(
     Each link below a request's root concept becomes a labelled node below its target, and the target
     takes the root's external id. Importing again adds the nodes again. Publishes the tree and adds one
     row per request to ``import_log``. ``seed`` and ``run_time`` make the ids and times repeatable. With
-    ``case_sensitive``, allow lists and the relationship label must match in case too.
+    ``case_sensitive``, allow lists and the relationship label must match in case too. ``vocabulary_dir``
+    names the vocabulary's location if that is not ``data_dir``.
     """
-    workspace = Workspace(spark, data_dir, store_dir)
+    workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
     requests, concept, relationship, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
     expanded = expand_requests(requests, concept, relationship, tree, case_sensitive=case_sensitive)
     return _publish_import(workspace, write_import(workspace, expanded, tree, seed, run_time))
@@ -61,6 +74,7 @@ def import_branch(
     batch_size: int | None = DEFAULT_BATCH_SIZE,
     domains: str | None = "",
     classes: str | None = "",
+    vocabulary_dir: str | None = None,
     case_sensitive: bool = False,
     seed: str | None = None,
     run_time: datetime | None = None,
@@ -75,7 +89,7 @@ def import_branch(
     arguments = (1, None, target_id, display_prefix, root_concept_id, concept_id_column, batch_size, domains, classes)
     values = (F.lit(value).alias(name) for name, value in zip(COLUMNS[IMPORT_REQUEST], arguments, strict=True))
     request = conform(IMPORT_REQUEST, spark.range(0, 1, numPartitions=1).select(*values))
-    workspace = Workspace(spark, data_dir, store_dir)
+    workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
     concept, relationship, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
     expanded = expand_requests(request, concept, relationship, tree, case_sensitive=case_sensitive)
     status = expanded.requests.rows.first()["status"]
@@ -84,6 +98,45 @@ def import_branch(
     return _publish_import(workspace, write_import(workspace, expanded, tree, seed, run_time))
 
 
+def log_import_calls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, vocabulary_dir: str | None = None
+) -> DataFrame:
+    """Carry out the rows of ``import_request`` as calls in the order of their times, and return the log of all calls.
+
+    Every call, even a rejected one, gets a row in ``import_calls`` with its arguments and a ``run_time`` of
+    its own. Exactly its nodes carry that time as ``add_datetime``. The row also keeps the external id that
+    the call overwrote on its target. Later calls on the same store continue the log.
+    """
+    workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
+    requests, concept, relationship, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
+    earlier = workspace.table_or_empty(IMPORT_CALLS, "position bigint, run_time timestamp_ntz")
+    expanded, timed = concurrently(
+        spark,
+        lambda: expand_requests(requests, concept, relationship, tree),
+        lambda: calls.schedule(requests.select(*COLUMNS[IMPORT_REQUEST]), earlier, tree),
+    )
+    accepted = calls.overwrites(expanded.accepted, timed, tree)
+    nodes = calls.at_run_times(new_nodes(expanded.links_of(accepted), accepted, concept, Run()), accepted)
+    stamps = last_per_target(accepted, "position") if expanded.adds_nodes else None
+    written = _write_graft(workspace, tree, nodes, accepted, stamps)
+    logged = calls.describe(timed, expanded.requests, accepted)
+    written |= workspace.write({IMPORT_CALLS: with_node_counts(logged, workspace.store.read(written[IMPORTED_NODES]))})
+    workspace.commit(written, append=(IMPORTED_NODES, IMPORT_CALLS))
+    return workspace.table(IMPORT_CALLS).select(
+        *("request_id", "position", "status", "target_id", "old_external_id", "new_external_id"),
+        *("nodes_added", "parents_linked", "run_time"),
+    )
+
+
+def recover_import_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Work out the target, root concept, prefix and fact column of each past import from its nodes.
+
+    A refresh needs these arguments, and imports from before the log did not record them. An import is
+    known by the ``root_id`` and ``add_datetime`` of its nodes. What cannot be told is null.
+    """
+    return calls.recover_arguments(*Workspace(spark, data_dir, store_dir).tables(TREE, CONCEPT))
+
+
 def write_import(
     workspace: Workspace,
     expanded: Expansion,
@@ -102,14 +155,40 @@ def write_import(
     nodes = new_nodes(expanded.links_of(accepted), accepted, expanded.concept, run)
     if seed is not None:
         require_unused(nodes, tree)
-    if expanded.adds_nodes:
-        stamped = stamp_targets(tree, stamps or last_per_target(accepted))
-        written = workspace.write({TREE: stamped, IMPORTED_NODES: batching.in_bounded_files(nodes, accepted)})
-        written[TREE] += written[IMPORTED_NODES]
-    else:
-        written = workspace.write({IMPORTED_NODES: nodes})
+    stamps = (stamps or last_per_target(accepted)) if expanded.adds_nodes else None
+    written = _write_graft(workspace, tree, nodes, accepted, stamps)
     stored = workspace.store.read(written[IMPORTED_NODES])
-    return written | workspace.write({IMPORT_LOG: import_log(expanded.requests.rows, stored)})
+    return written | workspace.write({IMPORT_LOG: import_log(expanded.requests.rows, stored, run)})
+
+
+def write_nodes(workspace: Workspace, nodes: DataFrame, requests: Saved) -> StoredTable:
+    """Write new nodes so that no file holds more of a request's nodes than its ``batch_size``."""
+    writes = (
+        partial(workspace.store.write, IMPORTED_NODES, _by_request(rows), partition_by="request", max_file_rows=limit)
+        for limit, rows in batching.by_file_limit(nodes, requests).items()
+    )
+    first, *others = concurrently(workspace.spark, *writes)
+    return sum(others, first)
+
+
+def _by_request(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("request", F.col("request_id"))
+
+
+def _write_graft(
+    workspace: Workspace, tree: DataFrame, nodes: DataFrame, requests: Saved, stamps: Saved | None
+) -> dict[str, StoredTable]:
+    """Write the nodes and, if there are ``stamps``, the tree. A stored tree is rewritten only to change one."""
+    if stamps is None:
+        return {IMPORTED_NODES: write_nodes(workspace, nodes, requests)}
+
+    def stamped() -> StoredTable:
+        if workspace.is_stored(TREE) and stamps_hold(tree, stamps):
+            return workspace.version.tables[TREE]
+        return workspace.store.write(TREE, stamp_targets(tree, stamps))
+
+    old, new = concurrently(workspace.spark, stamped, lambda: write_nodes(workspace, nodes, requests))
+    return {TREE: workspace.store.extend(TREE, old, new), IMPORTED_NODES: new}
 
 
 def _publish_import(workspace: Workspace, written: Mapping[str, StoredTable]) -> DataFrame:
@@ -137,10 +216,14 @@ def publish_with_nodes(
     append: Mapping[str, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Publish ``catalog`` with new ``nodes`` added to its tree. Returns the old and the new nodes as stored."""
-    append = {IMPORTED_NODES: batching.in_bounded_files(nodes, requests), **(append or {})}
-    written = workspace.write({**catalog, **append})
-    workspace.commit({**written, TREE: written[TREE] + written[IMPORTED_NODES]}, append=append)
-    return workspace.store.read(written[TREE]), workspace.store.read(written[IMPORTED_NODES])
+    written, new = concurrently(
+        workspace.spark,
+        lambda: workspace.write({**catalog, **(append or {})}),
+        lambda: write_nodes(workspace, nodes, requests),
+    )
+    grafted = {**written, TREE: written[TREE] + new, IMPORTED_NODES: new}
+    workspace.commit(grafted, append=[IMPORTED_NODES, *(append or {})])
+    return workspace.store.read(written[TREE]), workspace.store.read(new)
 
 
 def expand(workspace: Workspace) -> Expansion:

@@ -45,14 +45,19 @@ def publish_catalog(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def generate_ids(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    count: int | None = None,
+    seed: str | None = None,
 ) -> DataFrame:
-    """Make as many new, ascending GUIDs as the tree has nodes. The same ``seed`` repeats the same ids.
+    """Make ``count`` new, ascending GUIDs, by default as many as the tree has nodes.
 
-    For any other count, call ``termgrove.operators.ids.sequential_ids``.
+    The same ``seed`` repeats the same ids. A count below 1 makes none.
     """
     tree = Workspace(spark, data_dir, store_dir).table(TREE)
-    ids = sequential_ids(spark, tree.count(), seed)
+    ids = sequential_ids(spark, tree.count() if count is None else count, seed)
     if seed is not None:
         require_unused(ids, tree)
     return ids
@@ -137,13 +142,16 @@ def update_search_index(
 ) -> DataFrame:
     """Index the labels of the nodes that ``search_index_gaps`` lists, as is due after an import or relabelling.
 
-    Publishes both indexes, and returns each node indexed with its number of ``words``.
+    A label without a word gives way to the display text, and that to the concept's code. A node with no word
+    at all keeps the rows it has. Publishes both indexes, unless there is nothing to index, and returns each
+    node indexed with its number of ``words``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     tree, token_index, word_index = workspace.tables(TREE, TOKEN_INDEX, WORD_INDEX)
     nodes = save(indexing.label_words(tree, indexing.index_gaps(tree, token_index, word_index)))
     indexes = {TOKEN_INDEX: token_index, WORD_INDEX: word_index}
-    workspace.publish(indexing.reindex(indexes, nodes, run_time or datetime.now()))
+    if nodes.count:
+        workspace.publish(indexing.reindex(indexes, nodes, run_time or datetime.now()))
     return nodes.rows.select("id", F.size("words").alias("words"))
 
 

@@ -16,17 +16,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators.batching import in_bounded_files
 from termgrove.operators.cascade import find_subtrees, list_rows, remove_nodes
 from termgrove.operators.frames import union_all
 from termgrove.operators.grafting import Run, build_nodes, import_log, last_per_target, place_links, stamp_targets
 from termgrove.operators.numbering import number_rows
 from termgrove.operators.vocabulary import CHILD, PARENT, name_ends
 from termgrove.plans.deletes import REFUSED_DELETES
-from termgrove.plans.imports import IMPORT_LOG, IMPORTED_NODES, expand
+from termgrove.plans.imports import IMPORT_LOG, IMPORTED_NODES, expand, write_nodes
 from termgrove.sources.schemas import CATALOG_TABLES, DELETE_REQUEST, TREE
 from termgrove.sources.scratch import save
-from termgrove.sources.store import FILE_GROUP, StoredTable
+from termgrove.sources.store import StoredTable
 from termgrove.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -65,7 +64,10 @@ def import_in_waves(
     remaining = range(plan["waves_stored"], plan["waves"])
     for wave in remaining[:stop_after]:
         nodes = build_nodes(journal.table(_LINKS).where(F.col("wave") == wave), accepted, run)
-        journal.publish(append={IMPORTED_NODES: in_bounded_files(nodes, accepted)}, notes={"waves_stored": wave + 1})
+        stored = write_nodes(journal, nodes, accepted)
+        if journal.is_stored(IMPORTED_NODES):
+            stored += journal.version.tables[IMPORTED_NODES]
+        journal.commit({IMPORTED_NODES: stored}, notes={"waves_stored": wave + 1})
         log.info("Import %s has stored %d of %d waves", run_id, wave + 1, plan["waves"])
     if not journal.is_stored(IMPORTED_NODES):
         return build_nodes(journal.table(_LINKS).limit(0), accepted, run)
@@ -75,7 +77,7 @@ def import_in_waves(
         written = workspace.write(
             {
                 TREE: stamp_targets(workspace.table(TREE), last_per_target(accepted)),
-                IMPORT_LOG: import_log(journal.table(_REQUESTS), stored),
+                IMPORT_LOG: import_log(journal.table(_REQUESTS), stored, run),
             }
         )
         written[IMPORTED_NODES] = journal.version.tables[IMPORTED_NODES]
@@ -89,11 +91,11 @@ def _stage_import(workspace: Workspace, journal: Workspace, waves: int) -> None:
     links = save(number_rows(expanded.links_of(expanded.accepted).rows, "position", ["request_id", PARENT, CHILD]))
     waves = max(min(waves, links.count), 1)
     wave = F.expr(f"(position - 1) * {waves} div {links.count or 1}")
-    staged = name_ends(place_links(links), expanded.concept).withColumns({"wave": wave, FILE_GROUP: wave})
+    staged = name_ends(place_links(links), expanded.concept).withColumns({"wave": wave, "folder": wave})
     plan = {"seed": run.seed, "time": run.time.isoformat(), "waves": waves, "waves_stored": 0}
-    journal.publish(
-        {_REQUESTS: expanded.requests.rows, _LINKS: staged.drop("position")}, notes=_starting_point(workspace) | plan
-    )
+    written = journal.write({_REQUESTS: expanded.requests.rows})
+    written[_LINKS] = journal.store.write(_LINKS, staged.drop("position"), partition_by="folder")
+    journal.commit(written, notes=_starting_point(workspace) | plan)
 
 
 def resume_import(

@@ -1,3 +1,2 @@
--- uses: index_gaps
-SELECT id, len(list_distinct(regexp_extract_all(lower(coalesce(ui_display_name, '')), '[\pL\pM\pN]+')))::INT AS words
-FROM nodes JOIN index_gaps USING (id)
+-- uses: index_gaps, node_words
+SELECT id, words::INT AS words FROM index_gaps JOIN node_words ON node_key = id

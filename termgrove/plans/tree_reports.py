@@ -55,10 +55,11 @@ def lapsed_link_nodes(
 ) -> DataFrame:
     """List the imported nodes whose link the vocabulary no longer upholds on ``day``, by default today.
 
-    Imports ignore validity dates, so even a refresh brings back the nodes of expired links.
+    The ``problem`` is ``unknown_end`` if either concept is gone, ``withdrawn`` if no row states the link any
+    more, and otherwise ``not_in_force``. Imports ignore validity dates, so a refresh does not mend the last.
     """
-    tree, relationship = Workspace(spark, data_dir, store_dir).tables(TREE, RELATIONSHIP)
-    return audits.nodes_of_lapsed_links(tree, relationship, day or date.today())
+    tables = Workspace(spark, data_dir, store_dir).tables(TREE, CONCEPT, RELATIONSHIP)
+    return audits.nodes_of_lapsed_links(*tables, day or date.today())
 
 
 def search_index_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termgrove.operators import ancestry, structure
 from termgrove.operators.sketches import estimate_descendants
 from termgrove.operators.vocabulary import (
+    CHILD,
+    PARENT,
     Hierarchy,
     audit_links,
     build_hierarchy,
@@ -17,13 +19,13 @@ from termgrove.operators.vocabulary import (
     one_sided_pairs,
 )
 from termgrove.sources.schemas import CONCEPT, RELATIONSHIP
-from termgrove.sources.scratch import concurrently, save
+from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace, quarantined
 
 LINKS = "hierarchy_links"
 ANCESTORS = "concept_ancestor"
-
-_AS_OF = f"{ANCESTORS} as of"
+# The links that the stored ancestor table was derived from.
+ANCESTOR_LINKS = "concept_ancestor_links"
 
 
 def load_hierarchy(workspace: Workspace) -> tuple[DataFrame, Hierarchy]:
@@ -32,6 +34,12 @@ def load_hierarchy(workspace: Workspace) -> tuple[DataFrame, Hierarchy]:
     return concept, build_hierarchy(concept, relationship)
 
 
+def ancestors_and_links(concept: DataFrame, hierarchy: Hierarchy) -> dict[str, DataFrame]:
+    """The ancestor table, and beside it the links that its next update will be compared with."""
+    links = hierarchy.links.rows.select(PARENT, CHILD)
+    return {ANCESTORS: ancestry.ancestor_table(concept, hierarchy), ANCESTOR_LINKS: links}
+
+
 def load_vocabulary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the usable parent-child pairs as ``hierarchy_links``, and quarantine the others.
 
@@ -46,7 +54,7 @@ def load_vocabulary(spark: SparkSession, data_dir: str, store_dir: str | None =
 def build_concept_ancestor(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish ``concept_ancestor``, which the predicates of imported nodes query, from all links."""
     workspace = Workspace(spark, data_dir, store_dir)
-    workspace.publish({ANCESTORS: ancestry.ancestor_table(*load_hierarchy(workspace))}, notes={_AS_OF: None})
+    workspace.publish(ancestors_and_links(*load_hierarchy(workspace)))
     return workspace.table(ANCESTORS)
 
 
@@ -58,27 +66,21 @@ def update_concept_ancestor(
     old_day: date = date(2023, 12, 31),
     new_day: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """Move ``concept_ancestor`` from the links in force on one day to those of another, and list the changes.
+    """Bring ``concept_ancestor`` up to the links in force on ``new_day``, and list the pairs that change.
 
-    The old day's table is built first, unless it is the one that the store holds. Running the job
-    again returns the same changes and publishes the same rows.
+    They are compared with the links that the stored table was built from, so removed and back-dated rows of
+    a new release count too. Without a stored table, that of ``old_day`` is built first. Running the job
+    again finds no change and publishes nothing.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     concept, relationship = workspace.tables(CONCEPT, RELATIONSHIP)
-    old, new_links = concurrently(
-        spark,
-        lambda: build_hierarchy(concept, relationship.where(in_force(old_day))),
-        lambda: save(hierarchy_links(concept, relationship.where(in_force(new_day)))),
-    )
-    if not workspace.is_stored(ANCESTORS):
-        workspace.publish({ANCESTORS: ancestry.ancestor_table(concept, old)}, notes={_AS_OF: old_day.isoformat()})
-    if workspace.version.notes.get(_AS_OF) == old_day.isoformat():
-        stored = ancestry.with_selves(workspace.table(ANCESTORS), concept)
-    else:
-        stored = save(ancestry.ancestor_table(concept, old)).rows
-    changes = save(ancestry.ancestor_changes(stored, old.links.rows, new_links.rows))
-    merged = ancestry.merge_ancestor_changes(stored, changes)
-    workspace.publish({ANCESTORS: merged}, notes={_AS_OF: new_day.isoformat()})
+    if not workspace.is_stored(ANCESTOR_LINKS):
+        workspace.publish(ancestors_and_links(concept, build_hierarchy(concept, relationship.where(in_force(old_day)))))
+    stored, old_links = workspace.tables(ANCESTORS, ANCESTOR_LINKS)
+    new_links = save(hierarchy_links(concept, relationship.where(in_force(new_day)))).rows
+    changes = save(ancestry.ancestor_changes(stored, concept, old_links, new_links))
+    if changes.count:
+        workspace.publish({ANCESTORS: ancestry.merge_ancestor_changes(stored, changes), ANCESTOR_LINKS: new_links})
     return changes.rows
 
 

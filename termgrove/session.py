@@ -13,10 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Walks repeat the same few stages, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Facts may arrive at any delay, so streaming state never expires and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Lower-casing by the JVM's own rules spares every executor some seconds of loading case tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each column expression slows down the building of plans.

@@ -29,6 +29,11 @@ class SharedPath:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

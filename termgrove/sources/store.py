@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termgrove.errors import VersionConflictError
 from termgrove.sources.files import SharedPath
 
-# Rows that differ in a column of this name go to different files. The column is not read back.
-FILE_GROUP = "file_group"
+# A table's smaller folders are merged before it grows beyond this many.
+MAX_FOLDERS = 16
 
 _MANIFEST = "manifest.json"
 
@@ -68,12 +68,36 @@ class Store:
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(str(self.root / folder) for folder in table.folders))
 
-    def write(self, name: str, rows: DataFrame) -> StoredTable:
-        """Write rows that no reader sees until a version names them."""
+    def write(
+        self, name: str, rows: DataFrame, *, partition_by: str | None = None, max_file_rows: int | None = None
+    ) -> StoredTable:
+        """Write rows that no reader sees until a version names them.
+
+        Each value of the column ``partition_by`` gets a subfolder. That column is not read back.
+        """
         folder = f"data/{name}/{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(FILE_GROUP) if FILE_GROUP in rows.columns else rows.write
-        writer.parquet(str(self.root / folder))
-        return StoredTable(rows.drop(FILE_GROUP).schema.toDDL(), [folder])
+        writer = rows.write.option("maxRecordsPerFile", max_file_rows) if max_file_rows else rows.write
+        writer.parquet(str(self.root / folder), partitionBy=partition_by)
+        return StoredTable((rows.drop(partition_by) if partition_by else rows).schema.toDDL(), [folder])
+
+    def partitions(self, table: StoredTable) -> dict[str, StoredTable]:
+        """The subfolders of a table that has just been written with ``partition_by``, by their value."""
+        (folder,) = table.folders
+        names = (name for name in (self.root / folder).names() if "=" in name)
+        return {name.partition("=")[2]: replace(table, folders=[f"{folder}/{name}"]) for name in names}
+
+    def extend(self, name: str, table: StoredTable, more: StoredTable) -> StoredTable:
+        """Append ``more`` to ``table``, whose smaller folders are first merged if there would be too many.
+
+        A folder is merged only with others that together are about its size, so a row is rewritten a
+        logarithmic number of times.
+        """
+        if len(table.folders) < 2 or len(table.folders) + len(more.folders) <= MAX_FOLDERS:
+            return table + more
+        sizes, folders = zip(*sorted(((self.root / folder).size(), folder) for folder in table.folders))
+        count = max(n for n in range(2, len(sizes) + 1) if n == 2 or sizes[n - 1] <= sum(sizes[: n - 1]))
+        merged = self.write(name, self.read(replace(table, folders=folders[:count])))
+        return replace(table, folders=folders[count:]) + merged + more
 
     def commit(self, base: Version, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]) -> Version:
         """Publish the successor of ``base``, which keeps the tables and notes not given here.

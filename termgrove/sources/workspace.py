@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termgrove.sources.schemas import CATALOG_TABLES, Catalog, conform, ddl
+from termgrove.sources.schemas import CATALOG_TABLES, CONCEPT, RELATIONSHIP, Catalog, conform, ddl
 from termgrove.sources.scratch import concurrently, new_folder
 from termgrove.sources.store import Store, StoredTable
 
@@ -23,7 +23,8 @@ class Workspace:
     """Input tables in ``data_dir``, overlaid with the tables that jobs published to ``store_dir``.
 
     ``data_dir`` holds ``<table>.parquet`` files or folders, or is ``database:<name>`` for the tables of
-    a database in one of the session's catalogs. It is never changed. Jobs that share a ``store_dir``
+    a database in one of the session's catalogs. The vocabulary's two tables may lie apart, in a
+    ``vocabulary_dir`` of either form. Inputs are never changed. Jobs that share a ``store_dir``
     build on each other's results. Without one, the job gets a new store inside ``spark.checkpoint.dir``.
     A workspace keeps reading the version it was opened at, by default the latest, until it publishes
     one itself.
@@ -35,23 +36,24 @@ class Workspace:
         data_dir: str,
         store_dir: str | None = None,
         *,
+        vocabulary_dir: str | None = None,
         version: int | None = None,
         history: str = "versions",
     ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._database = self.data_dir.removeprefix(_DATABASE) if self.data_dir.startswith(_DATABASE) else None
+        self.vocabulary_dir = str(vocabulary_dir or data_dir).rstrip("/")
         self.store_dir = str(store_dir or new_folder(spark, "store"))
         self.store = Store(spark, self.store_dir, history)
         self.version = self.store.latest() if version is None else self.store.version(version)
 
     def reopened(self) -> Workspace:
         """The workspace as a newly started job would find it."""
-        return Workspace(self.spark, self.data_dir, self.store_dir)
+        return self._open("versions")
 
     def journal(self, run_id: str) -> Workspace:
         """A private line of versions for a long run's progress, hidden from the catalog's readers."""
-        return Workspace(self.spark, self.data_dir, self.store_dir, history=f"runs/{run_id}")
+        return self._open(f"runs/{run_id}")
 
     def is_stored(self, name: str) -> bool:
         return name in self.version.tables
@@ -60,9 +62,10 @@ class Workspace:
         """The published table of this name, or else the input table under its declared schema."""
         if self.is_stored(name):
             return self.store.read(self.version.tables[name])
-        if self._database:
-            return conform(name, self.spark.table(f"{self._database}.{name}"))
-        return conform(name, self.spark.read.parquet(f"{self.data_dir}/{name}.parquet"))
+        location = self._location(name)
+        if location.startswith(_DATABASE):
+            return conform(name, self.spark.table(f"{location.removeprefix(_DATABASE)}.{name}"))
+        return conform(name, self.spark.read.parquet(f"{location}/{name}.parquet"))
 
     def table_or_empty(self, name: str, schema: str) -> DataFrame:
         """The published table of this name, or no rows if none has been published yet."""
@@ -77,13 +80,13 @@ class Workspace:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream
+        reader, location = self.spark.readStream, self._location(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._database:
-            return conform(name, reader.table(f"{self._database}.{name}"))
+        if location.startswith(_DATABASE):
+            return conform(name, reader.table(f"{location.removeprefix(_DATABASE)}.{name}"))
         # Written as a glob, the path may name a single file as well as a folder.
-        return conform(name, reader.schema(ddl(name)).parquet(f"{self.data_dir}/{{{name}.parquet}}"))
+        return conform(name, reader.schema(ddl(name)).parquet(f"{location}/{{{name}.parquet}}"))
 
     def note(self, name: str, value: Any) -> None:
         """Record a value in the next version that this workspace publishes."""
@@ -102,10 +105,9 @@ class Workspace:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish written tables together. Those in ``append`` keep their earlier rows."""
-        tables = {
-            name: self.version.tables[name] + table if name in append and self.is_stored(name) else table
-            for name, table in written.items()
-        }
+        tables = dict(written)
+        for name in filter(self.is_stored, append):
+            tables[name] = self.store.extend(name, self.version.tables[name], written[name])
         self.version = self.store.commit(self.version, tables, notes or {})
         log.info("Published %s as version %d in %s", ", ".join(tables), self.version.number, self.store_dir)
 
@@ -119,6 +121,12 @@ class Workspace:
         """Replace ``tables`` and extend the tables in ``append``, all together or not at all."""
         self.commit(self.write({**(tables or {}), **(append or {})}), append=append or (), notes=notes)
 
+    def _location(self, name: str) -> str:
+        return self.vocabulary_dir if name in (CONCEPT, RELATIONSHIP) else self.data_dir
+
+    def _open(self, history: str) -> Workspace:
+        return Workspace(self.spark, self.data_dir, self.store_dir, vocabulary_dir=self.vocabulary_dir, history=history)
+
 
 def quarantined(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The names under which rows that were set aside are published."""

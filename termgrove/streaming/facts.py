@@ -1,7 +1,7 @@
 """Keeping counts and cohorts current as facts arrive.
 
-A fact may come at any delay, so these streams set no watermark and their state does not expire. The
-hierarchy is read once, when the job starts.
+A fact may come at any delay, so these streams set no watermark. What they must remember lies in their
+published tables, not in streaming state. The hierarchy is read once, when the job starts.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from termgrove.streaming.runner import KeyedTable, run_stream
 
 MONTHLY_COUNTS = KeyedTable("monthly_fact_counts", ["concept_id", "start_month"])
 COHORT_ENTRIES = KeyedTable("cohort_entries", ["root_concept_id", "person_id"])
-
-_SALTS = 8
+# The ids of the facts counted so far lie in one table per month, named by this and the month's first day.
+COUNTED_FACTS = "counted_facts"
 
 
 def stream_monthly_fact_counts(
@@ -42,13 +42,17 @@ def stream_monthly_fact_counts(
     ancestors = save(ancestor_table(*load_hierarchy(workspace)).drop("min_levels"))
     month = "trunc(to_date(condition_start_datetime), 'month') AS start_month"
     facts = workspace.stream(FACTS, files_per_batch).selectExpr(FACT_ID, f"condition_concept_id AS {DESCENDANT}", month)
-    new_facts = facts.dropna().dropDuplicates([FACT_ID])
-    workspace = run_stream(workspace, "monthly-counts", new_facts, partial(_add_facts, ancestors), interval)
+    workspace = run_stream(workspace, "monthly-counts", facts.dropna(), partial(_add_facts, ancestors), interval)
     return MONTHLY_COUNTS.read(workspace)
 
 
 def _add_facts(ancestors: Saved, workspace: Workspace, facts: DataFrame) -> None:
-    """Roll the batch's counts up the hierarchy, and add them to the stored ones that they touch."""
+    """Roll the batch's new facts up the hierarchy, and add them to the stored counts that they touch."""
+    facts = _uncounted(workspace, facts)
+    by_month = facts.select(FACT_ID, "start_month").hint("rebalance", "start_month")
+    ids = workspace.store.write(COUNTED_FACTS, by_month, partition_by="start_month")
+    ids = {f"{COUNTED_FACTS}_{month}": part for month, part in workspace.store.partitions(ids).items()}
+
     total = F.sum("facts").alias("facts")
     direct = facts.groupBy(DESCENDANT, "start_month").agg(F.count("*").alias("facts"))
     raised = direct.join(ancestors.lookup, DESCENDANT).withColumnRenamed(ANCESTOR, "concept_id")
@@ -57,7 +61,16 @@ def _add_facts(ancestors: Saved, workspace: Workspace, facts: DataFrame) -> None
         added = save(counts)
         earlier = MONTHLY_COUNTS.read(workspace, among=added.lookup)
         counts = added.rows.unionByName(earlier).groupBy(*MONTHLY_COUNTS.keys).agg(total)
-    workspace.commit(MONTHLY_COUNTS.upsert(workspace, counts))
+    workspace.commit(MONTHLY_COUNTS.upsert(workspace, counts) | ids, append=ids)
+
+
+def _uncounted(workspace: Workspace, facts: DataFrame) -> DataFrame:
+    """A repeated fact repeats its month too, so only the months of this batch are searched for its id."""
+    arrived = save(facts.distinct(), months=F.collect_set(F.col("start_month").cast("string")))
+    names = filter(workspace.is_stored, (f"{COUNTED_FACTS}_{month}" for month in arrived.metrics["months"]))
+    if counted := [workspace.version.tables[name] for name in names]:
+        arrived = save(arrived.rows.join(workspace.store.read(sum(counted[1:], counted[0])), FACT_ID, "left_anti"))
+    return arrived.rows
 
 
 def stream_cohort_entry(
@@ -77,22 +90,19 @@ def stream_cohort_entry(
     facts = workspace.stream(FACTS, files_per_batch).selectExpr(
         "condition_concept_id AS concept_id", "person_id", "condition_start_datetime AS entered_at", FACT_ID
     )
-    entries = (
-        _join_members(facts.dropna(), members)
-        .groupBy(*COHORT_ENTRIES.keys)
-        .agg(F.min(F.struct("entered_at", FACT_ID)).alias("first"))
-        .select(*COHORT_ENTRIES.keys, "first.*")
-    )
-    return COHORT_ENTRIES.read(run_stream(workspace, "cohort-entries", entries, _store_entries, interval))
+    workspace = run_stream(workspace, "cohort-entries", facts.dropna(), partial(_enter_cohorts, members), interval)
+    return COHORT_ENTRIES.read(workspace)
 
 
-def _join_members(facts: DataFrame, members: Saved) -> DataFrame:
-    """A stateful stream has no adaptive execution to split a hot concept, so a shuffled join is salted."""
-    if members.is_small:
-        return facts.join(members.lookup, "concept_id")
-    copies = members.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return facts.withColumn("salt", F.pmod(F.hash(FACT_ID), F.lit(_SALTS))).join(copies, ["concept_id", "salt"])
+def _enter_cohorts(members: Saved, workspace: Workspace, facts: DataFrame) -> None:
+    """The join runs inside the batch, where adaptive execution gives a hot concept as many tasks as it needs."""
 
+    def earliest(rows: DataFrame) -> DataFrame:
+        firsts = rows.groupBy(*COHORT_ENTRIES.keys).agg(F.min(F.struct("entered_at", FACT_ID)).alias("first"))
+        return firsts.select(*COHORT_ENTRIES.keys, "first.*")
 
-def _store_entries(workspace: Workspace, entries: DataFrame) -> None:
+    entries = earliest(facts.join(members.lookup, "concept_id"))
+    if workspace.is_stored(COHORT_ENTRIES.name):
+        arrived = save(entries)
+        entries = earliest(arrived.rows.unionByName(COHORT_ENTRIES.read(workspace, among=arrived.lookup)))
     workspace.commit(COHORT_ENTRIES.upsert(workspace, entries))

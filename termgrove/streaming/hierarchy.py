@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from termgrove.operators import linking
 from termgrove.operators.frames import union_all
-from termgrove.operators.vocabulary import PARENT, SUBSUMES, downward, has_label, hierarchy_links
+from termgrove.operators.vocabulary import CHILD, PARENT, SUBSUMES, downward, has_label, hierarchy_links
 from termgrove.operators.walks import spread
 from termgrove.sources.schemas import CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE
 from termgrove.sources.scratch import Saved, save, save_all
 from termgrove.sources.workspace import Workspace
 from termgrove.streaming.runner import KeyedTable, run_stream
 
-ARRIVED_NODES = "arrived_nodes"
+PENDING_NODES = "arrived_pending_nodes"
+KEY_HOLDERS = "arrived_key_holders"
 ARRIVED_LINKS = "arrived_links"
 PARENT_LINKS = KeyedTable("parent_links", ["id"])
 REACHABLE = KeyedTable("reachable_concepts", ["root_concept_id", "concept_id"])
@@ -40,15 +41,18 @@ def stream_link_parents(
 
 def _link_parents(workspace: Workspace, arrived: DataFrame) -> None:
     """Choose again for the new pending nodes, and for those that wait for a key which has just arrived."""
-    nodes, undecided = arrived, linking.pending_nodes(arrived)
-    if workspace.is_stored(ARRIVED_NODES):
-        earlier = workspace.table(ARRIVED_NODES)
-        new_keys = save(linking.key_holders(arrived).select("external_key").distinct())
-        waiting = linking.pending_nodes(earlier).join(new_keys.lookup, "external_key", "left_semi")
-        nodes, undecided = union_all([arrived, earlier]), union_all([undecided, waiting])
-    links = linking.best_parents(save(undecided), linking.key_holders(nodes))
-    written = PARENT_LINKS.upsert(workspace, links) | workspace.write({ARRIVED_NODES: arrived})
-    workspace.commit(written, append=[ARRIVED_NODES])
+    pending, holders = save_all(linking.pending_nodes(arrived), linking.contenders(linking.key_holders(arrived)))
+    undecided, offered, kept = pending, holders.rows, holders.rows
+    if workspace.is_stored(KEY_HOLDERS):
+        waiting = workspace.table(PENDING_NODES).join(holders.distinct("external_key").lookup, "external_key")
+        undecided = pending + save(waiting)
+        keys = save(pending.rows.select("external_key").union(holders.rows.select("external_key")).distinct())
+        earlier = save(workspace.table(KEY_HOLDERS).join(keys.lookup, "external_key", "left_semi"))
+        offered = holders.rows.unionByName(earlier.rows)
+        kept = linking.contenders(offered).join(earlier.lookup, "id", "left_anti")
+    written = PARENT_LINKS.upsert(workspace, linking.best_parents(undecided, offered))
+    remembered = workspace.write({PENDING_NODES: pending.rows, KEY_HOLDERS: kept})
+    workspace.commit(written | remembered, append=remembered)
 
 
 def stream_reachable_concepts(
@@ -77,22 +81,32 @@ def _extend_reach(workspace: Workspace, arrived: DataFrame) -> None:
     if workspace.is_stored(ARRIVED_LINKS):
         changed = _continue_walks(workspace, roots.rows, new_links.rows)
     else:
-        changed = _walk(roots.rows, new_links)
+        changed = spread(roots.rows, downward(new_links), ["root_concept_id"], step="value + 1").rows
     written = REACHABLE.upsert(workspace, changed.toDF(*REACHABLE.keys, "depth"))
     workspace.commit(written | workspace.write({ARRIVED_LINKS: new_links.rows}), append=[ARRIVED_LINKS])
 
 
 def _continue_walks(workspace: Workspace, roots: DataFrame, new_links: DataFrame) -> DataFrame:
-    """Only new roots and the parents of new links have anything to pass on."""
-    links, known, parents = save_all(
-        workspace.table(ARRIVED_LINKS).unionByName(new_links),
-        REACHABLE.read(workspace).toDF(*roots.columns),
-        new_links.selectExpr(f"{PARENT} AS node", "true AS open").distinct(),
-    )
-    new_roots = roots.join(known.rows.where("value = 0"), "root_concept_id", "left_anti")
-    seeds = known.rows.join(parents.lookup, "node", "left").unionByName(new_roots.withColumn("open", F.lit(True)))
-    return _walk(save(seeds).rows, links).join(known.lookup, roots.columns, "left_anti")
-
-
-def _walk(seeds: DataFrame, links: Saved) -> DataFrame:
-    return spread(seeds, downward(links), ["root_concept_id"], step="value + 1").rows
+    """Start at new roots and new links, and go on only from the concepts whose depth that lowers.
+
+    The stored tables are only looked into. What is checkpointed is in proportion to the change.
+    """
+    keys = list(REACHABLE.keys)
+    links = workspace.table(ARRIVED_LINKS).unionByName(new_links)
+
+    def below(frontier: Saved, over: DataFrame) -> DataFrame:
+        steps = over.join(frontier.lookup.withColumnRenamed("concept_id", PARENT), PARENT)
+        return steps.selectExpr("root_concept_id", f"{CHILD} AS concept_id", "depth + 1 AS depth")
+
+    stored = workspace.table(REACHABLE.name).select(*keys, "depth")
+    parents = save(new_links.selectExpr(f"{PARENT} AS concept_id").distinct())
+    offers = below(save(stored.join(parents.lookup, "concept_id")), new_links).union(roots)
+    improved = stored.limit(0)
+    while True:
+        offered = save(offers.groupBy(*keys).agg(F.min("depth").alias("depth")))
+        known = union_all([stored, improved]).join(offered.lookup, keys, "left_semi")
+        compared = offered.rows.join(known.groupBy(*keys).agg(F.min("depth").alias("known")), keys, "left")
+        frontier = save(compared.where("known IS NULL OR depth < known").drop("known"))
+        if not frontier.count:
+            return improved.groupBy(*keys).agg(F.min("depth"))
+        improved, offers = improved.unionByName(frontier.rows), below(frontier, links)

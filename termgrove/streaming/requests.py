@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators.cascade import find_subtrees, list_rows, remove_nodes, rows_of_nodes
-from termgrove.operators.expansion import expand_requests
+from termgrove.operators import cascade
+from termgrove.operators.expansion import expand_requests, importable_hierarchy
 from termgrove.operators.frames import union_all
 from termgrove.operators.grafting import last_per_target
+from termgrove.operators.vocabulary import Hierarchy
 from termgrove.plans.deletes import REFUSED_DELETES
 from termgrove.plans.imports import IMPORT_LOG, IMPORTED_NODES, write_import
 from termgrove.sources.schemas import CONCEPT, DELETE_REQUEST, IMPORT_REQUEST, RELATIONSHIP, TREE
@@ -32,12 +35,15 @@ def stream_import_requests(
 ) -> DataFrame:
     """Import each arriving request into the stored tree, once per ``request_id``.
 
-    A rejected request is recorded and does not stop the stream. Returns every request served so far
-    with its ``status`` and the counts of the nodes stored for it.
+    A request is judged as if no other had been served before it, so a node that this stream added is no valid
+    target. A rejected request is recorded and does not stop the stream. The vocabulary is read when the job
+    starts. Returns every request served so far with its ``status`` and the counts of the nodes stored for it.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     arriving = workspace.stream(IMPORT_REQUEST, files_per_batch)
-    workspace = run_stream(workspace, "imports", arriving, _serve_imports, interval)
+    vocabulary = workspace.tables(CONCEPT, RELATIONSHIP)
+    serve = partial(_serve_imports, vocabulary, importable_hierarchy(*vocabulary))
+    workspace = run_stream(workspace, "imports", arriving, serve, interval)
 
     served = workspace.table(SERVED_IMPORTS).select("request_id", "target_id", "status")
     nodes = workspace.table(SERVED_NODES).join(served, "request_id").groupBy("request_id")
@@ -49,11 +55,15 @@ def stream_import_requests(
     return served.drop("target_id").join(totals, "request_id", "left").fillna(0)
 
 
-def _serve_imports(workspace: Workspace, requests: DataFrame) -> None:
+def _serve_imports(
+    vocabulary: list[DataFrame], hierarchy: Hierarchy, workspace: Workspace, requests: DataFrame
+) -> None:
     served = workspace.table_or_empty(SERVED_IMPORTS, "request_id bigint, target_id string, status string")
     requests = requests.dropDuplicates(["request_id"]).join(served, "request_id", "left_anti")
-    concept, relationship, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
-    expanded = expand_requests(requests, concept, relationship, tree)
+    tree, asked = workspace.table(TREE), save(requests.selectExpr("target_id AS id").distinct())
+    own = workspace.table_or_empty(SERVED_NODES, "id string").select("id").join(asked.lookup, "id", "left_semi")
+    given = tree.join(asked.view(own).lookup, "id", "left_anti")
+    expanded = expand_requests(requests, *vocabulary, given, hierarchy=hierarchy)
     # The highest request id stamps a target, even if a lower one arrives after it.
     rivals = save(union_all([expanded.accepted.rows, served.where("status = 'ok'")]))
     stamps = rivals.view(last_per_target(rivals).rows.where("root_external_id IS NOT NULL"))
@@ -78,25 +88,33 @@ def stream_delete_requests(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     arriving = workspace.stream(DELETE_REQUEST, files_per_batch)
-    workspace = run_stream(workspace, "deletes", arriving, _serve_deletes, interval)
-
-    first = F.min("request_id").alias("request_id")
-    doomed = save(workspace.table(DOOMED_NODES).groupBy("id").agg(first))
-    pointers = F.when(F.col("table_name") == TREE, F.array("row_id")).otherwise(F.array("refers_to", "root_id"))
-    removed = workspace.table(REMOVED_ROWS).withColumn("id", F.explode(pointers))
-    return removed.join(doomed.lookup, "id").groupBy("table_name", "row_id").agg(first)
-
-
-def _serve_deletes(workspace: Workspace, requests: DataFrame) -> None:
-    catalog = workspace.catalog()
-    edges = catalog[TREE].select("id", "parent_id")
-    if workspace.is_stored(DOOMED_NODES):
-        edges = union_all([edges, workspace.table(DOOMED_NODES).select("id", "parent_id").distinct()])
-    subtrees = find_subtrees(edges, requests)
-    doomed = save(subtrees.first_requests(requests))
-    records = {
-        DOOMED_NODES: edges.join(doomed.lookup, "id"),
-        REMOVED_ROWS: list_rows(rows_of_nodes(catalog, doomed)),
-        REFUSED_DELETES: subtrees.refused(requests),
-    }
-    workspace.publish(remove_nodes(catalog, doomed) if doomed.count else {}, append=records)
+    workspace = run_stream(workspace, "deletes", arriving, _DeleteServer(), interval)
+
+    doomed = save(workspace.table(DOOMED_NODES).groupBy("id").agg(F.min("request_id").alias("request_id")))
+    return cascade.with_first_request(workspace.table(REMOVED_ROWS), doomed).drop("refers_to")
+
+
+class _DeleteServer:
+    """Serves batches of delete requests. The edges are prepared anew only after another job has published."""
+
+    def __init__(self) -> None:
+        self._left_version: int | None = None
+
+    def __call__(self, workspace: Workspace, requests: DataFrame) -> None:
+        catalog = workspace.catalog()
+        if workspace.version.number != self._left_version:
+            gone = workspace.table_or_empty(DOOMED_NODES, "id string, parent_id string").select("id", "parent_id")
+            self._edges = catalog[TREE].select("id", "parent_id").unionByName(gone.distinct())
+            self._inner = save(cascade.inner_edges(self._edges))
+        subtrees = cascade.find_subtrees(self._edges, requests, inner=self._inner)
+        doomed = save(subtrees.first_requests(requests))
+        removed = save(cascade.list_rows(cascade.rows_of_nodes(catalog, doomed)), tables=F.collect_set("table_name"))
+        intact = {name for name in catalog if workspace.is_stored(name)}.difference(removed.metrics["tables"])
+        records = {
+            DOOMED_NODES: self._edges.join(doomed.lookup, "id"),
+            REMOVED_ROWS: removed.rows,
+            REFUSED_DELETES: subtrees.refused(requests),
+        }
+        changed = {name: rows for name, rows in catalog.items() if name not in intact}
+        workspace.publish(cascade.remove_nodes(changed, doomed), append=records)
+        self._left_version = workspace.version.number

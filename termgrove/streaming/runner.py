@@ -23,7 +23,7 @@ def run_stream(
     apply_batch: Callable[[Workspace, DataFrame], None],
     interval: str | None = None,
 ) -> Workspace:
-    """Pass each batch of ``rows`` to ``apply_batch``, and return the workspace as the stream left it.
+    """Pass each batch of the stateless ``rows`` to ``apply_batch``, and return the workspace as the stream left it.
 
     ``apply_batch`` must publish exactly one version. The batch's number is noted in that same version,
     so a batch that Spark delivers again after a crash is recognised and skipped. With an ``interval``,
@@ -32,15 +32,14 @@ def run_stream(
     note = f"last batch of {name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        # Written out, the batch is computed once, and its joins get the adaptive execution that a
-        # stateful stream's own session lacks. A skipped batch must run too, to rebuild the state.
-        with spilled(workspace.spark, batch) as arrived:
-            current = workspace.reopened()
-            if batch_id > current.version.notes.get(note, -1):
-                current.note(note, batch_id)
+        current = workspace.reopened()
+        if batch_id > current.version.notes.get(note, -1):
+            current.note(note, batch_id)
+            # Written out, the batch passes from the stream's own session to that of the stored tables.
+            with spilled(workspace.spark, batch) as arrived:
                 apply_batch(current, arrived)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
+    writer = rows.writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=str(workspace.store.root / "streams" / name))
     try:

@@ -12,6 +12,7 @@ from termgrove.session import build_session
 from tests.extreme_tables import crowded_tables, deep_script_tables, deep_tables
 from tests.odd_tables import odd_tables
 from tests.support import JobRun, write_tables
+from tests.worked_tables import worked_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,7 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     built = {
         "odd": odd_tables(seed=1),
         "empty": {},
+        "worked": worked_tables(),
         "crowded": crowded_tables(),
         "deep": deep_tables(),
         "deep_script": deep_script_tables(),

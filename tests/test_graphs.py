@@ -67,7 +67,7 @@ def test_merging_changes_gives_the_new_ancestor_table(spark):
     edges = random_graphs(2)
     new_edges = edges - {*sorted(edges)[::9]} | random_graphs(3, most_edges=2)
     old = save(ancestry.ancestor_table(concepts(spark), hierarchy(spark, edges))).rows
-    changes = save(ancestry.ancestor_changes(old, links(spark, edges), links(spark, new_edges)))
+    changes = save(ancestry.ancestor_changes(old, concepts(spark), links(spark, edges), links(spark, new_edges)))
     merged = ancestry.merge_ancestor_changes(old, changes)
     wanted = bag((*pair, depth) for pair, depth in closure(new_edges).items())
     assert bag(merged) == wanted == bag(ancestry.merge_ancestor_changes(merged, changes))

@@ -11,7 +11,7 @@ from termgrove.plans.tree_reports import search_index_gaps
 from termgrove.plans.vocabulary import ANCESTORS, LINKS, load_vocabulary, update_concept_ancestor
 from termgrove.sources.schemas import CATALOG_TABLES, DEPENDENT_TABLES, TOKEN_INDEX, TREE, WORD_INDEX
 from termgrove.sources.workspace import Workspace
-from tests.support import bag, by_key, dangling_ids, guid, node, runs, write_tables
+from tests.support import bag, by_key, dangling_ids, expected, guid, node, runs, write_tables
 
 RUN_TIME = datetime(2025, 5, 5)
 NODE_CHANGES = {
@@ -96,8 +96,28 @@ def test_indexing_replaces_the_rows_of_missed_and_stale_nodes_only(spark, odd_di
     assert bag((row.concept_id, row.word) for row in new[WORD_INDEX]) == bag(
         (key, word) for key, words in tokens.items() for word in words
     )
-    wordless = {key for key, words in tokens.items() if not words}
-    assert by_key(search_index_gaps(spark, odd_dir, store_dir)).keys() == wordless
+    assert all(tokens.values())
+    without_words = "SELECT id FROM index_gaps ANTI JOIN node_words ON id = node_key"
+    wordless = expected(odd_dir, "index_gaps, node_words", without_words)
+    assert bag(search_index_gaps(spark, odd_dir, store_dir).select("id")) == bag(wordless)
+
+
+def test_indexing_falls_back_never_empties_a_node_and_then_rests(spark, tmp_path, store_dir):
+    data_dir = write_tables(
+        tmp_path / "data",
+        concept_tree=[
+            node("text", ui_display_name="---", ui_display_text="Had Gout"),
+            node("code", external_id="OMOP:7:K21.9", content_last_update_datetime=datetime(2999, 1, 1)),
+            node("mute"),
+        ],
+        concept_forward_index=[{"row_key": 1, "concept_id": guid("mute"), "word": "kept"}],
+    )
+    assert maintenance.update_search_index(spark, data_dir, store_dir).count() == 2
+    assert maintenance.update_search_index(spark, data_dir, store_dir).isEmpty()
+    published = Workspace(spark, data_dir, store_dir)
+    words = [("text", "had"), ("text", "gout"), ("code", "k21"), ("code", "9"), ("mute", "kept")]
+    assert published.version.number == 1
+    assert bag(published.table(WORD_INDEX).select("concept_id", "word")) == bag((guid(n), word) for n, word in words)
 
 
 @runs(load_vocabulary, "odd")
@@ -110,8 +130,8 @@ def test_loading_the_vocabulary_sets_unusable_links_aside(run):
 def test_the_stored_ancestor_table_moves_forward_once_and_back(spark, odd_dir, store_dir):
     forward = {"old_day": date(2020, 1, 1), "new_day": date(2024, 12, 31)}
     changes = bag(update_concept_ancestor(spark, odd_dir, store_dir, **forward))
-    assert changes == bag(update_concept_ancestor(spark, odd_dir, store_dir, **forward))
+    assert changes and update_concept_ancestor(spark, odd_dir, store_dir, **forward).isEmpty()
     update_concept_ancestor(spark, odd_dir, store_dir, old_day=forward["new_day"], new_day=forward["old_day"])
-    versions = (Workspace(spark, odd_dir, store_dir, version=number) for number in (1, 2, 3, 4))
-    built, moved, moved_again, moved_back = (bag(version.table(ANCESTORS)) for version in versions)
-    assert built == moved_back != moved == moved_again
+    versions = (Workspace(spark, odd_dir, store_dir, version=number) for number in (1, 2, 3))
+    built, moved, moved_back = (bag(version.table(ANCESTORS)) for version in versions)
+    assert built == moved_back != moved

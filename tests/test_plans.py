@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from termgrove.operators import patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.cascade import remove_nodes
 from termgrove.operators.ids import sequential_ids
@@ -79,3 +80,17 @@ def test_a_parent_of_a_third_of_all_concepts_is_split_over_tasks(scaled_down_spa
 def test_one_large_group_is_numbered_by_many_tasks(scaled_down_spark):
     rows = scaled_down_spark.range(0, 300_000, numPartitions=16).selectExpr("id", "id div 290000 AS request_id")
     assert largest_share(number_rows(rows, "position", [F.desc("id")], by=["request_id"])) < 0.1
+
+
+def test_facts_without_a_person_are_rolled_up_by_many_tasks(scaled_down_spark, monkeypatch):
+    rolled, roll_up = [], patients._roll_up
+    monkeypatch.setattr(patients, "_roll_up", lambda *given: rolled.append(roll_up(*given)) or rolled[-1])
+    ancestors = scaled_down_spark.range(1, 30_001).selectExpr("explode(array(0, id))", "id").toDF(ANCESTOR, DESCENDANT)
+    facts = scaled_down_spark.range(0, 60_000, numPartitions=4).selectExpr(
+        "id AS condition_occurrence_id",
+        "if(id % 2 = 0, id, NULL) AS person_id",
+        "1 + id div 2 AS condition_concept_id",
+        "timestamp_ntz'2020-01-01' AS condition_start_datetime",
+    )
+    assert count_by_year(ancestors, facts).where("concept_id = 0").first()[2:] == (60_000, 30_000, 30_000)
+    assert largest_share(rolled[0]) < 0.2

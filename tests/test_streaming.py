@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from termgrove.operators.cascade import list_rows
 from termgrove.plans.deletes import REFUSED_DELETES
-from termgrove.sources.schemas import DELETE_REQUEST, FACTS, IMPORT_REQUEST, RELATIONSHIP, TREE
+from termgrove.sources.schemas import CATALOG_TABLES, DELETE_REQUEST, FACTS, IMPORT_REQUEST, RELATIONSHIP, TREE
+from termgrove.sources.store import MAX_FOLDERS, Store
 from termgrove.sources.workspace import Workspace
 from termgrove.statements import statement
 from termgrove.streaming import facts, hierarchy, requests, runner
 from tests.odd_tables import odd_tables
-from tests.support import bag, crashing_commits, frame, guid, node, query, write_rows, write_tables
+from tests.support import (
+    bag,
+    crashing_commits,
+    delete_request,
+    frame,
+    guid,
+    import_request,
+    node,
+    query,
+    write_rows,
+    write_tables,
+)
+from tests.worked_tables import worked_tables
 
 STREAMS = {
     requests.stream_import_requests: IMPORT_REQUEST,
@@ -99,9 +114,70 @@ def test_a_stream_without_any_file_has_an_empty_result(spark, tmp_path):
 def test_upserts_are_compacted(spark, empty_dir, store_dir, monkeypatch):
     monkeypatch.setattr(runner, "MAX_INCREMENTS", 2)
     table, workspace, current = runner.KeyedTable("values", ["key"]), Workspace(spark, empty_dir, store_dir), {}
-    for step, folders in enumerate([1, 2, 1, 2]):
+    for step, increments in enumerate([1, 2, 1, 2]):
         changes = {0: step, step + 1: None}
         current |= changes
         workspace.commit(table.upsert(workspace, frame(spark, changes.items(), key="int", value="int")))
         assert bag(table.read(workspace)) == bag(current.items())
-        assert len(workspace.version.tables["values"].folders) == folders
+        assert len(workspace.version.tables["values"].folders) == increments
+
+
+def deliver_one_by_one(folder, source: str, rows: list[dict], **tables) -> str:
+    """Write the tables, and each row of ``source`` as a file that is later than the one before."""
+    data_dir = write_tables(folder, **{**tables, source: rows[:1]})
+    for number, row in enumerate(rows[1:], 1):
+        write_rows(path := folder / f"{source}.parquet" / f"{number}.parquet", source, [row])
+        os.utime(path, (time.time() + number,) * 2)
+    return data_dir
+
+
+def folders(spark, store_dir: str, version: int, name: str) -> set[str]:
+    return set(Store(spark, store_dir).version(version).tables[name].folders)
+
+
+def test_import_batches_share_one_hierarchy_and_cannot_target_each_others_nodes(spark, tmp_path, store_dir):
+    arriving = [import_request(number, "T", 4) for number in (1, 2, 3)]
+    data_dir = deliver_one_by_one(tmp_path / "data", IMPORT_REQUEST, arriving, **worked_tables())
+    with mock.patch.object(requests, "expand_requests", wraps=requests.expand_requests) as expand:
+        session = spark.newSession()
+        requests.stream_import_requests(session, data_dir, store_dir, files_per_batch=1)
+    used = [id(call.kwargs["hierarchy"]) for call in expand.call_args_list if call.args[1].sparkSession is session]
+    assert len(used) == 3 and len(set(used)) == 1
+    assert folders(spark, store_dir, 1, TREE) < folders(spark, store_dir, 3, TREE)
+
+    added = Workspace(spark, data_dir, store_dir).table(requests.SERVED_NODES).first().id
+    late = [import_request(4, None, 4, target_id=added)]
+    write_rows(tmp_path / "data" / f"{IMPORT_REQUEST}.parquet" / "late.parquet", IMPORT_REQUEST, late)
+    assert (4, "bad_target", 0, 0, 0) in bag(requests.stream_import_requests(spark, data_dir, store_dir))
+
+
+def test_a_delete_batch_rewrites_only_the_tables_that_lose_rows(spark, tmp_path, store_dir):
+    arriving = [delete_request(1, "beta"), delete_request(2, "T")]
+    data_dir = deliver_one_by_one(tmp_path / "data", DELETE_REQUEST, arriving, **worked_tables())
+    requests.stream_delete_requests(spark, data_dir, store_dir, files_per_batch=1)
+    before, after = (Store(spark, store_dir).version(number).tables for number in (1, 2))
+    changed = {name for name in CATALOG_TABLES if before[name] != after[name]}
+    assert changed == {TREE, "query_concept_dependency", "concept_forward_index"}
+
+
+def test_a_batch_of_facts_keeps_no_state_and_reads_only_its_own_months(spark, tmp_path, store_dir):
+    tables = worked_tables()
+    december, _, january, *_ = tables[FACTS]
+    data_dir = deliver_one_by_one(tmp_path / "data", FACTS, [december, january, january], **tables)
+    with mock.patch.object(Store, "read", autospec=True, side_effect=Store.read) as read:
+        counts = facts.stream_monthly_fact_counts(spark, data_dir, store_dir, files_per_batch=1)
+    reads = (call.args for call in read.call_args_list)
+    opened = {folder for store, table in reads if str(store.root) == store_dir for folder in table.folders}
+    assert [folder[-10:] for folder in opened if facts.COUNTED_FACTS in folder] == ["2021-01-01"]
+    assert {row.facts for row in counts.collect()} == {1}
+    assert not (tmp_path / "store" / "streams" / "monthly-counts" / "state").exists()
+
+
+def test_appends_are_compacted_without_rewriting_the_large_folder(spark, empty_dir, store_dir):
+    workspace = Workspace(spark, empty_dir, store_dir)
+    workspace.publish({"numbers": spark.range(-50_000, 0, numPartitions=1)})
+    for number in range(MAX_FOLDERS):
+        workspace.publish(append={"numbers": spark.range(number, number + 1, numPartitions=1)})
+    assert len(workspace.version.tables["numbers"].folders) == 3
+    assert folders(spark, store_dir, 1, "numbers") < set(workspace.version.tables["numbers"].folders)
+    assert sorted(row.id for row in workspace.table("numbers").collect()) == list(range(-50_000, MAX_FOLDERS))
