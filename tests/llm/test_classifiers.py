@@ -37,7 +37,8 @@ def abusive(seed: int) -> str:
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "accuracy"), [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.94)]
+    ("query", "label", "accuracy"),
+    [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.94)],
 )
 def test_held_out_labels_are_predicted_but_never_read(spark, data_dirs, tmp_path, query, label, accuracy):
     documents, labels = (queries.read_table(spark, data_dirs["medium"], name) for name in ("documents", "labels"))
