@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed
-from termgrove.sources.scratch import Saved, save
+from termgrove.sources.scratch import Saved, save, splittable
 
 _PADDING = " \t\r\x0b\x0c"
 # A sketch is trusted only this many of its standard errors away from the threshold.
@@ -47,11 +47,11 @@ def remove_boilerplate(
     lines = lines.select("key", "site", F.explode_outer("lines").alias("text"))
     lines = save(lines.select("key", "site", _line_hash(F.col("text")).alias("line")).dropna(subset="line")).rows
 
-    shared = widespread_lines(lines, min_sites, sketch_bits)
-    doomed = lines.join(shared.lookup, "line", "left_semi")
     if keep_first:
-        owners = save(doomed.groupBy("line").agg(F.expr("min(struct(isnull(key.id), key)).key AS owner")))
-        doomed = lines.join(owners.lookup, "line").where("key <> owner")
+        owner = F.expr("min(struct(isnull(key.id), key)).key AS owner")
+        doomed = lines.join(widespread_lines(lines, min_sites, sketch_bits, owner).lookup, "line").where("key <> owner")
+    else:
+        doomed = lines.join(widespread_lines(lines, min_sites, sketch_bits).lookup, "line")
     cuts = save(doomed.groupBy("key").agg(F.collect_set("line").alias("cuts")))
 
     text = F.col("row")[text_column]
@@ -65,8 +65,8 @@ def remove_boilerplate(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) -> Saved:
-    """The values of ``line`` that occur with at least ``min_sites`` distinct values of ``site``.
+def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12, *aggregates: Column) -> Saved:
+    """The values of ``line`` with at least ``min_sites`` distinct ``site`` values, and their ``aggregates``.
 
     One HyperLogLog sketch of ``2 ** sketch_bits`` registers per line settles the clear cases, and a line
     on millions of sites costs each task only that sketch. Lines near the threshold are counted exactly.
@@ -74,12 +74,12 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
     margin = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
-    sketched = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
-    likely = save(sketched.where(F.col("sites") >= min_sites - margin))
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")
+    likely = save(lines.groupBy("line").agg(sites, *aggregates).where(F.col("sites") >= min_sites - margin))
     clear = F.col("sites") > min_sites + margin
-    recounted = lines.join(likely.view(likely.rows.where(~clear)).lookup, "line", "left_semi")
-    recounted = recounted.groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    return save(likely.rows.where(clear).unionByName(recounted.where(F.col("sites") >= min_sites)).select("line"))
+    doubtful = splittable(lines.join(likely.view(likely.rows.where(~clear)).lookup, "line", "left_semi"))
+    too_few = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") < min_sites)
+    return save(likely.rows.join(too_few, "line", "left_anti").drop("sites"))
 
 
 def _line_hash(line: Column) -> Column:

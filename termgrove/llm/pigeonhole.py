@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from termgrove.llm.components import spanning_links
 from termgrove.llm.tasks import summed
-from termgrove.sources.scratch import Saved, save
+from termgrove.sources.scratch import Saved, save, splittable
 
 BITS = 64
 
@@ -50,7 +50,7 @@ def close_fingerprints(fingerprints: Saved, max_distance: int, bucket_size: int)
     crowded = save(sizes.selectExpr("part", "key", f"int(ceil(count / {bucket_size})) AS slices"))
 
     def sliced(side: DataFrame, name: str) -> DataFrame:
-        known = side.join(crowded.lookup, ["part", "key"], "left").fillna({"slices": 1})
+        known = splittable(side.join(crowded.lookup, ["part", "key"], "left")).fillna({"slices": 1})
         return known.withColumn(name, F.expr("int(pmod(xxhash64(fingerprint), slices))"))
 
     each_slice = F.expr("explode(sequence(0, slices - 1))")
