@@ -106,9 +106,7 @@ def _search(members: DataFrame, degree: int, beam: int, min_cosine: float) -> Da
     members = save(members).rows
     lists = members.groupBy("cluster", "slice").applyInArrow(build, "id long, neighbours array<long>")
     graph = lists.groupBy("id").agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) neighbours"))
-    slices = save(members.groupBy("cluster").agg(F.max("slice").alias("last_slice")))
-    visits = members.join(graph, "id").join(slices.lookup, "cluster")
-    visits = visits.withColumn("other", F.expr("explode(sequence(0L, last_slice))"))
+    visits = members.join(graph, "id").withColumn("other", F.expr("explode(sequence(0L, slices - 1))"))
     visits = visits.withColumns({"host": F.least("slice", "other"), "guest": F.greatest("slice", "other")})
     return visits.groupBy("cluster", "host", "guest").applyInArrow(search, "id long, links long, root long")
 
@@ -118,7 +116,7 @@ def _search_shard(rows: pa.Table, beam: int, min_cosine: float) -> pa.Table:
     cluster, host, guest = (rows[name][0].as_py() for name in ("cluster", "host", "guest"))
     ids, copies, slices = (rows[name].to_numpy() for name in ("id", "copies", "slice"))
     hosts, guests = np.flatnonzero(slices == host), np.flatnonzero(slices == guest)
-    links, forest = np.zeros(len(ids), np.int64), (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     if len(hosts) and len(guests):
         units, neighbours = unit_vectors(rows["vector"]), _local_lists(rows["neighbours"], ids[hosts])
         graph = ProximityGraph(units[hosts].astype(np.float32), neighbours[hosts])
@@ -137,14 +135,23 @@ def _search_shard(rows: pa.Table, beam: int, min_cosine: float) -> pa.Table:
             linked &= earlier[askers] @ earlier[partners].T == 0
             links[askers] += linked @ copies[partners]
             links[partners] += copies[askers] @ linked
-            one, other = np.nonzero(linked)
-            forest = spanning_links(np.append(forest[0], askers[one]), np.append(forest[1], partners[other]))
-    roots = np.arange(len(ids))
-    roots[forest[0]] = forest[1]
+            roots = _merge_roots(roots, askers, partners, linked)
     table = pa.table({"id": ids, "links": links, "root": pa.array(ids[roots], mask=ids[roots] == ids)})
     return table.filter(links > 0)
 
 
+def _merge_roots(roots: np.ndarray, askers: np.ndarray, partners: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Join the components that a block of links connects, taking only one open link per vector at a time."""
+    while (apart := linked & (roots[askers, None] != roots[partners])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        one = np.append(askers[rows], askers[apart.argmax(axis=0)[columns]])
+        other = np.append(partners[apart.argmax(axis=1)[rows]], partners[columns])
+        merged, into = spanning_links(roots[one], roots[other])
+        roots[merged] = into
+        roots = roots[roots]
+    return roots
+
+
 def _local_lists(lists: pa.ChunkedArray, sorted_ids: np.ndarray) -> np.ndarray:
     """Lists of ids as their places among ``sorted_ids``, padded with -1. Ids that lie elsewhere are left out."""
     lists = lists.combine_chunks()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.tasks import list_array, matrix
-from termgrove.sources.scratch import Saved, save
+from termgrove.sources.scratch import Saved, save, splittable
 
 MAX_CHILDREN = 128
 SAMPLES_PER_CHILD = 64
@@ -30,8 +30,8 @@ def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def overlapping_shards(vectors: Saved, overlap: int, shard_size: int, separation: float) -> DataFrame:
     """Each row of ``id``, ``vector`` and ``copies`` once for each of its ``overlap`` nearest clusters.
 
-    Added are that ``cluster``, all the row's ``clusters`` in order, and its ``slice`` of the cluster: a
-    cluster that still has more than ``shard_size`` rows is sliced at random. Vectors of different lengths
+    Added are that ``cluster``, all the row's ``clusters`` in order, and its ``slice``: a cluster that still
+    has more than ``shard_size`` rows is cut into several ``slices`` at random. Vectors of different lengths
     never share a cluster. Each node of the tree fits its centroids to a sample of ``SAMPLES_PER_CHILD``
     rows for each of at most ``MAX_CHILDREN`` children, and every row then descends to its nearest ones.
     """
@@ -43,14 +43,14 @@ def overlapping_shards(vectors: Saved, overlap: int, shard_size: int, separation
     for level in range(1, depth + 1):
         child_size = leaf_size * leaves ** (1 - level / depth)
         placed = save(vectors.rows.join(_nearest_children(placed, child_size, overlap, separation), "id")).rows
-    members = _members(placed)
-    return members.withColumn("slice", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / shard_size))).drop("count")
+    members = _members(placed).withColumn("slices", F.ceil(F.col("count") / shard_size)).drop("count")
+    return members.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
 
 
 def _members(placed: DataFrame) -> DataFrame:
     """One row for each ``cluster`` of each vector, with the ``count`` of that cluster's rows."""
     members = placed.withColumn("cluster", F.explode("clusters"))
-    return members.join(save(members.groupBy("cluster").count()).lookup, "cluster")
+    return splittable(members.join(save(members.groupBy("cluster").count()).lookup, "cluster"))
 
 
 def _nearest_children(placed: DataFrame, child_size: float, overlap: int, separation: float) -> DataFrame:
