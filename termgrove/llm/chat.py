@@ -57,7 +57,7 @@ def format_conversations(
     steps = _spoken_steps(rows.where(~is_tool)).unionByName(_tool_steps(exchanged, tools))
 
     gathered = _in_parts(steps, rows, max_steps).groupBy("conversation", "part")
-    gathered = gathered.agg(F.sort_array(F.collect_list(F.struct("place", "json", "step"))).alias("steps"))
+    gathered = gathered.agg(F.sort_array(F.collect_set(F.struct("place", "json", "step"))).alias("steps"))
     return gathered.selectExpr(
         "conversation.conv_id",
         "part",
@@ -69,10 +69,9 @@ def format_conversations(
 
 
 def _spoken_steps(rows: DataFrame) -> DataFrame:
-    spoken = rows.select("conversation", "turn", "role", "text").distinct()
     speaker = F.coalesce(F.array_position(F.lit(list(SPEAKERS)), F.col("role")), F.lit(0))
     problems = _named(missing_text=F.isnull("text"), unknown_role=speaker == 0)
-    return _steps(spoken, speaker - len(SPEAKERS) - 1, [_json(content="text", role="role")], problems)
+    return _steps(rows, speaker - len(SPEAKERS) - 1, [_json(content="text", role="role")], problems)
 
 
 def _tool_steps(exchanged: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
@@ -155,9 +154,8 @@ def _in_parts(steps: DataFrame, rows: DataFrame, max_steps: int) -> DataFrame:
     long = save(rows.groupBy("conversation").count().where(F.col("count") > max_steps).select("conversation"))
     if not long.count:
         return steps.withColumn("part", F.lit(0))
-    steps = save(steps).rows
-    short = steps.join(long.lookup, "conversation", "left_anti").withColumn("part", F.lit(0))
-    lengthy = steps.join(long.lookup, "conversation", "left_semi")
+    short = splittable(steps.join(long.lookup, "conversation", "left_anti")).withColumn("part", F.lit(0))
+    lengthy = splittable(steps.join(long.lookup, "conversation", "left_semi")).distinct()
     numbered = number_rows(lengthy, "number", ["place", "json"], ["conversation"])
     return short.unionByName(numbered.withColumn("part", F.expr(f"int((number - 1) div {max_steps})")).drop("number"))
 
