@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -26,13 +28,17 @@ _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset.
+
+    It then gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise TermgroveError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="termgrove-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
