@@ -26,6 +26,18 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[linked], nodes[root[linked]]
 
 
+def merge_roots(roots: np.ndarray, askers: np.ndarray, partners: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Join the components that a block of links connects, taking only one open link per node at a time."""
+    while (apart := linked & (roots[askers, None] != roots[partners])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        one = np.append(askers[rows], askers[apart.argmax(axis=0)[columns]])
+        other = np.append(partners[apart.argmax(axis=1)[rows]], partners[columns])
+        merged, into = spanning_links(roots[one], roots[other])
+        roots[merged] = into
+        roots = roots[roots]
+    return roots
+
+
 def component_roots(links: DataFrame) -> Saved:
     """For each linked ``node`` but the smallest of its component, that smallest one as ``root``.
 

@@ -12,10 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.llm.components import component_roots, spanning_links
+from termgrove.llm.components import component_roots, merge_roots
+from termgrove.llm.crowds import find_centres, settle_crowds
 from termgrove.llm.proximity_graph import ProximityGraph, build_graph
-from termgrove.llm.shards import overlapping_shards, unit_vectors
+from termgrove.llm.shards import by_length, overlapping_shards, unit_vectors
 from termgrove.llm.tasks import list_array, summed
+from termgrove.operators.frames import union_all
 from termgrove.sources.scratch import Saved, save
 
 log = logging.getLogger(__name__)
@@ -45,7 +47,8 @@ def near_duplicate_vectors(
     that vector is kept. Equal vectors are merged first. Each of the others joins ``overlap`` shards of
     about ``shard_size`` at most, gets neighbours in each, and is then searched for in the union of those
     adjacency lists. Every link is verified in double precision, so none is false, and there is no cap on a
-    vector's links. Pairs are counted where they are found, and never listed.
+    vector's links. Pairs are counted where they are found, and never listed. The core of a group of near
+    copies that would overflow a shard is counted exactly, as ``crowds`` describes.
 
     The audit compares ``audit_size`` vectors with all others by brute force. While it finds a recall below
     ``min_recall``, the search is repeated with twice the overlap and beam, and after two repeats it warns.
@@ -55,6 +58,8 @@ def near_duplicate_vectors(
     of their usable vectors. Rows without an id link with nothing, and give one row that has no component
     and is not kept. Other columns are ignored, and an empty table gives an empty result.
     """
+    if not 0 < min_cosine < 1:
+        raise ValueError("min_cosine must lie between 0 and 1")
     vector = F.col(vector_column)
     finite = F.forall(vector, lambda value: (F.abs(value.cast("double")) < float("inf")).eqNullSafe(True))
     usable = F.isnotnull(id_column) & finite & F.exists(vector, lambda value: value != 0)
@@ -62,17 +67,20 @@ def near_duplicate_vectors(
     rows = save(rows.groupBy("own_id").agg(F.min("vector").alias("vector"))).rows
     distinct = save(rows.dropna().groupBy("vector").agg(F.min("own_id").alias("id"), F.count("*").alias("copies")))
 
-    truth = _true_link_counts(distinct, audit_size, min_cosine)
+    sample = distinct.rows.orderBy(F.xxhash64("id")).limit(audit_size).toArrow()
+    truth, searched, settled = _true_link_counts(distinct, sample, min_cosine), distinct, []
+    if centres := find_centres(sample, distinct.count, shard_size, min_cosine):
+        searched, *settled = settle_crowds(distinct, centres, max(1, shard_size // 2), min_cosine)
     for attempt in range(_ATTEMPTS):
-        shards = overlapping_shards(distinct, overlap << attempt, shard_size, min_cosine)
-        found = save(_search(shards, degree, beam << attempt, min_cosine))
+        shards = overlapping_shards(searched, overlap << attempt, shard_size, min_cosine)
+        found = save(union_all([_search(shards, degree, beam << attempt, min_cosine), *settled]))
         links = save(found.rows.groupBy("id").agg(F.sum("links").alias("links")))
         if (recall := _recall(links.rows, truth)) >= min_recall:
             break
     else:
         log.warning("Only %.1f%% of the audited links were found", 100 * recall)
 
-    roots = component_roots(found.rows.dropna().select("id", "root").distinct())
+    roots = component_roots(found.rows.dropna().selectExpr("greatest(id, root)", "least(id, root)").distinct())
     repeated = save(distinct.rows.where("copies > 1"))
     merged = rows.join(repeated.lookup, "vector", "left").selectExpr("own_id", "coalesce(id, own_id) AS id", "copies")
     return (
@@ -135,23 +143,11 @@ def _search_shard(rows: pa.Table, beam: int, min_cosine: float) -> pa.Table:
             linked &= earlier[askers] @ earlier[partners].T == 0
             links[askers] += linked @ copies[partners]
             links[partners] += copies[askers] @ linked
-            roots = _merge_roots(roots, askers, partners, linked)
+            roots = merge_roots(roots, askers, partners, linked)
     table = pa.table({"id": ids, "links": links, "root": pa.array(ids[roots], mask=ids[roots] == ids)})
     return table.filter(links > 0)
 
 
-def _merge_roots(roots: np.ndarray, askers: np.ndarray, partners: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Join the components that a block of links connects, taking only one open link per vector at a time."""
-    while (apart := linked & (roots[askers, None] != roots[partners])).any():
-        rows, columns = apart.any(axis=1), apart.any(axis=0)
-        one = np.append(askers[rows], askers[apart.argmax(axis=0)[columns]])
-        other = np.append(partners[apart.argmax(axis=1)[rows]], partners[columns])
-        merged, into = spanning_links(roots[one], roots[other])
-        roots[merged] = into
-        roots = roots[roots]
-    return roots
-
-
 def _local_lists(lists: pa.ChunkedArray, sorted_ids: np.ndarray) -> np.ndarray:
     """Lists of ids as their places among ``sorted_ids``, padded with -1. Ids that lie elsewhere are left out."""
     lists = lists.combine_chunks()
@@ -175,23 +171,20 @@ def _earlier_clusters(lists: pa.ChunkedArray, cluster: int) -> np.ndarray:
     return marks
 
 
-def _true_link_counts(distinct: Saved, audit_size: int, min_cosine: float) -> dict[int, int]:
-    """By brute force, the links to other vectors of a sample that is chosen by a hash of the id."""
-    sample = distinct.rows.orderBy(F.xxhash64("id")).limit(audit_size).toArrow()
-    if not sample.num_rows:
-        return {}
-    ids, lengths = sample["id"].to_numpy(), pc.list_value_length(sample["vector"]).to_numpy()
-    queries = {length: unit_vectors(sample["vector"].filter(lengths == length)) for length in set(lengths.tolist())}
+def _true_link_counts(distinct: Saved, sample: pa.Table, min_cosine: float) -> dict[int, int]:
+    """By brute force, the links that the sampled vectors have to other vectors."""
+    ids = sample["id"].to_numpy()
+    queries = {units.shape[1]: (rows, units) for rows, units in by_length(sample["vector"])}
 
     def tally(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for length, units in queries.items():
-            rows = batch.filter(pc.equal(pc.list_value_length(batch["vector"]), length))
-            for start in range(0, rows.num_rows, _QUERY_BLOCK):
-                block, counts = rows.slice(start, _QUERY_BLOCK), np.zeros(len(ids), np.int64)
-                linked = units @ unit_vectors(block["vector"]).T >= min_cosine
-                linked &= ids[lengths == length, None] != block["id"].to_numpy()
-                counts[lengths == length] = linked @ block["copies"].to_numpy()
-                yield counts
+        for start in range(0, batch.num_rows, _QUERY_BLOCK):
+            block, counts = batch.slice(start, _QUERY_BLOCK), np.zeros(len(ids), np.int64)
+            for rows, units in by_length(block["vector"]):
+                if units.shape[1] in queries:
+                    askers, asked = queries[units.shape[1]]
+                    linked = (asked @ units.T >= min_cosine) & (ids[askers, None] != block["id"].to_numpy()[rows])
+                    counts[askers] = linked @ block["copies"].to_numpy()[rows]
+            yield counts
 
     counts = summed(distinct.rows, (len(ids),), tally)
     return dict(zip(ids[counts > 0].tolist(), counts[counts > 0].tolist()))

@@ -54,9 +54,10 @@ class ProximityGraph:
         frontier = cosines >= min_cosine
         found, seen = frontier.copy(), cosines > -np.inf
         while len(rows := np.flatnonzero(frontier.any(axis=1))):
-            hubs = np.flatnonzero(frontier[rows].any(axis=0))
-            steps = frontier[np.ix_(rows, hubs)].astype(np.float32) @ self.adjacent[hubs].astype(np.float32)
-            reached = (steps > 0) & ~seen[rows]
+            hubs, reached = np.flatnonzero(frontier[rows].any(axis=0)), ~seen[rows]
+            unseen = np.flatnonzero(reached.any(axis=0))
+            edges = self.adjacent[hubs].take(unseen, axis=1).astype(np.float32)
+            reached[:, unseen] &= frontier[rows].take(hubs, axis=1).astype(np.float32) @ edges > 0
             seen[rows] |= reached
             columns = np.flatnonzero(reached.any(axis=0))
             reached[:, columns] &= queries[rows] @ self.units[columns].T >= min_cosine

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def by_length(lists: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs: the row numbers of its vectors, and their ``unit_vectors``."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, unit_vectors(lists.take(rows))
+
+
 def overlapping_shards(vectors: Saved, overlap: int, shard_size: int, separation: float) -> DataFrame:
     """Each row of ``id``, ``vector`` and ``copies`` once for each of its ``overlap`` nearest clusters.
 
