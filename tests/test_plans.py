@@ -82,9 +82,7 @@ def test_one_large_group_is_numbered_by_many_tasks(scaled_down_spark):
     assert largest_share(number_rows(rows, "position", [F.desc("id")], by=["request_id"])) < 0.1
 
 
-def test_facts_without_a_person_are_rolled_up_by_many_tasks(scaled_down_spark, monkeypatch):
-    rolled, roll_up = [], patients._roll_up
-    monkeypatch.setattr(patients, "_roll_up", lambda *given: rolled.append(roll_up(*given)) or rolled[-1])
+def test_facts_without_a_person_are_rolled_up_by_many_tasks(scaled_down_spark):
     ancestors = scaled_down_spark.range(1, 30_001).selectExpr("explode(array(0, id))", "id").toDF(ANCESTOR, DESCENDANT)
     facts = scaled_down_spark.range(0, 60_000, numPartitions=4).selectExpr(
         "id AS condition_occurrence_id",
@@ -93,4 +91,6 @@ def test_facts_without_a_person_are_rolled_up_by_many_tasks(scaled_down_spark, m
         "timestamp_ntz'2020-01-01' AS condition_start_datetime",
     )
     assert count_by_year(ancestors, facts).where("concept_id = 0").first()[2:] == (60_000, 30_000, 30_000)
-    assert largest_share(rolled[0]) < 0.2
+    coded = facts.withColumnRenamed("condition_concept_id", "concept_id")
+    rolled = patients._roll_up(patients._bitmaps(coded, "concept_id"), patients._lineages(ancestors, coded))
+    assert largest_share(rolled) < 0.2
