@@ -38,8 +38,8 @@ def remove_boilerplate(
     lines that a row lost goes into ``count_column``, if one is named; it replaces any column of that name.
 
     Null texts stay null, blank lines always stay, and a text that loses all its lines becomes empty. A null
-    site does not count as a site, but its documents are cleaned too. Ids may be null or shared, repeated
-    rows come back repeated, and an empty table gives an empty result.
+    site does not count as a site, but its documents are cleaned too. Texts and lines may be of any length,
+    and ids null or shared. Repeated rows come back repeated, and an empty table gives an empty result.
     """
     key = document_key(id_column, text_column)
     site = F.when(F.isnotnull(site_column), F.xxhash64(site_column)).alias("site")

@@ -41,9 +41,9 @@ def format_conversations(
     ``missing_text``, ``unknown_role``, ``missing_call_id``, ``duplicate_call``, ``duplicate_result``,
     ``missing_result``, ``orphan_result``, ``unknown_tool``, ``invalid_json``, ``invalid_argument <path:rule>``,
     ``unknown_dependency``, ``forward_dependency`` (on a later turn) and ``cyclic_dependency``. The message
-    itself is always kept. Of calls or results that share an id, the earliest is linked. Fully repeated rows
-    count once, other ties go by role and then by content, and rows with a null ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives an empty result.
+    itself is always kept, be it empty or very long. Of calls or results that share an id, the earliest is
+    linked. Fully repeated rows count once, other ties go by role and then by content, and rows with a null
+    ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives an empty result.
     """
     if max_steps < 1:
         raise ValueError("max_steps must be at least 1")

@@ -37,8 +37,9 @@ def find_contamination(
 
     The match is given by ``item_id``, ``matched_windows`` and ``reparameterised``, which are null, 0 and
     null for a clean document. A window that several items share is credited to the smallest id, and ties
-    between matches go to it as well. Null and empty texts match nothing on either side. Ids may be null
-    or shared, repeated rows come back repeated, other columns are ignored, and either table may be empty.
+    between matches go to it as well. Null and empty texts match nothing on either side, and long ones are
+    searched to their end. Ids may be null or shared, repeated rows come back repeated, other columns are
+    ignored, and either table may be empty.
     """
     key = document_key(id_column, text_column)
     leaks = _leaks(documents, benchmark, key, text_column, window_words, min_plain_words, min_consistency)

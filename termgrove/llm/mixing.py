@@ -46,9 +46,10 @@ def plan_mix(
     comes within half a document of its target, because its last open fraction goes to the nearer whole
     number. The result depends on the rows, ``seed`` and ``fan_in``, but not on their partitioning.
 
-    Null and blank texts have size 0 and no copy. Null is a source like any other, and a source without a
-    positive weight gets nothing. Rows that agree in id, source and text are one document and count once;
-    apart from that, ids may be null or shared. Other columns are ignored. An empty table gives no rows.
+    Null and blank texts have size 0 and no copy, and even the longest is taken whole or not at all. Null is
+    a source like any other, and a source without a positive weight gets nothing. Rows that agree in id,
+    source and text are one document and count once; apart from that, ids may be null or shared. Other
+    columns are ignored. An empty table gives no rows.
     """
     columns = (id_column, text_column, source_column)
     return _copies(documents, weights, budget, max_copies, seed, fan_in, *columns).select(

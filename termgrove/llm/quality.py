@@ -30,7 +30,8 @@ class QualityClassifier:
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """All rows and columns, with the probability as ``score``, which replaces any column of that name.
 
-        The text is the only input, so equal texts tie and repeated rows stay. Null and blank texts score 0.
+        The text is the only input, so equal texts tie, repeated rows stay and an empty table gives an empty
+        result. Null and blank texts score 0. A very long text is pooled in full, piece by piece.
         """
         return documents.withColumn("score", per_text(self.probability, pa.float64(), text_column))
 

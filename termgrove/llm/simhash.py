@@ -52,9 +52,9 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links
     connect. It is named by its smallest id. ``bucket_size`` only bounds the work of a task.
 
-    Null and blank texts have fingerprint zero and link like any other. Repeated rows come back repeated.
-    A row with a null id links too; a group of only such rows has a null name. Other columns are ignored,
-    and an empty table gives an empty result.
+    Null and blank texts have fingerprint zero and link like any other. A very long text is hashed in full,
+    piece by piece. Repeated rows come back repeated. A row with a null id links too; a group of only such
+    rows has a null name. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = _fingerprinted(documents, shingle_words, id_column, text_column)
     classes = _classes(rows, max_distance, bucket_size)

@@ -38,9 +38,9 @@ def count_tokens(
     applies, and no start or end token is counted. The ``unigram`` rule is Viterbi segmentation by the
     pieces' scores. For a model that was trained as BPE, ``merges`` gives the counts of its own encoder.
 
-    Null and empty texts count 0. Bytes that are not UTF-8 count as replacement characters. The text is the
-    only input and nothing is shuffled, so repeated rows stay and an empty table gives an empty result.
-    ``output`` replaces any column of that name.
+    Null and empty texts count 0, and very long ones are counted in full. Bytes that are not UTF-8 count as
+    replacement characters. The text is the only input and nothing is shuffled, so repeated rows stay and an
+    empty table gives an empty result. ``output`` replaces any column of that name.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

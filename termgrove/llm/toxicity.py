@@ -54,7 +54,8 @@ class ToxicityScorer:
         """All rows and columns, with the probability of abuse as ``score``, which replaces any such column.
 
         The whole text is the only input and nothing is shuffled, so equal texts tie, repeated rows stay and
-        an empty table gives an empty result. Null and empty texts score 0, like all texts without a term.
+        an empty table gives an empty result. Null and empty texts score 0, like all texts without a term. A
+        very long text is searched to its end.
         """
         return documents.withColumn("score", per_text(replace(self).probability, pa.float64(), text_column))
 
