@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents that the one before it kept. ``sf_dir`` is the folder of the tables
-``documents``, ``labels`` and ``benchmark``. All stages accept nulls, repeated rows, further columns and an
-empty table; the operators' own docstrings say what becomes of each.
+``documents``, ``labels`` and ``benchmark``. Every stage reads whole texts of any length, passes further
+columns through whatever their names, accepts null ids, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from termgrove.sources.scratch import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, null and blank ones among them."""
+    """Drop the documents that the quality classifier rejects, null and blank ones too. Equal texts fare alike."""
     classifier = fit_quality_classifier(docs, queries.training_labels(spark, sf_dir))
     return classifier.keep(docs, queries.QUALITY_THRESHOLD)
 
@@ -28,24 +28,34 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that five or more sources share in its first document only, and recount ``n_chars``.
 
-    No row is dropped. Copies that lose all their lines become empty, and the next stage merges them.
+    No row is dropped, not even a repeated one, and null texts stay null. Copies that lose all their lines
+    become empty, and the next stage merges them. A null source does not count towards the five.
     """
     cleaned = remove_boilerplate(docs, keep_first=True, count_column=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near duplicates: three-word shingles, three bits."""
+    """Keep the first document of each group of SimHash near duplicates: three-word shingles, three bits.
+
+    Of repeated rows one stays, and null and blank texts form one group. A null id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, even one with other numbers, names or units."""
+    """Drop the documents that hold a benchmark item, even one with other numbers, names or units.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights. ``copy`` numbers the repeats."""
+    """Repeat or leave out documents so that the sources meet their weights. ``copy`` numbers the repeats.
+
+    Null and blank texts are left out, null is the last source, and repeated rows count once.
+    """
     weights = cycled_weights(docs, queries.MIX_WEIGHTS)
     return mix_sources(docs, weights, budget=queries.MIX_BUDGET, max_copies=queries.MIX_MAX_COPIES)
 
