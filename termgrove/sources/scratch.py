@@ -130,7 +130,7 @@ def save_afresh(rows: DataFrame, **metrics: Column) -> Saved:
 
 @contextmanager
 def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows``, which may belong to another session, in a scratch table until the block ends."""
+    """Hold ``rows`` in a scratch table until the block ends."""
     folder = new_folder(spark, "spill")
     try:
         rows.write.parquet(str(folder))

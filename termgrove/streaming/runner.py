@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrove.sources.scratch import spilled
 from termgrove.sources.store import StoredTable
 from termgrove.sources.workspace import Workspace
 
@@ -35,9 +34,7 @@ def run_stream(
         current = workspace.reopened()
         if batch_id > current.version.notes.get(note, -1):
             current.note(note, batch_id)
-            # Written out, the batch passes from the stream's own session to that of the stored tables.
-            with spilled(workspace.spark, batch) as arrived:
-                apply_batch(current, arrived)
+            apply_batch(current, batch)
 
     writer = rows.writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
