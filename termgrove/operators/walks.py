@@ -136,9 +136,8 @@ def _only_cycles_remain(state: DataFrame, by: Sequence[str]) -> bool:
     Without a cycle, the nodes on a longest path take every ``max_depth`` from 0 up. A value that no
     node has means that a whole level was visited again by its own successors.
     """
-    levels = state.groupBy(*by, "max_depth").agg(F.count("open_paths").alias("open"))
-    walks = levels.groupBy(*by).agg(F.expr("sum(open) > 0 AND count(1) > max(max_depth) AS undecided"))
-    return walks.where("undecided").isEmpty()
+    undecided = F.expr("count(open_paths) > 0 AND size(collect_set(max_depth)) > max(max_depth) AS undecided")
+    return state.groupBy(*by).agg(undecided).where("undecided").isEmpty()
 
 
 def list_paths(seeds: DataFrame, hop: Hop) -> Saved:

@@ -116,7 +116,7 @@ def log_import_calls(
         lambda: calls.schedule(requests.select(*COLUMNS[IMPORT_REQUEST]), earlier, tree),
     )
     accepted = calls.overwrites(expanded.accepted, timed, tree)
-    nodes = calls.at_run_times(new_nodes(expanded.links_of(accepted), accepted, concept, Run()), accepted)
+    nodes = calls.at_run_times(new_nodes(expanded, accepted, Run()), accepted)
     stamps = last_per_target(accepted, "position") if expanded.adds_nodes else None
     written = _write_graft(workspace, tree, nodes, accepted, stamps)
     logged = calls.describe(timed, expanded.requests, accepted)
@@ -152,7 +152,7 @@ def write_import(
     """
     accepted = expanded.accepted
     run = Run(seed or new_seed(), run_time or datetime.now())
-    nodes = new_nodes(expanded.links_of(accepted), accepted, expanded.concept, run)
+    nodes = new_nodes(expanded, accepted, run)
     if seed is not None:
         require_unused(nodes, tree)
     stamps = (stamps or last_per_target(accepted)) if expanded.adds_nodes else None
