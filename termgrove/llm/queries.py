@@ -70,9 +70,8 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
     By default the model is ``TOKENIZER_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counted = count_tokens(read_table(spark, data_dir, "documents"), model_path)
-    counted = count_tokens(counted, model_path, rule="merges", output="merged_tokens")
-    return counted.select("doc_id", "tokens", "merged_tokens")
+    outputs = {"tokens": "unigram", "merged_tokens": "merges"}
+    return count_tokens(read_table(spark, data_dir, "documents"), model_path, outputs).select("doc_id", *outputs)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,62 +1,78 @@
 """Counting the tokens of a SentencePiece vocabulary without ever listing them.
 
-An Aho-Corasick automaton reports every piece that ends at each place of a text. One pass of dynamic
+An Aho-Corasick automaton reports every piece that ends at each place of a word. One pass of dynamic
 programming over those matches carries only what decides the next step, and the number of pieces so far.
+A task takes each batch's distinct words in sorted order, so every word resumes the pass of the one before
+it at the end of their common prefix.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
+from itertools import chain, count
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termgrove.llm.tasks import PIECE_BYTES, per_text
-
-RULES = ("unigram", "merges")
+from termgrove.llm.tasks import PIECE_BYTES, list_array, texts_of
 
 # SentencePiece's mark for a space, and how far below the worst piece it scores an unknown character.
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _WORD_END = re.compile(f"[^{_SPACE}](?={_SPACE})")
-_CACHED_WORDS = 1 << 18
+_CACHED_PAIRS = 1 << 18
+
+# The place of a piece's last character, then its length, score and text. An unknown character has no text.
+Match = tuple[int, tuple[int, float, str]]
 
 
 def count_tokens(
-    documents: DataFrame, model_path: str, *, rule: str = "unigram", text_column: str = "text", output: str = "tokens"
+    documents: DataFrame, model_path: str, outputs: Mapping[str, str] | None = None, *, text_column: str = "text"
 ) -> DataFrame:
-    """All rows and columns, with the number of tokens of each whole text in the column ``output``.
+    """All rows and columns, with the number of tokens of each whole text.
 
     ``model_path`` names a SentencePiece model file on the machine that starts the job. Its normalisation
-    applies, and no start or end token is counted. The ``unigram`` rule is Viterbi segmentation by the
-    pieces' scores. For a model that was trained as BPE, ``merges`` gives the counts of its own encoder.
+    applies, and no start or end token is counted. ``outputs`` maps each result column to its rule, and is
+    ``{"tokens": "unigram"}`` by default. ``unigram`` is Viterbi segmentation by the pieces' scores. For a
+    model that was trained as BPE, ``merges`` gives the counts of its own encoder.
 
     Null and empty texts count 0, and very long ones are counted in full. Bytes that are not UTF-8 count as
     replacement characters. The text is the only input and nothing is shuffled, so repeated rows stay and an
-    empty table gives an empty result. ``output`` replaces any column of that name.
+    empty table gives an empty result. A result column replaces any column of its name.
     """
-    if rule not in RULES:
-        raise ValueError(f"rule must be one of {RULES}")
-    counter = TokenCounter(Path(model_path).read_bytes(), rule)
-    return documents.withColumn(output, per_text(counter.count, pa.int64(), text_column))
+    outputs = outputs or {"tokens": "unigram"}
+    if not RULES.keys() >= set(outputs.values()):
+        raise ValueError(f"a rule must be one of {list(RULES)}")
+    counter = TokenCounter(Path(model_path).read_bytes(), list(outputs.values()))
+
+    def count_batch(texts: pa.Array) -> pa.Array:
+        return list_array(counter.count(texts_of(texts)))
+
+    counts = F.arrow_udf(count_batch, "array<long>")(F.col(text_column).cast("string").cast("binary"))
+    return documents.withColumns({name: counts[place] for place, name in enumerate(outputs)})
 
 
 class TokenCounter:
-    """Counts with one model. Its automaton and its cache of words are built where it is first used."""
+    """Counts with one model under some rules. Its automaton is built where it is first used."""
 
-    def __init__(self, model: bytes, rule: str):
-        self._model, self._rule = model, rule
+    def __init__(self, model: bytes, rules: Sequence[str]):
+        self._model, self._rules = model, rules
 
-    def count(self, text: bytes) -> int:
-        normalised = self._processor.normalize(text.decode(errors="replace"))
-        return sum(sum(map(self._count_word, words)) for words in self._vocabulary.split(normalised))
+    def count(self, texts: Iterable[bytes]) -> np.ndarray:
+        """One row for each text and one column for each rule."""
+        normalised = (self._processor.normalize(text.decode(errors="replace")) for text in texts)
+        return self._vocabulary.count(normalised, self._rules)
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
@@ -69,11 +85,6 @@ class TokenCounter:
         entries = zip(model.id_to_piece(ids), model.get_score(ids), special)
         return Vocabulary({piece: score for piece, score, skip in entries if not skip}, any(model.is_byte(ids)))
 
-    @cached_property
-    def _count_word(self) -> Callable[[str], int]:
-        vocabulary = self._vocabulary
-        return lru_cache(_CACHED_WORDS)(vocabulary.viterbi_count if self._rule == "unigram" else vocabulary.merge_count)
-
 
 class Vocabulary:
     """Scored pieces. An unknown character is one token per byte with ``byte_fallback``, else a run of them is one."""
@@ -83,13 +94,34 @@ class Vocabulary:
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._spans_words = any(map(_WORD_END.search, scores)) or not (byte_fallback or _SPACE in scores)
-        self._stay_apart = lru_cache(_CACHED_WORDS)(self._survive_merging)
+        self.stay_apart = lru_cache(_CACHED_PAIRS)(self._survive_merging)
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, piece))
         self._automaton.make_automaton()
 
-    def split(self, text: str) -> Iterator[list[str]]:
+    def count(self, texts: Iterable[str], rules: Sequence[str]) -> np.ndarray:
+        """The tokens of each normalised text under each rule."""
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        coded = [np.fromiter(map(numbers.__getitem__, chain.from_iterable(self._split(t))), np.int32) for t in texts]
+        words, paths = sorted(numbers), [RULES[rule](self) for rule in rules]
+        found = []
+        for previous, word in zip(["", *words], words):
+            shared = min(len(previous), len(word))
+            if not word.startswith(previous):
+                shared = next(place for place in range(shared) if word[place] != previous[place])
+            matches = self._matches(word)
+            del matches[: bisect_left(matches, (shared,))]
+            for path in paths:
+                found.append(path.resume(word, shared, matches))
+        by_number = np.zeros((len(words), len(rules)), np.int64)
+        by_number[[numbers[word] for word in words]] = np.reshape(found, by_number.shape)
+        return np.array([by_number[text].sum(axis=0) for text in coded], np.int64).reshape(-1, len(rules))
+
+    def unknown_tokens(self, character: str, continues_run: bool) -> int:
+        return len(character.encode()) if self._byte_fallback else int(not continues_run)
+
+    def _split(self, text: str) -> Iterator[list[str]]:
         """Lists of the stretches that no token reaches out of: words, unless a token can span two."""
         if self._spans_words:
             yield [text]
@@ -100,54 +132,20 @@ class Vocabulary:
             start = word_end.end()
         yield _WORD.findall(text, start)
 
-    def viterbi_count(self, word: str) -> int:
-        """The pieces on the path with the highest score.
-
-        As in the unigram encoders, a path must be strictly better to replace another, and the pieces that
-        end at one place are tried longest first. So a tie goes to the longer last piece.
-        """
-        scores, counts, unknown = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1), set()
-        for last, (length, score, piece) in self._matches(word):
-            end = last + 1
-            score += scores[end - length]
-            if score > scores[end]:
-                scores[end] = score
-                if piece:
-                    counts[end] = counts[end - length] + 1
-                else:
-                    counts[end] = counts[last] + self._unknown_tokens(word[last], last in unknown)
-                    unknown.add(end)
-        return counts[-1]
-
-    def merge_count(self, word: str) -> int:
-        """The pieces that merging by score leaves: the one path on which no two neighbours would merge otherwise."""
-        ends, counts = [""] + [None] * len(word), [0] * (len(word) + 1)
-        for last, (length, _, piece) in self._matches(word):
-            end = last + 1
-            if ends[end] is not None:
-                continue
-            if not piece:
-                ends[end], counts[end] = "", counts[last] + self._unknown_tokens(word[last], last and not ends[last])
-            elif self._stay_apart(ends[end - length], piece):
-                ends[end], counts[end] = piece, counts[end - length] + 1
-        return counts[-1]
-
-    def _matches(self, word: str) -> Iterator[tuple[int, tuple[int, float, str]]]:
-        """By their last place, longest first. A character that is no piece matches as an empty one."""
-        matches = self._automaton.iter(word)
-        if self._alphabet.issuperset(word):
-            return matches
-        unknown = [(at, (1, self._unknown_score, "")) for at, char in enumerate(word) if char not in self._alphabet]
-        return iter(sorted([*matches, *unknown], key=lambda match: match[0]))
-
-    def _unknown_tokens(self, character: str, continues_run: bool) -> int:
-        return len(character.encode()) if self._byte_fallback else int(not continues_run)
+    def _matches(self, word: str) -> list[Match]:
+        """By their last place, longest first."""
+        matches = list(self._automaton.iter(word))
+        if not self._alphabet.issuperset(word):
+            unknown = (1, self._unknown_score, "")
+            matches += [(place, unknown) for place, character in enumerate(word) if character not in self._alphabet]
+            matches.sort(key=lambda match: match[0])
+        return matches
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best pair first and then leftmost, gives just these two."""
         score, parts = self._scores.get, list(left + right)
         joins = [score(one + other, -math.inf) for one, other in zip(parts, parts[1:])]
-        while (best := max(joins, default=-math.inf)) > -math.inf:
+        while joins and (best := max(joins)) > -math.inf:
             at = joins.index(best)
             parts[at] += parts.pop(at + 1)
             del joins[at]
@@ -156,3 +154,52 @@ class Vocabulary:
             if at < len(joins):
                 joins[at] = score(parts[at] + parts[at + 1], -math.inf)
         return parts == ([left, right] if left else [right])
+
+
+class _ViterbiPath:
+    """For each prefix of a word: the best score, the pieces on that path, and whether it ends in an unknown.
+
+    As in the unigram encoders, a path must be strictly better to replace another, and the pieces that end
+    at one place are tried longest first. So a tie goes to the longer last piece.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._best = vocabulary, [(0.0, 0, False)]
+
+    def resume(self, word: str, shared: int, matches: Iterable[Match]) -> int:
+        best = self._best
+        del best[shared + 1 :]
+        for last, (length, score, piece) in matches:
+            before, pieces, after_unknown = best[last + 1 - length]
+            if last + 1 < len(best):
+                if before + score <= best[-1][0]:
+                    continue
+                best.pop()
+            pieces += 1 if piece else self._vocabulary.unknown_tokens(word[last], after_unknown)
+            best.append((before + score, pieces, not piece))
+        return best[-1][1]
+
+
+class _MergePath:
+    """For each prefix of a word: the last piece that merging by score leaves of it, and the number of pieces.
+
+    That is the one path on which no two neighbours would merge in another way.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._ends = vocabulary, [("", 0)]
+
+    def resume(self, word: str, shared: int, matches: Iterable[Match]) -> int:
+        ends, stay_apart = self._ends, self._vocabulary.stay_apart
+        del ends[shared + 1 :]
+        for last, (length, _, piece) in matches:
+            if last + 1 == len(ends):
+                left, pieces = ends[-length]
+                if not piece:
+                    ends.append(("", pieces + self._vocabulary.unknown_tokens(word[last], last > 0 and not left)))
+                elif stay_apart(left, piece):
+                    ends.append((piece, pieces + 1))
+        return ends[-1][1]
+
+
+RULES = {"unigram": _ViterbiPath, "merges": _MergePath}

@@ -36,10 +36,10 @@ def encoders(model_path) -> dict:
 
 @pytest.mark.parametrize("rule", ["unigram", "merges"])
 def test_counts_equal_the_encoder(model_path, encoders, rule):
-    chance, counter = random.Random(6), TokenCounter(Path(model_path).read_bytes(), rule)
+    chance, counter = random.Random(6), TokenCounter(Path(model_path).read_bytes(), [rule])
     noise = ["".join(chance.choices("  etaoin.=-é東🙂\n", k=40)) for _ in range(500)]
-    for text in [*ODD_TEXTS, *noise, prose(1, 50_000)]:
-        assert counter.count(text.encode()) == len(encoders[rule](text)), text[:80]
+    texts = [*ODD_TEXTS, *noise, prose(1, 50_000)]
+    assert counter.count(map(str.encode, texts)).tolist() == [[len(encoders[rule](text))] for text in texts]
 
 
 def test_ties_and_unknown_characters_go_as_in_the_unigram_encoder():
@@ -48,9 +48,8 @@ def test_ties_and_unknown_characters_go_as_in_the_unigram_encoder():
         pieces = ["".join(chance.choices(letters, k=chance.randint(1, 4))) for _ in range(14)]
         scores = {piece: -float(len(piece) + chance.randint(0, 1)) for piece in pieces}
         vocabulary, encoder = Vocabulary(scores, byte_fallback=False), Unigram([("<unk>", 0.0), *scores.items()], 0)
-        for text in ("".join(chance.choices(letters * 4 + "z▁", k=12)) for _ in range(30)):
-            assert vocabulary.viterbi_count(text) == len(encoder.tokenize(text))
-            assert sum(map(vocabulary.viterbi_count, sum(vocabulary.split(text), []))) == len(encoder.tokenize(text))
+        texts = ["".join(chance.choices(letters * 4 + "z▁", k=12)) for _ in range(30)]
+        assert vocabulary.count(texts, ["unigram"]).tolist() == [[len(encoder.tokenize(text))] for text in texts]
 
 
 def test_odd_rows(spark, model_path, encoders):
