@@ -48,10 +48,11 @@ def overlapping_shards(vectors: Saved, overlap: int, shard_size: int, separation
     # Clusters come out uneven, so aim below the size at which they are sliced.
     leaf_size = max(1, shard_size // 2)
     leaves = max(1, vectors.count * overlap / leaf_size)
-    depth = math.ceil(math.log(leaves, MAX_CHILDREN))
+    depth = math.ceil(math.log(leaves, MAX_CHILDREN)) if vectors.count > shard_size else 0
     placed = vectors.rows.withColumn("clusters", F.array(F.size("vector").cast("long")))
     for level in range(1, depth + 1):
-        child_size = leaf_size * leaves ** (1 - level / depth)
+        # The root holds each vector once, while all later levels hold it ``overlap`` times.
+        child_size = leaf_size * leaves ** (1 - level / depth) / (overlap if level == 1 else 1)
         placed = save(vectors.rows.join(_nearest_children(placed, child_size, overlap, separation), "id")).rows
     members = _members(placed).withColumn("slices", F.ceil(F.col("count") / shard_size)).drop("count")
     return members.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
