@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed
+from termgrove.llm.sieve import sift, split_off
 from termgrove.llm.templates import templated
 from termgrove.sources.scratch import Saved, save
 
-# The sieve is a bitmap of at most 2 ** 20 cells of 64 bits, whatever the size of the benchmark.
-_SIEVE_CELL = "int(shiftright(window, 44))"
-_SIEVE_BIT = "shiftleft(1L, int(window & 63))"
-
 
 def find_contamination(
     documents: DataFrame,
@@ -65,7 +62,8 @@ def drop_contaminated(
     """The rows that ``find_contamination`` finds clean, with all their columns."""
     key = document_key(id_column, text_column)
     leaks = _leaks(documents, benchmark, key, text_column, window_words, min_plain_words, min_consistency)
-    return packed(documents, key).join(leaks.lookup, "key", "left_anti").select("row.*")
+    clean, suspect = split_off(packed(documents, key), leaks)
+    return clean.unionByName(suspect.join(leaks.lookup, "key", "left_anti")).select("row.*")
 
 
 def _leaks(
@@ -121,11 +119,9 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_plain_words: int)
 
 def _sieved_windows(texts: DataFrame, items: Saved) -> DataFrame:
     """The windows of ``texts`` that an item may share. The others are dropped in the task that reads them."""
-    sieve = items.rows.groupBy(F.expr(f"{_SIEVE_CELL} AS cell")).agg(F.expr(f"bit_or({_SIEVE_BIT}) AS bits"))
     widths = F.lit(sorted(items.metrics["widths"])).cast("array<int>")
     windows = _windows(templated(texts).withColumn("width", F.explode(widths)))
-    passing = F.expr(f"cell = {_SIEVE_CELL} AND bits & {_SIEVE_BIT} <> 0")
-    return save(_with_slots(windows.join(F.broadcast(sieve), passing, "left_semi"), "key").distinct()).rows
+    return save(_with_slots(sift(windows, items.rows, F.col("window")), "key").distinct()).rows
 
 
 def _windows(texts: DataFrame) -> DataFrame:

@@ -1,0 +1,27 @@
+"""Keeping rows out of a shuffle with a broadcast bitmap, which has a fixed bound however many keys it stands for."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termgrove.sources.scratch import Saved
+
+# The bitmap has at most 2 ** 20 cells of 64 bits. With more keys than half its bits it holds back too little.
+_CELL_BITS = 20
+_USEFUL_KEYS = 32 << _CELL_BITS
+
+
+def sift(rows: DataFrame, wanted: DataFrame, hashed: Column, how: str = "left_semi") -> DataFrame:
+    """The rows whose 64-bit ``hashed`` may be one of ``wanted``; with ``left_anti``, those whose surely is not."""
+    cell = F.shiftright(hashed, 64 - _CELL_BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (F.col("cell") == cell) & (F.col("bits").bitwiseAND(bit) != 0), how)
+
+
+def split_off(rows: DataFrame, keys: Saved) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not among ``keys``, and the others. Only those need to be joined."""
+    if keys.count > _USEFUL_KEYS:
+        return rows.limit(0), rows
+    return sift(rows, keys.rows, F.xxhash64("key"), "left_anti"), sift(rows, keys.rows, F.xxhash64("key"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termgrove.llm.components import component_roots
 from termgrove.llm.documents import document_key, once_each, packed
 from termgrove.llm.pigeonhole import BITS, bit_matrix, close_fingerprints
+from termgrove.llm.sieve import split_off
 from termgrove.llm.tasks import per_text, pieces
 from termgrove.sources.scratch import Saved, save
 
@@ -79,8 +80,11 @@ def drop_near_duplicates(
     """
     rows = _fingerprinted(documents, shingle_words, id_column, text_column)
     firsts = _classes(rows, max_distance, bucket_size).groupBy("root").agg(F.min("first").alias("first"))
-    distinct = once_each(packed(documents, document_key(id_column, text_column)))
-    return distinct.join(firsts.select("first.key"), "key", "left_semi").select("row.*")
+    fates = rows.rows.groupBy("key").count().join(firsts.selectExpr("first.key", "true AS stays"), "key", "left")
+    surplus = save(fates.where("stays IS NULL OR count > 1"))
+    unique, suspect = split_off(packed(documents, document_key(id_column, text_column)), surplus)
+    kept = once_each(suspect).join(surplus.rows.where("stays IS NULL"), "key", "left_anti")
+    return unique.unionByName(kept).select("row.*")
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> Saved:
