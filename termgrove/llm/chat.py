@@ -54,7 +54,7 @@ def format_conversations(
     rows = messages.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text", *optional)
     is_tool = F.col("role").isin(CALL, RESULT).eqNullSafe(True)
     exchanged = save(rows.where(is_tool).distinct()).rows
-    steps = _spoken_steps(rows.where(~is_tool)).unionByName(_tool_steps(exchanged, tools))
+    steps = _spoken_steps(rows.where(~is_tool)).unionByName(save(_tool_steps(exchanged, tools)).rows)
 
     gathered = _in_parts(steps, rows, max_steps).groupBy("conversation", "part")
     gathered = gathered.agg(F.sort_array(F.collect_set(F.struct("place", "json", "step"))).alias("steps"))
