@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.json_schema import violations
+from termgrove.llm.topological import NEVER_READY, dependency_levels
 from termgrove.operators.frames import union_all
 from termgrove.operators.numbering import number_rows
 from termgrove.sources.scratch import Saved, save, splittable
@@ -18,8 +19,6 @@ CALL, RESULT = "tool_call", "tool_result"
 
 _TOOL_COLUMNS = {"call_id": "string", "tool": "string", "depends_on": "array<string>"}
 _CALL_KEY = ["conversation", "call_id"]
-# The level of a call that waits on a cycle, which puts it last in its turn.
-_NEVER_READY = 2**31 - 1
 
 
 def format_conversations(
@@ -106,40 +105,36 @@ def _tool_steps(exchanged: DataFrame, tools: Mapping[str, Mapping[str, Any]]) ->
         invalid_json=F.isnull("arguments"),
         unknown_dependency=F.col("unknown"),
         forward_dependency=F.col("forward"),
-        cyclic_dependency=F.col("level") == _NEVER_READY,
+        cyclic_dependency=F.col("level") == NEVER_READY,
     )
     level = F.coalesce("level", F.lit(0))
     call_steps = _steps(linked, level, exchange, F.concat(problems, _invalid_arguments(tools)), is_call=True)
 
     stray = [_json(content="text", role=F.lit("tool"), tool_call_id="call_id")]
     problems = _named(missing_call_id=nameless, duplicate_result=repeated, orphan_result=F.isnull(CALL))
-    return call_steps.unionByName(_steps(results.where(~taken), F.lit(_NEVER_READY), stray, problems))
+    return call_steps.unionByName(_steps(results.where(~taken), F.lit(NEVER_READY), stray, problems))
 
 
 def _schedule(calls: DataFrame, firsts: Saved) -> Saved:
     """For each call with dependencies: its ``level`` in its turn, and whether any is ``unknown`` or ``forward``.
 
-    This is Kahn's algorithm on all conversations at once. Each pass releases the calls that wait for nothing
-    any more; those still waiting when a pass changes nothing hang on a cycle. A dependency on an earlier turn
-    is met by the order of the turns, so the passes number only the longest chain within one turn.
+    A dependency on an earlier turn is met by the order of the turns, so only those within a turn set a level.
     """
     needs = calls.select(*_CALL_KEY, "turn", F.explode(F.array_distinct("depends_on")).alias("needs"))
     known = firsts.view(firsts.rows.selectExpr("conversation", "call_id AS needs", f"{CALL} AS needed"))
-    edges = save(needs.join(known.lookup, ["conversation", "needs"], "left"))
-    findings = [edges.rows.selectExpr(*_CALL_KEY, "isnull(needed) AS unknown", "needed.turn > turn AS forward")]
-
-    waiting, level = save(edges.rows.where("isnotnull(needed) AND needed.turn <=> turn").drop("turn", "needed")), 0
-    findings.append(waiting.rows.select(*_CALL_KEY, F.lit(level).alias("level")))
-    while waiting.count:
-        blocked = waiting.distinct("conversation", "call_id AS needs")
-        still_waiting = save(waiting.rows.join(blocked.lookup, ["conversation", "needs"], "left_semi"))
-        level = _NEVER_READY if still_waiting.count == waiting.count else level + 1
-        findings.append(waiting.rows.select(*_CALL_KEY, F.lit(level).alias("level")))
-        if level == _NEVER_READY:
-            break
-        waiting = still_waiting
+    edges = save(
+        needs.join(known.lookup, ["conversation", "needs"], "left").selectExpr(
+            *needs.columns,
+            "isnull(needed) AS unknown",
+            "needed.turn > turn AS forward",
+            "isnotnull(needed) AND needed.turn <=> turn AS same_turn",
+        )
+    )
+    within = edges.rows.where("same_turn").selectExpr("struct(conversation, turn) AS graph", "call_id AS node", "needs")
+    levels = dependency_levels(edges.view(within)).selectExpr("graph.conversation", "node AS call_id", "level")
+    defects = edges.rows.where("unknown OR forward").select(*_CALL_KEY, "unknown", "forward")
     worst = (F.max(name).alias(name) for name in ("level", "unknown", "forward"))
-    return save(union_all(findings).groupBy(*_CALL_KEY).agg(*worst))
+    return save(union_all([levels, defects]).groupBy(*_CALL_KEY).agg(*worst))
 
 
 def _invalid_arguments(tools: Mapping[str, Mapping[str, Any]]) -> Column:
