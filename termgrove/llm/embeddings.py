@@ -100,23 +100,31 @@ def _search(members: DataFrame, degree: int, beam: int, min_cosine: float) -> Da
     """Rows of an ``id``, some of its ``links`` to other vectors, and perhaps a smaller ``root`` connected with it.
 
     In a sliced cluster, the rows of each slice also visit every earlier slice, each visit a task of its own.
+    Building and searching read one and the same shuffle of the vectors; only the adjacency lists travel between.
     """
 
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
+    def build(rows: pa.Table) -> pa.Table:
+        if rows["host"][0] != rows["guest"][0]:
+            return pa.schema({"id": pa.int64(), "neighbours": pa.list_(pa.int64())}).empty_table()
+        shard = rows.sort_by("id")
         neighbours = build_graph(unit_vectors(shard["vector"]).astype(np.float32), degree, np.random.default_rng(0))
         ids = shard["id"].to_numpy()
         return pa.table({"id": ids, "neighbours": list_array(ids[neighbours], neighbours >= 0)})
 
-    def search(rows: pa.Table) -> pa.Table:
-        return _search_shard(rows.sort_by("id"), beam, min_cosine)
+    def search(rows: pa.Table, lists: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id").append_column("neighbours", lists.sort_by("id")["neighbours"])
+        return _search_shard(rows, beam, min_cosine)
 
-    members = save(members).rows
-    lists = members.groupBy("cluster", "slice").applyInArrow(build, "id long, neighbours array<long>")
-    graph = lists.groupBy("id").agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) neighbours"))
-    visits = members.join(graph, "id").withColumn("other", F.expr("explode(sequence(0L, slices - 1))"))
+    tile = ["cluster", "host", "guest"]
+    visits = members.withColumn("other", F.expr("explode(sequence(0L, slices - 1))"))
     visits = visits.withColumns({"host": F.least("slice", "other"), "guest": F.greatest("slice", "other")})
-    return visits.groupBy("cluster", "host", "guest").applyInArrow(search, "id long, links long, root long")
+    visits = visits.select(*tile, "id", "slice", "copies", "clusters", "vector")
+    shuffled = visits.repartition(*tile).groupBy(*tile)
+    lists = shuffled.applyInArrow(build, "id long, neighbours array<long>")
+    graph = lists.groupBy("id").agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) neighbours"))
+    # Both sides stem from the visits, and Spark tells them apart only once the columns are named anew.
+    merged = visits.select("id", *tile).join(graph, "id").toDF("id", *tile, "neighbours")
+    return shuffled.cogroup(merged.groupBy(*tile)).applyInArrow(search, "id long, links long, root long")
 
 
 def _search_shard(rows: pa.Table, beam: int, min_cosine: float) -> pa.Table:
