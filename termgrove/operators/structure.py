@@ -6,6 +6,7 @@ None of this builds the ancestor table, which would hold all pairs of a large cy
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,44 @@ def cycle_groups(hierarchy: Hierarchy) -> DataFrame:
     return members.join(sizes.lookup, "group_id").select("concept_id", "group_id", "group_size", "has_self_link")
 
 
+@dataclass(frozen=True)
+class Condensation:
+    """A ``hierarchy`` in which the lowest concept of each cycle stands for all; ``merges`` lists those groups.
+
+    The concepts of a cycle all have the same concepts at or below them. A total over those is therefore
+    worked out once per cycle and then copied, and the members are never paired with each other.
+    """
+
+    hierarchy: Hierarchy
+    merges: Saved
+
+    def representatives(self, concept: DataFrame) -> DataFrame:
+        """The rows of ``concept`` that were not merged into another."""
+        absorbed = self.merges.lookup.where("id <> merged_into").selectExpr("id AS concept_id")
+        return concept.join(absorbed, "concept_id", "left_anti")
+
+    def for_each_member(self, rows: DataFrame, column: str) -> DataFrame:
+        """Repeat each row whose ``column`` stands for a cycle, once for every concept on it."""
+        if not self.merges.count:
+            return rows
+        rows = save(rows).rows
+        # Unlike an outer join, an inner one lets adaptive execution split the members of a large cycle.
+        copied = rows.join(self.merges.lookup.toDF("_member", column), column).withColumn(column, F.col("_member"))
+        single = rows.join(self.merges.distinct(f"merged_into AS {column}").lookup, column, "left_anti")
+        return single.unionByName(copied.drop("_member")).select(rows.columns)
+
+
+def condense(hierarchy: Hierarchy) -> Condensation:
+    """Merge each group of concepts that can all reach each other."""
+    inner = hierarchy.inner.view(hierarchy.inner.rows.where(f"{PARENT} <> {CHILD}").select(PARENT, CHILD))
+    groups = union_all([inner.rows.limit(0).toDF("node", "group_id"), *_strong_components(inner)])
+    merges = save(groups.distinct().toDF("id", "merged_into"))
+    if not merges.count:
+        return Condensation(hierarchy, merges)
+    links = _relabel(_relabel(hierarchy.links.rows, CHILD, merges), PARENT, merges).select(PARENT, CHILD)
+    return Condensation(Hierarchy.of(links.where(f"{PARENT} <> {CHILD}").distinct()), merges)
+
+
 def _strong_components(links: Saved) -> list[DataFrame]:
     """``node`` and ``group_id`` for the members of groups of two or more concepts.
 

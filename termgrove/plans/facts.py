@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from termgrove.errors import TermgroveError
 from termgrove.functions.allow_lists import is_wildcard
 from termgrove.operators import patients, sketches
-from termgrove.operators.ancestry import ancestor_table, pairs_below
+from termgrove.operators.ancestry import condensed_pairs, pairs_below
 from termgrove.operators.expansion import expand_requests, left_out_concepts
 from termgrove.operators.patients import FACT_ID
 from termgrove.operators.recoding import recode
+from termgrove.operators.structure import condense
 from termgrove.operators.vocabulary import build_hierarchy, concepts_under_roots, hierarchy_links, in_force
 from termgrove.plans.vocabulary import ANCESTORS, load_hierarchy
 from termgrove.sources.schemas import (
@@ -64,7 +65,10 @@ def node_patient_counts(
 def concept_patient_counts_by_year(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the facts, patients and first-time patients under every concept in every year."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return patients.count_by_year(ancestor_table(*load_hierarchy(workspace)), workspace.table(FACTS))
+    concept, hierarchy = load_hierarchy(workspace)
+    condensed = condense(hierarchy)
+    counts = patients.count_by_year(condensed_pairs(concept, condensed), workspace.table(FACTS))
+    return condensed.for_each_member(counts, "concept_id")
 
 
 def saved_query_cohort_sizes(

@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators.ancestry import ANCESTOR, DESCENDANT, ancestor_table
+from termgrove.operators.ancestry import ANCESTOR, DESCENDANT, condensed_pairs
 from termgrove.operators.patients import FACT_ID
+from termgrove.operators.structure import Condensation, condense
 from termgrove.operators.vocabulary import concepts_under_roots
 from termgrove.plans.vocabulary import load_hierarchy
 from termgrove.sources.schemas import CONCEPT, FACTS, IMPORT_REQUEST, RELATIONSHIP
@@ -39,14 +40,16 @@ def stream_monthly_fact_counts(
     A late fact raises the count of its own month, and one that is delivered again counts once.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    ancestors = save(ancestor_table(*load_hierarchy(workspace)).drop("min_levels"))
+    concept, hierarchy = load_hierarchy(workspace)
+    condensed = condense(hierarchy)
+    add_facts = partial(_add_facts, condensed, save(condensed_pairs(concept, condensed)))
     month = "trunc(to_date(condition_start_datetime), 'month') AS start_month"
     facts = workspace.stream(FACTS, files_per_batch).selectExpr(FACT_ID, f"condition_concept_id AS {DESCENDANT}", month)
-    workspace = run_stream(workspace, "monthly-counts", facts.dropna(), partial(_add_facts, ancestors), interval)
+    workspace = run_stream(workspace, "monthly-counts", facts.dropna(), add_facts, interval)
     return MONTHLY_COUNTS.read(workspace)
 
 
-def _add_facts(ancestors: Saved, workspace: Workspace, facts: DataFrame) -> None:
+def _add_facts(condensed: Condensation, ancestors: Saved, workspace: Workspace, facts: DataFrame) -> None:
     """Roll the batch's new facts up the hierarchy, and add them to the stored counts that they touch."""
     facts = _uncounted(workspace, facts)
     by_month = facts.select(FACT_ID, "start_month").hint("rebalance", "start_month")
@@ -56,7 +59,7 @@ def _add_facts(ancestors: Saved, workspace: Workspace, facts: DataFrame) -> None
     total = F.sum("facts").alias("facts")
     direct = facts.groupBy(DESCENDANT, "start_month").agg(F.count("*").alias("facts"))
     raised = direct.join(ancestors.lookup, DESCENDANT).withColumnRenamed(ANCESTOR, "concept_id")
-    counts = raised.groupBy(*MONTHLY_COUNTS.keys).agg(total)
+    counts = condensed.for_each_member(raised.groupBy(*MONTHLY_COUNTS.keys).agg(total), "concept_id")
     if workspace.is_stored(MONTHLY_COUNTS.name):
         added = save(counts)
         earlier = MONTHLY_COUNTS.read(workspace, among=added.lookup)

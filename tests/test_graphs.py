@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -84,6 +85,24 @@ def test_cycle_groups(spark, edges):
     )
 
 
+@pytest.mark.parametrize("edges", [random_graphs(6), CHAINED_CYCLES], ids=["random", "chained"])
+def test_import_sizes_count_each_concept_and_link_once(spark, edges):
+    below = {node: distances(edges, node).keys() for node in IDS}
+    children = Counter(parent for parent, _ in edges)
+    assert bag(ancestry.import_sizes(concepts(spark), hierarchy(spark, edges))) == bag(
+        (node, children[node], len(reached) - 1, sum(children[parent] for parent in reached))
+        for node, reached in below.items()
+    )
+
+
+def test_the_concepts_of_a_large_cycle_are_never_paired(spark):
+    size, top = 30_000, 30_000
+    wheel = [edge for spoke in range(1, size) for edge in ((0, spoke), (spoke, 0))]
+    graph, known = hierarchy(spark, [*wheel, (top, 0), (top, 7)]), concepts(spark, range(size + 1))
+    assert ancestry.condensed_pairs(known, structure.condense(graph)).count() == 2 * size + 1
+    assert bag(ancestry.implied_links(graph)) == bag([(top, 0, 2, 7), (top, 7, 2, 0)])
+
+
 @pytest.mark.parametrize("edges", [random_graphs(1), RING], ids=["random", "ring"])
 def test_components(spark, edges):
     members = {node: distances([*edges, *(edge[::-1] for edge in edges)], node).keys() for node in IDS}
