@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.functions.concepts import external_concept_id
+from termgrove.functions.concepts import external_concept_id, predicate_concept_id
 from termgrove.functions.text import match_key
 from termgrove.operators.vocabulary import CHILD, PARENT, in_force, replacements, subsumes_pairs
-from termgrove.sources.scratch import save
+from termgrove.sources.scratch import save, save_all, splittable
 
 
 def shared_external_ids(tree: DataFrame) -> DataFrame:
@@ -63,10 +63,7 @@ def nodes_of_lapsed_links(tree: DataFrame, concept: DataFrame, relationship: Dat
     """Imported nodes whose link fails on ``day``: ``unknown_end``, ``withdrawn`` or else ``not_in_force``."""
     links = subsumes_pairs(relationship, in_force(day).alias("in_force")).groupBy(PARENT, CHILD)
     links = save(links.agg(F.bool_or("in_force").alias("in_force")))
-    nodes = tree.select(
-        "id", external_concept_id("external_parent_id").alias(PARENT), external_concept_id("external_id").alias(CHILD)
-    )
-    judged = nodes.dropna().join(links.lookup, [PARENT, CHILD], "left")
+    judged = _with_link(tree, "id").dropna().join(links.lookup, [PARENT, CHILD], "left")
     for end in (PARENT, CHILD):
         judged = judged.join(concept.selectExpr(f"concept_id AS {end}", f"true AS knows_{end}"), end, "left")
     problem = (
@@ -75,3 +72,49 @@ def nodes_of_lapsed_links(tree: DataFrame, concept: DataFrame, relationship: Dat
         .when(~F.col("in_force"), "not_in_force")
     )
     return judged.select("id", PARENT, CHILD, problem.alias("problem")).dropna()
+
+
+def links_without_nodes(tree: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``root_id``, the links that leave a concept shown under that root, but have no node there.
+
+    ``child_is_shown`` says whether some other node under the root stands for the child. Nodes are first reduced
+    to distinct concepts, so the many copies of a concept are never multiplied by its children.
+    """
+    nodes = _with_link(tree, "root_id").dropna(subset=["root_id", CHILD])
+    present, shown, known = save_all(nodes.dropna().distinct(), nodes.select("root_id", CHILD).distinct(), links)
+    expected = splittable(shown.rows.toDF("root_id", PARENT)).join(known.lookup, PARENT)
+    missing = expected.join(present.lookup, ["root_id", PARENT, CHILD], "left_anti")
+    marked = missing.join(shown.lookup.withColumn("child_is_shown", F.lit(True)), ["root_id", CHILD], "left")
+    return marked.select("root_id", PARENT, CHILD, "child_is_shown").fillna(False)
+
+
+def look_alike_siblings(tree: DataFrame) -> DataFrame:
+    """Each ``label_key`` that children of one ``parent_id`` share although their ``predicates`` differ."""
+    labelled = tree.select("id", "parent_id", match_key("ui_display_name").alias("label_key"), "sql_set_where")
+    groups = labelled.dropna().groupBy("parent_id", "label_key").agg(
+        F.count("*").alias("nodes"),
+        F.count_distinct("sql_set_where").alias("predicates"),
+        F.min("id").alias("first_id"),
+    )
+    return groups.where("predicates > 1")
+
+
+def nodes_with_edited_predicates(tree: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """Imported nodes whose predicate is not that of their ``concept_id``, with the ``edit`` and ``saved_queries``."""
+    named = predicate_concept_id("sql_set_where")
+    edit = (
+        F.when(F.isnull("sql_set_where"), "removed")
+        .when(named.isNull(), "hand_written")
+        .when(named != F.col(CHILD), "other_concept")
+    )
+    imported = _with_link(tree, "id", "sql_set_where").dropna(subset=[PARENT, CHILD])
+    edited = save(imported.select("id", F.col(CHILD).alias("concept_id"), edit.alias("edit")).dropna())
+    uses = dependencies.selectExpr("depends_on AS id", "query_id").join(edited.lookup, "id", "left_semi")
+    queries = uses.groupBy("id").agg(F.count_distinct("query_id").alias("saved_queries"))
+    return edited.rows.join(queries, "id", "left").fillna(0, "saved_queries")
+
+
+def _with_link(tree: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, and the parent and child concept that a node's external ids name, if any."""
+    ends = external_concept_id("external_parent_id").alias(PARENT), external_concept_id("external_id").alias(CHILD)
+    return tree.select(*columns, *ends)

@@ -16,6 +16,7 @@ from termgrove.errors import TermgroveError
 from termgrove.functions.allow_lists import is_wildcard
 from termgrove.operators import patients, sketches
 from termgrove.operators.ancestry import condensed_pairs, pairs_below
+from termgrove.operators.episodes import merge_into_episodes
 from termgrove.operators.expansion import expand_requests, left_out_concepts
 from termgrove.operators.patients import FACT_ID
 from termgrove.operators.recoding import recode
@@ -34,6 +35,7 @@ from termgrove.sources.schemas import (
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
 
+EPISODES = "diagnosis_episodes"
 NODE_COUNTS = "node_patient_counts"
 RECODED_FACTS = "recoded_facts"
 UNRESOLVED_FACTS = "unresolved_facts"
@@ -120,6 +122,19 @@ def recode_facts(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     )
 
 
+def diagnosis_episodes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, gap_days: int = 30
+) -> DataFrame:
+    """Merge each patient's facts of one concept into episodes, so that an illness seen at many visits counts once.
+
+    Facts at most ``gap_days`` apart belong to the same episode. Those without a patient, concept or start time are
+    left out. Publishes ``diagnosis_episodes``, whose ``concept_id`` a node's predicate can test like a fact's.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    workspace.publish({EPISODES: merge_into_episodes(workspace.table(FACTS), gap_days)})
+    return workspace.table(EPISODES)
+
+
 def facts_missing_from_tree(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the recorded diagnoses that have no node, and the nearest broader concept that has one."""
     workspace = Workspace(spark, data_dir, store_dir)

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termgrove.operators import audits, indexing, outline
-from termgrove.sources.schemas import CONCEPT, CONSTRAINT, RELATIONSHIP, TOKEN_INDEX, TREE, WORD_INDEX
+from termgrove.operators.vocabulary import hierarchy_links
+from termgrove.sources.schemas import CONCEPT, CONSTRAINT, QUERY_DEPENDENCY, RELATIONSHIP, TOKEN_INDEX, TREE, WORD_INDEX
 from termgrove.sources.workspace import Workspace
 
 
@@ -62,6 +63,33 @@ def lapsed_link_nodes(
     return audits.nodes_of_lapsed_links(*tables, day or date.today())
 
 
+def missing_child_nodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the vocabulary's links that each root lacks below the concepts that it does show.
+
+    A newer release added them, an allow list kept them out, or their nodes were deleted. The parent's predicate
+    matches the child's facts all the same. This needs no import request. Nodes without a ``root_id`` are ignored.
+    """
+    tree, concept, relationship = Workspace(spark, data_dir, store_dir).tables(TREE, CONCEPT, RELATIONSHIP)
+    return audits.links_without_nodes(tree, hierarchy_links(concept, relationship))
+
+
+def confusable_siblings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Find children of one node that share a label but differ in predicate, so that users may pick the wrong one.
+
+    Labels are compared without regard to case and trailing spaces. Nodes without a label or predicate are ignored.
+    """
+    return audits.look_alike_siblings(Workspace(spark, data_dir, store_dir).table(TREE))
+
+
+def edited_predicate_nodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the imported nodes whose predicate was changed by hand, since a refresh would silently undo that.
+
+    The ``edit`` is ``removed``, ``hand_written`` or ``other_concept``. ``saved_queries`` counts the queries
+    that depend on the node, whose cohorts could change with it.
+    """
+    return audits.nodes_with_edited_predicates(*Workspace(spark, data_dir, store_dir).tables(TREE, QUERY_DEPENDENCY))
+
+
 def search_index_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the nodes that search would miss or show out of date. An import does not index its nodes."""
     return indexing.index_gaps(*Workspace(spark, data_dir, store_dir).tables(TREE, TOKEN_INDEX, WORD_INDEX))
