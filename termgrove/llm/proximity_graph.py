@@ -7,6 +7,11 @@ import numpy as np
 # An edge is dropped if a nearer neighbour lies this many times closer to its end.
 _PRUNING_FACTOR = 1.2
 _BUILD_ROWS = 512
+# The most vector components that one step gathers edge by edge. A query over its share goes by matrix products.
+_GATHERED_VALUES = 1 << 24
+
+# The row numbers of queries, and beside each that of a vector.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def build_graph(units: np.ndarray, degree: int, random: np.random.Generator) -> np.ndarray:
@@ -42,6 +47,8 @@ class ProximityGraph:
         adjacent = np.zeros((len(units), len(units) + 1), bool)
         np.put_along_axis(adjacent, neighbours, True, axis=1)
         self.adjacent = adjacent[:, :-1] | adjacent[:, :-1].T
+        sources, self.targets = np.divmod(np.flatnonzero(self.adjacent), len(units))
+        self.degrees = np.bincount(sources, minlength=len(units))
 
     def range_search(self, queries: np.ndarray, entries: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
         """A matrix that marks, for each query, the vectors found at ``min_cosine`` or more.
@@ -51,20 +58,39 @@ class ProximityGraph:
         """
         starts = np.hstack([np.full((len(queries), 1), self.medoid), np.where(entries == self.medoid, -1, entries)])
         cosines = self._descend(queries, starts, beam)
-        frontier = cosines >= min_cosine
-        found, seen = frontier.copy(), cosines > -np.inf
-        while len(rows := np.flatnonzero(frontier.any(axis=1))):
-            hubs, reached = np.flatnonzero(frontier[rows].any(axis=0)), ~seen[rows]
-            unseen = np.flatnonzero(reached.any(axis=0))
-            edges = self.adjacent[hubs].take(unseen, axis=1).astype(np.float32)
-            reached[:, unseen] &= frontier[rows].take(hubs, axis=1).astype(np.float32) @ edges > 0
-            seen[rows] |= reached
-            columns = np.flatnonzero(reached.any(axis=0))
-            reached[:, columns] &= queries[rows] @ self.units[columns].T >= min_cosine
-            frontier[rows] = reached
-            found[rows] |= reached
+        found, seen = cosines >= min_cosine, cosines > -np.inf
+        askers, hubs = np.divmod(np.flatnonzero(found), len(self.units))
+        while len(askers):
+            crowded = np.bincount(askers, self.degrees[hubs])[askers] * queries.size > _GATHERED_VALUES
+            sparse = self._expand_by_edge(queries, (askers[~crowded], hubs[~crowded]), seen, min_cosine)
+            dense = self._expand_in_bulk(queries, (askers[crowded], hubs[crowded]), seen, min_cosine)
+            askers, hubs = np.hstack([sparse, dense])
+            found[askers, hubs] = True
         return found
 
+    def _expand_by_edge(self, queries: np.ndarray, frontier: Pairs, seen: np.ndarray, min_cosine: float) -> Pairs:
+        """The frontier's unseen neighbours that lie within range. All its neighbours are marked as ``seen``."""
+        askers, hubs = frontier
+        counts = self.degrees[hubs]
+        places = np.arange(counts.sum()) + (self.degrees.cumsum()[hubs] - counts.cumsum()).repeat(counts)
+        askers, nodes = askers.repeat(counts), self.targets[places]
+        askers, nodes = np.divmod(np.unique((askers * len(self.units) + nodes)[~seen[askers, nodes]]), len(self.units))
+        seen[askers, nodes] = True
+        near = np.einsum("ij,ij->i", queries[askers], self.units[nodes]) >= min_cosine
+        return askers[near], nodes[near]
+
+    def _expand_in_bulk(self, queries: np.ndarray, frontier: Pairs, seen: np.ndarray, min_cosine: float) -> Pairs:
+        """The same step for a crowd, whose queries share most of their frontier."""
+        marked = np.zeros(seen.shape, bool)
+        marked[frontier] = True
+        rows, hubs = np.flatnonzero(marked.any(axis=1)), np.flatnonzero(marked.any(axis=0))
+        paths = marked[rows].take(hubs, axis=1).astype(np.float32) @ self.adjacent[hubs].astype(np.float32)
+        reached = (paths > 0) & ~seen[rows]
+        seen[rows] |= reached
+        nodes = np.flatnonzero(reached.any(axis=0))
+        askers, near = np.nonzero(reached.take(nodes, axis=1) & (queries[rows] @ self.units[nodes].T >= min_cosine))
+        return rows[askers], nodes[near]
+
     def _descend(self, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
         """Beam search for all queries in step. Returns the cosine of every vector seen, and -inf for the rest."""
         cosines = np.full((len(queries), len(self.units) + 1), -np.inf, np.float32)
