@@ -52,8 +52,7 @@ def format_conversations(
     ]
     rows = messages.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text", *optional)
     is_tool = F.col("role").isin(CALL, RESULT).eqNullSafe(True)
-    exchanged = save(rows.where(is_tool).distinct()).rows
-    steps = _spoken_steps(rows.where(~is_tool)).unionByName(save(_tool_steps(exchanged, tools)).rows)
+    steps = _spoken_steps(rows.where(~is_tool)).unionByName(save(_tool_steps(_link(rows.where(is_tool)), tools)).rows)
 
     gathered = _in_parts(steps, rows, max_steps).groupBy("conversation", "part")
     gathered = gathered.agg(F.sort_array(F.collect_set(F.struct("place", "json", "step"))).alias("steps"))
@@ -70,57 +69,81 @@ def format_conversations(
 def _spoken_steps(rows: DataFrame) -> DataFrame:
     speaker = F.coalesce(F.array_position(F.lit(list(SPEAKERS)), F.col("role")), F.lit(0))
     problems = _named(missing_text=F.isnull("text"), unknown_role=speaker == 0)
-    return _steps(rows, speaker - len(SPEAKERS) - 1, [_json(content="text", role="role")], problems)
+    return _steps(rows, speaker - len(SPEAKERS) - 1, [_json(content="text", role="role")], problems, F.lit(False))
 
 
-def _tool_steps(exchanged: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """Calls with their results, and the results that no call takes.
-
-    Each id is first reduced to its earliest call and result, so a reused id never multiplies rows.
-    """
-    stamp = "struct(isnull(turn) AS undated, turn, xxhash64(tool, text, depends_on) AS digest)"
-    stamped = exchanged.withColumn("stamp", F.expr(stamp))
-    firsts = [F.min(F.when(F.col("role") == role, F.col("stamp"))).alias(role) for role in (CALL, RESULT)]
-    firsts = save(stamped.dropna(subset="call_id").groupBy(*_CALL_KEY).agg(*firsts))
-    marked = stamped.join(firsts.lookup, _CALL_KEY, "left")
-    calls = marked.where(F.col("role") == CALL).withColumn("first", F.expr(f"stamp <=> {CALL}"))
-    results = marked.where(F.col("role") == RESULT).withColumn("first", F.expr(f"stamp <=> {RESULT}"))
-    taken = F.col("first") & F.isnotnull(CALL)
-
-    answers = results.where(taken).select(*_CALL_KEY, "first", F.struct("text").alias("answer"))
-    linked = splittable(calls).join(splittable(answers).hint("shuffle_hash"), [*_CALL_KEY, "first"], "left")
-    linked = linked.join(_schedule(calls.where("first"), firsts).lookup, _CALL_KEY, "left")
-    linked = linked.withColumn("arguments", F.try_parse_json("text"))
+def _tool_steps(linked: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    """A step for each call with its result, and for each result that no call takes."""
+    rows = linked.selectExpr("*", "coalesce(call.stamp, answer.stamp).turn AS turn", "call.tool", "call.text")
+    rows = rows.withColumn("arguments", F.try_parse_json("text"))
+    is_call, answered = F.isnotnull("call"), F.isnotnull("answer")
     arguments = F.coalesce("arguments", F.col("text").cast("variant"))
     request = F.array(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name")))
-    reply = _json(content="answer.text", name="tool", role=F.lit("tool"), tool_call_id="call_id")
-    exchange = [_json(role=F.lit("assistant"), tool_calls=request), F.when(F.isnotnull("answer"), reply)]
+    reply = {"content": "answer.text", "role": F.lit("tool"), "tool_call_id": "call_id"}
+    parts = [
+        F.when(is_call, _json(role=F.lit("assistant"), tool_calls=request)).otherwise(_json(**reply)),
+        F.when(is_call & answered, _json(name="tool", **reply)),
+    ]
+
     nameless, repeated = F.isnull("call_id"), F.isnotnull("call_id") & ~F.col("first")
-    problems = _named(
+    of_call = _named(
         missing_call_id=nameless,
         duplicate_call=repeated,
-        missing_result=F.col("first") & F.isnull("answer"),
-        missing_text=F.isnotnull("answer") & F.isnull("answer.text"),
+        missing_result=F.col("first") & ~answered,
+        missing_text=answered & F.isnull("answer.text"),
         unknown_tool=~F.col("tool").isin(list(tools)).eqNullSafe(True),
         invalid_json=F.isnull("arguments"),
         unknown_dependency=F.col("unknown"),
         forward_dependency=F.col("forward"),
         cyclic_dependency=F.col("level") == NEVER_READY,
     )
-    level = F.coalesce("level", F.lit(0))
-    call_steps = _steps(linked, level, exchange, F.concat(problems, _invalid_arguments(tools)), is_call=True)
+    of_result = _named(missing_call_id=nameless, duplicate_result=repeated, orphan_result=F.col("uncalled"))
+    problems = F.when(is_call, F.concat(of_call, _invalid_arguments(tools))).otherwise(of_result)
+    level = F.when(is_call, F.coalesce("level", F.lit(0))).otherwise(NEVER_READY)
+    return _steps(rows, level, parts, problems, is_call)
+
+
+def _link(exchanged: DataFrame) -> DataFrame:
+    """Rows of a ``call`` and its ``answer``, one of which may be null, with the ``_schedule`` of their id.
+
+    Each id is reduced to its ``first`` call and result before the two are joined. A reused id thus neither
+    multiplies rows nor crowds a task, and the texts are shuffled once. Every other message gets a row of its
+    own. ``uncalled`` says that no call has the id.
+    """
+    # The hash skips nulls, so only as JSON do all different messages get different digests.
+    digest = "xxhash64(to_json(struct(tool, depends_on)), text) AS digest"
+    stamp = F.expr(f"struct(isnull(turn) AS undated, turn, {digest}) AS stamp")
+    message, is_call = F.struct(stamp, "tool", "text"), F.col("role") == CALL
+    sides = F.when(is_call, message).alias("call"), F.when(~is_call, message).alias("answer")
+    messages = exchanged.select(*_CALL_KEY, "role", "depends_on", *sides)
+    named = messages.dropna(subset="call_id")
+    firsts = named.groupBy(*_CALL_KEY).agg(
+        F.min("call.stamp").alias(CALL),
+        F.min("answer.stamp").alias(RESULT),
+        F.min_by("depends_on", "call.stamp").alias("needs"),
+        F.expr("min(call.stamp) <> max(call.stamp) OR min(answer.stamp) <> max(answer.stamp) AS reused"),
+    )
+    firsts = save(firsts)
+    schedule = _schedule(firsts).lookup
+
+    calls = named.where(is_call).groupBy(*_CALL_KEY).agg(F.min("call").alias("call"))
+    answers = named.where(~is_call).groupBy(*_CALL_KEY).agg(F.min("answer").alias("answer"))
+    paired = calls.join(schedule, _CALL_KEY, "left").join(answers.hint("shuffle_hash"), _CALL_KEY, "full")
+    paired = paired.withColumns({"first": F.lit(True), "uncalled": F.isnull("call")})
 
-    stray = [_json(content="text", role=F.lit("tool"), tool_call_id="call_id")]
-    problems = _named(missing_call_id=nameless, duplicate_result=repeated, orphan_result=F.isnull(CALL))
-    return call_steps.unionByName(_steps(results.where(~taken), F.lit(NEVER_READY), stray, problems))
+    reused = save(firsts.rows.where("reused").join(schedule, _CALL_KEY, "left"))
+    later = named.join(reused.lookup, _CALL_KEY).where(f"call.stamp <> {CALL} OR answer.stamp <> {RESULT}")
+    single = union_all([later, messages.where("call_id IS NULL")])
+    single = single.withColumns({"first": F.lit(False), "uncalled": F.isnull(CALL)})
+    return paired.unionByName(single.select(paired.columns))
 
 
-def _schedule(calls: DataFrame, firsts: Saved) -> Saved:
+def _schedule(firsts: Saved) -> Saved:
     """For each call with dependencies: its ``level`` in its turn, and whether any is ``unknown`` or ``forward``.
 
     A dependency on an earlier turn is met by the order of the turns, so only those within a turn set a level.
     """
-    needs = calls.select(*_CALL_KEY, "turn", F.explode(F.array_distinct("depends_on")).alias("needs"))
+    needs = firsts.rows.select(*_CALL_KEY, f"{CALL}.turn", F.explode(F.array_distinct("needs")).alias("needs"))
     known = firsts.view(firsts.rows.selectExpr("conversation", "call_id AS needs", f"{CALL} AS needed"))
     edges = save(
         needs.join(known.lookup, ["conversation", "needs"], "left").selectExpr(
@@ -155,14 +178,14 @@ def _in_parts(steps: DataFrame, rows: DataFrame, max_steps: int) -> DataFrame:
     return short.unionByName(numbered.withColumn("part", F.expr(f"int((number - 1) div {max_steps})")).drop("number"))
 
 
-def _steps(rows: DataFrame, level: Column, parts: list[Column], problems: Column, is_call: bool = False) -> DataFrame:
+def _steps(rows: DataFrame, level: Column, parts: list[Column], problems: Column, is_call: Column) -> DataFrame:
     written = rows.withColumn("written", F.array_compact(F.array(*parts)))
     problems = F.concat(problems, _named(missing_turn=F.isnull("turn"))).alias("problems")
     return written.select(
         "conversation",
         F.struct(F.isnull("turn").alias("undated"), "turn", level.cast("int").alias("level")).alias("place"),
         F.array_join("written", ",").alias("json"),
-        F.struct(F.size("written").alias("messages"), F.lit(is_call).alias("is_call"), problems).alias("step"),
+        F.struct(F.size("written").alias("messages"), is_call.alias("is_call"), problems).alias("step"),
     )
 
 

@@ -75,6 +75,14 @@ def test_defects_are_named_and_no_message_is_lost(spark):
         assert records[conversation].messages == len(outline(records[conversation])) == len(own)
 
 
+def test_calls_that_tie_are_linked_alike_whatever_their_order(spark):
+    rows = [call(1, "a"), call(1, "a", None), call(2, "a", None), call(2, "a")]
+    rows += [call(3, "a", turn=turn) for turn in range(200)] + [result(3, "a", str(turn), turn) for turn in range(50)]
+    one, other, crowded = sorted(format_conversations(table(spark, rows, MESSAGES).coalesce(1), TOOLS).collect())
+    assert one[1:] == other[1:] and "duplicate_call" in one.problems
+    assert crowded[:5] == (3, 0, 250, 200, ["duplicate_call", "duplicate_result"])
+
+
 def test_a_long_conversation_goes_on_in_bounded_parts_even_within_one_turn(shuffling_spark):
     rows = [(1, i // 40, "user", f"{i:03}") for i in range(100)] + [(2, 0, "user", "b"), (2, 0, "system", "c")]
     plain = table(shuffling_spark, rows[::-1], "conv_id long, turn long, role string, text string")
