@@ -6,8 +6,9 @@ or three nearby words, the whole name but for one word, or a combination of voca
 hold it. The model is the share of each rule's matches that are real links, and a candidate's score for a
 concept adds up the evidence of all their matches.
 
-A concept meets every holder of each of its rare clues. A crowded clue speaks through the longer clues that
-contain it, so a parent whose words are all common is still found by their combination.
+Every clue counts for every holder, and the result is that of scoring all pairs, with ties going to the smaller
+id. A concept first meets all holders of its rare clues and a few of each crowded one. The best of those set a
+score to beat, and each crowded clue whose other holders could still reach it is then searched in full.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
 from termgrove.operators.frames import over_all_tasks
-from termgrove.operators.numbering import number_rows
 from termgrove.operators.vocabulary import CHILD, PARENT
 from termgrove.sources.scratch import Saved, save
 
 SUGGESTIONS = 3
 # Concepts are split into folds, and each is scored with the links of the other folds only.
 FOLDS = 5
-# A clue with more holders than this is crowded.
-MAX_HOLDERS = 16
+# A clue with more holders than this is crowded. That decides how it is searched, and never changes a result.
+RARE_HOLDERS = 16
+# The holders of a crowded clue are searched in blocks of about this many.
+BLOCK_HOLDERS = 256
 # The words that form a clue together, by their distances from the first.
 WORD_PATTERNS = ((), (1,), (2,), (1, 2), (1, 3), (2, 3))
 # Words from this position on all count as standing late in the name.
@@ -41,7 +43,7 @@ _KINDS = (
     ("vocabulary_id", "domain_id", "concept_class_id"),
 )
 _RULE = ["slot", "parent_slot", "rarity"]
-_HELD = ["clue", "parent_slot"]
+_PAIR = ["concept_id", PARENT]
 # Evidence is summed in whole millionths, so that a score does not depend on the order of its matches.
 _UNIT = 1_000_000
 
@@ -51,20 +53,17 @@ def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGEST
     parents = links.distinct(f"{PARENT} AS concept_id", "true AS is_candidate")
     described = concept.select("concept_id", "concept_name", *_KINDS[-1]).join(parents.lookup, "concept_id", "left")
     concept = over_all_tasks(save(described), "concept_id")
-    usable, teams = _index(_clues(concept.where("is_candidate")), suggestions)
-    asked = _clues(concept.where("is_candidate IS NULL")).join(usable.lookup, "clue")
-    asked = asked.withColumn("team", F.pmod(F.xxhash64("concept_id", "clue"), "teams"))
-    matches = asked.join(teams.lookup, [*_HELD, "team"]).select("concept_id", *_RULE, "holders")
-    matches = matches.repartition("concept_id").withColumn("fold", F.pmod(F.xxhash64("concept_id"), F.lit(FOLDS)))
+    holders, sizes = _index(_clues(concept.where("is_candidate")))
+    matches = _clues(concept.where("is_candidate IS NULL")).join(sizes.lookup, "clue").drop("clue")
+    matches = save(matches.withColumn("fold", F.pmod(F.xxhash64("concept_id"), F.lit(FOLDS))))
     linked = links.lookup.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link")
 
-    scored = matches.join(save(_rule_evidence(matches, linked)).lookup, [*_RULE, "fold"])
-    candidates = scored.withColumn(PARENT, F.explode("holders")).groupBy("concept_id", PARENT)
-    candidates = candidates.agg((F.sum("evidence") / _UNIT).alias("score"))
-    best_first = Window.partitionBy("concept_id").orderBy(F.desc("score"), PARENT)
-    placed = candidates.withColumn("place", F.row_number().over(best_first))
-    best = placed.where(F.col("place") <= suggestions).join(linked, ["concept_id", PARENT], "left")
-    return best.select("concept_id", "place", PARENT, "score", "is_link").fillna(False, "is_link")
+    rules = save(_rule_evidence(matches.rows, holders, linked))
+    weights = matches.rows.join(rules.lookup, [*_RULE, "fold"]).groupBy("concept_id", "held", "holders", "is_kind")
+    weights = over_all_tasks(save(weights.agg(F.sum("evidence").alias("evidence"))), "concept_id")
+    best = _best_candidates(weights, holders, sizes, suggestions).join(linked, _PAIR, "left")
+    score = (F.col("total") / _UNIT).alias("score")
+    return best.select("concept_id", "place", PARENT, score, "is_link").fillna(False, "is_link")
 
 
 def suggestion_hit_rate(suggested: DataFrame, links: Saved) -> DataFrame:
@@ -101,31 +100,77 @@ def _clue(slot: Column, *parts: Column) -> Column:
     return F.struct(F.when(complete, F.xxhash64(*parts)).alias("clue"), slot.alias("slot"))
 
 
-def _index(clues: DataFrame, suggestions: int) -> tuple[Saved, Saved]:
-    """The usable clues with their ``rarity`` and number of ``teams``, and the ``holders`` of each ``team``.
-
-    A rare clue has one team of all its holders. A crowded clue that no longer one contains cannot tell its
-    holders apart, yet must fill the places of concepts that have nothing better. Its holders are dealt into
-    teams that share those concepts among them, so none is left out.
+def _index(clues: DataFrame) -> tuple[Saved, Saved]:
+    """Each candidate's clues with their slots, hashed as ``held``, and the number of ``holders`` that each has."""
+    held = clues.selectExpr("clue", "slot AS parent_slot", "xxhash64(clue, slot) AS held", f"concept_id AS {PARENT}")
+    holders = save(held.distinct())
+    sizes = holders.rows.groupBy("clue", "parent_slot", "held").agg(F.count("*").alias("holders"))
+    is_kind = f"parent_slot BETWEEN {-len(_KINDS)} AND -1 AS is_kind"
+    sizes = save(sizes.selectExpr("*", "ceil(log2(holders)) AS rarity", is_kind))
+    return holders.view(holders.rows.select("held", PARENT)), sizes
+
+
+def _best_candidates(weights: DataFrame, holders: Saved, sizes: Saved, suggestions: int) -> DataFrame:
+    """Each concept's best candidates, with their ``place`` and the ``total`` of the ``weights`` that they hold."""
+    crowded = F.col("holders") > RARE_HOLDERS
+    members = holders.rows.join(sizes.lookup.select("held", "holders"), "held")
+    profiles = save(members.where(crowded).groupBy(PARENT).agg(F.expr("sort_array(collect_list(held)) AS profile")))
+    worth = F.expr("map_from_entries(collect_list(struct(held, evidence))) AS worth")
+    wanted = weights.where(crowded).groupBy("concept_id").agg(worth)
+
+    few = _first(members.where(crowded), "held", suggestions).drop("place")
+    listed = save(members.where(~crowded).unionByName(few).groupBy("held").agg(F.collect_list(PARENT).alias("listed")))
+    met = weights.join(listed.lookup, "held").repartition("concept_id").withColumn(PARENT, F.explode("listed"))
+    met = met.groupBy(*_PAIR).agg(F.sum(F.when(crowded, 0).otherwise(F.col("evidence"))).alias("rare"))
+    met = met.join(profiles.lookup, PARENT, "left").join(wanted, "concept_id", "left")
+    met = met.selectExpr(*_PAIR, f"rare + coalesce({_crowded_total('profile')}, 0) AS total")
+    leaders = save(_first(met, "concept_id", suggestions, F.desc("total")))
+
+    # A candidate not yet met scores at most the reach of its last clue. The kinds need no search: they are nested,
+    # so whoever shares nothing else cannot pass the first holders of the narrowest kind that it shares.
+    commonest_first = Window.partitionBy("concept_id").orderBy(F.desc("is_kind"), F.desc("holders"), "held")
+    to_beat = leaders.view(leaders.rows.where(f"place = {suggestions}").selectExpr("concept_id", "total AS to_beat"))
+    asked = weights.where(crowded).withColumn("reach", F.sum("evidence").over(commonest_first))
+    asked = asked.join(to_beat.lookup, "concept_id").where("reach >= to_beat AND NOT is_kind")
+    rivals = _search_crowds(asked.join(wanted, "concept_id"), profiles, sizes, suggestions)
+    totals = leaders.rows.drop("place").unionByName(rivals).groupBy(*_PAIR).agg(F.max("total").alias("total"))
+    return _first(totals, "concept_id", suggestions, F.desc("total"))
+
+
+def _search_crowds(asked: DataFrame, profiles: Saved, sizes: Saved, suggestions: int) -> DataFrame:
+    """From each block of each ``asked`` clue, the best holders by the ``total`` of all their crowded clues.
+
+    Candidates with the same ``profile`` of crowded clues tie in that total, so the first few stand for them all.
     """
-    holders = save(clues.selectExpr("clue", "slot AS parent_slot", "concept_id").distinct()).rows
-    sizes = holders.groupBy(*_HELD).count().where(f"count <= {MAX_HOLDERS} OR parent_slot < 0")
-    teams = f"if(count <= {MAX_HOLDERS}, 1, greatest(count div {suggestions}, 1)) AS teams"
-    usable = save(sizes.selectExpr(*_HELD, "ceil(log2(count)) AS rarity", teams))
-    holders = holders.join(usable.lookup, _HELD)
-    dealt = number_rows(holders.where("teams > 1"), "turn", ["concept_id"], _HELD)
-    members = holders.where("teams = 1").withColumn("turn", F.lit(0)).unionByName(dealt)
-    members = members.groupBy(*_HELD, F.expr("turn % teams AS team"))
-    return usable, save(members.agg(F.collect_list("concept_id").alias("holders")))
-
-
-def _rule_evidence(matches: DataFrame, linked: DataFrame) -> DataFrame:
+    count = F.ceil(F.col("holders") / BLOCK_HOLDERS)
+    members = _first(profiles.rows, "profile", suggestions).withColumn("held", F.explode("profile"))
+    members = members.join(sizes.lookup, "held").where("NOT is_kind")
+    blocks = members.groupBy("held", F.pmod(F.xxhash64(PARENT), count).alias("block"))
+    blocks = save(blocks.agg(F.collect_list(F.struct(PARENT, "profile")).alias("members")))
+    visits = asked.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
+    scored = f"transform(members, m -> struct(-{_crowded_total('m.profile')} AS rank, m.{PARENT} AS {PARENT}))"
+    best = f"inline(slice(sort_array(filter({scored}, m -> -m.rank >= to_beat)), 1, {suggestions}))"
+    rivals = visits.join(blocks.lookup, ["held", "block"]).selectExpr("concept_id", best)
+    return rivals.selectExpr(*_PAIR, "-rank AS total")
+
+
+def _crowded_total(profile: str) -> str:
+    return f"aggregate({profile}, 0L, (so_far, one) -> so_far + coalesce(try_element_at(worth, one), 0))"
+
+
+def _first(candidates: DataFrame, group: str, count: int, *order: Column) -> DataFrame:
+    """The first ``count`` candidates of each ``group`` with their ``place``. Ties go to the smaller id."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order, PARENT))
+    return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _rule_evidence(matches: DataFrame, holders: Saved, linked: DataFrame) -> DataFrame:
     """Each rule's ``evidence`` for each fold: minus the log of the chance that a match under it is no link.
 
     Where the other folds say little, rarer clues weigh more.
     """
-    tried = matches.groupBy(*_RULE, "fold").agg(F.sum(F.size("holders")).alias("tries"))
-    real = matches.join(linked, "concept_id").where(F.array_contains("holders", F.col(PARENT)))
+    tried = matches.groupBy(*_RULE, "fold").agg(F.sum("holders").alias("tries"))
+    real = matches.join(linked, "concept_id").join(holders.lookup, ["held", PARENT])
     real = real.groupBy(*_RULE, "fold").agg(F.count("*").alias("hits"))
     tallies = tried.join(real, [*_RULE, "fold"], "left").fillna(0, "hits")
     hits, tries = (F.sum(name).over(Window.partitionBy(*_RULE)) - F.col(name) for name in ("hits", "tries"))

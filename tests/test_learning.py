@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from termgrove.operators import parent_model
 from termgrove.operators.domain_model import predict_domains
 from termgrove.operators.parent_model import suggest_parents
 from termgrove.operators.vocabulary import CHILD, PARENT, hierarchy_links
@@ -82,6 +83,26 @@ def test_a_parent_whose_words_are_all_common_is_found_by_their_combination(spark
     assert suggest_missing_parents(spark, data_dir).where("is_link AND place = 1").count() == len(names)
 
 
+def test_a_parent_that_shares_only_crowded_clues_is_found(spark, tmp_path):
+    pairs = list(product(range(20), repeat=2))
+    names = [*(f"a{i} b{j}" for i, j in pairs), *(f"b{j} of a{i}" for i, j in pairs)]
+    data_dir = write_tables(
+        tmp_path,
+        concept=[concept(n, name) for n, name in enumerate(names)],
+        concept_relationship=[link(n, n + len(pairs)) for n in range(len(pairs))],
+    )
+    assert suggest_missing_parents(spark, data_dir).where("is_link AND place = 1").count() == len(pairs)
+
+
+def test_suggestions_equal_those_from_scoring_all_pairs(spark, data_dirs, monkeypatch):
+    concepts, relationship = Workspace(spark, data_dirs["medium"]).tables(CONCEPT, RELATIONSHIP)
+    links = save(hierarchy_links(concepts, relationship))
+    monkeypatch.setattr(parent_model, "BLOCK_HOLDERS", 10)
+    searched = bag(suggest_parents(concepts, links))
+    monkeypatch.setattr(parent_model, "RARE_HOLDERS", concepts.count())
+    assert searched == bag(suggest_parents(concepts, links))
+
+
 def test_suggestions_do_not_depend_on_the_concepts_own_links(spark, data_dirs):
     concepts, relationship = Workspace(spark, data_dirs["small"]).tables(CONCEPT, RELATIONSHIP)
     links = save(hierarchy_links(concepts, relationship))
