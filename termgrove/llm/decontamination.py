@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed
 from termgrove.llm.sieve import sift, split_off
-from termgrove.llm.templates import templated
+from termgrove.llm.templates import UNIT, templated
 from termgrove.sources.scratch import Saved, save
 
 
@@ -24,11 +24,15 @@ def find_contamination(
     """One row for each input row: its id, whether it is ``contaminated``, and its strongest match.
 
     ``benchmark`` has the columns ``item_id`` and ``text``. Both sides become templates, which are compared
-    in windows of ``window_words`` words; a shorter item is one window. A window counts only if at least
-    ``min_plain_words`` of its words are no placeholders, so a table of figures matches nothing.
+    in windows of ``window_words`` words; a shorter item is one window.
 
-    A window whose placeholders hold the item's own values makes a document contaminated. Where the values
-    differ, they must have been replaced one for one: a name that recurs in the item must recur in the
+    A window whose placeholders hold the item's own values makes a document contaminated, however short the
+    item is and whatever it consists of. Where the values differ, the stretch that lines up with the item must
+    hold ``min_plain_words`` words that are no placeholders, in one window or spread over many, so a table of
+    other figures matches nothing. In an item that has some such words but too few, the unchanged units of a
+    window count as well.
+
+    Differing values must also have been replaced one for one: a name that recurs in the item must recur in the
     document, and two names must not become one. Over all windows that line up with the item, the distinct
     values on either side must be at least ``min_consistency`` times the distinct pairs of values.
 
@@ -79,22 +83,26 @@ def _leaks(
     if not 1 <= min_plain_words <= window_words:
         raise ValueError("min_plain_words must lie between 1 and window_words")
     items = _item_windows(benchmark, window_words, min_plain_words)
-    suspects = _sieved_windows(documents.select(key, F.col(text_column).alias("text")), items)
+    suspects = _sieved_windows(documents.select(key, F.col(text_column).alias("text")), items, min_plain_words)
 
     # Each lookup holds one row per key, so a phrase that many items share does not multiply its matches.
     first = F.expr("min(struct(isnull(item_id), item_id, reading, start, slots))")
-    by_values = save(items.rows.groupBy("window", "slots").agg(first.alias("same")))
-    by_pattern = save(items.rows.groupBy("window", "pattern").agg(first.alias("alike")))
-    by_template = save(items.rows.groupBy("window").agg(first.alias("other")))
+    by_values = save(items.rows.groupBy("wording").agg(first.alias("same")))
+    by_pattern = save(items.rows.dropna(subset="stretch").groupBy("stretch", "pattern").agg(first.alias("alike")))
+    by_template = save(items.rows.dropna(subset="stretch").groupBy("stretch").agg(first.alias("other")))
+    by_units = save(items.rows.dropna(subset="units").groupBy("units").agg(first.alias("terse")))
+    item = "coalesce(same, alike, other, terse) AS item"
     matches = (
-        suspects.join(by_template.lookup, "window")
-        .join(by_pattern.lookup, ["window", "pattern"], "left")
-        .join(by_values.lookup, ["window", "slots"], "left")
-        .selectExpr("key", "start", "slots", "isnotnull(same) AS verbatim", "coalesce(same, alike, other) AS item")
+        suspects.join(by_template.lookup, "stretch", "left")
+        .join(by_pattern.lookup, ["stretch", "pattern"], "left")
+        .join(by_units.lookup, "units", "left")
+        .join(by_values.lookup, "wording", "left")
+        .selectExpr("key", "start", "slots", "isnotnull(same) AS verbatim", item)
+        .where("item IS NOT NULL")
     )
 
     # An alignment has at most as many windows as its item has words.
-    pairs = F.expr("zip_with(item.slots, slots, (asked, found) -> struct(asked, found))")
+    pairs = F.expr("zip_with(item.slots, slice(slots, 1, size(item.slots)), (asked, found) -> struct(asked, found))")
     alignments = matches.groupBy("key", "item.item_id", "item.reading", F.expr("start - item.start")).agg(
         F.count("*").alias("windows"),
         F.max("verbatim").alias("verbatim"),
@@ -113,15 +121,22 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_plain_words: int)
     """Each item is also read in lower case, since a copy that has lost its capitals shows no names."""
     readings = benchmark.selectExpr("item_id", "posexplode(array(text, lower(text))) AS (reading, text)")
     texts = templated(readings).withColumn("width", F.least(F.size("template"), F.lit(window_words)))
-    windows = _with_slots(_windows(texts), "item_id", "reading", "width")
-    return save(windows.where(F.expr("width - size(slots)") >= min_plain_words), widths=F.collect_set("width"))
+    plain = F.expr("size(filter(template, word -> NOT startswith(word, '<')))")
+    windows = _windows(texts.withColumn("is_terse", plain < min_plain_words)).where("start IS NOT NULL AND width > 0")
+    windows = _with_slots(windows, min_plain_words, "size(template)", "item_id", "reading", "is_terse")
+    windows = windows.withColumn("units", F.when(F.col("is_terse"), F.col("units")))
+    return save(windows, widths=F.collect_set("width"), longest=F.expr("coalesce(max(span), 1)"))
 
 
-def _sieved_windows(texts: DataFrame, items: Saved) -> DataFrame:
+def _sieved_windows(texts: DataFrame, items: Saved, min_plain_words: int) -> DataFrame:
     """The windows of ``texts`` that an item may share. The others are dropped in the task that reads them."""
     widths = F.lit(sorted(items.metrics["widths"])).cast("array<int>")
-    windows = _windows(templated(texts).withColumn("width", F.explode(widths)))
-    return save(_with_slots(sift(windows, items.rows, F.col("window")), "key").distinct()).rows
+    windows = sift(_windows(templated(texts).withColumn("width", F.explode(widths))), items.rows, F.col("window"))
+    windows = _with_slots(windows, min_plain_words, str(items.metrics["longest"]), "key")
+    # A template of placeholders alone fits any table of figures, so a second sieve tries the lookup keys themselves.
+    probe = F.explode(F.array("wording", "stretch", "units"))
+    windows = sift(windows.withColumn("probe", probe), items.rows.withColumn("probe", probe), F.col("probe"))
+    return save(windows.select("key", "start", "slots", "pattern", "wording", "stretch", "units").distinct()).rows
 
 
 def _windows(texts: DataFrame) -> DataFrame:
@@ -129,11 +144,33 @@ def _windows(texts: DataFrame) -> DataFrame:
     return texts.withColumn("start", starts).withColumn("window", F.xxhash64(F.slice("template", "start", "width")))
 
 
-def _with_slots(windows: DataFrame, *others: str) -> DataFrame:
-    """Add the values in each window's placeholders as ``slots``, and which of them are equal as ``pattern``."""
-    cells = "arrays_zip(slice(template, start, width), slice(words, start, width))"
+def _with_slots(windows: DataFrame, min_plain_words: int, longest: str, *others: str) -> DataFrame:
+    """Add the values in each window's placeholders as ``slots``, which of them are equal as ``pattern``, and its keys.
+
+    A window with too few plain words is extended until it has enough, to a ``span`` of at most ``longest`` words.
+    ``stretch`` hashes the template of that span, ``wording`` the window with all its values, and ``units`` the
+    window with its units and pattern. The first and the last are null where they would rest on too few words.
+    """
+
+    def plain_places(length: str) -> str:
+        places = f"sequence(1, least({length}, size(template) - start + 1))"
+        return f"filter({places}, place -> NOT startswith(element_at(template, start + place - 1), '<'))"
+
+    extended = f"try_element_at({plain_places(longest)}, {min_plain_words})"
+    span = f"if(size({plain_places('width')}) >= {min_plain_words}, width, {extended})"
+    cells = "arrays_zip(slice(template, start, coalesce(span, width)), slice(words, start, coalesce(span, width)))"
     # The generator cuts out the window, so that the steps after it do not copy the whole text for each one.
-    cut = windows.selectExpr(*others, "start", "window", f"explode_outer(array({cells})) AS cells")
+    piece = f"inline_outer(transform(array({span}), span -> named_struct('span', span, 'cells', {cells})))"
+    cut = windows.selectExpr(*others, "start", "width", "window", piece)
     slots = F.expr("transform(filter(cells, cell -> startswith(cell['0'], '<')), cell -> cell['0'] || cell['1'])")
     pattern = F.expr("transform(slots, slot -> array_position(slots, slot))")
-    return cut.withColumn("slots", slots).withColumn("pattern", pattern).drop("cells")
+    own = F.expr("slice(slots, 1, size(filter(slice(cells, 1, width), cell -> startswith(cell['0'], '<'))))")
+    units, plain = F.filter("own", lambda slot: slot.startswith(UNIT)), F.col("width") - F.size("own")
+    units_suffice = (plain > 0) & (plain + F.size(units) >= min_plain_words)
+    keys = {
+        "wording": F.xxhash64("window", "own"),
+        "stretch": F.expr("if(isnull(span), NULL, xxhash64(window, transform(cells, cell -> cell['0'])))"),
+        "units": F.when(units_suffice, F.xxhash64("window", units, F.slice("pattern", 1, F.size("own")))),
+    }
+    filled = cut.withColumn("slots", slots).withColumns({"pattern": pattern, "own": own})
+    return filled.withColumns(keys).drop("cells", "own")

@@ -34,14 +34,38 @@ def test_copies_are_caught_if_their_slots_are_consistent(shuffling_spark):
         7: PATTERN.format("Omar", "Omar", "3 pounds", "Omar", "Omar", "Omar", "Omar"),
         8: "Anna gives Ben 12 kg of rice and",
         9: "1 2 3 4 5 6 7 8 9 10 11 12",
+        10: "1 2 3 4 5 6 27 28 29 30 31 32",
     }
     documents = table(shuffling_spark, [(i, f"{prose(i)}. {text} {prose(-i)}") for i, text in passages.items()])
     found = by_key(find_contamination(documents, table(shuffling_spark, BENCHMARK, ITEMS)), "doc_id")
     leaks = {i: (row.item_id, row.reparameterised) for i, row in found.items() if row.contaminated}
-    assert leaks == {1: (7, False), 2: (7, False), 3: (7, False), 4: (7, True), 5: (8, True)}
+    assert leaks == {1: (7, False), 2: (7, False), 3: (7, False), 4: (7, True), 5: (8, True), 9: (9, False)}
     assert found.keys() == passages.keys() and found[1].matched_windows == len(QUESTION.split()) - 9
 
 
+def test_items_with_few_plain_words_are_searched(spark):
+    items = [
+        "What is 15% of 240 km?",
+        "Who wrote Pride and Prejudice?",
+        "Tom has 3 kg, Ann has 5 kg, Bob has 7 kg. Total?",
+        "Tom has 13 g, Ann has 15 g, Bob has 17 g. What remains?",
+        "Define entropy.",
+    ]
+    changed = {
+        "What is 20% of 75 km?": (0, True),
+        "Sue has 4 kg, Joe has 6 kg, Kim has 9 kg. Total?": (2, True),
+        "Sue has 4 lb, Joe has 6 lb, Kim has 9 lb. What remains?": (3, True),
+        "Sue has 4 lb, Sue has 4 lb, Sue has 4 lb. What remains?": (None, None),
+        "Sue has 4 lb, Joe has 6 lb, Kim has 9 lb.": (None, None),
+        "Who wrote Romeo and Juliet?": (None, None),
+        "Shannon entropy.": (None, None),
+    }
+    passages = {text: (i, False) for i, text in enumerate(items)} | changed
+    documents = table(spark, [(i, f"{prose(i)}. {text} {prose(-i)}") for i, text in enumerate(passages)])
+    found = sorted(find_contamination(documents, table(spark, enumerate(items), ITEMS)).collect())
+    assert [(row.item_id, row.reparameterised) for row in found] == list(passages.values())
+
+
 def test_a_phrase_that_all_items_share_does_not_multiply_matches(spark):
     opening = "choose the one answer that best completes the following short passage"
     benchmark = table(spark, [(i, f"{opening} {prose(i, 20)}") for i in range(300)], ITEMS)
