@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 _RANGE_SLACK = 1.5
 _QUERY_BLOCK = 1024
 _ATTEMPTS = 3
+# On a large table, one in this many of the searched vectors is audited.
+_AUDIT_STEP = 100
 
 
 def near_duplicate_vectors(
@@ -50,8 +52,10 @@ def near_duplicate_vectors(
     vector's links. Pairs are counted where they are found, and never listed. The core of a group of near
     copies that would overflow a shard is counted exactly, as ``crowds`` describes.
 
-    The audit compares ``audit_size`` vectors with all others by brute force. While it finds a recall below
-    ``min_recall``, the search is repeated with twice the overlap and beam, and after two repeats it warns.
+    The audit covers only what the graph has to find: the links between vectors outside the cores. It compares
+    about ``audit_size`` of those or a hundredth, whichever is more, with all the others by brute force. While it
+    finds a recall below ``min_recall``, the search is repeated with twice the overlap and beam, and after two
+    repeats it warns. If no audited vector has a link, the recall is unknown and ``audit_recall`` is null.
 
     Null, empty and zero vectors, and those with null or non-finite components, link with nothing. Nor do
     vectors of different lengths link. Ids are integers. Rows that share one count once, with the smallest
@@ -68,18 +72,20 @@ def near_duplicate_vectors(
     distinct = save(rows.dropna().groupBy("vector").agg(F.min("own_id").alias("id"), F.count("*").alias("copies")))
 
     sample = distinct.rows.orderBy(F.xxhash64("id")).limit(audit_size).toArrow()
-    truth, searched, settled = _true_link_counts(distinct, sample, min_cosine), distinct, []
+    searched, settled = distinct, []
     if centres := find_centres(sample, distinct.count, shard_size, min_cosine):
         searched, *settled = settle_crowds(distinct, centres, max(1, shard_size // 2), min_cosine)
+    truth = _audited_links(searched, audit_size, min_cosine)
     for attempt in range(_ATTEMPTS):
         shards = overlapping_shards(searched, overlap << attempt, shard_size, min_cosine)
-        found = save(union_all([_search(shards, degree, beam << attempt, min_cosine), *settled]))
-        links = save(found.rows.groupBy("id").agg(F.sum("links").alias("links")))
-        if (recall := _recall(links.rows, truth)) >= min_recall:
+        found = save(_search(shards, degree, beam << attempt, min_cosine))
+        if (recall := _recall(found.rows, truth)) is None or recall >= min_recall:
             break
     else:
         log.warning("Only %.1f%% of the audited links were found", 100 * recall)
 
+    found = sum(map(save, settled), found)
+    links = save(found.rows.groupBy("id").agg(F.sum("links").alias("links")))
     roots = component_roots(found.rows.dropna().selectExpr("greatest(id, root)", "least(id, root)").distinct())
     repeated = save(distinct.rows.where("copies > 1"))
     merged = rows.join(repeated.lookup, "vector", "left").selectExpr("own_id", "coalesce(id, own_id) AS id", "copies")
@@ -91,7 +97,7 @@ def near_duplicate_vectors(
             F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"),
             F.expr("coalesce(root, id) AS component_id"),
             F.expr("coalesce(own_id = coalesce(root, id), false) AS kept"),
-            F.lit(recall).alias("audit_recall"),
+            F.lit(recall).cast("double").alias("audit_recall"),
         )
     )
 
@@ -179,7 +185,16 @@ def _earlier_clusters(lists: pa.ChunkedArray, cluster: int) -> np.ndarray:
     return marks
 
 
-def _true_link_counts(distinct: Saved, sample: pa.Table, min_cosine: float) -> dict[int, int]:
+def _audited_links(searched: Saved, audit_size: int, min_cosine: float) -> Saved:
+    """The ``id`` and ``true_links`` of the audited vectors that have any. One block is collected at a time."""
+    blocks, counts = max(1, searched.count // max(1, audit_size)), []
+    for block in range(0, blocks, _AUDIT_STEP):
+        sample = searched.rows.where(f"pmod(xxhash64(id, 'audit'), {blocks}) = {block}").toArrow()
+        counts.append(searched.rows.sparkSession.createDataFrame(_true_link_counts(searched, sample, min_cosine)))
+    return save(union_all(counts), links=F.sum("true_links"))
+
+
+def _true_link_counts(distinct: Saved, sample: pa.Table, min_cosine: float) -> pa.Table:
     """By brute force, the links that the sampled vectors have to other vectors."""
     ids = sample["id"].to_numpy()
     queries = {units.shape[1]: (rows, units) for rows, units in by_length(sample["vector"])}
@@ -195,13 +210,13 @@ def _true_link_counts(distinct: Saved, sample: pa.Table, min_cosine: float) -> d
             yield counts
 
     counts = summed(distinct.rows, (len(ids),), tally)
-    return dict(zip(ids[counts > 0].tolist(), counts[counts > 0].tolist()))
+    return pa.table({"id": ids[counts > 0], "true_links": counts[counts > 0]})
 
 
-def _recall(links: DataFrame, truth: dict[int, int]) -> float:
-    """The lower of the recall over all audited links and the mean per vector, which large groups cannot lift."""
-    if not truth:
-        return 1.0
-    found = dict(links.where(F.expr(f"id IN ({', '.join(map(str, truth))})")).collect())
-    per_vector = sum(count / truth[vector] for vector, count in found.items()) / len(truth)
-    return min(per_vector, sum(found.values()) / sum(truth.values()))
+def _recall(found: DataFrame, truth: Saved) -> float | None:
+    """The lower of the recall over all audited links and the mean per vector. None if no link was audited."""
+    if not truth.count:
+        return None
+    audited = found.join(truth.lookup, "id").groupBy("true_links").agg(F.sum("links")).collect()
+    per_vector = sum(links / true_links for true_links, links in sorted(audited)) / truth.count
+    return min(per_vector, sum(links for _, links in audited) / truth.metrics["links"])
