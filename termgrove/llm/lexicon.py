@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-# The lengths from which a term allows one edit, and two. Shorter terms lie too close to harmless words.
+# The lengths from which a term allows one edit, and two. Shorter terms lie too close to harmless words,
+# so their one edit must be a disguise: a masking sign, a digit or a doubled letter.
 EDIT_LENGTHS = (5, 9)
 
+_MASKS = frozenset("*@$0123456789")
 _MAX_STATES = 100_000
 
 
@@ -20,6 +22,13 @@ def allowed_edits(term: str) -> int:
     return sum(len(term) >= length for length in EDIT_LENGTHS)
 
 
+def _disguises(term: str) -> set[str]:
+    """``term`` with a letter doubled, or with a ``*`` put in or standing for a letter. Two letters must still show."""
+    forms = {f"{term[:i]}*{term[i + hidden :]}" for i in range(len(term) + 1) for hidden in (0, 1)}
+    forms |= {term[: i + 1] + term[i:] for i in range(len(term))}
+    return {form for form in forms if sum(map(str.isalpha, form)) >= 2}
+
+
 class _Node:
     def __init__(self) -> None:
         self.children: dict[str, _Node] = {}
@@ -40,7 +49,11 @@ class FuzzyLexicon:
 
     def __init__(self, terms: Iterable[str]):
         self._root = _Node()
+        self._disguised: dict[str, list[str]] = {}
         for term in terms:
+            if not allowed_edits(term):
+                for form in _disguises(term):
+                    self._disguised.setdefault(form, []).append(term)
             path = [self._root]
             for letter in term:
                 path.append(path[-1].children.setdefault(letter, _Node()))
@@ -62,6 +75,13 @@ class FuzzyLexicon:
                 return ()
         return state.matches
 
+    def unmasked(self, word: str) -> tuple[tuple[str, int], ...]:
+        """The terms too short for ``allowed_edits`` of which ``word`` is a disguise, each with its one edit."""
+        if len(word) > EDIT_LENGTHS[0]:
+            return ()
+        forms = [word, *(f"{word[:i]}*{word[i + 1 :]}" for i, sign in enumerate(word) if sign in _MASKS)]
+        return tuple(sorted({(term, 1) for form in forms for term in self._disguised.get(form, ()) if term != word}))
+
     def _forget_states(self) -> None:
         self._states: dict[frozenset, _State] = {}
         self._start = self._state([(self._root, 0)])

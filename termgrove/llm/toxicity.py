@@ -89,7 +89,8 @@ class ToxicityScorer:
 
         @lru_cache(_CACHED_WORDS)
         def weight(word: str) -> float:
-            matches = [*lexicon.matches(word), *((stem, 0) for stem in stems(word) if stem in self.terms)]
+            matches = [*lexicon.matches(word), *lexicon.unmasked(word)]
+            matches += [(stem, 0) for stem in stems(word) if stem in self.terms]
             if not matches or word in self.harmless:
                 return 0.0
             return max(self.terms[term] * _PER_EDIT**edits for term, edits in matches)

@@ -141,6 +141,15 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(text, is_abuse):
     assert (SCORER.probability(text.encode()) >= 0.5) == is_abuse
 
 
+def test_short_terms_are_found_in_disguise_but_not_in_other_words():
+    scorer = ToxicityScorer({"scum": 1.0, "git": 1.0, "idiot": 1.0})
+    # The masked and misspelt insults are made up for the test.
+    disguised = ["sc*m", "sc@m", "5cum", "sc*um", "scumm", "sccum", "g1t"]
+    assert {scorer.weight(word) for word in disguised} == {scorer.weight("id1ot")}
+    assert not any(map(scorer.weight, ["scam", "sum", "scrum", "sc4n", "5c0m", "get", "2024"]))
+    assert scorer.weight("scum") == 1 and scorer.probability(b"You sc*m, you scumm!") >= 0.5
+
+
 def test_copies_of_one_toxic_text_do_not_make_its_rare_words_terms(spark):
     toxic = [abusive(i) for i in range(40)] + [f"{abusive(0)} of the marmalade sort {prose(i, 2)}" for i in range(60)]
     texts = toxic + [prose(i) for i in range(100, 500)]
