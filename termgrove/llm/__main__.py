@@ -18,6 +18,9 @@ QUERIES = (
     queries.texts_without_boilerplate,
     queries.url_verdicts,
     queries.embedding_groups,
+    queries.document_languages,
+    queries.embedding_clusters,
+    queries.whitened_embeddings,
 )
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.llm.boilerplate import remove_boilerplate
+from termgrove.llm.clustering import cluster_vectors
 from termgrove.llm.decontamination import find_contamination
 from termgrove.llm.embeddings import near_duplicate_vectors
+from termgrove.llm.language_fitting import fit_language_identifier
 from termgrove.llm.mixing import cycled_weights, plan_mix
 from termgrove.llm.quality import fit_quality_classifier
 from termgrove.llm.simhash import near_duplicate_groups
@@ -21,10 +23,15 @@ from termgrove.llm.token_counts import count_tokens
 from termgrove.llm.toxicity_fitting import fit_toxicity_scorer
 from termgrove.llm.training import is_held_out
 from termgrove.llm.url_filter import judge_urls
+from termgrove.llm.vectors import is_usable, quantised
+from termgrove.llm.whitening import fit_whitening
+from termgrove.sources.scratch import save, spilled
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_COPIES = (3, 1, 2), 1.5, 2
+# Vectors become integers in steps of 1/1024. For whitening they are also moved far off the origin.
+VECTOR_SCALE, WHITENING_OFFSET = 1024, 100_000
 TOKENIZER_FILE = "piece_bpe_32k.model"
 URL_RULES = (
     ("com", "/", "allow"),
@@ -103,6 +110,46 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, from machines that have not seen the held-out third."""
+    documents, held_out = read_table(spark, data_dir, "documents"), is_held_out("doc_id", folds=3, fold=1)
+    identified = fit_language_identifier(documents.where(~held_out)).identify(documents)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among eight after ten iterations, with the inertias and a digest of its centroid."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = cluster_vectors(embeddings, dimensions=64, clusters=8, iterations=10, scale=VECTOR_SCALE, seed=3)
+    (inertia,) = found.clusters.rows.selectExpr("if(count(inertia) = count(1), try_sum(inertia), NULL)").first()
+    clusters = found.clusters.lookup.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return found.assignments.join(clusters, "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's eight strongest whitened components, one to a row, with figures by which to check them."""
+    usable = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    integers = usable.select("vec_id", quantised(F.col("embedding"), VECTOR_SCALE, WHITENING_OFFSET).alias("embedding"))
+    with spilled(spark, integers) as vectors:
+        whitening = fit_whitening(vectors, components=8)
+        error, deviation = whitening.identity_error(vectors), whitening.deviation("embedding").alias("deviation")
+        whitened = save(whitening.transform(vectors).select("vec_id", deviation, "whitened")).rows
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.mean.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", predicted.alias("predicted"))

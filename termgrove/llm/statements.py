@@ -37,3 +37,37 @@ QUALIFY row_number() OVER (
     PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC, length(rules.host) DESC
 ) = 1
 """
+
+_ASSIGNED = """
+assigned{step} AS MATERIALIZED (
+    SELECT vec_id, x, cluster, list_sum([(x[i] - centroid[i]) * (x[i] - centroid[i]) FOR i IN range(1, 65)]) AS distance
+    FROM kept, centroids{step}
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED = """
+centroids{following} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids{step} LEFT JOIN (
+        SELECT cluster, list(CAST((total - (total % size + size) % size) // size AS BIGINT) ORDER BY i) AS moved
+        FROM (SELECT cluster, i, sum(x[i]) AS total, count(*) AS size FROM assigned{step}, range(1, 65) t(i) GROUP BY ALL)
+        GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS MATERIALIZED (
+    SELECT vec_id, [CAST(floor(1024 * CAST(c AS DOUBLE)) AS BIGINT) FOR c IN embedding] AS x,
+           row_number() OVER (ORDER BY sha256('3:' || vec_id), embedding) AS place
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([c FOR c IN embedding IF isfinite(c)]) = 64
+), centroids0 AS MATERIALIZED (
+    SELECT CAST(place - 1 AS INTEGER) AS cluster, x AS centroid FROM kept WHERE place <= 8
+), {",".join(f"{_ASSIGNED},{_MOVED}".format(step=step, following=step + 1) for step in range(10))},
+{_ASSIGNED.format(step=10)}
+SELECT vec_id, cluster, CAST(distance AS BIGINT) AS distance,
+       CAST(sum(distance) OVER (PARTITION BY cluster) AS BIGINT) AS cluster_inertia,
+       CAST(sum(distance) OVER () AS BIGINT) AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned10 JOIN centroids10 USING (cluster)
+"""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 FOLDS = 5
 
 
-def is_held_out(id_column: str) -> Column:
-    """True for the fifth of all ids whose labels are kept back to measure a classifier."""
-    return F.crc32(F.col(id_column).cast("string").cast("binary")) % FOLDS == 0
+def is_held_out(id_column: str, folds: int = FOLDS, fold: int = 0) -> Column:
+    """True for the ids of one ``fold``, by default a fifth of all, whose labels are kept back to measure a model."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold
 
 
 def labelled_sample(
