@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 _DATABASE = "database:"
 
+_Rows = TypeVar("_Rows", DataFrame, StoredTable)
+
 
 class Workspace:
     """Input tables in ``data_dir``, overlaid with the tables that jobs published to ``store_dir``.
@@ -128,6 +130,6 @@ class Workspace:
         return Workspace(self.spark, self.data_dir, self.store_dir, vocabulary_dir=self.vocabulary_dir, history=history)
 
 
-def quarantined(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def quarantined(tables: Mapping[str, _Rows]) -> dict[str, _Rows]:
     """The names under which rows that were set aside are published."""
     return {f"{name}_quarantine": rows for name, rows in tables.items()}
