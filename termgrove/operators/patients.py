@@ -179,13 +179,16 @@ def unplaced_diagnoses(tree: DataFrame, concept: DataFrame, links: DataFrame, fa
         .where("is_placed IS NULL")
         .join(known, "concept_id", "left")
         .fillna(False, "is_known")
-        .join(_nearest_placed(links, placed), "concept_id", "left")
+        .join(nearest_placed(links, placed), "concept_id", "left")
         .select("concept_id", "is_known", "facts", "patients", "nearest_concept_id", "levels")
     )
 
 
-def _nearest_placed(links: DataFrame, placed: Saved) -> DataFrame:
-    """Walks down from all placed concepts at once, and only into those that are not."""
+def nearest_placed(links: DataFrame, placed: Saved) -> DataFrame:
+    """``concept_id``, ``nearest_concept_id`` and ``levels`` for the concepts below ``placed`` ones that are not placed.
+
+    Walks down from all placed concepts at once. Those that it starts from are listed too, with 0 levels.
+    """
     # An anti join would be moved into the making of the links, where a hot child cannot be split.
     marked = links.join(placed.lookup.withColumnRenamed("concept_id", CHILD), CHILD, "left")
     gaps = save(marked.where("is_placed IS NULL").select(PARENT, CHILD))

@@ -52,6 +52,10 @@ class Condensation:
         absorbed = self.merges.lookup.where("id <> merged_into").selectExpr("id AS concept_id")
         return concept.join(absorbed, "concept_id", "left_anti")
 
+    def merged(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace each concept in ``column`` by the one that stands for it."""
+        return _relabel(rows, column, self.merges) if self.merges.count else rows
+
     def for_each_member(self, rows: DataFrame, column: str) -> DataFrame:
         """Repeat each row whose ``column`` stands for a cycle, once for every concept on it."""
         if not self.merges.count:
