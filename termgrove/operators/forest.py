@@ -92,6 +92,23 @@ def nearest_above(tree: DataFrame, marked: Saved) -> DataFrame:
     return folded.where("marked_id IS NOT NULL").selectExpr("id", "marked_id", "depth + 1 AS distance")
 
 
+def on_cycles(nodes: DataFrame) -> Saved:
+    """The ``id`` of each node that is its own ancestor.
+
+    Each pass keeps the nodes on which some jump lands, and lengthens the jumps. Once it keeps them all, the jumps
+    only permute them, which is so on cycles alone.
+    """
+    jumps, span = save(nodes.select("id", "parent_id").dropna()), 1
+    while True:
+        longer = jumps.rows.join(jumps.distinct("parent_id AS id").lookup, "id", "left_semi")
+        for _ in range(JUMPS_PER_PASS):
+            longer = longer.toDF("id", "_via").join(jumps.lookup.toDF("_via", "parent_id"), "_via").drop("_via")
+        kept, span = _save_pass(longer, span), span * (JUMPS_PER_PASS + 1)
+        if kept.count in (0, jumps.count):
+            return kept.view(kept.rows.select("id"))
+        jumps = kept
+
+
 def sum_below(nodes: DataFrame, *weights: str) -> Saved:
     """For each node with children: ``children``, ``descendants``, ``height`` and the sums of ``weights``.
 

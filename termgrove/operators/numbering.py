@@ -39,6 +39,19 @@ def total_before(
     return slices.join(carried.lookup, ["_slice", *by], "left").select(*rows.columns, total.alias(name))
 
 
+def cut_evenly(
+    rows: DataFrame, name: str, weight: str, order: Sequence[Column | str], min_weight: int, max_pieces: int
+) -> DataFrame:
+    """Add column ``name``, which cuts the total ``order`` into at most ``max_pieces`` pieces of about equal ``weight``.
+
+    Pieces aim at no less than ``min_weight``. A row belongs where its middle falls, so a very heavy one stands alone.
+    """
+    weighed = save(rows, total=F.coalesce(F.sum(weight), F.lit(0)))
+    size = max(weighed.metrics["total"] // max_pieces + 1, min_weight)
+    placed = total_before(weighed.rows, name, weight, order)
+    return placed.withColumn(name, F.expr(f"({name} + {weight} div 2) div {size}"))
+
+
 def repeat_up_to(rows: DataFrame, name: str, last: Column) -> DataFrame:
     """Repeat each row with column ``name`` running from 0 to ``last``; long series span many tasks."""
     blocks = rows.withColumn("_last", last.cast("bigint")).where("_last >= 0")
