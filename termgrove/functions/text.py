@@ -11,6 +11,14 @@ def match_key(text: Column | str, case_sensitive: bool = False) -> Column:
     return F.rtrim(text) if case_sensitive else F.lower(F.rtrim(text))
 
 
+def collated_key(text: Column | str, collation: str | None) -> Column:
+    """``text`` without trailing spaces, to be compared and sorted by a Spark collation; without one, its ``match_key``.
+
+    ``UTF8_BINARY`` compares exactly, and ``UNICODE_CI_AI`` ignores case and accents and sorts like a dictionary.
+    """
+    return match_key(text) if collation is None else F.collate(F.rtrim(text), collation)
+
+
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits in ``text``, in order. Null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.nodes import is_pending, run_timestamp
-from termgrove.functions.text import match_key
+from termgrove.functions.text import collated_key
 from termgrove.operators.frames import filter_early
 from termgrove.operators.numbering import number_rows
 from termgrove.sources.scratch import Saved, save
@@ -22,18 +22,19 @@ from termgrove.sources.scratch import Saved, save
 _PREFERENCES = (("add_datetime", "root_id"), ("add_datetime",), ("root_id",), ())
 
 
-def pending_nodes(tree: DataFrame, added_at: datetime | None = None) -> DataFrame:
+def pending_nodes(tree: DataFrame, added_at: datetime | None = None, collation: str | None = None) -> DataFrame:
     """The pending nodes, or those of the import at ``added_at``, with the ``external_key`` they wait for."""
     pending = tree.where(is_pending())
     if added_at is not None:
         pending = pending.where(F.col("add_datetime") == run_timestamp(added_at))
-    return pending.select("id", match_key("external_parent_id").alias("external_key"), "add_datetime", "root_id")
+    key = collated_key("external_parent_id", collation).alias("external_key")
+    return pending.select("id", key, "add_datetime", "root_id")
 
 
-def key_holders(tree: DataFrame) -> DataFrame:
+def key_holders(tree: DataFrame, collation: str | None = None) -> DataFrame:
     """The nodes that have an external id, with its ``external_key``."""
     holders = tree.where("external_id IS NOT NULL")
-    return holders.select("id", match_key("external_id").alias("external_key"), "add_datetime", "root_id")
+    return holders.select("id", collated_key("external_id", collation).alias("external_key"), "add_datetime", "root_id")
 
 
 def contenders(holders: DataFrame) -> DataFrame:
