@@ -13,6 +13,10 @@ class VersionConflictError(TermgroveError):
     """Another job has already published the version that this one was about to write."""
 
 
+class VersionExpiredError(TermgroveError):
+    """The version that was asked for has expired, and its files may be gone."""
+
+
 class RequestRejectedError(TermgroveError):
     """A single import or delete cannot be carried out. ``status`` says why."""
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from termgrove.sources.scratch import Saved, save
 
@@ -16,6 +18,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A short list as a table, without any Python on the executors. Values missing at the end of a row are null."""
+    columns = StructType.fromDDL(schema)
+    listed = F.from_json(F.lit(json.dumps([dict(zip(columns.names, row)) for row in rows])), ArrayType(columns))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+
 def over_all_tasks(table: Saved, key: str) -> DataFrame:
     """Partition by ``key`` ahead of a step that costs much for each row.
 
@@ -52,3 +61,10 @@ def update_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
     changed = F.isnotnull("_change")
     updates = {name: F.when(changed, F.col(f"_change.{name}")).otherwise(F.col(name)) for name in columns}
     return joined.withColumns(updates).drop("_change")
+
+
+def changed_by(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``table`` in which ``update_by_id`` would alter a value."""
+    values = F.struct(*(name for name in changes.columns if name != "id"))
+    wanted = changes.select(F.col("id").alias("_id"), values.alias("_change"))
+    return table.join(wanted, (F.col("id") == F.col("_id")) & (values != F.col("_change")), "left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.operators.frames import union_all
+from termgrove.sources.buckets import SLICE, Bucketed
 from termgrove.sources.scratch import Saved, save, splittable
 
 LEVELS_PER_CHECKPOINT = 6
@@ -24,13 +25,18 @@ Hop = Callable[[DataFrame], DataFrame]
 
 
 def along(edges: Saved, source: str, target: str, *extra: str) -> Hop:
-    """The hop from ``source`` to ``target``, which also adds the edge's ``extra`` columns."""
-    steps = edges.lookup.where(f"{source} IS NOT NULL AND {target} IS NOT NULL")
-    steps = steps.selectExpr(f"{source} AS _from", f"{target} AS node", *extra)
+    """The hop from ``source`` to ``target``, which also adds the edge's ``extra`` columns.
+
+    Edges that are too many to broadcast stay where they are if they lie in buckets by ``source``.
+    """
+    in_buckets = isinstance(edges, Bucketed) and edges.key == source and not edges.is_small
+    on = ["_from", SLICE] if in_buckets else ["_from"]
+    steps = (edges.rows if in_buckets else edges.lookup).where(f"{source} IS NOT NULL AND {target} IS NOT NULL")
+    steps = steps.selectExpr(f"{source} AS _from", *on[1:], f"{target} AS node", *extra)
 
     def hop(rows: DataFrame) -> DataFrame:
-        rows = rows if edges.is_small else splittable(rows)
-        return rows.withColumnRenamed("node", "_from").join(steps, "_from").drop("_from")
+        rows = (rows if edges.is_small else splittable(rows)).withColumnRenamed("node", "_from")
+        return (edges.to_slices(rows, "_from") if in_buckets else rows).join(steps, on).drop(*on)
 
     return hop
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from termgrove.errors import TermgroveError
 from termgrove.functions.nodes import run_timestamp
-from termgrove.operators.cascade import find_subtrees, list_rows, remove_nodes, rows_of_nodes, with_first_request
-from termgrove.plans.deletes import REFUSED_DELETES
-from termgrove.sources.schemas import CATALOG_TABLES, DELETE_REQUEST, TREE
+from termgrove.operators.cascade import list_rows, remove_nodes, rows_of_nodes, with_first_request
+from termgrove.plans.deletes import REFUSED_DELETES, subtrees_below
+from termgrove.plans.editing import publish_without
+from termgrove.sources.schemas import CATALOG_TABLES, DELETE_REQUEST
 from termgrove.sources.scratch import save_all
 from termgrove.sources.workspace import Workspace
 
@@ -30,7 +31,7 @@ def delete_to_archive(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     workspace = Workspace(spark, data_dir, store_dir)
     catalog, requests = workspace.catalog(), workspace.table(DELETE_REQUEST)
-    subtrees = find_subtrees(catalog[TREE], requests)
+    subtrees = subtrees_below(workspace, requests)
     doomed, version = subtrees.doomed_ids(), F.lit(workspace.version.number + 1).alias("deleted_in")
     records = {
         **{ARCHIVES[name]: rows for name, rows in rows_of_nodes(catalog, doomed).items()},
@@ -38,7 +39,7 @@ def delete_to_archive(spark: SparkSession, data_dir: str, store_dir: str | None
         ARCHIVED_SUBTREES: subtrees.doomed.rows.select("node_id", "id", version),
         REFUSED_DELETES: subtrees.refused(requests),
     }
-    workspace.publish(remove_nodes(catalog, doomed), append=records)
+    publish_without(workspace, doomed, append=records)
     return list_rows({name: workspace.table(archive) for name, archive in ARCHIVES.items()})
 
 

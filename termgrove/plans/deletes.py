@@ -15,7 +15,9 @@ from termgrove.errors import RequestRejectedError
 from termgrove.operators import cascade
 from termgrove.operators.cascade import Subtrees, find_subtrees
 from termgrove.operators.numbering import number_rows
-from termgrove.sources.schemas import DELETE_REQUEST, QUERY_DEPENDENCY, TREE, Catalog
+from termgrove.plans.editing import publish_without
+from termgrove.plans.indexes import outline_tree, stored_outline
+from termgrove.sources.schemas import DELETE_REQUEST, QUERY_DEPENDENCY, TREE
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
 
@@ -27,11 +29,12 @@ REFUSED_DELETES = "refused_deletes"
 def delete_descendants(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Carry out all rows of ``delete_request`` together, and list the catalog rows that survive.
 
-    Publishes the seven catalog tables as one version, and adds refused requests to ``refused_deletes``.
+    Publishes the seven catalog tables as one version, and adds refused requests to ``refused_deletes``. Of a
+    stored table, only the folders that lose a row are rewritten.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    catalog, requests = workspace.catalog(), workspace.table(DELETE_REQUEST)
-    return _delete(workspace, catalog, requests, find_subtrees(catalog[TREE], requests))
+    requests = workspace.table(DELETE_REQUEST)
+    return _delete(workspace, requests, subtrees_below(workspace, requests))
 
 
 def delete_below(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, node_id: str | None) -> DataFrame:
@@ -39,47 +42,65 @@ def delete_below(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
     A null or unknown id removes nothing. A refused delete raises ``RequestRejectedError``.
     """
-    node = F.lower(F.lit(node_id).cast("string")).alias("node_id")
-    request = spark.range(1, 2, numPartitions=1).select(F.col("id").alias("request_id"), node)
     workspace = Workspace(spark, data_dir, store_dir)
-    catalog = workspace.catalog()
-    subtrees = find_subtrees(catalog[TREE], request)
+    return _delete(workspace, *subtree_of_one(workspace, node_id))
+
+
+def subtrees_below(workspace: Workspace, requests: DataFrame) -> Subtrees:
+    """What lies below each ``node_id``: by a range join if the store has a current outline, and else by a walk."""
+    tree = workspace.table(TREE)
+    outline = stored_outline(workspace, tree)
+    return outline.subtrees(requests) if outline else find_subtrees(tree, requests)
+
+
+def subtree_of_one(workspace: Workspace, node_id: str | None) -> tuple[DataFrame, Subtrees]:
+    """One call as a request, and what lies below its node. Raises if the delete is refused."""
+    node = F.lower(F.lit(node_id).cast("string")).alias("node_id")
+    request = workspace.spark.range(1, 2, numPartitions=1).select(F.col("id").alias("request_id"), node)
+    subtrees = subtrees_below(workspace, request)
     if subtrees.blockers.count:
         raise RequestRejectedError(subtrees.refused(request).first()["reason"], f"nothing was deleted below {node_id}")
-    return _delete(workspace, catalog, request, subtrees)
+    return request, subtrees
 
 
-def _delete(workspace: Workspace, catalog: Catalog, requests: DataFrame, subtrees: Subtrees) -> DataFrame:
+def _delete(workspace: Workspace, requests: DataFrame, subtrees: Subtrees) -> DataFrame:
     doomed = subtrees.doomed_ids()
     log.info("Deleting %d nodes", doomed.count)
     if subtrees.blockers.count:
         log.warning("Some delete requests were refused; see %s", REFUSED_DELETES)
-    workspace.publish(
-        cascade.remove_nodes(catalog, doomed),
-        append={REFUSED_DELETES: subtrees.refused(requests)},
-        notes={"last delete": {"nodes": doomed.count}},
-    )
+    refusals = {REFUSED_DELETES: subtrees.refused(requests)}
+    publish_without(workspace, doomed, append=refusals, notes={"last delete": {"nodes": doomed.count}})
     return cascade.list_rows(workspace.catalog()).select("table_name", "row_id")
 
 
 def find_descendants(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the nodes that each delete request would remove, with their depth and position by descending id."""
-    requests, tree = Workspace(spark, data_dir, store_dir).tables(DELETE_REQUEST, TREE)
-    doomed = find_subtrees(tree, requests).doomed
+    workspace = Workspace(spark, data_dir, store_dir)
+    requests, tree = workspace.tables(DELETE_REQUEST, TREE)
+    doomed = subtrees_below(workspace, requests).doomed
     nodes = tree.select("id", "parent_id", "root_id").join(doomed.lookup, "id")
     listed = nodes.join(requests.select("request_id", "node_id"), "node_id")
     listed = listed.select("request_id", "id", "parent_id", "root_id", "depth")
     return number_rows(listed, "position", [F.desc("id")], by=["request_id"])
 
 
+def find_descendants_by_outline(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """``find_descendants`` by a range join. Runs ``outline_tree`` first unless the store has this tree's outline."""
+    workspace = Workspace(spark, data_dir, store_dir)
+    if not stored_outline(workspace, workspace.table(TREE)):
+        outline_tree(spark, data_dir, workspace.store_dir)
+    return find_descendants(spark, data_dir, workspace.store_dir)
+
+
 def delete_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Dry run: count the rows that each delete request would remove under each cascade rule."""
     workspace = Workspace(spark, data_dir, store_dir)
     catalog, requests = workspace.catalog(), workspace.table(DELETE_REQUEST)
-    return cascade.count_removals(catalog, requests, find_subtrees(catalog[TREE], requests))
+    return cascade.count_removals(catalog, requests, subtrees_below(workspace, requests))
 
 
 def delete_impact_on_queries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Warn which saved queries would lose nodes they depend on if all delete requests ran."""
-    requests, tree, dependencies = Workspace(spark, data_dir, store_dir).tables(DELETE_REQUEST, TREE, QUERY_DEPENDENCY)
-    return cascade.query_losses(dependencies, save(find_subtrees(tree, requests).first_requests(requests)))
+    workspace = Workspace(spark, data_dir, store_dir)
+    requests, dependencies = workspace.tables(DELETE_REQUEST, QUERY_DEPENDENCY)
+    return cascade.query_losses(dependencies, save(subtrees_below(workspace, requests).first_requests(requests)))

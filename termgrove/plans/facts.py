@@ -18,11 +18,16 @@ from termgrove.operators import patients, sketches
 from termgrove.operators.ancestry import condensed_pairs, pairs_below
 from termgrove.operators.episodes import merge_into_episodes
 from termgrove.operators.expansion import expand_requests, left_out_concepts
+from termgrove.operators.frames import union_all
 from termgrove.operators.patients import FACT_ID
+from termgrove.operators.ranges import FIRST, LAST
 from termgrove.operators.recoding import recode
+from termgrove.operators.shelving import facts_in_ranges
 from termgrove.operators.structure import condense
 from termgrove.operators.vocabulary import build_hierarchy, concepts_under_roots, hierarchy_links, in_force
+from termgrove.plans.indexes import CONCEPT_RANGES, SHELVED_FACTS, index_facts_by_hierarchy, shelved_facts
 from termgrove.plans.vocabulary import ANCESTORS, load_hierarchy
+from termgrove.sources.origins import is_current
 from termgrove.sources.schemas import (
     CONCEPT,
     FACT_CONCEPT_COLUMNS,
@@ -32,7 +37,7 @@ from termgrove.sources.schemas import (
     RELATIONSHIP,
     TREE,
 )
-from termgrove.sources.scratch import save
+from termgrove.sources.scratch import concurrently, save
 from termgrove.sources.workspace import Workspace
 
 EPISODES = "diagnosis_episodes"
@@ -42,15 +47,39 @@ UNRESOLVED_FACTS = "unresolved_facts"
 
 
 def facts_under_concept(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Select the facts under each requested root in the request's fact column, as a node's predicate would."""
+    """Select the facts under each requested root in the request's fact column, as a node's predicate would.
+
+    If ``index_facts_by_hierarchy`` has ordered these facts by both columns, only the ranges of the roots are read.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     requests, concept, relationship, facts = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, FACTS)
     asked = _on_diagnoses(requests).select("root_concept_id", "concept_id_column").distinct()
+    if _is_indexed(workspace, concept, relationship, facts):
+        return union_all(concurrently(spark, *(partial(_look_up, workspace, asked, name) for name in SHELVED_FACTS)))
     wanted = concepts_under_roots(asked, concept, relationship).drop("depth").join(asked, "root_concept_id")
     selected = patients.select_facts(facts, save(_numbered(wanted)))
     return selected.select("root_concept_id", "concept_id_column", FACT_ID, "person_id", "concept_id")
 
 
+def facts_under_concept_by_index(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """``facts_under_concept`` by range lookups. Builds the index first unless the store has that of these tables."""
+    workspace = Workspace(spark, data_dir, store_dir)
+    if not _is_indexed(workspace, *workspace.tables(CONCEPT, RELATIONSHIP, FACTS)):
+        index_facts_by_hierarchy(spark, data_dir, workspace.store_dir, source_concepts=True)
+    return facts_under_concept(spark, data_dir, workspace.store_dir)
+
+
+def _is_indexed(workspace: Workspace, *sources: DataFrame) -> bool:
+    return all(is_current(workspace, name, *sources) for name in SHELVED_FACTS.values())
+
+
+def _look_up(workspace: Workspace, asked: DataFrame, column: str) -> DataFrame:
+    ranges = workspace.table(CONCEPT_RANGES).selectExpr("concept_id AS root_concept_id", FIRST, LAST)
+    ranges = ranges.join(asked.where(F.col("concept_id_column") == column), "root_concept_id")
+    found = facts_in_ranges(shelved_facts(workspace, column), ranges)
+    return found.selectExpr("root_concept_id", "concept_id_column", FACT_ID, "person_id", f"{column} AS concept_id")
+
+
 def node_patient_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, stored_ancestors: bool = False
 ) -> DataFrame:

@@ -18,13 +18,14 @@ from termgrove.operators.grafting import (
     import_log,
     last_per_target,
     new_nodes,
-    stamp_targets,
-    stamps_hold,
+    target_stamps,
     unfold_paths,
     with_node_counts,
 )
 from termgrove.operators.ids import require_unused
 from termgrove.operators.vocabulary import concepts_under_roots, name_ends
+from termgrove.plans.editing import patch_table, publish_updated, update
+from termgrove.plans.indexes import bucket_hierarchy_links, stored_hierarchy
 from termgrove.sources.schemas import COLUMNS, CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE, Catalog, conform
 from termgrove.sources.scratch import Saved, concurrently
 from termgrove.sources.store import StoredTable
@@ -57,9 +58,8 @@ def import_hierarchy(
     names the vocabulary's location if that is not ``data_dir``.
     """
     workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
-    requests, concept, relationship, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
-    expanded = expand_requests(requests, concept, relationship, tree, case_sensitive=case_sensitive)
-    return _publish_import(workspace, write_import(workspace, expanded, tree, seed, run_time))
+    expanded = expand(workspace, case_sensitive=case_sensitive)
+    return _publish_import(workspace, write_import(workspace, expanded, seed, run_time))
 
 
 def import_branch(
@@ -86,16 +86,10 @@ def import_branch(
     other problem raises ``RequestRejectedError`` before anything is written. The remaining options
     are those of ``import_hierarchy``.
     """
-    arguments = (1, None, target_id, display_prefix, root_concept_id, concept_id_column, batch_size, domains, classes)
-    values = (F.lit(value).alias(name) for name, value in zip(COLUMNS[IMPORT_REQUEST], arguments, strict=True))
-    request = conform(IMPORT_REQUEST, spark.range(0, 1, numPartitions=1).select(*values))
     workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
-    concept, relationship, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
-    expanded = expand_requests(request, concept, relationship, tree, case_sensitive=case_sensitive)
-    status = expanded.requests.rows.first()["status"]
-    if status not in ("ok", "empty"):
-        raise RequestRejectedError(status, REJECTIONS[status])
-    return _publish_import(workspace, write_import(workspace, expanded, tree, seed, run_time))
+    arguments = (target_id, display_prefix, root_concept_id, concept_id_column, batch_size, domains, classes)
+    expanded = expand_one(workspace, 1, *arguments, case_sensitive=case_sensitive)
+    return _publish_import(workspace, write_import(workspace, expanded, seed, run_time))
 
 
 def log_import_calls(
@@ -108,17 +102,17 @@ def log_import_calls(
     the call overwrote on its target. Later calls on the same store continue the log.
     """
     workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
-    requests, concept, relationship, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
+    requests, tree = workspace.tables(IMPORT_REQUEST, TREE)
     earlier = workspace.table_or_empty(IMPORT_CALLS, "position bigint, run_time timestamp_ntz")
     expanded, timed = concurrently(
         spark,
-        lambda: expand_requests(requests, concept, relationship, tree),
+        lambda: expand(workspace, requests),
         lambda: calls.schedule(requests.select(*COLUMNS[IMPORT_REQUEST]), earlier, tree),
     )
     accepted = calls.overwrites(expanded.accepted, timed, tree)
     nodes = calls.at_run_times(new_nodes(expanded, accepted, Run()), accepted)
     stamps = last_per_target(accepted, "position") if expanded.adds_nodes else None
-    written = _write_graft(workspace, tree, nodes, accepted, stamps)
+    written = _write_graft(workspace, nodes, accepted, stamps)
     logged = calls.describe(timed, expanded.requests, accepted)
     written |= workspace.write({IMPORT_CALLS: with_node_counts(logged, workspace.store.read(written[IMPORTED_NODES]))})
     workspace.commit(written, append=(IMPORTED_NODES, IMPORT_CALLS))
@@ -140,7 +134,6 @@ def recover_import_calls(spark: SparkSession, data_dir: str, store_dir: str | No
 def write_import(
     workspace: Workspace,
     expanded: Expansion,
-    tree: DataFrame,
     seed: str | None = None,
     run_time: datetime | None = None,
     stamps: Saved | None = None,
@@ -154,17 +147,18 @@ def write_import(
     run = Run(seed or new_seed(), run_time or datetime.now())
     nodes = new_nodes(expanded, accepted, run)
     if seed is not None:
-        require_unused(nodes, tree)
+        require_unused(nodes, workspace.table(TREE))
     stamps = (stamps or last_per_target(accepted)) if expanded.adds_nodes else None
-    written = _write_graft(workspace, tree, nodes, accepted, stamps)
+    written = _write_graft(workspace, nodes, accepted, stamps)
     stored = workspace.store.read(written[IMPORTED_NODES])
     return written | workspace.write({IMPORT_LOG: import_log(expanded.requests.rows, stored, run)})
 
 
 def write_nodes(workspace: Workspace, nodes: DataFrame, requests: Saved) -> StoredTable:
     """Write new nodes so that no file holds more of a request's nodes than its ``batch_size``."""
+    write = partial(workspace.store.write, IMPORTED_NODES, partition_by="request")
     writes = (
-        partial(workspace.store.write, IMPORTED_NODES, _by_request(rows), partition_by="request", max_file_rows=limit)
+        partial(write, _by_request(rows), options={"maxRecordsPerFile": limit} if limit else {})
         for limit, rows in batching.by_file_limit(nodes, requests).items()
     )
     first, *others = concurrently(workspace.spark, *writes)
@@ -176,16 +170,14 @@ def _by_request(nodes: DataFrame) -> DataFrame:
 
 
 def _write_graft(
-    workspace: Workspace, tree: DataFrame, nodes: DataFrame, requests: Saved, stamps: Saved | None
+    workspace: Workspace, nodes: DataFrame, requests: Saved, stamps: Saved | None
 ) -> dict[str, StoredTable]:
-    """Write the nodes and, if there are ``stamps``, the tree. A stored tree is rewritten only to change one."""
+    """Write the nodes and, if there are ``stamps``, those folders of the tree in which they change a target."""
     if stamps is None:
         return {IMPORTED_NODES: write_nodes(workspace, nodes, requests)}
 
     def stamped() -> StoredTable:
-        if workspace.is_stored(TREE) and stamps_hold(tree, stamps):
-            return workspace.version.tables[TREE]
-        return workspace.store.write(TREE, stamp_targets(tree, stamps))
+        return patch_table(workspace, TREE, update(target_stamps(stamps))).table
 
     old, new = concurrently(workspace.spark, stamped, lambda: write_nodes(workspace, nodes, requests))
     return {TREE: workspace.store.extend(TREE, old, new), IMPORTED_NODES: new}
@@ -226,9 +218,37 @@ def publish_with_nodes(
     return workspace.store.read(written[TREE]), workspace.store.read(new)
 
 
-def expand(workspace: Workspace) -> Expansion:
-    """Judge the workspace's import requests against its tree."""
-    return expand_requests(*workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE))
+def expand(workspace: Workspace, requests: DataFrame | None = None, *, case_sensitive: bool = False) -> Expansion:
+    """Judge import requests, by default the workspace's, against its tree. Stored links are used while current."""
+    if requests is None:
+        requests, *vocabulary, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
+    else:
+        *vocabulary, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
+    hierarchy = None if case_sensitive else stored_hierarchy(workspace, *vocabulary)
+    return expand_requests(requests, *vocabulary, tree, case_sensitive=case_sensitive, hierarchy=hierarchy)
+
+
+def expand_one(workspace: Workspace, request_id: int, *arguments: object, case_sensitive: bool = False) -> Expansion:
+    """Judge one call, with ``arguments`` in the order of ``import_request``. Raises unless it is valid or empty."""
+    named = zip(COLUMNS[IMPORT_REQUEST], (request_id, None, *arguments), strict=True)
+    request = workspace.spark.range(0, 1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in named))
+    expanded = expand(workspace, conform(IMPORT_REQUEST, request), case_sensitive=case_sensitive)
+    status = expanded.requests.rows.first()["status"]
+    if status not in ("ok", "empty"):
+        raise RequestRejectedError(status, REJECTIONS[status])
+    return expanded
+
+
+def expand_stored_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the links that each valid request reaches, by a walk over the bucketed links.
+
+    Runs ``bucket_hierarchy_links`` first unless the store has those of this vocabulary.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    if not stored_hierarchy(workspace, *workspace.tables(CONCEPT, RELATIONSHIP)):
+        bucket_hierarchy_links(spark, data_dir, workspace.store_dir)
+    expanded = expand(workspace.reopened())
+    return expanded.links_of(expanded.accepted).rows
 
 
 def validate_import_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -248,20 +268,28 @@ def import_report(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return expansion.summarize(expand(Workspace(spark, data_dir, store_dir)))
 
 
-def stage_import_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stage_import_links(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, collation: str | None = None
+) -> DataFrame:
     """List each valid request's links in name order, numbered and cut into batches.
 
-    Publishes them as ``import_staging``, superseding any earlier staging table.
+    Publishes them as ``import_staging``, superseding any earlier staging table. Names are sorted in lower case by
+    code point, or else by the Spark ``collation`` given, such as ``UTF8_BINARY`` or ``UNICODE_CI_AI``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     expanded = expand(workspace)
     named = name_ends(expanded.links_of(expanded.accepted).rows, expanded.concept)
-    staged = batching.assign_batches(batching.number_links(named), expanded.accepted)
+    staged = batching.assign_batches(batching.number_links(named, collation), expanded.accepted)
     ends = (f"{end}_concept_{field}" for end in ("parent", "child") for field in ("id", "name", "code"))
     workspace.publish({IMPORT_STAGING: staged.select("request_id", "row_id", "batch", *ends)})
     return workspace.table(IMPORT_STAGING)
 
 
+def stage_links_by_exact_name(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stage the links in the order of a database with a binary collation, in which capitals come first."""
+    return stage_import_links(spark, data_dir, store_dir, collation="UTF8_BINARY")
+
+
 def import_batch_progress(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the batches of each valid import request, with their row ranges and progress figures."""
     return batching.batch_progress(expand(Workspace(spark, data_dir, store_dir)).accepted.rows)
@@ -270,12 +298,12 @@ def import_batch_progress(spark: SparkSession, data_dir: str, store_dir: str | N
 def stamp_import_targets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give the target of each valid request its root concept's external id, and mark it as a parent.
 
-    Of several requests for one target, the highest id wins. Publishes the tree, and returns every node
-    with the ``request_id`` that stamped it, if any.
+    Of several requests for one target, the highest id wins. Publishes the tree, of which only the folders
+    with a changed target are rewritten, and returns every node with the ``request_id`` that stamped it, if any.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     winners = last_per_target(expand(workspace).accepted)
-    workspace.publish({TREE: stamp_targets(workspace.table(TREE), winners)})
+    publish_updated(workspace, target_stamps(winners))
     stamped = workspace.table(TREE).join(winners.lookup.selectExpr("target_id AS id", "request_id"), "id", "left")
     return stamped.select("id", "request_id", "external_id", "is_parent", "content_last_update_datetime")
 

@@ -13,10 +13,10 @@ from termgrove.functions.nodes import run_timestamp
 from termgrove.operators import indexing, linking, repairs
 from termgrove.operators.cascade import list_rows, pointer_values, remove_nodes, repoint, rows_of_nodes
 from termgrove.operators.expansion import DEFAULT_BATCH_SIZE
-from termgrove.operators.frames import update_by_id
 from termgrove.operators.ids import require_unused, sequential_ids
 from termgrove.operators.patients import unused_nodes
 from termgrove.operators.vocabulary import hierarchy_links
+from termgrove.plans.editing import publish_updated, publish_without
 from termgrove.sources.schemas import (
     CONCEPT,
     DEPENDENT_POINTERS,
@@ -84,38 +84,54 @@ def rekey_catalog(
 
 
 def link_pending_nodes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, added_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    added_at: datetime | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Link the nodes that stopped imports left without a parent, or only those added at ``added_at``.
 
-    Returns each pending node with its new ``parent_id`` and its number of ``candidates``.
+    External ids are compared without regard to case, or else by the Spark ``collation`` given, such as ``UTF8_BINARY``.
+    Trailing spaces never count. Returns each pending node with its new ``parent_id`` and its number of ``candidates``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     tree = workspace.table(TREE)
-    pending, holders = save(linking.pending_nodes(tree, added_at)), linking.key_holders(tree)
+    pending, holders = save(linking.pending_nodes(tree, added_at, collation)), linking.key_holders(tree, collation)
     parents, counts = concurrently(
         spark, lambda: linking.best_parents(pending, holders), lambda: linking.count_candidates(pending, holders)
     )
     links = save(parents.join(counts, "id"), linked=F.count("parent_id"))
     report = {"pending": links.count, "linked": links.metrics["linked"]}
-    linked = update_by_id(tree, links.lookup.select("id", "parent_id"))
-    workspace.publish({TREE: linked}, notes={"last linking": report})
+    publish_updated(workspace, links.lookup.select("id", "parent_id"), notes={"last linking": report})
     log.info("Linked %(linked)d of %(pending)d pending nodes", report)
     return links.rows
 
 
+def link_exact_matches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Link pending nodes only to parents whose external id matches in case too, as codes like Pa and pA need."""
+    return link_pending_nodes(spark, data_dir, store_dir, collation="UTF8_BINARY")
+
+
 def link_top_n(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, n: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    n: int = DEFAULT_BATCH_SIZE,
+    collation: str | None = None,
 ) -> DataFrame:
     """Link only the ``n`` pending nodes with the lowest ids, to work off a backlog in bounded steps.
 
-    Nodes without a candidate parent take up no place, so repeated calls always make progress.
+    Nodes without a candidate parent take up no place, so repeated calls always make progress. For ``collation``,
+    see ``link_pending_nodes``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     tree = workspace.table(TREE)
-    parents = linking.best_parents(save(linking.pending_nodes(tree)), linking.key_holders(tree))
-    links = save(linking.first_links(parents, n))
-    workspace.publish({TREE: update_by_id(tree, links.lookup.select("id", "parent_id"))})
+    pending = save(linking.pending_nodes(tree, collation=collation))
+    links = save(linking.first_links(linking.best_parents(pending, linking.key_holders(tree, collation)), n))
+    publish_updated(workspace, links.lookup.select("id", "parent_id"))
     return links.rows
 
 
@@ -133,7 +149,7 @@ def relabel_nodes(
     outdated = save(repairs.outdated_labels(tree, concept))
     changes = outdated.lookup.selectExpr("id", "new_name AS ui_display_name", "new_text AS ui_display_text")
     changes = changes.withColumn("content_last_update_datetime", run_timestamp(run_time or datetime.now()))
-    workspace.publish({TREE: update_by_id(tree, changes)})
+    publish_updated(workspace, changes)
     return outdated.rows
 
 
@@ -160,7 +176,7 @@ def repair_parent_flags(spark: SparkSession, data_dir: str, store_dir: str | Non
     workspace = Workspace(spark, data_dir, store_dir)
     tree = workspace.table(TREE)
     wrong = save(repairs.wrong_parent_flags(tree))
-    workspace.publish({TREE: update_by_id(tree, wrong.lookup.select("id", "is_parent"))})
+    publish_updated(workspace, wrong.lookup.select("id", "is_parent"))
     return wrong.rows
 
 
@@ -169,7 +185,7 @@ def repair_root_ids(spark: SparkSession, data_dir: str, store_dir: str | None =
     workspace = Workspace(spark, data_dir, store_dir)
     tree = workspace.table(TREE)
     wrong = save(repairs.wrong_roots(tree))
-    workspace.publish({TREE: update_by_id(tree, wrong.lookup.select("id", "root_id"))})
+    publish_updated(workspace, wrong.lookup.select("id", "root_id"))
     return wrong.rows
 
 
@@ -185,9 +201,8 @@ def merge_duplicate_nodes(spark: SparkSession, data_dir: str, store_dir: str | N
 def roll_back_stopped_imports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove the imports that left nodes unlinked, which no ordinary delete reaches, and all below them."""
     workspace = Workspace(spark, data_dir, store_dir)
-    catalog = workspace.catalog()
-    stopped = save(repairs.stopped_import_nodes(catalog[TREE]))
-    workspace.publish(remove_nodes(catalog, stopped))
+    stopped = save(repairs.stopped_import_nodes(workspace.table(TREE)))
+    publish_without(workspace, stopped)
     return stopped.rows
 
 
@@ -199,7 +214,7 @@ def sweep_detached_nodes(spark: SparkSession, data_dir: str, store_dir: str | No
     workspace = Workspace(spark, data_dir, store_dir)
     catalog = workspace.catalog()
     detached = save(repairs.detached_nodes(catalog[TREE]))
-    workspace.publish(remove_nodes(catalog, detached), append=quarantined(rows_of_nodes(catalog, detached)))
+    publish_without(workspace, detached, append=quarantined(rows_of_nodes(catalog, detached)))
     return detached.rows
 
 
@@ -217,8 +232,8 @@ def sweep_orphan_dependents(spark: SparkSession, data_dir: str, store_dir: str |
 def prune_unused_nodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove the imported branches under which no fact falls. A node stays if any node below it does."""
     workspace = Workspace(spark, data_dir, store_dir)
-    catalog, (concept, relationship, facts) = workspace.catalog(), workspace.tables(CONCEPT, RELATIONSHIP, FACTS)
-    unused = unused_nodes(catalog[TREE], concept, save(hierarchy_links(concept, relationship)), facts)
-    prunable = save(repairs.prunable_nodes(catalog[TREE], save(unused.select("id", "parent_id", "external_id"))))
-    workspace.publish(remove_nodes(catalog, prunable))
+    tree, concept, relationship, facts = workspace.tables(TREE, CONCEPT, RELATIONSHIP, FACTS)
+    unused = unused_nodes(tree, concept, save(hierarchy_links(concept, relationship)), facts)
+    prunable = save(repairs.prunable_nodes(tree, save(unused.select("id", "parent_id", "external_id"))))
+    publish_without(workspace, prunable)
     return prunable.rows

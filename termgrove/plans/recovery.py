@@ -16,12 +16,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.operators.cascade import find_subtrees, list_rows, remove_nodes
+from termgrove.operators.cascade import list_rows
 from termgrove.operators.frames import union_all
-from termgrove.operators.grafting import Run, build_nodes, import_log, last_per_target, place_links, stamp_targets
+from termgrove.operators.grafting import Run, build_nodes, import_log, last_per_target, place_links, target_stamps
 from termgrove.operators.numbering import number_rows
 from termgrove.operators.vocabulary import CHILD, PARENT, name_ends
-from termgrove.plans.deletes import REFUSED_DELETES
+from termgrove.plans.deletes import REFUSED_DELETES, subtrees_below
+from termgrove.plans.editing import patch_table, removal, update
 from termgrove.plans.imports import IMPORT_LOG, IMPORTED_NODES, expand, write_nodes
 from termgrove.sources.schemas import CATALOG_TABLES, DELETE_REQUEST, TREE
 from termgrove.sources.scratch import save
@@ -74,14 +75,10 @@ def import_in_waves(
 
     stored = journal.table(IMPORTED_NODES)
     if journal.version.notes["waves_stored"] == plan["waves"] and not _is_finished(workspace, journal):
-        written = workspace.write(
-            {
-                TREE: stamp_targets(workspace.table(TREE), last_per_target(accepted)),
-                IMPORT_LOG: import_log(journal.table(_REQUESTS), stored, run),
-            }
-        )
+        stamped = patch_table(workspace, TREE, update(target_stamps(last_per_target(accepted))))
+        written = workspace.write({IMPORT_LOG: import_log(journal.table(_REQUESTS), stored, run)})
         written[IMPORTED_NODES] = journal.version.tables[IMPORTED_NODES]
-        written[TREE] += written[IMPORTED_NODES]
+        written[TREE] = stamped.table + written[IMPORTED_NODES]
         _finish(journal, written, append=(IMPORTED_NODES, IMPORT_LOG))
     return stored
 
@@ -124,25 +121,30 @@ def delete_table_by_table(
     workspace = Workspace(spark, data_dir, store_dir)
     journal = workspace.journal(f"delete-{run_id}")
     if not journal.is_stored(_DOOMED):
-        requests, tree = workspace.tables(DELETE_REQUEST, TREE)
-        subtrees = find_subtrees(tree, requests)
-        journal.publish(
-            {_DOOMED: subtrees.doomed.rows.select("id").distinct(), REFUSED_DELETES: subtrees.refused(requests)},
-            notes=_starting_point(workspace),
-        )
+        requests = workspace.table(DELETE_REQUEST)
+        subtrees = subtrees_below(workspace, requests)
+        ids = subtrees.doomed.rows.select("id").distinct()
+        journal = stage_delete(workspace, run_id, ids, subtrees.refused(requests))
     if _is_finished(workspace, journal):
         return journal.table(_DOOMED)
 
     doomed = save(journal.table(_DOOMED))
     remaining = [name for name in CATALOG_TABLES if not journal.is_stored(name)]
     for name in remaining[:stop_after]:
-        journal.publish(remove_nodes({name: workspace.table(name)}, doomed))
+        journal.commit({name: patch_table(workspace, name, removal(name, doomed)).table})
     if all(map(journal.is_stored, CATALOG_TABLES)):
         written = {name: journal.version.tables[name] for name in (*CATALOG_TABLES, REFUSED_DELETES)}
         _finish(journal, written, append=(REFUSED_DELETES,))
     return doomed.rows
 
 
+def stage_delete(workspace: Workspace, run_id: str, ids: DataFrame, refused: DataFrame) -> Workspace:
+    """Open the journal of a run of ``delete_table_by_table`` that is to remove the distinct ``ids``."""
+    journal = workspace.journal(f"delete-{run_id}")
+    journal.publish({_DOOMED: ids, REFUSED_DELETES: refused}, notes=_starting_point(workspace))
+    return journal
+
+
 def resume_delete(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str = "drill"
 ) -> DataFrame:

@@ -34,6 +34,16 @@ class SharedPath:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def modified(self) -> float:
+        """When this entry was last changed, in seconds since 1970."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getModificationTime() / 1000
+
+    def qualified(self) -> SharedPath:
+        """The same path in full, with its file system."""
+        system, path = self._resolve()
+        return SharedPath(self._spark, system.makeQualified(path).toString())
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

@@ -15,13 +15,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termgrove.errors import VersionConflictError
+from termgrove.errors import VersionConflictError, VersionExpiredError
 from termgrove.sources.files import SharedPath
 
 # A table's smaller folders are merged before it grows beyond this many.
 MAX_FOLDERS = 16
+# Subfolders named after this column divide a table on purpose, and are never merged.
+PART = "table_part"
 
-_MANIFEST = "manifest.json"
+_MANIFEST, _EXPIRED = "manifest.json", "expired"
 
 
 @dataclass(frozen=True)
@@ -54,12 +56,20 @@ class Store:
         self._history = self.root / history
 
     def latest(self) -> Version:
-        numbers = [int(name) for name in self._history.names() if name.isdigit()]
-        return self.version(max(numbers, default=0))
+        return self.version(max(self._numbers(), default=0))
+
+    def readable(self) -> list[int]:
+        """The numbers of the versions that have not expired, oldest first."""
+        return [number for number in self._numbers() if not (self._folder(number) / _EXPIRED).exists()]
+
+    def expire(self, number: int) -> None:
+        (self._folder(number) / _EXPIRED).create_text("")
 
     def version(self, number: int) -> Version:
         if number == 0:
             return Version()
+        if (self._folder(number) / _EXPIRED).exists():
+            raise VersionExpiredError(f"version {number} of {self.root} has expired")
         manifest = json.loads((self._folder(number) / _MANIFEST).read_text())
         tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
         return Version(number, tables, manifest["notes"])
@@ -68,17 +78,19 @@ class Store:
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(str(self.root / folder) for folder in table.folders))
 
+    def unused_folder(self, name: str) -> str:
+        return f"data/{name}/{uuid.uuid4().hex}"
+
     def write(
-        self, name: str, rows: DataFrame, *, partition_by: str | None = None, max_file_rows: int | None = None
+        self, name: str, rows: DataFrame, *, partition_by: str | Sequence[str] = (), options: Mapping | None = None
     ) -> StoredTable:
-        """Write rows that no reader sees until a version names them.
+        """Write rows that no reader sees until a version names them, with the Parquet writer's ``options``.
 
-        Each value of the column ``partition_by`` gets a subfolder. That column is not read back.
+        Each value of the columns ``partition_by`` gets a subfolder. Those columns are not read back.
         """
-        folder = f"data/{name}/{uuid.uuid4().hex}"
-        writer = rows.write.option("maxRecordsPerFile", max_file_rows) if max_file_rows else rows.write
-        writer.parquet(str(self.root / folder), partitionBy=partition_by)
-        return StoredTable((rows.drop(partition_by) if partition_by else rows).schema.toDDL(), [folder])
+        folder, by = self.unused_folder(name), [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        rows.write.options(**options or {}).parquet(str(self.root / folder), partitionBy=by or None)
+        return StoredTable((rows.drop(*by) if by else rows).schema.toDDL(), [folder])
 
     def partitions(self, table: StoredTable) -> dict[str, StoredTable]:
         """The subfolders of a table that has just been written with ``partition_by``, by their value."""
@@ -92,12 +104,14 @@ class Store:
         A folder is merged only with others that together are about its size, so a row is rewritten a
         logarithmic number of times.
         """
-        if len(table.folders) < 2 or len(table.folders) + len(more.folders) <= MAX_FOLDERS:
+        loose = [folder for folder in table.folders if f"/{PART}=" not in folder]
+        if len(loose) < 2 or len(loose) + len(more.folders) <= MAX_FOLDERS:
             return table + more
-        sizes, folders = zip(*sorted(((self.root / folder).size(), folder) for folder in table.folders))
+        sizes, folders = zip(*sorted(((self.root / folder).size(), folder) for folder in loose))
         count = max(n for n in range(2, len(sizes) + 1) if n == 2 or sizes[n - 1] <= sum(sizes[: n - 1]))
         merged = self.write(name, self.read(replace(table, folders=folders[:count])))
-        return replace(table, folders=folders[count:]) + merged + more
+        kept = [folder for folder in table.folders if folder not in folders[:count]]
+        return replace(table, folders=kept) + merged + more
 
     def commit(self, base: Version, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]) -> Version:
         """Publish the successor of ``base``, which keeps the tables and notes not given here.
@@ -117,5 +131,8 @@ class Store:
             raise VersionConflictError(f"version {version.number} of {self.root} already exists")
         return version
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in self._history.names() if name.isdigit())
+
     def _folder(self, number: int) -> SharedPath:
         return self._history / f"{number:010d}"

@@ -1,7 +1,8 @@
 """The jobs' results stated in plain SQL, for checking them on a single machine with DuckDB.
 
 ``<job>.sql`` lies in the ``sql`` folder beside the job's module. It reads the input tables under their
-own names, and may begin with a line ``-- uses: a, b`` that names queries in ``plans/sql/shared``.
+own names, and may begin with a line ``-- uses: a, b`` that names queries in ``plans/sql/shared``. Where
+a job reaches another's result by a different plan, the file is the one line ``-- same as: <that job>``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ def stated_jobs() -> list[str]:
 def statement(job: str) -> str:
     """One self-contained query that yields the rows which ``job`` returns."""
     body = ((_STREAMING if job.startswith("stream_") else _BATCH) / f"{job}.sql").read_text()
-    return with_shared_queries(body)
+    same = re.fullmatch(r"-- same as: (\w+)\n", body)
+    return statement(same[1]) if same else with_shared_queries(body)
 
 
 def with_shared_queries(body: str) -> str:

@@ -13,7 +13,9 @@ from termgrove.operators.frames import union_all
 from termgrove.operators.grafting import last_per_target
 from termgrove.operators.vocabulary import Hierarchy
 from termgrove.plans.deletes import REFUSED_DELETES
+from termgrove.plans.editing import publish_without
 from termgrove.plans.imports import IMPORT_LOG, IMPORTED_NODES, write_import
+from termgrove.plans.indexes import stored_hierarchy
 from termgrove.sources.schemas import CONCEPT, DELETE_REQUEST, IMPORT_REQUEST, RELATIONSHIP, TREE
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
@@ -42,7 +44,8 @@ def stream_import_requests(
     workspace = Workspace(spark, data_dir, store_dir)
     arriving = workspace.stream(IMPORT_REQUEST, files_per_batch)
     vocabulary = workspace.tables(CONCEPT, RELATIONSHIP)
-    serve = partial(_serve_imports, vocabulary, importable_hierarchy(*vocabulary))
+    hierarchy = stored_hierarchy(workspace, *vocabulary) or importable_hierarchy(*vocabulary)
+    serve = partial(_serve_imports, vocabulary, hierarchy)
     workspace = run_stream(workspace, "imports", arriving, serve, interval)
 
     served = workspace.table(SERVED_IMPORTS).select("request_id", "target_id", "status")
@@ -67,7 +70,7 @@ def _serve_imports(
     # The highest request id stamps a target, even if a lower one arrives after it.
     rivals = save(union_all([expanded.accepted.rows, served.where("status = 'ok'")]))
     stamps = rivals.view(last_per_target(rivals).rows.where("root_external_id IS NOT NULL"))
-    written = write_import(workspace, expanded, tree, stamps=stamps)
+    written = write_import(workspace, expanded, stamps=stamps)
     # The same files under the stream's own names, apart from what batch jobs import into this store.
     written |= {SERVED_IMPORTS: written[IMPORT_LOG], SERVED_NODES: written[IMPORTED_NODES]}
     workspace.commit(written, append=written.keys() - {TREE})
@@ -108,13 +111,10 @@ class _DeleteServer:
             self._inner = save(cascade.inner_edges(self._edges))
         subtrees = cascade.find_subtrees(self._edges, requests, inner=self._inner)
         doomed = save(subtrees.first_requests(requests))
-        removed = save(cascade.list_rows(cascade.rows_of_nodes(catalog, doomed)), tables=F.collect_set("table_name"))
-        intact = {name for name in catalog if workspace.is_stored(name)}.difference(removed.metrics["tables"])
         records = {
             DOOMED_NODES: self._edges.join(doomed.lookup, "id"),
-            REMOVED_ROWS: removed.rows,
+            REMOVED_ROWS: cascade.list_rows(cascade.rows_of_nodes(catalog, doomed)),
             REFUSED_DELETES: subtrees.refused(requests),
         }
-        changed = {name: rows for name, rows in catalog.items() if name not in intact}
-        workspace.publish(cascade.remove_nodes(changed, doomed), append=records)
+        publish_without(workspace, doomed, append=records)
         self._left_version = workspace.version.number

@@ -157,6 +157,13 @@ def request_targets(data_dir: str) -> dict[int, str]:
     return dict(query(data_dir, "SELECT request_id, lower(target_id) FROM import_request").fetchall())
 
 
+def scan_totals(rows: DataFrame, metric: str) -> int:
+    """A figure summed over the file scans of ``rows``, which must have been collected without adaptive execution."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply(metric).value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def crashing_commits(store_dir: str, published: bool = False) -> AbstractContextManager:
     """Within the block, a commit to this store dies just before its version appears, or just after."""
     commit = Store.commit
