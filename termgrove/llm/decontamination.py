@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed
 from termgrove.llm.sieve import sift, split_off
-from termgrove.llm.templates import UNIT, templated
-from termgrove.sources.scratch import Saved, save
+from termgrove.llm.templates import BY_SENTENCE, FOLDED, READINGS, UNIT, in_readings
+from termgrove.sources.scratch import Saved, save, save_all
+
+_CELLS = "array<struct<kind: string, word: string>>"
 
 
 def find_contamination(
@@ -23,24 +25,24 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each input row: its id, whether it is ``contaminated``, and its strongest match.
 
-    ``benchmark`` has the columns ``item_id`` and ``text``. Both sides become templates, which are compared
-    in windows of ``window_words`` words; a shorter item is one window.
-
-    A window whose placeholders hold the item's own values makes a document contaminated, however short the
-    item is and whatever it consists of. Where the values differ, the stretch that lines up with the item must
-    hold ``min_plain_words`` words that are no placeholders, in one window or spread over many, so a table of
-    other figures matches nothing. In an item that has some such words but too few, the unchanged units of a
-    window count as well.
-
-    Differing values must also have been replaced one for one: a name that recurs in the item must recur in the
-    document, and two names must not become one. Over all windows that line up with the item, the distinct
-    values on either side must be at least ``min_consistency`` times the distinct pairs of values.
-
-    The match is given by ``item_id``, ``matched_windows`` and ``reparameterised``, which are null, 0 and
-    null for a clean document. A window that several items share is credited to the smallest id, and ties
-    between matches go to it as well. Null and empty texts match nothing on either side, and long ones are
-    searched to their end. Ids may be null or shared, repeated rows come back repeated, other columns are
-    ignored, and either table may be empty.
+    ``benchmark`` has the columns ``item_id`` and ``text``. Both sides become templates, once with names and once
+    without regard to case, and are compared in windows of ``window_words`` words. A window is extended until it holds
+    ``min_plain_words`` words that are no placeholders, so a row of page numbers matches nothing. An item that is
+    shorter than a window or has too few such words must match as a whole. One of fewer than ``min_plain_words`` words
+    in all must also stand alone, as a sentence, quotation or line.
+
+    A window whose placeholders hold the item's own values makes a document contaminated. Other values must have been
+    put in one for one: a name that recurs in the item must recur in the document, and two names must not become one.
+    Over all windows that line up with the item, the distinct values on either side must be at least
+    ``min_consistency`` times the distinct pairs of values. An item with too few plain words may have other values only
+    if it has some such words, and its unchanged units make up for the rest. Every item is checked, so adding one
+    never clears a document; those with the same template and the same pattern of equal values are checked as one.
+
+    The match is given by ``item_id``, ``matched_windows`` and ``reparameterised``, which are null, 0 and null for a
+    clean document. A window that several items have word for word is credited to the smallest id. Ties between
+    matches go to an unchanged one, and then to the smallest id. Null and empty texts match nothing on either side, and
+    long ones are searched to their end. Ids may be null or shared, repeated rows come back repeated, other columns
+    are ignored, and either table may be empty.
     """
     key = document_key(id_column, text_column)
     leaks = _leaks(documents, benchmark, key, text_column, window_words, min_plain_words, min_consistency)
@@ -85,32 +87,26 @@ def _leaks(
     items = _item_windows(benchmark, window_words, min_plain_words)
     suspects = _sieved_windows(documents.select(key, F.col(text_column).alias("text")), items, min_plain_words)
 
-    # Each lookup holds one row per key, so a phrase that many items share does not multiply its matches.
-    first = F.expr("min(struct(isnull(item_id), item_id, reading, start, slots))")
-    by_values = save(items.rows.groupBy("wording").agg(first.alias("same")))
-    by_pattern = save(items.rows.dropna(subset="stretch").groupBy("stretch", "pattern").agg(first.alias("alike")))
-    by_template = save(items.rows.dropna(subset="stretch").groupBy("stretch").agg(first.alias("other")))
-    by_units = save(items.rows.dropna(subset="units").groupBy("units").agg(first.alias("terse")))
-    item = "coalesce(same, alike, other, terse) AS item"
-    matches = (
-        suspects.join(by_template.lookup, "stretch", "left")
-        .join(by_pattern.lookup, ["stretch", "pattern"], "left")
-        .join(by_units.lookup, "units", "left")
-        .join(by_values.lookup, "wording", "left")
-        .selectExpr("key", "start", "slots", "isnotnull(same) AS verbatim", item)
-        .where("item IS NOT NULL")
+    # A window with an item's own values settles its document, so a phrase that all items share meets only one of them.
+    first = F.expr("min(struct(isnull(item_id), item_id, family, start, slots)) AS item")
+    by_wording, by_shape = save_all(
+        items.rows.groupBy("wording").agg(first),
+        items.rows.dropna(subset="shape").groupBy("shape", "family", "start").agg(first).select("shape", "item"),
     )
+    worded = suspects.join(by_wording.lookup, "wording", "left").withColumn("verbatim", F.isnotnull("item"))
+    reworded = worded.where("NOT verbatim").drop("item").join(by_shape.lookup, "shape")
+    matches = worded.where("verbatim").unionByName(reworded)
 
     # An alignment has at most as many windows as its item has words.
-    pairs = F.expr("zip_with(item.slots, slice(slots, 1, size(item.slots)), (asked, found) -> struct(asked, found))")
-    alignments = matches.groupBy("key", "item.item_id", "item.reading", F.expr("start - item.start")).agg(
+    pairs = F.expr("zip_with(item.slots, slots, (asked, found) -> struct(asked, found))")
+    alignments = matches.groupBy("key", "item.item_id", "item.family", F.expr("start - item.start")).agg(
         F.count("*").alias("windows"),
-        F.max("verbatim").alias("verbatim"),
+        F.count_if("verbatim").alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     values = F.expr("least(size(array_distinct(pairs.asked)), size(array_distinct(pairs.found)))")
-    leaks = alignments.where(F.col("verbatim") | (values >= min_consistency * F.size("pairs")))
-    best = F.expr("min(struct(-windows AS rank, item_id, exists(pairs, p -> p.asked <> p.found) AS changed)) AS best")
+    leaks = alignments.where((F.col("unchanged") > 0) | (values >= min_consistency * F.size("pairs")))
+    best = F.expr("min(struct(-windows AS rank, unchanged < windows AS changed, item_id)) AS best")
     strongest = leaks.groupBy("key").agg(best)
     return save(
         strongest.selectExpr("key", "best.item_id", "-best.rank AS matched_windows", "best.changed AS reparameterised")
@@ -118,59 +114,84 @@ def _leaks(
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, min_plain_words: int) -> Saved:
-    """Each item is also read in lower case, since a copy that has lost its capitals shows no names."""
-    readings = benchmark.selectExpr("item_id", "posexplode(array(text, lower(text))) AS (reading, text)")
-    texts = templated(readings).withColumn("width", F.least(F.size("template"), F.lit(window_words)))
-    plain = F.expr("size(filter(template, word -> NOT startswith(word, '<')))")
-    windows = _windows(texts.withColumn("is_terse", plain < min_plain_words)).where("start IS NOT NULL AND width > 0")
-    windows = _with_slots(windows, min_plain_words, "size(template)", "item_id", "reading", "is_terse")
-    windows = windows.withColumn("units", F.when(F.col("is_terse"), F.col("units")))
-    return save(windows, widths=F.collect_set("width"), longest=F.expr("coalesce(max(span), 1)"))
+    """The windows of each reading of each item. Its ``family`` hashes its whole template and pattern of values."""
+    items = benchmark.select("item_id", "text", F.col("text").alias("given"))
+    lengths = in_readings(items, by_sentence=False).where(F.col("reading") == FOLDED)
+    items = lengths.selectExpr("item_id", "given AS text", f"size(words) < {min_plain_words} AS stands_alone")
+    texts = in_readings(items).where(f"stands_alone = (reading = {BY_SENTENCE})")
+    texts = texts.withColumn("slots", _slots(F.expr("arrays_zip(template, words)").cast(_CELLS)))
+    pattern = F.expr("transform(slots, slot -> array_position(slots, slot))")
+    is_terse = F.size("template") - F.size("slots") < min_plain_words
+    texts = texts.withColumns(
+        {
+            "family": F.xxhash64("reading", "template", pattern),
+            "width": F.least(F.size("template"), F.lit(window_words)),
+            "whole": F.when(is_terse, F.size("template")),
+        }
+    )
+    windows = _windows(texts.drop("slots")).where("width > 0 AND (start = 1 OR (start > 1 AND whole IS NULL))")
+    spans = f"array(coalesce(whole, {_extended_span(min_plain_words, 'size(template)')}))"
+    windows = _with_slots(windows, spans, min_plain_words, "item_id", "family", "reading", "width", "whole")
+    return save(
+        windows,
+        widths=F.collect_set(F.struct("reading", "width")),
+        wholes=F.collect_set("whole"),
+        longest=F.expr("coalesce(max(span), 1)"),
+    )
 
 
 def _sieved_windows(texts: DataFrame, items: Saved, min_plain_words: int) -> DataFrame:
     """The windows of ``texts`` that an item may share. The others are dropped in the task that reads them."""
-    widths = F.lit(sorted(items.metrics["widths"])).cast("array<int>")
-    windows = sift(_windows(templated(texts).withColumn("width", F.explode(widths))), items.rows, F.col("window"))
-    windows = _with_slots(windows, min_plain_words, str(items.metrics["longest"]), "key")
+    widths = [sorted(width for own, width in items.metrics["widths"] if own == reading) for reading in READINGS]
+    by_reading = F.array(*(F.lit(own).cast("array<int>") for own in widths))
+    readings = in_readings(texts, by_sentence=bool(widths[BY_SENTENCE]))
+    windows = _windows(readings.withColumn("width", F.explode(by_reading[F.col("reading")])))
+    windows = sift(windows, items.rows, F.col("window"))
+    own = _extended_span(min_plain_words, str(items.metrics["longest"]))
+    spans = f"array_distinct(array({', '.join([own, *map(str, items.metrics['wholes'])])}))"
+    windows = _with_slots(windows, spans, min_plain_words, "key")
     # A template of placeholders alone fits any table of figures, so a second sieve tries the lookup keys themselves.
-    probe = F.explode(F.array("wording", "stretch", "units"))
+    probe = F.explode(F.array("wording", "shape"))
     windows = sift(windows.withColumn("probe", probe), items.rows.withColumn("probe", probe), F.col("probe"))
-    return save(windows.select("key", "start", "slots", "pattern", "wording", "stretch", "units").distinct()).rows
+    return save(windows.select("key", "start", "slots", "wording", "shape").distinct()).rows
 
 
 def _windows(texts: DataFrame) -> DataFrame:
     starts = F.expr("explode_outer(if(size(template) >= width, sequence(1, size(template) - width + 1), NULL))")
-    return texts.withColumn("start", starts).withColumn("window", F.xxhash64(F.slice("template", "start", "width")))
+    window = F.xxhash64("reading", F.slice("template", "start", "width"))
+    return texts.withColumn("start", starts).withColumn("window", window)
 
 
-def _with_slots(windows: DataFrame, min_plain_words: int, longest: str, *others: str) -> DataFrame:
-    """Add the values in each window's placeholders as ``slots``, which of them are equal as ``pattern``, and its keys.
-
-    A window with too few plain words is extended until it has enough, to a ``span`` of at most ``longest`` words.
-    ``stretch`` hashes the template of that span, ``wording`` the window with all its values, and ``units`` the
-    window with its units and pattern. The first and the last are null where they would rest on too few words.
-    """
+def _extended_span(min_plain_words: int, longest: str) -> str:
+    """SQL for the length at which a window has enough plain words; null if that is beyond ``longest``."""
 
     def plain_places(length: str) -> str:
         places = f"sequence(1, least({length}, size(template) - start + 1))"
         return f"filter({places}, place -> NOT startswith(element_at(template, start + place - 1), '<'))"
 
     extended = f"try_element_at({plain_places(longest)}, {min_plain_words})"
-    span = f"if(size({plain_places('width')}) >= {min_plain_words}, width, {extended})"
-    cells = "arrays_zip(slice(template, start, coalesce(span, width)), slice(words, start, coalesce(span, width)))"
+    return f"if(size({plain_places('width')}) >= {min_plain_words}, width, {extended})"
+
+
+def _with_slots(windows: DataFrame, spans: str, min_plain_words: int, *others: str) -> DataFrame:
+    """Cut each window to each of its ``spans`` that fits, and add the values of its placeholders as ``slots``.
+
+    ``wording`` hashes the template with all those values. ``shape`` hashes the template alone, or with its units where
+    they must make up for plain words, and is null where even they are too few.
+    """
+    fitting = f"filter({spans}, span -> span BETWEEN width AND size(template) - start + 1)"
+    cells = f"CAST(arrays_zip(slice(template, start, span), slice(words, start, span)) AS {_CELLS})"
     # The generator cuts out the window, so that the steps after it do not copy the whole text for each one.
-    piece = f"inline_outer(transform(array({span}), span -> named_struct('span', span, 'cells', {cells})))"
-    cut = windows.selectExpr(*others, "start", "width", "window", piece)
-    slots = F.expr("transform(filter(cells, cell -> startswith(cell['0'], '<')), cell -> cell['0'] || cell['1'])")
-    pattern = F.expr("transform(slots, slot -> array_position(slots, slot))")
-    own = F.expr("slice(slots, 1, size(filter(slice(cells, 1, width), cell -> startswith(cell['0'], '<'))))")
-    units, plain = F.filter("own", lambda slot: slot.startswith(UNIT)), F.col("width") - F.size("own")
+    pieces = f"inline_outer(transform({fitting}, span -> named_struct('span', span, 'cells', {cells})))"
+    cut = windows.selectExpr(*others, "start", "window", pieces).dropna(subset="span")
+    stretch, plain = F.xxhash64("window", "cells.kind"), F.col("span") - F.size("slots")
+    units = F.filter("slots", lambda slot: slot.startswith(UNIT))
     units_suffice = (plain > 0) & (plain + F.size(units) >= min_plain_words)
-    keys = {
-        "wording": F.xxhash64("window", "own"),
-        "stretch": F.expr("if(isnull(span), NULL, xxhash64(window, transform(cells, cell -> cell['0'])))"),
-        "units": F.when(units_suffice, F.xxhash64("window", units, F.slice("pattern", 1, F.size("own")))),
-    }
-    filled = cut.withColumn("slots", slots).withColumns({"pattern": pattern, "own": own})
-    return filled.withColumns(keys).drop("cells", "own")
+    shape = F.when(plain >= min_plain_words, stretch).when(units_suffice, F.xxhash64(stretch, units))
+    filled = cut.withColumn("slots", _slots(F.col("cells")))
+    return filled.withColumns({"wording": F.xxhash64(stretch, "slots"), "shape": shape}).drop("cells")
+
+
+def _slots(cells: Column) -> Column:
+    typed = F.filter(cells, lambda cell: cell["kind"].startswith("<"))
+    return F.transform(typed, lambda cell: F.concat(cell["kind"], cell["word"]))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+NAMED, FOLDED, BY_SENTENCE = READINGS = range(3)
 
 # English numbers that are written as words.
 NUMBER_WORDS = """
@@ -42,6 +43,7 @@ _TOKEN = "|".join(
         "[$€£¥%]",
     ]
 )
+_SENTENCE_END = r'[!?:;\n"“”„«»。！？]|\.(?![0-9])'
 
 
 def templated(texts: DataFrame) -> DataFrame:
@@ -56,9 +58,36 @@ def templated(texts: DataFrame) -> DataFrame:
     return words.select(*others, "words", F.zip_with("tokens", "words", _placeholder).alias("template"))
 
 
+def in_readings(texts: DataFrame, by_sentence: bool = True) -> DataFrame:
+    """Like ``templated``, with a row for each ``reading`` of each text.
+
+    ``NAMED`` is the template itself. ``FOLDED`` knows no names, so it is the same however the text is capitalised.
+    In ``BY_SENTENCE`` each sentence, quotation or line is one word, and there are no placeholders.
+    """
+    others = [name for name in texts.columns if name != "text"]
+    singles = F.zip_with(
+        "words", "template", lambda word, kind: F.when(kind == NAME, F.split(word, r"\s+")).otherwise(F.array(word))
+    )
+    parts = F.split(F.lower("text"), _SENTENCE_END)
+    sentences = F.transform(parts, lambda part: F.array_join(F.regexp_extract_all(part, F.lit(_TOKEN), 0), " "))
+    forms = templated(texts.withColumn("sentences", F.array_remove(sentences, "")))
+    forms = forms.withColumn("singles", F.flatten(singles))
+    folded = F.transform("singles", lambda word: _typed(word, F.lit(False)))
+    arrays = [(NAMED, "words", F.col("template")), (FOLDED, "singles", folded)]
+    arrays += [(BY_SENTENCE, "sentences", F.col("sentences"))] * by_sentence
+    rows = (
+        F.struct(F.lit(reading).alias("reading"), F.col(words).alias("words"), template.alias("template"))
+        for reading, words, template in arrays
+    )
+    return forms.select(*others, F.inline_outer(F.array(*rows)))
+
+
 def _placeholder(token: Column, word: Column) -> Column:
-    capitalised = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(OPENERS)
+    return _typed(word, (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(OPENERS))
+
+
+def _typed(word: Column, is_name: Column) -> Column:
     # Digits sort between the slash and the colon.
     numeral = (word > "/") & (word < ":")
-    typed = F.when(numeral | word.isin(NUMBER_WORDS), NUMBER).when(capitalised, NAME).when(word.isin(_UNITS), UNIT)
+    typed = F.when(numeral | word.isin(NUMBER_WORDS), NUMBER).when(is_name, NAME).when(word.isin(_UNITS), UNIT)
     return typed.otherwise(word)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
 from termgrove.llm import queries
 from termgrove.llm.decontamination import drop_contaminated, find_contamination
 from termgrove.llm.templates import templated
@@ -74,6 +77,72 @@ def test_a_phrase_that_all_items_share_does_not_multiply_matches(spark):
     assert bag(found) == bag([(1, 0), (2, 77)])
 
 
+def test_adding_an_item_with_the_same_template_never_clears_a_document(spark):
+    story = (
+        "{} buys {} apples at the market and {} pears at the shop and {} sells {} plums at the fair and {} figs at the"
+        " gate so {} counts them"
+    )
+    documents = table(spark, [(1, story.format("Pia", 21, 22, "Omar", 23, 24, "Sven"))])
+    varied, uniform = story.format("Anna", 2, 3, "Ben", 4, 5, "Carl"), story.format("Anna", 6, 7, "Anna", 8, 9, "Anna")
+    for items in ([(2, varied)], [(1, uniform), (2, varied)]):
+        assert find_contamination(documents, table(spark, items, ITEMS)).first()[1:3] == (True, 2)
+
+
+def test_page_numbers_and_single_words_are_no_leaks_but_title_case_is(spark):
+    items = ["Add the numbers 1, 2, 3, 4, 5, 6, 7, 8, 9, 10 and say what comes out", "Why?", "Stop. Go!", QUESTION]
+    passages = {
+        "Search results. Page 1 2 3 4 5 6 7 8 9 10 next": None,
+        "so take 4, 5, 6, 7, 8, 9, 10 and say what comes out": 0,
+        "we did not know why the bus was late": None,
+        "The bus was late. Why? Nobody knew.": 1,
+        "first line\nwhy\nlast line": 1,
+        "they stop and go, stop go stop": None,
+        'She cried: "Stop. Go!"': 2,
+        QUESTION.title(): 3,
+    }
+    found = find_contamination(table(spark, enumerate(passages)), table(spark, enumerate(items), ITEMS))
+    assert [row.item_id for row in sorted(found.collect())] == list(passages.values())
+
+
+def holds_item(document: str, item: str, with_names: bool) -> bool:
+    """Lay one item over one document at every offset. Both consist of plain words, names and numbers."""
+
+    def kinds(text: str) -> list[str]:
+        return ["#" if w.isdigit() else "@" if with_names and w.istitle() else w.lower() for w in text.split()]
+
+    asked, found, wanted, seen = item.lower().split(), document.lower().split(), kinds(item), kinds(document)
+    windows = []
+    for start in range(len(asked) - 9):
+        ends = (end for end in range(start + 10, len(asked) + 1) if sum(map(str.isalpha, wanted[start:end])) >= 5)
+        windows += [range(start, end) for end in ends][:1]
+    for offset in range(-len(asked), len(found)):
+        inside = (window for window in windows if window[0] + offset >= 0 and window[-1] + offset < len(found))
+        lined_up = [window for window in inside if all(wanted[i] == seen[i + offset] for i in window)]
+        if any(all(asked[i] == found[i + offset] for i in window) for window in lined_up):
+            return True
+        pairs = {(asked[i], found[i + offset]) for window in lined_up for i in window if wanted[i] in "#@"}
+        if pairs and min(len(set(side)) for side in zip(*pairs)) >= 0.8 * len(pairs):
+            return True
+    return False
+
+
+def test_random_families_of_templates_match_trying_every_item_on_every_document(shuffling_spark):
+    chance = random.Random(3)
+    values = {"#": "1 2 3".split(), "@": "Ann Bob Cem".split()}
+    clauses = [[word for plain in prose(n, 4).split() for word in (chance.choice("#@"), plain)] for n in range(5)]
+    templates = [sum(chance.choices(clauses, k=3), []) for _ in range(6)]
+
+    def filled(template: list[str]) -> str:
+        return " ".join(chance.choice(values.get(word, [word])) for word in template)
+
+    items = [filled(chance.choice(templates)) for _ in range(25)]
+    texts = [f"{prose(n, 3)} {filled(chance.choice(templates)[chance.randrange(16) :])}" for n in range(200)]
+    wanted = [any(holds_item(text, *case) for case in product(items, (True, False))) for text in texts]
+    documents, benchmark = table(shuffling_spark, enumerate(texts)), table(shuffling_spark, enumerate(items), ITEMS)
+    assert [row.contaminated for row in sorted(find_contamination(documents, benchmark).collect())] == wanted
+    assert 20 < sum(wanted) < 180
+
+
 def test_odd_rows(spark):
     clean = [(1, None), (2, ""), (3, "other words"), (None, "more words")]
     leaking = [(3, QUESTION), (3, QUESTION), (None, SHORT), (4, f"{prose(0, 200_000)} {QUESTION}"), (5, prose(5, 12))]
