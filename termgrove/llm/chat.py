@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrove.llm.canonical_json import canonical, parsed_whole
 from termgrove.llm.json_schema import violations
 from termgrove.llm.topological import NEVER_READY, dependency_levels
 from termgrove.operators.frames import union_all
@@ -24,7 +25,7 @@ _CALL_KEY = ["conversation", "call_id"]
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Mapping[str, Any]], *, max_steps: int = 256
 ) -> DataFrame:
-    """One record per conversation: ``conv_id``, ``part``, ``messages``, ``tool_calls``, ``problems`` and ``json``.
+    """Each conversation as ``conv_id``, ``part``, ``messages``, ``tool_calls``, ``problems``, ``json`` and ``parts``.
 
     ``messages`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``. A row with the role
     ``tool_call`` also has a ``call_id``, a ``tool``, its JSON arguments as the text, and the ids of the calls
@@ -33,8 +34,11 @@ def format_conversations(
 
     A step is a plain message, or a call followed by its result, wherever that was logged. Steps are ordered
     by turn. Within a turn the plain messages come first, and then each call after all that it depends on.
-    The JSON has sorted keys and no spacing, also inside the arguments. A conversation of more than
-    ``max_steps`` steps goes on in further parts, counted from 0, so that no record is unbounded.
+    The JSON has sorted keys and no spacing, also inside the arguments, where equal numbers are spelt alike and
+    keep all their digits. Arguments that are not one JSON value from end to end are kept as a string.
+
+    So that no row is unbounded, the record of a conversation of more than ``max_steps`` steps comes in several
+    ``parts``, counted from 0. These are fragments, of which none is valid JSON: joined in order, they are the record.
 
     Defects are named in the sorted ``problems`` of their part: ``missing_turn`` (ordered last),
     ``missing_text``, ``unknown_role``, ``missing_call_id``, ``duplicate_call``, ``duplicate_result``,
@@ -54,7 +58,7 @@ def format_conversations(
     is_tool = F.col("role").isin(CALL, RESULT).eqNullSafe(True)
     steps = _spoken_steps(rows.where(~is_tool)).unionByName(save(_tool_steps(_link(rows.where(is_tool)), tools)).rows)
 
-    gathered = _in_parts(steps, rows, max_steps).groupBy("conversation", "part")
+    gathered = _in_parts(steps, rows, max_steps).groupBy("conversation", "part", "parts")
     gathered = gathered.agg(F.sort_array(F.collect_set(F.struct("place", "json", "step"))).alias("steps"))
     return gathered.selectExpr(
         "conversation.conv_id",
@@ -62,7 +66,8 @@ def format_conversations(
         "aggregate(steps.step.messages, 0, (total, count) -> total + count) AS messages",
         "size(filter(steps.step.is_call, is_call -> is_call)) AS tool_calls",
         "sort_array(array_distinct(flatten(steps.step.problems))) AS problems",
-        """'{"messages":[' || array_join(steps.json, ',') || ']}' AS json""",
+        """if(part = 0, '{"messages":[', ',') || array_join(steps.json, ',') || if(part = parts - 1, ']}', '') json""",
+        "parts",
     )
 
 
@@ -75,13 +80,15 @@ def _spoken_steps(rows: DataFrame) -> DataFrame:
 def _tool_steps(linked: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """A step for each call with its result, and for each result that no call takes."""
     rows = linked.selectExpr("*", "coalesce(call.stamp, answer.stamp).turn AS turn", "call.tool", "call.text")
-    rows = rows.withColumn("arguments", F.try_parse_json("text"))
+    rows = rows.withColumn("arguments", parsed_whole(F.col("text")))
     is_call, answered = F.isnotnull("call"), F.isnotnull("answer")
-    arguments = F.coalesce("arguments", F.col("text").cast("variant"))
-    request = F.array(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name")))
+    as_given = F.coalesce(F.to_json(F.col("text").cast("variant")), F.lit("null"))
+    arguments = F.coalesce(F.when(F.isnotnull("arguments"), canonical(F.col("text"))), as_given)
+    other_fields = F.substr(_json(id="call_id", name="tool"), F.lit(2))
+    request = F.format_string('{"role":"assistant","tool_calls":[{"arguments":%s,%s]}', arguments, other_fields)
     reply = {"content": "answer.text", "role": F.lit("tool"), "tool_call_id": "call_id"}
     parts = [
-        F.when(is_call, _json(role=F.lit("assistant"), tool_calls=request)).otherwise(_json(**reply)),
+        F.when(is_call, request).otherwise(_json(**reply)),
         F.when(is_call & answered, _json(name="tool", **reply)),
     ]
 
@@ -170,12 +177,15 @@ def _invalid_arguments(tools: Mapping[str, Mapping[str, Any]]) -> Column:
 def _in_parts(steps: DataFrame, rows: DataFrame, max_steps: int) -> DataFrame:
     """Only conversations with enough rows to need a second part are numbered, by range partitions."""
     long = save(rows.groupBy("conversation").count().where(F.col("count") > max_steps).select("conversation"))
+    whole = {"part": F.lit(0), "parts": F.lit(1)}
     if not long.count:
-        return steps.withColumn("part", F.lit(0))
-    short = splittable(steps.join(long.lookup, "conversation", "left_anti")).withColumn("part", F.lit(0))
+        return steps.withColumns(whole)
+    short = splittable(steps.join(long.lookup, "conversation", "left_anti")).withColumns(whole)
     lengthy = splittable(steps.join(long.lookup, "conversation", "left_semi")).distinct()
     numbered = number_rows(lengthy, "number", ["place", "json"], ["conversation"])
-    return short.unionByName(numbered.withColumn("part", F.expr(f"int((number - 1) div {max_steps})")).drop("number"))
+    cut = numbered.withColumn("part", F.expr(f"int((number - 1) div {max_steps})")).drop("number")
+    totals = save(cut.groupBy("conversation").agg((F.max("part") + 1).alias("parts")))
+    return short.unionByName(cut.join(totals.lookup, "conversation"))
 
 
 def _steps(rows: DataFrame, level: Column, parts: list[Column], problems: Column, is_call: Column) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from termgrove.llm.canonical_json import canonical
 from termgrove.llm.chat import format_conversations
 from termgrove.llm.json_schema import violations
 from tests.llm.support import table, with_clashing_columns
@@ -83,12 +85,48 @@ def test_calls_that_tie_are_linked_alike_whatever_their_order(spark):
     assert crowded[:5] == (3, 0, 250, 200, ["duplicate_call", "duplicate_result"])
 
 
-def test_a_long_conversation_goes_on_in_bounded_parts_even_within_one_turn(shuffling_spark):
+def test_a_long_conversation_comes_in_fragments_that_join_to_one_record(shuffling_spark):
     rows = [(1, i // 40, "user", f"{i:03}") for i in range(100)] + [(2, 0, "user", "b"), (2, 0, "system", "c")]
     plain = table(shuffling_spark, rows[::-1], "conv_id long, turn long, role string, text string")
     records = sorted(format_conversations(plain, {}, max_steps=30).collect())
     assert [record[:3] for record in records] == [(1, 0, 30), (1, 1, 30), (1, 2, 30), (1, 3, 10), (2, 0, 2)]
-    assert sum(map(outline, records), []) == [*(f"{i:03}" for i in range(100)), "c", "b"]
+    assert [record.parts for record in records] == [4, 4, 4, 4, 1]
+    long, short = sorted(format_conversations(plain, {}).collect())
+    assert "".join(record.json for record in records[:4]) == long.json and records[4] == short
+    assert outline(long) + outline(short) == [*(f"{i:03}" for i in range(100)), "c", "b"]
+    for fragment in records[:4]:
+        with pytest.raises(ValueError):
+            json.loads(fragment.json)
+
+
+def test_arguments_with_text_after_their_value_are_invalid_and_kept(spark):
+    texts = ['{"n":1} DROP THIS', '{"n":1}{"n":999}', '{"n":1}] x', '{"n":1},"x"]', "1,2", '{"n":1,"n":2}', "", "01"]
+    rows = [row for key, text in enumerate(texts) for row in (call(key, "a", text=text), result(key, "a"))]
+    records = sorted(format_conversations(table(spark, rows, MESSAGES), TOOLS).collect())
+    assert [json.loads(record.json)["messages"][0]["tool_calls"][0]["arguments"] for record in records] == texts
+    assert all(record.problems == ["invalid_json"] for record in records)
+
+
+def test_equal_numbers_are_spelt_alike_and_keep_their_value(spark):
+    long = "1234567890" * 4 + "12345"
+    spellings = {
+        "1": "1 1.0 1e0 10E-1 0.001e+03",
+        "100": "100 1e2 100.00",
+        "0": "0 -0 0.0e9",
+        "-1.5": "-1.50 -15e-1",
+        "0.000001": "1e-6",
+        "1.25e-7": "0.000000125",
+        "1e21": f"1e21 1{'0' * 21}",
+        "1e999": "10e998",
+        long: f"{long} {long}.0 0.{long}e45",
+        f"0.{long}": f"{long}e-45",
+    }
+    wanted = {given: spelling for spelling, alike in spellings.items() for given in alike.split()}
+    assert all(Decimal(given) == Decimal(spelling) for given, spelling in wanted.items())
+    wanted[r'{"s": "n1.0 \"n2\" \\", "n": [1e1, true, "", null]}'] = r'{"n":[10,true,"",null],"s":"n1.0 \"n2\" \\"}'
+    wanted[json.dumps("a\n" * 100_000)] = json.dumps("a\n" * 100_000)
+    texts = table(spark, zip(wanted), "text string")
+    assert dict(texts.select("text", canonical(F.col("text"))).collect()) == wanted
 
 
 def test_an_empty_table(spark):
