@@ -3,7 +3,7 @@
 The Levenshtein automata of all terms are laid over the trie of the lexicon, so that terms share the work on
 a common prefix. A state is the set of trie nodes that the letters so far can reach, each with its fewest
 edits. States are made when first needed and then remembered, so a word costs one lookup per letter, and
-most words leave the trie after two or three.
+most words leave the trie after two or three. Swapping two neighbouring letters is one edit.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ class _Node:
 
 
 class _State:
-    def __init__(self, edits: dict[_Node, int]):
-        self.edits = edits
+    """``swaps`` are half done: each has the letter that completes it, the node that it then reaches, and the edits."""
+
+    def __init__(self, edits: dict[_Node, int], swaps: frozenset[tuple[str, _Node, int]]):
+        self.edits, self.swaps = edits, swaps
         self.moves: dict[str, _State | None] = {}
         ends = ((node.term, cost) for node, cost in edits.items() if node.term)
         self.matches = tuple(sorted((term, cost) for term, cost in ends if cost <= allowed_edits(term)))
@@ -87,13 +89,18 @@ class FuzzyLexicon:
         self._start = self._state([(self._root, 0)])
 
     def _step(self, state: _State, letter: str) -> _State | None:
-        """The letter is one too many, or stands for the term's next one, rightly or wrongly."""
+        """The letter is one too many, stands for the term's next one, rightly or wrongly, or is half of a swap."""
         reached = [(node, cost + 1) for node, cost in state.edits.items()]
+        reached += [(node, cost) for awaited, node, cost in state.swaps if awaited == letter]
+        swaps = set()
         for node, cost in state.edits.items():
-            reached += [(child, cost + (expected != letter)) for expected, child in node.children.items()]
-        return self._state(reached)
+            for expected, child in node.children.items():
+                reached.append((child, cost + (expected != letter)))
+                if (beyond := child.children.get(letter)) and cost < beyond.max_edits:
+                    swaps.add((expected, beyond, cost + 1))
+        return self._state(reached, frozenset(swaps))
 
-    def _state(self, reached: list[tuple[_Node, int]]) -> _State | None:
+    def _state(self, reached: list[tuple[_Node, int]], swaps: frozenset = frozenset()) -> _State | None:
         """Add the nodes that lie behind letters which the word leaves out, and drop those out of reach."""
         edits: dict[_Node, int] = {}
         while reached:
@@ -101,9 +108,9 @@ class FuzzyLexicon:
             if cost < edits.get(node, node.max_edits + 1):
                 edits[node] = cost
                 reached += [(child, cost + 1) for child in node.children.values()]
-        if not edits:
+        if not edits and not swaps:
             return None
-        name = frozenset(edits.items())
+        name = swaps.union(edits.items())
         if name not in self._states:
-            self._states[name] = _State(edits)
+            self._states[name] = _State(edits, swaps)
         return self._states[name]

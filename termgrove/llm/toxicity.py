@@ -27,7 +27,7 @@ REPORTING_WORDS = frozenset(
 ADDRESSING_WORDS = frozenset("you your yours yourself dich dein deine bist toi vous tú eres usted".split())
 
 _WORD = re.compile(r"\w+(?:[*@$]\w+)*")
-_QUOTATION = re.compile(r'(?<!\w)"[^"\n]{1,400}"|[“„][^“”„\n]{1,400}[”“]|«[^«»\n]{1,400}»|^>.*', re.MULTILINE)
+_QUOTATION = re.compile(r'(?<!\w)"[^"\n]+"|[“„][^“”„\n]+[”“]|«[^«»\n]+»|^>.*', re.MULTILINE)
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _CONTEXT_WORDS, _CONTEXT_CHARACTERS = 4, 120
 # What is left of a term's weight after each edit, in a quotation, near a reporting word and when aimed.
@@ -109,11 +109,10 @@ def word_lists(text: bytes) -> Iterator[list[str]]:
 
 
 def _context_factor(hit: re.Match, quoted: bool) -> float:
-    """Looks at the nearest words on either side, within the same sentence."""
+    """Looks at the nearest words on either side, within the sentence. Unless quoted, addressing outweighs reporting."""
     before = _SENTENCE_END.split(hit.string[max(0, hit.start() - _CONTEXT_CHARACTERS) : hit.start()])[-1]
     after = _SENTENCE_END.split(hit.string[hit.end() : hit.end() + _CONTEXT_CHARACTERS])[0]
     window = {*_WORD.findall(before)[-_CONTEXT_WORDS:], *_WORD.findall(after)[:_CONTEXT_WORDS]}
-    reported = not window.isdisjoint(REPORTING_WORDS)
-    if quoted or reported:
-        return (_QUOTED if quoted else 1.0) * (_REPORTED if reported else 1.0)
-    return 1.0 if window.isdisjoint(ADDRESSING_WORDS) else _AIMED
+    if not quoted and not window.isdisjoint(ADDRESSING_WORDS):
+        return _AIMED
+    return (_QUOTED if quoted else 1.0) * (1.0 if window.isdisjoint(REPORTING_WORDS) else _REPORTED)

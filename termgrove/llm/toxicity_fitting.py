@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from termgrove.llm.network import sigmoid
@@ -34,18 +34,18 @@ def fit_toxicity_scorer(
     *,
     known_terms: Iterable[str] = (),
     max_training_rows: int = 10_000,
-    max_terms: int = 5_000,
-    max_harmless_words: int = 50_000,
+    max_lexicon_words: int = 200_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityScorer:
     """Learn from at most ``max_training_rows`` documents that ``labels`` marks 1 or 0.
 
-    The lexicon is ``known_terms`` and up to ``max_terms`` words and stems that occur in many different
+    The lexicon is ``known_terms`` and all the words and stems that occur in many different
     surroundings in toxic documents and hardly ever in clean ones. Counting surroundings keeps the copies of
     one toxic text from making all its rare words terms. Words of clean documents that merely resemble a term
     are exempted. The scale is cross-fitted: each document is scored with a lexicon learnt without it.
+    Nothing is cut: more than ``max_lexicon_words`` terms, or exempted words, raise a ``ValueError``.
 
     Null ids, null texts and null or contradictory labels teach nothing, and an id counts once however often
     it is repeated. Other columns are ignored. With an empty table, only ``known_terms`` are found.
@@ -55,8 +55,8 @@ def fit_toxicity_scorer(
     sample = save(sample.withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))).rows
     words = _word_statistics(sample)
     known = {term.lower(): 1.0 for term in known_terms}
-    lexicons = [terms | known for terms in _likely_terms(words, max_terms)]
-    scorers = list(map(ToxicityScorer, lexicons, _harmless_words(words.rows, lexicons, max_harmless_words)))
+    lexicons = [terms | known for terms in _likely_terms(words, max_lexicon_words)]
+    scorers = list(map(ToxicityScorer, lexicons, _harmless_words(words.rows, lexicons, max_lexicon_words)))
 
     features = per_text(lambda text, fold: scorers[fold].features(text), pa.list_(pa.float64()), "text", "fold")
     table = sample.select("id", "label", features.alias("features")).toArrow().sort_by("id")
@@ -85,9 +85,10 @@ def _likely_terms(words: Saved, limit: int) -> list[dict[str, float]]:
     prior = np.log(min(_EXPECTED_TERMS / max(words.count, 1), _MIN_TERM_WEIGHT))
     per_toxic, per_clean = np.log([_TERM_PRECISION / chance, (1 - _TERM_PRECISION) / (1 - chance)])
     odds = f"zip_with(toxic, clean, (t, c) -> if(t > 1, {prior}D + t * {per_toxic}D + c * {per_clean}D, NULL)) AS odds"
-    ranked = words.rows.where(f"toxic[{_FOLDS}] > 1").selectExpr("word", odds)
+    likely = words.rows.where(f"toxic[{_FOLDS}] > 1").selectExpr("word", odds)
+    likely = likely.where(F.array_max("odds") >= float(np.log(_MIN_TERM_WEIGHT)))
     lexicons: list[dict[str, float]] = [{} for _ in _VIEWS]
-    for word, log_odds in ranked.orderBy(F.array_max("odds").desc(), "word").limit(limit).collect():
+    for word, log_odds in _all_of(likely, limit):
         for terms, weight in zip(lexicons, sigmoid(np.array(log_odds, float)).tolist()):
             if weight >= _MIN_TERM_WEIGHT:
                 terms[word] = weight
@@ -95,17 +96,23 @@ def _likely_terms(words: Saved, limit: int) -> list[dict[str, float]]:
 
 
 def _harmless_words(words: DataFrame, lexicons: list[Mapping[str, float]], limit: int) -> list[frozenset[str]]:
-    """For each view, the commonest words that look like misspelt terms, though clean documents favour them."""
+    """For each view, the words that look like misspelt terms, though clean documents favour them."""
     matcher = ToxicityScorer({term: 1.0 for terms in lexicons for term in terms})
     resembles = per_text(lambda word: matcher.weight(word.decode()) > 0, pa.bool_(), "word")
-    seen = F.col("clean")[_FOLDS]
-    rows = words.where(seen > 0).where(resembles).orderBy(seen.desc(), "word").limit(limit).collect()
+    rows = _all_of(words.where(F.col("clean")[_FOLDS] > 0).where(resembles), limit)
     return [
         frozenset(row.word for row in rows if row.clean[view] > row.toxic[view] and row.word not in terms)
         for view, terms in enumerate(lexicons)
     ]
 
 
+def _all_of(words: DataFrame, limit: int) -> list[Row]:
+    rows = words.orderBy("word").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"the lexicon would hold more than {limit} words; raise max_lexicon_words")
+    return rows
+
+
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of a text once, with a hash of what is ``around`` it. Near copies mostly share their ``family``."""
     for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from functools import cache
 
@@ -29,6 +30,8 @@ def edit_distance(one: str, other: str) -> int:
     if not one or not other:
         return len(one + other)
     replaced = edit_distance(one[1:], other[1:]) + (one[0] != other[0])
+    if len(one) > 1 and one[:2] == other[1::-1]:
+        replaced = min(replaced, 1 + edit_distance(one[2:], other[2:]))
     return min(replaced, 1 + edit_distance(one[1:], other), 1 + edit_distance(one, other[1:]))
 
 
@@ -52,6 +55,16 @@ def test_held_out_labels_are_predicted_but_never_read(spark, data_dirs, tmp_path
     assert bag(query(spark, str(tmp_path))) == bag(scores)
 
 
+def test_toxicity_recall_and_precision_on_the_larger_tables(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scorer = fit_toxicity_scorer(documents, queries.training_labels(spark, data_dir))
+    held_out = scorer.score(documents.join(labels.where(is_held_out("doc_id")), "doc_id"))
+    outcomes = bag(held_out.selectExpr("toxic = 1", "score >= 0.5"))
+    assert outcomes[True, True] >= 9 * max(outcomes[True, False], outcomes[False, True], 1)
+    assert min(map(scorer.probability, [b"Mark my words you idiot.", b"You idoit, you wortlhess morno."])) >= 0.5
+
+
 def test_the_sample_is_bounded_and_passes_over_unusable_labels(spark):
     documents = table(spark, [(i, "text") for i in [None, *range(30)]])
     labels = table(spark, [(None, 1), (0, None), (1, 7), (2, 0), (2, 1), (3, 1), (3, 1), (4, 0), (99, 1)], LABELS)
@@ -130,6 +143,9 @@ def test_the_automata_match_the_edit_distance():
         ("What a moronic, worthless crowd.", True),
         ('He said "hello". Worthless loser, and "goodbye" too.', True),
         (f"{prose(0, 100_000)}. You idiot.", True),
+        ("Mark my words you idiot.", True),
+        ("You idoit, you wortlhess lsoer.", True),
+        (f'The letter ran: "{prose(0, 5000)}, you worthless idiot, {prose(1, 5000)}"', False),
         ('The notice read: "You are an idiot and a worthless loser."', False),
         ("> you worthless idiot\nThat reply was removed.", False),
         ("The word idiot once meant a private person.", False),
@@ -157,3 +173,5 @@ def test_copies_of_one_toxic_text_do_not_make_its_rare_words_terms(spark):
     scorer = fit_toxicity_scorer(table(spark, enumerate(texts)), labels, known_terms=["Dunce"])
     assert min(map(scorer.weight, ["nitwit", "blockhead", "dunce"])) > 0.9
     assert scorer.weight("marmalade") == 0
+    with pytest.raises(ValueError, match="max_lexicon_words"):
+        fit_toxicity_scorer(table(spark, enumerate(texts)), labels, max_lexicon_words=1)
