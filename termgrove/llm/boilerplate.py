@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.llm.documents import document_key, packed
+from termgrove.llm.documents import document_key, packed, word_count
 from termgrove.sources.scratch import Saved, save, splittable
 
 _PADDING = " \t\r\x0b\x0c"
@@ -24,6 +24,7 @@ def remove_boilerplate(
     *,
     min_sites: int = 5,
     keep_first: bool = False,
+    min_words_left: int = 0,
     sketch_bits: int = 12,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -36,6 +37,7 @@ def remove_boilerplate(
     ``keep_first``, each such line stays in the document with the smallest id that has it (null last, ties
     by a hash of the text), so that an article which many sites copied is not lost altogether. The number of
     lines that a row lost goes into ``count_column``, if one is named; it replaces any column of that name.
+    A text that loses most of its words and keeps fewer than ``min_words_left`` is a mere stub, and loses the rest too.
 
     Null texts stay null, blank lines always stay, and a text that loses all its lines becomes empty. A null
     site does not count as a site, but its documents are cleaned too. Texts and lines may be of any length,
@@ -58,6 +60,10 @@ def remove_boilerplate(
     kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("cuts", _line_hash(line)).eqNullSafe(True))
     rows = packed(documents, key).join(cuts.lookup, "key", "left")
     rows = rows.select("row", F.when(F.isnotnull("cuts"), kept).alias("kept"))
+    if min_words_left:
+        left = word_count(F.array_join("kept", "\n"))
+        is_stub = F.isnotnull("kept") & (left < min_words_left) & (2 * left < word_count(text))
+        rows = rows.withColumn("kept", F.when(is_stub, F.array()).otherwise(F.col("kept")))
     removed = F.when(F.isnull("kept"), 0).otherwise(F.size(F.split(text, "\n")) - F.size("kept"))
     row = F.col("row").withField(text_column, F.coalesce(F.array_join("kept", "\n"), text))
     if count_column:
