@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +11,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrove.errors import TermgroveError
 from termgrove.llm.components import component_roots, merge_roots
 from termgrove.llm.crowds import find_centres, settle_crowds
 from termgrove.llm.proximity_graph import ProximityGraph, build_graph
 from termgrove.llm.shards import by_length, overlapping_shards, unit_vectors
-from termgrove.llm.tasks import list_array, summed
-from termgrove.operators.frames import union_all
+from termgrove.llm.tasks import list_array
 from termgrove.sources.scratch import Saved, save
 
-log = logging.getLogger(__name__)
-
 # The search also passes through vectors this many times farther off than a link, in squared distance.
 _RANGE_SLACK = 1.5
 _QUERY_BLOCK = 1024
 _ATTEMPTS = 3
 # On a large table, one in this many of the searched vectors is audited.
 _AUDIT_STEP = 100
+_AUDIT_WIDENINGS = (1, 8, 64)
+_AUDIT_BLOCK = 32_768
 
 
 def near_duplicate_vectors(
@@ -53,9 +52,10 @@ def near_duplicate_vectors(
     copies that would overflow a shard is counted exactly, as ``crowds`` describes.
 
     The audit covers only what the graph has to find: the links between vectors outside the cores. It compares
-    about ``audit_size`` of those or a hundredth, whichever is more, with all the others by brute force. While it
-    finds a recall below ``min_recall``, the search is repeated with twice the overlap and beam, and after two
-    repeats it warns. If no audited vector has a link, the recall is unknown and ``audit_recall`` is null.
+    about ``audit_size`` of those or a hundredth, whichever is more, with all the others by brute force, and up to
+    64 times ``audit_size`` while it sees no link. If even then it sees none, ``audit_recall`` is null. While it finds
+    a recall below ``min_recall``, the search is repeated with twice the overlap and beam, and after two repeats
+    the call fails with a ``TermgroveError``.
 
     Null, empty and zero vectors, and those with null or non-finite components, link with nothing. Nor do
     vectors of different lengths link. Ids are integers. Rows that share one count once, with the smallest
@@ -82,7 +82,7 @@ def near_duplicate_vectors(
         if (recall := _recall(found.rows, truth)) is None or recall >= min_recall:
             break
     else:
-        log.warning("Only %.1f%% of the audited links were found", 100 * recall)
+        raise TermgroveError(f"only {recall:.1%} of the audited links were found; raise overlap or shard_size")
 
     found = sum(map(save, settled), found)
     links = save(found.rows.groupBy("id").agg(F.sum("links").alias("links")))
@@ -186,31 +186,41 @@ def _earlier_clusters(lists: pa.ChunkedArray, cluster: int) -> np.ndarray:
 
 
 def _audited_links(searched: Saved, audit_size: int, min_cosine: float) -> Saved:
-    """The ``id`` and ``true_links`` of the audited vectors that have any. One block is collected at a time."""
-    blocks, counts = max(1, searched.count // max(1, audit_size)), []
-    for block in range(0, blocks, _AUDIT_STEP):
-        sample = searched.rows.where(f"pmod(xxhash64(id, 'audit'), {blocks}) = {block}").toArrow()
-        counts.append(searched.rows.sparkSession.createDataFrame(_true_link_counts(searched, sample, min_cosine)))
-    return save(union_all(counts), links=F.sum("true_links"))
-
-
-def _true_link_counts(distinct: Saved, sample: pa.Table, min_cosine: float) -> pa.Table:
-    """By brute force, the links that the sampled vectors have to other vectors."""
-    ids = sample["id"].to_numpy()
-    queries = {units.shape[1]: (rows, units) for rows, units in by_length(sample["vector"])}
-
-    def tally(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for start in range(0, batch.num_rows, _QUERY_BLOCK):
-            block, counts = batch.slice(start, _QUERY_BLOCK), np.zeros(len(ids), np.int64)
-            for rows, units in by_length(block["vector"]):
-                if units.shape[1] in queries:
-                    askers, asked = queries[units.shape[1]]
-                    linked = (asked @ units.T >= min_cosine) & (ids[askers, None] != block["id"].to_numpy()[rows])
-                    counts[askers] = linked @ block["copies"].to_numpy()[rows]
-            yield counts
-
-    counts = summed(distinct.rows, (len(ids),), tally)
-    return pa.table({"id": ids[counts > 0], "true_links": counts[counts > 0]})
+    """The ``id`` and ``true_links`` of the audited vectors that have any. While none has, more are audited."""
+    steps = {min(max(searched.count // max(audit_size * factor, 1), 1), _AUDIT_STEP) for factor in _AUDIT_WIDENINGS}
+    for step in sorted(steps, reverse=True):
+        truth = save(_true_link_counts(searched, step, min_cosine), links=F.sum("true_links"))
+        if truth.count:
+            break
+    return truth
+
+
+def _true_link_counts(searched: Saved, step: int, min_cosine: float) -> DataFrame:
+    """By brute force, the links of one vector in ``step``. Each block of those meets each block of all in a task."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, copies, is_asked = (tile[name].to_numpy() for name in ("id", "copies", "is_asked"))
+        counts = np.zeros(len(tile), np.int64)
+        for rows, units in by_length(tile["vector"]):
+            sides = (np.flatnonzero(is_asked[rows] == side) for side in (True, False))
+            for askers, others in product(*(np.array_split(side, len(side) // _QUERY_BLOCK + 1) for side in sides)):
+                asker, other = np.nonzero(units[askers] @ units[others].T >= min_cosine)
+                asker, other = rows[askers[asker]], rows[others[other]]
+                np.add.at(counts, asker, copies[other] * (ids[asker] != ids[other]))
+        return pa.table({"id": ids, "links": counts}).filter(counts > 0)
+
+    asked_blocks = searched.count // step // _AUDIT_BLOCK + 1
+    all_blocks = max(searched.count // _AUDIT_BLOCK + 1, searched.rows.sparkSession.sparkContext.defaultParallelism)
+
+    def dealt(rows: DataFrame, is_asked: bool, own_blocks: int, other_blocks: int) -> DataFrame:
+        blocks = f"pmod(xxhash64(id), {own_blocks}) AS own", f"explode(sequence(0L, {other_blocks - 1})) AS other"
+        return rows.selectExpr("id", "copies", "vector", f"{is_asked} AS is_asked", *blocks)
+
+    asked = dealt(searched.rows.where(f"pmod(xxhash64(id, 'audit'), {step}) = 0"), True, asked_blocks, all_blocks)
+    tiles = asked.union(dealt(searched.rows, False, all_blocks, asked_blocks))
+    tiles = tiles.withColumn("tile", F.expr(f"if(is_asked, own * {all_blocks} + other, other * {all_blocks} + own)"))
+    counted = tiles.groupBy("tile").applyInArrow(compare, "id long, links long")
+    return counted.groupBy("id").agg(F.sum("links").alias("true_links"))
 
 
 def _recall(found: DataFrame, truth: Saved) -> float | None:
