@@ -150,8 +150,9 @@ def _fit_machines(examples: DataFrame, contests: Sequence[Contest], max_rows: in
     weights = np.zeros((len(contests), FEATURES), np.float32)
     if entries:
         roster = F.broadcast(examples.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
-        dealt = examples.join(roster, "language").where("rank <= quota").repartition(2 * len(contests), "machine")
-        machines = dealt.groupBy("machine").applyInArrow(fit, "machine long, weights array<float>").toArrow()
+        dealt = examples.join(roster, "language").where("rank <= quota")
+        dealt = dealt.withColumn("machine", F.col("machine").cast("int")).repartitionById(len(contests), "machine")
+        machines = dealt.groupBy("machine").applyInArrow(fit, "machine int, weights array<float>").toArrow()
         if machines.num_rows:
             weights[machines["machine"].to_numpy()] = matrix(machines["weights"])
     return weights
