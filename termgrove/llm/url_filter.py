@@ -29,9 +29,9 @@ def judge_urls(
     if the URL's path starts with the rule's. The longest rule wins, and of two that are equally long the one
     with the longer host. A rule listed with both verdicts blocks. Without a rule the verdict is ``default``.
 
-    Each URL yields the few keys that a rule could have. Two Bloom cascades, built over the keys of these
-    very pages, say exactly which keys are listed and which of those block. Each may take up to
-    ``max_filter_bytes``, which by default is enough for ten million rules.
+    Three Bloom cascades, built over the keys of these very pages, answer exactly. The first says which endings of
+    a URL's host have rules. Only those are tried with the beginnings of its path, in the second, and the third says
+    whether the winner blocks. Each takes a few bytes for a rule, and may take up to ``max_filter_bytes``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z in lower case, and the path on to
     a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. A rule with a null or empty path
@@ -42,9 +42,9 @@ def judge_urls(
         raise ValueError(f"default must be one of {VERDICTS}")
     rules = rules.select(_lower_ascii(F.col("host")).alias("host"), F.expr("coalesce(path, '') AS path"), "verdict")
     usable = F.col("host").rlike("^[^/]+$") & F.expr("left(path, 1) IN ('', '/')") & F.col("verdict").isin(*VERDICTS)
-    shape = F.struct(F.size(F.split("host", r"\.")), F.length("path"))
-    rules = save(rules.where(usable).withColumn("key", F.concat("host", "path")), shapes=F.collect_set(shape))
-    shapes = sorted(rules.metrics["shapes"]) or [(1, 0)]
+    sizes = {"labels": F.collect_set(F.size(F.split("host", r"\."))), "lengths": F.collect_set(F.length("path"))}
+    rules = save(rules.where(usable).withColumn("key", F.concat("host", "path")), **sizes)
+    labels, lengths = (sorted(rules.metrics[name]) or [1] for name in sizes)
 
     url = F.coalesce(F.col(url_column), F.lit(""))
     parsed = pages.select(
@@ -52,10 +52,17 @@ def judge_urls(
         _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    pairs = ", ".join(f"array({labels}, {length})" for labels, length in shapes)
-    keys = F.expr(f"transform(array({pairs}), s -> substring_index(host, '.', -s[0]) || left(path, s[1]))")
+    endings = F.transform(F.lit(labels), lambda count: F.call_function("substring_index", "host", F.lit("."), -count))
+    ending_count = pages.count() * len(labels)
+    hosts = build_cascade(rules.rows.select("host"), parsed.select(F.explode(endings)), ending_count, max_filter_bytes)
+
+    def with_paths(host: Column) -> Column:
+        fitting = F.filter(F.lit(lengths), lambda length: length <= F.length("path"))
+        return F.transform(fitting, lambda length: F.concat(host, F.left("path", length)))
+
+    keys = F.flatten(F.transform(F.filter(endings, hosts.contains), with_paths))
     listed_keys, blocking_keys = rules.rows.select("key"), rules.rows.where("verdict = 'block'").select("key")
-    listed = build_cascade(listed_keys, parsed.select(F.explode(keys)), pages.count() * len(shapes), max_filter_bytes)
+    listed = build_cascade(listed_keys, parsed.select(F.explode(keys)), ending_count * len(lengths), max_filter_bytes)
     blocking = build_cascade(blocking_keys, listed_keys, rules.count, max_filter_bytes)
 
     # The keys come in the order of their hosts' lengths, so the later of two equally long ones wins.
