@@ -11,6 +11,9 @@ from termgrove.llm.templates import BY_SENTENCE, FOLDED, READINGS, UNIT, in_read
 from termgrove.sources.scratch import Saved, save, save_all
 
 _CELLS = "array<struct<kind: string, word: string>>"
+# A wide window holds one of the shorter cores that start at every fourth word, so only those are tried at first.
+_STRIDE = "if(width >= 8, 4, 1)"
+_CORE = f"xxhash64(reading, slice(template, anchor, width - {_STRIDE} + 1))"
 
 
 def find_contamination(
@@ -129,11 +132,12 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_plain_words: int)
             "whole": F.when(is_terse, F.size("template")),
         }
     )
-    windows = _windows(texts.drop("slots")).where("width > 0 AND (start = 1 OR (start > 1 AND whole IS NULL))")
+    windows = _windows(texts.drop("slots").where("width > 0"), "1", "if(whole IS NULL, size(template), 1)")
+    cores = F.expr(f"transform(sequence(start, start + {_STRIDE} - 1), anchor -> {_CORE})")
     spans = f"array(coalesce(whole, {_extended_span(min_plain_words, 'size(template)')}))"
-    windows = _with_slots(windows, spans, min_plain_words, "item_id", "family", "reading", "width", "whole")
+    kept = ("item_id", "family", "reading", "width", "whole", "cores")
     return save(
-        windows,
+        _with_slots(windows.withColumn("cores", cores), spans, min_plain_words, *kept),
         widths=F.collect_set(F.struct("reading", "width")),
         wholes=F.collect_set("whole"),
         longest=F.expr("coalesce(max(span), 1)"),
@@ -145,8 +149,11 @@ def _sieved_windows(texts: DataFrame, items: Saved, min_plain_words: int) -> Dat
     widths = [sorted(width for own, width in items.metrics["widths"] if own == reading) for reading in READINGS]
     by_reading = F.array(*(F.lit(own).cast("array<int>") for own in widths))
     readings = in_readings(texts, by_sentence=bool(widths[BY_SENTENCE]))
-    windows = _windows(readings.withColumn("width", F.explode(by_reading[F.col("reading")])))
-    windows = sift(windows, items.rows, F.col("window"))
+    last = f"size(template) - width + {_STRIDE}"
+    anchors = F.expr(f"explode_outer(if(size(template) >= width, sequence({_STRIDE}, {last}, {_STRIDE}), NULL))")
+    cores = readings.withColumn("width", F.explode(by_reading[F.col("reading")])).withColumn("anchor", anchors)
+    cores = sift(cores.withColumn("core", F.expr(_CORE)), items.rows.selectExpr("explode(cores) core"), F.col("core"))
+    windows = sift(_windows(cores, f"anchor - {_STRIDE} + 1", "anchor"), items.rows, F.col("window"))
     own = _extended_span(min_plain_words, str(items.metrics["longest"]))
     spans = f"array_distinct(array({', '.join([own, *map(str, items.metrics['wholes'])])}))"
     windows = _with_slots(windows, spans, min_plain_words, "key")
@@ -156,8 +163,9 @@ def _sieved_windows(texts: DataFrame, items: Saved, min_plain_words: int) -> Dat
     return save(windows.select("key", "start", "slots", "wording", "shape").distinct()).rows
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    starts = F.expr("explode_outer(if(size(template) >= width, sequence(1, size(template) - width + 1), NULL))")
+def _windows(texts: DataFrame, first: str, last: str) -> DataFrame:
+    """A row for each ``start`` from ``first`` to ``last`` at which a window fits, with the hash of that ``window``."""
+    starts = F.expr(f"explode_outer(sequence({first}, least({last}, size(template) - width + 1)))")
     window = F.xxhash64("reading", F.slice("template", "start", "width"))
     return texts.withColumn("start", starts).withColumn("window", window)
 

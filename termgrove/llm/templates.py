@@ -88,6 +88,6 @@ def _placeholder(token: Column, word: Column) -> Column:
 
 def _typed(word: Column, is_name: Column) -> Column:
     # Digits sort between the slash and the colon.
-    numeral = (word > "/") & (word < ":")
-    typed = F.when(numeral | word.isin(NUMBER_WORDS), NUMBER).when(is_name, NAME).when(word.isin(_UNITS), UNIT)
-    return typed.otherwise(word)
+    numeral = (word < ":") & (word > "/")
+    listed = F.when(word.isin(NUMBER_WORDS), NUMBER).when(is_name, NAME).otherwise(UNIT)
+    return F.when(numeral, NUMBER).when(word.isin(NUMBER_WORDS + _UNITS), listed).when(is_name, NAME).otherwise(word)
