@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed, word_count
+from termgrove.llm.sieve import split_off
 from termgrove.sources.scratch import Saved, save, splittable
 
 _PADDING = " \t\r\x0b\x0c"
@@ -58,12 +59,13 @@ def remove_boilerplate(
 
     text = F.col("row")[text_column]
     kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("cuts", _line_hash(line)).eqNullSafe(True))
-    rows = packed(documents, key).join(cuts.lookup, "key", "left")
-    rows = rows.select("row", F.when(F.isnotnull("cuts"), kept).alias("kept"))
+    intact, suspect = split_off(packed(documents, key), cuts)
+    rows = suspect.join(cuts.lookup, "key", "left").select("row", F.when(F.isnotnull("cuts"), kept).alias("kept"))
     if min_words_left:
         left = word_count(F.array_join("kept", "\n"))
         is_stub = F.isnotnull("kept") & (left < min_words_left) & (2 * left < word_count(text))
         rows = rows.withColumn("kept", F.when(is_stub, F.array()).otherwise(F.col("kept")))
+    rows = rows.unionByName(intact.select("row"), allowMissingColumns=True)
     removed = F.when(F.isnull("kept"), 0).otherwise(F.size(F.split(text, "\n")) - F.size("kept"))
     row = F.col("row").withField(text_column, F.coalesce(F.array_join("kept", "\n"), text))
     if count_column:
