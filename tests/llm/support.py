@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from functools import cache
 from itertools import product
 
 import duckdb
@@ -40,6 +41,17 @@ def prose(seed: object, words: int = 60) -> str:
     return " ".join(VOCABULARY[int(len(VOCABULARY) ** chance.random()) - 1] for _ in range(words))
 
 
+@cache
+def edit_distance(one: str, other: str) -> int:
+    """Insertions, deletions, replacements and swaps of neighbours, by plain recursion."""
+    if not one or not other:
+        return len(one + other)
+    replaced = edit_distance(one[1:], other[1:]) + (one[0] != other[0])
+    if len(one) > 1 and one[:2] == other[1::-1]:
+        replaced = min(replaced, 1 + edit_distance(one[2:], other[2:]))
+    return min(replaced, 1 + edit_distance(one[1:], other), 1 + edit_distance(one, other[1:]))
+
+
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """Connected components by plain union-find."""
     parent = {node: node for node in nodes}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-from functools import cache
 
 import numpy as np
 import pytest
@@ -18,23 +17,13 @@ from termgrove.llm.random_indexing import fit_word_vectors
 from termgrove.llm.toxicity import ToxicityScorer
 from termgrove.llm.toxicity_fitting import fit_toxicity_scorer
 from termgrove.llm.training import is_held_out, labelled_sample
-from tests.llm.support import prose, table, with_clashing_columns
+from tests.llm.support import edit_distance, prose, table, with_clashing_columns
 from tests.support import bag
 
 LABELS = "doc_id long, quality int, toxic int"
 SCORER = ToxicityScorer({"idiot": 1.0, "loser": 1.0, "worthless": 1.0, "moron*": 1.0}, frozenset({"closer"}))
 
 
-@cache
-def edit_distance(one: str, other: str) -> int:
-    if not one or not other:
-        return len(one + other)
-    replaced = edit_distance(one[1:], other[1:]) + (one[0] != other[0])
-    if len(one) > 1 and one[:2] == other[1::-1]:
-        replaced = min(replaced, 1 + edit_distance(one[2:], other[2:]))
-    return min(replaced, 1 + edit_distance(one[1:], other), 1 + edit_distance(one, other[1:]))
-
-
 def abusive(seed: int) -> str:
     return f"{prose(seed, 20)} nitwit {prose(-seed, 20)} blockhead {prose(seed + 0.5, 20)} nitwit"
 
