@@ -137,7 +137,7 @@ def bucket_hierarchy_links(
     written = dict(zip(tables, concurrently(spark, *writes))) | workspace.write({CROWDED_PARENTS: crowded.rows})
     sizes = {name: [links.count, links.size_bytes] for name, links in tables.items()}
     workspace.commit(written, notes={"link buckets": {"count": buckets, "crowded": crowded.count, "sizes": sizes}})
-    return workspace.table(BUCKETED_LINKS).drop(SLICE)
+    return workspace.table(BUCKETED_LINKS).drop(SLICE, "is_inner")
 
 
 def stored_hierarchy(workspace: Workspace, concept: DataFrame, relationship: DataFrame) -> Hierarchy | None:
