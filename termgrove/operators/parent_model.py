@@ -8,7 +8,8 @@ concept adds up the evidence of all their matches.
 
 Every clue counts for every holder, and the result is that of scoring all pairs, with ties going to the smaller
 id. A concept first meets all holders of its rare clues and a few of each crowded one. The best of those set a
-score to beat, and each crowded clue whose other holders could still reach it is then searched in full.
+score to beat. The crowded clues without which nobody can reach it are then summed over all their holders, and only
+the candidates that are still in reach are scored in full, each once (Turtle and Flood's MaxScore, 1995).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
-from termgrove.operators.frames import over_all_tasks
+from termgrove.operators.frames import over_all_tasks, union_all
 from termgrove.operators.vocabulary import CHILD, PARENT
 from termgrove.sources.scratch import Saved, save
 
@@ -46,6 +47,7 @@ _RULE = ["slot", "parent_slot", "rarity"]
 _PAIR = ["concept_id", PARENT]
 # Evidence is summed in whole millionths, so that a score does not depend on the order of its matches.
 _UNIT = 1_000_000
+_CROWDED_TOTAL = "aggregate(array_intersect(map_keys(worth), profile), 0L, (so_far, one) -> so_far + worth[one])"
 
 
 def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGESTIONS) -> DataFrame:
@@ -59,7 +61,8 @@ def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGEST
     linked = links.lookup.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link")
 
     rules = save(_rule_evidence(matches.rows, holders, linked))
-    weights = matches.rows.join(rules.lookup, [*_RULE, "fold"]).groupBy("concept_id", "held", "holders", "is_kind")
+    weights = matches.rows.join(rules.lookup, [*_RULE, "fold"])
+    weights = weights.groupBy("concept_id", "held", "parent_slot", "holders", "is_kind")
     weights = over_all_tasks(save(weights.agg(F.sum("evidence").alias("evidence"))), "concept_id")
     best = _best_candidates(weights, holders, sizes, suggestions).join(linked, _PAIR, "left")
     score = (F.col("total") / _UNIT).alias("score")
@@ -123,39 +126,51 @@ def _best_candidates(weights: DataFrame, holders: Saved, sizes: Saved, suggestio
     met = weights.join(listed.lookup, "held").repartition("concept_id").withColumn(PARENT, F.explode("listed"))
     met = met.groupBy(*_PAIR).agg(F.sum(F.when(crowded, 0).otherwise(F.col("evidence"))).alias("rare"))
     met = met.join(profiles.lookup, PARENT, "left").join(wanted, "concept_id", "left")
-    met = met.selectExpr(*_PAIR, f"rare + coalesce({_crowded_total('profile')}, 0) AS total")
+    met = met.selectExpr(*_PAIR, f"rare + coalesce({_CROWDED_TOTAL}, 0) AS total")
     leaders = save(_first(met, "concept_id", suggestions, F.desc("total")))
 
-    # A candidate not yet met scores at most the reach of its last clue. The kinds need no search: they are nested,
-    # so whoever shares nothing else cannot pass the first holders of the narrowest kind that it shares.
-    commonest_first = Window.partitionBy("concept_id").orderBy(F.desc("is_kind"), F.desc("holders"), "held")
     to_beat = leaders.view(leaders.rows.where(f"place = {suggestions}").selectExpr("concept_id", "total AS to_beat"))
-    asked = weights.where(crowded).withColumn("reach", F.sum("evidence").over(commonest_first))
-    asked = asked.join(to_beat.lookup, "concept_id").where("reach >= to_beat AND NOT is_kind")
-    rivals = _search_crowds(asked.join(wanted, "concept_id"), profiles, sizes, suggestions)
-    totals = leaders.rows.drop("place").unionByName(rivals).groupBy(*_PAIR).agg(F.max("total").alias("total"))
+    rivals = _search_crowds(_decisive(weights.where(crowded), to_beat), profiles, sizes, suggestions)
+    rivals = rivals.join(profiles.lookup, PARENT).join(wanted, "concept_id")
+    rivals = rivals.selectExpr(*_PAIR, "to_beat", f"{_CROWDED_TOTAL} AS total").where("total >= to_beat")
+    totals = union_all([leaders.rows, rivals]).groupBy(*_PAIR).agg(F.max("total").alias("total"))
     return _first(totals, "concept_id", suggestions, F.desc("total"))
 
 
-def _search_crowds(asked: DataFrame, profiles: Saved, sizes: Saved, suggestions: int) -> DataFrame:
-    """From each block of each ``asked`` clue, the best holders by the ``total`` of all their crowded clues.
+def _decisive(crowded: DataFrame, to_beat: Saved) -> DataFrame:
+    """The ``crowded`` clues of which a rival must hold some, and the evidence that is ``needed`` from them.
 
-    Candidates with the same ``profile`` of crowded clues tie in that total, so the first few stand for them all.
+    A candidate scores at most the ``reach`` of its rarest clue. It has one clue in each slot, the late ones aside, so
+    a slot adds only its best. The kinds need no search: they are nested, so whoever shares nothing else cannot pass
+    the first holders of the narrowest kind that it shares.
+    """
+    order = [F.desc("is_kind"), F.desc("holders"), "held"]
+    earlier = Window.partitionBy("concept_id", "parent_slot").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    is_late = F.col("parent_slot") % (LAST_POSITION + 1) == LAST_POSITION
+    outdone = F.coalesce(F.when(~is_late, F.max("evidence").over(earlier)), F.lit(0))
+    gains = crowded.withColumn("gain", F.greatest(F.col("evidence") - outdone, F.lit(0)))
+    own = Window.partitionBy("concept_id")
+    reached = gains.withColumn("reach", F.sum("gain").over(own.orderBy(order))).join(to_beat.lookup, "concept_id")
+    is_decisive = F.expr("reach >= to_beat AND NOT is_kind")
+    needed = F.col("to_beat") - F.max(F.when(is_decisive, 0).otherwise(F.col("reach"))).over(own)
+    return reached.withColumn("needed", needed).where(is_decisive)
+
+
+def _search_crowds(decisive: DataFrame, profiles: Saved, sizes: Saved, suggestions: int) -> DataFrame:
+    """Each pair, once, whose candidate gets from the ``decisive`` clues what is needed to reach the score ``to_beat``.
+
+    Candidates with the same ``profile`` of crowded clues tie in their total, so the first few stand for them all.
     """
     count = F.ceil(F.col("holders") / BLOCK_HOLDERS)
     members = _first(profiles.rows, "profile", suggestions).withColumn("held", F.explode("profile"))
     members = members.join(sizes.lookup, "held").where("NOT is_kind")
     blocks = members.groupBy("held", F.pmod(F.xxhash64(PARENT), count).alias("block"))
-    blocks = save(blocks.agg(F.collect_list(F.struct(PARENT, "profile")).alias("members")))
-    visits = asked.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
-    scored = f"transform(members, m -> struct(-{_crowded_total('m.profile')} AS rank, m.{PARENT} AS {PARENT}))"
-    best = f"inline(slice(sort_array(filter({scored}, m -> -m.rank >= to_beat)), 1, {suggestions}))"
-    rivals = visits.join(blocks.lookup, ["held", "block"]).selectExpr("concept_id", best)
-    return rivals.selectExpr(*_PAIR, "-rank AS total")
-
-
-def _crowded_total(profile: str) -> str:
-    return f"aggregate({profile}, 0L, (so_far, one) -> so_far + coalesce(try_element_at(worth, one), 0))"
+    blocks = save(blocks.agg(F.collect_list(PARENT).alias("members")))
+    visits = decisive.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
+    visits = visits.join(blocks.lookup, ["held", "block"])
+    met = (visits if blocks.is_small else visits.repartition("concept_id")).withColumn(PARENT, F.explode("members"))
+    sums = met.groupBy(*_PAIR, "to_beat", "needed").agg(F.sum("evidence").alias("evidence"))
+    return sums.where("evidence >= needed").select(*_PAIR, "to_beat")
 
 
 def _first(candidates: DataFrame, group: str, count: int, *order: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -103,6 +104,19 @@ def test_suggestions_equal_those_from_scoring_all_pairs(spark, data_dirs, monkey
     assert searched == bag(suggest_parents(concepts, links))
 
 
+def test_names_of_only_common_words_get_the_suggestions_of_scoring_all_pairs(shuffling_spark, tmp_path, monkeypatch):
+    chance = random.Random(1)
+    names = (" ".join(chance.choices("abcdef", k=chance.randint(3, 7))) for _ in range(600))
+    data_dir = write_tables(
+        tmp_path,
+        concept=[concept(n, name) for n, name in enumerate(names)],
+        concept_relationship=[link(n, n + 300) for n in range(300)],
+    )
+    searched = bag(suggest_missing_parents(shuffling_spark, data_dir))
+    monkeypatch.setattr(parent_model, "RARE_HOLDERS", 600)
+    assert searched == bag(suggest_missing_parents(shuffling_spark, data_dir))
+
+
 def test_suggestions_do_not_depend_on_the_concepts_own_links(spark, data_dirs):
     concepts, relationship = Workspace(spark, data_dirs["small"]).tables(CONCEPT, RELATIONSHIP)
     links = save(hierarchy_links(concepts, relationship))
