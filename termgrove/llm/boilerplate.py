@@ -38,7 +38,7 @@ def remove_boilerplate(
     ``keep_first``, each such line stays in the document with the smallest id that has it (null last, ties
     by a hash of the text), so that an article which many sites copied is not lost altogether. The number of
     lines that a row lost goes into ``count_column``, if one is named; it replaces any column of that name.
-    A text that loses most of its words and keeps fewer than ``min_words_left`` is a mere stub, and loses the rest too.
+    A text left with under a fifth of its words and fewer than ``min_words_left`` is a stub, and loses the rest too.
 
     Null texts stay null, blank lines always stay, and a text that loses all its lines becomes empty. A null
     site does not count as a site, but its documents are cleaned too. Texts and lines may be of any length,
@@ -63,7 +63,7 @@ def remove_boilerplate(
     rows = suspect.join(cuts.lookup, "key", "left").select("row", F.when(F.isnotnull("cuts"), kept).alias("kept"))
     if min_words_left:
         left = word_count(F.array_join("kept", "\n"))
-        is_stub = F.isnotnull("kept") & (left < min_words_left) & (2 * left < word_count(text))
+        is_stub = F.isnotnull("kept") & (left < min_words_left) & (5 * left < word_count(text))
         rows = rows.withColumn("kept", F.when(is_stub, F.array()).otherwise(F.col("kept")))
     rows = rows.unionByName(intact.select("row"), allowMissingColumns=True)
     removed = F.when(F.isnull("kept"), 0).otherwise(F.size(F.split(text, "\n")) - F.size("kept"))
