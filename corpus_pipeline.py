@@ -29,7 +29,7 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Leave each line that five or more sources share in its first document only, and recount ``n_chars``.
 
     No row is dropped, not even a repeated one, and null texts stay null. Copies that lose all their lines
-    become empty, and the next stage merges them. So does a text that loses most of its words and keeps fewer than
+    become empty, and the next stage merges them. So does a text left with under a fifth of its words and fewer than
     fifty, since that is no longer the text whose quality was judged. A null source does not count towards the five.
     """
     cleaned = remove_boilerplate(docs, keep_first=True, min_words_left=50, count_column=None)
