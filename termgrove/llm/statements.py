@@ -50,7 +50,8 @@ centroids{following} AS MATERIALIZED (
     SELECT cluster, coalesce(moved, centroid) AS centroid
     FROM centroids{step} LEFT JOIN (
         SELECT cluster, list(CAST((total - (total % size + size) % size) // size AS BIGINT) ORDER BY i) AS moved
-        FROM (SELECT cluster, i, sum(x[i]) AS total, count(*) AS size FROM assigned{step}, range(1, 65) t(i) GROUP BY ALL)
+        FROM (SELECT cluster, i, sum(x[i]) AS total, count(*) AS size
+              FROM assigned{step}, range(1, 65) t(i) GROUP BY ALL)
         GROUP BY cluster
     ) USING (cluster)
 )"""

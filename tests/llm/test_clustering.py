@@ -34,7 +34,9 @@ def plain_k_means(rows: list[tuple], clusters: int, iterations: int = 10) -> tup
     return [(vec_id, *nearest(vector, centroids)) for vec_id, vector in rows], centroids
 
 
-@pytest.mark.parametrize(("dimensions", "span", "count"), [(1, 4, 9), (2, 3, 20), (8, 50, 1), (8, 50, 40), (3, 2**62, 6)])
+@pytest.mark.parametrize(
+    ("dimensions", "span", "count"), [(1, 4, 9), (2, 3, 20), (8, 50, 1), (8, 50, 40), (3, 2**62, 6)]
+)
 def test_the_search_finds_what_comparing_all_finds(dimensions, span, count):
     chance = np.random.default_rng(count)
     centroids, vectors = (chance.integers(-span, span, (rows, dimensions)) for rows in (count, 400))
