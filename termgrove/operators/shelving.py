@@ -37,6 +37,22 @@ def shelve_facts(facts: DataFrame, column: str, positions: Saved, facts_per_shel
     return placed.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
 
 
+def unseen_facts(load: DataFrame, stored: DataFrame) -> Saved:
+    """Each fact of ``load`` that ``stored`` lacks, once.
+
+    A repeated fact is equal in all columns, so it is looked for only among the stored rows within the load's own ids
+    and load times. Row groups of earlier loads are skipped by their statistics, and only ids are shuffled.
+    """
+    bounds = {name: F.struct(F.min(name), F.max(name)) for name in (FACT_ID, "loaded_at")}
+    offered = save(load.dropDuplicates([FACT_ID]), **bounds)
+    for name, (lowest, highest) in offered.metrics.items():
+        # The bounds go in as text, since a datetime literal would be moved to the session's time zone.
+        kind = load.schema[name].dataType
+        stored = stored.where(F.col(name).between(*(F.lit(str(end)).try_cast(kind) for end in (lowest, highest))))
+    seen = save(stored.select(FACT_ID).join(offered.lookup.select(FACT_ID), FACT_ID, "left_semi"))
+    return save(offered.rows.join(seen.lookup, FACT_ID, "left_anti")) if seen.count else offered
+
+
 def count_in_ranges(shelved: DataFrame, positions: Saved, ranges: DataFrame) -> DataFrame:
     """Add the number of ``facts`` in each range: the difference of two running totals, however wide it is."""
     own = shelved.groupBy(F.col(POSITION).alias("position")).count()

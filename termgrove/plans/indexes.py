@@ -6,6 +6,8 @@ otherwise work from the plain tables, with the same results.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +16,23 @@ from pyspark.sql import functions as F
 from termgrove.errors import TermgroveError
 from termgrove.operators.concept_ranges import covered_ranges, number_concepts
 from termgrove.operators.expansion import importable_hierarchy
+from termgrove.operators.frames import union_all
 from termgrove.operators.partitioning import MAX_PARTS
 from termgrove.operators.ranges import FIRST, LAST
-from termgrove.operators.shelving import POSITION, SHELF, count_in_ranges, facts_in_ranges, shelve_facts
+from termgrove.operators.shelving import POSITION, SHELF, count_in_ranges, facts_in_ranges, shelve_facts, unseen_facts
 from termgrove.operators.structure import condense
 from termgrove.operators.subtree_ranges import Outline
 from termgrove.operators.vocabulary import PARENT, Hierarchy, build_hierarchy
 from termgrove.sources.buckets import SLICE, Bucketed, crowded_keys, read_bucketed, write_bucketed
-from termgrove.sources.origins import is_current, note_origin
+from termgrove.sources.origins import is_current, note_growing_origin, note_origin, rows_added
 from termgrove.sources.parts import write_parts
 from termgrove.sources.schemas import CONCEPT, FACT_CONCEPT_COLUMNS, FACTS, RELATIONSHIP, TREE
-from termgrove.sources.scratch import concurrently
+from termgrove.sources.scratch import Saved, concurrently, save
 from termgrove.sources.store import PART, StoredTable
 from termgrove.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 CONCEPT_POSITIONS = "concept_positions"
 CONCEPT_RANGES = "concept_ranges"
 SHELVED_FACTS = {column: f"facts_by_{column}" for column in FACT_CONCEPT_COLUMNS}
@@ -43,14 +48,28 @@ _BUCKET_BYTES = 128 << 20
 _MIN_PLACES_PER_PART = 10_000
 
 
+@dataclass(frozen=True)
+class _Shelving:
+    """The sizes of the pieces that a lookup can skip."""
+
+    facts_per_shelf: int = 20_000
+    facts_per_row_group: int = 500_000
+
+    def write(self, workspace: Workspace, facts: DataFrame, column: str, positions: Saved) -> StoredTable:
+        rows = shelve_facts(facts, column, positions, self.facts_per_shelf)
+        options = {"parquet.block.row.count.limit": self.facts_per_row_group}
+        return workspace.store.write(SHELVED_FACTS[column], rows, partition_by=SHELF, options=options)
+
+
 def index_facts_by_hierarchy(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     *,
     source_concepts: bool = False,
-    facts_per_shelf: int = 20_000,
-    facts_per_row_group: int = 500_000,
+    vocabulary_dir: str | None = None,
+    facts_per_shelf: int = _Shelving.facts_per_shelf,
+    facts_per_row_group: int = _Shelving.facts_per_row_group,
 ) -> DataFrame:
     """Number the concepts so that all below one form a few ranges, and store the facts in that order.
 
@@ -59,12 +78,49 @@ def index_facts_by_hierarchy(
     ordered by the concept of the billing code. A lookup skips whole shelves and row groups; shelves grow beyond
     ``facts_per_shelf`` where there would be thousands. Returns each concept's ranges with the ``facts`` in them.
     """
-    workspace = Workspace(spark, data_dir, store_dir)
-    concept, relationship, facts = sources = workspace.tables(CONCEPT, RELATIONSHIP, FACTS)
+    workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
+    columns = _ordering_columns(workspace, source_concepts)
+    return _build_fact_index(workspace, columns, _Shelving(facts_per_shelf, facts_per_row_group))
+
+
+def extend_fact_index(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    vocabulary_dir: str | None = None,
+    facts_per_shelf: int = _Shelving.facts_per_shelf,
+    facts_per_row_group: int = _Shelving.facts_per_row_group,
+) -> DataFrame:
+    """Take the fact files that have arrived since the last run into the stored index, and order only those.
+
+    The new facts get shelves of their own beside the earlier ones, and a fact that is delivered again is left out. Once
+    there are many such loads, the smallest are ordered together with the new one. The index is built anew if there is
+    none, or if the vocabulary, an earlier fact file or the facts' columns have changed. Returns each concept with the
+    ``new_facts`` at or below it, if any: these are the concepts whose counts are out of date. After a new build, all
+    facts count as new.
+    """
+    workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
+    columns, shelving = _ordering_columns(workspace), _Shelving(facts_per_shelf, facts_per_row_group)
+    sources, name = workspace.tables(FACTS, CONCEPT, RELATIONSHIP), SHELVED_FACTS[columns[0]]
+    load = rows_added(workspace, name, *sources)
+    if load is not None and load.dtypes == workspace.table(name).drop(POSITION).dtypes:
+        counted = _add_to_fact_index(workspace, columns, shelving, sources, unseen_facts(load, workspace.table(name)))
+    else:
+        log.info("The store holds no index that these facts only add to; building it anew")
+        counted = _build_fact_index(workspace, columns, shelving)
+    return counted.where("facts > 0").groupBy("concept_id").agg(F.sum("facts").alias("new_facts"))
+
+
+def _ordering_columns(workspace: Workspace, source_concepts: bool = False) -> list[str]:
     diagnosed, billed = FACT_CONCEPT_COLUMNS
-    columns = [diagnosed, billed] if source_concepts or workspace.is_stored(SHELVED_FACTS[billed]) else [diagnosed]
+    return [diagnosed, billed] if source_concepts or workspace.is_stored(SHELVED_FACTS[billed]) else [diagnosed]
+
+
+def _build_fact_index(workspace: Workspace, columns: list[str], shelving: _Shelving) -> DataFrame:
+    spark, (concept, relationship, facts) = workspace.spark, workspace.tables(CONCEPT, RELATIONSHIP, FACTS)
     for column in columns:
-        note_origin(workspace, SHELVED_FACTS[column], *sources)
+        note_growing_origin(workspace, SHELVED_FACTS[column], facts, concept, relationship)
     hierarchy = build_hierarchy(concept, relationship)
     branches, condensed = concurrently(spark, lambda: number_concepts(concept, hierarchy), lambda: condense(hierarchy))
     positions = branches.view(branches.rows.select("concept_id", "position"))
@@ -73,14 +129,31 @@ def index_facts_by_hierarchy(
         tables = {CONCEPT_POSITIONS: positions.rows, CONCEPT_RANGES: covered_ranges(branches, condensed)}
         return workspace.write({name: rows.orderBy(rows.columns) for name, rows in tables.items()})
 
-    def write_facts(column: str) -> StoredTable:
-        rows = shelve_facts(facts, column, positions, facts_per_shelf)
-        options = {"parquet.block.row.count.limit": facts_per_row_group}
-        return workspace.store.write(SHELVED_FACTS[column], rows, partition_by=SHELF, options=options)
-
-    numbering, *shelved = concurrently(spark, write_numbering, *(partial(write_facts, column) for column in columns))
+    writes = (partial(shelving.write, workspace, facts, column, positions) for column in columns)
+    numbering, *shelved = concurrently(spark, write_numbering, *writes)
     workspace.commit(numbering | dict(zip(map(SHELVED_FACTS.get, columns), shelved)))
-    return count_in_ranges(workspace.table(SHELVED_FACTS[diagnosed]), positions, workspace.table(CONCEPT_RANGES))
+    return count_in_ranges(workspace.table(SHELVED_FACTS[columns[0]]), positions, workspace.table(CONCEPT_RANGES))
+
+
+def _add_to_fact_index(
+    workspace: Workspace, columns: list[str], shelving: _Shelving, sources: list[DataFrame], new: Saved
+) -> DataFrame:
+    names, positions = [SHELVED_FACTS[column] for column in columns], save(workspace.table(CONCEPT_POSITIONS))
+
+    def extended(column: str) -> StoredTable:
+        table = workspace.version.tables[SHELVED_FACTS[column]]
+        small = workspace.store.due_for_merging(table, arriving=1)
+        facts = new.rows.unionByName(workspace.store.read(small).drop(POSITION))
+        return table - small + shelving.write(workspace, facts, column, positions)
+
+    if not is_current(workspace, names[0], *sources):
+        written = concurrently(workspace.spark, *(partial(extended, column) for column in columns if new.count))
+        for name in names:
+            note_growing_origin(workspace, name, *sources)
+        workspace.commit(dict(zip(names, written)))
+    log.info("Added %d facts to the index", new.count)
+    placed = new.rows.select(columns[0]).join(positions.lookup.toDF(columns[0], POSITION), columns[0])
+    return count_in_ranges(placed, positions, workspace.table(CONCEPT_RANGES))
 
 
 def facts_below(
@@ -93,7 +166,7 @@ def facts_below(
 ) -> DataFrame:
     """Return the facts at or below one concept with all their columns, from the stored index alone.
 
-    They are the facts as ``index_facts_by_hierarchy`` last found them. An unknown concept has none.
+    They are the facts as they were when the index was last built or extended. An unknown concept has none.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     shelved = shelved_facts(workspace, concept_id_column)
@@ -107,7 +180,8 @@ def shelved_facts(workspace: Workspace, column: str) -> DataFrame:
         raise TermgroveError(f"the store holds no facts ordered by {column}; run index_facts_by_hierarchy first")
     table = workspace.version.tables[SHELVED_FACTS[column]]
     reader = workspace.spark.read.schema(", ".join([table.schema, *(f"{name} bigint" for name in SHELF)]))
-    return reader.parquet(*(str(workspace.store.root / folder) for folder in table.folders))
+    # Spark finds partition columns only below a single root, so each load is a scan of its own.
+    return union_all(reader.parquet(str(workspace.store.root / folder)) for folder in table.folders)
 
 
 def bucket_hierarchy_links(

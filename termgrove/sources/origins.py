@@ -6,26 +6,58 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termgrove.sources.workspace import Workspace
 
+_FINGERPRINT = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
+
 
 def note_origin(workspace: Workspace, name: str, *sources: DataFrame) -> None:
     """Record with the next version that table ``name`` is made from the files that ``sources`` now read."""
     workspace.note(f"origin of {name}", _fingerprint(*sources))
 
 
+def note_growing_origin(workspace: Workspace, name: str, growing: DataFrame, *fixed: DataFrame) -> None:
+    """Like ``note_origin``, where further files will arrive in ``growing`` and ``rows_added`` is to find them."""
+    note_origin(workspace, name, growing, *fixed)
+    files = _files(growing)
+    newest = None if files is None else files.selectExpr("unix_millis(max(modificationTime))").first()[0]
+    workspace.note(f"newest file of {name}", newest)
+
+
 def is_current(workspace: Workspace, name: str, *sources: DataFrame) -> bool:
     """Whether ``sources`` read the very files that ``name`` was made from. A source without files is never trusted."""
     noted = workspace.version.notes.get(f"origin of {name}")
     return noted is not None and noted == _fingerprint(*sources)
 
 
+def rows_added(workspace: Workspace, name: str, growing: DataFrame, *fixed: DataFrame) -> DataFrame | None:
+    """The rows of the files that ``growing`` has gained since ``name`` was made. Reading them opens no other file.
+
+    None if anything else has happened: a file was changed or taken away, or one arrived with an earlier time.
+    """
+    notes, files, others = workspace.version.notes, _files(growing), _fingerprint(*fixed)
+    newest = notes.get(f"newest file of {name}")
+    if newest is None or files is None or others is None:
+        return None
+    border = F.timestamp_millis(F.lit(newest))
+    (known,) = files.where(F.col("modificationTime") <= border).selectExpr(_FINGERPRINT).first()
+    if known ^ others != notes[f"origin of {name}"]:
+        return None
+    return growing.where(F.col("_metadata.file_modification_time") > border)
+
+
 def _fingerprint(*sources: DataFrame) -> int | None:
-    """A hash of the files' paths, sizes and times. No file is opened."""
+    """A hash of the files' paths, sizes and times."""
+    files = _files(*sources)
+    return None if files is None else files.selectExpr(_FINGERPRINT).first()[0]
+
+
+def _files(*sources: DataFrame) -> DataFrame | None:
+    """The files that ``sources`` read, or None if one of them reads none. No file is opened."""
     listings = [source.inputFiles() for source in sources]
     if not all(listings):
         return None
     paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(path)) for listing in listings for path in listing]
-    files = sources[0].sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return sources[0].sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

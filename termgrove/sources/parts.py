@@ -70,11 +70,10 @@ def touched_folders(store: Store, table: StoredTable, edit: Edit) -> StoredTable
 
 def rewrite(store: Store, name: str, table: StoredTable, touched: StoredTable, edit: Edit) -> Patch:
     """Apply ``edit`` to the ``touched`` folders of ``table``. A row that lay in a part stays in one of that number."""
-    written, given_up = replace(table, folders=[]), set(touched.folders)
+    written = replace(table, folders=[])
     if (numbered := select_parts(touched, lambda part: part is not None)).folders:
         number = F.expr(f"CAST(substring_index(substring_index(_metadata.file_path, '/{PART}=', -1), '/', 1) AS long)")
         written += write_parts(store, name, edit.applied(store.read(numbered).withColumn(PART, number)))
     if (loose := select_parts(touched, lambda part: part is None)).folders:
         written += store.write(name, edit.applied(store.read(loose)))
-    kept = replace(table, folders=[folder for folder in table.folders if folder not in given_up])
-    return Patch(kept, touched, written)
+    return Patch(table - touched, touched, written)

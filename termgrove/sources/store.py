@@ -37,6 +37,11 @@ class StoredTable:
         """Append rows without copying them. They are read under this table's schema."""
         return replace(self, folders=[*self.folders, *other.folders])
 
+    def __sub__(self, other: StoredTable) -> StoredTable:
+        """The table without the folders of ``other``."""
+        given_up = set(other.folders)
+        return replace(self, folders=[folder for folder in self.folders if folder not in given_up])
+
 
 @dataclass(frozen=True)
 class Version:
@@ -99,19 +104,24 @@ class Store:
         return {name.partition("=")[2]: replace(table, folders=[f"{folder}/{name}"]) for name in names}
 
     def extend(self, name: str, table: StoredTable, more: StoredTable) -> StoredTable:
-        """Append ``more`` to ``table``, whose smaller folders are first merged if there would be too many.
+        """Append ``more`` to ``table``, whose smaller folders are first merged if there would be too many."""
+        small = self.due_for_merging(table, len(more.folders))
+        if not small.folders:
+            return table + more
+        return table - small + self.write(name, self.read(small)) + more
+
+    def due_for_merging(self, table: StoredTable, arriving: int) -> StoredTable:
+        """The folders to merge before ``arriving`` more are appended; none while there is room.
 
         A folder is merged only with others that together are about its size, so a row is rewritten a
         logarithmic number of times.
         """
         loose = [folder for folder in table.folders if f"/{PART}=" not in folder]
-        if len(loose) < 2 or len(loose) + len(more.folders) <= MAX_FOLDERS:
-            return table + more
+        if len(loose) < 2 or len(loose) + arriving <= MAX_FOLDERS:
+            return replace(table, folders=[])
         sizes, folders = zip(*sorted(((self.root / folder).size(), folder) for folder in loose))
         count = max(n for n in range(2, len(sizes) + 1) if n == 2 or sizes[n - 1] <= sum(sizes[: n - 1]))
-        merged = self.write(name, self.read(replace(table, folders=folders[:count])))
-        kept = [folder for folder in table.folders if folder not in folders[:count]]
-        return replace(table, folders=kept) + merged + more
+        return replace(table, folders=folders[:count])
 
     def commit(self, base: Version, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]) -> Version:
         """Publish the successor of ``base``, which keeps the tables and notes not given here.
