@@ -204,9 +204,10 @@ def _true_link_counts(searched: Saved, step: int, min_cosine: float) -> DataFram
         for rows, units in by_length(tile["vector"]):
             sides = (np.flatnonzero(is_asked[rows] == side) for side in (True, False))
             for askers, others in product(*(np.array_split(side, len(side) // _QUERY_BLOCK + 1) for side in sides)):
-                asker, other = np.nonzero(units[askers] @ units[others].T >= min_cosine)
-                asker, other = rows[askers[asker]], rows[others[other]]
-                np.add.at(counts, asker, copies[other] * (ids[asker] != ids[other]))
+                linked = units[askers] @ units[others].T >= min_cosine
+                hit = linked.any(axis=1)
+                asker, other = rows[askers[hit]], rows[others]
+                counts[asker] += (linked[hit] & (ids[asker, None] != ids[other])) @ copies[other]
         return pa.table({"id": ids, "links": counts}).filter(counts > 0)
 
     asked_blocks = searched.count // step // _AUDIT_BLOCK + 1

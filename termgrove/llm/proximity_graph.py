@@ -7,7 +7,7 @@ import numpy as np
 # An edge is dropped if a nearer neighbour lies this many times closer to its end.
 _PRUNING_FACTOR = 1.2
 _BUILD_ROWS = 512
-# The most vector components that one step gathers edge by edge. A query over its share goes by matrix products.
+# The most vector components that one step gathers edge by edge. A query over its share is expanded in bulk.
 _GATHERED_VALUES = 1 << 24
 
 # The row numbers of queries, and beside each that of a vector.
@@ -37,6 +37,11 @@ def build_graph(units: np.ndarray, degree: int, random: np.random.Generator) ->
     return np.vstack(blocks)
 
 
+def edges_of(neighbours: np.ndarray) -> Pairs:
+    """The starts and the ends of the edges in padded adjacency lists."""
+    return np.nonzero(neighbours >= 0)[0], neighbours[neighbours >= 0]
+
+
 class ProximityGraph:
     """Unit vectors, and their neighbours by row number, padded with -1."""
 
@@ -44,10 +49,9 @@ class ProximityGraph:
         self.units, self.neighbours = units, neighbours
         self.medoid = int((units @ units.sum(axis=0)).argmax())
         # Pruning can leave a vector with no edge towards it, so ranges are expanded along edges both ways.
-        adjacent = np.zeros((len(units), len(units) + 1), bool)
-        np.put_along_axis(adjacent, neighbours, True, axis=1)
-        self.adjacent = adjacent[:, :-1] | adjacent[:, :-1].T
-        sources, self.targets = np.divmod(np.flatnonzero(self.adjacent), len(units))
+        one, other = edges_of(neighbours)
+        edges = np.sort(np.append(one * len(units) + other, other * len(units) + one))
+        sources, self.targets = np.divmod(edges[np.diff(edges, prepend=-1) > 0], len(units))
         self.degrees = np.bincount(sources, minlength=len(units))
 
     def range_search(self, queries: np.ndarray, entries: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
@@ -57,15 +61,17 @@ class ProximityGraph:
         list of candidates grows without bound, for as long as expanding one yields another within range.
         """
         starts = np.hstack([np.full((len(queries), 1), self.medoid), np.where(entries == self.medoid, -1, entries)])
-        cosines = self._descend(queries, starts, beam)
+        cosines = self._descend(queries, starts, min_cosine, beam)
         found, seen = cosines >= min_cosine, cosines > -np.inf
         askers, hubs = np.divmod(np.flatnonzero(found), len(self.units))
+        crowded = np.zeros(len(queries), bool)
         while len(askers):
-            crowded = np.bincount(askers, self.degrees[hubs])[askers] * queries.size > _GATHERED_VALUES
-            sparse = self._expand_by_edge(queries, (askers[~crowded], hubs[~crowded]), seen, min_cosine)
-            dense = self._expand_in_bulk(queries, (askers[crowded], hubs[crowded]), seen, min_cosine)
-            askers, hubs = np.hstack([sparse, dense])
+            crowded |= np.bincount(askers, self.degrees[hubs], len(queries)) * queries.size > _GATHERED_VALUES
+            sparse = ~crowded[askers]
+            askers, hubs = self._expand_by_edge(queries, (askers[sparse], hubs[sparse]), seen, min_cosine)
             found[askers, hubs] = True
+        if crowded.any():
+            found[crowded] = self._expand_in_bulk(queries[crowded], found[crowded], min_cosine)
         return found
 
     def _expand_by_edge(self, queries: np.ndarray, frontier: Pairs, seen: np.ndarray, min_cosine: float) -> Pairs:
@@ -79,20 +85,23 @@ class ProximityGraph:
         near = np.einsum("ij,ij->i", queries[askers], self.units[nodes]) >= min_cosine
         return askers[near], nodes[near]
 
-    def _expand_in_bulk(self, queries: np.ndarray, frontier: Pairs, seen: np.ndarray, min_cosine: float) -> Pairs:
-        """The same step for a crowd, whose queries share most of their frontier."""
-        marked = np.zeros(seen.shape, bool)
-        marked[frontier] = True
-        rows, hubs = np.flatnonzero(marked.any(axis=1)), np.flatnonzero(marked.any(axis=0))
-        paths = marked[rows].take(hubs, axis=1).astype(np.float32) @ self.adjacent[hubs].astype(np.float32)
-        reached = (paths > 0) & ~seen[rows]
-        seen[rows] |= reached
-        nodes = np.flatnonzero(reached.any(axis=0))
-        askers, near = np.nonzero(reached.take(nodes, axis=1) & (queries[rows] @ self.units[nodes].T >= min_cosine))
-        return rows[askers], nodes[near]
-
-    def _descend(self, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
-        """Beam search for all queries in step. Returns the cosine of every vector seen, and -inf for the rest."""
+    def _expand_in_bulk(self, queries: np.ndarray, found: np.ndarray, min_cosine: float) -> np.ndarray:
+        """The whole ranges of queries in a crowd. An edge carries 64 of them in one word (Then et al., 2014)."""
+        within, reached = _packed(self.units @ queries.T >= min_cosine), _packed(found.T)
+        hubs = np.flatnonzero(self.degrees)
+        starts = (self.degrees.cumsum() - self.degrees)[hubs]
+        while (missing := (within & ~reached)[hubs]).any():
+            fresh = np.bitwise_or.reduceat(reached[self.targets], starts) & missing
+            if not fresh.any():
+                break
+            reached[hubs] |= fresh
+        return np.unpackbits(reached.view(np.uint8), axis=1, count=len(queries)).view(bool).T
+
+    def _descend(self, queries: np.ndarray, starts: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
+        """Beam search for all queries in step. Returns the cosine of every vector seen, and -inf for the rest.
+
+        A query stops once its whole beam lies within range, since expanding the range covers all that could follow.
+        """
         cosines = np.full((len(queries), len(self.units) + 1), -np.inf, np.float32)
         active, fresh = np.arange(len(queries)), starts
         best = np.full((len(queries), beam), -1)
@@ -105,7 +114,7 @@ class ProximityGraph:
             pool, pending = np.hstack([best, fresh]), np.hstack([unexpanded, fresh >= 0])
             order = np.argsort(-cosines[active[:, None], pool], axis=1)[:, :beam]
             best, unexpanded = _take(pool, order), _take(pending, order)
-            going = unexpanded.any(axis=1)
+            going = unexpanded.any(axis=1) & (cosines[active, best[:, -1]] < min_cosine)
             active, best, unexpanded = active[going], best[going], unexpanded[going]
             chosen = np.arange(len(active)), unexpanded.argmax(axis=1)
             unexpanded[chosen] = False
@@ -113,5 +122,12 @@ class ProximityGraph:
         return cosines[:, :-1]
 
 
+def _packed(marks: np.ndarray) -> np.ndarray:
+    """Each row of booleans as 64-bit words."""
+    padded = np.zeros((len(marks), -(-marks.shape[1] // 64) * 64), bool)
+    padded[:, : marks.shape[1]] = marks
+    return np.packbits(padded, axis=1).view(np.uint64)
+
+
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.take_along_axis(values, places, axis=1)
