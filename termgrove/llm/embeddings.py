@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.errors import TermgroveError
-from termgrove.llm.components import component_roots, merge_roots
+from termgrove.llm.components import component_roots
 from termgrove.llm.crowds import find_centres, settle_crowds
-from termgrove.llm.proximity_graph import ProximityGraph, build_graph
-from termgrove.llm.shards import by_length, overlapping_shards, unit_vectors
-from termgrove.llm.tasks import list_array
+from termgrove.llm.graph_search import search_shards
+from termgrove.llm.shards import by_length, overlapping_shards
 from termgrove.sources.scratch import Saved, save
 
-# The search also passes through vectors this many times farther off than a link, in squared distance.
-_RANGE_SLACK = 1.5
-_QUERY_BLOCK = 1024
 _ATTEMPTS = 3
 # On a large table, one in this many of the searched vectors is audited.
 _AUDIT_STEP = 100
 _AUDIT_WIDENINGS = (1, 8, 64)
-_AUDIT_BLOCK = 32_768
+_AUDIT_BLOCK, _QUERY_BLOCK = 32_768, 1024
 
 
 def near_duplicate_vectors(
@@ -47,9 +41,10 @@ def near_duplicate_vectors(
     Vectors are linked at a cosine of ``min_cosine`` or more. A component is named by its smallest id, and
     that vector is kept. Equal vectors are merged first. Each of the others joins ``overlap`` shards of
     about ``shard_size`` at most, gets neighbours in each, and is then searched for in the union of those
-    adjacency lists. Every link is verified in double precision, so none is false, and there is no cap on a
-    vector's links. Pairs are counted where they are found, and never listed. The core of a group of near
-    copies that would overflow a shard is counted exactly, as ``crowds`` describes.
+    adjacency lists, in its own shards and in those of its close neighbours. Every link is verified in double
+    precision, so none is false, and there is no cap on a vector's links. Pairs are counted where they are found,
+    and never listed. The core of a group of near copies that would overflow a shard is counted exactly, as
+    ``crowds`` describes.
 
     The audit covers only what the graph has to find: the links between vectors outside the cores. It compares
     about ``audit_size`` of those or a hundredth, whichever is more, with all the others by brute force, and up to
@@ -78,7 +73,7 @@ def near_duplicate_vectors(
     truth = _audited_links(searched, audit_size, min_cosine)
     for attempt in range(_ATTEMPTS):
         shards = overlapping_shards(searched, overlap << attempt, shard_size, min_cosine)
-        found = save(_search(shards, degree, beam << attempt, min_cosine))
+        found = save(search_shards(shards, degree, beam << attempt, min_cosine))
         if (recall := _recall(found.rows, truth)) is None or recall >= min_recall:
             break
     else:
@@ -102,89 +97,6 @@ def near_duplicate_vectors(
     )
 
 
-def _search(members: DataFrame, degree: int, beam: int, min_cosine: float) -> DataFrame:
-    """Rows of an ``id``, some of its ``links`` to other vectors, and perhaps a smaller ``root`` connected with it.
-
-    In a sliced cluster, the rows of each slice also visit every earlier slice, each visit a task of its own.
-    Building and searching read one and the same shuffle of the vectors; only the adjacency lists travel between.
-    """
-
-    def build(rows: pa.Table) -> pa.Table:
-        if rows["host"][0] != rows["guest"][0]:
-            return pa.schema({"id": pa.int64(), "neighbours": pa.list_(pa.int64())}).empty_table()
-        shard = rows.sort_by("id")
-        neighbours = build_graph(unit_vectors(shard["vector"]).astype(np.float32), degree, np.random.default_rng(0))
-        ids = shard["id"].to_numpy()
-        return pa.table({"id": ids, "neighbours": list_array(ids[neighbours], neighbours >= 0)})
-
-    def search(rows: pa.Table, lists: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id").append_column("neighbours", lists.sort_by("id")["neighbours"])
-        return _search_shard(rows, beam, min_cosine)
-
-    tile = ["cluster", "host", "guest"]
-    visits = members.withColumn("other", F.expr("explode(sequence(0L, slices - 1))"))
-    visits = visits.withColumns({"host": F.least("slice", "other"), "guest": F.greatest("slice", "other")})
-    visits = visits.select(*tile, "id", "slice", "copies", "clusters", "vector")
-    shuffled = visits.repartition(*tile).groupBy(*tile)
-    lists = shuffled.applyInArrow(build, "id long, neighbours array<long>")
-    graph = lists.groupBy("id").agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) neighbours"))
-    # Both sides stem from the visits, and Spark tells them apart only once the columns are named anew.
-    merged = visits.select("id", *tile).join(graph, "id").toDF("id", *tile, "neighbours")
-    return shuffled.cogroup(merged.groupBy(*tile)).applyInArrow(search, "id long, links long, root long")
-
-
-def _search_shard(rows: pa.Table, beam: int, min_cosine: float) -> pa.Table:
-    """Search the graph of the host slice for every vector of the guest slice, which may be the same one."""
-    cluster, host, guest = (rows[name][0].as_py() for name in ("cluster", "host", "guest"))
-    ids, copies, slices = (rows[name].to_numpy() for name in ("id", "copies", "slice"))
-    hosts, guests = np.flatnonzero(slices == host), np.flatnonzero(slices == guest)
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    if len(hosts) and len(guests):
-        units, neighbours = unit_vectors(rows["vector"]), _local_lists(rows["neighbours"], ids[hosts])
-        graph = ProximityGraph(units[hosts].astype(np.float32), neighbours[hosts])
-        search = partial(graph.range_search, min_cosine=1 - _RANGE_SLACK * (1 - min_cosine) - 1e-5, beam=beam)
-        blocks = [slice(start, start + _QUERY_BLOCK) for start in range(0, len(guests), _QUERY_BLOCK)]
-        found = np.vstack([search(units[guests[b]].astype(np.float32), neighbours[guests[b]]) for b in blocks])
-        if host == guest:
-            found = np.tril(found | found.T, -1)
-
-        # Two vectors may share several clusters. Their link is counted in the first of them only.
-        earlier = _earlier_clusters(rows["clusters"], cluster)
-        for block in blocks:
-            askers, partners = np.flatnonzero(found[block].any(axis=1)), np.flatnonzero(found[block].any(axis=0))
-            linked, askers, partners = found[block][np.ix_(askers, partners)], guests[block][askers], hosts[partners]
-            linked &= units[askers] @ units[partners].T >= min_cosine
-            linked &= earlier[askers] @ earlier[partners].T == 0
-            links[askers] += linked @ copies[partners]
-            links[partners] += copies[askers] @ linked
-            roots = merge_roots(roots, askers, partners, linked)
-    table = pa.table({"id": ids, "links": links, "root": pa.array(ids[roots], mask=ids[roots] == ids)})
-    return table.filter(links > 0)
-
-
-def _local_lists(lists: pa.ChunkedArray, sorted_ids: np.ndarray) -> np.ndarray:
-    """Lists of ids as their places among ``sorted_ids``, padded with -1. Ids that lie elsewhere are left out."""
-    lists = lists.combine_chunks()
-    owners, values = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    places = np.searchsorted(sorted_ids, values).clip(max=len(sorted_ids) - 1)
-    present = sorted_ids[places] == values
-    owners, places = owners[present], places[present]
-    columns = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    local = np.full((len(lists), columns.max(initial=0) + 1), -1)
-    local[owners, columns] = places
-    return local
-
-
-def _earlier_clusters(lists: pa.ChunkedArray, cluster: int) -> np.ndarray:
-    """A row of zeros and ones for each vector, which marks its clusters that come before ``cluster``."""
-    lists = lists.combine_chunks()
-    owners, values = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    names, columns = np.unique(values[values < cluster], return_inverse=True)
-    marks = np.zeros((len(lists), len(names)), np.float32)
-    marks[owners[values < cluster], columns] = 1
-    return marks
-
-
 def _audited_links(searched: Saved, audit_size: int, min_cosine: float) -> Saved:
     """The ``id`` and ``true_links`` of the audited vectors that have any. While none has, more are audited."""
     steps = {min(max(searched.count // max(audit_size * factor, 1), 1), _AUDIT_STEP) for factor in _AUDIT_WIDENINGS}

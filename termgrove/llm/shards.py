@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.tasks import list_array, matrix
@@ -37,11 +38,28 @@ def by_length(lists: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, n
         yield rows, unit_vectors(lists.take(rows))
 
 
-def overlapping_shards(vectors: Saved, overlap: int, shard_size: int, separation: float) -> DataFrame:
-    """Each row of ``id``, ``vector`` and ``copies`` once for each of its ``overlap`` nearest clusters.
+@dataclass(frozen=True)
+class Shards:
+    """Vectors ``placed`` in their ``clusters``, and each ``cluster`` with the number of its ``slices``."""
 
-    Added are that ``cluster``, all the row's ``clusters`` in order, and its ``slice``: a cluster that still
-    has more than ``shard_size`` rows is cut into several ``slices`` at random. Vectors of different lengths
+    placed: DataFrame
+    slices: Saved
+
+    @classmethod
+    def of(cls, placed: DataFrame, shard_size: int) -> Shards:
+        sizes = placed.select(F.explode("clusters").alias("cluster")).groupBy("cluster")
+        return cls(placed, save(sizes.agg(F.ceil(F.count("*") / shard_size).alias("slices"))))
+
+    def deal(self, rows: DataFrame, clusters: Column) -> DataFrame:
+        """Each row once for every ``cluster`` in a list, with its ``slices`` and the ``slice`` of the row's ``id``."""
+        dealt = splittable(rows.withColumn("cluster", F.explode(clusters)).join(self.slices.lookup, "cluster"))
+        return dealt.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
+
+
+def overlapping_shards(vectors: Saved, overlap: int, shard_size: int, separation: float) -> Shards:
+    """Place each row of ``id``, ``vector`` and ``copies`` in its ``overlap`` nearest clusters.
+
+    A cluster that still has more than ``shard_size`` rows is cut into slices at random. Vectors of different lengths
     never share a cluster. Each node of the tree fits its centroids to a sample of ``SAMPLES_PER_CHILD``
     rows for each of at most ``MAX_CHILDREN`` children, and every row then descends to its nearest ones.
     """
@@ -54,8 +72,7 @@ def overlapping_shards(vectors: Saved, overlap: int, shard_size: int, separation
         # The root holds each vector once, while all later levels hold it ``overlap`` times.
         child_size = leaf_size * leaves ** (1 - level / depth) / (overlap if level == 1 else 1)
         placed = save(vectors.rows.join(_nearest_children(placed, child_size, overlap, separation), "id")).rows
-    members = _members(placed).withColumn("slices", F.ceil(F.col("count") / shard_size)).drop("count")
-    return members.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
+    return Shards.of(placed, shard_size)
 
 
 def _members(placed: DataFrame) -> DataFrame:
