@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -10,24 +10,34 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from termgrove.functions.nodes import is_top
-from termgrove.operators.cascade import remove_nodes, rows_of_nodes
-from termgrove.operators.frames import changed_by, update_by_id
+from termgrove.operators.cascade import remove_nodes, repoint, rows_of_nodes
+from termgrove.operators.frames import changed_by, union_all, update_by_id
 from termgrove.plans.indexes import OUTLINE_PLACES
 from termgrove.sources.origins import is_current, note_origin
 from termgrove.sources.parts import Edit, Patch, part_numbers, rewrite, select_parts, touched_folders
-from termgrove.sources.schemas import DEPENDENT_TABLES, TREE
+from termgrove.sources.schemas import CASCADE_RULES, DEPENDENT_TABLES, TREE, NodePointer, guid_columns
 from termgrove.sources.scratch import Saved, concurrently
 from termgrove.sources.store import Store, StoredTable
 from termgrove.sources.workspace import Workspace
 
+# Tables by name that are written but not yet published.
+Written = dict[str, StoredTable]
 
-def removal(table: str, ids: Saved) -> Edit:
-    """Drop the rows of a catalog table that go with the nodes ``ids``."""
+
+def removal(table: str, ids: Saved, rules: Sequence[NodePointer] = CASCADE_RULES) -> Edit:
+    """Drop the rows of a catalog table that go with the nodes ``ids`` under one of the ``rules``."""
     return Edit(
-        lambda rows: rows_of_nodes({table: rows}, ids)[table], lambda rows: remove_nodes({table: rows}, ids)[table]
+        lambda rows: rows_of_nodes({table: rows}, ids, rules)[table],
+        lambda rows: remove_nodes({table: rows}, ids, rules)[table],
     )
 
 
+def repointing(table: str, moves: Saved) -> Edit:
+    """Replace each ``id`` of ``moves`` by its ``new_id``, in every GUID column of a catalog table."""
+    pointers = [NodePointer(table, column) for column in guid_columns(table)]
+    return Edit(removal(table, moves, pointers).touched, lambda rows: repoint({table: rows}, moves)[table])
+
+
 def update(changes: DataFrame) -> Edit:
     """Overwrite the columns that ``changes`` holds, on the nodes whose ``id`` it holds."""
     return Edit(partial(changed_by, changes=changes), partial(update_by_id, changes=changes))
@@ -43,23 +53,59 @@ def patch_table(workspace: Workspace, name: str, edit: Edit, among: StoredTable
     return rewrite(store, name, table, touched_folders(store, among or table, edit), edit)
 
 
-def patch_catalog_tables(workspace: Workspace, ids: Saved, changes: DataFrame | None = None) -> dict[str, Patch]:
-    """Remove the nodes ``ids`` with all rows that go with them, and apply ``changes``, which must move no node.
+def patch_and_add(workspace: Workspace, name: str, edit: Edit, added: DataFrame) -> StoredTable:
+    """Apply an edit and add rows. Those lie outside all parts, where every later change looks for them."""
+    store = workspace.store
+    if not workspace.is_stored(name):
+        return store.write(name, union_all([edit.applied(workspace.table(name)), added]))
+    steps = partial(patch_table, workspace, name, edit), partial(store.write, name, added)
+    patch, more = concurrently(workspace.spark, *steps)
+    return store.extend(name, patch.table, more)
+
+
+def move_rows(workspace: Workspace, name: str, moves: Saved) -> StoredTable:
+    """Repoint a dependent table. A row that changes leaves its part, since its new node may lie in another."""
+    edit = repointing(name, moves)
+    if not workspace.is_stored(name):
+        return patch_table(workspace, name, edit).table
+    store, patch = workspace.store, patch_table(workspace, name, removal(name, moves))
+    if not patch.replaced.folders:
+        return patch.table
+    return store.extend(name, patch.table, store.write(name, edit.applied(edit.touched(store.read(patch.replaced)))))
+
+
+def each_table(workspace: Workspace, names: Sequence[str], write: Callable[[str], StoredTable]) -> Written:
+    """Write the named tables side by side."""
+    return dict(zip(names, concurrently(workspace.spark, *(partial(write, name) for name in names))))
+
 
-    ``ids`` must include all nodes below them. In a partitioned catalog, the dependent tables are searched only in the
-    parts that can hold such rows. An outline of the tree loses the same nodes, and so stays in use.
+def patch_catalog_tables(
+    workspace: Workspace,
+    ids: Saved,
+    changes: DataFrame | None = None,
+    *,
+    moving: Edit | None = None,
+    dependents: Sequence[str] = DEPENDENT_TABLES,
+) -> dict[str, Patch]:
+    """Remove the nodes ``ids`` with their rows in the ``dependents``, and apply ``changes``, which must move no node.
+
+    In a partitioned catalog, the dependent tables are searched only in the parts that can hold such rows. ``ids`` must
+    include all nodes below them, and an outline of the tree then loses the same nodes and stays in use. Neither holds
+    if the tree first undergoes an edit ``moving``, which may give any node but a top node another parent.
     """
     store, stored = workspace.store, workspace.version.tables
     of_tree = removal(TREE, ids) if changes is None else removal(TREE, ids).then(update(changes))
-    steps = {name: partial(patch_table, workspace, name, removal(name, ids)) for name in DEPENDENT_TABLES}
+    of_tree = moving.then(of_tree) if moving else of_tree
+    steps = {name: partial(patch_table, workspace, name, removal(name, ids)) for name in dependents}
     steps[TREE] = partial(patch_table, workspace, TREE, of_tree)
     if workspace.is_stored(TREE):
         touched = touched_folders(store, stored[TREE], of_tree)
         steps[TREE] = partial(rewrite, store, TREE, stored[TREE], touched, of_tree)
         is_suspect = _suspect_parts(store, touched, ids)
-        for name in filter(workspace.is_stored, DEPENDENT_TABLES):
+        for name in filter(workspace.is_stored, dependents):
             steps[name] = partial(steps[name], among=select_parts(stored[name], is_suspect))
-    if workspace.is_stored(OUTLINE_PLACES) and is_current(workspace, OUTLINE_PLACES, workspace.table(TREE)):
+    keeps_outline = workspace.is_stored(OUTLINE_PLACES) and not moving
+    if keeps_outline and is_current(workspace, OUTLINE_PLACES, workspace.table(TREE)):
         steps[OUTLINE_PLACES] = partial(patch_table, workspace, OUTLINE_PLACES, removal(TREE, ids))
     patches = dict(zip(steps, concurrently(workspace.spark, *steps.values())))
     if OUTLINE_PLACES in patches:
@@ -78,7 +124,7 @@ def _suspect_parts(store: Store, nodes: StoredTable, ids: Saved) -> Callable[[in
     return lambda part: part is None or part < 0 or part in owners
 
 
-def patched(patches: Mapping[str, Patch]) -> dict[str, StoredTable]:
+def patched(patches: Mapping[str, Patch]) -> Written:
     return {name: patch.table for name, patch in patches.items()}
 
 

@@ -26,7 +26,7 @@ from termgrove.operators.ids import require_unused
 from termgrove.operators.vocabulary import concepts_under_roots, name_ends
 from termgrove.plans.editing import patch_table, publish_updated, update
 from termgrove.plans.indexes import bucket_hierarchy_links, stored_hierarchy
-from termgrove.sources.schemas import COLUMNS, CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE, Catalog, conform
+from termgrove.sources.schemas import COLUMNS, CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE, conform
 from termgrove.sources.scratch import Saved, concurrently
 from termgrove.sources.store import StoredTable
 from termgrove.sources.workspace import Workspace
@@ -200,24 +200,6 @@ def _publish_import(workspace: Workspace, written: Mapping[str, StoredTable]) ->
     )
 
 
-def publish_with_nodes(
-    workspace: Workspace,
-    catalog: Catalog,
-    nodes: DataFrame,
-    requests: Saved,
-    append: Mapping[str, DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Publish ``catalog`` with new ``nodes`` added to its tree. Returns the old and the new nodes as stored."""
-    written, new = concurrently(
-        workspace.spark,
-        lambda: workspace.write({**catalog, **(append or {})}),
-        lambda: write_nodes(workspace, nodes, requests),
-    )
-    grafted = {**written, TREE: written[TREE] + new, IMPORTED_NODES: new}
-    workspace.commit(grafted, append=[IMPORTED_NODES, *(append or {})])
-    return workspace.store.read(written[TREE]), workspace.store.read(new)
-
-
 def expand(workspace: Workspace, requests: DataFrame | None = None, *, case_sensitive: bool = False) -> Expansion:
     """Judge import requests, by default the workspace's, against its tree. Stored links are used while current."""
     if requests is None:

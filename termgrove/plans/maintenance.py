@@ -11,25 +11,37 @@ from pyspark.sql import functions as F
 from termgrove.functions.guids import new_seed
 from termgrove.functions.nodes import run_timestamp
 from termgrove.operators import indexing, linking, repairs
-from termgrove.operators.cascade import list_rows, pointer_values, remove_nodes, repoint, rows_of_nodes
+from termgrove.operators.cascade import list_rows, pointer_values, repoint, rows_of_nodes
 from termgrove.operators.expansion import DEFAULT_BATCH_SIZE
 from termgrove.operators.ids import require_unused, sequential_ids
 from termgrove.operators.patients import unused_nodes
 from termgrove.operators.vocabulary import hierarchy_links
-from termgrove.plans.editing import publish_updated, publish_without
+from termgrove.plans.editing import (
+    Written,
+    each_table,
+    move_rows,
+    patch_and_add,
+    patch_table,
+    publish_updated,
+    publish_without,
+    removal,
+    repointing,
+)
 from termgrove.sources.schemas import (
+    CATALOG_TABLES,
     CONCEPT,
     DEPENDENT_POINTERS,
     DEPENDENT_TABLES,
     FACTS,
+    OWNER_POINTERS,
     RELATIONSHIP,
-    TOKEN_INDEX,
+    SEARCH_INDEXES,
     TREE,
-    WORD_INDEX,
     NodePointer,
     guid_columns,
 )
-from termgrove.sources.scratch import concurrently, save
+from termgrove.sources.scratch import Saved, concurrently, save
+from termgrove.sources.store import StoredTable
 from termgrove.sources.workspace import Workspace, quarantined
 
 log = logging.getLogger(__name__)
@@ -163,14 +175,24 @@ def update_search_index(
     node indexed with its number of ``words``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    tree, token_index, word_index = workspace.tables(TREE, TOKEN_INDEX, WORD_INDEX)
-    nodes = save(indexing.label_words(tree, indexing.index_gaps(tree, token_index, word_index)))
-    indexes = {TOKEN_INDEX: token_index, WORD_INDEX: word_index}
+    tree, *indexes = workspace.tables(TREE, *SEARCH_INDEXES)
+    nodes = save(indexing.label_words(tree, indexing.index_gaps(tree, *indexes)))
     if nodes.count:
-        workspace.publish(indexing.reindex(indexes, nodes, run_time or datetime.now()))
+        workspace.commit(write_search_indexes(workspace, nodes, run_time or datetime.now()))
     return nodes.rows.select("id", F.size("words").alias("words"))
 
 
+def write_search_indexes(workspace: Workspace, nodes: Saved, run_time: datetime, gone: Saved | None = None) -> Written:
+    """Both indexes with new rows for the ``label_words`` nodes, and without the rows that go with the ids ``gone``."""
+
+    def reindexed(name: str) -> StoredTable:
+        outdated = removal(name, nodes, OWNER_POINTERS)
+        entries = indexing.index_entries(name, workspace.table(name), nodes, run_time)
+        return patch_and_add(workspace, name, removal(name, gone).then(outdated) if gone else outdated, entries)
+
+    return each_table(workspace, SEARCH_INDEXES, reindexed)
+
+
 def repair_parent_flags(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Make ``is_parent`` say whether a node really has children."""
     workspace = Workspace(spark, data_dir, store_dir)
@@ -194,7 +216,13 @@ def merge_duplicate_nodes(spark: SparkSession, data_dir: str, store_dir: str | N
     workspace = Workspace(spark, data_dir, store_dir)
     catalog = workspace.catalog()
     duplicates = save(repairs.duplicate_nodes(catalog[TREE]))
-    workspace.publish(repoint(catalog | remove_nodes({TREE: catalog[TREE]}, duplicates), duplicates))
+
+    def merged(name: str) -> StoredTable:
+        if name == TREE:
+            return patch_table(workspace, TREE, removal(TREE, duplicates).then(repointing(TREE, duplicates))).table
+        return move_rows(workspace, name, duplicates)
+
+    workspace.commit(each_table(workspace, CATALOG_TABLES, merged))
     return repairs.count_attachments(duplicates, catalog).withColumnRenamed("new_id", "kept_id")
 
 
@@ -223,8 +251,15 @@ def sweep_orphan_dependents(spark: SparkSession, data_dir: str, store_dir: str |
     workspace = Workspace(spark, data_dir, store_dir)
     catalog = workspace.catalog()
     missing = save(repairs.missing_node_ids(catalog))
-    dependents = {name: catalog[name] for name in DEPENDENT_TABLES}
-    workspace.publish(remove_nodes(dependents, missing), append=quarantined(rows_of_nodes(dependents, missing)))
+    orphans = quarantined(rows_of_nodes({name: catalog[name] for name in DEPENDENT_TABLES}, missing))
+
+    def swept(name: str) -> StoredTable:
+        return patch_table(workspace, name, removal(name, missing)).table
+
+    kept, set_aside = concurrently(
+        spark, lambda: each_table(workspace, DEPENDENT_TABLES, swept), lambda: workspace.write(orphans)
+    )
+    workspace.commit(kept | set_aside, append=set_aside)
     orphaned = pointer_values(catalog, DEPENDENT_POINTERS, "row_key").join(missing.lookup, "id", "left_semi")
     return orphaned.selectExpr("table_name", "row_key", "column_name", "id AS missing_id")
 

@@ -130,6 +130,7 @@ CASCADE_RULES = (NodePointer(TREE, "id"), *DEPENDENT_POINTERS)
 
 DEPENDENT_TABLES = tuple(pointer.table for pointer in OWNER_POINTERS)
 CATALOG_TABLES = (TREE, *DEPENDENT_TABLES)
+SEARCH_INDEXES = (TOKEN_INDEX, WORD_INDEX)
 
 # The tree and its dependent tables, by name.
 Catalog = dict[str, DataFrame]
