@@ -53,14 +53,14 @@ def unseen_facts(load: DataFrame, stored: DataFrame) -> Saved:
     return save(offered.rows.join(seen.lookup, FACT_ID, "left_anti")) if seen.count else offered
 
 
-def count_in_ranges(shelved: DataFrame, positions: Saved, ranges: DataFrame) -> DataFrame:
-    """Add the number of ``facts`` in each range: the difference of two running totals, however wide it is."""
-    own = shelved.groupBy(F.col(POSITION).alias("position")).count()
+def count_in_ranges(placed: DataFrame, positions: Saved, ranges: DataFrame, name: str = "facts") -> DataFrame:
+    """Add as ``name`` the number of ``placed`` rows in each range, by the difference of two running totals."""
+    own = placed.groupBy(F.col(POSITION).alias("position")).count()
     own = positions.rows.select("position").join(own, "position", "left").fillna(0)
     running = save(total_before(own, "before", "count", ["position"])).lookup
     counted = ranges.join(running.selectExpr(f"position AS {FIRST}", "before"), FIRST)
     counted = counted.join(running.selectExpr(f"position AS {LAST}", "before + count AS through"), LAST)
-    return counted.selectExpr(*ranges.columns, "through - before AS facts")
+    return counted.selectExpr(*ranges.columns, f"through - before AS {name}")
 
 
 def facts_in_ranges(shelved: DataFrame, ranges: DataFrame) -> DataFrame:

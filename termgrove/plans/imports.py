@@ -25,7 +25,14 @@ from termgrove.operators.grafting import (
 from termgrove.operators.ids import require_unused
 from termgrove.operators.vocabulary import concepts_under_roots, name_ends
 from termgrove.plans.editing import patch_table, publish_updated, update
-from termgrove.plans.indexes import bucket_hierarchy_links, stored_hierarchy
+from termgrove.plans.indexes import (
+    ORDERED_LINKS,
+    bucket_hierarchy_links,
+    hierarchy_below,
+    order_links_by_hierarchy,
+    stored_hierarchy,
+)
+from termgrove.sources.origins import is_current
 from termgrove.sources.schemas import COLUMNS, CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE, conform
 from termgrove.sources.scratch import Saved, concurrently
 from termgrove.sources.store import StoredTable
@@ -200,13 +207,23 @@ def _publish_import(workspace: Workspace, written: Mapping[str, StoredTable]) ->
     )
 
 
-def expand(workspace: Workspace, requests: DataFrame | None = None, *, case_sensitive: bool = False) -> Expansion:
-    """Judge import requests, by default the workspace's, against its tree. Stored links are used while current."""
+def expand(
+    workspace: Workspace, requests: DataFrame | None = None, *, case_sensitive: bool = False, all_links: bool = False
+) -> Expansion:
+    """Judge import requests, by default the workspace's, against its tree. Stored links are used while current.
+
+    Without ``all_links``, the result's hierarchy may hold only the links below the requested roots.
+    """
     if requests is None:
         requests, *vocabulary, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
     else:
         *vocabulary, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
-    hierarchy = None if case_sensitive else stored_hierarchy(workspace, *vocabulary)
+    if case_sensitive:
+        hierarchy = None
+    elif all_links:
+        hierarchy = stored_hierarchy(workspace, *vocabulary)
+    else:
+        hierarchy = hierarchy_below(workspace, requests.select("root_concept_id"), *vocabulary)
     return expand_requests(requests, *vocabulary, tree, case_sensitive=case_sensitive, hierarchy=hierarchy)
 
 
@@ -233,6 +250,18 @@ def expand_stored_links(spark: SparkSession, data_dir: str, store_dir: str | Non
     return expanded.links_of(expanded.accepted).rows
 
 
+def expand_links_by_range(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the links that each valid request reaches, by a walk over only those in the ranges of the roots.
+
+    Runs ``order_links_by_hierarchy`` first unless the store has those of this vocabulary.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    if not is_current(workspace, ORDERED_LINKS, *workspace.tables(CONCEPT, RELATIONSHIP)):
+        order_links_by_hierarchy(spark, data_dir, workspace.store_dir)
+    expanded = expand(workspace.reopened())
+    return expanded.links_of(expanded.accepted).rows
+
+
 def validate_import_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Tell for every import request whether it would succeed, without touching the tree.
 

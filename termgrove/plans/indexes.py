@@ -18,16 +18,16 @@ from termgrove.operators.concept_ranges import covered_ranges, number_concepts
 from termgrove.operators.expansion import importable_hierarchy
 from termgrove.operators.frames import union_all
 from termgrove.operators.partitioning import MAX_PARTS
-from termgrove.operators.ranges import FIRST, LAST
+from termgrove.operators.ranges import FIRST, LAST, RangeLookup
 from termgrove.operators.shelving import POSITION, SHELF, count_in_ranges, facts_in_ranges, shelve_facts, unseen_facts
 from termgrove.operators.structure import condense
 from termgrove.operators.subtree_ranges import Outline
-from termgrove.operators.vocabulary import PARENT, Hierarchy, build_hierarchy
+from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, build_hierarchy
 from termgrove.sources.buckets import SLICE, Bucketed, crowded_keys, read_bucketed, write_bucketed
 from termgrove.sources.origins import is_current, note_growing_origin, note_origin, rows_added
 from termgrove.sources.parts import write_parts
 from termgrove.sources.schemas import CONCEPT, FACT_CONCEPT_COLUMNS, FACTS, RELATIONSHIP, TREE
-from termgrove.sources.scratch import Saved, concurrently, save
+from termgrove.sources.scratch import Saved, concurrently, save, save_with_subset
 from termgrove.sources.store import PART, StoredTable
 from termgrove.sources.workspace import Workspace
 
@@ -41,10 +41,15 @@ BUCKETED_LINKS = "links_by_parent"
 BUCKETED_INNER_LINKS = "inner_links_by_parent"
 CROWDED_PARENTS = "crowded_parents"
 
+ORDERED_LINKS = "links_by_position"
+LINK_RANGES = "link_ranges"
+
 OUTLINE_PLACES = "outline_places"
 OUTLINE_BRANCHES = "outline_branches"
 
 _BUCKET_BYTES = 128 << 20
+# Roots with more than this share of all links below them are better served by the buckets, which need no shuffle.
+_MAX_SHARE_BY_RANGE = 0.25
 _MIN_PLACES_PER_PART = 10_000
 
 
@@ -228,6 +233,56 @@ def stored_hierarchy(workspace: Workspace, concept: DataFrame, relationship: Dat
     return Hierarchy(opened(BUCKETED_LINKS), opened(BUCKETED_INNER_LINKS))
 
 
+def order_links_by_hierarchy(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    vocabulary_dir: str | None = None,
+    links_per_row_group: int = 100_000,
+) -> DataFrame:
+    """Store the links so that all below one concept lie side by side, and a small import reads only its own.
+
+    Concepts are numbered as by ``index_facts_by_hierarchy``. Publishes ``links_by_position``, in the order of their
+    parents' numbers, and each concept's ``link_ranges``. Returns each concept with the number of ``links`` in its
+    ranges, which is what an import from it reads.
+    """
+    workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
+    concept, relationship = workspace.tables(CONCEPT, RELATIONSHIP)
+    note_origin(workspace, ORDERED_LINKS, concept, relationship)
+    hierarchy = importable_hierarchy(concept, relationship)
+    branches, condensed = concurrently(spark, lambda: number_concepts(concept, hierarchy), lambda: condense(hierarchy))
+    placed = hierarchy.links.rows.join(branches.lookup.select("concept_id", "position").toDF(PARENT, POSITION), PARENT)
+
+    def write_links() -> StoredTable:
+        options = {"parquet.block.row.count.limit": links_per_row_group}
+        return workspace.store.write(ORDERED_LINKS, placed.orderBy(POSITION, CHILD), options=options)
+
+    def write_ranges() -> StoredTable:
+        counted = count_in_ranges(placed, branches, covered_ranges(branches, condensed), "links")
+        return workspace.store.write(LINK_RANGES, counted.drop("position").orderBy("concept_id", FIRST))
+
+    workspace.commit(dict(zip([ORDERED_LINKS, LINK_RANGES], concurrently(spark, write_links, write_ranges))))
+    return workspace.table(LINK_RANGES).groupBy("concept_id").agg(F.sum("links").alias("links"))
+
+
+def hierarchy_below(workspace: Workspace, roots: DataFrame, *vocabulary: DataFrame) -> Hierarchy | None:
+    """Stored links of this vocabulary that include all below the concepts in the one column of ``roots``.
+
+    They come from the roots' ranges or from the buckets, whichever costs less. None if the store has neither.
+    """
+    bucketed = stored_hierarchy(workspace, *vocabulary)
+    if not is_current(workspace, ORDERED_LINKS, *vocabulary):
+        return bucketed
+    asked = save(roots.toDF("concept_id").distinct(), lowest=F.min("concept_id"), highest=F.max("concept_id"))
+    near = F.col("concept_id").between(asked.metrics["lowest"], asked.metrics["highest"])
+    ranges = workspace.table(LINK_RANGES).where(near).join(asked.lookup, "concept_id", "left_semi")
+    if bucketed and (ranges.agg(F.sum("links")).first()[0] or 0) > _MAX_SHARE_BY_RANGE * bucketed.links.count:
+        return bucketed
+    links = RangeLookup.of(ranges.select(FIRST, LAST)).join(workspace.table(ORDERED_LINKS), POSITION)
+    return Hierarchy(*save_with_subset(links.drop(POSITION).distinct(), "is_inner"))
+
+
 def outline_tree(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store a depth-first numbering of the tree, so that deletes find their nodes without a walk.
 
