@@ -28,9 +28,9 @@ from termgrove.plans.editing import patch_table, publish_updated, update
 from termgrove.plans.indexes import (
     ORDERED_LINKS,
     bucket_hierarchy_links,
-    hierarchy_below,
     order_links_by_hierarchy,
     stored_hierarchy,
+    vocabulary_below,
 )
 from termgrove.sources.origins import is_current
 from termgrove.sources.schemas import COLUMNS, CONCEPT, IMPORT_REQUEST, RELATIONSHIP, TREE, conform
@@ -212,19 +212,19 @@ def expand(
 ) -> Expansion:
     """Judge import requests, by default the workspace's, against its tree. Stored links are used while current.
 
-    Without ``all_links``, the result's hierarchy may hold only the links below the requested roots.
+    Without ``all_links``, the result may hold only the concepts and links at or below the requested roots.
     """
     if requests is None:
-        requests, *vocabulary, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
+        requests, concept, relationship, tree = workspace.tables(IMPORT_REQUEST, CONCEPT, RELATIONSHIP, TREE)
     else:
-        *vocabulary, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
+        concept, relationship, tree = workspace.tables(CONCEPT, RELATIONSHIP, TREE)
     if case_sensitive:
         hierarchy = None
     elif all_links:
-        hierarchy = stored_hierarchy(workspace, *vocabulary)
+        hierarchy = stored_hierarchy(workspace, concept, relationship)
     else:
-        hierarchy = hierarchy_below(workspace, requests.select("root_concept_id"), *vocabulary)
-    return expand_requests(requests, *vocabulary, tree, case_sensitive=case_sensitive, hierarchy=hierarchy)
+        concept, hierarchy = vocabulary_below(workspace, requests.select("root_concept_id"), concept, relationship)
+    return expand_requests(requests, concept, relationship, tree, case_sensitive=case_sensitive, hierarchy=hierarchy)
 
 
 def expand_one(workspace: Workspace, request_id: int, *arguments: object, case_sensitive: bool = False) -> Expansion:

@@ -26,7 +26,7 @@ from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, build_hiera
 from termgrove.sources.buckets import SLICE, Bucketed, crowded_keys, read_bucketed, write_bucketed
 from termgrove.sources.origins import is_current, note_growing_origin, note_origin, rows_added
 from termgrove.sources.parts import write_parts
-from termgrove.sources.schemas import CONCEPT, FACT_CONCEPT_COLUMNS, FACTS, RELATIONSHIP, TREE
+from termgrove.sources.schemas import COLUMNS, CONCEPT, FACT_CONCEPT_COLUMNS, FACTS, RELATIONSHIP, TREE
 from termgrove.sources.scratch import Saved, concurrently, save, save_with_subset
 from termgrove.sources.store import PART, StoredTable
 from termgrove.sources.workspace import Workspace
@@ -42,6 +42,7 @@ BUCKETED_INNER_LINKS = "inner_links_by_parent"
 CROWDED_PARENTS = "crowded_parents"
 
 ORDERED_LINKS = "links_by_position"
+ORDERED_CONCEPTS = "concepts_by_position"
 LINK_RANGES = "link_ranges"
 
 OUTLINE_PLACES = "outline_places"
@@ -244,43 +245,59 @@ def order_links_by_hierarchy(
     """Store the links so that all below one concept lie side by side, and a small import reads only its own.
 
     Concepts are numbered as by ``index_facts_by_hierarchy``. Publishes ``links_by_position``, in the order of their
-    parents' numbers, and each concept's ``link_ranges``. Returns each concept with the number of ``links`` in its
-    ranges, which is what an import from it reads.
+    parents' numbers, the names and codes as ``concepts_by_position``, and each concept's ``link_ranges``. Returns each
+    concept with the number of ``links`` in its ranges, which is what an import from it reads.
     """
     workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
     concept, relationship = workspace.tables(CONCEPT, RELATIONSHIP)
     note_origin(workspace, ORDERED_LINKS, concept, relationship)
     hierarchy = importable_hierarchy(concept, relationship)
     branches, condensed = concurrently(spark, lambda: number_concepts(concept, hierarchy), lambda: condense(hierarchy))
-    placed = hierarchy.links.rows.join(branches.lookup.select("concept_id", "position").toDF(PARENT, POSITION), PARENT)
-
-    def write_links() -> StoredTable:
-        options = {"parquet.block.row.count.limit": links_per_row_group}
-        return workspace.store.write(ORDERED_LINKS, placed.orderBy(POSITION, CHILD), options=options)
+    positions = branches.lookup.selectExpr("concept_id", f"position AS {POSITION}")
+    placed = hierarchy.links.rows.join(positions.toDF(PARENT, POSITION), PARENT)
+    named = concept.select(*COLUMNS[CONCEPT]).join(positions, "concept_id")
+    write = partial(workspace.store.write, options={"parquet.block.row.count.limit": links_per_row_group})
 
     def write_ranges() -> StoredTable:
         counted = count_in_ranges(placed, branches, covered_ranges(branches, condensed), "links")
-        return workspace.store.write(LINK_RANGES, counted.drop("position").orderBy("concept_id", FIRST))
-
-    workspace.commit(dict(zip([ORDERED_LINKS, LINK_RANGES], concurrently(spark, write_links, write_ranges))))
+        return write(LINK_RANGES, counted.drop("position").orderBy("concept_id", FIRST))
+
+    steps = {
+        ORDERED_LINKS: partial(write, ORDERED_LINKS, placed.orderBy(POSITION, CHILD)),
+        ORDERED_CONCEPTS: partial(write, ORDERED_CONCEPTS, named.orderBy(POSITION)),
+        LINK_RANGES: write_ranges,
+    }
+    workspace.commit(dict(zip(steps, concurrently(spark, *steps.values()))))
     return workspace.table(LINK_RANGES).groupBy("concept_id").agg(F.sum("links").alias("links"))
 
 
-def hierarchy_below(workspace: Workspace, roots: DataFrame, *vocabulary: DataFrame) -> Hierarchy | None:
-    """Stored links of this vocabulary that include all below the concepts in the one column of ``roots``.
+def vocabulary_below(
+    workspace: Workspace, roots: DataFrame, concept: DataFrame, relationship: DataFrame
+) -> tuple[DataFrame, Hierarchy | None]:
+    """Concepts and stored links of this vocabulary that include all at or below the ids in the one column of ``roots``.
 
-    They come from the roots' ranges or from the buckets, whichever costs less. None if the store has neither.
+    Both come from the roots' ranges, unless the buckets and all of ``concept`` cost less. The links are None if the
+    store has them in neither form.
     """
-    bucketed = stored_hierarchy(workspace, *vocabulary)
-    if not is_current(workspace, ORDERED_LINKS, *vocabulary):
-        return bucketed
+    bucketed = stored_hierarchy(workspace, concept, relationship)
+    if not is_current(workspace, ORDERED_LINKS, concept, relationship):
+        return concept, bucketed
     asked = save(roots.toDF("concept_id").distinct(), lowest=F.min("concept_id"), highest=F.max("concept_id"))
     near = F.col("concept_id").between(asked.metrics["lowest"], asked.metrics["highest"])
     ranges = workspace.table(LINK_RANGES).where(near).join(asked.lookup, "concept_id", "left_semi")
     if bucketed and (ranges.agg(F.sum("links")).first()[0] or 0) > _MAX_SHARE_BY_RANGE * bucketed.links.count:
-        return bucketed
-    links = RangeLookup.of(ranges.select(FIRST, LAST)).join(workspace.table(ORDERED_LINKS), POSITION)
-    return Hierarchy(*save_with_subset(links.drop(POSITION).distinct(), "is_inner"))
+        return concept, bucketed
+    lookup = RangeLookup.of(ranges.select(FIRST, LAST))
+
+    def in_ranges(name: str) -> DataFrame:
+        return lookup.join(workspace.table(name), POSITION).drop(POSITION).distinct()
+
+    named, links = concurrently(
+        workspace.spark,
+        lambda: save(in_ranges(ORDERED_CONCEPTS)),
+        lambda: save_with_subset(in_ranges(ORDERED_LINKS), "is_inner"),
+    )
+    return named.rows, Hierarchy(*links)
 
 
 def outline_tree(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

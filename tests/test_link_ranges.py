@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+from pathlib import Path
 
 import pytest
 
+from termgrove.errors import RequestRejectedError
 from termgrove.operators.vocabulary import CHILD, PARENT
 from termgrove.plans import indexes
-from termgrove.plans.imports import expand
+from termgrove.plans.imports import expand, import_branch
 from termgrove.sources.buckets import Bucketed
 from termgrove.sources.schemas import CONCEPT, RELATIONSHIP
 from termgrove.sources.workspace import Workspace
-from tests.support import bag, concept, import_request, link, node, scan_totals, write_tables
+from tests.support import bag, concept, guid, import_request, link, node, scan_totals, write_tables
 
 CONCEPTS = 10_000
 
@@ -35,7 +38,7 @@ def ordered(spark, tmp_path_factory) -> Workspace:
 
 def below(workspace: Workspace, root: int):
     roots = workspace.spark.range(root, root + 1)
-    return indexes.hierarchy_below(workspace, roots, *workspace.tables(CONCEPT, RELATIONSHIP))
+    return indexes.vocabulary_below(workspace, roots, *workspace.tables(CONCEPT, RELATIONSHIP))[1]
 
 
 def test_a_small_import_reads_only_the_row_groups_of_its_own_links(spark, ordered, monkeypatch):
@@ -48,6 +51,41 @@ def test_a_small_import_reads_only_the_row_groups_of_its_own_links(spark, ordere
     assert len(plans[0].collect()) == len(wanted) and scan_totals(plans[0], "numOutputRows") <= CONCEPTS / 25
 
 
+def test_a_small_import_reads_only_the_row_groups_of_its_own_names(spark, ordered, monkeypatch):
+    session, plans, save = spark.newSession(), [], indexes.save
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(indexes, "save", lambda rows, **metrics: plans.append(rows) or save(rows, **metrics))
+    below(Workspace(session, ordered.data_dir, ordered.store_dir), 123)
+    (names,) = (rows for rows in plans if "concept_name" in rows.columns)
+    assert sorted(row.concept_id for row in names.collect()) == [123, 987, *range(1230, 1240), *range(9870, 9880)]
+    assert scan_totals(names, "numOutputRows") <= CONCEPTS / 25
+
+
+def test_an_import_by_range_reads_no_row_of_the_vocabulary(spark, tmp_path, store_dir):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        concept=[concept(number, f"Term {number}", f"C{number}") for number in range(1, 6)],
+        concept_relationship=[link(1, 2), link(2, 3), link(4, 3)],
+        concept_tree=[node("T")],
+    )
+    indexes.order_links_by_hierarchy(spark, data_dir, store_dir)
+    for name in (CONCEPT, RELATIONSHIP):
+        # The rows are ruined on purpose for the test. The file keeps its footer, size and time.
+        file = Path(data_dir, f"{name}.parquet", "first.parquet")
+        content, status = file.read_bytes(), file.stat()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    call = {"target_id": guid("T"), "display_prefix": "Had ", "concept_id_column": "condition_concept_id"}
+    nodes = import_branch(spark, data_dir, store_dir, root_concept_id=1, **call)
+    assert bag(nodes.select("external_parent_id", "external_id", "ui_display_text")) == bag(
+        [("OMOP:1:C1", "OMOP:2:C2", "Had Term 2"), ("OMOP:2:C2", "OMOP:3:C3", "Had Term 3")]
+    )
+    with pytest.raises(RequestRejectedError, match="unknown_root"):
+        import_branch(spark, data_dir, store_dir, root_concept_id=6, **call)
+
+
 def test_a_broad_root_and_a_job_that_needs_all_links_get_the_buckets(ordered):
     assert isinstance(below(ordered, 0).links, Bucketed)
     assert expand(ordered, all_links=True).hierarchy.links.count == CONCEPTS
