@@ -14,9 +14,18 @@ from termgrove.operators.cascade import remove_nodes, repoint, rows_of_nodes
 from termgrove.operators.frames import changed_by, union_all, update_by_id
 from termgrove.plans.indexes import OUTLINE_PLACES
 from termgrove.sources.origins import is_current, note_origin
-from termgrove.sources.parts import Edit, Patch, part_numbers, rewrite, select_parts, touched_folders
-from termgrove.sources.schemas import CASCADE_RULES, DEPENDENT_TABLES, TREE, NodePointer, guid_columns
-from termgrove.sources.scratch import Saved, concurrently
+from termgrove.sources.parts import Edit, Patch, loose_folders, part_numbers, rewrite, select_parts, touched_folders
+from termgrove.sources.schemas import (
+    CASCADE_RULES,
+    CATALOG_TABLES,
+    DEPENDENT_TABLES,
+    OWNER_POINTERS,
+    TREE,
+    Catalog,
+    NodePointer,
+    guid_columns,
+)
+from termgrove.sources.scratch import Saved, concurrently, save
 from termgrove.sources.store import Store, StoredTable
 from termgrove.sources.workspace import Workspace
 
@@ -79,6 +88,26 @@ def each_table(workspace: Workspace, names: Sequence[str], write: Callable[[str]
     return dict(zip(names, concurrently(workspace.spark, *(partial(write, name) for name in names))))
 
 
+def take_out_loose(workspace: Workspace) -> tuple[Written, Catalog]:
+    """Split a stored catalog into the parts that can stay and the rows that need a part.
+
+    Those are the rows outside all parts, and wherever they lie, the rows that belong to a node outside all parts.
+    """
+    store, stored = workspace.store, workspace.version.tables
+    staying = {name: stored[name] - loose_folders(stored[name]) for name in CATALOG_TABLES}
+    moving = {name: store.read(loose_folders(stored[name])) for name in CATALOG_TABLES}
+    ids = save(moving[TREE].select("id"))
+    edits = {name: removal(name, ids, OWNER_POINTERS) for name in DEPENDENT_TABLES if ids.count}
+
+    def take_out(name: str) -> Patch:
+        return rewrite(store, name, staying[name], touched_folders(store, staying[name], edits[name]), edits[name])
+
+    for name, patch in zip(edits, concurrently(workspace.spark, *(partial(take_out, name) for name in edits))):
+        staying[name] = patch.table
+        moving[name] = moving[name].unionByName(edits[name].touched(store.read(patch.replaced)))
+    return staying, moving
+
+
 def patch_catalog_tables(
     workspace: Workspace,
     ids: Saved,

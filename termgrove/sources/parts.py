@@ -6,6 +6,7 @@ subfolders of a write that was partitioned by the column ``PART``.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from termgrove.sources.store import PART, Store, StoredTable
 
+MAX_FOLDERS_PER_PART = 4
+
 _FOLDER = rf".*/(data/[^/]+/\p{{XDigit}}{{32}}(/{PART}=[^/]+)?)/"
 
 
@@ -53,12 +56,30 @@ def select_parts(table: StoredTable, wanted: Callable[[int | None], bool]) -> St
     return replace(table, folders=[folder for folder, part in zip(table.folders, part_numbers(table)) if wanted(part)])
 
 
+def loose_folders(table: StoredTable) -> StoredTable:
+    """The folders that belong to no part."""
+    return select_parts(table, lambda part: part is None)
+
+
+def read_parts(store: Store, numbered: StoredTable) -> DataFrame:
+    """The rows of some parts, each with the ``PART`` that it lies in."""
+    number = F.expr(f"CAST(substring_index(substring_index(_metadata.file_path, '/{PART}=', -1), '/', 1) AS long)")
+    return store.read(numbered).withColumn(PART, number)
+
+
 def write_parts(store: Store, name: str, rows: DataFrame) -> StoredTable:
     """Write a folder for each value of the column ``PART``. Adaptive execution lets many tasks fill a large one."""
     written = store.write(name, rows.hint("rebalance", PART), partition_by=PART)
     return sum(store.partitions(written).values(), replace(written, folders=[]))
 
 
+def gathered(store: Store, name: str, table: StoredTable) -> StoredTable:
+    """The table with one folder again for each part that has come to have more than ``MAX_FOLDERS_PER_PART``."""
+    folders = Counter(part_numbers(table))
+    scattered = select_parts(table, lambda part: part is not None and folders[part] > MAX_FOLDERS_PER_PART)
+    return table - scattered + write_parts(store, name, read_parts(store, scattered)) if scattered.folders else table
+
+
 def touched_folders(store: Store, table: StoredTable, edit: Edit) -> StoredTable:
     """The folders with a row that ``edit`` touches. Only the columns that it tests are read."""
     if not table.folders:
@@ -72,8 +93,7 @@ def rewrite(store: Store, name: str, table: StoredTable, touched: StoredTable, e
     """Apply ``edit`` to the ``touched`` folders of ``table``. A row that lay in a part stays in one of that number."""
     written = replace(table, folders=[])
     if (numbered := select_parts(touched, lambda part: part is not None)).folders:
-        number = F.expr(f"CAST(substring_index(substring_index(_metadata.file_path, '/{PART}=', -1), '/', 1) AS long)")
-        written += write_parts(store, name, edit.applied(store.read(numbered).withColumn(PART, number)))
-    if (loose := select_parts(touched, lambda part: part is None)).folders:
+        written += write_parts(store, name, edit.applied(read_parts(store, numbered)))
+    if (loose := loose_folders(touched)).folders:
         written += store.write(name, edit.applied(store.read(loose)))
     return Patch(table - touched, touched, written)
