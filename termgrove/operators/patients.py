@@ -69,6 +69,17 @@ def count_by_node(tree: DataFrame, closure: Closure, facts: DataFrame) -> DataFr
     return nodes.rows.join(totals.lookup, TERM, "left").select("id", "facts", "patients").fillna(0)
 
 
+def term_bitmaps(facts: DataFrame) -> DataFrame:
+    """The bitmaps of the distinct facts that are coded as each term. Those of several loads can be put together."""
+    return _bitmaps(_distinct_terms(facts), *TERM)
+
+
+def merged_under(terms: DataFrame, closure: Closure, bitmaps: DataFrame) -> DataFrame:
+    """For each of the ``terms``, the ``term_bitmaps`` at or below it, merged where their further columns are equal."""
+    lineages = _lineages_under(terms, closure, bitmaps)
+    return _roll_up(filter_early(bitmaps, lineages, TERM), lineages)
+
+
 def count_by_year(ancestors: DataFrame, facts: DataFrame) -> DataFrame:
     """``facts``, ``patients`` and first-time ``new_patients`` under each concept in each ``start_year``."""
     dated = facts.selectExpr(
@@ -216,12 +227,18 @@ def _bitmaps(facts: DataFrame, *keys: str) -> DataFrame:
 
 def _bitmaps_under(terms: DataFrame, closure: Closure, facts: DataFrame, *, count_facts: bool) -> DataFrame:
     """The bitmaps of all facts at or below each term. Only counting them takes a pass to drop repeats."""
+    lineages = _lineages_under(terms, closure, fact_terms(facts))
+    if count_facts:
+        return _roll_up(_bitmaps(_distinct_terms(facts, lineages), *TERM), lineages)
+    coded = filter_early(fact_terms(facts.dropna(subset="person_id")), lineages, TERM)
+    return _roll_up(_bitmaps(coded, *TERM), lineages).drop("facts")
+
+
+def _lineages_under(terms: DataFrame, closure: Closure, recorded: DataFrame) -> Saved:
+    """The ``_lineages`` that lead from a term to those of the ``terms`` at or above it."""
     wanted = save(terms.selectExpr("column_number", f"concept_id AS {ANCESTOR}").distinct())
     pairs = closure(wanted.lookup.select(ANCESTOR)).select(ANCESTOR, DESCENDANT)
-    lineages = _lineages(pairs.join(wanted.lookup, ANCESTOR), fact_terms(facts))
-    if count_facts:
-        return _roll_up(_bitmaps(_distinct_terms(facts), *TERM), lineages)
-    return _roll_up(_bitmaps(fact_terms(facts.dropna(subset="person_id")), *TERM), lineages).drop("facts")
+    return _lineages(pairs.join(wanted.lookup, ANCESTOR), recorded)
 
 
 def _lineages(pairs: DataFrame, recorded: DataFrame) -> Saved:

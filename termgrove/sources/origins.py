@@ -37,7 +37,7 @@ def rows_added(workspace: Workspace, name: str, growing: DataFrame, *fixed: Data
 
     None if anything else has happened: a file was changed or taken away, or one arrived with an earlier time.
     """
-    notes, files, others = workspace.version.notes, _files(growing), _fingerprint(*fixed)
+    notes, files, others = workspace.version.notes, _files(growing), _fingerprint(*fixed) if fixed else 0
     newest = notes.get(f"newest file of {name}")
     if newest is None or files is None or others is None:
         return None
@@ -48,6 +48,12 @@ def rows_added(workspace: Workspace, name: str, growing: DataFrame, *fixed: Data
     return growing.where(F.col("_metadata.file_modification_time") > border)
 
 
+def rows_noted(workspace: Workspace, name: str, growing: DataFrame) -> DataFrame:
+    """The other rows of a table that has ``rows_added``: those that ``name`` was made from."""
+    border = F.timestamp_millis(F.lit(workspace.version.notes[f"newest file of {name}"]))
+    return growing.where(F.col("_metadata.file_modification_time") <= border)
+
+
 def _fingerprint(*sources: DataFrame) -> int | None:
     """A hash of the files' paths, sizes and times."""
     files = _files(*sources)
