@@ -57,3 +57,23 @@ def covered_ranges(branches: Saved, condensed: Condensation) -> DataFrame:
     ranges = merge_ranges(handed.withColumnRenamed("node", "concept_id"), "concept_id")
     ranges = condensed.for_each_member(ranges, "concept_id").join(branches.lookup, "concept_id")
     return ranges.select("concept_id", "position", FIRST, LAST)
+
+
+def number_newcomers(branches: Saved, positions: DataFrame) -> Saved:
+    """A ``position`` after all stored ``positions`` for each ``concept_id`` that they lack.
+
+    The newcomers keep the order that they have in ``branches``, so a new branch is still a single range.
+    """
+    (last,) = positions.agg(F.coalesce(F.max("position"), F.lit(0))).first()
+    numbered = number_rows(branches.rows.join(positions, "concept_id", "left_anti"), "place", ["position"])
+    return save(numbered.selectExpr("concept_id", f"place + {last} AS position"))
+
+
+def ranges_over(positions: Saved, condensed: Condensation) -> DataFrame:
+    """``covered_ranges`` for ``positions`` that were given out for other links.
+
+    No branch can be taken for a range then, so each position is handed up on its own. That is work in proportion to
+    the ancestor table, and the more links have changed, the more ranges a concept ends up with.
+    """
+    single = save(positions.rows.withColumn("branch_end", F.col("position")))
+    return covered_ranges(single, condensed)

@@ -7,7 +7,7 @@ row groups within a shelf by their statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.operators.numbering import cut_evenly, total_before
@@ -53,6 +53,22 @@ def unseen_facts(load: DataFrame, stored: DataFrame) -> Saved:
     return save(offered.rows.join(seen.lookup, FACT_ID, "left_anti")) if seen.count else offered
 
 
+def waiting_facts(shelved: DataFrame, column: str, newcomers: Saved) -> DataFrame:
+    """The facts on shelf 0 whose concept is one of the ``newcomers``. No other shelf is opened."""
+    unplaced = shelved.where(F.col(SHELF[0]) == 0).drop(POSITION, *SHELF)
+    return unplaced.join(*_coded_as(column, newcomers), "left_semi")
+
+
+def live_facts(stored: DataFrame, column: str, positions: Saved) -> DataFrame:
+    """Stored facts without their position, less the ``waiting_facts`` that have since been shelved a second time."""
+    unplaced = stored.where(F.isnull(POSITION)).join(*_coded_as(column, positions), "left_anti")
+    return stored.dropna(subset=POSITION).unionByName(unplaced).drop(POSITION)
+
+
+def _coded_as(column: str, concepts: Saved) -> tuple[DataFrame, Column]:
+    return concepts.lookup.selectExpr("concept_id AS _concept"), F.col(column) == F.col("_concept")
+
+
 def count_in_ranges(placed: DataFrame, positions: Saved, ranges: DataFrame, name: str = "facts") -> DataFrame:
     """Add as ``name`` the number of ``placed`` rows in each range, by the difference of two running totals."""
     own = placed.groupBy(F.col(POSITION).alias("position")).count()

@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.errors import TermgroveError
-from termgrove.operators.concept_ranges import covered_ranges, number_concepts
+from termgrove.operators.concept_ranges import covered_ranges, number_concepts, number_newcomers, ranges_over
 from termgrove.operators.expansion import importable_hierarchy
 from termgrove.operators.frames import union_all
 from termgrove.operators.partitioning import MAX_PARTS
 from termgrove.operators.ranges import FIRST, LAST, RangeLookup
-from termgrove.operators.shelving import POSITION, SHELF, count_in_ranges, facts_in_ranges, shelve_facts, unseen_facts
+from termgrove.operators.shelving import (
+    POSITION,
+    SHELF,
+    count_in_ranges,
+    facts_in_ranges,
+    live_facts,
+    shelve_facts,
+    unseen_facts,
+    waiting_facts,
+)
 from termgrove.operators.structure import condense
 from termgrove.operators.subtree_ranges import Outline
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, build_hierarchy
@@ -48,6 +57,9 @@ LINK_RANGES = "link_ranges"
 OUTLINE_PLACES = "outline_places"
 OUTLINE_BRANCHES = "outline_branches"
 
+# The origin of the fact index without that of its vocabulary.
+_FACT_FILES = "indexed facts"
+
 _BUCKET_BYTES = 128 << 20
 # Roots with more than this share of all links below them are better served by the buckets, which need no shuffle.
 _MAX_SHARE_BY_RANGE = 0.25
@@ -66,6 +78,14 @@ class _Shelving:
         options = {"parquet.block.row.count.limit": self.facts_per_row_group}
         return workspace.store.write(SHELVED_FACTS[column], rows, partition_by=SHELF, options=options)
 
+    def add(self, workspace: Workspace, facts: DataFrame, column: str, positions: Saved) -> StoredTable:
+        """The stored facts and a further load. Once there are many, the smallest are ordered together with it."""
+        table = workspace.version.tables[SHELVED_FACTS[column]]
+        small = workspace.store.due_for_merging(table, arriving=1)
+        if small.folders:
+            facts = facts.unionByName(live_facts(workspace.store.read(small), column, positions))
+        return table - small + self.write(workspace, facts, column, positions)
+
 
 def index_facts_by_hierarchy(
     spark: SparkSession,
@@ -104,7 +124,7 @@ def extend_fact_index(
     there are many such loads, the smallest are ordered together with the new one. The index is built anew if there is
     none, or if the vocabulary, an earlier fact file or the facts' columns have changed. Returns each concept with the
     ``new_facts`` at or below it, if any: these are the concepts whose counts are out of date. After a new build, all
-    facts count as new.
+    facts count as new. ``adapt_fact_index`` spares that build after a change of the vocabulary.
     """
     workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
     columns, shelving = _ordering_columns(workspace), _Shelving(facts_per_shelf, facts_per_row_group)
@@ -118,6 +138,72 @@ def extend_fact_index(
     return counted.where("facts > 0").groupBy("concept_id").agg(F.sum("facts").alias("new_facts"))
 
 
+def adapt_fact_index(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    vocabulary_dir: str | None = None,
+    facts_per_shelf: int = _Shelving.facts_per_shelf,
+    facts_per_row_group: int = _Shelving.facts_per_row_group,
+) -> DataFrame:
+    """Carry the stored fact index over to a new vocabulary release, leaving the stored facts where they are.
+
+    Every concept keeps its position, new ones are numbered after the last, and only the ranges are worked out again.
+    Facts that were stored while their concept was unknown are shelved a second time, now with a position, together with
+    any that have arrived since the last run. The index is built anew if there is none, or if an earlier fact file or
+    the facts' columns have changed. Returns each concept with the ``facts`` at or below it and its number of
+    ``ranges``. Lookups stay exact, but read more as those grow in number; ``index_facts_by_hierarchy`` resets them.
+    """
+    workspace = Workspace(spark, data_dir, store_dir, vocabulary_dir=vocabulary_dir)
+    columns, shelving = _ordering_columns(workspace), _Shelving(facts_per_shelf, facts_per_row_group)
+    sources, name = workspace.tables(FACTS, CONCEPT, RELATIONSHIP), SHELVED_FACTS[columns[0]]
+    load = rows_added(workspace, _FACT_FILES, sources[0])
+    if load is not None and load.dtypes == workspace.table(name).drop(POSITION).dtypes:
+        counted = _renew_ranges(workspace, columns, shelving, sources, unseen_facts(load, workspace.table(name)))
+    else:
+        log.info("The store holds no index of these facts; building it anew")
+        counted = _build_fact_index(workspace, columns, shelving)
+    return counted.groupBy("concept_id").agg(F.sum("facts").alias("facts"), F.count("*").alias("ranges"))
+
+
+def _renew_ranges(
+    workspace: Workspace, columns: list[str], shelving: _Shelving, sources: list[DataFrame], new: Saved
+) -> DataFrame:
+    spark, (_, concept, relationship), earlier = workspace.spark, sources, workspace.table(CONCEPT_POSITIONS)
+    hierarchy = build_hierarchy(concept, relationship)
+    newcomers, condensed = concurrently(
+        spark, lambda: number_newcomers(number_concepts(concept, hierarchy), earlier), lambda: condense(hierarchy)
+    )
+    # A concept that has left the vocabulary keeps its position, where its facts lie in case it returns.
+    positions = save(earlier.unionByName(newcomers.rows))
+
+    def write_numbering() -> dict[str, StoredTable]:
+        current = positions.view(positions.rows.join(concept, "concept_id", "left_semi"))
+        return _write_numbering(workspace, positions, ranges_over(current, condensed))
+
+    def write_facts(column: str) -> dict[str, StoredTable]:
+        facts = new + save(waiting_facts(shelved_facts(workspace, column), column, newcomers))
+        return {SHELVED_FACTS[column]: shelving.add(workspace, facts.rows, column, positions)} if facts.count else {}
+
+    written = concurrently(spark, write_numbering, *(partial(write_facts, column) for column in columns))
+    _note_indexed(workspace, columns, *sources)
+    workspace.commit({name: table for tables in written for name, table in tables.items()})
+    log.info("Numbered %d new concepts", newcomers.count)
+    return count_in_ranges(workspace.table(SHELVED_FACTS[columns[0]]), positions, workspace.table(CONCEPT_RANGES))
+
+
+def _note_indexed(workspace: Workspace, columns: list[str], facts: DataFrame, *vocabulary: DataFrame) -> None:
+    note_growing_origin(workspace, _FACT_FILES, facts)
+    for column in columns:
+        note_growing_origin(workspace, SHELVED_FACTS[column], facts, *vocabulary)
+
+
+def _write_numbering(workspace: Workspace, positions: Saved, ranges: DataFrame) -> dict[str, StoredTable]:
+    tables = {CONCEPT_POSITIONS: positions.rows, CONCEPT_RANGES: ranges}
+    return workspace.write({name: rows.orderBy(rows.columns) for name, rows in tables.items()})
+
+
 def _ordering_columns(workspace: Workspace, source_concepts: bool = False) -> list[str]:
     diagnosed, billed = FACT_CONCEPT_COLUMNS
     return [diagnosed, billed] if source_concepts or workspace.is_stored(SHELVED_FACTS[billed]) else [diagnosed]
@@ -125,15 +211,13 @@ def _ordering_columns(workspace: Workspace, source_concepts: bool = False) -> li
 
 def _build_fact_index(workspace: Workspace, columns: list[str], shelving: _Shelving) -> DataFrame:
     spark, (concept, relationship, facts) = workspace.spark, workspace.tables(CONCEPT, RELATIONSHIP, FACTS)
-    for column in columns:
-        note_growing_origin(workspace, SHELVED_FACTS[column], facts, concept, relationship)
+    _note_indexed(workspace, columns, facts, concept, relationship)
     hierarchy = build_hierarchy(concept, relationship)
     branches, condensed = concurrently(spark, lambda: number_concepts(concept, hierarchy), lambda: condense(hierarchy))
     positions = branches.view(branches.rows.select("concept_id", "position"))
 
     def write_numbering() -> dict[str, StoredTable]:
-        tables = {CONCEPT_POSITIONS: positions.rows, CONCEPT_RANGES: covered_ranges(branches, condensed)}
-        return workspace.write({name: rows.orderBy(rows.columns) for name, rows in tables.items()})
+        return _write_numbering(workspace, positions, covered_ranges(branches, condensed))
 
     writes = (partial(shelving.write, workspace, facts, column, positions) for column in columns)
     numbering, *shelved = concurrently(spark, write_numbering, *writes)
@@ -145,17 +229,10 @@ def _add_to_fact_index(
     workspace: Workspace, columns: list[str], shelving: _Shelving, sources: list[DataFrame], new: Saved
 ) -> DataFrame:
     names, positions = [SHELVED_FACTS[column] for column in columns], save(workspace.table(CONCEPT_POSITIONS))
-
-    def extended(column: str) -> StoredTable:
-        table = workspace.version.tables[SHELVED_FACTS[column]]
-        small = workspace.store.due_for_merging(table, arriving=1)
-        facts = new.rows.unionByName(workspace.store.read(small).drop(POSITION))
-        return table - small + shelving.write(workspace, facts, column, positions)
-
     if not is_current(workspace, names[0], *sources):
-        written = concurrently(workspace.spark, *(partial(extended, column) for column in columns if new.count))
-        for name in names:
-            note_growing_origin(workspace, name, *sources)
+        writes = (partial(shelving.add, workspace, new.rows, column, positions) for column in columns if new.count)
+        written = concurrently(workspace.spark, *writes)
+        _note_indexed(workspace, columns, *sources)
         workspace.commit(dict(zip(names, written)))
     log.info("Added %d facts to the index", new.count)
     placed = new.rows.select(columns[0]).join(positions.lookup.toDF(columns[0], POSITION), columns[0])
