@@ -25,7 +25,7 @@ from termgrove.llm.vectors import as_longs, blocks, is_usable, magnitude, total_
 # Each pass collects one square matrix of doubles: 32 MB at this bound.
 MAX_DIMENSIONS = 2048
 
-_PASSES = 3
+_MAX_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,8 @@ def fit_whitening(
     left out. So are those of another length than the commonest, of which the longer wins a tie. Repeated rows count
     as often as they occur, and other columns are ignored. A direction without variance cannot be whitened and gives
     no component, so an empty table and one of equal vectors have none. Axes of equal variance come in any
-    rotation. Each axis has the sign that makes its largest entry positive. The input is read five times.
+    rotation. Each axis has the sign that makes its largest entry positive. The input is read four times, and a fifth
+    if some direction is very weak or has no variance.
     """
     usable = embeddings.select(F.col(vector_column).alias("vector")).where(is_usable(F.col("vector")))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -128,14 +129,17 @@ def fit_whitening(
     mean = _mean(vectors, count, dimensions)
 
     factors: list[np.ndarray] = []
-    for _ in range(_PASSES):
+    for _ in range(_MAX_PASSES):
         gram = _gram(vectors, mean, factors)
         if not gram.any():
             return Whitening(mean, np.zeros((0, dimensions)), np.zeros(0), 0.0)
         factors.append(_cholesky(gram, count, always_shift=not factors))
+        # Each direction in which the rows vary tends to a length of 1, and any other stays near 0. Once all are near 1,
+        # this pass's factor finishes the work to rounding, and a further one would be the identity.
+        rank = int((np.linalg.eigvalsh(gram) > 0.5).sum())
+        if len(factors) > 1 and rank == dimensions:
+            break
     _, strengths, axes = np.linalg.svd(reduce(np.matmul, reversed(factors)))
-    # By the last pass, each direction in which the rows vary has come out with a length near 1, and any other near 0.
-    rank = int((np.linalg.eigvalsh(gram) > 0.5).sum())
     axes, variances = axes[:rank][:components], strengths[:rank] ** 2 / count
     signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])
     return Whitening(mean, axes * signs[:, None], variances[:components], float(variances.sum()))

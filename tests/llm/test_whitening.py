@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -47,6 +48,18 @@ def test_directions_too_weak_for_a_covariance_matrix_come_out_right(spark):
     assert not np.allclose(np.linalg.eigvalsh(rows.T @ rows)[::-1], strengths**2, rtol=0.1, atol=0)
 
 
+@pytest.mark.parametrize(("weakest", "passes"), [(-1, 2), (-5, 2), (-8, 3)])
+def test_a_third_pass_is_made_only_for_directions_that_the_shift_hid(spark, weakest, passes):
+    chance = np.random.default_rng(3)
+    noise = chance.normal(size=(500, 6))
+    strengths, turn = 1e9 * np.logspace(0, weakest, 6), np.linalg.qr(chance.normal(size=(6, 6)))[0]
+    embeddings = vectors(spark, np.linalg.qr(noise - noise.mean(axis=0))[0] * strengths @ turn)
+    with mock.patch("numpy.linalg.cholesky", wraps=np.linalg.cholesky) as factorise:
+        whitening = fit_whitening(embeddings)
+    assert factorise.call_count == passes
+    assert np.allclose(whitening.variances, strengths**2 / 500, rtol=10.0 ** (-13 - weakest), atol=0)
+
+
 @pytest.mark.parametrize(("count", "rank"), [(300, 3), (3, 2), (1, 0)])
 def test_only_directions_with_variance_become_components(spark, count, rank):
     chance = np.random.default_rng(count)
