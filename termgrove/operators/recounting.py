@@ -17,7 +17,7 @@ _PATIENTS = ["column_number", "block"]
 
 
 def recount(terms: DataFrame, closure: Closure, counted: DataFrame, earlier: DataFrame, load: DataFrame) -> DataFrame:
-    """Each distinct, non-null one of the ``terms`` with its ``facts``, ``patients``, ``new_facts`` and ``new_patients``.
+    """The non-null ``terms``, once each, with their ``facts``, ``patients``, ``new_facts`` and ``new_patients``.
 
     ``earlier`` and ``load`` are ``term_bitmaps`` that share no fact, and ``counted`` has the ``facts`` and ``patients``
     of some terms in ``earlier``. Any other term is counted from both tables, and all that it matches is new.
