@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed
 from termgrove.llm.sieve import sift, split_off
-from termgrove.llm.templates import BY_SENTENCE, FOLDED, READINGS, UNIT, in_readings
+from termgrove.llm.templates import BY_SENTENCE, FOLDED, READINGS, UNIT, in_pieces, in_readings
 from termgrove.sources.scratch import Saved, save, save_all
 
 _CELLS = "array<struct<kind: string, word: string>>"
 # A wide window holds one of the shorter cores that start at every fourth word, so only those are tried at first.
 _STRIDE = "if(width >= 8, 4, 1)"
 _CORE = f"xxhash64(reading, slice(template, anchor, width - {_STRIDE} + 1))"
+# Texts are searched in sections, in each of which this many windows start. It is a multiple of the stride.
+_SECTION_WORDS = 256
+# Words take many times the memory of their text, so a longer text than this is read in pieces, by many tasks.
+_LONG_TEXT_BYTES = 1 << 20
+_PIECE_CHARACTERS = 1 << 16
 
 
 def find_contamination(
@@ -148,19 +153,45 @@ def _sieved_windows(texts: DataFrame, items: Saved, min_plain_words: int) -> Dat
     """The windows of ``texts`` that an item may share. The others are dropped in the task that reads them."""
     widths = [sorted(width for own, width in items.metrics["widths"] if own == reading) for reading in READINGS]
     by_reading = F.array(*(F.lit(own).cast("array<int>") for own in widths))
-    readings = in_readings(texts, by_sentence=bool(widths[BY_SENTENCE]))
-    last = f"size(template) - width + {_STRIDE}"
+    readings = _sections(texts, bool(widths[BY_SENTENCE]), items.metrics["longest"])
+    last = f"least(size(template) - width + {_STRIDE}, {_SECTION_WORDS})"
     anchors = F.expr(f"explode_outer(if(size(template) >= width, sequence({_STRIDE}, {last}, {_STRIDE}), NULL))")
     cores = readings.withColumn("width", F.explode(by_reading[F.col("reading")])).withColumn("anchor", anchors)
     cores = sift(cores.withColumn("core", F.expr(_CORE)), items.rows.selectExpr("explode(cores) core"), F.col("core"))
     windows = sift(_windows(cores, f"anchor - {_STRIDE} + 1", "anchor"), items.rows, F.col("window"))
     own = _extended_span(min_plain_words, str(items.metrics["longest"]))
     spans = f"array_distinct(array({', '.join([own, *map(str, items.metrics['wholes'])])}))"
-    windows = _with_slots(windows, spans, min_plain_words, "key")
+    windows = _with_slots(windows, spans, min_plain_words, "key", "skipped")
     # A template of placeholders alone fits any table of figures, so a second sieve tries the lookup keys themselves.
     probe = F.explode(F.array("wording", "shape"))
     windows = sift(windows.withColumn("probe", probe), items.rows.withColumn("probe", probe), F.col("probe"))
-    return save(windows.select("key", "start", "slots", "wording", "shape").distinct()).rows
+    return save(windows.selectExpr("key", "skipped + start AS start", "slots", "wording", "shape").distinct()).rows
+
+
+def _sections(texts: DataFrame, by_sentence: bool, longest: int) -> DataFrame:
+    """Each reading of each text in sections, with the number of words ``skipped`` before each.
+
+    A task holds a copy of a row for every window found in it, so whole texts would take memory by the square of their
+    length. Sections overlap so that each window lies whole in the one where it starts, even at its ``longest``.
+    """
+    is_long = F.octet_length("text") > _LONG_TEXT_BYTES
+    short = in_readings(texts.where(~is_long), by_sentence).withColumn("before", F.lit(0))
+    pieces = in_readings(in_pieces(texts.where(is_long), _PIECE_CHARACTERS, by_sentence).distinct(), by_sentence)
+    so_far = F.sum(F.size("template")).over(Window.partitionBy("key", "reading").orderBy("piece"))
+    parts = _cut_up(pieces.withColumn("before", so_far.cast("int") - F.size("template")), longest)
+    in_order = F.expr("sort_array(collect_list(struct(piece, words, template))) AS parts")
+    joined = parts.groupBy("key", "reading", "skipped").agg(in_order)
+    joined = joined.withColumns({name: F.flatten(f"parts.{name}") for name in ("words", "template")})
+    return _cut_up(short, longest).unionByName(joined.drop("parts"))
+
+
+def _cut_up(readings: DataFrame, longest: int) -> DataFrame:
+    """What each row adds to each section, given the number of words that come ``before`` it in its text."""
+    first = f"int(greatest(before - {longest - 1}, 0) div {_SECTION_WORDS}) * {_SECTION_WORDS}"
+    skips = F.expr(f"explode_outer(sequence({first}, before + greatest(size(template) - 1, 0), {_SECTION_WORDS}))")
+    bounds = f"greatest(skipped - before, 0) + 1, {_SECTION_WORDS + longest - 1} - greatest(before - skipped, 0)"
+    cut = {name: F.expr(f"slice({name}, {bounds})") for name in ("words", "template")}
+    return readings.withColumn("skipped", skips).withColumns(cut).drop("before")
 
 
 def _windows(texts: DataFrame, first: str, last: str) -> DataFrame:

@@ -44,6 +44,9 @@ _TOKEN = "|".join(
     ]
 )
 _SENTENCE_END = r'[!?:;\n"“”„«»。！？]|\.(?![0-9])'
+# Places that no word, name or number reaches across. The first kind also lie between two sentences.
+_BETWEEN_SENTENCES = r'(?<=[!?;"“”„«»。！？])|(?<=[.:])(?=\s)|(?<=\n)(?![\s\p{Lu}])'
+_BETWEEN_WORDS = r"(?<=\s)(?!\s|\p{Lu}\p{Ll})"
 
 
 def templated(texts: DataFrame) -> DataFrame:
@@ -82,6 +85,17 @@ def in_readings(texts: DataFrame, by_sentence: bool = True) -> DataFrame:
     return forms.select(*others, F.inline_outer(F.array(*rows)))
 
 
+def in_pieces(texts: DataFrame, characters: int, by_sentence: bool = True) -> DataFrame:
+    """A row for each numbered ``piece`` of each ``text``. Put together, their readings are those of the whole.
+
+    A piece ends at the first place after so many ``characters`` where a cut changes no word, nor a sentence if asked.
+    """
+    end = _BETWEEN_SENTENCES if by_sentence else f"{_BETWEEN_SENTENCES}|{_BETWEEN_WORDS}"
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{characters}}}+.*?(?:{end}|\z)"), 0)
+    others = [name for name in texts.columns if name != "text"]
+    return texts.select(*others, F.posexplode(pieces).alias("piece", "text"))
+
+
 def _placeholder(token: Column, word: Column) -> Column:
     return _typed(word, (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(OPENERS))
 

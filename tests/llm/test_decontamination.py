@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from itertools import product
 
-from termgrove.llm import queries
+import pytest
+
+from termgrove.llm import decontamination, queries
 from termgrove.llm.decontamination import drop_contaminated, find_contamination
 from termgrove.llm.templates import templated
 from tests.llm.support import prose, table, with_clashing_columns
@@ -154,6 +156,38 @@ def test_odd_rows(spark):
     assert kept.columns == documents.columns and bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+def test_a_long_text_that_quotes_an_item_again_and_again_fits_in_memory(spark):
+    item = prose("item", 60)
+    text = " ".join(f"{prose(n, 200)} {item}" for n in range(400))
+    found = find_contamination(table(spark, [(1, text)]), table(spark, [(7, item)], ITEMS))
+    assert bag(found) == bag([(1, True, 7, 51, False)])
+
+
+def test_an_item_matches_alike_wherever_it_stands_in_a_text(spark):
+    figures = "add up " + " ".join(map(str, range(30))) + " and say what comes out"
+    changed = PATTERN.format("Carla Diaz", "Omar", "3.5 pounds", "Omar", "Carla Diaz", "Carla Diaz", "Omar")
+    passages, places = [QUESTION, changed, figures], [0, *range(210, 260), *range(495, 515)]
+    documents = table(spark, [(i, "so " * place + text) for i, text in enumerate(passages) for place in places])
+    found = bag(find_contamination(documents, table(spark, [(7, QUESTION), (8, figures)], ITEMS)))
+    assert list(found.values()) == [len(places)] * len(passages)
+    assert [(row[2], row[4]) for row in sorted(found)] == [(7, False), (7, True), (8, False)]
+
+
+@pytest.mark.parametrize("more_items", [[], [(13, "Stop. Go!")]])
+def test_texts_read_in_pieces_match_as_they_do_whole(spark, monkeypatch, more_items):
+    chance = random.Random(5)
+    changed = PATTERN.format("Carla\nDiaz", "Omar", "3.5 pounds", "Omar", "Carla\nDiaz", "Carla\nDiaz", "Omar")
+    passages = [QUESTION, QUESTION.upper(), changed, SHORT, "\nStop. Go!", "Mary \n Ann. ... ; ; ; ; ; ;"]
+    texts = [f"{prose(n, chance.randrange(230, 260))} {passages[n % 6]} {prose(-n, 9)}" for n in range(60)]
+    documents = table(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1]), (70, " " * 50)])
+    benchmark = table(spark, BENCHMARK + more_items, ITEMS)
+    whole = bag(find_contamination(documents, benchmark))
+    monkeypatch.setattr(decontamination, "_LONG_TEXT_BYTES", 20)
+    monkeypatch.setattr(decontamination, "_PIECE_CHARACTERS", 9)
+    assert bag(find_contamination(documents, benchmark)) == whole
+    assert sum(row[1] for row in whole) == (51 if more_items else 41)
+
+
 def test_empty_tables(spark):
     assert find_contamination(table(spark, []), table(spark, BENCHMARK, ITEMS)).collect() == []
     found = find_contamination(table(spark, [(1, QUESTION)]), table(spark, [], ITEMS))
