@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from termgrove.sources.scratch import Saved, save
 
+# A task that aggregates or sorts this many narrow rows needs a few hundred megabytes at most.
+ROWS_PER_TASK = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null there."""
@@ -25,6 +28,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep every core busy, and for each to get no more than ``ROWS_PER_TASK`` of so many ``rows``.
+
+    The session's own number of partitions does not grow with the data, and adaptive execution only lowers it.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 def over_all_tasks(table: Saved, key: str) -> DataFrame:
     """Partition by ``key`` ahead of a step that costs much for each row.
 

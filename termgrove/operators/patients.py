@@ -9,13 +9,14 @@ rows shrink. Bitmaps merge with a bitwise OR and intersect with a bitwise AND.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import external_concept_id, predicate_column, predicate_concept_id
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
-from termgrove.operators.frames import filter_early
+from termgrove.operators.frames import filter_early, task_count
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
@@ -214,8 +215,13 @@ def _distinct_terms(facts: DataFrame, wanted: Saved | None = None) -> DataFrame:
     if wanted is not None and not wanted.is_small:
         wanted = save(wanted.distinct(*TERM).rows)
     if wanted is not None and wanted.is_small:
-        return fact_terms(facts).join(wanted.lookup, TERM, "left_semi").distinct()
-    return fact_terms(facts.select(FACT_ID, "person_id", *FACT_CONCEPT_COLUMNS).distinct())
+        return _without_repeats(fact_terms(facts).join(wanted.lookup, TERM, "left_semi"), facts)
+    return fact_terms(_without_repeats(facts.select(FACT_ID, "person_id", *FACT_CONCEPT_COLUMNS), facts))
+
+
+def _without_repeats(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The distinct ``rows``, found by as many tasks as the ``facts`` that they come from call for."""
+    return rows.repartition(task_count(facts.sparkSession, facts.count()), FACT_ID).distinct()
 
 
 def _bitmaps(facts: DataFrame, *keys: str) -> DataFrame:
@@ -244,29 +250,35 @@ def _lineages_under(terms: DataFrame, closure: Closure, recorded: DataFrame) ->
 def _lineages(pairs: DataFrame, recorded: DataFrame) -> Saved:
     """Ancestor pairs as ``concept_id`` with an array of ``ancestors``; a concept may take several rows.
 
-    Pairs that are too many to broadcast are cut down to the ``recorded`` concepts and packed tightly.
+    Pairs that are too many to broadcast are cut down to the ``recorded`` concepts and packed tightly. The metric
+    ``raised`` is the number of ``recorded`` rows once each is repeated for all its ancestors.
     """
     saved = save(pairs.withColumnRenamed(DESCENDANT, "concept_id"))
     keys = [name for name in saved.rows.columns if name != ANCESTOR]
     if saved.is_small:
-        return saved.view(saved.rows.select(*keys, F.array(ANCESTOR).alias("ancestors")))
-    needed = saved.rows.join(save(recorded.select(keys).distinct()).lookup, keys, "left_semi")
+        single = saved.rows.select(*keys, F.array(ANCESTOR).alias("ancestors"))
+        return replace(saved, rows=single, metrics={"raised": recorded.join(saved.lookup, keys).count()})
+    needed = saved.rows.join(save(recorded.groupBy(keys).count()).lookup, keys)
     pieces = needed.orderBy(*keys, ANCESTOR).withColumn(
         "piece", F.expr(f"monotonically_increasing_id() div {_ANCESTORS_PER_ROW}")
     )
-    return save(pieces.groupBy(*keys, "piece").agg(F.collect_list(ANCESTOR).alias("ancestors")).drop("piece"))
+    packed = pieces.groupBy(*keys, "count", "piece").agg(F.collect_list(ANCESTOR).alias("ancestors")).drop("piece")
+    packed = save(packed, raised=F.expr("coalesce(sum(count * size(ancestors)), 0)"))
+    return packed.view(packed.rows.drop("count"))
 
 
 def _roll_up(direct: DataFrame, lineages: Saved) -> DataFrame:
     """Merge each concept's bitmaps into those of its ancestors.
 
-    With whole blocks in each task, the rows multiply by their ancestors only after the last shuffle.
+    With whole blocks in each task, the rows multiply by their ancestors only after the last shuffle. The tasks are
+    therefore sized by the rows that they will make, not by those that they read.
     """
     on = [name for name in lineages.rows.columns if name != "ancestors"]
+    tasks = task_count(direct.sparkSession, lineages.metrics["raised"])
     if lineages.is_small:
-        paired = direct.repartition("block").join(lineages.lookup, on)
+        paired = direct.repartition(tasks, "block").join(lineages.lookup, on)
     else:
-        paired = direct.join(lineages.lookup, on).repartition("block")
+        paired = direct.join(lineages.lookup, on).repartition(tasks, "block")
     keys = [name for name in direct.columns if name not in ("members", "facts")]
     raised = paired.withColumn("concept_id", F.explode("ancestors"))
     return raised.groupBy(keys).agg(F.bit_or("members").alias("members"), F.sum("facts").alias("facts"))
