@@ -86,7 +86,7 @@ def count_by_year(ancestors: DataFrame, facts: DataFrame) -> DataFrame:
     dated = facts.selectExpr(
         FACT_ID, "person_id", "condition_concept_id AS concept_id", "year(condition_start_datetime) AS start_year"
     ).dropna(subset=["concept_id", "start_year"])
-    direct = _bitmaps(dated.distinct(), "concept_id", "start_year")
+    direct = _bitmaps(_without_repeats(dated, facts), "concept_id", "start_year")
     rolled = _roll_up(direct, _lineages(ancestors.select(ANCESTOR, DESCENDANT), dated))
 
     years = Window.partitionBy("concept_id", "block").orderBy("start_year")

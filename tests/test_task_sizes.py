@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from termgrove.operators import frames, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.sources.scratch import save
+from tests.support import bag
 
 ROWS_PER_TASK = 1000
 
@@ -17,6 +20,17 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS_PER_TASK)
 
 
+@pytest.fixture
+def tasks_by(capsys):
+    """The largest number of tasks to which a plan deals rows by one column."""
+
+    def count(rows, column: str) -> int:
+        rows.explain()
+        return max(map(int, re.findall(rf"hashpartitioning\({column}#\w+, (\d+)\)", capsys.readouterr().out)))
+
+    return count
+
+
 def fullest_task(rows) -> int:
     return save(rows).rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -41,3 +55,9 @@ def test_bitmaps_are_rolled_up_by_tasks_that_allow_for_their_ancestors(spark, sm
     bitmaps = patients.term_bitmaps(one_fact_each(spark, 3000))
     rolled = save(patients.merged_under(terms, lambda _: ten_ancestors(spark), bitmaps))
     assert rolled.count == 30_000 and fullest_task(rolled.rows) < 1.5 * ROWS_PER_TASK
+
+
+def test_yearly_counts_take_more_tasks_for_more_facts(shuffling_spark, small_tasks, tasks_by):
+    counts = patients.count_by_year(ten_ancestors(shuffling_spark).limit(2), one_fact_each(shuffling_spark, 12_000))
+    assert tasks_by(counts, "condition_occurrence_id") >= 12 and tasks_by(counts, "block") >= 24
+    assert bag(counts) == bag((concept, 2020, 12_000, 12_000, 12_000) for concept in range(2))
