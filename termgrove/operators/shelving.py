@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrove.operators.frames import task_count
 from termgrove.operators.numbering import cut_evenly, total_before
 from termgrove.operators.patients import FACT_ID
 from termgrove.operators.ranges import FIRST, LAST, RangeLookup
@@ -33,8 +34,8 @@ def shelve_facts(facts: DataFrame, column: str, positions: Saved, facts_per_shel
     places = cut.join(F.broadcast(shelves), "shelf")
     places = save(places.selectExpr("concept_id AS _concept", f"position AS {POSITION}", *SHELF))
     placed = facts.join(places.lookup, F.col(column) == F.col("_concept"), "left").drop("_concept").fillna(0, SHELF)
-    order = [*SHELF, POSITION, FACT_ID]
-    return placed.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
+    order, tasks = [*SHELF, POSITION, FACT_ID], task_count(facts.sparkSession, facts.count())
+    return placed.repartitionByRange(tasks, *order).dropDuplicates(order).sortWithinPartitions(*order)
 
 
 def unseen_facts(load: DataFrame, stored: DataFrame) -> Saved:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termgrove.operators import frames, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
+from termgrove.operators.shelving import shelve_facts
 from termgrove.sources.scratch import save
 from tests.support import bag
 
@@ -61,3 +62,9 @@ def test_yearly_counts_take_more_tasks_for_more_facts(shuffling_spark, small_tas
     counts = patients.count_by_year(ten_ancestors(shuffling_spark).limit(2), one_fact_each(shuffling_spark, 12_000))
     assert tasks_by(counts, "condition_occurrence_id") >= 12 and tasks_by(counts, "block") >= 24
     assert bag(counts) == bag((concept, 2020, 12_000, 12_000, 12_000) for concept in range(2))
+
+
+def test_facts_are_shelved_in_tasks_of_bounded_size(spark, small_tasks):
+    positions = save(spark.range(1).selectExpr("id AS concept_id", "id + 1 AS position"))
+    shelved = save(shelve_facts(one_fact_each(spark, 30_000), "condition_concept_id", positions, 100))
+    assert shelved.count == 30_000 and fullest_task(shelved.rows) < 1.5 * ROWS_PER_TASK
