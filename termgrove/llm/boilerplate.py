@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed, word_count
-from termgrove.llm.sieve import split_off
+from termgrove.operators.sieve import split_off
 from termgrove.sources.scratch import Saved, save, splittable
 
 _PADDING = " \t\r\x0b\x0c"

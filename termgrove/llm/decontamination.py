@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.llm.documents import document_key, packed
-from termgrove.llm.sieve import sift, split_off
 from termgrove.llm.templates import BY_SENTENCE, FOLDED, READINGS, UNIT, in_pieces, in_readings
+from termgrove.operators.sieve import sift, split_off
 from termgrove.sources.scratch import Saved, save, save_all
 
 _CELLS = "array<struct<kind: string, word: string>>"

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from termgrove.llm.components import component_roots
 from termgrove.llm.documents import document_key, once_each, packed
 from termgrove.llm.pigeonhole import BITS, bit_matrix, close_fingerprints
-from termgrove.llm.sieve import split_off
 from termgrove.llm.tasks import per_text, pieces
+from termgrove.operators.sieve import split_off
 from termgrove.sources.scratch import Saved, save
 
 HASH_SEED = 42

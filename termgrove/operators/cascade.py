@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from termgrove.operators.expansion import MAX_DEPTH
 from termgrove.operators.frames import narrowed, union_all
+from termgrove.operators.sieve import split_off
 from termgrove.operators.walks import along, list_paths
 from termgrove.sources.schemas import (
     CASCADE_RULES,
+    SEARCH_INDEXES,
     TREE,
     WORD_INDEX,
     WORD_ROOT_POINTER,
@@ -22,6 +24,9 @@ from termgrove.sources.schemas import (
 )
 from termgrove.sources.scratch import Saved, save, save_all, save_with_subset
 
+# The tables with rows for nearly every node. The others cost less to shuffle than a sieve costs to build.
+_LARGE_TABLES = (TREE, *SEARCH_INDEXES)
+
 
 @dataclass(frozen=True)
 class Subtrees:
@@ -98,8 +103,7 @@ def remove_nodes(catalog: Catalog, ids: Saved, rules: Iterable[NodePointer] = CA
     remaining = dict(catalog)
     for rule in rules:
         if rule.table in catalog:
-            gone = _lookup_for(catalog, rule, ids).selectExpr("id AS _gone")
-            remaining[rule.table] = remaining[rule.table].join(gone, F.col(rule.column) == F.col("_gone"), "left_anti")
+            remaining[rule.table], _ = _divide(remaining[rule.table], rule, _ids_for(catalog, rule, ids))
     return remaining
 
 
@@ -108,30 +112,37 @@ def rows_of_nodes(catalog: Catalog, ids: Saved, rules: Iterable[NodePointer] = C
     remaining, taken = dict(catalog), {name: [] for name in catalog}
     for rule in rules:
         if rule.table in catalog:
-            gone = _lookup_for(catalog, rule, ids).selectExpr("id AS _gone")
-            rows, on = remaining[rule.table], F.col(rule.column) == F.col("_gone")
-            taken[rule.table].append(rows.join(gone, on, "left_semi"))
-            remaining[rule.table] = rows.join(gone, on, "left_anti")
+            remaining[rule.table], going = _divide(remaining[rule.table], rule, _ids_for(catalog, rule, ids))
+            taken[rule.table].append(going)
     return {name: union_all(parts) for name, parts in taken.items() if parts}
 
 
+def _divide(rows: DataFrame, rule: NodePointer, ids: Saved) -> tuple[DataFrame, DataFrame]:
+    """The rows that point at none of ``ids``, and those that do. Of a large table, few of the first are shuffled."""
+    gone, on = ids.lookup.selectExpr("id AS _gone"), F.col(rule.column) == F.col("_gone")
+    if ids.is_small or rule.table not in _LARGE_TABLES:
+        return rows.join(gone, on, "left_anti"), rows.join(gone, on, "left_semi")
+    clear, suspect = split_off(rows, ids.view(ids.rows.select(F.col("id").alias(rule.column))), rule.column)
+    return clear.unionByName(suspect.join(gone, on, "left_anti")), suspect.join(gone, on, "left_semi")
+
+
 def repoint(catalog: Catalog, moves: Saved) -> Catalog:
     """Replace each ``id`` of ``moves`` by its ``new_id``, in every GUID column of the given tables."""
     moved = dict(catalog)
     for table, rows in catalog.items():
         for column in guid_columns(table):
-            lookup = _lookup_for(catalog, NodePointer(table, column), moves)
+            lookup = _ids_for(catalog, NodePointer(table, column), moves).lookup
             rows = rows.join(lookup.selectExpr("id AS _old", "new_id AS _new"), F.col(column) == F.col("_old"), "left")
             rows = rows.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
         moved[table] = rows
     return moved
 
 
-def _lookup_for(catalog: Catalog, pointer: NodePointer, by_id: Saved) -> DataFrame:
+def _ids_for(catalog: Catalog, pointer: NodePointer, by_id: Saved) -> Saved:
     """A few roots hold nearly all rows, so a join on ``root_id`` is kept small enough to broadcast."""
     if pointer.column == "root_id":
         by_id = narrowed(by_id, "id", catalog[pointer.table].select("root_id"))
-    return by_id.lookup
+    return by_id
 
 
 def pointer_values(catalog: Catalog, pointers: Iterable[NodePointer], *columns: str) -> DataFrame:

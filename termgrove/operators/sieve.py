@@ -16,12 +16,17 @@ def sift(rows: DataFrame, wanted: DataFrame, hashed: Column, how: str = "left_se
     """The rows whose 64-bit ``hashed`` may be one of ``wanted``; with ``left_anti``, those whose surely is not."""
     cell = F.shiftright(hashed, 64 - _CELL_BITS).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    return rows.join(F.broadcast(bitmap), (F.col("cell") == cell) & (F.col("bits").bitwiseAND(bit) != 0), how)
+    bitmap = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (F.col("_cell") == cell) & (F.col("_bits").bitwiseAND(bit) != 0), how)
 
 
-def split_off(rows: DataFrame, keys: Saved) -> tuple[DataFrame, DataFrame]:
+def split_off(rows: DataFrame, keys: Saved, key: str = "key") -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is surely not among ``keys``, and the others. Only those need to be joined."""
     if keys.count > _USEFUL_KEYS:
         return rows.limit(0), rows
-    return sift(rows, keys.rows, F.xxhash64("key"), "left_anti"), sift(rows, keys.rows, F.xxhash64("key"))
+    return sift(rows, keys.rows, F.xxhash64(key), "left_anti"), suspects(rows, keys, key)
+
+
+def suspects(rows: DataFrame, keys: Saved, key: str) -> DataFrame:
+    """All rows whose ``key`` is among ``keys``, and few others."""
+    return rows if keys.count > _USEFUL_KEYS else sift(rows, keys.rows, F.xxhash64(key))
