@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termgrove.operators.expansion import MAX_DEPTH
 from termgrove.operators.frames import narrowed, union_all
-from termgrove.operators.sieve import split_off
+from termgrove.operators.sieve import split_off, suspects
 from termgrove.operators.walks import along, list_paths
 from termgrove.sources.schemas import (
     CASCADE_RULES,
@@ -185,9 +185,9 @@ def count_removals(catalog: Catalog, requests: DataFrame, subtrees: Subtrees) ->
     subtracted from the ``root_id`` rule afterwards, which spares a join on the few, hot root ids.
     """
     rule, doomed = ["table_name", "column_name"], subtrees.doomed.lookup.select("node_id", "id")
-    removed = pointer_values(catalog, CASCADE_RULES, "1L AS count").join(doomed, "id")
-    words = catalog[WORD_INDEX].selectExpr("concept_id AS id", "root_id").join(doomed, "id")
-    words = words.groupBy("node_id", F.col("root_id").alias("id")).agg((-F.count("*")).alias("count"))
+    removed = _tallied(pointer_values(catalog, CASCADE_RULES), subtrees.below).join(doomed, "id")
+    words = _tallied(catalog[WORD_INDEX].selectExpr("concept_id AS id", "root_id"), subtrees.below).join(doomed, "id")
+    words = words.groupBy("node_id", F.col("root_id").alias("id")).agg((-F.sum("count")).alias("count"))
     counted_twice = words.join(doomed, ["node_id", "id"], "left_semi").withColumns(
         dict(zip(rule, map(F.lit, WORD_ROOT_POINTER)))
     )
@@ -200,6 +200,16 @@ def count_removals(catalog: Catalog, requests: DataFrame, subtrees: Subtrees) ->
     return lines.select("request_id", *rule, "refused", "rows_removed")
 
 
+def _tallied(pointers: DataFrame, ids: Saved) -> DataFrame:
+    """The ``pointers`` with a ``count``, ready to be joined with ``ids``.
+
+    Ahead of a shuffle, equal rows are counted where they lie, or all rows that name one root would meet in one task.
+    """
+    if ids.is_small:
+        return pointers.withColumn("count", F.lit(1).cast("long"))
+    return suspects(pointers, ids, "id").groupBy(pointers.columns).count()
+
+
 def query_losses(dependencies: DataFrame, first_requests: Saved) -> DataFrame:
     """The saved queries that depend on doomed nodes: their ``dependencies`` and how many are ``lost``."""
     used = dependencies.selectExpr("query_id", "depends_on AS id").dropna().distinct()

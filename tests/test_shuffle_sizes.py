@@ -7,8 +7,10 @@ from collections.abc import Callable
 from typing import Any
 
 from termgrove.operators import cascade
-from termgrove.sources.schemas import TREE
+from termgrove.sources.schemas import TREE, WORD_INDEX
 from termgrove.sources.scratch import save
+from termgrove.sources.workspace import Workspace
+from tests.support import bag
 
 NODES, LABEL_BYTES = 20_000, 128
 
@@ -41,3 +43,14 @@ def test_the_rows_of_a_few_nodes_are_picked_without_shuffling_the_others(shuffli
     picked = cascade.rows_of_nodes({TREE: labelled_tree(shuffling_spark)}, every_hundredth(shuffling_spark))
     saved, shuffled = with_shuffled_bytes(shuffling_spark, lambda: save(picked[TREE]))
     assert saved.count == NODES // 100 and 0 < shuffled < NODES * LABEL_BYTES / 10
+
+
+def test_the_words_that_name_one_doomed_root_are_counted_where_they_lie(shuffling_spark, empty_dir):
+    words = shuffling_spark.range(NODES).selectExpr("md5(string(id)) AS concept_id", "'root' AS root_id")
+    catalog = Workspace(shuffling_spark, empty_dir).catalog() | {WORD_INDEX: words}
+    requests = shuffling_spark.range(1).selectExpr("id AS request_id", "'top' AS node_id")
+    below = save(requests.selectExpr("node_id", "explode(array('root', md5('7'))) AS id", "1 AS depth"))
+    report = cascade.count_removals(catalog, requests, cascade.Subtrees(below, save(below.rows.limit(0))))
+    rows, shuffled = with_shuffled_bytes(shuffling_spark, report.where("rows_removed > 0").collect)
+    assert bag(rows) == bag([(0, WORD_INDEX, "concept_id", False, 1), (0, WORD_INDEX, "root_id", False, NODES - 1)])
+    assert 0 < shuffled < NODES
