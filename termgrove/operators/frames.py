@@ -62,7 +62,7 @@ def narrowed(table: Saved, key: str, wanted: DataFrame) -> Saved:
     """
     if table.is_small:
         return table
-    return save(table.rows.join(wanted.toDF(key).distinct(), key, "left_semi"))
+    return save(table.rows.join(save(wanted.toDF(key).distinct()).lookup, key, "left_semi"))
 
 
 def update_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from termgrove.operators import cascade
+from termgrove.operators import cascade, frames
 from termgrove.sources.schemas import TREE, WORD_INDEX
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
@@ -54,3 +54,11 @@ def test_the_words_that_name_one_doomed_root_are_counted_where_they_lie(shufflin
     rows, shuffled = with_shuffled_bytes(shuffling_spark, report.where("rows_removed > 0").collect)
     assert bag(rows) == bag([(0, WORD_INDEX, "concept_id", False, 1), (0, WORD_INDEX, "root_id", False, NODES - 1)])
     assert 0 < shuffled < NODES
+
+
+def test_the_roots_among_many_ids_are_found_without_shuffling_the_ids(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    ids, roots = save(labelled_tree(session).select("id")), session.range(NODES).selectExpr("md5(string(id % 3))")
+    found, shuffled = with_shuffled_bytes(session, lambda: frames.narrowed(ids, "id", roots))
+    assert found.count == 3 and 0 < shuffled < NODES
