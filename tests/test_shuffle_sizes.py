@@ -6,7 +6,11 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.sql import functions as F
+
 from termgrove.operators import cascade, frames
+from termgrove.operators.grafting import Run
+from termgrove.operators.refreshing import Merge
 from termgrove.sources.schemas import TREE, WORD_INDEX
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
@@ -62,3 +66,15 @@ def test_the_roots_among_many_ids_are_found_without_shuffling_the_ids(spark):
     ids, roots = save(labelled_tree(session).select("id")), session.range(NODES).selectExpr("md5(string(id % 3))")
     found, shuffled = with_shuffled_bytes(session, lambda: frames.narrowed(ids, "id", roots))
     assert found.count == 3 and 0 < shuffled < NODES
+
+
+def test_a_merge_shuffles_only_the_nodes_that_it_may_change(shuffling_spark):
+    no_time = F.lit(None).cast("timestamp_ntz")
+    tree = labelled_tree(shuffling_spark).withColumn("content_last_update_datetime", no_time)
+    ids = every_hundredth(shuffling_spark).rows
+    updates = save(ids.selectExpr("id", "'Renamed' AS ui_display_name", "true AS _updated"))
+    merge = Merge(updates, tree.limit(0), save(ids.selectExpr("id", "'target' AS target_id")), Run())
+    saved, shuffled = with_shuffled_bytes(shuffling_spark, lambda: save(merge.applied_to(tree)))
+    changed = saved.rows.selectExpr("count_if(ui_display_name = 'Renamed')", "count_if(parent_id = 'target')").first()
+    assert saved.count == NODES and changed == (NODES // 100, NODES // 100)
+    assert 0 < shuffled < NODES * LABEL_BYTES / 5
