@@ -68,3 +68,10 @@ def test_facts_are_shelved_in_tasks_of_bounded_size(spark, small_tasks):
     positions = save(spark.range(1).selectExpr("id AS concept_id", "id + 1 AS position"))
     shelved = save(shelve_facts(one_fact_each(spark, 30_000), "condition_concept_id", positions, 100))
     assert shelved.count == 30_000 and fullest_task(shelved.rows) < 1.5 * ROWS_PER_TASK
+
+
+def test_the_facts_under_nodes_are_rolled_up_in_tasks_of_bounded_size(shuffling_spark, small_tasks):
+    terms = shuffling_spark.range(10).selectExpr("1 AS column_number", "id AS concept_id")
+    facts = one_fact_each(shuffling_spark, 3000)
+    rolled = patients._bitmaps_under(terms, lambda _: ten_ancestors(shuffling_spark), facts, count_facts=True)
+    assert fullest_task(rolled) < 1.5 * ROWS_PER_TASK
