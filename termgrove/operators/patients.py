@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import external_concept_id, predicate_column, predicate_concept_id
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
-from termgrove.operators.frames import filter_early, task_count
+from termgrove.operators.frames import filter_early, task_count, union_all
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
@@ -117,11 +118,7 @@ def cohort_changes(dependencies: DataFrame, tree: DataFrame, old: Closure, new:
     views differ are then counted once in each view.
     """
     spark, terms = facts.sparkSession, _query_terms(dependencies, tree)
-    before, after = concurrently(
-        spark, *(lambda by=by: _bitmaps_under(terms.rows, by, facts, count_facts=False) for by in (old, new))
-    )
-    before, after = before.withColumnRenamed("members", "old"), after.withColumnRenamed("members", "new")
-    with spilled(spark, before.join(after, [*TERM, "block"], "full").fillna(0, ["old", "new"])) as paired:
+    with spilled(spark, _bitmaps_under_both(terms.rows, old, new, facts)) as paired:
         changed = save(paired.where("old <> new").select(*TERM).distinct())
         touched = terms.rows.join(changed.lookup, TERM, "left_semi").select("query_id").distinct()
         in_view = {name: F.struct(name, "view") for name in ("query_id", "column_number")}
@@ -236,33 +233,59 @@ def _bitmaps_under(terms: DataFrame, closure: Closure, facts: DataFrame, *, coun
     lineages = _lineages_under(terms, closure, fact_terms(facts))
     if count_facts:
         return _roll_up(_bitmaps(_distinct_terms(facts, lineages), *TERM), lineages)
+    return _patients_under(lineages, facts)
+
+
+def _bitmaps_under_both(terms: DataFrame, old: Closure, new: Closure, facts: DataFrame) -> DataFrame:
+    """The members at or below each term in the ``old`` and in the ``new`` hierarchy, by ``block``.
+
+    Two releases share most ancestor pairs, so each pair is marked with the releases that have it and followed once.
+    """
+    wanted = _wanted_ancestors(terms)
+    before, after = concurrently(facts.sparkSession, *(partial(_pairs_under, wanted, by) for by in (old, new)))
+    pairs = union_all([before.withColumn("in_old", F.lit(True)), after.withColumn("in_new", F.lit(True))])
+    pairs = pairs.groupBy(before.columns).agg(*(F.bool_or(name).alias(name) for name in ("in_old", "in_new")))
+    members = (F.expr(f"bit_or(if(in_{name}, members, 0)) AS {name}") for name in ("old", "new"))
+    return _patients_under(_lineages(pairs, fact_terms(facts)), facts).groupBy(*TERM, "block").agg(*members)
+
+
+def _patients_under(lineages: Saved, facts: DataFrame) -> DataFrame:
     coded = filter_early(fact_terms(facts.dropna(subset="person_id")), lineages, TERM)
     return _roll_up(_bitmaps(coded, *TERM), lineages).drop("facts")
 
 
 def _lineages_under(terms: DataFrame, closure: Closure, recorded: DataFrame) -> Saved:
     """The ``_lineages`` that lead from a term to those of the ``terms`` at or above it."""
-    wanted = save(terms.selectExpr("column_number", f"concept_id AS {ANCESTOR}").distinct())
-    pairs = closure(wanted.lookup.select(ANCESTOR)).select(ANCESTOR, DESCENDANT)
-    return _lineages(pairs.join(wanted.lookup, ANCESTOR), recorded)
+    return _lineages(_pairs_under(_wanted_ancestors(terms), closure), recorded)
+
+
+def _wanted_ancestors(terms: DataFrame) -> Saved:
+    return save(terms.selectExpr("column_number", f"concept_id AS {ANCESTOR}").distinct())
+
+
+def _pairs_under(wanted: Saved, closure: Closure) -> DataFrame:
+    return closure(wanted.lookup.select(ANCESTOR)).select(ANCESTOR, DESCENDANT).join(wanted.lookup, ANCESTOR)
 
 
 def _lineages(pairs: DataFrame, recorded: DataFrame) -> Saved:
     """Ancestor pairs as ``concept_id`` with an array of ``ancestors``; a concept may take several rows.
 
     Pairs that are too many to broadcast are cut down to the ``recorded`` concepts and packed tightly. The metric
-    ``raised`` is the number of ``recorded`` rows once each is repeated for all its ancestors.
+    ``raised`` is the number of ``recorded`` rows once each is repeated for all its ancestors. Any further column of the
+    pairs that ``recorded`` lacks becomes an array in step with the ancestors.
     """
-    saved = save(pairs.withColumnRenamed(DESCENDANT, "concept_id"))
-    keys = [name for name in saved.rows.columns if name != ANCESTOR]
+    saved = save(pairs.withColumnsRenamed({DESCENDANT: "concept_id", ANCESTOR: "ancestors"}))
+    keys = [name for name in saved.rows.columns if name in recorded.columns]
+    listed = [name for name in saved.rows.columns if name not in keys]
     if saved.is_small:
-        single = saved.rows.select(*keys, F.array(ANCESTOR).alias("ancestors"))
+        single = saved.rows.withColumns({name: F.array(name) for name in listed})
         return replace(saved, rows=single, metrics={"raised": recorded.join(saved.lookup, keys).count()})
     needed = saved.rows.join(save(recorded.groupBy(keys).count()).lookup, keys)
-    pieces = needed.orderBy(*keys, ANCESTOR).withColumn(
+    pieces = needed.orderBy(*keys, "ancestors").withColumn(
         "piece", F.expr(f"monotonically_increasing_id() div {_ANCESTORS_PER_ROW}")
     )
-    packed = pieces.groupBy(*keys, "count", "piece").agg(F.collect_list(ANCESTOR).alias("ancestors")).drop("piece")
+    packed = pieces.groupBy(*keys, "count", "piece").agg(F.collect_list(F.struct(*listed)).alias("items"))
+    packed = packed.select(*keys, "count", *(f"items.{name}" for name in listed))
     packed = save(packed, raised=F.expr("coalesce(sum(count * size(ancestors)), 0)"))
     return packed.view(packed.rows.drop("count"))
 
@@ -273,14 +296,15 @@ def _roll_up(direct: DataFrame, lineages: Saved) -> DataFrame:
     With whole blocks in each task, the rows multiply by their ancestors only after the last shuffle. The tasks are
     therefore sized by the rows that they will make, not by those that they read.
     """
-    on = [name for name in lineages.rows.columns if name != "ancestors"]
+    on = [name for name in lineages.rows.columns if name in direct.columns]
     tasks = task_count(direct.sparkSession, lineages.metrics["raised"])
     if lineages.is_small:
         paired = direct.repartition(tasks, "block").join(lineages.lookup, on)
     else:
         paired = direct.join(lineages.lookup, on).repartition(tasks, "block")
-    keys = [name for name in direct.columns if name not in ("members", "facts")]
-    raised = paired.withColumn("concept_id", F.explode("ancestors"))
+    lineage = F.inline(F.arrays_zip(*(name for name in lineages.rows.columns if name not in on)))
+    raised = paired.select(*direct.columns, lineage).withColumn("concept_id", F.col("ancestors"))
+    keys = [name for name in raised.columns if name not in ("members", "facts", "ancestors")]
     return raised.groupBy(keys).agg(F.bit_or("members").alias("members"), F.sum("facts").alias("facts"))
 
 

@@ -8,7 +8,8 @@ from typing import Any
 
 from pyspark.sql import functions as F
 
-from termgrove.operators import cascade, frames
+from termgrove.operators import cascade, frames, patients
+from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.grafting import Run
 from termgrove.operators.refreshing import Merge
 from termgrove.sources.schemas import TREE, WORD_INDEX
@@ -78,3 +79,22 @@ def test_a_merge_shuffles_only_the_nodes_that_it_may_change(shuffling_spark):
     changed = saved.rows.selectExpr("count_if(ui_display_name = 'Renamed')", "count_if(parent_id = 'target')").first()
     assert saved.count == NODES and changed == (NODES // 100, NODES // 100)
     assert 0 < shuffled < NODES * LABEL_BYTES / 5
+
+
+def test_two_releases_are_compared_for_little_more_than_one_costs(shuffling_spark):
+    facts = shuffling_spark.range(5000).selectExpr(
+        "id AS condition_occurrence_id",
+        "id * 64 AS person_id",
+        "0L AS condition_concept_id",
+        "CAST(NULL AS long) AS condition_source_concept_id",
+    )
+    terms = shuffling_spark.range(10).selectExpr("1 AS column_number", "id AS concept_id")
+    pairs = terms.selectExpr(f"concept_id AS {ANCESTOR}", f"0L AS {DESCENDANT}")
+    old, new = (lambda _, lacking=lacking: pairs.where(F.col(ANCESTOR) != lacking) for lacking in (8, 9))
+    one = patients._bitmaps_under(terms, old, facts, count_facts=False)
+    both = patients._bitmaps_under_both(terms, old, new, facts)
+    _, for_one = with_shuffled_bytes(shuffling_spark, lambda: save(one))
+    saved, for_both = with_shuffled_bytes(shuffling_spark, lambda: save(both))
+    totals = saved.rows.groupBy("concept_id").sum("old", "new")
+    assert bag(totals) == bag((concept, 5000 * (concept != 8), 5000 * (concept != 9)) for concept in range(10))
+    assert for_both < 2 * for_one
