@@ -98,3 +98,9 @@ def test_two_releases_are_compared_for_little_more_than_one_costs(shuffling_spar
     totals = saved.rows.groupBy("concept_id").sum("old", "new")
     assert bag(totals) == bag((concept, 5000 * (concept != 8), 5000 * (concept != 9)) for concept in range(10))
     assert for_both < 2 * for_one
+
+
+def test_a_few_nodes_are_removed_without_shuffling_the_others(shuffling_spark):
+    left = cascade.remove_nodes({TREE: labelled_tree(shuffling_spark)}, every_hundredth(shuffling_spark))
+    saved, shuffled = with_shuffled_bytes(shuffling_spark, lambda: save(left[TREE]))
+    assert saved.count == NODES - NODES // 100 and 0 < shuffled < NODES * LABEL_BYTES / 10
