@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrove.operators.frames import task_count
 from termgrove.operators.numbering import number_rows, repeat_up_to
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, upward
-from termgrove.operators.walks import spread
+from termgrove.operators.walks import reach, spread
 from termgrove.sources.scratch import Saved, save
 
 # A sketch of precision p has 2^p entries and a standard error of about 2^(-p/2).
@@ -19,11 +20,18 @@ PATIENT_PRECISION = 12
 DESCENDANT_PRECISION = 12
 OVERLAP_PRECISION = 14
 
+# So many bytes of sketches count as one row when tasks are sized.
+_ROW_BYTES = 64
+
 
 def estimate_patients(
     concept: DataFrame, hierarchy: Hierarchy, facts: DataFrame, precision: int = PATIENT_PRECISION
 ) -> DataFrame:
-    """The estimated ``patients`` under each ``concept_id`` that has any. Sketches merge up the links."""
+    """The estimated ``patients`` under each ``concept_id`` that has any.
+
+    The sketches of childless concepts merge into those of their parents. From there only ids walk up the links, and
+    each sketch goes straight to all concepts above it, so none is shuffled again level after level.
+    """
 
     def merge(sketch: Column | str) -> Column:
         return F.theta_union_agg(sketch, precision)
@@ -31,8 +39,11 @@ def estimate_patients(
     direct = _diagnoses(facts).groupBy("concept_id").agg(F.theta_sketch_agg("person_id", precision))
     direct = save(direct.join(concept, "concept_id", "left_semi").toDF("node", "value")).rows
     seeds = save(direct.unionByName(upward(hierarchy.outer)(direct)).groupBy("node").agg(merge("value").alias("value")))
-    under = spread(seeds.rows, upward(hierarchy.inner), merge=merge)
-    return under.rows.select(F.col("node").alias("concept_id"), F.theta_sketch_estimate("value").alias("patients"))
+    above = reach(seeds.rows.selectExpr("node AS origin", "node"), upward(hierarchy.inner), ["origin"])
+    raised = seeds.size_bytes // _ROW_BYTES * above.count // max(seeds.count, 1)
+    own = seeds.rows.toDF("origin", "value").repartition(task_count(facts.sparkSession, raised), "origin")
+    under = own.join(above.lookup, "origin").groupBy(F.col("node").alias("concept_id"))
+    return under.agg(F.theta_sketch_estimate(merge("value")).alias("patients"))
 
 
 def estimate_descendants(concept: DataFrame, hierarchy: Hierarchy, precision: int = DESCENDANT_PRECISION) -> DataFrame:

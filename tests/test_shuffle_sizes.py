@@ -12,6 +12,8 @@ from termgrove.operators import cascade, frames, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.grafting import Run
 from termgrove.operators.refreshing import Merge
+from termgrove.operators.sketches import estimate_patients
+from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy
 from termgrove.sources.schemas import TREE, WORD_INDEX
 from termgrove.sources.scratch import save
 from termgrove.sources.workspace import Workspace
@@ -104,3 +106,13 @@ def test_a_few_nodes_are_removed_without_shuffling_the_others(shuffling_spark):
     left = cascade.remove_nodes({TREE: labelled_tree(shuffling_spark)}, every_hundredth(shuffling_spark))
     saved, shuffled = with_shuffled_bytes(shuffling_spark, lambda: save(left[TREE]))
     assert saved.count == NODES - NODES // 100 and 0 < shuffled < NODES * LABEL_BYTES / 10
+
+
+def test_a_sketch_is_shuffled_once_for_each_concept_above_it(spark):
+    levels, people, bytes_each = 14, 2000, 8
+    chain = Hierarchy.of(spark.range(levels).selectExpr(f"id AS {PARENT}", f"id + 1 AS {CHILD}"))
+    concepts = spark.range(levels + 1).toDF("concept_id")
+    facts = spark.range(people).selectExpr("id AS person_id", f"{levels}L AS condition_concept_id")
+    rows, shuffled = with_shuffled_bytes(spark, lambda: estimate_patients(concepts, chain, facts).collect())
+    assert bag(rows) == bag((concept, people) for concept in range(levels + 1))
+    assert shuffled < 1.5 * levels * people * bytes_each
