@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
-from termgrove.operators.frames import over_all_tasks
-from termgrove.sources.scratch import save
+from termgrove.operators.frames import over_all_tasks, task_count, union_all
+from termgrove.sources.scratch import Saved, save
 
 # A feature must have been seen about this often before it weighs as much as the share of the label.
 SMOOTHING = 2.0
@@ -20,14 +20,16 @@ SMOOTHING = 2.0
 _EVERY_CONCEPT = "*"
 # Scores this close are equal but for the order in which their terms were added.
 _TIE = 1e-9
+# These two decide how the work is divided, and never change a result.
+_USUAL_FEATURES = 8
+_MAX_COMMON_FEATURES = 4096
 
 
 def predict_domains(concept: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """``concept_id``, its own ``label``, the ``predicted`` one and the model's ``confidence`` in that."""
     label = F.nullif(match_key("domain_id"), F.lit("")).alias("label")
     labelled = save(concept.select("concept_id", label, "concept_name", "concept_class_id", "vocabulary_id"))
-    features = F.explode(_features()).alias("feature")
-    scores = _scores(over_all_tasks(labelled, "concept_id").select("concept_id", "label", features), smoothing)
+    scores = _scores(labelled, smoothing)
     scores = scores.withColumn("gap", F.max("score").over(Window.partitionBy("concept_id")) - F.col("score"))
     best = scores.groupBy("concept_id").agg(
         F.min(F.when(F.col("gap") < _TIE, F.col("candidate"))).alias("predicted"),
@@ -36,8 +38,10 @@ def predict_domains(concept: DataFrame, smoothing: float = SMOOTHING) -> DataFra
     return labelled.rows.select("concept_id", "label").join(best, "concept_id", "left")
 
 
-def _scores(evidence: DataFrame, smoothing: float) -> DataFrame:
+def _scores(labelled: Saved, smoothing: float) -> DataFrame:
     """The log ``score`` of each ``candidate`` label for each concept, from the counts of all other concepts."""
+    features = F.explode(_features()).alias("feature")
+    evidence = over_all_tasks(labelled, "concept_id", _USUAL_FEATURES).select("concept_id", "label", features)
     counts = save(evidence.dropna().groupBy("feature", F.col("label").alias("candidate")).count())
     labels = counts.rows.where(F.col("feature") == _EVERY_CONCEPT).selectExpr("candidate", "count AS holders")
     labels = save(labels, total=F.sum("holders"))
@@ -47,9 +51,10 @@ def _scores(evidence: DataFrame, smoothing: float) -> DataFrame:
     prior = (F.col("holders") - own) / others
     support = F.log1p((F.col("count") - own) / (smoothing * prior))
     weight = F.when(F.col("feature") == _EVERY_CONCEPT, F.log(prior)).otherwise(support)
+    tasks = task_count(evidence.sparkSession, labelled.count * labels.count)
     # A label that never occurs with a feature gets no support from it, so such pairs need no row.
     return (
-        evidence.join(counts.lookup, "feature")
+        _with_counts(evidence, counts, tasks)
         .where(F.col("count") > own)
         .join(labels.lookup, "candidate")
         .groupBy("concept_id", "candidate")
@@ -57,6 +62,22 @@ def _scores(evidence: DataFrame, smoothing: float) -> DataFrame:
     )
 
 
+def _with_counts(evidence: DataFrame, counts: Saved, tasks: int) -> DataFrame:
+    """Each row of ``evidence`` with each ``candidate`` and ``count`` of its feature, and whole concepts in each task.
+
+    Rows multiply by the labels only after the last shuffle. The few common features are broadcast, so that the concepts
+    of one class or vocabulary never meet in one task.
+    """
+    tallies = F.expr("collect_list(struct(candidate, count)) AS tallies")
+    packed = save(counts.rows.groupBy("feature").agg(tallies, F.sum("count").alias("seen")), total=F.sum("seen"))
+    is_common = F.col("seen") * _MAX_COMMON_FEATURES > (packed.metrics["total"] or 0)
+    common = F.broadcast(packed.rows.where(is_common).selectExpr("feature", "tallies AS common_tallies"))
+    rare = evidence.join(common, "feature", "left_anti").join(packed.lookup, "feature")
+    gathered = union_all([rare, evidence.join(common, "feature", "left_semi")]).repartition(tasks, "concept_id")
+    matched = gathered.join(common, "feature", "left")
+    return matched.select(*evidence.columns, F.inline(F.coalesce("tallies", "common_tallies")))
+
+
 def domain_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the ``labelled`` concepts, the ``accuracy`` on them, and that of the commonest label."""
     return (

@@ -36,14 +36,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
-def over_all_tasks(table: Saved, key: str) -> DataFrame:
-    """Partition by ``key`` ahead of a step that costs much for each row.
+def over_all_tasks(table: Saved, key: str, growth: int = 1) -> DataFrame:
+    """Partition by ``key`` ahead of a step that costs much for each row, or makes about ``growth`` rows of each.
 
     Adaptive execution sizes partitions by their bytes, and would leave a small table to a single task.
     """
-    if table.is_small:
-        return table.rows.repartition(table.rows.sparkSession.sparkContext.defaultParallelism, key)
-    return table.rows.repartition(key)
+    return table.rows.repartition(task_count(table.rows.sparkSession, table.count * growth), key)
 
 
 def filter_early(rows: DataFrame, keys: Saved, on: str | list[str], how: str = "left_semi") -> DataFrame:

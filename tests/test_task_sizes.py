@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termgrove.operators import frames, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
+from termgrove.operators.domain_model import predict_domains
 from termgrove.operators.shelving import shelve_facts
 from termgrove.sources.scratch import save
 from tests.support import bag
@@ -75,3 +76,16 @@ def test_the_facts_under_nodes_are_rolled_up_in_tasks_of_bounded_size(shuffling_
     facts = one_fact_each(shuffling_spark, 3000)
     rolled = patients._bitmaps_under(terms, lambda _: ten_ancestors(shuffling_spark), facts, count_facts=True)
     assert fullest_task(rolled) < 1.5 * ROWS_PER_TASK
+
+
+def test_domains_are_scored_by_tasks_that_allow_for_the_number_of_labels(shuffling_spark, small_tasks, tasks_by):
+    concepts = shuffling_spark.range(1200).selectExpr(
+        "id AS concept_id",
+        "concat('word', id % 20) AS concept_name",
+        "concat('domain', id % 20) AS domain_id",
+        "'class' AS concept_class_id",
+        "'vocabulary' AS vocabulary_id",
+    )
+    predictions = predict_domains(concepts)
+    assert tasks_by(predictions, "concept_id") >= 1200 * 20 / ROWS_PER_TASK
+    assert predictions.where("predicted = label").count() == 1200
