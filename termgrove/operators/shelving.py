@@ -35,7 +35,10 @@ def shelve_facts(facts: DataFrame, column: str, positions: Saved, facts_per_shel
     places = save(places.selectExpr("concept_id AS _concept", f"position AS {POSITION}", *SHELF))
     placed = facts.join(places.lookup, F.col(column) == F.col("_concept"), "left").drop("_concept").fillna(0, SHELF)
     order, tasks = [*SHELF, POSITION, FACT_ID], task_count(facts.sparkSession, facts.count())
-    return placed.repartitionByRange(tasks, *order).dropDuplicates(order).sortWithinPartitions(*order)
+    # While one task for each core is enough, adaptive execution may take fewer, which keeps small loads in few files.
+    is_large = tasks > facts.sparkSession.sparkContext.defaultParallelism
+    dealt = placed.repartitionByRange(tasks, *order) if is_large else placed.repartitionByRange(*order)
+    return dealt.dropDuplicates(order).sortWithinPartitions(*order)
 
 
 def unseen_facts(load: DataFrame, stored: DataFrame) -> Saved:
