@@ -155,8 +155,10 @@ def _sieved_windows(texts: DataFrame, items: Saved, min_plain_words: int) -> Dat
     by_reading = F.array(*(F.lit(own).cast("array<int>") for own in widths))
     readings = _sections(texts, bool(widths[BY_SENTENCE]), items.metrics["longest"])
     last = f"least(size(template) - width + {_STRIDE}, {_SECTION_WORDS})"
-    anchors = F.expr(f"explode_outer(if(size(template) >= width, sequence({_STRIDE}, {last}, {_STRIDE}), NULL))")
-    cores = readings.withColumn("width", F.explode(by_reading[F.col("reading")])).withColumn("anchor", anchors)
+    anchors = F.expr(f"explode_outer(sequence({_STRIDE}, {last}, {_STRIDE}))")
+    # Compiled steps hold all that they make of one input row. The lambda ends them, so that this row is one section.
+    fitting = F.filter(by_reading[F.col("reading")], lambda width: width <= F.size("template"))
+    cores = readings.withColumn("width", F.explode(fitting)).withColumn("anchor", anchors)
     cores = sift(cores.withColumn("core", F.expr(_CORE)), items.rows.selectExpr("explode(cores) core"), F.col("core"))
     windows = sift(_windows(cores, f"anchor - {_STRIDE} + 1", "anchor"), items.rows, F.col("window"))
     own = _extended_span(min_plain_words, str(items.metrics["longest"]))
@@ -176,15 +178,24 @@ def _sections(texts: DataFrame, by_sentence: bool, longest: int) -> DataFrame:
     """
     is_long = F.octet_length("text") > _LONG_TEXT_BYTES
     short = in_readings(texts.where(~is_long), by_sentence).withColumn("before", F.lit(0))
-    pieces = in_readings(in_pieces(texts.where(is_long), _PIECE_CHARACTERS, by_sentence).distinct(), by_sentence)
-    so_far = F.sum(F.size("template")).over(Window.partitionBy("key", "reading").orderBy("piece"))
-    parts = _cut_up(pieces.withColumn("before", so_far.cast("int") - F.size("template")), longest)
+    parts = _cut_up(_read_in_pieces(texts.where(is_long), by_sentence), longest)
     in_order = F.expr("sort_array(collect_list(struct(piece, words, template))) AS parts")
     joined = parts.groupBy("key", "reading", "skipped").agg(in_order)
     joined = joined.withColumns({name: F.flatten(f"parts.{name}") for name in ("words", "template")})
     return _cut_up(short, longest).unionByName(joined.drop("parts"))
 
 
+def _read_in_pieces(texts: DataFrame, by_sentence: bool) -> DataFrame:
+    """Each reading of each piece, with the number of words ``before`` it. Only those numbers meet in one task."""
+    pieces = save(in_pieces(texts, _PIECE_CHARACTERS, by_sentence).distinct()).rows
+    sizes = in_readings(pieces, by_sentence).selectExpr("key", "piece", "reading", "size(template) AS size")
+    so_far = F.sum("size").over(Window.partitionBy("key", "reading").orderBy("piece"))
+    starts = sizes.withColumn("before", so_far.cast("int") - F.col("size")).groupBy("key", "piece")
+    starts = save(starts.agg(F.expr("sort_array(collect_list(struct(reading, before))).before AS before")))
+    readings = in_readings(pieces.join(starts.lookup, ["key", "piece"]), by_sentence)
+    return readings.withColumn("before", F.expr("before[reading]"))
+
+
 def _cut_up(readings: DataFrame, longest: int) -> DataFrame:
     """What each row adds to each section, given the number of words that come ``before`` it in its text."""
     first = f"int(greatest(before - {longest - 1}, 0) div {_SECTION_WORDS}) * {_SECTION_WORDS}"

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -163,6 +166,25 @@ def test_a_long_text_that_quotes_an_item_again_and_again_fits_in_memory(spark):
     assert bag(found) == bag([(1, True, 7, 51, False)])
 
 
+def test_a_text_of_nothing_but_quotations_is_dropped_within_a_small_heap(tmp_path, monkeypatch):
+    script = """
+import sys
+from termgrove.llm.decontamination import drop_contaminated
+from termgrove.session import build_session
+
+spark = build_session("local[2]", {"spark.sql.shuffle.partitions": "2"})
+item = " ".join(first * 20 + second * 20 for first in "abcdefgh" for second in "abcdefgh")
+benchmark = spark.range(1).selectExpr("id AS item_id", f"'{item}' AS text")
+spark.range(2).selectExpr("id AS doc_id", f"repeat('{item} ', int(id) * 380) AS text").write.parquet(sys.argv[1])
+documents = spark.read.parquet(sys.argv[1])
+print(*(row.doc_id for row in drop_contaminated(documents, benchmark).collect()))
+"""
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--driver-memory 600m pyspark-shell")
+    command = [sys.executable, "-c", script, str(tmp_path / "documents")]
+    done = subprocess.run(command, cwd=Path(__file__).parents[2], capture_output=True, text=True, check=False)
+    assert done.stdout.split() == ["0"], done.stderr
+
+
 def test_an_item_matches_alike_wherever_it_stands_in_a_text(spark):
     figures = "add up " + " ".join(map(str, range(30))) + " and say what comes out"
     changed = PATTERN.format("Carla Diaz", "Omar", "3.5 pounds", "Omar", "Carla Diaz", "Carla Diaz", "Omar")
