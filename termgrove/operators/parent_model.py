@@ -7,9 +7,10 @@ hold it. The model is the share of each rule's matches that are real links, and
 concept adds up the evidence of all their matches.
 
 Every clue counts for every holder, and the result is that of scoring all pairs, with ties going to the smaller
-id. A concept first meets all holders of its rare clues and a few of each crowded one. The best of those set a
-score to beat. The crowded clues without which nobody can reach it are then summed over all their holders, and only
-the candidates that are still in reach are scored in full, each once (Turtle and Flood's MaxScore, 1995).
+id. A concept first meets all holders of its rare clues and a few of each crowded one. What those are known to share
+sets a score to beat, and only the ones that are still in reach are scored in full. The concept is then sent to the
+crowds without which nobody can reach that score, and is compared with their members there (Turtle and Flood's
+MaxScore, 1995). Those comparisons grow with concepts times members, but only the best few of them leave their task.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.text import match_key, words
-from termgrove.operators.frames import over_all_tasks, union_all
+from termgrove.operators.frames import over_all_tasks, task_count, union_all
+from termgrove.operators.numbering import number_rows
+from termgrove.operators.scoring import SCORED, best_members
+from termgrove.operators.sieve import suspects
 from termgrove.operators.vocabulary import CHILD, PARENT
 from termgrove.sources.scratch import Saved, save
 
@@ -30,8 +34,8 @@ SUGGESTIONS = 3
 FOLDS = 5
 # A clue with more holders than this is crowded. That decides how it is searched, and never changes a result.
 RARE_HOLDERS = 16
-# The holders of a crowded clue are searched in blocks of about this many.
-BLOCK_HOLDERS = 256
+# The holders of a crowded clue and the concepts that search them meet in blocks of about this many of either.
+BLOCK_HOLDERS = 16_384
 # The words that form a clue together, by their distances from the first.
 WORD_PATTERNS = ((), (1,), (2,), (1, 2), (1, 3), (2, 3))
 # Words from this position on all count as standing late in the name.
@@ -45,26 +49,34 @@ _KINDS = (
 )
 _RULE = ["slot", "parent_slot", "rarity"]
 _PAIR = ["concept_id", PARENT]
+_HELD = ["clue", "parent_slot"]
+_TILE = ["crowd", "batch", "block"]
+# About as many clues as a name of four words has.
+_CLUES_PER_CONCEPT = 30
 # Evidence is summed in whole millionths, so that a score does not depend on the order of its matches.
 _UNIT = 1_000_000
-_CROWDED_TOTAL = "aggregate(array_intersect(map_keys(worth), profile), 0L, (so_far, one) -> so_far + worth[one])"
+_CROWDED_TOTAL = (
+    "aggregate(array_intersect(crowds, profile), 0L, (so_far, one) -> so_far + worth[array_position(crowds, one) - 1])"
+)
 
 
 def suggest_parents(concept: DataFrame, links: Saved, suggestions: int = SUGGESTIONS) -> DataFrame:
     """``concept_id``, ``place``, ``parent_concept_id``, ``score`` and ``is_link`` for each childless concept."""
     parents = links.distinct(f"{PARENT} AS concept_id", "true AS is_candidate")
     described = concept.select("concept_id", "concept_name", *_KINDS[-1]).join(parents.lookup, "concept_id", "left")
-    concept = over_all_tasks(save(described), "concept_id")
-    holders, sizes = _index(_clues(concept.where("is_candidate")))
-    matches = _clues(concept.where("is_candidate IS NULL")).join(sizes.lookup, "clue").drop("clue")
-    matches = save(matches.withColumn("fold", F.pmod(F.xxhash64("concept_id"), F.lit(FOLDS))))
-    linked = links.lookup.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link")
-
-    rules = save(_rule_evidence(matches.rows, holders, linked))
-    weights = matches.rows.join(rules.lookup, [*_RULE, "fold"])
-    weights = weights.groupBy("concept_id", "held", "parent_slot", "holders", "is_kind")
-    weights = over_all_tasks(save(weights.agg(F.sum("evidence").alias("evidence"))), "concept_id")
-    best = _best_candidates(weights, holders, sizes, suggestions).join(linked, _PAIR, "left")
+    concept = over_all_tasks(save(described), "concept_id", _CLUES_PER_CONCEPT)
+    held, crowds, profiles = _index(_clues(concept.where("is_candidate")), suggestions)
+    matches = _clues(concept.where("is_candidate IS NULL")).join(held.lookup, "clue").drop("clue")
+    derived = {"rarity": F.expr("ceil(log2(holders))"), "fold": F.pmod(F.xxhash64("concept_id"), F.lit(FOLDS))}
+    matches = save(matches.withColumns(derived), pairs=F.expr("coalesce(sum(size(listed)), 0)"))
+    linked = links.view(links.rows.selectExpr(f"{CHILD} AS concept_id", PARENT, "true AS is_link"))
+
+    rules = save(_rule_evidence(matches.rows, linked.rows.join(profiles.lookup, PARENT, "left")))
+    # The slots and rarities bound the number of rules.
+    weights = matches.rows.join(F.broadcast(rules.rows), [*_RULE, "fold"])
+    weights = weights.repartition(task_count(concept.sparkSession, matches.metrics["pairs"]), "concept_id")
+    shortlists = save(_shortlists(_with_reach(weights), crowds.metrics["kinds"], suggestions))
+    best = _best_candidates(shortlists, crowds, profiles, suggestions).join(linked.lookup, _PAIR, "left")
     score = (F.col("total") / _UNIT).alias("score")
     return best.select("concept_id", "place", PARENT, score, "is_link").fillna(False, "is_link")
 
@@ -103,89 +115,127 @@ def _clue(slot: Column, *parts: Column) -> Column:
     return F.struct(F.when(complete, F.xxhash64(*parts)).alias("clue"), slot.alias("slot"))
 
 
-def _index(clues: DataFrame) -> tuple[Saved, Saved]:
-    """Each candidate's clues with their slots, hashed as ``held``, and the number of ``holders`` that each has."""
-    held = clues.selectExpr("clue", "slot AS parent_slot", "xxhash64(clue, slot) AS held", f"concept_id AS {PARENT}")
-    holders = save(held.distinct())
-    sizes = holders.rows.groupBy("clue", "parent_slot", "held").agg(F.count("*").alias("holders"))
-    is_kind = f"parent_slot BETWEEN {-len(_KINDS)} AND -1 AS is_kind"
-    sizes = save(sizes.selectExpr("*", "ceil(log2(holders)) AS rarity", is_kind))
-    return holders.view(holders.rows.select("held", PARENT)), sizes
-
-
-def _best_candidates(weights: DataFrame, holders: Saved, sizes: Saved, suggestions: int) -> DataFrame:
-    """Each concept's best candidates, with their ``place`` and the ``total`` of the ``weights`` that they hold."""
-    crowded = F.col("holders") > RARE_HOLDERS
-    members = holders.rows.join(sizes.lookup.select("held", "holders"), "held")
-    profiles = save(members.where(crowded).groupBy(PARENT).agg(F.expr("sort_array(collect_list(held)) AS profile")))
-    worth = F.expr("map_from_entries(collect_list(struct(held, evidence))) AS worth")
-    wanted = weights.where(crowded).groupBy("concept_id").agg(worth)
-
-    few = _first(members.where(crowded), "held", suggestions).drop("place")
-    listed = save(members.where(~crowded).unionByName(few).groupBy("held").agg(F.collect_list(PARENT).alias("listed")))
-    met = weights.join(listed.lookup, "held").repartition("concept_id").withColumn(PARENT, F.explode("listed"))
-    met = met.groupBy(*_PAIR).agg(F.sum(F.when(crowded, 0).otherwise(F.col("evidence"))).alias("rare"))
-    met = met.join(profiles.lookup, PARENT, "left").join(wanted, "concept_id", "left")
-    met = met.selectExpr(*_PAIR, f"rare + coalesce({_CROWDED_TOTAL}, 0) AS total")
-    leaders = save(_first(met, "concept_id", suggestions, F.desc("total")))
-
-    to_beat = leaders.view(leaders.rows.where(f"place = {suggestions}").selectExpr("concept_id", "total AS to_beat"))
-    rivals = _search_crowds(_decisive(weights.where(crowded), to_beat), profiles, sizes, suggestions)
-    rivals = rivals.join(profiles.lookup, PARENT).join(wanted, "concept_id")
-    rivals = rivals.selectExpr(*_PAIR, "to_beat", f"{_CROWDED_TOTAL} AS total").where("total >= to_beat")
-    totals = union_all([leaders.rows, rivals]).groupBy(*_PAIR).agg(F.max("total").alias("total"))
-    return _first(totals, "concept_id", suggestions, F.desc("total"))
-
-
-def _decisive(crowded: DataFrame, to_beat: Saved) -> DataFrame:
-    """The ``crowded`` clues of which a rival must hold some, and the evidence that is ``needed`` from them.
-
-    A candidate scores at most the ``reach`` of its rarest clue. It has one clue in each slot, the late ones aside, so
-    a slot adds only its best. The kinds need no search: they are nested, so whoever shares nothing else cannot pass
-    the first holders of the narrowest kind that it shares.
+def _index(clues: DataFrame, suggestions: int) -> tuple[Saved, Saved, Saved]:
+    """The candidates' clues, the crowded ones among them, and each candidate's ``profile`` of those.
+
+    A clue has its number of ``holders``, of whom all are ``listed`` if it is rare and the first few otherwise. A
+    crowded one also has a number as ``crowd``: the kinds come first, and then the others from the largest down.
     """
-    order = [F.desc("is_kind"), F.desc("holders"), "held"]
-    earlier = Window.partitionBy("concept_id", "parent_slot").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    holders = save(clues.selectExpr("clue", "slot AS parent_slot", f"concept_id AS {PARENT}").distinct())
+    first = _first(holders.rows, _HELD, max(RARE_HOLDERS + 1, suggestions)).groupBy(_HELD)
+    listed = save(first.agg(F.sort_array(F.collect_list(PARENT)).alias("listed")))
+    is_crowded = F.size("listed") > RARE_HOLDERS
+    crowded = save(listed.rows.where(is_crowded).withColumn("listed", F.slice("listed", 1, suggestions)))
+
+    members = suspects(holders.rows, crowded, "clue")
+    sizes = members.groupBy(_HELD).agg(F.count("*").alias("holders")).where(F.col("holders") > RARE_HOLDERS)
+    is_kind = F.col("parent_slot").between(-len(_KINDS), -1)
+    crowds = number_rows(sizes, "crowd", [is_kind.desc(), F.desc("holders"), *_HELD])
+    crowds = save(crowds.withColumn("crowd", F.col("crowd").cast("int")), kinds=F.count_if(is_kind))
+    profiles = members.join(crowds.lookup, _HELD).groupBy(PARENT)
+    profiles = save(profiles.agg(F.expr("sort_array(collect_list(crowd)) AS profile")))
+
+    rare = listed.rows.where(~is_crowded).withColumn("holders", F.size("listed"))
+    return listed.view(union_all([rare, crowded.rows.join(crowds.lookup, _HELD)])), crowds, profiles
+
+
+def _with_reach(weights: DataFrame) -> DataFrame:
+    """Each concept's ``evidence`` by clue. A crowd's ``reach`` is the most that it and all earlier ones give together.
+
+    A candidate has one clue in each slot, the late ones aside, so a slot adds only its best.
+    """
+    summed = weights.groupBy("concept_id", "parent_slot", "crowd", "listed").agg(F.sum("evidence").alias("evidence"))
+    worth = F.expr("if(crowd IS NULL, 0, evidence)")
+    of_slot = Window.partitionBy("concept_id", "parent_slot").orderBy("crowd")
     is_late = F.col("parent_slot") % (LAST_POSITION + 1) == LAST_POSITION
-    outdone = F.coalesce(F.when(~is_late, F.max("evidence").over(earlier)), F.lit(0))
-    gains = crowded.withColumn("gain", F.greatest(F.col("evidence") - outdone, F.lit(0)))
-    own = Window.partitionBy("concept_id")
-    reached = gains.withColumn("reach", F.sum("gain").over(own.orderBy(order))).join(to_beat.lookup, "concept_id")
-    is_decisive = F.expr("reach >= to_beat AND NOT is_kind")
-    needed = F.col("to_beat") - F.max(F.when(is_decisive, 0).otherwise(F.col("reach"))).over(own)
-    return reached.withColumn("needed", needed).where(is_decisive)
+    outdone = F.when(~is_late, F.max(worth).over(of_slot.rowsBetween(Window.unboundedPreceding, -1)))
+    gains = summed.withColumn("gain", F.greatest(worth - F.coalesce(outdone, F.lit(0)), F.lit(0)))
+    return gains.withColumn("reach", F.sum("gain").over(Window.partitionBy("concept_id").orderBy("crowd")))
 
 
-def _search_crowds(decisive: DataFrame, profiles: Saved, sizes: Saved, suggestions: int) -> DataFrame:
-    """Each pair, once, whose candidate gets from the ``decisive`` clues what is needed to reach the score ``to_beat``.
+def _shortlists(weights: DataFrame, kinds: int, suggestions: int) -> DataFrame:
+    """A row for each concept: its ``crowds`` and their ``worth``, a score ``to_beat``, and the ``rivals`` in reach.
 
-    Candidates with the same ``profile`` of crowded clues tie in their total, so the first few stand for them all.
+    The first ``idle`` crowds need no search, since they cannot give that score or are kinds. Those are nested, so
+    whoever shares nothing else cannot pass the first holders of the narrowest kind that it shares.
+    """
+    # The row without a candidate stands for the crowd itself.
+    met = weights.withColumn(PARENT, F.expr("explode(if(crowd IS NULL, listed, concat(listed, array(NULL))))"))
+    met = met.groupBy(*_PAIR, F.expr(f"if({PARENT} IS NULL, struct(crowd, evidence, reach), NULL) AS clue")).agg(
+        F.sum("evidence").alias("known"),
+        F.expr("sum(if(crowd IS NULL, evidence, 0)) AS rare"),
+        F.expr(f"bool_or(crowd <= {kinds}) AS by_kind"),
+    )
+    gathered = met.groupBy("concept_id").agg(
+        F.expr("sort_array(collect_list(clue)) AS clues"),
+        F.expr(f"collect_list(if(clue IS NULL, struct({PARENT}, known, rare, by_kind), NULL)) AS met"),
+        F.expr("coalesce(max(clue.reach), 0) AS of_crowds"),
+        F.expr(f"max(if(clue.crowd <= {kinds}, clue.reach, 0)) AS of_kinds"),
+    )
+    to_beat = F.expr(f"coalesce(get(sort_array(met.known, false), {suggestions - 1}), 0)")
+    in_reach = "if(one.rare > 0, one.rare + of_crowds >= to_beat, one.by_kind AND of_kinds >= to_beat)"
+    return gathered.withColumn("to_beat", to_beat).selectExpr(
+        "concept_id",
+        "to_beat",
+        "clues.crowd AS crowds",
+        "clues.evidence AS worth",
+        f"filter(met, one -> {in_reach}) AS rivals",
+        f"size(filter(clues, one -> one.reach < to_beat OR one.crowd <= {kinds})) AS idle",
+    )
+
+
+def _best_candidates(shortlists: Saved, crowds: Saved, profiles: Saved, suggestions: int) -> DataFrame:
+    """Each concept's best candidates, with their ``place`` and the ``total`` of the evidence that they hold."""
+    rivals = shortlists.rows.select("concept_id", F.inline("rivals")).join(profiles.lookup, PARENT, "left")
+    found = _search_crowds(shortlists, crowds, profiles, suggestions).toDF(*_PAIR, "total")
+    tasks = task_count(found.sparkSession, shortlists.count * _CLUES_PER_CONCEPT)
+    met = union_all([rivals.select(*_PAIR, "rare", "profile"), found]).repartition(tasks, "concept_id")
+    met = met.join(shortlists.rows.repartition(tasks, "concept_id").hint("shuffle_hash"), "concept_id")
+    totals = met.selectExpr(*_PAIR, f"coalesce(total, rare + {_CROWDED_TOTAL}, rare) AS total")
+    totals = totals.groupBy(_PAIR).agg(F.max("total").alias("total"))
+    return _first(totals, ["concept_id"], suggestions, F.desc("total"))
+
+
+def _search_crowds(shortlists: Saved, crowds: Saved, profiles: Saved, suggestions: int) -> DataFrame:
+    """Each concept's ``best_members`` in each crowd that it has to search.
+
+    Only the crowds up to that one count there, so a pair gets its full total in the last crowd that it shares.
+    Candidates with the same ``profile`` tie in their total, so the first few stand for them all.
     """
-    count = F.ceil(F.col("holders") / BLOCK_HOLDERS)
-    members = _first(profiles.rows, "profile", suggestions).withColumn("held", F.explode("profile"))
-    members = members.join(sizes.lookup, "held").where("NOT is_kind")
-    blocks = members.groupBy("held", F.pmod(F.xxhash64(PARENT), count).alias("block"))
-    blocks = save(blocks.agg(F.collect_list(PARENT).alias("members")))
-    visits = decisive.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
-    visits = visits.join(blocks.lookup, ["held", "block"])
-    met = (visits if blocks.is_small else visits.repartition("concept_id")).withColumn(PARENT, F.explode("members"))
-    sums = met.groupBy(*_PAIR, "to_beat", "needed").agg(F.sum("evidence").alias("evidence"))
-    return sums.where("evidence >= needed").select(*_PAIR, "to_beat")
-
-
-def _first(candidates: DataFrame, group: str, count: int, *order: Column) -> DataFrame:
+    visits = shortlists.rows.select("*", F.posexplode("crowds").alias("earlier", "crowd")).where("earlier >= idle")
+    so_far = "slice({0}, 1, earlier + 1) AS {0}".format
+    visits = visits.selectExpr("crowd", "concept_id AS id", so_far("crowds"), so_far("worth"), "to_beat")
+    visited = visits.groupBy("crowd").count().join(crowds.lookup.select("crowd", "holders"), "crowd")
+    counts = {"batches": F.ceil(F.col("count") / BLOCK_HOLDERS), "blocks": F.ceil(F.col("holders") / BLOCK_HOLDERS)}
+    visited = save(visited.withColumns(counts), sent=F.expr("coalesce(sum(count * blocks + holders * batches), 0)"))
+    divided = save(visited.rows.where("batches * blocks > 1").select("crowd", *counts))
+    members = _first(profiles.rows, ["profile"], suggestions).selectExpr("*", "posexplode(profile) AS (earlier, crowd)")
+    members = suspects(members.selectExpr("crowd", f"{PARENT} AS id", so_far("profile")), visited, "crowd")
+    tasks = task_count(visits.sparkSession, visited.metrics["sent"])
+
+    def in_tiles(rows: DataFrame, own: str, others: str) -> GroupedData:
+        tiled = rows.join(divided.lookup, "crowd", "left").fillna(1, list(counts))
+        return tiled.selectExpr(*rows.columns, own, others).repartition(tasks, *_TILE).groupBy(_TILE)
+
+    visits = in_tiles(visits, "pmod(xxhash64(id), batches) AS batch", "explode(sequence(0L, blocks - 1)) AS block")
+    members = in_tiles(members, "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0L, batches - 1)) AS batch")
+    return visits.cogroup(members).applyInArrow(lambda left, right: best_members(left, right, suggestions), SCORED)
+
+
+def _first(candidates: DataFrame, group: list[str], count: int, *order: Column) -> DataFrame:
     """The first ``count`` candidates of each ``group`` with their ``place``. Ties go to the smaller id."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order, PARENT))
     return candidates.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _rule_evidence(matches: DataFrame, holders: Saved, linked: DataFrame) -> DataFrame:
+def _rule_evidence(matches: DataFrame, linked: DataFrame) -> DataFrame:
     """Each rule's ``evidence`` for each fold: minus the log of the chance that a match under it is no link.
 
     Where the other folds say little, rarer clues weigh more.
     """
     tried = matches.groupBy(*_RULE, "fold").agg(F.sum("holders").alias("tries"))
-    real = matches.join(linked, "concept_id").join(holders.lookup, ["held", PARENT])
+    real = matches.withColumn("listed", F.when(F.isnull("crowd"), F.col("listed"))).join(linked, "concept_id")
+    real = real.where(f"array_contains(listed, {PARENT}) OR array_contains(profile, crowd)")
     real = real.groupBy(*_RULE, "fold").agg(F.count("*").alias("hits"))
     tallies = tried.join(real, [*_RULE, "fold"], "left").fillna(0, "hits")
     hits, tries = (F.sum(name).over(Window.partitionBy(*_RULE)) - F.col(name) for name in ("hits", "tries"))

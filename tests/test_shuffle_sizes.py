@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from termgrove.operators import cascade, frames, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.grafting import Run
+from termgrove.operators.parent_model import suggest_parents
 from termgrove.operators.refreshing import Merge
 from termgrove.operators.sketches import estimate_patients
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy
@@ -116,3 +117,15 @@ def test_a_sketch_is_shuffled_once_for_each_concept_above_it(spark):
     rows, shuffled = with_shuffled_bytes(spark, lambda: estimate_patients(concepts, chain, facts).collect())
     assert bag(rows) == bag((concept, people) for concept in range(levels + 1))
     assert shuffled < 1.5 * levels * people * bytes_each
+
+
+def test_the_holders_of_a_common_word_are_not_shuffled_for_each_concept_that_has_it(shuffling_spark):
+    count, words = 8000, "id % 20, id div 20 % 20, id div 400 % 20"
+    concepts = shuffling_spark.range(2 * count).selectExpr(
+        "id AS concept_id",
+        f"format_string(if(id < {count}, 'a%d b%d c%d', 'c%3$d b%2$d a%1$d'), {words}) AS concept_name",
+        *(f"string(NULL) AS {name}" for name in ("vocabulary_id", "domain_id", "concept_class_id")),
+    )
+    links = save(shuffling_spark.range(count).selectExpr(f"id AS {PARENT}", f"id + {count} AS {CHILD}"))
+    saved, shuffled = with_shuffled_bytes(shuffling_spark, lambda: save(suggest_parents(concepts, links)))
+    assert saved.rows.where("is_link AND place = 1").count() == count and 0 < shuffled < 3000 * count
