@@ -14,6 +14,7 @@ from termgrove.operators.grafting import Run
 from termgrove.operators.parent_model import suggest_parents
 from termgrove.operators.refreshing import Merge
 from termgrove.operators.sketches import estimate_patients
+from termgrove.operators.subtree_ranges import Outline
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy
 from termgrove.sources.schemas import TREE, WORD_INDEX
 from termgrove.sources.scratch import save
@@ -129,3 +130,12 @@ def test_the_holders_of_a_common_word_are_not_shuffled_for_each_concept_that_has
     links = save(shuffling_spark.range(count).selectExpr(f"id AS {PARENT}", f"id + {count} AS {CHILD}"))
     saved, shuffled = with_shuffled_bytes(shuffling_spark, lambda: save(suggest_parents(concepts, links)))
     assert saved.rows.where("is_link AND place = 1").count() == count and 0 < shuffled < 3000 * count
+
+
+def test_a_tree_is_outlined_without_shuffling_its_ids_in_every_pass(shuffling_spark):
+    ids = "sha2(string(id), 512) AS id", "if(id > 1, sha2(string(id div 2), 512), NULL) AS parent_id"
+    tree = shuffling_spark.range(1, NODES + 1).selectExpr(*ids)
+    outline, shuffled = with_shuffled_bytes(shuffling_spark, lambda: Outline.of(tree))
+    assert bag(outline.places.select("position")) == bag((position + 1,) for position in range(NODES))
+    siblings = outline.places.where("depth = 1").orderBy("position").collect()
+    assert siblings == sorted(siblings) and 0 < shuffled < 10 * NODES * LABEL_BYTES
