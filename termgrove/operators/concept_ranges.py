@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.numbering import number_rows
+from termgrove.operators.numbering import number_rows, repeat_up_to, total_before
 from termgrove.operators.ranges import FIRST, LAST, merge_ranges
 from termgrove.operators.structure import Condensation
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy, downward
@@ -53,8 +53,8 @@ def covered_ranges(branches: Saved, condensed: Condensation) -> DataFrame:
     up = along(steps, CHILD, PARENT, "position", "branch_end")
     own = branches.rows.selectExpr("concept_id AS node", f"position AS {FIRST}", f"branch_end AS {LAST}")
     is_news = f"{FIRST} < position OR {LAST} > branch_end"
-    handed = reach(condensed.merged(own, "node"), lambda rows: up(rows).where(is_news), [FIRST, LAST]).rows
-    ranges = merge_ranges(handed.withColumnRenamed("node", "concept_id"), "concept_id")
+    handed = reach(condensed.merged(own, "node"), lambda rows: up(rows).where(is_news), [FIRST, LAST])
+    ranges = merge_ranges(handed.rows.withColumnRenamed("node", "concept_id"), "concept_id", handed.count)
     ranges = condensed.for_each_member(ranges, "concept_id").join(branches.lookup, "concept_id")
     return ranges.select("concept_id", "position", FIRST, LAST)
 
@@ -69,11 +69,31 @@ def number_newcomers(branches: Saved, positions: DataFrame) -> Saved:
     return save(numbered.selectExpr("concept_id", f"place + {last} AS position"))
 
 
-def ranges_over(positions: Saved, condensed: Condensation) -> DataFrame:
+def ranges_over(positions: Saved, branches: Saved, condensed: Condensation) -> DataFrame:
     """``covered_ranges`` for ``positions`` that were given out for other links.
 
-    No branch can be taken for a range then, so each position is handed up on its own. That is work in proportion to
-    the ancestor table, and the more links have changed, the more ranges a concept ends up with.
+    The ranges are found in the numbering of the present ``branches``. They are then cut where the two numberings fall
+    out of step, and each piece is shifted to the stored one. The more links have changed, the more pieces there are.
     """
-    single = save(positions.rows.withColumn("branch_end", F.col("position")))
-    return covered_ranges(single, condensed)
+    places = _stretches(positions, branches)
+    bounds = F.min("position").alias("low"), F.max("position").alias("high")
+    stretches = save(places.rows.groupBy("stretch", "shift").agg(*bounds))
+    ranges = covered_ranges(branches, condensed).drop("position")
+    for end, name in ((FIRST, "begins_in"), (LAST, "ends_in")):
+        ranges = ranges.join(places.lookup.selectExpr(f"position AS {end}", f"stretch AS {name}"), end)
+    ranges = save(ranges, pieces=F.expr("coalesce(sum(ends_in - begins_in + 1), 0)"))
+    pieces = repeat_up_to(ranges.rows, "stretch", F.expr("ends_in - begins_in"))
+    pieces = pieces.withColumn("stretch", F.expr("stretch + begins_in")).join(stretches.lookup, "stretch")
+    shifted = f"greatest({FIRST}, low) + shift AS {FIRST}", f"least({LAST}, high) + shift AS {LAST}"
+    merged = merge_ranges(pieces.selectExpr("concept_id", *shifted), "concept_id", ranges.metrics["pieces"])
+    return merged.join(positions.lookup, "concept_id").select("concept_id", "position", FIRST, LAST)
+
+
+def _stretches(positions: Saved, branches: Saved) -> Saved:
+    """Each ``position`` of the ``branches``, its ``shift`` to the stored one, and its ``stretch`` of equal shifts."""
+    stored = branches.rows.join(positions.lookup.selectExpr("concept_id", "position AS stored"), "concept_id")
+    shifts = save(stored.selectExpr("position", "stored - position AS shift"))
+    paired = shifts.rows.join(shifts.lookup.selectExpr("position + 1 AS position", "shift AS last"), "position", "left")
+    marked = paired.selectExpr("position", "shift", "if(shift <=> last, 0, 1) AS begun")
+    counted = total_before(marked, "earlier", "begun", ["position"], count=shifts.count)
+    return save(counted.selectExpr("position", "shift", "earlier + begun AS stretch"))

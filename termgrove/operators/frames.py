@@ -44,6 +44,17 @@ def over_all_tasks(table: Saved, key: str, growth: int = 1) -> DataFrame:
     return table.rows.repartition(task_count(table.rows.sparkSession, table.count * growth), key)
 
 
+def is_large(spark: SparkSession, rows: int) -> bool:
+    """Whether so many ``rows`` need more than one task for each core."""
+    return task_count(spark, rows) > spark.sparkContext.defaultParallelism
+
+
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition about ``count`` rows by ``keys`` that none of them crowd. Few rows are left to adaptive execution."""
+    spark = rows.sparkSession
+    return rows.repartition(task_count(spark, count), *keys) if is_large(spark, count) else rows
+
+
 def filter_early(rows: DataFrame, keys: Saved, on: str | list[str], how: str = "left_semi") -> DataFrame:
     """Apply a semi or anti join ahead of an aggregation, but only if that takes no shuffle.
 

@@ -1,7 +1,8 @@
 """Row numbers and running totals that never sort a whole group in one task.
 
 A window brings each group to one task. Here the rows are range-partitioned instead, so a large group
-spans many slices, and only the totals of those slices meet in a window.
+spans many slices, and only the totals of those slices meet in a window. A caller that knows about how many rows there
+are passes that ``count``, which keeps the slices within a fixed size.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termgrove.operators.frames import is_large, task_count
 from termgrove.sources.scratch import save
 
 _SERIES_BLOCK = 65_536
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = (), count: int = 0
+) -> DataFrame:
     """Add column ``name``, counting from 1 along the total ``order`` within each non-null ``by`` group."""
-    slices, by = _sorted_slices(rows, order, by)
+    slices, by = _sorted_slices(rows, order, by, count)
     sizes = slices.groupBy("_slice", *by).agg(F.count("*").alias("_total"), F.min("_serial").alias("_first"))
     shift = _sum_before("_total", ["_slice"], by) - F.col("_first") + 1
     shifts = save(sizes.select("_slice", *by, shift.alias("_shift")))
@@ -27,16 +31,19 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: S
 
 
 def total_before(
-    rows: DataFrame, name: str, weight: str, order: Sequence[Column | str], by: Sequence[str] = ()
+    rows: DataFrame, name: str, weight: str, order: Sequence[Column | str], by: Sequence[str] = (), count: int = 0
 ) -> DataFrame:
     """Add column ``name``: the sum of ``weight`` over the earlier rows of the same non-null ``by`` group."""
-    slices, by = _sorted_slices(rows, order, by)
+    slices, by = _sorted_slices(rows, order, by, count)
     totals = slices.groupBy("_slice", *by).agg(F.sum(weight).alias("_total"))
     carried = totals.select("_slice", *by, _sum_before("_total", ["_slice"], by).alias("_carried"))
     # Only the first group of a slice can have begun in an earlier one.
     carried = save(carried.where("_carried <> 0"))
     total = F.coalesce("_carried", F.lit(0)) + _sum_before(weight, order, ["_slice", *by])
-    return slices.join(carried.lookup, ["_slice", *by], "left").select(*rows.columns, total.alias(name))
+    slices = slices.join(carried.lookup, ["_slice", *by], "left")
+    if is_large(rows.sparkSession, count):
+        slices = slices.repartitionById(task_count(rows.sparkSession, count), "_slice")
+    return slices.select(*rows.columns, total.alias(name))
 
 
 def cut_evenly(
@@ -57,17 +64,24 @@ def repeat_up_to(rows: DataFrame, name: str, last: Column) -> DataFrame:
     blocks = rows.withColumn("_last", last.cast("bigint")).where("_last >= 0")
     blocks = blocks.withColumn("_start", F.explode(F.sequence(F.lit(0), "_last", F.lit(_SERIES_BLOCK))))
     series = F.sequence("_start", F.least("_last", F.col("_start") + (_SERIES_BLOCK - 1)))
-    return blocks.repartition("_start", "_last").select(*rows.columns, F.explode(series).alias(name))
+    return blocks.repartition("_start", *rows.columns).select(*rows.columns, F.explode(series).alias(name))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _sorted_slices(
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str], count: int
+) -> tuple[DataFrame, list[str]]:
     """The rows with their ``_slice`` and a ``_serial`` that counts on within it, and the group columns.
 
     Range bounds come from a sample. The checkpoint fixes them for both readers of the slices.
     """
     one_group = {} if by else {"_group": F.lit(0)}
     places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id(), **one_group}
-    return save(rows.orderBy(*by, *order).withColumns(places)).rows, [*by, *one_group]
+    if is_large(rows.sparkSession, count):
+        dealt = rows.repartitionByRange(task_count(rows.sparkSession, count), *by, *order)
+        ordered = dealt.sortWithinPartitions(*by, *order)
+    else:
+        ordered = rows.orderBy(*by, *order)
+    return save(ordered.withColumns(places)).rows, [*by, *one_group]
 
 
 def _sum_before(weight: str, order: Sequence[Column | str], by: Sequence[str]) -> Column:

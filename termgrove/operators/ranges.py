@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrove.operators.frames import in_bounded_tasks
 from termgrove.operators.numbering import number_rows, repeat_up_to, total_before
 from termgrove.sources.scratch import Saved, concurrently, save
 
@@ -18,17 +19,19 @@ MAX_SPANS, _CELLS = 64, 4096
 _MAX_BIN_WIDTH = 256
 
 
-def merge_ranges(ranges: DataFrame, key: str) -> DataFrame:
+def merge_ranges(ranges: DataFrame, key: str, count: int = 0) -> DataFrame:
     """For each ``key``, the longest runs of positions that its ranges cover without a gap.
 
     A running total of the ranges that begin and end shows where the runs do. It is taken over range partitions, so
-    one key may have any number of ranges.
+    one key may have any number of ranges. Their ``count``, if known, sizes the tasks.
     """
     ends = ranges.selectExpr(key, f"stack(2, {FIRST}, 1, {LAST} + 1, -1) AS (point, change)")
-    changes = ends.groupBy(key, "point").agg(F.sum("change").alias("change")).where("change <> 0")
-    swept = total_before(changes, "layers", "change", [key, "point"])
-    borders = number_rows(swept.where("layers = 0 OR layers + change = 0"), "border", [key, "point"])
-    runs = borders.groupBy(key, F.expr("(border - 1) div 2"))
+    points, count = [key, "point"], 2 * count
+    changes = in_bounded_tasks(ends, count, *points).groupBy(points).agg(F.sum("change").alias("change"))
+    swept = total_before(changes.where("change <> 0"), "layers", "change", points, count=count)
+    borders = number_rows(swept.where("layers = 0 OR layers + change = 0"), "border", points, count=count)
+    borders = borders.withColumn("run", F.expr("(border - 1) div 2"))
+    runs = in_bounded_tasks(borders, count, "run").groupBy(key, "run")
     return runs.agg(F.min("point").alias(FIRST), (F.max("point") - 1).alias(LAST)).select(key, FIRST, LAST)
 
 

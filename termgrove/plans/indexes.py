@@ -172,15 +172,13 @@ def _renew_ranges(
 ) -> DataFrame:
     spark, (_, concept, relationship), earlier = workspace.spark, sources, workspace.table(CONCEPT_POSITIONS)
     hierarchy = build_hierarchy(concept, relationship)
-    newcomers, condensed = concurrently(
-        spark, lambda: number_newcomers(number_concepts(concept, hierarchy), earlier), lambda: condense(hierarchy)
-    )
+    branches, condensed = concurrently(spark, lambda: number_concepts(concept, hierarchy), lambda: condense(hierarchy))
+    newcomers = number_newcomers(branches, earlier)
     # A concept that has left the vocabulary keeps its position, where its facts lie in case it returns.
     positions = save(earlier.unionByName(newcomers.rows))
 
     def write_numbering() -> dict[str, StoredTable]:
-        current = positions.view(positions.rows.join(concept, "concept_id", "left_semi"))
-        return _write_numbering(workspace, positions, ranges_over(current, condensed))
+        return _write_numbering(workspace, positions, ranges_over(positions, branches, condensed))
 
     def write_facts(column: str) -> dict[str, StoredTable]:
         facts = new + save(waiting_facts(shelved_facts(workspace, column), column, newcomers))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
+from typing import Any
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +13,11 @@ from pyspark.sql import functions as F
 from termgrove.operators import frames, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.domain_model import predict_domains
+from termgrove.operators.ranges import FIRST, LAST, merge_ranges
 from termgrove.operators.shelving import shelve_facts
+from termgrove.plans.indexes import adapt_fact_index, index_facts_by_hierarchy
 from termgrove.sources.scratch import save
-from tests.support import bag
+from tests.support import bag, concept, link, write_tables
 
 ROWS_PER_TASK = 1000
 
@@ -37,6 +42,22 @@ def fullest_task(rows) -> int:
     return save(rows).rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def with_largest_read(spark, action: Callable[[], Any]) -> tuple[Any, int]:
+    """The result of ``action``, and the most rows that one of its tasks read from shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    lists = (store.taskList(stage, 0, 10_000) for stage in filter(tracker.getStageInfo, stages))
+    metrics = (tasks.apply(number).taskMetrics() for tasks in lists for number in range(tasks.size()))
+    return result, max(own.get().shuffleReadMetrics().recordsRead() for own in metrics if own.isDefined())
+
+
 def one_fact_each(spark, people: int):
     """Facts of concept 0, with each patient in a block of their own."""
     return spark.range(people).selectExpr(
@@ -89,3 +110,21 @@ def test_domains_are_scored_by_tasks_that_allow_for_the_number_of_labels(shuffli
     predictions = predict_domains(concepts)
     assert tasks_by(predictions, "concept_id") >= 1200 * 20 / ROWS_PER_TASK
     assert predictions.where("predicted = label").count() == 1200
+
+
+def test_an_index_is_adapted_without_a_row_for_each_ancestor_pair(spark, tmp_path, store_dir):
+    levels, count = 10, 3000
+    concepts = [concept(number) for number in range(count)]
+    links = [link(min(child, levels) - 1, child) for child in range(1, count)]
+    earlier = write_tables(tmp_path / "earlier", concept=concepts[:100] + concepts[101:], concept_relationship=links)
+    data_dir = write_tables(tmp_path / "later", concept=concepts, concept_relationship=links)
+    index_facts_by_hierarchy(spark, data_dir, store_dir, vocabulary_dir=earlier)
+    adapted, largest = with_largest_read(spark, lambda: adapt_fact_index(spark, data_dir, store_dir))
+    assert bag(adapted) == bag((number, 0, 1) for number in range(count)) and largest < levels * count / 2
+
+
+def test_ranges_are_merged_in_tasks_of_bounded_size(spark, small_tasks):
+    covered = spark.range(30_000).where("id % 3 > 0")
+    singles = save(covered.selectExpr("0 AS key", f"id AS {FIRST}", f"id AS {LAST}")).rows
+    rows, largest = with_largest_read(spark, lambda: merge_ranges(singles, "key", 20_000).collect())
+    assert bag(rows) == bag((0, first, first + 1) for first in range(1, 30_000, 3)) and largest < 2 * ROWS_PER_TASK
