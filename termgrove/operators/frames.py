@@ -14,6 +14,8 @@ from termgrove.sources.scratch import Saved, save
 
 # A task that aggregates or sorts this many narrow rows needs a few hundred megabytes at most.
 ROWS_PER_TASK = 500_000
+# A hot key is cut into shares so much smaller than a task, since hashing may put several of them in one.
+_SHARES_PER_TASK = 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,6 +57,32 @@ def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(task_count(spark, count), *keys) if is_large(spark, count) else rows
 
 
+def key_sizes(rows: DataFrame, *keys: str) -> Saved:
+    """The ``count`` of rows for each value of the ``keys``, with the metric ``total``."""
+    return save(rows.groupBy(*keys).count(), total=F.expr("coalesce(sum(count), 0)"))
+
+
+def join_evenly(rows: DataFrame, table: Saved, sizes: Saved, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join on the keys of ``sizes``, the ``key_sizes`` of ``rows``, in tasks that stay bounded however hot a key is.
+
+    The rows of a hot key are dealt out by their column ``spread_by``, and each share gets a copy of its matches.
+    """
+    on, share = sizes.rows.columns[:-1], ROWS_PER_TASK // _SHARES_PER_TASK
+    columns = [*(f"`{name}`" for name in rows.columns), *table.rows.drop(*on).columns]
+    if table.is_small:
+        return rows.join(table.lookup, on, how).select(columns)
+    hot = sizes.rows.where(F.col("count") > share)
+    hot = F.broadcast(hot.select(F.struct(*on).alias("_key"), F.ceil(F.col("count") / share).alias("_shares")))
+    shares, tasks = F.coalesce("_shares", F.lit(1)), task_count(rows.sparkSession, sizes.metrics["total"] + table.count)
+
+    def dealt(side: DataFrame, number: Column) -> DataFrame:
+        numbered = side.join(hot, F.struct(*on) == F.col("_key"), "left").withColumn("_share", number)
+        return numbered.drop("_key", "_shares").repartition(tasks, *on, "_share")
+
+    matches = dealt(table.rows, F.explode(F.sequence(F.lit(0), shares - 1))).hint("shuffle_hash")
+    return dealt(rows, F.pmod(F.xxhash64(spread_by), shares)).join(matches, [*on, "_share"], how).select(columns)
+
+
 def filter_early(rows: DataFrame, keys: Saved, on: str | list[str], how: str = "left_semi") -> DataFrame:
     """Apply a semi or anti join ahead of an aggregation, but only if that takes no shuffle.
 

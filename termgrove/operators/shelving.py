@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.frames import task_count
+from termgrove.operators.frames import is_large, join_evenly, key_sizes, task_count
 from termgrove.operators.numbering import cut_evenly, total_before
 from termgrove.operators.patients import FACT_ID
 from termgrove.operators.ranges import FIRST, LAST, RangeLookup
@@ -28,16 +28,17 @@ def shelve_facts(facts: DataFrame, column: str, positions: Saved, facts_per_shel
     Facts of a null or unknown concept have no position, and shelf 0. A concept with many shelves' worth of facts gets
     one shelf to itself, which many tasks fill. Repeats meet in the shuffle that sorts, so none is needed to drop them.
     """
-    sizes = facts.groupBy(F.col(column).alias("concept_id")).count().join(positions.lookup, "concept_id")
-    cut = cut_evenly(sizes, "shelf", "count", ["position"], facts_per_shelf, MAX_SHELVES)
+    spark, sizes = facts.sparkSession, key_sizes(facts, column)
+    known = sizes.rows.withColumnRenamed(column, "concept_id").join(positions.lookup, "concept_id")
+    cut = cut_evenly(known, "shelf", "count", ["position"], facts_per_shelf, MAX_SHELVES)
     shelves = cut.groupBy("shelf").agg(F.min("position").alias(SHELF[0]), F.max("position").alias(SHELF[1]))
     places = cut.join(F.broadcast(shelves), "shelf")
-    places = save(places.selectExpr("concept_id AS _concept", f"position AS {POSITION}", *SHELF))
-    placed = facts.join(places.lookup, F.col(column) == F.col("_concept"), "left").drop("_concept").fillna(0, SHELF)
-    order, tasks = [*SHELF, POSITION, FACT_ID], task_count(facts.sparkSession, facts.count())
+    places = save(places.selectExpr(f"concept_id AS {column}", f"position AS {POSITION}", *SHELF))
+    placed = join_evenly(facts, places, sizes, FACT_ID, "left").fillna(0, SHELF)
+    order, count = [*SHELF, POSITION, FACT_ID], sizes.metrics["total"]
     # While one task for each core is enough, adaptive execution may take fewer, which keeps small loads in few files.
-    is_large = tasks > facts.sparkSession.sparkContext.defaultParallelism
-    dealt = placed.repartitionByRange(tasks, *order) if is_large else placed.repartitionByRange(*order)
+    tasks = [task_count(spark, count)] if is_large(spark, count) else []
+    dealt = placed.repartitionByRange(*tasks, *order)
     return dealt.dropDuplicates(order).sortWithinPartitions(*order)
 
 

@@ -128,3 +128,14 @@ def test_ranges_are_merged_in_tasks_of_bounded_size(spark, small_tasks):
     singles = save(covered.selectExpr("0 AS key", f"id AS {FIRST}", f"id AS {LAST}")).rows
     rows, largest = with_largest_read(spark, lambda: merge_ranges(singles, "key", 20_000).collect())
     assert bag(rows) == bag((0, first, first + 1) for first in range(1, 30_000, 3)) and largest < 2 * ROWS_PER_TASK
+
+
+def test_the_facts_of_a_frequent_or_missing_concept_get_their_position_in_many_tasks(spark, small_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    positions = save(session.range(1).selectExpr("id AS concept_id", "id + 1 AS position"))
+    coded = F.expr("if(condition_occurrence_id % 3 = 0, NULL, condition_occurrence_id % 3 - 1)")
+    facts = one_fact_each(session, 30_000).withColumn("condition_concept_id", coded)
+    saved, largest = with_largest_read(session, lambda: save(shelve_facts(facts, "condition_concept_id", positions, 9)))
+    placed = saved.rows.groupBy("condition_concept_id", "concept_position").count()
+    assert bag(placed) == bag([(None, None, 10_000), (0, 1, 10_000), (1, None, 10_000)]) and largest < 2 * ROWS_PER_TASK
