@@ -27,7 +27,7 @@ def number_concepts(concept: DataFrame, hierarchy: Hierarchy) -> Saved:
     Concepts are ordered by their *route*: the ids along the shortest path from a concept without a parent, the lowest
     such path on a tie. One that no such path reaches is its own route. The same links always give the same numbers.
     """
-    numbered = number_rows(_routes(concept, hierarchy), "position", ["route"])
+    numbered = number_rows(_routes(concept, hierarchy), "position", ["route"], count=concept.count())
     branches = numbered.select(F.explode("route").alias("concept_id"), "position").groupBy("concept_id")
     return save(branches.agg(F.min("position").alias("position"), F.max("position").alias("branch_end")))
 

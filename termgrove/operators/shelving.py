@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.operators.frames import is_large, join_evenly, key_sizes, task_count
+from termgrove.operators.frames import in_bounded_tasks, is_large, join_evenly, key_sizes, task_count
 from termgrove.operators.numbering import cut_evenly, total_before
 from termgrove.operators.patients import FACT_ID
 from termgrove.operators.ranges import FIRST, LAST, RangeLookup
@@ -77,10 +77,13 @@ def _coded_as(column: str, concepts: Saved) -> tuple[DataFrame, Column]:
 def count_in_ranges(placed: DataFrame, positions: Saved, ranges: DataFrame, name: str = "facts") -> DataFrame:
     """Add as ``name`` the number of ``placed`` rows in each range, by the difference of two running totals."""
     own = placed.groupBy(F.col(POSITION).alias("position")).count()
-    own = positions.rows.select("position").join(own, "position", "left").fillna(0)
-    running = save(total_before(own, "before", "count", ["position"])).lookup
-    counted = ranges.join(running.selectExpr(f"position AS {FIRST}", "before"), FIRST)
-    counted = counted.join(running.selectExpr(f"position AS {LAST}", "before + count AS through"), LAST)
+    places = in_bounded_tasks(positions.rows.select("position"), positions.count, "position")
+    own = places.join(own, "position", "left").fillna(0)
+    running, counted = save(total_before(own, "before", "count", ["position"], count=positions.count)), ranges
+    for end, total in ((FIRST, "before"), (LAST, "before + count AS through")):
+        # Every concept has at least one range, and most have just that.
+        counted = counted if running.is_small else in_bounded_tasks(counted, 2 * positions.count, end)
+        counted = counted.join(running.lookup.selectExpr(f"position AS {end}", total), end)
     return counted.selectExpr(*ranges.columns, f"through - before AS {name}")
 
 

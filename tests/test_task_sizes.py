@@ -14,7 +14,7 @@ from termgrove.operators import frames, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.domain_model import predict_domains
 from termgrove.operators.ranges import FIRST, LAST, merge_ranges
-from termgrove.operators.shelving import shelve_facts
+from termgrove.operators.shelving import count_in_ranges, shelve_facts
 from termgrove.plans.indexes import adapt_fact_index, index_facts_by_hierarchy
 from termgrove.sources.scratch import save
 from tests.support import bag, concept, link, write_tables
@@ -139,3 +139,13 @@ def test_the_facts_of_a_frequent_or_missing_concept_get_their_position_in_many_t
     saved, largest = with_largest_read(session, lambda: save(shelve_facts(facts, "condition_concept_id", positions, 9)))
     placed = saved.rows.groupBy("condition_concept_id", "concept_position").count()
     assert bag(placed) == bag([(None, None, 10_000), (0, 1, 10_000), (1, None, 10_000)]) and largest < 2 * ROWS_PER_TASK
+
+
+def test_the_facts_in_ranges_are_counted_in_tasks_of_bounded_size(spark, small_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    positions = save(session.range(1, 30_001).toDF("position"))
+    ranges = positions.rows.selectExpr(f"position AS {FIRST}", f"least(position + 1, 30000) AS {LAST}")
+    placed = positions.rows.toDF("concept_position").where("concept_position % 100 = 0")
+    saved, largest = with_largest_read(session, lambda: save(count_in_ranges(placed, positions, ranges)))
+    assert bag(saved.rows.groupBy("facts").count()) == bag([(0, 29_400), (1, 600)]) and largest < 2 * ROWS_PER_TASK
