@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import functions as F
 
-from termgrove.operators import cascade, frames, patients
+from termgrove.operators import cascade, frames, indexing, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.grafting import Run
 from termgrove.operators.parent_model import suggest_parents
@@ -148,3 +148,12 @@ def test_inserted_nodes_are_shuffled_once_on_the_way_to_their_parts(spark, empty
     written, shuffled = with_shuffled_bytes(spark, lambda: patches._write_inserted(workspace, feed))
     assert len(written.folders) == 3 and bag(workspace.store.read(written)) == bag(feed.select("node.*"))
     assert 0 < shuffled < 2 * NODES * LABEL_BYTES
+
+
+def test_new_index_rows_get_their_keys_in_order_without_a_shuffle_of_their_own(spark):
+    blank = dict.fromkeys(("root_id", "ui_display_text", "external_id"), F.lit(""))
+    labels = {"ui_display_name": F.expr("concat(id, ' b a')"), "content_last_update_datetime": F.localtimestamp()}
+    tree, index = labelled_tree(spark).withColumns(blank | labels), spark.range(8).toDF("row_key")
+    nodes = save(indexing.label_words(tree, tree))
+    rows, shuffled = with_shuffled_bytes(spark, lambda: indexing.index_entries(WORD_INDEX, index, nodes, Run().time))
+    assert [row.row_key for row in sorted(rows.collect())] == list(range(8, 8 + 3 * NODES)) and shuffled < NODES
