@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.concepts import external_concept_id, predicate_column, predicate_concept_id
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
-from termgrove.operators.frames import filter_early, task_count, union_all
+from termgrove.operators.frames import filter_early, join_evenly, key_sizes, task_count, union_all
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
@@ -272,7 +272,8 @@ def _lineages(pairs: DataFrame, recorded: DataFrame) -> Saved:
 
     Pairs that are too many to broadcast are cut down to the ``recorded`` concepts and packed tightly. The metric
     ``raised`` is the number of ``recorded`` rows once each is repeated for all its ancestors. Any further column of the
-    pairs that ``recorded`` lacks becomes an array in step with the ancestors.
+    pairs that ``recorded`` lacks becomes an array in step with the ancestors. Packed pairs come with the ``sizes`` of
+    the recorded terms.
     """
     saved = save(pairs.withColumnsRenamed({DESCENDANT: "concept_id", ANCESTOR: "ancestors"}))
     keys = [name for name in saved.rows.columns if name in recorded.columns]
@@ -280,14 +281,15 @@ def _lineages(pairs: DataFrame, recorded: DataFrame) -> Saved:
     if saved.is_small:
         single = saved.rows.withColumns({name: F.array(name) for name in listed})
         return replace(saved, rows=single, metrics={"raised": recorded.join(saved.lookup, keys).count()})
-    needed = saved.rows.join(save(recorded.groupBy(keys).count()).lookup, keys)
+    sizes = key_sizes(recorded, *keys)
+    needed = saved.rows.join(sizes.lookup, keys)
     pieces = needed.orderBy(*keys, "ancestors").withColumn(
         "piece", F.expr(f"monotonically_increasing_id() div {_ANCESTORS_PER_ROW}")
     )
     packed = pieces.groupBy(*keys, "count", "piece").agg(F.collect_list(F.struct(*listed)).alias("items"))
     packed = packed.select(*keys, "count", *(f"items.{name}" for name in listed))
     packed = save(packed, raised=F.expr("coalesce(sum(count * size(ancestors)), 0)"))
-    return packed.view(packed.rows.drop("count"))
+    return replace(packed, rows=packed.rows.drop("count"), metrics={**packed.metrics, "sizes": sizes})
 
 
 def _roll_up(direct: DataFrame, lineages: Saved) -> DataFrame:
@@ -301,7 +303,7 @@ def _roll_up(direct: DataFrame, lineages: Saved) -> DataFrame:
     if lineages.is_small:
         paired = direct.repartition(tasks, "block").join(lineages.lookup, on)
     else:
-        paired = direct.join(lineages.lookup, on).repartition(tasks, "block")
+        paired = join_evenly(direct, lineages, lineages.metrics["sizes"], "block").repartition(tasks, "block")
     lineage = F.inline(F.arrays_zip(*(name for name in lineages.rows.columns if name not in on)))
     raised = paired.select(*direct.columns, lineage).withColumn("concept_id", F.col("ancestors"))
     keys = [name for name in raised.columns if name not in ("members", "facts", "ancestors")]

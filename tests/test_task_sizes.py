@@ -149,3 +149,11 @@ def test_the_facts_in_ranges_are_counted_in_tasks_of_bounded_size(spark, small_t
     placed = positions.rows.toDF("concept_position").where("concept_position % 100 = 0")
     saved, largest = with_largest_read(session, lambda: save(count_in_ranges(placed, positions, ranges)))
     assert bag(saved.rows.groupBy("facts").count()) == bag([(0, 29_400), (1, 600)]) and largest < 2 * ROWS_PER_TASK
+
+
+def test_the_patients_of_a_frequent_concept_meet_its_ancestors_in_many_tasks(shuffling_spark, small_tasks):
+    terms = shuffling_spark.range(1).selectExpr("1 AS column_number", "id + 1 AS concept_id")
+    bitmaps = save(patients.term_bitmaps(one_fact_each(shuffling_spark, 30_000))).rows
+    rolled = patients.merged_under(terms, lambda _: ten_ancestors(shuffling_spark), bitmaps)
+    saved, largest = with_largest_read(shuffling_spark, lambda: save(rolled, facts=F.sum("facts")))
+    assert saved.count == saved.metrics["facts"] == 30_000 and largest < 2 * ROWS_PER_TASK
