@@ -12,6 +12,7 @@ from termgrove.operators import cascade, frames, indexing, patients
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.grafting import Run
 from termgrove.operators.parent_model import suggest_parents
+from termgrove.operators.partitioning import with_parts
 from termgrove.operators.refreshing import Merge
 from termgrove.operators.sketches import estimate_patients
 from termgrove.operators.subtree_ranges import Outline
@@ -19,6 +20,7 @@ from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy
 from termgrove.plans import patches
 from termgrove.sources.schemas import TREE, WORD_INDEX
 from termgrove.sources.scratch import save
+from termgrove.sources.store import PART
 from termgrove.sources.workspace import Workspace
 from tests.support import bag
 
@@ -157,3 +159,12 @@ def test_new_index_rows_get_their_keys_in_order_without_a_shuffle_of_their_own(s
     nodes = save(indexing.label_words(tree, tree))
     rows, shuffled = with_shuffled_bytes(spark, lambda: indexing.index_entries(WORD_INDEX, index, nodes, Run().time))
     assert [row.row_key for row in sorted(rows.collect())] == list(range(8, 8 + 3 * NODES)) and shuffled < NODES
+
+
+def test_a_few_filters_find_their_parts_without_shuffling_those_of_all_nodes(shuffling_spark, empty_dir):
+    parts = shuffling_spark.range(NODES).selectExpr("md5(string(id)) AS id", f"id div 100 AS {PART}")
+    filters = shuffling_spark.range(NODES // 100).selectExpr("id AS row_key", "md5(string(id * 100)) AS concept_id")
+    catalog = Workspace(shuffling_spark, empty_dir).catalog() | {"panel_filter": filters}
+    divided = with_parts(catalog, save(parts, parts=F.max(PART) + 1), catalog[TREE])["panel_filter"]
+    rows, shuffled = with_shuffled_bytes(shuffling_spark, divided.select("row_key", PART).collect)
+    assert bag(rows) == bag((key, key) for key in range(NODES // 100)) and 0 < shuffled < 5 * NODES
