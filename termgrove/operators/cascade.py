@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termgrove.operators.expansion import MAX_DEPTH
 from termgrove.operators.frames import narrowed, union_all
-from termgrove.operators.sieve import split_off, suspects
+from termgrove.operators.sieve import sift, split_off, suspects
 from termgrove.operators.walks import along, list_paths
 from termgrove.sources.schemas import (
     CASCADE_RULES,
@@ -24,7 +24,7 @@ from termgrove.sources.schemas import (
 )
 from termgrove.sources.scratch import Saved, save, save_all, save_with_subset
 
-# The tables with rows for nearly every node. The others cost less to shuffle than a sieve costs to build.
+# The tables with rows for nearly every node. The others have few, so for them it is the ids that are sieved.
 _LARGE_TABLES = (TREE, *SEARCH_INDEXES)
 
 
@@ -119,6 +119,8 @@ def rows_of_nodes(catalog: Catalog, ids: Saved, rules: Iterable[NodePointer] = C
 
 def _divide(rows: DataFrame, rule: NodePointer, ids: Saved) -> tuple[DataFrame, DataFrame]:
     """The rows that point at none of ``ids``, and those that do. Of a large table, few of the first are shuffled."""
+    if not ids.is_small and rule.table not in _LARGE_TABLES:
+        ids = ids.view(sift(ids.rows, rows.select(F.col(rule.column).alias("id")), F.xxhash64("id")))
     gone, on = ids.lookup.selectExpr("id AS _gone"), F.col(rule.column) == F.col("_gone")
     if ids.is_small or rule.table not in _LARGE_TABLES:
         return rows.join(gone, on, "left_anti"), rows.join(gone, on, "left_semi")

@@ -47,9 +47,11 @@ def fold_upward(nodes: DataFrame, **folds: Fold) -> DataFrame:
     chains, span = save(parents.select("id", "parent_id", *folds), **progress), 1
     # A chain that is still open but will end has an upper part that has only just ended.
     while chains.metrics["open"] and chains.metrics["longest"] >= span - 1:
-        jump, longer = _jump_over(chains, folds), chains.rows
+        # Where every jump is a shuffle, the chains that have ended go past them.
+        jump, longer = _jump_over(chains, folds), chains.rows if chains.is_small else chains.rows.where(~ended)
         for _ in range(JUMPS_PER_PASS):
             longer = jump(longer)
+        longer = longer if chains.is_small else longer.unionByName(chains.rows.where(ended))
         chains, span = _save_pass(longer, span, **progress), span * (JUMPS_PER_PASS + 1)
     folded = _jump_over(chains, folds)(nodes)
     return folded.withColumns({"depth": F.col("_length") - 1, "endless": ~ended}).drop("parent_id", "_length")

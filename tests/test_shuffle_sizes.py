@@ -14,6 +14,7 @@ from termgrove.operators.grafting import Run
 from termgrove.operators.parent_model import suggest_parents
 from termgrove.operators.partitioning import with_parts
 from termgrove.operators.refreshing import Merge
+from termgrove.operators.repairs import detached_nodes
 from termgrove.operators.sketches import estimate_patients
 from termgrove.operators.subtree_ranges import Outline
 from termgrove.operators.vocabulary import CHILD, PARENT, Hierarchy
@@ -168,3 +169,18 @@ def test_a_few_filters_find_their_parts_without_shuffling_those_of_all_nodes(shu
     divided = with_parts(catalog, save(parts, parts=F.max(PART) + 1), catalog[TREE])["panel_filter"]
     rows, shuffled = with_shuffled_bytes(shuffling_spark, divided.select("row_key", PART).collect)
     assert bag(rows) == bag((key, key) for key in range(NODES // 100)) and 0 < shuffled < 5 * NODES
+
+
+def test_one_deep_chain_does_not_take_the_shallow_ones_through_all_its_jumps(shuffling_spark):
+    parent = "CASE WHEN id < 60 OR id % 2 = 1 THEN sha2(string(id - 1), 512) END AS parent_id"
+    columns = "sha2(string(id), 512) AS id", parent, "string(NULL) AS external_parent_id"
+    tree = save(shuffling_spark.range(NODES).selectExpr(*columns)).rows
+    rows, shuffled = with_shuffled_bytes(shuffling_spark, lambda: detached_nodes(tree).collect())
+    assert [row.cause for row in rows] == ["missing_parent"] * 60 and 0 < shuffled < 8 * NODES * LABEL_BYTES
+
+
+def test_a_few_filters_are_swept_without_shuffling_all_doomed_ids(shuffling_spark):
+    filters = shuffling_spark.range(0, 2 * NODES, 200).selectExpr("md5(string(id)) AS concept_id")
+    left = cascade.remove_nodes({"panel_filter": filters}, save(labelled_tree(shuffling_spark).select("id")))
+    saved, shuffled = with_shuffled_bytes(shuffling_spark, lambda: save(left["panel_filter"]))
+    assert saved.count == NODES // 200 and 0 < shuffled < 5 * NODES
