@@ -20,13 +20,16 @@ from termgrove.sources.scratch import Saved
 SHOWN = ("position", "table_name", "row_id", "action", "old_external_id", "new_external_id")
 
 
-def node_changes(tree: DataFrame, outcome: Replay, nodes: DataFrame, earlier: DataFrame) -> DataFrame:
+def node_changes(
+    tree: DataFrame, outcome: Replay, nodes: DataFrame, earlier: DataFrame, touched: DataFrame | None = None
+) -> DataFrame:
     """What a script does to ``tree``. ``nodes`` are those of all its imports, even of the ones it undoes again.
 
-    A node that the ``earlier`` feed inserted keeps the ``row_id`` that it got there.
+    A node that the ``earlier`` feed inserted keeps the ``row_id`` that it got there. ``touched`` may be a share of the
+    tree that holds all removed nodes, which are then looked up there alone.
     """
     # No import can follow the delete of its target, so a node goes with its last stamp.
-    removals = _removals(stamp_targets(tree, outcome.final_stamps), outcome.removed)
+    removals = _removals(stamp_targets(tree if touched is None else touched, outcome.final_stamps), outcome.removed)
     given = _named(union_all([_stamps(tree, outcome.imports), removals]), earlier)
     return _described(union_all([_additions(tree, outcome.imports, nodes), given]))
 

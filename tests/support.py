@@ -10,6 +10,7 @@ from datetime import datetime
 from functools import partial
 from itertools import product
 from pathlib import Path
+from typing import Any
 from unittest import mock
 
 import duckdb
@@ -164,6 +165,21 @@ def scan_totals(rows: DataFrame, metric: str) -> int:
     return sum(scan.metrics().apply(metric).value() for scan in scans if "parquet" in scan.nodeName())
 
 
+def with_rows_read(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """The result of ``action``, and the rows that its jobs read from tables."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def crashing_commits(store_dir: str, published: bool = False) -> AbstractContextManager:
     """Within the block, a commit to this store dies just before its version appears, or just after."""
     commit = Store.commit
