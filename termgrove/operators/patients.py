release_impact_on_queries: intersect old and new cohorts in one pass

Symptom: release_impact_on_queries shuffled 851 MB for 0.08 GB of input.
Evidence: 441 MB of it was the intersection of each query's terms, which copied every patient bitmap into an old, a new and a kept row and then shuffled all of them twice.
Fix: keep the old and new patients in one row and derive gained, lost and kept after the intersection; a bitmap filter of bounded size lets only the rarest terms into the first of the two shuffles, which saved_query_cohort_sizes shares.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2018 -> 1553 s, shuffle 9.62 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 1.99 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9756 -> 5948 s, shuffle 64.08 -> 36.69 GB, spill 0.00 -> 0.00 GB, read 16.73 -> 12.74 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 3940 -> 2536 s, shuffle 17.74 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.19 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -8,7 +8,7 @@ rows shrink. Bitmaps merge with a bitwise OR and intersect with a bitwise AND.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from termgrove.functions.concepts import external_concept_id, predicate_column, predicate_concept_id
 from termgrove.operators.ancestry import ANCESTOR, DESCENDANT
 from termgrove.operators.frames import filter_early, join_evenly, key_sizes, task_count, union_all
+from termgrove.operators.sieve import sift
 from termgrove.operators.vocabulary import CHILD, PARENT, downward, upward
 from termgrove.operators.walks import nearest_seed, reach
 from termgrove.sources.schemas import FACT_CONCEPT_COLUMNS
@@ -108,28 +109,24 @@ def cohort_sizes(dependencies: DataFrame, tree: DataFrame, closure: Closure, fac
     """
     terms = _query_terms(dependencies, tree)
     with spilled(facts.sparkSession, _bitmaps_under(terms.rows, closure, facts, count_facts=False)) as bitmaps:
-        return save(_intersect(terms, bitmaps)).rows
+        counts = {"patients": "members"}
+        return save(_intersect(terms, bitmaps, _term_sizes(bitmaps, counts), counts)).rows
 
 
 def cohort_changes(dependencies: DataFrame, tree: DataFrame, old: Closure, new: Closure, facts: DataFrame) -> DataFrame:
     """The saved queries whose cohort differs between two hierarchies: patients ``gained``, ``lost`` and ``kept``.
 
-    Each term is seen in three views: its patients before, after, and both times. The queries with a term whose
-    views differ are then counted once in each view.
+    A term's patients before and after lie side by side in one row, so both cohorts come from the same joins. Only the
+    queries with a term that gains or loses a patient are intersected.
     """
     spark, terms = facts.sparkSession, _query_terms(dependencies, tree)
     with spilled(spark, _bitmaps_under_both(terms.rows, old, new, facts)) as paired:
-        changed = save(paired.where("old <> new").select(*TERM).distinct())
-        touched = terms.rows.join(changed.lookup, TERM, "left_semi").select("query_id").distinct()
-        in_view = {name: F.struct(name, "view") for name in ("query_id", "column_number")}
-        viewed = terms.rows.join(touched, "query_id").withColumn("view", F.explode(F.lit([0, 1, 2])))
-        bitmaps = paired.selectExpr(*TERM, "block", "posexplode(array(old, new, old & new)) AS (view, members)")
-        bitmaps = bitmaps.where("members <> 0").withColumn("column_number", in_view["column_number"]).drop("view")
-        sizes = _intersect(save(viewed.withColumns(in_view).drop("view")), bitmaps).select("query_id.*", "patients")
-        sizes = sizes.groupBy("query_id").pivot("view", [0, 1, 2]).sum("patients")
-        sizes = sizes.toDF("query_id", "old", "new", "kept")
-        moves = sizes.selectExpr("query_id", "new - kept AS gained", "old - kept AS lost", "kept")
-        return save(moves.where("gained + lost > 0")).rows
+        counts = {"gained": "new & ~old", "lost": "old & ~new", "kept": "old & new"}
+        sizes = _term_sizes(paired, counts)
+        changed = sizes.lookup.where("gained + lost > 0")
+        touched = terms.rows.join(changed, TERM, "left_semi").select("query_id").distinct()
+        moves = _intersect(save(terms.rows.join(touched, "query_id")), paired, sizes, counts)
+        return save(moves.where("gained + lost > 0").drop("criteria")).rows
 
 
 def _query_terms(dependencies: DataFrame, tree: DataFrame) -> Saved:
@@ -139,30 +136,45 @@ def _query_terms(dependencies: DataFrame, tree: DataFrame) -> Saved:
     return save(criteria.groupBy("query_id", *TERM).agg(F.count("*").alias("nodes")))
 
 
-def _intersect(terms: Saved, bitmaps: DataFrame) -> DataFrame:
-    queries = _rarest_terms(terms.rows, bitmaps)
-    blocks = bitmaps.join(queries.lookup.where("terms > 1"), TERM).select("query_id", "terms", "block")
+def _intersect(terms: Saved, bitmaps: DataFrame, sizes: Saved, counts: Mapping[str, str]) -> DataFrame:
+    """Each query's ``criteria``, and the ``counts`` of the patients who meet all its terms; see ``_term_sizes``.
+
+    Every column of members in the ``bitmaps`` is intersected on its own.
+    """
+    queries = _rarest_terms(terms.rows, sizes)
+    several = queries.view(queries.rows.where("terms > 1"))
+    # The rarest terms hold few of the bitmaps, so the others are kept out of this shuffle.
+    hashed = F.xxhash64(*(F.col(name).cast("long") for name in TERM))
+    rare = bitmaps if several.is_small else sift(bitmaps, several.rows, hashed)
+    blocks = rare.join(several.lookup, TERM).select("query_id", "terms", "block")
+    members = (F.bit_and(name).alias(name) for name in bitmaps.drop(*TERM, "block").columns)
     shared = (
         blocks.join(terms.lookup, "query_id")
         .join(bitmaps, [*TERM, "block"])
         .groupBy("query_id", "terms", "block")
-        .agg(F.bit_and("members").alias("members"), F.count("*").alias("terms_met"))
+        .agg(*members, F.count("*").alias("terms_met"))
         .where("terms_met = terms")
         .groupBy("query_id")
-        .agg(_headcount("members").alias("shared"))
+        .agg(*(_headcount(F.expr(bits)).alias(f"shared_{name}") for name, bits in counts.items()))
     )
-    patients = "if(terms = 1, patients, coalesce(shared, 0)) AS patients"
-    return queries.rows.join(shared, "query_id", "left").selectExpr("query_id", "criteria", patients)
+    totals = (f"if(terms = 1, {name}, coalesce(shared_{name}, 0)) AS {name}" for name in counts)
+    return queries.rows.join(shared, "query_id", "left").selectExpr("query_id", "criteria", *totals)
+
+
+def _term_sizes(bitmaps: DataFrame, counts: Mapping[str, str]) -> Saved:
+    """Each term's number of ``blocks``, and its ``counts``: a name and SQL for the members that each one counts."""
+    headcounts = (_headcount(F.expr(bits)).alias(name) for name, bits in counts.items())
+    return save(bitmaps.groupBy(*TERM).agg(F.count("*").alias("blocks"), *headcounts))
 
 
-def _rarest_terms(terms: DataFrame, bitmaps: DataFrame) -> Saved:
+def _rarest_terms(terms: DataFrame, sizes: Saved) -> Saved:
     """Each query's numbers of ``criteria`` and ``terms``, its term with the fewest blocks, and that one's size."""
-    sizes = save(bitmaps.groupBy(*TERM).agg(F.count("*").alias("blocks"), _headcount("members").alias("patients")))
-    sized = terms.join(sizes.lookup, TERM, "left").fillna(0, ["blocks", "patients"])
+    figures = sizes.rows.drop(*TERM).columns
+    sized = terms.join(sizes.lookup, TERM, "left").fillna(0, figures)
     queries = sized.groupBy("query_id").agg(
         F.sum("nodes").alias("criteria"),
         F.count("*").alias("terms"),
-        F.min(F.struct("blocks", "patients", *TERM)).alias("rarest"),
+        F.min(F.struct(*figures, *TERM)).alias("rarest"),
     )
     return save(queries.select("query_id", "criteria", "terms", "rarest.*"))
 
@@ -314,5 +326,5 @@ def _totals(bitmaps: DataFrame, *keys: str) -> DataFrame:
     return bitmaps.groupBy(*keys).agg(F.sum("facts").alias("facts"), _headcount("members").alias("patients"))
 
 
-def _headcount(members: str) -> Column:
+def _headcount(members: Column | str) -> Column:
     return F.coalesce(F.sum(F.bit_count(members)), F.lit(0))
